@@ -13,7 +13,7 @@ from itertools import batched, groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsync.operators.skew import SLICE, HotKeys
@@ -45,10 +45,10 @@ def pack_lines(sliced: DataFrame, hot: HotKeys, order: Sequence[str], limit: int
     else:
         started = sized.withColumns(dict.fromkeys((SLICE, "blocks", "room"), F.lit(0)))
 
+    # A window makes the grouping a requirement; after a join, Spark may drop a mere repartition.
+    line_no = F.row_number().over(Window.partitionBy(*hot.groups).orderBy(*order))
     parts = (
-        started.repartition(*hot.groups)
-        .sortWithinPartitions(*hot.groups, *order)
-        .select(key, SLICE, "blocks", "room", "size", "line")
+        started.select(key, SLICE, line_no.alias("line_no"), "blocks", "room", "size", "line")
         .mapInArrow(
             lambda batches: _pack(batches, capacity),
             "key bigint, slice bigint, block_no bigint, block string",
@@ -118,12 +118,13 @@ def _pack(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Recor
 
     def placed_lines() -> Iterator[tuple[tuple[int, int, int], str]]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (key, slice_no, block_no, room), lines in groupby(rows, lambda row: row[:4]):
-            for *_, size, line in lines:
-                if size > room:
-                    block_no, room = block_no + 1, capacity
-                room -= size
-                yield (key, slice_no, block_no), line
+        for key, slice_no, line_no, blocks_before, room_before, size, line in rows:
+            if line_no == 1:
+                block_no, room = blocks_before, room_before
+            if size > room:
+                block_no, room = block_no + 1, capacity
+            room -= size
+            yield (key, slice_no, block_no), line
 
     parts = (
         (*place, "\n".join(line for _, line in lines))

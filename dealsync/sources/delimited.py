@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import ColumnOrName, let, texts
+from dealsync.session import small_table
+from dealsync.storage.folders import Folder
 
 # In order of preference when they are equally frequent.
 SEPARATORS = (",", ";", "\t", "|")
@@ -29,16 +31,21 @@ _CELL = rf"(?:{_QUOTED})?+[^;\r\n]*+"
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as rows. Spark leaves out the files that hold no bytes."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-            "content",
-        )
+    """The files of a folder as rows."""
+    scan = spark.read.format("binaryFile").load(path)
+    files = scan.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
+    if files.count() == len(scan.inputFiles()):
+        return files
+    # Spark's scan leaves out empty files, but an empty export belongs in the report.
+    empty = (
+        {"file_name": name, "modified_at": int(changed_at), "content": ""}
+        for name, changed_at in Folder(spark, path).empty_files().items()
     )
+    return files.union(small_table(spark, empty, files.schema.toDDL()))
 
 
 def has_byte_order_mark(content: ColumnOrName) -> Column:

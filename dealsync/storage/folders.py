@@ -20,9 +20,13 @@ class Folder:
         """The names in the folder, sorted; none if the folder is missing."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
-    def modification_times(self) -> dict[str, float]:
-        """The epoch second at which each entry last changed."""
-        return {e.getPath().getName(): e.getModificationTime() / 1000 for e in self._entries()}
+    def empty_files(self) -> dict[str, float]:
+        """The files without content, each with the epoch second at which it last changed."""
+        return {
+            entry.getPath().getName(): entry.getModificationTime() / 1000
+            for entry in self._entries()
+            if entry.getLen() == 0 and entry.isFile()
+        }
 
     def touch(self, name: str) -> None:
         """Write an empty file."""

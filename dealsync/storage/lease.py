@@ -50,7 +50,7 @@ def lease(
 
 def _claim(folder: Folder, mine: str, lease_seconds: float) -> bool:
     folder.touch(mine)
-    others = folder.modification_times()
+    others = folder.empty_files()
     now = others.pop(mine)
     if all(now - renewed_at > lease_seconds for renewed_at in others.values()):
         return True

@@ -20,7 +20,7 @@ def start_batches(
     """Start a query that commits the writes that ``handle`` makes of each batch.
 
     Spark records its progress after a batch is done, and replays the batch if it stops before that.
-    Each commit is labelled with its batch, so a replay of a committed batch does nothing.
+    Each commit is labelled with its batch, so a replay of a committed batch stores nothing.
 
     The query polls at the interval ``every``; without one it drains what has arrived and ends.
     ``reset`` starts a new record of progress, so the feed is read from its beginning.
@@ -30,7 +30,10 @@ def start_batches(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = f"pass-{pass_no}-batch-{batch_id}"
-        if not store.has_committed(label):
+        if store.has_committed(label):
+            # Spark saves the state of a streaming aggregation only as the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
             store.commit(*handle(batch), label=label)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

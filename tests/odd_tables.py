@@ -121,6 +121,10 @@ class OddTables(random.Random):
             row["fechaprereserva"] = self.choice(DEAL_DATES * 3 + [None, "20251231", " 20260301"])
             source = self.choice(["db_a", "db_b", "db_c", "db_d", "db_e", "db_x"]) if deal else "db_b"
             rows.append({"arrival_no": arrival_no, "source_db": source, **row})
+        # A chain of customers, each sharing an email with one neighbour and a phone with the other.
+        for link, row in enumerate(rows[:40]):
+            row["cuitcuil"] = f"71{link:09d}"
+            row |= {"email": f"c{link // 2}@chain.example", "telefono": f"5{(link + 1) // 2:09d}"}
         return rows + self.choices(rows, k=20)
 
     def staging(self):
