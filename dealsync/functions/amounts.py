@@ -4,15 +4,40 @@ The arithmetic is done on the digits, so it is exact at any length. A cast to a
 would overflow at 38 digits and round long fractions twice.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealsync.functions.expressions import ColumnOrName, let, matches
-
-_ONLY_THOUSANDS = r"-?[0-9]{1,3}(?:(?:\.[0-9]{3})++|(?:,[0-9]{3})++)"
-_COMMA_COMES_LAST = r",[^.,]*+\z"
-_NUMBER = r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_ROUNDS_UP = r"\.(?:[6-9]|50*+[1-9]|(?<=[13579]\.)5)"
+from dealsync.functions.expressions import ColumnOrName
+
+# Each step is an SQL lambda, so that its input is computed once however often the step uses it.
+_KEEP_FIGURES = "text -> regexp_replace(text, '[^0-9,.-]+', '')"
+
+_DROP_THOUSANDS_SEPARATORS = """figures -> CASE
+    WHEN figures IN ('-', '.', ',') THEN ''
+    WHEN NOT contains(figures, '.') AND NOT contains(figures, ',') THEN figures
+    WHEN figures RLIKE '^-?[0-9]{1,3}(([.][0-9]{3})++|(,[0-9]{3})++)$'
+        THEN replace(replace(figures, '.'), ',')
+    WHEN contains(substring_index(figures, '.', -1), ',')
+        THEN replace(replace(figures, '.'), ',', '.')
+    ELSE replace(figures, ',') END"""
+
+_TAKE_APART = """number -> CASE WHEN number RLIKE '^(-?([0-9]++[.]?[0-9]*+|[.][0-9]++))?$' THEN struct(
+    number = '' AS is_empty,
+    startswith(number, '-') AS is_negative,
+    trim(LEADING '-0' FROM substring_index(number, '.', 1)) AS whole,
+    contains(number, '.') AND number RLIKE '[.]([6-9]|50*+[1-9])|[13579][.]5' AS goes_up) END"""
+
+# Adding one raises the last digit below nine and turns the nines after it into zeros.
+_HEAD = "trim(TRAILING '9' FROM n.whole)"
+_WRITE_NEAREST = f"""n -> CASE
+    WHEN n.is_empty THEN ''
+    WHEN n.whole = '' AND NOT n.goes_up THEN '0'
+    ELSE IF(n.is_negative, '-', '') || IF(NOT n.goes_up, n.whole,
+        left({_HEAD}, length({_HEAD}) - 1)
+        || string(int('0' || right({_HEAD}, 1)) + 1)
+        || repeat('0', length(n.whole) - length({_HEAD}))) END"""
 
 
 def whole_amount(text: ColumnOrName) -> Column:
@@ -21,41 +46,6 @@ def whole_amount(text: ColumnOrName) -> Column:
     Currency marks are ignored, and a text without a figure gives the empty string. A text whose
     figures make no number, such as ``1,2,3``, stays as it is.
     """
-
-    def amount(figures: Column) -> Column:
-        return F.when(matches(figures, "[-.,]?"), "").otherwise(
-            let(_with_decimal_point(figures), _rounded)
-        )
-
-    return F.coalesce(let(F.regexp_replace(text, "[^0-9,.-]+", ""), amount), text)
-
-
-def _with_decimal_point(figures: Column) -> Column:
-    """Drop the thousands separators and write the decimal mark as a point."""
-    comma, point = F.lit(","), F.lit(".")
-    no_points = F.replace(figures, point)
-    return (
-        F.when(matches(figures, _ONLY_THOUSANDS), F.replace(no_points, comma))
-        .when(figures.rlike(_COMMA_COMES_LAST), F.replace(no_points, comma, point))
-        .otherwise(F.replace(figures, comma))
-    )
-
-
-def _rounded(number: Column) -> Column:
-    """The nearest integer as text, or null if ``number`` is not a number."""
-
-    def signed(size: Column) -> Column:
-        negative = F.concat(F.lit("-"), size)
-        return F.when(size == "", "0").when(number.startswith("-"), negative).otherwise(size)
-
-    whole = F.ltrim(F.substring_index(number, ".", 1), F.lit("-0"))
-    nearest = F.when(number.rlike(_ROUNDS_UP), let(whole, _plus_one)).otherwise(whole)
-    return F.when(matches(number, _NUMBER), let(nearest, signed))
-
-
-def _plus_one(whole: Column) -> Column:
-    """Raise the last digit below nine and turn the nines after it into zeros."""
-    head = F.rtrim(whole, F.lit("9"))
-    raised = F.lpad(F.right(head, F.lit(1)), 1, "0").cast("int") + 1
-    zeros = F.repeat(F.lit("0"), F.length(whole) - F.length(head))
-    return F.concat(F.left(head, F.length(head) - 1), raised.cast("string"), zeros)
+    steps = (_KEEP_FIGURES, _DROP_THOUSANDS_SEPARATORS, _TAKE_APART, _WRITE_NEAREST)
+    boxed = reduce(lambda box, step: F.call_function("transform", box, F.expr(step)), steps, F.array(text))
+    return F.coalesce(F.get(boxed, 0), text)

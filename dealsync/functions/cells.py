@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.amounts import whole_amount
 from dealsync.functions.dates import canonical_date, display_date
-from dealsync.functions.expressions import ColumnOrName, texts
+from dealsync.functions.expressions import ColumnOrName, constant, let, texts
 from dealsync.functions.text import clean, without_leading_zeros
 from dealsync.schema import DATE_COLUMNS, DEAL_KEY, SYNC_COLUMNS
 
@@ -42,28 +42,25 @@ def entity_key() -> Column:
     return F.concat_ws("|", *DEAL_KEY)
 
 
-def differing_cells(
-    old: ColumnOrName, new: ColumnOrName, names: Sequence[str], cleaner: Rule
-) -> Column:
+def differing_cells(old: str, new: ColumnOrName, names: Sequence[str], cleaner: Rule) -> Column:
     """The (field, old_value, new_value) of two arrays of raw cells that differ once cleaned.
 
-    Most cells of two versions are identical, and those are never cleaned.
+    Most cells of two versions are identical, and those are never cleaned. Null without ``old``.
     """
 
-    def unequal(pairs: Column) -> Column:
-        return F.filter(pairs, lambda pair: ~pair["old_value"].eqNullSafe(pair["new_value"]))
+    def compare(current: Column) -> Column:
+        def differs(index: Column) -> Column:
+            before, after = (F.coalesce(F.get(cells, index), F.lit("")) for cells in (old, current))
+            return before != after
 
-    raw = F.arrays_zip(texts(names), old, new).cast(
-        "array<struct<field:string,old_value:string,new_value:string>>"
-    )
-    return unequal(
-        F.transform(
-            unequal(raw),
-            lambda pair: change(
-                pair["field"], cleaner(pair["old_value"]), cleaner(pair["new_value"])
-            ),
-        )
-    )
+        def as_change(index: Column) -> Column:
+            field, before, after = (F.get(cells, index) for cells in (texts(names), old, current))
+            return change(field, cleaner(before), cleaner(after))
+
+        suspects = F.filter(constant(list(range(len(names))), "array<int>"), differs)
+        return F.filter(F.transform(suspects, as_change), lambda c: c["old_value"] != c["new_value"])
+
+    return F.when(F.isnotnull(old), let(new, compare))
 
 
 def real_changes(differences: ColumnOrName) -> Column:

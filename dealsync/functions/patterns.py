@@ -20,21 +20,27 @@ STAGE_TOKENS = (
 )
 
 
-def _unspaced(cell: Column) -> Column:
-    return F.replace(cell, F.lit(" "))
+def _figures(cell: Column, shortest: int, longest: int, pattern: str) -> Column:
+    """Match a pattern of digits and punctuation. Two cheap tests spare most cells the match."""
+    return (cell < ":") & F.octet_length(cell).between(shortest, longest) & matches(cell, pattern)
+
+
+def _letters_and_digits(cell: Column, fewest: int, most: int) -> Column:
+    unspaced = F.replace(cell, F.lit(" "))
+    return F.octet_length(unspaced).between(fewest, most) & matches(cell, "[A-Za-z0-9 ]+")
 
 
 PATTERNS: Mapping[str, Callable[[Column], Column]] = {
-    "prereserva": lambda cell: matches(cell, "[0-9.-]{5,20}"),
-    "short": lambda cell: matches(cell, "[0-9]{1,4}"),
-    "code": lambda cell: matches(cell, "[0-9.-]{1,15}"),
-    "money": lambda cell: matches(cell, "[0-9]*+[.,][0-9.,]*+"),
-    "date": lambda cell: matches(cell, "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"),
-    "cuit": lambda cell: matches(_unspaced(cell), "[0-9]{2}-?[0-9]{8}-?[0-9]"),
-    "vin": lambda cell: matches(_unspaced(cell), "[A-Za-z0-9]{10,20}"),
-    "plate": lambda cell: matches(_unspaced(cell), "[A-Za-z0-9]{6,8}"),
+    "prereserva": lambda cell: _figures(cell, 5, 20, "[0-9.-]+"),
+    "short": lambda cell: _figures(cell, 1, 4, "[0-9]+"),
+    "code": lambda cell: _figures(cell, 1, 15, "[0-9.-]+"),
+    "money": lambda cell: (cell.contains(".") | cell.contains(",")) & matches(cell, "[0-9.,]+"),
+    "date": lambda cell: _figures(cell, 8, 10, "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"),
+    "cuit": lambda cell: _figures(F.replace(cell, F.lit(" ")), 11, 13, "[0-9]{2}-?[0-9]{8}-?[0-9]"),
+    "vin": lambda cell: _letters_and_digits(cell, 10, 20),
+    "plate": lambda cell: _letters_and_digits(cell, 6, 8),
     "email": lambda cell: cell.contains("@") & F.substring_index(cell, "@", -1).contains("."),
-    "phone": lambda cell: matches(cell, "(?:[^0-9]*+[0-9]){8,18}+[^0-9]*+"),
+    "phone": lambda cell: (F.octet_length(cell) >= 8) & matches(cell, r"(?>\D*)(?>\d\D*){8,18}"),
     "status": lambda cell: known_token(cell, STAGE_TOKENS).isNotNull(),
     "label": lambda cell: (F.length(cell) <= 40) & cell.rlike("[A-Za-z]"),
     "text": lambda cell: F.length(cell) >= 2,

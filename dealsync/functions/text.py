@@ -58,7 +58,9 @@ def decomposed(text: ColumnOrName) -> Column:
     Spark has no function for it, but ships the ICU library for its collations.
     """
     normalizer = F.lit("com.ibm.icu.text.Normalizer")
-    return F.java_method(normalizer, F.lit("decompose"), text, F.lit(True))
+    is_ascii = F.length(text) == F.octet_length(text)
+    by_icu = F.when(~is_ascii, F.java_method(normalizer, F.lit("decompose"), text, F.lit(True)))
+    return F.coalesce(by_icu, text)
 
 
 def unaccented(text: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealsync.functions.text import has_content
 from dealsync.jobs.auditing import audited_run
 from dealsync.operators.numbering import number_rows
 from dealsync.plans.audit_log import MANDATORY_METRICS
@@ -132,18 +133,20 @@ def _extract(spark: SparkSession, extractors: Sequence[Extractor], run: RunRecor
 
 
 def _record_plan(plan: DataFrame, run: RunRecorder) -> None:
-    action = F.col("sync_action")
-    counted, changed = concurrently(
+    """The metrics count all records; the audit can list only those that have an id."""
+    action, has_id = F.col("sync_action"), has_content("entity_id")
+    listed = plan.where((action != NOOP) & has_id).drop("payload")
+    tallies, numbered = concurrently(
         plan.sparkSession,
-        plan.groupBy(action).count().collect,
-        lambda: number_rows(plan.where(action != NOOP).drop("payload"), ["record_no"], "seq"),
+        plan.groupBy(action).agg(F.count("*"), F.count_if(has_id)).collect,
+        lambda: number_rows(listed, [action == INSERT, "record_no"], "seq"),
     )
-    counts = Counter(dict(counted))
+    counts = Counter({name: n_records for name, n_records, _ in tallies})
     run.metrics.update(
         procesados=counts.total(), noop=counts[NOOP], inserts=counts[INSERT], updates=counts[UPDATE]
     )
-    run.inserted(changed.where(action == INSERT))
-    run.updated(changed.where(action == UPDATE))
+    with_id = Counter({name: n_with_id for name, _, n_with_id in tallies})
+    run.upserted(numbered, with_id[UPDATE], with_id[INSERT])
 
 
 def _changed_entities(plan: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from dealsync.functions.cells import change_texts, cleaned, entity_key
 from dealsync.functions.dates import is_impossible_date
 from dealsync.functions.expressions import ColumnOrName
-from dealsync.functions.text import clean
 from dealsync.operators.numbering import number_rows
 from dealsync.operators.skew import MAX_BROADCAST_KEYS
 from dealsync.plans.sheet import SheetSize
@@ -69,9 +68,7 @@ class SyncPlan:
         entities = self.changed.withColumns(
             {"entity_id": entity_key(), "changes": change_texts("changes")}
         )
-        for action, record in ((INSERT, run.inserted), (UPDATE, run.updated)):
-            if self.count(action):
-                record(entities.where(F.col("sync_action") == action))
+        run.upserted(entities, self.count(UPDATE), self.count(INSERT))
 
 
 def compute_plan(
@@ -122,11 +119,7 @@ def _key_hash() -> Column:
 
 
 def _impossible_dates() -> Column:
-    found = (
-        F.when(is_impossible_date(clean(name)), F.concat(F.lit(f"{name}="), clean(name)))
-        for name in DATE_COLUMNS
-    )
-    return F.array_compact(F.array(*found))
+    return F.filter(F.array(*cleaned(DATE_COLUMNS).values()), lambda text: is_impossible_date(text))
 
 
 def _warn(tallies: Sequence[Row], size: SheetSize) -> None:

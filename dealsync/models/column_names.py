@@ -1,7 +1,8 @@
 """Naming an export's columns by their values, for when the header says nothing.
 
-The model is multinomial naive Bayes over two traits of each cell: its text and its shape. Training
-is a count and prediction a sum of integers, so results don't depend on how the data is partitioned.
+One aggregation over all cells reduces each column to a few traits: MinHash signatures of its values
+and of their shapes, and how full it is. Naive Bayes learns from these. Training is a count and
+prediction a sum of integers, so the results don't depend on how the data is partitioned.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import constant, texts
 from dealsync.models.splits import TRAIN, split_by
-from dealsync.plans.export_layout import body_rows, source_columns
+from dealsync.plans.export_layout import body_rows
 from dealsync.plans.export_rows import Exports
 from dealsync.session import checkpoint
 
@@ -18,6 +19,8 @@ HELD_OUT_EVERY = 4
 # Traits are hashed into this many buckets, which bounds the model at 27 integers for each.
 BUCKETS = 1 << 16
 
+_MIN_HASHES = 3
+_N_TRAITS = 2 * _MIN_HASHES + 2
 _SMOOTHING = 0.02
 _UNITS_PER_NAT = 1000
 
@@ -25,79 +28,68 @@ _UNITS_PER_NAT = 1000
 def predict_column_names(exports: Exports) -> DataFrame:
     """Per column that has values: its header's ``label``, its ``split`` and the model's guess.
 
-    Whole files are held out for testing. ``confidence`` is the posterior for the evidence of one
-    typical cell, since the cells of a column are far from independent.
+    Whole files are held out for testing. ``confidence`` is the posterior with the evidence tempered,
+    since the traits of a column are far from independent.
     """
-    column = ["file_name", "column_no"]
-    columns = (
-        source_columns(exports.headers)
-        .withColumnRenamed("named_column", "label")
-        .select(*column, "label", split_by("n_rows", HELD_OUT_EVERY).alias("split"))
-    )
-    traits = checkpoint(_traits(exports))
-    counts = checkpoint(traits.where("trained_as IS NOT NULL").groupBy("bucket", "trained_as").sum("n"))
-    totals = dict(sorted(counts.groupBy("trained_as").sum("sum(n)").collect()))
-
-    if totals:
-        traits = traits.join(F.broadcast(_log_likelihoods(counts, totals)), "bucket", "left")
-    evidence = [f"coalesce(sum(n * weights[{i}]), 0)" for i in range(len(totals))]
-    per_cell = F.transform(
-        F.expr(f"CAST(array({', '.join(evidence)}) AS array<bigint>)"),
-        lambda total: total / _UNITS_PER_NAT,
-    )
-    scored = (
-        traits.groupBy(*column)
-        .agg(per_cell.alias("scores"), (F.sum("n") / 2).alias("n_cells"), F.max("is_filled").alias("f"))
-        .where("f")
-        .withColumn("best", F.array_max("scores"))
-    )
+    columns = checkpoint(_with_traits(exports))
+    described = ["file_name", "column_no", "label", "split"]
+    traits = columns.select(*described, F.explode("traits").alias("bucket"))
+    is_training = F.col("split") == TRAIN
+    sizes = dict(sorted(columns.where(is_training).groupBy("label").count().collect()))
+    if not sizes:
+        return columns.selectExpr(*described, "string(NULL) AS predicted_column", "0D AS confidence")
+
+    model = _log_likelihoods(traits.where(is_training), sizes)
+    evidence = F.expr(f"array({', '.join(f'sum(weights[{i}])' for i in range(len(sizes)))})")
+    best = F.array_max("scores")
     odds = F.aggregate(
-        "scores", F.lit(0.0), lambda acc, s: acc + F.exp((s - F.col("best")) / F.col("n_cells"))
+        "scores", F.lit(0.0), lambda total, s: total + F.exp((s - best) / (_MIN_HASHES * _UNITS_PER_NAT))
     )
-    winner = F.array_position("scores", F.col("best")).cast("int")
-    return columns.join(scored, column).select(
-        *columns.columns,
-        F.try_element_at(texts(totals), winner).alias("predicted_column"),
-        F.coalesce(F.try_divide(F.lit(1.0), odds), F.lit(0.0)).alias("confidence"),
+    winner = F.try_element_at(texts(sizes), F.array_position("scores", best).cast("int"))
+    return (
+        traits.join(F.broadcast(model), "bucket", "left")
+        .groupBy(*described)
+        .agg(F.transform(evidence, lambda score: F.coalesce(score, F.lit(0))).alias("scores"))
+        .select(*described, winner.alias("predicted_column"), (1 / odds).alias("confidence"))
     )
 
 
-def _traits(exports: Exports) -> DataFrame:
-    """How often each bucket occurs in each column; a header that recurs in the body counts as empty."""
+def _with_traits(exports: Exports) -> DataFrame:
+    """Each filled column with its ``traits``; a header that recurs in the body gives none away."""
     per_file = exports.headers.select("file_name", "header_row_no", "n_rows", "named_columns")
-    value = F.when(F.isnull(F.get("tokens", "column_no")), F.col("cell")).otherwise("")
-    buckets = [F.pmod(F.hash(F.lit(i), t), F.lit(BUCKETS)) for i, t in enumerate(("value", _shape()))]
+    shape = "regexp_replace(value, '[A-Za-z0-9]+', ''), IF(value < 'A', length(value), 0)"
+    traits = [
+        *(f"min(IF(value != '', hash({i}, value), NULL))" for i in range(_MIN_HASHES)),
+        *(f"min(IF(value != '', hash({i}, shape), NULL))" for i in range(_MIN_HASHES)),
+        "8 * count_if(value != '') DIV count(*)",
+        "sum(octet_length(value)) DIV greatest(count_if(value != ''), 1)",
+    ]
+    buckets = ", ".join(f"pmod(hash({i}, {trait}), {BUCKETS})" for i, trait in enumerate(traits))
     return (
         body_rows(exports.rows, per_file, exports.hot)
         .select("*", F.posexplode("cells").alias("column_no", "cell"))
-        .withColumns({"value": value, "label": F.get("named_columns", "column_no")})
-        .select(
-            "file_name",
-            "column_no",
-            F.when(split_by("n_rows", HELD_OUT_EVERY) == TRAIN, F.col("label")).alias("trained_as"),
-            (F.col("cell") != "").alias("is_filled"),
-            F.explode(F.array(*buckets)).alias("bucket"),
-            F.lit(1).alias("n"),
-        )
+        .withColumn("value", F.expr("IF(tokens[column_no] IS NULL, cell, '')"))
+        .withColumns({"shape": F.expr(f"hash({shape})"), "label": F.get("named_columns", "column_no")})
+        .groupBy("file_name", "column_no", "label", "n_rows")
+        .agg(F.expr(f"array({buckets}) AS traits"), F.expr("any(cell != '') AS is_filled"))
+        .where("is_filled")
+        .withColumn("split", split_by("n_rows", HELD_OUT_EVERY))
     )
 
 
-def _shape() -> Column:
-    """``Ana 0351-44`` has the shape ``a 9999-99``."""
-    return F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]", "9")
-
-
-def _log_likelihoods(counts: DataFrame, totals: dict[str, int]) -> DataFrame:
+def _log_likelihoods(training: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """Per bucket seen in training, its log-likelihood under each label."""
 
-    def weight(label: Column, total: Column) -> Column:
+    def weight(label: Column, size: Column) -> Column:
         seen = F.coalesce(F.try_element_at("seen", label), F.lit(0))
-        share = (seen + _SMOOTHING) / (total + _SMOOTHING * BUCKETS)
+        share = (seen + _SMOOTHING) / (size * _N_TRAITS + _SMOOTHING * BUCKETS)
         return (F.log(share) * _UNITS_PER_NAT).cast("int")
 
-    weights = F.zip_with(texts(totals), constant(list(totals.values()), "array<bigint>"), weight)
+    weights = F.zip_with(texts(sizes), constant(list(sizes.values()), "array<bigint>"), weight)
     return (
-        counts.groupBy("bucket")
-        .agg(F.map_from_entries(F.collect_list(F.struct("trained_as", "sum(n)"))).alias("seen"))
+        training.groupBy("bucket", "label")
+        .count()
+        .groupBy("bucket")
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("seen"))
         .select("bucket", weights.alias("weights"))
     )

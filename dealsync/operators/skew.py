@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import ColumnOrName
@@ -23,28 +23,27 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 SLICE = "_slice"
 
-# More parts than partitions, so that hashing the parts still loads the partitions evenly.
-_PARTS_PER_PARTITION = 4
+# More parts than tasks, so that hashing the parts still loads the tasks evenly.
+_PARTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys``, by hash, and how to split them; false if there are none."""
+    """Which values of ``keys`` are hot, as an SQL ``condition``, and how to split them."""
 
     keys: tuple[str, ...]
     order: str | None = None
-    hashes: tuple[int, ...] = ()
+    condition: str | None = None
     parts: int = 1
     cuts: tuple[float, ...] = ()
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.condition is not None
 
     @property
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        listed = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({listed})" if self else "false")
+        return F.expr(self.condition or "false")
 
     @property
     def groups(self) -> tuple[str, ...]:
@@ -76,6 +75,11 @@ class HotKeys:
         )
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is split."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(
     rows: DataFrame,
     keys: Sequence[str],
@@ -88,9 +92,8 @@ def find_hot_keys(
     an average partition. ``order`` names the numeric column to slice by, if slices are needed.
     ``weight`` says how many rows each row will become.
     """
-    conf = rows.sparkSession.conf
-    limit = int(conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    limit = hot_key_rows(rows.sparkSession)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = dict(
         rows.groupBy(F.xxhash64(*keys))
         .agg((F.count("*") if weight is None else F.sum(weight)).alias("size"))
@@ -98,9 +101,12 @@ def find_hot_keys(
         .orderBy(F.desc("size"))
         .take(partitions)
     )
-    parts = min(math.ceil(sum(sizes.values()) / limit), partitions * _PARTS_PER_PARTITION)
-    hot = HotKeys(tuple(keys), order, tuple(sizes), parts)
-    if not hot or order is None:
+    if not sizes:
+        return HotKeys(tuple(keys), order)
+    parts = min(math.ceil(sum(sizes.values()) / limit), partitions) * _PARTS_PER_TASK
+    hashes = ", ".join(f"{value}L" for value in sizes)
+    hot = HotKeys(tuple(keys), order, f"xxhash64({', '.join(keys)}) IN ({hashes})", parts)
+    if order is None:
         return hot
     shares = [part / parts for part in range(1, parts)]
     cuts = rows.where(hot.is_hot).approxQuantile(order, shares, 0.25 / parts)

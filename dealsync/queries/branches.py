@@ -12,6 +12,7 @@ from dealsync.queries import inputs
 from dealsync.queries.inputs import SEASON
 from dealsync.schema import DATE_COLUMNS, VIEW_COLUMNS
 from dealsync.sources.branches import DateRange, extract
+from dealsync.sources.tables import across_cores
 
 
 def branch_extract(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
@@ -45,7 +46,7 @@ def latest_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """All source rows without padding, and with nulls and null words as empty strings."""
     rows = inputs.operations(spark, data_dir).select("arrival_no", *VIEW_COLUMNS)
-    return rows.withColumns(cleaned(VIEW_COLUMNS))
+    return across_cores(rows, "arrival_no").withColumns(cleaned(VIEW_COLUMNS))
 
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def canonical_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All branch rows as they would be written to the sheet."""
-    return sync.displayed(inputs.branch_rows(spark, data_dir).drop("source_db", "host_group"))
+    rows = inputs.branch_rows(spark, data_dir).drop("source_db", "host_group")
+    return sync.displayed(across_cores(rows, "arrival_no"))
 
 
 def invalid_date_warnings(spark: SparkSession, data_dir: str) -> DataFrame:

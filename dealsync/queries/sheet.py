@@ -11,7 +11,7 @@ from dealsync.plans import sheet, sheet_header
 from dealsync.queries import inputs
 from dealsync.schema import SYNC_COLUMNS, VISIBLE_NAMES
 from dealsync.session import new_work_folder
-from dealsync.sources.tables import read_table
+from dealsync.sources.tables import across_cores, read_table
 
 
 def target_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def target_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparison_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet's cells in the form in which the sync compares them."""
     rows = inputs.sheet(spark, data_dir).select("sheet_row", *SYNC_COLUMNS)
-    return rows.withColumns(cleaned(SYNC_COLUMNS, COMPARISON_RULES))
+    return across_cores(rows, "sheet_row").withColumns(cleaned(SYNC_COLUMNS, COMPARISON_RULES))
 
 
 def follow_up_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,24 +52,28 @@ def sale_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def visible_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sheet as CSV and read it back, with the visible names as column identifiers."""
     path = new_work_folder(spark, "export")
-    export_sheet(inputs.sheet(spark, data_dir), path)
+    export_sheet(across_cores(inputs.sheet(spark, data_dir), "sheet_row"), path)
     names = (re.sub("[^a-z]+", "_", sheet_header.plain_name(n)) for n in VISIBLE_NAMES.values())
     return import_sheet(spark, path).toDF("sheet_row", *names)
 
 
 def sheet_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each header that runs have read is one that the sync may write under."""
-    return sheet_header.check_headers(read_table(spark, data_dir, "sheet_headers")).select(
+    return sheet_header.check_headers(_headers(spark, data_dir)).select(
         "read_id", "verdict", "bad_positions", "expected_name", "received_name"
     )
 
 
 def sheet_header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of those headers made whole: created if blank, extended if it lacks user columns."""
-    repaired = sheet_header.repair_headers(read_table(spark, data_dir, "sheet_headers"))
+    repaired = sheet_header.repair_headers(_headers(spark, data_dir))
     return repaired.select("read_id", "outcome", "header", "added")
 
 
 def sheet_column_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each of those headers has its date, price and user columns."""
-    return sheet_header.locate_columns(read_table(spark, data_dir, "sheet_headers")).drop("cells")
+    return sheet_header.locate_columns(_headers(spark, data_dir)).drop("cells")
+
+
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(read_table(spark, data_dir, "sheet_headers"), "read_id")

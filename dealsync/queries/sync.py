@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsync.functions.cells import entity_key
+from dealsync.functions.cells import entity_key, has_full_key
 from dealsync.jobs import publish
 from dealsync.jobs.incremental_sync import sync_increment
 from dealsync.jobs.range_sync import RangeSync, daily_schedule, outcome_by_run, sync_range
@@ -34,7 +34,7 @@ def range_sync_dry_run(spark: SparkSession, data_dir: str, dates: DateRange = SE
     """Run the production sync without writing, and return its action for every deal."""
     done = _sync(spark, data_dir, inputs.sheet_copy(spark, data_dir), dates, dry_run=True)
     actions = done.plan.actions if done.plan else _plan(spark, data_dir, dates)
-    return actions.where(F.col("sync_action") != sync.SKIP).select(
+    return actions.where(has_full_key()).select(
         *DEAL_KEY,
         entity_key().alias("entity_key"),
         "arrival_no",
@@ -94,7 +94,7 @@ def branch_action_counts(
     """Per branch and action: the deals, their source rows and the cells that the sync changes."""
     return (
         _plan(spark, data_dir, dates)
-        .where(F.col("sync_action") != sync.SKIP)
+        .where(has_full_key())
         .groupBy("sucursal_origen", "sync_action")
         .agg(
             F.count("*").alias("n_deals"),

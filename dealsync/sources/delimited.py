@@ -26,8 +26,9 @@ _CP1252_UNDEFINED = "".join(latin1 for latin1, meaning in _CP1252.items() if not
 _CP1252_DEFINED = "".join(latin1 for latin1, meaning in _CP1252.items() if meaning)
 
 # The patterns are written for semicolons. They are possessive, so a long cell needs no deep stack.
-_QUOTED = '"((?:[^"]++|"")*+)"?+'
-_CELL = rf"(?:{_QUOTED})?+[^;\r\n]*+"
+_QUOTED = '"((?:[^"]+|"")*+)"?+'
+_CELL = rf"(?:{_QUOTED})?+[^;\r\n]*"
+_RECORD = rf'(?:[^"\r\n]+|(?<![^;\r\n]){_QUOTED}|")++'
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -104,11 +105,11 @@ def sniffed_separator(text: ColumnOrName) -> Column:
 
 def split_records(text: ColumnOrName, separator: Column) -> Column:
     """The non-empty records of a text; a line break inside quotes ends none."""
-    return F.regexp_extract_all(text, _record_pattern(separator), F.lit(0))
+    return F.regexp_extract_all(text, _with_separator(_RECORD, separator), F.lit(0))
 
 
 def first_record(text: ColumnOrName, separator: Column) -> Column:
-    return F.regexp_substr(text, _record_pattern(separator))
+    return F.regexp_substr(text, _with_separator(_RECORD, separator))
 
 
 def split_cells(record: Column, separator: Column) -> Column:
@@ -126,10 +127,16 @@ def split_cells(record: Column, separator: Column) -> Column:
     )
 
 
+def dealt_out(files: DataFrame) -> DataFrame:
+    """Spread files over all tasks. They compress so well that a scan gives few tasks very many."""
+    return files.repartition("file_name")
+
+
 def with_records(files: DataFrame, encoding: Column) -> DataFrame:
     """One row per file with its ``encoding``, ``separator`` and the array of its ``records``."""
     return (
-        files.withColumn("encoding", encoding)
+        dealt_out(files)
+        .withColumn("encoding", encoding)
         .withColumn("text", decoded(F.col("content"), F.col("encoding")))
         .withColumn("separator", sniffed_separator("text"))
         .withColumn("records", split_records("text", F.col("separator")))
@@ -158,9 +165,5 @@ def _latin1(content: Column) -> Column:
     return F.decode(content, "ISO-8859-1")
 
 
-def _record_pattern(separator: Column) -> Column:
-    return _with_separator(rf"(?=[^\r\n]){_CELL}(?:[;]{_CELL})*+", separator)
-
-
 def _with_separator(pattern: str, separator: Column) -> Column:
     return F.replace(F.lit(pattern), F.lit(";"), separator)

@@ -92,7 +92,7 @@ def history_report(files: DataFrame, lines: DataFrame, detect_utf8: bool = False
     """Per history file: how it was read, and how many of its ``history_lines`` were skipped."""
     content = F.col("content")
     choose = delimited.detected_encoding if detect_utf8 else delimited.declared_encoding
-    formats = files.select(
+    formats = delimited.dealt_out(files).select(
         "file_name",
         choose(content).alias("encoding"),
         delimited.sniffed_separator(delimited.decoded(content, choose(content))).alias("separator"),
@@ -146,7 +146,8 @@ def read_attempts(files: DataFrame) -> DataFrame:
     )
     separators = texts(delimited.SEPARATORS)
     return (
-        files.select("file_name", "content", encoding.alias("encoding"))
+        delimited.dealt_out(files)
+        .withColumn("encoding", encoding)
         .withColumn("text", delimited.decoded(content, F.col("encoding")))
         # Exploding the one trial table makes Spark compute it once, not once per attempt.
         .select(

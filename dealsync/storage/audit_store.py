@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.dates import business_time_text
 from dealsync.operators.numbering import number_rows
-from dealsync.operators.skew import HotKeys
 from dealsync.plans import audit_detail, audit_log, processes
 from dealsync.schema import INPUT_SCHEMAS
 from dealsync.session import checkpoint, concurrently, small_table
@@ -113,13 +112,13 @@ class AuditStore:
         with self._store.exclusively(WAIT_SECONDS):
             (execution_id, is_new_run), (process_id, is_new_process) = concurrently(
                 self.spark,
-                lambda: _find_or_next(self.runs(), "id_ejecucion", "run_id", run.run_id),
-                lambda: _find_or_next(self.processes(), "id_proceso", "nombre_proceso", run.process),
+                lambda: self._find_or_next(_RUNS, "id_ejecucion", run_id=run.run_id),
+                lambda: self._find_or_next(self._processes, "id_proceso", nombre_proceso=run.process),
             )
             if not is_new_run:
                 return execution_id
 
-            ids = {"id_ejecucion": execution_id, "id_proceso": process_id}
+            ids = {"run_id": run.run_id, "id_ejecucion": execution_id, "id_proceso": process_id}
             id_columns = {name: F.lit(value).cast("bigint") for name, value in ids.items()}
             writes = [self._append_runs(report.outcome.withColumns(id_columns))]
             if report.keep_detail:
@@ -138,6 +137,15 @@ class AuditStore:
         for table in (self._processes, _RUNS, _BLOCKS, _UNRESOLVED):
             self._store.compact(table)
 
+    def _find_or_next(self, table: Table, id_column: str, **wanted: object) -> tuple[int, bool]:
+        """The id of the row with the ``wanted`` value, else the next free id; and if that is new."""
+        if table.origin is None and not self._store.holds(table):
+            return 1, True
+        ((name, value),) = wanted.items()
+        ids = F.min(F.when(F.col(name) == value, F.col(id_column))), F.max(id_column)
+        found, last = self._store.read(table).agg(*ids).first()
+        return (found, False) if found is not None else (max(last or 0, 0) + 1, True)
+
     def _resolve(self, runs: DataFrame) -> tuple[DataFrame, Write]:
         registry = self.processes()
         created = processes.new_processes(runs, registry)
@@ -158,11 +166,3 @@ class AuditStore:
             "estado",
         )
         return self._store.append(_RUNS, rows)
-
-
-def _find_or_next(table: DataFrame, id_column: str, by: str, value: object) -> tuple[int, bool]:
-    """The id of the row that has ``value``, else the next free id; and whether that is new."""
-    found, last = table.agg(
-        F.min(F.when(F.col(by) == value, F.col(id_column))), F.max(id_column)
-    ).first()
-    return (found, False) if found is not None else (max(last or 0, 0) + 1, True)

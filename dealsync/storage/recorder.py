@@ -6,16 +6,23 @@ from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dealsync.operators.skew import HotKeys
+from dealsync.operators.skew import HotKeys, hot_key_rows
 from dealsync.plans import audit_detail, audit_log
-from dealsync.session import concurrently, small_table
+from dealsync.session import small_table
 
-_CALL_SCHEMA = "call_id bigint, kind string, body string, entries array<string>"
+_CALL_SCHEMA = "run_id bigint, call_id bigint, kind string, body string, entries array<string>"
+_OUTCOME_SCHEMA = (
+    "run_id bigint, started_at timestamp, ended_at timestamp, resumen string, estado string"
+)
 
-# Each DataFrame of entities gets a range of call ids of its own.
+# The run's id within its own report. Being the same for all runs, it lets Spark reuse the code
+# that it generates for them.
+_THIS_RUN = 0
+
+# Each DataFrame of entities gets a range of call ids of its own, cut into at most so many slices.
 _IDS_PER_FRAME = 1 << 44
+_MAX_SLICES = 20_000
 
 
 @dataclass(frozen=True)
@@ -44,8 +51,8 @@ class RunReport:
 class RunRecorder:
     """Collects one run's messages, metrics and changed entities.
 
-    The entities stay in DataFrames, however many there are. Such a frame has an ``entity_id`` and a
-    distinct ``seq`` from 1 that orders it; for updates also an array ``changes`` of texts.
+    The entities stay in DataFrames, however many there are. Such a frame has ``count`` rows with a
+    non-blank ``entity_id`` and a ``seq`` from 1 to ``count``; for updates also the texts ``changes``.
     """
 
     def __init__(self, spark: SparkSession, process: str, purpose: str = "") -> None:
@@ -57,8 +64,11 @@ class RunRecorder:
         self.metrics: dict[str, int] = {}
         self._spark = spark
         self._started_at = datetime.now(UTC)
-        self._messages: list[dict[str, object]] = []
+        self._counts = dict.fromkeys(audit_log.COUNTS, 0)
+        self._marked: str | None = None
+        self._messages: list[tuple[str, str]] = []
         self._entities: list[DataFrame] = []
+        self._call_ids: list[range] = []
         self._report: RunReport | None = None
 
     def set_metric(self, name: str, value: int) -> None:
@@ -68,36 +78,45 @@ class RunRecorder:
         self.set_metric(name, self.metrics.get(name, 0) + amount)
 
     def info(self, message: str) -> None:
-        self._say("info", message)
+        self._messages.append(("info", message))
+
+    def detail(self, line: str) -> None:
+        """A line of its own, by custom opening with a tag in square brackets."""
+        self._messages.append(("detail", line))
 
     def warning(self, message: str) -> None:
-        self._say("warning", message)
+        self._messages.append(("warning", message))
+        self._counts["warnings"] += 1
 
     def error(self, message: str) -> None:
-        """An error that the run survives; it then ends with a warning."""
-        self._say("error", message)
+        """An error that the run survives; unless marked otherwise, it then ends with a warning."""
+        self._messages.append(("error", message))
+        self._counts["errors"] += 1
 
-    def detail(self, line: str) -> None:
-        """A line of its own, by custom opening with a tag in square brackets."""
-        self._say("detail", line)
+    def inserted(self, entities: DataFrame, count: int) -> None:
+        self._add_entities(entities, count, "insert", body="NULL", entries="array(entity_id)")
 
-    def inserted(self, entities: DataFrame) -> None:
-        self._add_entities(entities, "insert", body="NULL", entries="array(entity_id)")
+    def updated(self, entities: DataFrame, count: int) -> None:
+        self._add_entities(entities, count, "update", body="entity_id", entries="changes")
 
-    def updated(self, entities: DataFrame) -> None:
-        self._add_entities(entities, "update", body="entity_id", entries="changes")
+    def deleted(self, entities: DataFrame, count: int) -> None:
+        self._add_entities(entities, count, "delete", body="NULL", entries="array(entity_id)")
 
-    def deleted(self, entities: DataFrame) -> None:
-        self._add_entities(entities, "delete", body="NULL", entries="array(entity_id)")
+    def upserted(self, entities: DataFrame, n_updates: int, n_inserts: int) -> None:
+        """Record a frame that has the updated entities first and then the inserted ones."""
+        self.updated(entities.where(f"seq <= {n_updates}"), n_updates)
+        later = entities.selectExpr(f"seq - {n_updates} AS seq", "entity_id")
+        self.inserted(later.where("seq > 0"), n_inserts)
 
     def mark_success(self) -> None:
-        self._say("mark_success")
+        self._marked = audit_log.SUCCESS
 
     def mark_warning(self) -> None:
-        self._say("mark_warning")
+        self._marked = audit_log.WARNING
 
     def mark_error(self, message: str, cause: BaseException | None = None) -> None:
-        self._say("mark_error", f"{message} | {describe(cause)}" if cause else message)
+        self.error(f"{message} | {describe(cause)}" if cause else message)
+        self._marked = audit_log.ERROR
 
     def report(self) -> RunReport:
         """End the run. Later calls return the same report."""
@@ -105,38 +124,50 @@ class RunRecorder:
         return self._report
 
     def _finish(self) -> RunReport:
-        # The call that marks the end gives even a silent run its row of tallies.
-        messages = small_table(self._spark, [*self._messages, {"kind": "end"}], _CALL_SCHEMA)
-        calls = reduce(DataFrame.unionByName, self._entities, messages.fillna(0, ["call_id"]))
-        calls = calls.withColumn("run_id", F.lit(self.run_id).cast("bigint"))
-        tally, hot = concurrently(
-            self._spark, audit_log.tallies(calls).first, lambda: audit_log.find_hot_runs(calls)
-        )
-        counts = {name: tally[name] for name in audit_log.COUNTS}
-        summary = ", ".join(f"{k}={v}" for k, v in [*sorted(self.metrics.items()), *counts.items()])
-        row = {
-            "run_id": self.run_id,
+        had_trouble = self._counts["warnings"] or self._counts["errors"]
+        state = self._marked or (audit_log.WARNING if had_trouble else audit_log.SUCCESS)
+        figures = [*sorted(self.metrics.items()), *self._counts.items()]
+        summary = ", ".join(f"{name}={value}" for name, value in figures)
+        outcome = {
+            "run_id": _THIS_RUN,
             "started_at": self._started_at.isoformat(),
             "ended_at": datetime.now(UTC).isoformat(),
             "resumen": summary,
-            "estado": tally.estado,
+            "estado": state,
         }
-        outcome = small_table(
-            self._spark,
-            [row],
-            "run_id bigint, started_at timestamp, ended_at timestamp, resumen string, estado string",
+        messages = (
+            {"run_id": _THIS_RUN, "call_id": call_id, "kind": kind, "body": body}
+            for call_id, (kind, body) in enumerate(self._messages)
+        )
+        calls = [small_table(self._spark, messages, _CALL_SCHEMA), *self._entities]
+        return RunReport(
+            state,
+            summary,
+            keep_detail=state != audit_log.SUCCESS or any(self._counts.values()),
+            outcome=small_table(self._spark, [outcome], _OUTCOME_SCHEMA),
+            calls=reduce(DataFrame.unionByName, calls),
+            hot=self._slicing(),
         )
-        keep_detail = tally.estado != audit_log.SUCCESS or any(counts.values())
-        return RunReport(tally.estado, summary, keep_detail, outcome, calls, hot)
-
-    def _say(self, kind: str, body: str | None = None) -> None:
-        self._messages.append({"call_id": len(self._messages) + 1, "kind": kind, "body": body})
 
-    def _add_entities(self, entities: DataFrame, kind: str, body: str, entries: str) -> None:
+    def _slicing(self) -> HotKeys:
+        """The call ids are known, so a large run is sliced without looking at its rows."""
+        limit = hot_key_rows(self._spark)
+        if sum(map(len, self._call_ids)) <= limit:
+            return HotKeys(("run_id",), "call_id")
+        step = max(limit // 4, max(map(len, self._call_ids)) // _MAX_SLICES) + 1
+        cuts = tuple(float(cut) for ids in self._call_ids for cut in ids[::step])
+        return HotKeys(("run_id",), "call_id", condition="true", cuts=cuts)
+
+    def _add_entities(self, rows: DataFrame, count: int, kind: str, body: str, entries: str) -> None:
+        if not count:
+            return
         first_id = (len(self._entities) + 1) * _IDS_PER_FRAME
+        self._counts[f"{kind}s"] += count
+        self._call_ids.append(range(first_id, first_id + count))
         self._entities.append(
-            entities.selectExpr(
-                f"seq + {first_id} AS call_id",
+            rows.selectExpr(
+                f"{_THIS_RUN}L AS run_id",
+                f"seq - 1 + {first_id} AS call_id",
                 f"'{kind}' AS kind",
                 f"string({body}) AS body",
                 f"{entries} AS entries",

@@ -116,9 +116,9 @@ def test_a_large_run_loses_nothing_and_is_stored_once(spark, tmp_path):
     run.add_metric("rows")
     run.add_metric("rows", 4)
     run.error("one\nbad row")
-    run.deleted(entities)
-    run.deleted(entities.where("seq = 7"))
-    run.updated(entities.selectExpr("*", "array('a: x', ' ') AS changes"))
+    run.deleted(entities, 400)
+    run.deleted(entities.where("seq = 7").selectExpr("1 AS seq", "entity_id"), 1)
+    run.updated(entities.selectExpr("*", "array('a: x', ' ') AS changes"), 400)
 
     store = AuditStore(spark, str(tmp_path), block_chars=500)
     assert store.persist_run(run) == store.persist_run(run) == 1

@@ -99,7 +99,7 @@ def test_a_sync_is_audited_and_a_second_one_changes_nothing(views, target, audit
             (10, "9", "ESTE", "", ""),
         ],
     )
-    for warning in ("skipped 1 source rows", "1 sheet rows are hidden", "fechaventa=20260230"):
+    for warning in ("skipped 1 source rows", "1 sheet rows are hidden", "such as 20260230"):
         assert warning in caplog.text
     first, *middle, last = detail_lines(audit, 1)
     assert first.startswith("[INICIO] 20") and last.startswith("[FIN] EXITO | 20")
