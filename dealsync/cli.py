@@ -7,7 +7,7 @@ sheet, the mark, the staging table and the audit from run to run.
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ from dealsync.storage.target import HighWaterMark, SheetTarget
 
 
 class Commands:
-    """The subcommands; each method's first line of documentation is its help text."""
+    """The subcommands; each method's docstring is its help text."""
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
         self.spark = spark
@@ -69,8 +69,8 @@ class Commands:
     def load_history(self) -> None:
         """Load a folder of history files into the staging table, and report on it."""
         args = self.args
-        staging = StagingTable(self.spark, f"{args.state}/staging")
-        load_history(read_folder(self.spark, args.input), staging, args.output, args.reset, args.utf8)
+        files = read_folder(self.spark, args.input)
+        load_history(files, self._staging_table(), args.output, args.reset, args.utf8)
 
     def change_log(self) -> None:
         """Write what each staging row should do to the sheet."""
@@ -90,7 +90,10 @@ class Commands:
 
     def _staging(self) -> DataFrame:
         given = self._if_given("staging_operations")
-        return StagingTable(self.spark, f"{self.args.state}/staging").read() if given is None else given
+        return self._staging_table().read() if given is None else given
+
+    def _staging_table(self) -> StagingTable:
+        return StagingTable(self.spark, f"{self.args.state}/staging")
 
     def _target(self) -> SheetTarget:
         return SheetTarget(self.spark, f"{self.args.state}/target", self._if_given("target_sheet"))
@@ -109,15 +112,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dealsync", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, *folders: str) -> argparse.ArgumentParser:
-        method = getattr(Commands, name.replace("-", "_"))
+    def command(method: Callable[[Commands], object], *folders: str) -> argparse.ArgumentParser:
+        name = method.__name__.replace("_", "-")
         sub = subcommands.add_parser(name, help=method.__doc__, description=method.__doc__)
         sub.set_defaults(method=method)
         for folder in folders:
             sub.add_argument(folder, required=True, metavar="FOLDER")
         return sub
 
-    sync = command("sync", "--data", "--state")
+    sync = command(Commands.sync, "--data", "--state")
     sync.add_argument("--start-date", metavar="YYYYMMDD", help="default: today")
     sync.add_argument("--end-date", metavar="YYYYMMDD", help="default: today")
     views = sync.add_mutually_exclusive_group()
@@ -126,23 +129,26 @@ def build_parser() -> argparse.ArgumentParser:
     sync.add_argument("--batches", metavar="FOLDER", help="also write the changes as batches")
     sync.add_argument("--batch-size", type=_positive, default=BATCH_ROWS)
 
-    staged = command("sync-staging", "--state")
+    staged = command(Commands.sync_staging, "--state")
     staged.add_argument("--reset-mark", action="store_true", help="read the feed from its start")
 
-    records = command("sync-records", "--data", "--state")
+    records = command(Commands.sync_records, "--data", "--state")
     records.add_argument("--environment", default="TEST")
 
-    normalize = command("normalize", "--input", "--output")
+    normalize = command(Commands.normalize, "--input", "--output")
     for name, default in vars(OutputNames()).items():
         normalize.add_argument(f"--{name}-name", default=default)
 
-    history = command("load-history", "--input", "--state", "--output")
+    history = command(Commands.load_history, "--input", "--state", "--output")
     history.add_argument("--reset", action="store_true", help="empty the staging table first")
-    history.add_argument("--utf8", action="store_true", help="detect UTF-8 without a byte order mark")
+    history.add_argument("--utf8", action="store_true", help="detect unmarked UTF-8 files")
+
+    change_log = command(Commands.change_log, "--state", "--output")
+    export = command(Commands.export, "--state", "--output")
 
     for sub in (sync, staged, records):
         sub.add_argument("--dry-run", action="store_true", help="store nothing but the audit")
-    for sub in (staged, *(command(name, "--state", "--output") for name in ("change-log", "export"))):
+    for sub in (staged, change_log, export):
         sub.add_argument("--data", metavar="FOLDER")
     return parser
 

@@ -4,8 +4,6 @@ The arithmetic is done on the digits, so it is exact at any length. A cast to a
 would overflow at 38 digits and round long fractions twice.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +21,8 @@ _DROP_THOUSANDS_SEPARATORS = """figures -> CASE
         THEN replace(replace(figures, '.'), ',', '.')
     ELSE replace(figures, ',') END"""
 
-_TAKE_APART = """number -> CASE WHEN number RLIKE '^(-?([0-9]++[.]?[0-9]*+|[.][0-9]++))?$' THEN struct(
+_NUMBER = "-?([0-9]++[.]?[0-9]*+|[.][0-9]++)"
+_TAKE_APART = f"""number -> CASE WHEN number = '' OR number RLIKE '^{_NUMBER}$' THEN struct(
     number = '' AS is_empty,
     startswith(number, '-') AS is_negative,
     trim(LEADING '-0' FROM substring_index(number, '.', 1)) AS whole,
@@ -46,6 +45,7 @@ def whole_amount(text: ColumnOrName) -> Column:
     Currency marks are ignored, and a text without a figure gives the empty string. A text whose
     figures make no number, such as ``1,2,3``, stays as it is.
     """
-    steps = (_KEEP_FIGURES, _DROP_THOUSANDS_SEPARATORS, _TAKE_APART, _WRITE_NEAREST)
-    boxed = reduce(lambda box, step: F.call_function("transform", box, F.expr(step)), steps, F.array(text))
+    boxed = F.array(text)
+    for step in (_KEEP_FIGURES, _DROP_THOUSANDS_SEPARATORS, _TAKE_APART, _WRITE_NEAREST):
+        boxed = F.call_function("transform", boxed, F.expr(step))
     return F.coalesce(F.get(boxed, 0), text)

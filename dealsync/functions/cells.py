@@ -58,7 +58,8 @@ def differing_cells(old: str, new: ColumnOrName, names: Sequence[str], cleaner:
             return change(field, cleaner(before), cleaner(after))
 
         suspects = F.filter(constant(list(range(len(names))), "array<int>"), differs)
-        return F.filter(F.transform(suspects, as_change), lambda c: c["old_value"] != c["new_value"])
+        pairs = F.transform(suspects, as_change)
+        return F.filter(pairs, lambda pair: pair["old_value"] != pair["new_value"])
 
     return F.when(F.isnotnull(old), let(new, compare))
 

@@ -34,7 +34,8 @@ def legacy_clean(text: ColumnOrName) -> Column:
 
 def tidy(text: ColumnOrName) -> Column:
     """The text on one line: stripped, and each run of white space made one blank."""
-    return F.coalesce(F.trim(F.regexp_replace(text, f"[{_SPACE}]+", " ")), F.lit(""))
+    more_than_a_blank = f"[{_SPACE}](?:[{_SPACE}]+|(?<! ))"
+    return F.coalesce(F.trim(F.regexp_replace(text, more_than_a_blank, " ")), F.lit(""))
 
 
 def has_content(text: ColumnOrName) -> Column:

@@ -51,7 +51,7 @@ class TriagedFiles:
 
     def history(self) -> DataFrame:
         """The accepted rows of all files, numbered by ``seq`` from the oldest export on."""
-        rows = self.steps.hot.join(export_rows.accepted(self.triaged), self.order)
+        rows = self.steps.join_by_file(export_rows.accepted(self.triaged), self.order)
         return number_rows(rows, ["file_no", "row_no"], "seq").drop("file_no")
 
     def reports(self) -> DataFrame:
@@ -105,7 +105,7 @@ def write_rows(rows: DataFrame, path: str) -> None:
 
 
 def write_report(reports: DataFrame, path: str) -> DataFrame:
-    """Write the report as JSON, ``files`` with a line per file and ``totals``; returns the former."""
+    """Write ``files``, with a JSON line per file, and ``totals``; returns the former."""
     reports = checkpoint(reports)
     totals = reports.agg(
         F.count("*").alias("files_processed"),

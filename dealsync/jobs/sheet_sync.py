@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from dealsync.functions.cells import change_texts, cleaned, entity_key
 from dealsync.functions.dates import is_impossible_date
 from dealsync.functions.expressions import ColumnOrName
+from dealsync.operators.broadcasting import KEY_BYTES, fits_broadcast
 from dealsync.operators.numbering import number_rows
-from dealsync.operators.skew import MAX_BROADCAST_KEYS
 from dealsync.plans.sheet import SheetSize
 from dealsync.plans.sync import INSERT, NOOP, SKIP, UPDATE, displayed, latest_per_deal, plan_sync
 from dealsync.schema import DATE_COLUMNS, DEAL_KEY, SHEET_COLUMNS, USER_COLUMNS
@@ -85,7 +85,7 @@ def compute_plan(
     ``recency`` picks each deal's winner, ``order`` arranges the changes, and ``origin`` names a
     column of few values by which the actions are counted.
     """
-    if n_rows <= MAX_BROADCAST_KEYS and 4 * n_rows < size.n_rows:
+    if 2 * n_rows < size.n_rows and fits_broadcast(rows.sparkSession, n_rows * KEY_BYTES):
         # A small extract, as most are: the rest of the sheet is scanned but never shuffled.
         wanted = F.broadcast(rows.select(_key_hash().alias("wanted")))
         sheet = sheet.join(wanted, _key_hash() == wanted["wanted"], "left_semi")
@@ -98,7 +98,8 @@ def compute_plan(
         )
         .drop(*(name for name in SHEET_COLUMNS if name not in (*DEAL_KEY, *order)))
     )
-    tally = plan.groupBy((plan[origin] if origin else F.lit("")).alias("origin"), "sync_action").agg(
+    source = F.col(origin) if origin else F.lit("")
+    tally = plan.groupBy(source.alias("origin"), "sync_action").agg(
         F.count("*").alias("n_keys"),
         F.sum("n_versions").alias("n_rows"),
         F.sum(F.size("bad_dates")).alias("n_bad_dates"),

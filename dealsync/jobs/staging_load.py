@@ -84,5 +84,4 @@ def backfill(
 ) -> IncrementalSync:
     """From raw exports to the sheet: normalise them, restart the staging table with them, sync."""
     staging.load(normalize_files(files, output_dir).history, reset=True)
-    options = SyncOptions(reset_mark=mark.read() != 0)
-    return sync_increment(staging.read(), target, mark, audit, options)
+    return sync_increment(staging.read(), target, mark, audit, SyncOptions(reset_mark=True))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import constant, texts
 from dealsync.models.splits import TRAIN, split_by
-from dealsync.plans.export_layout import body_rows
+from dealsync.plans.export_layout import source_columns
 from dealsync.plans.export_rows import Exports
 from dealsync.session import checkpoint
 
@@ -19,45 +19,47 @@ HELD_OUT_EVERY = 4
 # Traits are hashed into this many buckets, which bounds the model at 27 integers for each.
 BUCKETS = 1 << 16
 
+_COLUMN = ["file_name", "column_no"]
 _MIN_HASHES = 3
 _N_TRAITS = 2 * _MIN_HASHES + 2
 _SMOOTHING = 0.02
 _UNITS_PER_NAT = 1000
+_TEMPERING = _MIN_HASHES * _UNITS_PER_NAT
 
 
 def predict_column_names(exports: Exports) -> DataFrame:
     """Per column that has values: its header's ``label``, its ``split`` and the model's guess.
 
-    Whole files are held out for testing. ``confidence`` is the posterior with the evidence tempered,
-    since the traits of a column are far from independent.
+    Whole files are held out for testing. ``confidence`` is the posterior with the evidence
+    tempered, since the traits of a column are far from independent.
     """
-    columns = checkpoint(_with_traits(exports))
-    described = ["file_name", "column_no", "label", "split"]
-    traits = columns.select(*described, F.explode("traits").alias("bucket"))
+    labels = source_columns(exports.headers).withColumnRenamed("named_column", "label")
+    labels = labels.select(*_COLUMN, "label", split_by("n_rows", HELD_OUT_EVERY).alias("split"))
+    columns = checkpoint(labels.join(_traits(exports.body()), _COLUMN))
     is_training = F.col("split") == TRAIN
     sizes = dict(sorted(columns.where(is_training).groupBy("label").count().collect()))
     if not sizes:
-        return columns.selectExpr(*described, "string(NULL) AS predicted_column", "0D AS confidence")
+        no_guess = "string(NULL) AS predicted_column", "0D AS confidence"
+        return columns.selectExpr(*labels.columns, *no_guess)
 
+    traits = columns.withColumn("bucket", F.explode("traits"))
     model = _log_likelihoods(traits.where(is_training), sizes)
-    evidence = F.expr(f"array({', '.join(f'sum(weights[{i}])' for i in range(len(sizes)))})")
+    evidence = F.array(*(F.expr(f"coalesce(sum(weights[{i}]), 0)") for i in range(len(sizes))))
     best = F.array_max("scores")
-    odds = F.aggregate(
-        "scores", F.lit(0.0), lambda total, s: total + F.exp((s - best) / (_MIN_HASHES * _UNITS_PER_NAT))
-    )
+    odds = F.aggregate("scores", F.lit(0.0), lambda sum_, s: sum_ + F.exp((s - best) / _TEMPERING))
     winner = F.try_element_at(texts(sizes), F.array_position("scores", best).cast("int"))
     return (
         traits.join(F.broadcast(model), "bucket", "left")
-        .groupBy(*described)
-        .agg(F.transform(evidence, lambda score: F.coalesce(score, F.lit(0))).alias("scores"))
-        .select(*described, winner.alias("predicted_column"), (1 / odds).alias("confidence"))
+        .groupBy(*labels.columns)
+        .agg(evidence.alias("scores"))
+        .select(*labels.columns, winner.alias("predicted_column"), (1 / odds).alias("confidence"))
     )
 
 
-def _with_traits(exports: Exports) -> DataFrame:
+def _traits(body: DataFrame) -> DataFrame:
     """Each filled column with its ``traits``; a header that recurs in the body gives none away."""
-    per_file = exports.headers.select("file_name", "header_row_no", "n_rows", "named_columns")
-    shape = "regexp_replace(value, '[A-Za-z0-9]+', ''), IF(value < 'A', length(value), 0)"
+    punctuation = "regexp_replace(value, '[A-Za-z0-9]+', '')"
+    length_of_number = "IF(value < 'A', length(value), 0)"
     traits = [
         *(f"min(IF(value != '', hash({i}, value), NULL))" for i in range(_MIN_HASHES)),
         *(f"min(IF(value != '', hash({i}, shape), NULL))" for i in range(_MIN_HASHES)),
@@ -66,14 +68,12 @@ def _with_traits(exports: Exports) -> DataFrame:
     ]
     buckets = ", ".join(f"pmod(hash({i}, {trait}), {BUCKETS})" for i, trait in enumerate(traits))
     return (
-        body_rows(exports.rows, per_file, exports.hot)
-        .select("*", F.posexplode("cells").alias("column_no", "cell"))
+        body.select("file_name", "tokens", F.posexplode("cells").alias("column_no", "cell"))
         .withColumn("value", F.expr("IF(tokens[column_no] IS NULL, cell, '')"))
-        .withColumns({"shape": F.expr(f"hash({shape})"), "label": F.get("named_columns", "column_no")})
-        .groupBy("file_name", "column_no", "label", "n_rows")
+        .withColumn("shape", F.expr(f"hash({punctuation}, {length_of_number})"))
+        .groupBy(*_COLUMN)
         .agg(F.expr(f"array({buckets}) AS traits"), F.expr("any(cell != '') AS is_filled"))
         .where("is_filled")
-        .withColumn("split", split_by("n_rows", HELD_OUT_EVERY))
     )
 
 

@@ -44,16 +44,17 @@ def predict_sales(sheet: DataFrame) -> DataFrame:
     )
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     cases = checkpoint(deals.where(is_training).groupBy("label", *_FEATURES).count())
-    model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-5).fit(hasher.transform(cases))
+    regression = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-5)
+    scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(deals))
     # Six decimals hide the order in which the fit happened to add up its floating-point terms.
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("sale_probability")
-    return model.transform(hasher.transform(deals)).select("sheet_row", "label", "split", probability)
+    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return scored.select("sheet_row", "label", "split", probability.alias("sale_probability"))
 
 
 def _described(sheet: DataFrame) -> DataFrame:
     used = ("sheet_row", *DEAL_KEY, "tipoventa", "precioventa", "email", "vendido")
     label = F.expr("CASE upper(vendido) WHEN 'VENDIDO' THEN 1 WHEN 'NO VENDIDO' THEN 0 END")
-    price = whole_amount("precioventa").try_cast("double")
+    price = whole_amount("precioventa").try_cast("bigint")
     return checkpoint(
         snapshot(sheet.select(*used))
         .withColumn("label", label)

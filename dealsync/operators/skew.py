@@ -18,9 +18,6 @@ from dealsync.functions.expressions import ColumnOrName
 HOT_KEY_SETTING = "spark.dealsync.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# The most 64-bit keys that are broadcast; beyond that the join is a shuffle.
-MAX_BROADCAST_KEYS = 2_000_000
-
 SLICE = "_slice"
 
 # More parts than tasks, so that hashing the parts still loads the tasks evenly.

@@ -1,5 +1,7 @@
 """A run's audit as text: tagged lines, and those lines packed into blocks for storage."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ MIN_BLOCK_CHARS = 500
 
 _SEPARATOR = ", "
 
+# What tells the lines of a run apart; the last two are 0 throughout a tagged section.
+_LINE = ("section_no", "own_call", "own_item")
+
 
 def check_block_limit(limit: int) -> None:
     if limit < MIN_BLOCK_CHARS:
@@ -68,18 +73,21 @@ def lines(entries: DataFrame, hot: HotKeys) -> DataFrame:
 
     A tagged line is one value however long it gets; ``blocks`` has no such limit.
     """
-    joined = F.expr(
-        f"listagg(nullif(entry, ''), '{_SEPARATOR}') WITHIN GROUP (ORDER BY call_id, item_no)"
-    )
-    whole = (
-        _placed(entries, hot)
-        .groupBy("run_id", "section_no", "own_call", "own_item")
-        .agg(F.concat_ws("", _tag(), joined).alias("line"))
-        .withColumnRenamed("own_call", "call_id")
-    )
+
+    def joined(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        in_order = "WITHIN GROUP (ORDER BY call_id, item_no)"
+        return rows.groupBy(*groups, *_LINE).agg(
+            F.expr(f"listagg(nullif(entry, ''), '{_SEPARATOR}') {in_order} AS entry"),
+            F.min("call_id").alias("call_id"),
+            F.min("item_no").alias("item_no"),
+        )
+
+    parts = joined(hot.sliced(_placed(entries, hot)), hot.groups)
+    whole = checkpoint(joined(parts, hot.keys)) if hot else parts
     order = ["section_no", "call_id", "own_item"]
     counted = with_total_before(hot.sliced(whole, "section_no"), hot, order, F.lit(1), "before")
-    return counted.selectExpr("run_id", "before + 1 AS line_no", "line")
+    line = F.concat_ws("", _tag(), "entry")
+    return counted.select("run_id", F.expr("before + 1 AS line_no"), line.alias("line"))
 
 
 def blocks(entries: DataFrame, hot: HotKeys, limit: int = BLOCK_CHARS) -> DataFrame:
@@ -88,21 +96,32 @@ def blocks(entries: DataFrame, hot: HotKeys, limit: int = BLOCK_CHARS) -> DataFr
     Lines stay whole where they fit into a block. A longer line is cut into blocks of its own.
     """
     check_block_limit(limit)
-    pieces = hot.sliced(_line_pieces(entries, hot, limit), "section_no")
-    packed = pack_lines(pieces, hot, ["section_no", "call_id", "own_item", "piece_no"], limit)
+    placed = _placed(entries, hot)
+    if hot:
+        # Cutting a hot run's lines takes two more shuffles, which most lines don't need.
+        placed = checkpoint(placed)
+        is_ready = (_tag() == "") & (F.length("entry") <= limit)
+        ready = placed.where(is_ready).selectExpr(
+            "run_id", *_LINE, "0L AS piece_no", "call_id", "entry AS line", "false AS alone"
+        )
+        pieces = _line_pieces(placed.where(~is_ready), hot, limit).unionByName(ready)
+    else:
+        pieces = _line_pieces(placed, hot, limit)
+    order = ["section_no", "call_id", "own_item", "piece_no"]
+    packed = pack_lines(hot.sliced(pieces, "section_no"), hot, order, limit)
     return packed.selectExpr("run_id", "CAST(block_no AS int) AS orden_bloque", "block AS detalle")
 
 
-def _line_pieces(entries: DataFrame, hot: HotKeys, limit: int) -> DataFrame:
+def _line_pieces(placed: DataFrame, hot: HotKeys, limit: int) -> DataFrame:
     """Cut the lines into pieces of ``limit`` characters without ever building a whole line.
 
     A running total gives each entry its offset in its line, and so the pieces that it falls into.
     """
     is_filled = F.col("entry") != ""
     width = F.when(is_filled & (_tag() != ""), F.length("entry") + len(_SEPARATOR)).otherwise(0)
-    placed = hot.sliced(_placed(entries, hot)).withColumn("width", width)
+    sliced = hot.sliced(placed).withColumn("width", width)
     measured = with_total_before(
-        placed, hot, ["call_id", "item_no"], F.col("width"), "before", ["section_no"]
+        sliced, hot, ["call_id", "item_no"], F.col("width"), "before", ["section_no"]
     )
 
     follows = is_filled & (F.col("before") > 0)
@@ -116,7 +135,7 @@ def _line_pieces(entries: DataFrame, hot: HotKeys, limit: int) -> DataFrame:
         measured.withColumns({"text": text, "offset": offset})
         .withColumn("piece_no", F.explode(F.expr(spanned)))
         .withColumn("fragment", F.expr(fragment))
-        .groupBy("run_id", "section_no", "own_call", "own_item", "piece_no")
+        .groupBy("run_id", *_LINE, "piece_no")
         .agg(
             F.min("call_id").alias("call_id"),
             F.concat_ws("", F.when(F.col("piece_no") == 0, _tag()), joined).alias("line"),
@@ -127,7 +146,7 @@ def _line_pieces(entries: DataFrame, hot: HotKeys, limit: int) -> DataFrame:
 
 
 def _placed(entries: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``section_no``, and ``own_call`` and ``own_item`` to tell its lines apart."""
+    """Say which line each entry belongs to."""
     placed = entries.select(
         "run_id",
         "call_id",
@@ -137,8 +156,8 @@ def _placed(entries: DataFrame, hot: HotKeys) -> DataFrame:
         F.expr(f"IF(section IN {UNTAGGED}, call_id, 0) AS own_call"),
         F.expr(f"IF(section IN {UNTAGGED}, item_no, 0) AS own_item"),
     )
-    # Sliced work reads its input twice. Without it, one shuffle serves all the steps that follow.
-    return checkpoint(placed) if hot else placed.repartition("run_id")
+    # When every run fits into a task, this one shuffle serves all the steps that follow.
+    return placed if hot else placed.repartition("run_id")
 
 
 def _tag() -> Column:

@@ -70,7 +70,8 @@ def entries(calls: DataFrame) -> DataFrame:
     return (
         _tidied(calls.where(kind.isin(*SECTION_OF_KIND)))
         .select("call_id", "run_id", "kind", F.posexplode(items).alias("pos", "entry"))
-        .select("call_id", F.expr("pos + 1 AS item_no"), "run_id", section.alias("section"), "entry")
+        .withColumn("section", section)
+        .selectExpr("call_id", "pos + 1 AS item_no", "run_id", "section", "entry")
     )
 
 

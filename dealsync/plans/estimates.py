@@ -50,7 +50,7 @@ def price_spread(rows: DataFrame) -> DataFrame:
     """Low, middle and high prices per database and model line; each is a price that occurs."""
     positive = F.regexp_extract(whole_amount(clean("precioventa")), r"\A[1-9][0-9]{0,17}\z", 0)
     return (
-        rows.select("source_db", clean("marca").alias("marca"), positive.try_cast("bigint").alias("price"))
+        rows.withColumns({"marca": clean("marca"), "price": positive.try_cast("bigint")})
         .groupBy("source_db", "marca")
         .agg(
             F.count("price").alias("n_prices"),
@@ -81,8 +81,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str] = IDENTIFYING_COLUMNS)
 def action_shares(rows: DataFrame, sheet: DataFrame, sample_deals: int = SAMPLE_DEALS) -> DataFrame:
     """About what shares of an extract's deals a sync would insert, update and leave alone.
 
-    The same hash picks the same deals on both sides, so the sample is planned exactly like the whole
-    and nothing else is shuffled.
+    The same hash picks the same deals on both sides, so the sample is planned exactly like the
+    whole and nothing else is shuffled.
     """
     lot = F.pmod(F.xxhash64(*DEAL_KEY), F.lit(_LOTS))
     rows, sheet = with_full_keys(rows), with_full_keys(sheet)

@@ -5,6 +5,8 @@ same plans. Only a file's first rows and each column's first values have a say,
 before the shuffle, so a huge file weighs no more on a task than a small one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from dealsync.functions.expressions import constant, texts
 from dealsync.functions.headers import COLUMN_OF_TOKEN, header_token, known_token, named_column
 from dealsync.functions.patterns import PATTERNS
 from dealsync.functions.text import legacy_clean
+from dealsync.operators.broadcasting import fits_broadcast
 from dealsync.operators.latest import keep_first
-from dealsync.operators.skew import HotKeys, find_hot_keys
+from dealsync.operators.skew import find_hot_keys
 from dealsync.schema import LEGACY_COLUMNS
 
 HEADER_SEARCH_ROWS = 60
@@ -45,12 +48,21 @@ MIN_SCORE = 0.65
 # The position of a legacy column that no source column is matched to.
 UNMATCHED = -1
 
+# An upper bound on what a row gets to know about its file: two counts and 27 positions.
+_FACT_BYTES = 200
+
+FileJoin = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def prepare(grid: DataFrame) -> DataFrame:
-    """Clean the ``cells``, and add their ``tokens`` where these name a column (else null)."""
-    return grid.select(
-        "file_name", "row_no", F.transform("cells", lambda cell: legacy_clean(cell)).alias("cells")
-    ).withColumn("tokens", F.transform("cells", lambda cell: known_token(cell, COLUMN_OF_TOKEN)))
+    """Clean the ``cells``; add ``is_filled``, and ``tokens`` for the cells that name a column."""
+    cells = F.transform("cells", lambda cell: legacy_clean(cell))
+    return grid.select("file_name", "row_no", cells.alias("cells")).withColumns(
+        {
+            "is_filled": F.exists("cells", lambda cell: cell != ""),
+            "tokens": F.transform("cells", lambda cell: known_token(cell, COLUMN_OF_TOKEN)),
+        }
+    )
 
 
 def cell_tokens(grid: DataFrame) -> DataFrame:
@@ -74,7 +86,7 @@ def detect_headers(rows: DataFrame) -> DataFrame:
         "row_no",
         "cells",
         (4 * F.size(F.array_distinct(hits)) + F.size(hits) + 5 * has_key).alias("score"),
-        _is_filled().alias("is_filled"),
+        "is_filled",
     )
     merit = F.expr("struct(score, is_filled, ~row_no)")
     return (
@@ -113,17 +125,25 @@ def promote_headers(rows: DataFrame) -> DataFrame:
         .join(sizes, "file_name")
         .withColumn("bases", bases)
         .withColumn("source_columns", F.transform("bases", numbered))
-        .select("file_name", "header_row_no", "n_rows", "source_columns", named.alias("named_columns"))
+        .withColumn("named_columns", named)
+        .select("file_name", "header_row_no", "n_rows", "source_columns", "named_columns")
     )
 
 
-def find_hot_files(headers: DataFrame) -> HotKeys:
-    return find_hot_keys(headers, ["file_name"], weight="n_rows")
+def file_join(headers: DataFrame) -> FileJoin:
+    """How to give the rows of these files a few numbers about their file.
+
+    The numbers are broadcast if the files are few enough. Otherwise the large files are salted.
+    """
+    (n_bytes,) = headers.agg(F.sum(F.octet_length("file_name") + _FACT_BYTES)).first()
+    if fits_broadcast(headers.sparkSession, n_bytes or 0):
+        return lambda rows, per_file: rows.join(F.broadcast(per_file), "file_name")
+    return find_hot_keys(headers, ["file_name"], weight="n_rows").join
 
 
-def body_rows(rows: DataFrame, per_file: DataFrame, hot: HotKeys) -> DataFrame:
+def body_rows(rows: DataFrame, per_file: DataFrame, join: FileJoin) -> DataFrame:
     """The filled rows below each file's ``header_row_no``, with the columns of ``per_file``."""
-    return hot.join(rows.where(_is_filled()), per_file).where("row_no > header_row_no")
+    return join(rows.where("is_filled"), per_file).where("row_no > header_row_no")
 
 
 def source_columns(headers: DataFrame) -> DataFrame:
@@ -133,14 +153,15 @@ def source_columns(headers: DataFrame) -> DataFrame:
     ).withColumn("named_column", F.get("named_columns", "column_no"))
 
 
-def profile_columns(rows: DataFrame, headers: DataFrame, hot: HotKeys) -> DataFrame:
+def profile_columns(rows: DataFrame, headers: DataFrame, join: FileJoin) -> DataFrame:
     """Per source column, the share ``p_<pattern>`` of its first values that match each pattern."""
     column = ["file_name", "column_no"]
     per_file = headers.select("file_name", "header_row_no", "n_rows")
 
     def values(files: DataFrame) -> DataFrame:
         cells = F.posexplode("cells").alias("column_no", "cell")
-        return body_rows(rows, files, hot).select("file_name", "row_no", cells).where("cell != ''")
+        body = body_rows(rows, files, join)
+        return body.select("file_name", "row_no", cells).where("cell != ''")
 
     # Most files are so short that all their values count; these need no sorting.
     is_short = F.col("n_rows") <= SAMPLE_VALUES
@@ -152,7 +173,10 @@ def profile_columns(rows: DataFrame, headers: DataFrame, hot: HotKeys) -> DataFr
     shares = (
         sample.withColumns(tests)
         .groupBy(*column)
-        .agg(F.expr("int(count(*)) AS n_sampled"), *(F.expr(f"avg(int({p})) AS {p}") for p in tests))
+        .agg(
+            F.count("*").cast("int").alias("n_sampled"),
+            *(F.expr(f"count_if({name}) / count(*) AS {name}") for name in tests),
+        )
     )
     columns = source_columns(headers).select(*column, "named_column")
     return columns.join(shares, column, "left").fillna(0)
@@ -230,7 +254,3 @@ def matches_by_target(layouts: DataFrame) -> DataFrame:
         F.get("source_columns", position).alias("source_column"),
         F.get("match_scores", "pos").alias("score"),
     )
-
-
-def _is_filled() -> Column:
-    return F.exists("cells", lambda cell: cell != "")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import texts
-from dealsync.operators.skew import HotKeys
 from dealsync.plans import export_layout as layout
 from dealsync.schema import LEGACY_COLUMNS
 from dealsync.session import checkpoint
@@ -36,13 +35,14 @@ class Exports:
     def __init__(self, grid: DataFrame) -> None:
         self.rows = checkpoint(layout.prepare(grid))
         self.headers = checkpoint(layout.promote_headers(self.rows))
-        self.hot: HotKeys = layout.find_hot_files(self.headers)
+        self.join_by_file = layout.file_join(self.headers)
 
     def body(self) -> DataFrame:
-        return layout.body_rows(self.rows, self.headers.select("file_name", "header_row_no"), self.hot)
+        per_file = self.headers.select("file_name", "header_row_no")
+        return layout.body_rows(self.rows, per_file, self.join_by_file)
 
     def profiles(self) -> DataFrame:
-        return layout.profile_columns(self.rows, self.headers, self.hot)
+        return layout.profile_columns(self.rows, self.headers, self.join_by_file)
 
     @cached_property
     def layouts(self) -> DataFrame:
@@ -61,7 +61,7 @@ class Exports:
             .otherwise(ACCEPTED)
         )
         return (
-            layout.body_rows(self.rows, per_file, self.hot)
+            layout.body_rows(self.rows, per_file, self.join_by_file)
             .select("file_name", "row_no", values.alias("values"), tokens.alias("tokens"))
             .select(
                 "file_name",

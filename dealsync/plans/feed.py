@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.cells import differing_cells, real_changes
 from dealsync.functions.dates import day_first_date
+from dealsync.functions.expressions import constant
 from dealsync.functions.text import clean, legacy_clean
 from dealsync.operators.numbering import number_rows
 from dealsync.operators.sequences import total_since_reset, with_previous
@@ -44,12 +45,12 @@ def with_changes(versions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     Adds ``changes`` and ``expected_action``. ``prereserva`` must not be null.
     """
     hot = find_hot_deals(versions) if hot is None else hot
-    action = F.when(F.isnull("previous"), APPEND).when(F.size("changes") > 0, UPDATE).otherwise(NOOP)
+    action = F.when(F.isnull("previous"), APPEND).when(F.size("changes") > 0, UPDATE)
     differences = differing_cells("previous", "cells", LEGACY_COLUMNS, legacy_clean)
     return (
         with_previous(versions, hot, "cells", "previous")
         .withColumn("changes", F.coalesce(differences, F.array()))
-        .withColumn("expected_action", action)
+        .withColumn("expected_action", action.otherwise(NOOP))
         .drop("previous")
     )
 
@@ -86,9 +87,8 @@ def change_lines(staging: DataFrame) -> DataFrame:
         updates.join(openers, ["prereserva", "id"], "left")
         .withColumn("cliente", legacy_clean("cliente"))
         .select("*", F.posexplode("changes"))
-        .selectExpr(
-            "prereserva", "id", "cliente", "col.*", "opens <=> true AND pos = 0 AS starts_group", "pos"
-        )
+        .withColumn("starts_group", F.expr("opens IS TRUE AND pos = 0"))
+        .select("prereserva", "id", "cliente", "col.*", "starts_group", "pos")
     )
     return number_rows(lines, ["prereserva", "id", "pos"], "line_no").drop("pos")
 
@@ -134,7 +134,8 @@ def stage_moves(staging: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame
         day_first_date(legacy_clean("fechaproceso")).alias("day"),
     )
     steps = staging.where("prereserva IS NOT NULL").select("prereserva", "id", step.alias("now"))
-    next_stage = F.create_map(*(F.lit(stage) for pair in pairwise(stages) for stage in pair))
+    successors = constant(dict(pairwise(stages)), "map<string,string>")
+    is_next_step = F.equal_null(F.try_element_at(successors, "from_stage"), "to_stage")
     return (
         with_previous(steps, find_hot_deals(steps), "now", "before")
         .where("before.stage != now.stage")
@@ -148,7 +149,7 @@ def stage_moves(staging: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame
         .agg(
             F.count("*").alias("n_moves"),
             F.count_distinct("prereserva").alias("n_deals"),
-            F.equal_null(F.try_element_at(next_stage, "from_stage"), "to_stage").alias("is_next_step"),
+            is_next_step.alias("is_next_step"),
             F.avg("days").alias("mean_days"),
         )
     )

@@ -28,9 +28,9 @@ def new_processes(runs: DataFrame, registry: DataFrame) -> DataFrame:
 def resolve(runs: DataFrame, registry: DataFrame, created: DataFrame) -> DataFrame:
     """Fill in ``id_proceso`` as if the runs were stored one by one in the order of ``run_id``.
 
-    ``created`` comes from ``new_processes``. The added ``resolution`` says whether the id was GIVEN,
-    FOUND in the registry (both also in ``known_id``), CREATED by this run or REUSED from an earlier
-    one (both with a ``new_description``), or is UNRESOLVED.
+    ``created`` comes from ``new_processes``. The added ``resolution`` says whether the id was
+    GIVEN or FOUND in the registry (then it is also the ``known_id``), CREATED by this run or REUSED
+    from an earlier one (then there is a ``new_description``), or is UNRESOLVED.
     """
     by_name = (
         registry.where("nombre_proceso != ''")

@@ -6,8 +6,9 @@ Versions without a deal number are ignored throughout.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealsync.operators.broadcasting import KEY_BYTES, fits_broadcast
 from dealsync.operators.numbering import number_rows
-from dealsync.operators.skew import MAX_BROADCAST_KEYS, balanced_join
+from dealsync.operators.skew import balanced_join
 from dealsync.session import checkpoint
 
 
@@ -41,7 +42,7 @@ def sample_deals(staging: DataFrame, deals: int, seed: int) -> DataFrame:
     drawn = checkpoint(spans.orderBy(lot, "prereserva").limit(deals))
     if (found := drawn.count()) < deals:
         raise ValueError(f"can't draw {deals} deals from a feed that has {found}")
-    if deals <= MAX_BROADCAST_KEYS:
+    if fits_broadcast(staging.sparkSession, deals * 2 * KEY_BYTES):
         versions = staging.join(F.broadcast(drawn), "prereserva")
     else:
         versions = balanced_join(staging, drawn, ["prereserva"])

@@ -50,16 +50,16 @@ def sync_cells() -> Column:
 
 def stored_rows(sheet: DataFrame) -> DataFrame:
     """Per deal of the sheet: ``sheet_row``, the user cells, and the sync cells as ``stored``."""
-    return last_rows(sheet).select(
-        *DEAL_KEY, "sheet_row", *USER_COLUMNS, sync_cells().alias("stored")
-    )
+    rows = last_rows(sheet).withColumn("stored", sync_cells())
+    # The rows come out sorted by deal, so merging them is cheaper than any broadcast.
+    return rows.select(*DEAL_KEY, "sheet_row", *USER_COLUMNS, "stored").hint("merge")
 
 
 def plan_sync(winners: DataFrame, sheet: DataFrame) -> DataFrame:
     """Add ``sync_action`` and ``changes`` to each winner, and its position and user cells if any.
 
-    Both sides arrive partitioned by deal, so the one join adds no shuffle. Deals that only the sheet
-    has get no row: the sync never deletes.
+    Both sides arrive partitioned by deal, so the one join adds no shuffle. Deals that only the
+    sheet has get no row: the sync never deletes.
     """
     action = (
         F.when(~has_full_key(), SKIP)
@@ -82,9 +82,9 @@ def displayed(rows: DataFrame) -> DataFrame:
 
 def field_changes(plan: DataFrame) -> DataFrame:
     """One row per cell that a plan changes."""
-    return plan.select(*DEAL_KEY, "sheet_row", F.inline_outer("changes")).where(
-        "field IS NOT NULL"
-    ).select(
+    # The outer form keeps Spark from deriving a filter that would compare all cells again.
+    cells = plan.select(*DEAL_KEY, "sheet_row", F.inline_outer("changes"))
+    return cells.where("field IS NOT NULL").select(
         *DEAL_KEY,
         "sheet_row",
         F.array_position(texts(SYNC_COLUMNS), F.col("field")).cast("int").alias("column_no"),

@@ -7,13 +7,13 @@ from dealsync.operators.skew import HotKeys
 from dealsync.plans import audit_detail, audit_log
 from dealsync.queries import inputs
 from dealsync.session import checkpoint
-from dealsync.sources.tables import read_table
+from dealsync.sources.tables import across_cores, read_table
 
 
 def audit_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all runs in new audit tables, and return the run table with its counts of blocks."""
     store = inputs.new_audit(spark, read_table(spark, data_dir, "audit_processes"))
-    store.persist(_runs(spark, data_dir), _calls(spark, data_dir))
+    store.persist(_runs(spark, data_dir), _spread_calls(spark, data_dir))
     return store.runs_with_block_counts()
 
 
@@ -27,7 +27,7 @@ def process_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls as tidy entries: one per message, entity id and changed field."""
-    return audit_log.entries(_calls(spark, data_dir))
+    return audit_log.entries(_spread_calls(spark, data_dir))
 
 
 def audit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def source_error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all runs together did to each entity."""
-    return audit_log.entity_history(_calls(spark, data_dir))
+    return audit_log.entity_history(_spread_calls(spark, data_dir))
 
 
 def process_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,12 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "audit_calls")
 
 
+def _spread_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(_calls(spark, data_dir), "call_id")
+
+
 def _framed_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HotKeys]:
     calls = _calls(spark, data_dir)
     hot = audit_log.find_hot_runs(calls)
     outcomes = checkpoint(audit_log.outcomes(_runs(spark, data_dir), calls, hot))
-    return audit_detail.framed_entries(outcomes, calls, hot), hot
+    return audit_detail.framed_entries(outcomes, across_cores(calls, "call_id"), hot), hot

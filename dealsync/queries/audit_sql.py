@@ -19,8 +19,9 @@ _TIDIED = f"""
 
 AUDIT_ENTRIES = f"""
     SELECT call_id, item_no, run_id,
-           CASE WHEN kind = 'update' AND item_no > 1 THEN 'CHANGE' WHEN kind = 'detail' THEN 'CUSTOM'
-                WHEN kind = 'mark_error' THEN 'ERROR' ELSE upper(kind) END AS section,
+           CASE WHEN kind = 'update' AND item_no > 1 THEN 'CHANGE'
+                WHEN kind = 'detail' THEN 'CUSTOM' WHEN kind = 'mark_error' THEN 'ERROR'
+                ELSE upper(kind) END AS section,
            entry
     FROM (
         SELECT *, unnest(items) AS entry, generate_subscripts(items, 1)::INT AS item_no
@@ -38,7 +39,8 @@ AUDIT_ENTRIES = f"""
 _RECORDED_METRICS = """
     SELECT run_id, body AS metric, sum(coalesce(amount, 1))::BIGINT AS metric_value
     FROM (
-        SELECT *, max(call_id) FILTER (kind = 'set_metric') OVER (PARTITION BY run_id, body) AS set_at
+        SELECT *,
+               max(call_id) FILTER (kind = 'set_metric') OVER (PARTITION BY run_id, body) AS set_at
         FROM audit_calls SEMI JOIN audit_runs USING (run_id)
         WHERE body IS NOT NULL
           AND (kind = 'add_metric' OR kind = 'set_metric' AND amount IS NOT NULL))
@@ -81,7 +83,8 @@ def states_of(runs: str) -> str:
 
 _OUTCOMES = f"""
     SELECT *, concat_ws(', ', metrics, 'inserts=' || inserts, 'updates=' || updates,
-                        'deletes=' || deletes, 'warnings=' || warnings, 'errors=' || errors) AS resumen
+                        'deletes=' || deletes, 'warnings=' || warnings, 'errors=' || errors)
+                  AS resumen
     FROM ({states_of("audit_runs")})
     LEFT JOIN (
         SELECT run_id, string_agg(metric || '=' || metric_value, ', ' ORDER BY metric) AS metrics
@@ -126,7 +129,8 @@ AUDIT_DETAIL_LINES = f"""
 SOURCE_ERROR_DIGEST = f"""
     SELECT run_id, count(*) AS n_errors,
            array_to_string(list(body ORDER BY call_id)[1:2], ' | ')
-           || CASE WHEN count(*) > 2 THEN ' ... (+' || (count(*) - 2) || ' mas)' ELSE '' END AS digest
+           || CASE WHEN count(*) > 2 THEN ' ... (+' || (count(*) - 2) || ' mas)' ELSE '' END
+               AS digest
     FROM ({_TIDIED})
     WHERE kind = 'detail' AND starts_with(body, '[SOURCE_ERROR]')
     GROUP BY run_id"""

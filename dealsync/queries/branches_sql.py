@@ -38,8 +38,9 @@ def latest_of(rows: str) -> str:
         SELECT *, count(*) OVER (PARTITION BY prereserva, sucursal_origen) AS n_versions
         FROM ({with_clean_keys(rows)})
         WHERE {FULL_KEY}
-        QUALIFY row_number() OVER (PARTITION BY prereserva, sucursal_origen
-                                   ORDER BY fechaprereserva DESC NULLS FIRST, arrival_no DESC) = 1"""
+        QUALIFY row_number() OVER (
+            PARTITION BY prereserva, sucursal_origen
+            ORDER BY fechaprereserva DESC NULLS FIRST, arrival_no DESC) = 1"""
 
 
 def display_of(rows: str) -> str:

@@ -72,8 +72,8 @@ CHANGE_REPORT = f"""
 
 INSERT_REPORT = f"""
     SELECT prereserva, id, cliente,
-           CASE WHEN base <> '' AND anio <> '' THEN base || ' (' || anio || ')' ELSE base || anio END
-               AS unit_label
+           CASE WHEN base <> '' AND anio <> '' THEN base || ' (' || anio || ')'
+                ELSE base || anio END AS unit_label
     FROM (SELECT *, concat_ws(' ', nullif(marca, ''), nullif(marcamodelo, '')) AS base
           FROM ({_TEXTS}))
     QUALIFY id = min(id) OVER (PARTITION BY prereserva)"""
@@ -112,7 +112,8 @@ EXPECTED_VS_SYNCED = f"""
     ), shown AS (
         SELECT prereserva, {_FORMS} AS forms FROM ({TARGET_SNAPSHOT}) WHERE sucursal_origen = 'TEST'
     ), deals AS (
-        SELECT prereserva, count(*) AS n_versions, max(id) AS newest_id, count(shown.forms) AS found,
+        SELECT prereserva, count(*) AS n_versions, max(id) AS newest_id,
+               count(shown.forms) AS found,
                max(id) FILTER (versions.forms = shown.forms) AS synced_id
         FROM versions LEFT JOIN shown USING (prereserva)
         GROUP BY prereserva

@@ -8,6 +8,7 @@ from dealsync.plans import export_rows, feed
 from dealsync.queries import inputs
 from dealsync.session import new_work_folder
 from dealsync.sources import legacy_files
+from dealsync.sources.read_attempts import read_attempts
 from dealsync.storage.target import HighWaterMark, SheetTarget
 
 
@@ -74,7 +75,7 @@ def history_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each history, the first of a list of encodings and separators that reads it."""
-    return legacy_files.read_attempts(_histories(spark, data_dir))
+    return read_attempts(_histories(spark, data_dir))
 
 
 def history_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:

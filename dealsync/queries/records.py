@@ -12,12 +12,12 @@ from dealsync.jobs.record_sync import (
 from dealsync.plans.records import plan_records, state_with_actions, tidy_records
 from dealsync.queries import inputs
 from dealsync.session import new_work_folder, small_table
-from dealsync.sources.tables import read_table
+from dealsync.sources.tables import across_cores, read_table
 
 
 def record_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sources with tidy ids, branches and payloads."""
-    return tidy_records(read_table(spark, data_dir, "prospect_records"))
+    return tidy_records(_records(spark, data_dir))
 
 
 def record_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,12 @@ def record_sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "metric string, metric_value bigint, run_state string")
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(read_table(spark, data_dir, "prospect_records"), "record_no")
+
+
 def _sync(spark: SparkSession, data_dir: str, environment: str) -> tuple[StoredState, RecordSync]:
-    extractors = table_extractors(read_table(spark, data_dir, "prospect_records"))
+    extractors = table_extractors(_records(spark, data_dir))
     origin = read_table(spark, data_dir, "prospect_state")
     state = StoredState(spark, new_work_folder(spark, "state"), origin)
     return state, sync_records(extractors, state, inputs.new_audit(spark), environment)

@@ -11,7 +11,8 @@ def _dictionary(value: str) -> str:
     """Each field of ``payload`` once, as ``label``, with the given value."""
     fields = "list_filter(list_transform(payload, lambda e: e.field), lambda f: f IS NOT NULL)"
     firsts = f"list_filter({fields}, lambda label, i: list_position({fields}, label) = i)"
-    return f"coalesce(list_transform({firsts}, lambda label: {{'field': label, 'val': {value}}}), [])"
+    entry = f"{{'field': label, 'val': {value}}}"
+    return f"coalesce(list_transform({firsts}, lambda label: {entry}), [])"
 
 
 RECORD_CLEAN = f"""

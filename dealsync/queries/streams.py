@@ -41,8 +41,8 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_legacy_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw exports through normalisation, and return the stored ledger of files."""
     store = inputs.new_store(spark)
-    files = stream_table(spark, data_dir, "legacy_files").where(F.col("folder") == inputs.RAW_FOLDER)
-    intake.take_in_exports(files, store).awaitTermination()
+    raw = stream_table(spark, data_dir, "legacy_files").where(F.col("folder") == inputs.RAW_FOLDER)
+    intake.take_in_exports(raw, store).awaitTermination()
     return store.read(intake.LEDGER)
 
 

@@ -16,7 +16,8 @@ STREAM_BRANCH_SYNC = f"""
 STREAM_STATUS_COUNTS = f"""
     SELECT stage AS estadoavance, count(*) AS n_versions, {count_where("is_current")} AS n_current
     FROM (SELECT {legacy_clean("estadoavance")} AS stage,
-                 prereserva IS NOT NULL AND id = max(id) OVER (PARTITION BY prereserva) AS is_current
+                 prereserva IS NOT NULL AND id = max(id) OVER (PARTITION BY prereserva)
+                     AS is_current
           FROM staging_operations)
     GROUP BY stage"""
 

@@ -79,15 +79,14 @@ def typed(rows: DataFrame) -> DataFrame:
 def profile(staging: DataFrame) -> DataFrame:
     """Per column of the table: how full and how varied it is, and its role in the sync."""
     feeds = {source: name for name, source in column_sources(staging).items()}
-    mark = mark_column(staging)
     roles = small_table(
         staging.sparkSession,
         (
-            {"column_name": name, "pos": pos, "sync_column": feeds.get(name), "is_mark": name == mark}
+            {"column_name": name, "pos": pos, "sync_column": feeds.get(name)}
             for pos, name in enumerate(staging.columns)
         ),
-        "column_name string, pos int, sync_column string, is_mark boolean",
-    )
+        "column_name string, pos int, sync_column string",
+    ).withColumn("is_mark", F.col("column_name") == mark_column(staging))
     cells = F.array(*(F.expr(f"CAST(`{name}` AS string)") for name in staging.columns))
     counts = (
         staging.select(F.posexplode(cells))

@@ -112,8 +112,8 @@ class AuditStore:
         with self._store.exclusively(WAIT_SECONDS):
             (execution_id, is_new_run), (process_id, is_new_process) = concurrently(
                 self.spark,
-                lambda: self._find_or_next(_RUNS, "id_ejecucion", run_id=run.run_id),
-                lambda: self._find_or_next(self._processes, "id_proceso", nombre_proceso=run.process),
+                lambda: self._id_for(_RUNS, "id_ejecucion", "run_id", run.run_id),
+                lambda: self._id_for(self._processes, "id_proceso", "nombre_proceso", run.process),
             )
             if not is_new_run:
                 return execution_id
@@ -137,11 +137,10 @@ class AuditStore:
         for table in (self._processes, _RUNS, _BLOCKS, _UNRESOLVED):
             self._store.compact(table)
 
-    def _find_or_next(self, table: Table, id_column: str, **wanted: object) -> tuple[int, bool]:
-        """The id of the row with the ``wanted`` value, else the next free id; and if that is new."""
+    def _id_for(self, table: Table, id_column: str, name: str, value: object) -> tuple[int, bool]:
+        """The id of the row whose ``name`` is ``value``, else the next id; and if that is new."""
         if table.origin is None and not self._store.holds(table):
             return 1, True
-        ((name, value),) = wanted.items()
         ids = F.min(F.when(F.col(name) == value, F.col(id_column))), F.max(id_column)
         found, last = self._store.read(table).agg(*ids).first()
         return (found, False) if found is not None else (max(last or 0, 0) + 1, True)

@@ -13,8 +13,8 @@ class Folder:
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._root)
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._root, name))
 
     def names(self) -> list[str]:
         """The names in the folder, sorted; none if the folder is missing."""
@@ -36,4 +36,4 @@ class Folder:
         self._files.delete(self._new_path(self._root, name), False)
 
     def _entries(self) -> list[JavaObject]:
-        return list(self._files.listStatus(self._root)) if self.exists() else []
+        return list(self._files.listStatus(self._root)) if self._files.exists(self._root) else []

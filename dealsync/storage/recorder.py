@@ -51,8 +51,9 @@ class RunReport:
 class RunRecorder:
     """Collects one run's messages, metrics and changed entities.
 
-    The entities stay in DataFrames, however many there are. Such a frame has ``count`` rows with a
-    non-blank ``entity_id`` and a ``seq`` from 1 to ``count``; for updates also the texts ``changes``.
+    The entities stay in DataFrames, however many there are. Such a frame has ``count`` rows, each
+    with a non-blank ``entity_id`` and a ``seq`` from 1 to ``count``. Updates also have ``changes``,
+    an array of texts.
     """
 
     def __init__(self, spark: SparkSession, process: str, purpose: str = "") -> None:
@@ -158,7 +159,9 @@ class RunRecorder:
         cuts = tuple(float(cut) for ids in self._call_ids for cut in ids[::step])
         return HotKeys(("run_id",), "call_id", condition="true", cuts=cuts)
 
-    def _add_entities(self, rows: DataFrame, count: int, kind: str, body: str, entries: str) -> None:
+    def _add_entities(
+        self, rows: DataFrame, count: int, kind: str, body: str, entries: str
+    ) -> None:
         if not count:
             return
         first_id = (len(self._entities) + 1) * _IDS_PER_FRAME

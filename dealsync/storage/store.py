@@ -1,7 +1,7 @@
 """Parquet tables that jobs can update safely without a table format.
 
-Every write goes to a new folder, ``<table>/<commit>.<mode>``, and counts only once the commit's
-marker exists. A job that dies half-way leaves the tables as they were, several tables can change
+Every write goes to a new numbered folder of its table, and counts only once the marker of its
+commit exists. A job that dies half-way leaves the tables as they were, several tables can change
 together, and nothing is ever overwritten or deleted. An upsert writes only the rows that change.
 """
 
@@ -14,8 +14,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealsync.operators.broadcasting import KEY_BYTES, fits_broadcast
 from dealsync.operators.latest import keep_latest
-from dealsync.operators.skew import MAX_BROADCAST_KEYS
 from dealsync.session import concurrently, small_table
 from dealsync.storage.folders import Folder
 from dealsync.storage.lease import lease
@@ -30,7 +30,7 @@ _WHOLE, _ADDED = "whole", "added"
 class Table:
     """A stored table. One with a ``key`` takes upserts, one without takes appends.
 
-    ``origin`` is what the table holds before its first write. It is only read; that write copies it.
+    ``origin`` is the table until its first write, which copies it. It is never changed.
     """
 
     name: str
@@ -54,7 +54,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._markers = self.folder("_commits")
 
     def folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -96,18 +95,20 @@ class TableStore:
             return Write(table, _ADDED, rows)
         return self.replace(table, _overlay(self.read(table), rows, table.key, n_rows))
 
-    def commit(self, *writes: Write, label: str = "") -> None:
+    def commit(self, *writes: Write, label: str = "job") -> None:
         """Carry out all the writes, at most one per table, or none of them."""
-        commit = f"{len(self._markers.names()) + 1:010d}-{uuid.uuid4().hex[:8]}"
+        commit_id = uuid.uuid4().hex[:12]
 
         def save(write: Write) -> None:
-            write.rows.write.parquet(f"{self.path}/{write.table.name}/{commit}.{write.mode}")
+            folder = self.folder(write.table.name)
+            number = max((int(name.split(".")[0]) for name in folder.names()), default=0) + 1
+            write.rows.write.parquet(f"{folder.path}/{number:09d}.{write.mode}.{label}.{commit_id}")
 
         concurrently(self.spark, *(partial(save, write) for write in writes))
-        self._markers.touch(f"{commit}.{label}" if label else commit)
+        self.folder(f"_commits/{label}").touch(commit_id)
 
     def has_committed(self, label: str) -> bool:
-        return any(name.partition(".")[2] == label for name in self._markers.names())
+        return bool(self.folder(f"_commits/{label}").names())
 
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written."""
@@ -126,14 +127,16 @@ class TableStore:
 
     def _live_folders(self, table: Table) -> tuple[list[str], list[str]]:
         """The last committed whole write, if any, and the committed additions since."""
-        committed = {name.partition(".")[0] for name in self._markers.names()}
-        whole: list[str] = []
+        markers = self.folder("_commits")
         added: list[str] = []
-        for name in self.folder(table.name).names():
-            commit, _, mode = name.partition(".")
-            if commit in committed:
-                whole, added = ([name], []) if mode == _WHOLE else (whole, [*added, name])
-        return whole, added
+        for name in reversed(self.folder(table.name).names()):
+            _, mode, label, commit_id = name.split(".")
+            if not markers.has(f"{label}/{commit_id}"):
+                continue
+            if mode == _WHOLE:
+                return [name], added
+            added.insert(0, name)
+        return [], added
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{table.name}/{name}" for name in folders]
@@ -146,15 +149,15 @@ class TableStore:
 def _newest(upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     if len(upserts) == 1:
         return upserts[0]
-    numbered = (rows.withColumn("_upsert_no", F.lit(no)) for no, rows in enumerate(upserts))
-    return keep_latest(reduce(DataFrame.unionByName, numbered), key, "_upsert_no").drop("_upsert_no")
+    numbered = (rows.withColumn("_no", F.lit(no)) for no, rows in enumerate(upserts))
+    return keep_latest(reduce(DataFrame.unionByName, numbered), key, "_no").drop("_no")
 
 
 def _overlay(
     base: DataFrame, rows: DataFrame, key: Sequence[str], n_rows: int | None = None
 ) -> DataFrame:
     keys = rows.select(*key)
-    are_numbers = all(data_type == "bigint" for _, data_type in keys.dtypes)
-    if are_numbers and n_rows is not None and n_rows <= MAX_BROADCAST_KEYS:
+    is_number = [data_type for _, data_type in keys.dtypes] == ["bigint"]
+    if is_number and n_rows is not None and fits_broadcast(rows.sparkSession, n_rows * KEY_BYTES):
         keys = F.broadcast(keys)
     return base.join(keys, list(key), "left_anti").select(base.columns).unionByName(rows)

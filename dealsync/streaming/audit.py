@@ -28,5 +28,5 @@ def follow_runs(calls: DataFrame, store: TableStore, every: str | None = None) -
     def upsert(touched: DataFrame) -> list[Write]:
         return [store.upsert(RUN_COUNTS, checkpoint(touched))]
 
-    counts = tallies(calls, F.count("*").alias("n_calls"), F.max("called_at").alias("last_called_at"))
-    return start_batches(counts, store, upsert, every)
+    activity = F.count("*").alias("n_calls"), F.max("called_at").alias("last_called_at")
+    return start_batches(tallies(calls, *activity), store, upsert, every)

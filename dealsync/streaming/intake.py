@@ -17,7 +17,9 @@ QUARANTINE = Table(
 LEDGER = Table("ledger", "file_name string, rows_in bigint, rows_out bigint, rows_rejected bigint")
 
 
-def take_in_exports(files: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def take_in_exports(
+    files: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Append each arriving export to ``HISTORY``, ``QUARANTINE`` and ``LEDGER`` in one commit.
 
     A file whose name is in the ledger already is passed over, however it came to be sent again.
@@ -36,4 +38,5 @@ def take_in_exports(files: DataFrame, store: TableStore, every: str | None = Non
             store.append(LEDGER, ledger),
         ]
 
-    return start_batches(only_exports(files).select("file_name", "content"), store, normalize, every)
+    arrivals = only_exports(files).select("file_name", "content")
+    return start_batches(arrivals, store, normalize, every)

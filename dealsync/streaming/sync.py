@@ -73,7 +73,7 @@ def track_branch_rows(
         fresh = newer_than_stored(
             winners.where(has_full_key()), store.read(LATEST_DEALS), DEAL_KEY, "recency"
         )
-        reason = F.when(F.col("sucursal_origen") == "", "unknown branch").otherwise("no deal number")
+        reason = F.expr("IF(sucursal_origen = '', 'unknown branch', 'no deal number')")
         skipped = (
             winners.where(~has_full_key())
             .groupBy(reason.alias("reason"))

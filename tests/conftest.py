@@ -2,13 +2,19 @@ import os
 
 import pytest
 
+from dealsync.operators.broadcasting import BROADCAST_SETTING
 from dealsync.operators.skew import HOT_KEY_SETTING
 from dealsync.session import build_session
 from tests.odd_tables import OddTables
 from tests.support import write_tables
 
-# Makes small inputs take the paths of large ones: hot keys are split and partitions stay apart.
-AS_IF_LARGE = {HOT_KEY_SETTING: "25", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Makes small inputs take the paths of large ones: hot keys are split, size checks fail and
+# partitions stay apart.
+AS_IF_LARGE = {
+    HOT_KEY_SETTING: "25",
+    BROADCAST_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")

@@ -19,19 +19,19 @@ from dealsync.schema import (
 )
 from tests.plain.cells import displayed
 
-EMPTY = [None, "", " ", " \t", "NULL", " nan\n", "None", "NaT"]
+EMPTY = [None, "", " ", "\u00a0\t", "NULL", " nan\n", "None", "NaT"]
 TEXTS = [
     "Peña",
     "PEÑA",
-    "Peña",
+    "Pen\u0303a",
     "Pena",
-    " José  Luis ",
+    " José  Luis\u2003",
     "\x1fjosé  luis\x85",
     'dice "hola", y\r\nadiós\\',
     "a\rb;c|d\te",
     "nulls",
     "🏠",
-    "� z",
+    "\ufffd z",
     "x",
 ]
 PRICES = ["$ 1.234", "1234", "1,234.50", "1.235,5", "-0,4", "ARS", "1,2,3", "870-", "9" * 45 + ",5"]
@@ -117,9 +117,9 @@ class OddTables(random.Random):
             deal = self.skewed(70)
             row = {name: self.cell(name) for name in VIEW_COLUMNS}
             number = f"{99_970 + deal}"
-            row["prereserva"] = self.choice([number] * 8 + [f" {number} ", *EMPTY[::4]])
+            row["prereserva"] = self.choice([number] * 8 + [f" {number}\u00a0", *EMPTY[::4]])
             row["fechaprereserva"] = self.choice(DEAL_DATES * 3 + [None, "20251231", " 20260301"])
-            source = self.choice(["db_a", "db_b", "db_c", "db_d", "db_e", "db_x"]) if deal else "db_b"
+            source = f"db_{self.choice('abcdex')}" if deal else "db_b"
             rows.append({"arrival_no": arrival_no, "source_db": source, **row})
         # A chain of customers, each sharing an email with one neighbour and a phone with the other.
         for link, row in enumerate(rows[:40]):
@@ -161,8 +161,9 @@ class OddTables(random.Random):
         return rows
 
     def sheet_header(self):
-        others = ["Sucursal Origen", "sucursal", "ANIO", "Marca", "Ｖｉｎ", "Año", "Fecha  Venta"]
-        others += ["fecha de entrega", "Precio\tVenta", "vendido/no vendido", "´", *EMPTY]
+        others = ["Sucursal Origen", "sucursal", "ANIO", "Marca", "Ｖｉｎ", "An\u0303o"]
+        others += ["Fecha  Venta", "fecha\u00a0de\u00a0entrega", "Precio\tVenta", "vendido/no vendido"]
+        others += ["´", *EMPTY]
         cells = list(VISIBLE_NAMES.values())[: self.choice([0, 3, 24, 25, 27, 27, 27])]
         for _ in range(self.choice([0, 1, 1, 4]) if cells else 0):
             at = self.choice([1, 4, 13, 14, 16, 18, 21, 23, 24, 26]) % len(cells)
@@ -226,8 +227,9 @@ class OddTables(random.Random):
         ]
 
     def payload(self):
+        fields, values = ["b", "a", "A", " a", None], [*EMPTY[:5], " NULL"]
         entries = [
-            {"field": self.choice(["b", "a", "A", " a", None]), "val": self.choice(EMPTY[:5] + [" NULL"])}
+            {"field": self.choice(fields), "val": self.choice(values)}
             for _ in range(self.randrange(5))
         ]
         return self.choice([entries] * 6 + [[None, *entries], None])
@@ -237,7 +239,7 @@ class OddTables(random.Random):
             {
                 "record_no": record_no,
                 "source_name": self.choice(["web", "fair", "Web"]),
-                "entity_id": self.choice([f"L{self.skewed(70)} "] * 15 + [None, " "]),
+                "entity_id": self.choice([f"L{self.skewed(70)}\u00a0"] * 15 + [None, " "]),
                 "sucursal_origen": self.choice([" norte", "éste", None, "nan"]),
                 "payload": self.payload(),
             }
@@ -264,15 +266,16 @@ class OddTables(random.Random):
         ]
 
     def calls(self):
-        kinds = ["insert", "update", "update", "set_metric", "add_metric", "add_metric", "detail"] * 2
-        kinds += ["info", "delete", "warning", "error", "INFO"]
+        kinds = ["insert", "update", "update", "set_metric", "add_metric", "add_metric", "detail"]
+        kinds += [*kinds, "info", "delete", "warning", "error", "INFO"]
         kinds += ["mark_success", "mark_warning", "mark_error"]
         messages = [*EMPTY, *TEXTS, " [SOURCE_ERROR]\nhost 1", "[SOURCE_ERROR] 2", "[source_error]"]
+        metrics = ["noop", "Noop", " noop", "inserts", "", None]
         long_texts = ["é🏠" * n for n in (1_000, 2_499, 4_996, 5_000, 12_000)]
         rows = []
         for call_id in self.ids(900):
             kind = self.choice(kinds)
-            bodies = ["noop", "Noop", " noop", "inserts", "", None] if "metric" in kind else messages
+            bodies = metrics if "metric" in kind else messages
             is_long = "metric" not in kind and self.chance(0.06)
             texts = self.choices(messages * 2 + long_texts, k=self.randrange(5))
             rows.append(

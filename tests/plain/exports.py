@@ -135,7 +135,8 @@ class Export:
         """Per body row: its number, its 27 values, the three counts and its verdict."""
         result = []
         for no, row in self.body.items():
-            values = [row[self.matched[t].number] if t in self.matched else "" for t in LEGACY_COLUMNS]
+            by_target = {target: row[column.number] for target, column in self.matched.items()}
+            values = [by_target.get(target, "") for target in LEGACY_COLUMNS]
             filled = sum(map(bool, values))
             names = sum(token(value) in LEGACY_COLUMNS for value in values)
             aligned = sum(token(value) == name for value, name in zip(values, LEGACY_COLUMNS))
@@ -150,7 +151,8 @@ class Export:
 
     @cached_property
     def warnings(self):
-        found = [("UNMATCHED", t, None, None, None) for t in LEGACY_COLUMNS if t not in self.matched]
+        unmatched = (target for target in LEGACY_COLUMNS if target not in self.matched)
+        found = [("UNMATCHED", target, None, None, None) for target in unmatched]
         found += [
             ("DUPLICATE", column.named, column.name, self.matched[column.named].name, None)
             for column in self.columns
@@ -210,7 +212,8 @@ def raw_exports(files):
 
 def history_rows(files):
     """The usable rows of the history files, as (file name, row number, 27 values)."""
-    for file in sorted((f for f in files if f["folder"] == "history"), key=lambda f: f["file_name"]):
+    histories = (file for file in files if file["folder"] == "history")
+    for file in sorted(histories, key=lambda file: file["file_name"]):
         header, *records = parse_history(file["content"])[2] or [[]]
         for no, record in enumerate(records, 1):
             by_name = dict(reversed(list(zip(header, record + [""] * len(header)))))

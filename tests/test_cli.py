@@ -4,7 +4,7 @@ import pytest
 
 from dealsync.cli import main
 from dealsync.jobs.publish import import_sheet
-from tests.support import assert_same_rows, json_lines, write_tables
+from tests.support import json_lines, write_tables
 
 
 def test_from_raw_exports_to_a_published_sheet(spark, tmp_path):
@@ -18,9 +18,10 @@ def test_from_raw_exports_to_a_published_sheet(spark, tmp_path):
         "export --state @/state --output @/sheet",
     ):
         assert main(line.replace("@", str(tmp_path)).split()) == 0
-    published = import_sheet(spark, f"{tmp_path}/sheet")
-    assert_same_rows(published.select("sheet_row", "prereserva", "precioventa"), [(2, "31001", "2000")])
-    assert json_lines(tmp_path / "log/summary") == [{"total": 2, "append": 1, "update": 1, "noop": 0}]
+    (row,) = import_sheet(spark, f"{tmp_path}/sheet").collect()
+    assert (row.sheet_row, row.prereserva, row.precioventa) == (2, "31001", "2000")
+    (summary,) = json_lines(tmp_path / "log/summary")
+    assert summary == {"total": 2, "append": 1, "update": 1, "noop": 0}
 
 
 def test_the_exit_status_tells_whether_the_sync_failed(spark, tmp_path):

@@ -16,8 +16,12 @@ def test_sizes_are_exact_while_small(spark, data_dir):
     for row in table_rows(data_dir, "branch_operations"):
         day = clean(row["fechaprereserva"])
         groups[row["source_db"], day[:6] if len(day) == len(digits(day)) == 8 else ""].append(row)
+
+    def distinct(rows, name):
+        return len({clean(row[name]) for row in rows} - {""})
+
     expected = [
-        (*group, len(rows), *(len({clean(r[c]) for r in rows} - {""}) for c in ("prereserva", "cuitcuil")))
+        (*group, len(rows), distinct(rows, "prereserva"), distinct(rows, "cuitcuil"))
         for group, rows in groups.items()
     ]
     assert_same_rows(branches.approx_extract_size(spark, data_dir), expected)
@@ -30,7 +34,8 @@ def test_large_sizes_are_close_and_ignore_repeats(spark):
         "string(id) AS prereserva",
         "string(id DIV 6) AS cuitcuil",
     )
-    once, twice = (estimates.monthly_sizes(r).first() for r in (rows, rows.union(rows).repartition(7)))
+    once = estimates.monthly_sizes(rows).first()
+    twice = estimates.monthly_sizes(rows.union(rows).repartition(7)).first()
     assert once[3:] == twice[3:] == pytest.approx((300_000, 50_000), rel=0.03)
 
 
@@ -84,7 +89,8 @@ def test_shares_are_exact_while_all_deals_fit_the_sample(spark, odd_dir):
 
 
 def test_shares_from_a_sample(spark, large_dir):
-    rows, sheet = inputs.branch_rows(spark, large_dir, inputs.SEASON), inputs.sheet(spark, large_dir)
+    rows = inputs.branch_rows(spark, large_dir, inputs.SEASON)
+    sheet = inputs.sheet(spark, large_dir)
     shares = dict(estimates.action_shares(rows, sheet, sample_deals=5_000).collect())
     exact = exact_shares(large_dir)
     assert shares != exact and shares == pytest.approx(exact, abs=0.03)

@@ -39,7 +39,8 @@ def test_a_sample_holds_whole_histories_and_a_replay_their_start(spark, data_dir
     deals = {row.prereserva for row in sample}
     assert len(deals) == 20 and None not in deals
     versions = list(histories_of(data_dir, deals))
-    assert_same_rows(sample, [(v["id"], v["prereserva"], v["estadoavance"], r) for v, r in versions])
+    expected = [(v["id"], v["prereserva"], v["estadoavance"], repeat) for v, repeat in versions]
+    assert_same_rows(sample, expected)
 
     late = [version["id"] for version, is_repeat in versions if is_repeat][10:]
     kept = [(is_repeat, *v.values()) for v, is_repeat in versions if v["id"] not in late]

@@ -11,7 +11,8 @@ from dealsync.jobs.staging_load import StagingTable, load_history
 from dealsync.queries import legacy
 from dealsync.schema import LEGACY_COLUMNS
 from dealsync.sources.delimited import read_folder
-from dealsync.sources.legacy_files import HISTORY_HEADER, export_grid, read_attempts
+from dealsync.sources.legacy_files import HISTORY_HEADER, export_grid
+from dealsync.sources.read_attempts import read_attempts
 from dealsync.storage.exports import read_csv
 from tests.plain import exports, sync
 from tests.support import assert_same_rows, frame, json_lines, table_rows
@@ -71,7 +72,8 @@ def test_every_short_file_splits_as_in_python(spark):
 
 
 def test_consolidated_history(spark, data_dir):
-    expected = [(seq, name, no, *values) for seq, (name, no, values) in enumerate(history(data_dir), 1)]
+    rows = enumerate(history(data_dir), 1)
+    expected = [(seq, name, row_no, *values) for seq, (name, row_no, values) in rows]
     assert_same_rows(legacy.legacy_normalize(spark, data_dir), expected)
 
 
@@ -173,16 +175,20 @@ def test_attempts_find_a_way_for_every_history_that_has_rows(spark, sample_dir):
 def test_the_job_writes_files_that_the_staging_load_reads(spark, tmp_path):
     raw = tmp_path / "raw"
     raw.mkdir()
-    (raw / "b 100%_20260101_090000.csv").write_bytes("Prereserva;Cliente\n31.001;Ñu".encode("cp1252"))
+    (raw / "b 100%_20260101_090000.csv").write_text("Prereserva;Cliente\n31.001;Ñu", "cp1252")
     (raw / "a_20260102_090000.txt").write_bytes(b"Cliente,Prereserva\nAna,31.002\nEva,")
     (raw / "empty.csv").touch()
     (raw / "notes.md").write_bytes(b"Prereserva\n31.003")
-    normalize_files(read_folder(spark, str(raw)), f"{tmp_path}/out", OutputNames("ok", "bad", "log"))
+    names = OutputNames("ok", "bad", "log")
+    normalize_files(read_folder(spark, str(raw)), f"{tmp_path}/out", names)
 
     written = read_csv(spark, f"{tmp_path}/out/ok")
     assert written.columns == ["seq", "file_name", "row_no", *HISTORY_HEADER]
-    rejected = read_csv(spark, f"{tmp_path}/out/bad").select("source_file", "reject_reason", "Cliente")
-    assert_same_rows(rejected, [("a_20260102_090000.txt", REASONS[0], "Eva")])
+    rejected = read_csv(spark, f"{tmp_path}/out/bad")
+    assert_same_rows(
+        rejected.select("source_file", "reject_reason", "Cliente"),
+        [("a_20260102_090000.txt", REASONS[0], "Eva")],
+    )
     assert json_lines(tmp_path / "out/log/totals") == [
         {"files_processed": 3, "rows_output": 2, "rows_rejected": 1}
     ]

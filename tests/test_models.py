@@ -24,14 +24,17 @@ def area_under_curve(labels, scores):
     )
 
 
+def split_of(label, number, held_out_every):
+    return "unlabelled" if label is None else "train" if number % held_out_every else "test"
+
+
 def test_sales_are_ranked_better_than_by_the_kind_of_sale_alone(spark, large_dir):
     deals = {row[0]: row for row in run_sql(large_dir, sheet_sql.TARGET_SNAPSHOT)[1]}
     predicted = sheet.sale_outcome_model(spark, large_dir).collect()
-    labels = {at: {"VENDIDO": 1, "NO VENDIDO": 0}.get(deal[-1].upper()) for at, deal in deals.items()}
-    assert_same_rows(
-        [row[:3] for row in predicted],
-        [(at, y, "unlabelled" if y is None else "train" if at % 5 else "test") for at, y in labels.items()],
-    )
+    outcomes = {"VENDIDO": 1, "NO VENDIDO": 0}
+    labels = {at: outcomes.get(deal[-1].upper()) for at, deal in deals.items()}
+    expected = [(at, label, split_of(label, at, 5)) for at, label in labels.items()]
+    assert_same_rows([row[:3] for row in predicted], expected)
     assert all(0 <= row.sale_probability <= 1 for row in predicted)
 
     by_kind = defaultdict(list)
@@ -49,8 +52,8 @@ def test_sales_are_ranked_better_than_by_the_kind_of_sale_alone(spark, large_dir
 def test_sale_predictions_know_nothing_of_held_out_outcomes(spark, odd_dir):
     rows = inputs.sheet(spark, odd_dir)
     flipped = rows.withColumn("vendido", F.expr("IF(sheet_row % 5 = 0, 'Vendido', vendido)"))
-    first, second = (predict_sales(r).drop("label", "split") for r in (rows, flipped.repartition(3)))
-    assert_same_rows(first, second)
+    first, second = predict_sales(rows), predict_sales(flipped.repartition(3))
+    assert_same_rows(first.drop("label", "split"), second.drop("label", "split"))
 
 
 def test_sales_without_two_outcomes_to_learn_from(spark):
@@ -67,7 +70,7 @@ def test_columns_of_unseen_files_are_named_well(spark, large_dir):
 
 def test_every_filled_column_gets_a_repeatable_guess(spark, odd_dir, request):
     expected = [
-        (name, c.number, c.named, "unlabelled" if not c.named else "train" if len(b.rows) % 4 else "test")
+        (name, c.number, c.named, split_of(c.named, len(b.rows), 4))
         for name, b in exports.workbooks(table_rows(odd_dir, "workbook_rows")).items()
         for c in b.columns
         if c.sample

@@ -125,7 +125,8 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
         "pair": [(0, 1), (1, 0)],
     }
     edges = [(f"{name} {a}", f"{name} {b}") for name in groups for a, b in groups[name]]
-    labels = dict(connected_components(frame(spark, edges, "a string, b string").repartition(8)).collect())
+    scattered = frame(spark, edges, "a string, b string").repartition(8)
+    labels = dict(connected_components(scattered).collect())
     assert set(labels) == {node for edge in edges for node in edge}
     assert all(node.split()[0] == label.split()[0] for node, label in labels.items())
     assert len(set(labels.values())) == len(groups)

@@ -23,7 +23,8 @@ def records(spark):
 
 @pytest.fixture
 def state(spark, tmp_path):
-    return StoredState(spark, f"{tmp_path}/state", frame(spark, STATE, INPUT_SCHEMAS["prospect_state"]))
+    origin = frame(spark, STATE, INPUT_SCHEMAS["prospect_state"])
+    return StoredState(spark, f"{tmp_path}/state", origin)
 
 
 @pytest.fixture
@@ -37,7 +38,9 @@ def test_only_production_writes(records, state, audit, environment, dry_run):
     assert done.report.state == "ADVERTENCIA"
     assert_same_rows(state.load(), STATE)
     lines = audit.blocks().first().detalle.split("\n")
-    assert {"[INSERT] L2", "- L1.phone: '1' -> '2'", "[SOURCE_SUMMARY] source=web extraidos=1"} < set(lines)
+    assert "[INSERT] L2" in lines
+    assert "- L1.phone: '1' -> '2'" in lines
+    assert "[SOURCE_SUMMARY] source=web extraidos=1" in lines
 
 
 def test_a_second_run_changes_nothing(records, state, audit):
@@ -64,4 +67,5 @@ def test_a_failing_loader_is_audited_and_its_error_raised(records, state, audit)
         sync_records(extractors, BrokenLoader(), audit, "PROD", transformer=lower_ids)
     run = audit.runs().first()
     assert run.estado == "ERROR"
-    assert run.resumen.startswith("deletes=0, errors=1, extraidos=1, inserts=1, noop=0, procesados=1")
+    metrics = "deletes=0, errors=1, extraidos=1, inserts=1, noop=0, procesados=1"
+    assert run.resumen.startswith(metrics)

@@ -51,7 +51,7 @@ def test_column_lookup(spark, data_dir):
     expected = []
     for read_id, cells in headers(data_dir):
         names = list(enumerate((" ".join(unaccented((c or "").lower()).split()) for c in cells), 1))
-        found = [next((at for at, name in names if name in wanted), 0) for wanted in LOOKUPS.values()]
+        found = [next((at for at, n in names if n in wanted), 0) for wanted in LOOKUPS.values()]
         used = max((at for at, cell in enumerate(cells, 1) if (cell or "").strip()), default=1)
         expected.append((read_id, *found, used))
     assert_same_rows(sheet.sheet_column_lookup(spark, data_dir), expected)

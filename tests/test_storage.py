@@ -79,7 +79,7 @@ def test_the_lease_of_a_killed_run_expires(spark, tmp_path):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    pieces = ["", " ", '"', "\\", ",", "\r", "\n", "\0", "#", "﻿", "\x85", "0", "🏠"]
+    pieces = ["", " ", '"', "\\", ",", "\r", "\n", "\0", "#", "\ufeff", "\x85", "0", "🏠"]
     cells = ["".join(parts) for parts in product(pieces, repeat=3)]
     rows = [(cell, str(i), cell) for i, cell in enumerate(cells)]
     write_csv(frame(spark, rows, "a string, b string, c string"), f"{tmp_path}/out")

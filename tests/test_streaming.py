@@ -60,8 +60,8 @@ def test_staging_feed_into_the_sheet(spark, odd_dir, store, deliver):
     rows = table_rows(odd_dir, "staging_operations")
     stream = deliver("staging_operations", rows, lambda s: sync.sync_staging_feed(s, target, store))
     synced = target.read()
-    deals = last_rows(synced).drop("sheet_row").withColumns(cleaned(SHEET_COLUMNS, COMPARISON_RULES))
-    assert_matches_sql(deals, odd_dir, streams_sql.STREAM_INCREMENTAL_SYNC)
+    deals = last_rows(synced).withColumns(cleaned(SHEET_COLUMNS, COMPARISON_RULES))
+    assert_matches_sql(deals.drop("sheet_row"), odd_dir, streams_sql.STREAM_INCREMENTAL_SYNC)
 
     from_the_start = sync.sync_staging_feed(stream, target, store, reset=True)
     from_the_start.awaitTermination()
@@ -99,7 +99,8 @@ def test_stage_counts(odd_dir, store, deliver):
 
 
 def test_run_counts(odd_dir, store, deliver):
-    deliver("audit_calls", table_rows(odd_dir, "audit_calls"), lambda s: audit.follow_runs(s, store))
+    rows = table_rows(odd_dir, "audit_calls")
+    deliver("audit_calls", rows, lambda stream: audit.follow_runs(stream, store))
     assert_matches_sql(store.read(audit.RUN_COUNTS), odd_dir, streams_sql.STREAM_AUDIT_COUNTS)
 
 

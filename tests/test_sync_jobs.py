@@ -46,9 +46,9 @@ VIEWS = {
     "db_c": [deal("9", "20260120")],
 }
 SHEET = [
-    {"sheet_row": 2, "sucursal_origen": "NORTE", **deal("1", "11/01/2026", vendido="hidden")},
-    {"sheet_row": 3, "sucursal_origen": "NORTE", **deal("1", "11/01/2026", vendido=" Vendido")},
-    {"sheet_row": 7, "sucursal_origen": "NORTE", **deal("2", precioventa="$ 1.000", codigounidad="7")},
+    deal("1", "11/01/2026", sheet_row=2, sucursal_origen="NORTE", vendido="hidden"),
+    deal("1", "11/01/2026", sheet_row=3, sucursal_origen="NORTE", vendido=" Vendido"),
+    deal("2", sheet_row=7, sucursal_origen="NORTE", precioventa="$ 1.000", codigounidad="7"),
 ]
 
 
@@ -165,7 +165,8 @@ def test_a_source_that_fails_while_it_is_read_takes_only_its_group(
     lines = detail_lines(audit, 1)
     tags = Counter(line.split()[0] for line in lines)
     assert tags["[SOURCE_SUMMARY]"] == tags["[SOURCE_ERROR]"] == 1
-    assert any(n.startswith("[WARNING] [SOURCE_ERROR] host_group=2 sucursales=SUR,ESTE") for n in lines)
+    warning = "[WARNING] [SOURCE_ERROR] host_group=2 sucursales=SUR,ESTE"
+    assert any(line.startswith(warning) for line in lines)
 
 
 def test_without_a_readable_source_the_run_is_an_error(spark, target, audit):
