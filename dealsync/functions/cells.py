@@ -42,6 +42,11 @@ def entity_key() -> Column:
     return F.concat_ws("|", *DEAL_KEY)
 
 
+def deal_id() -> Column:
+    """An already cleaned deal key as one text that no other key shares, bars in it or not."""
+    return F.concat_ws("|", *DEAL_KEY, F.octet_length(DEAL_KEY[0]).cast("string"))
+
+
 def differing_cells(old: str, new: ColumnOrName, names: Sequence[str], cleaner: Rule) -> Column:
     """The (field, old_value, new_value) of two arrays of raw cells that differ once cleaned.
 

@@ -28,7 +28,8 @@ def write_change_log(staging: DataFrame, output_dir: str) -> DataFrame:
         F.count("*").alias("total"), *(count_action(a).alias(a) for a in (APPEND, UPDATE, NOOP))
     )
     data = F.map_from_arrays(texts(LEGACY_COLUMNS), F.transform("cells", lambda c: legacy_clean(c)))
-    history = numbered.select(*changes.columns, data.alias("data"))
+    is_repeat = F.col("expected_action") != APPEND
+    history = numbered.select(*changes.columns, is_repeat.alias("is_repeat"), data.alias("data"))
     concurrently(
         staging.sparkSession,
         lambda: write_json(changes, f"{output_dir}/changes"),

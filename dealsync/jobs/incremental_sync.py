@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealsync.jobs.auditing import audited_run
 from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, SyncOptions, SyncPlan, compute_plan
 from dealsync.plans.sheet import measure
-from dealsync.session import concurrently
+from dealsync.session import concurrently, stable
 from dealsync.sources.staging import as_sync_rows
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.recorder import RunReport
@@ -48,15 +48,13 @@ def sync_increment(
         mark_used = 0 if options.reset_mark else mark.read()
         run.info(f"{'Dry run' if options.dry_run else 'Incremental sync'} above id {mark_used}")
 
-        rows = as_sync_rows(staging, above=mark_used)
+        rows = stable(as_sync_rows(staging, above=mark_used))
         (extracted, last_id), size = concurrently(
             staging.sparkSession, rows.agg(F.count("*"), F.max("id")).first, lambda: measure(sheet)
         )
         run.metrics.update(extraidos=extracted, deduplicados=0, noop=0)
         plan = None
         if extracted:
-            # Rows that reach a live table from now on are left to the next run.
-            rows = rows.where(F.col("id") <= last_id)
             plan = compute_plan(rows, extracted, sheet, size, "id", ["id"])
             plan.record_in(run)
             if not options.dry_run:

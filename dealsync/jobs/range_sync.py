@@ -10,7 +10,7 @@ from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, SyncOptions, SyncPlan, co
 from dealsync.plans.audit_log import SOURCE_ERROR_TAG
 from dealsync.plans.sheet import measure
 from dealsync.plans.sync import INSERT, NOOP, SYNC_ORDER, UPDATE, branch_recency
-from dealsync.session import concurrently, small_table
+from dealsync.session import concurrently, small_table, stable
 from dealsync.sources.branches import BranchSource, DateRange, ViewReader, by_host_group, extract
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.recorder import RunRecorder, RunReport, describe
@@ -134,7 +134,7 @@ def _plan_around_failures(
     """Plan over all sources at once; only after a failure are the groups tried one by one."""
     while sources:
         try:
-            return _plan(extract(read_views, sources, dates), sources, sheet)
+            return _plan(stable(extract(read_views, sources, dates)), sources, sheet)
         except Exception:
             lost = dict(_unreadable_groups(sources, read_views, dates))
             if not lost:

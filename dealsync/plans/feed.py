@@ -10,10 +10,12 @@ from dealsync.functions.cells import differing_cells, real_changes
 from dealsync.functions.dates import day_first_date
 from dealsync.functions.expressions import constant
 from dealsync.functions.text import clean, legacy_clean
+from dealsync.operators.latest import keep_latest
 from dealsync.operators.numbering import number_rows
 from dealsync.operators.sequences import total_since_reset, with_previous
 from dealsync.operators.skew import HotKeys, find_hot_keys
-from dealsync.plans.sync import stored_rows
+from dealsync.plans.sheet import with_full_keys
+from dealsync.plans.sync import sync_cells
 from dealsync.schema import LEGACY_COLUMNS, SYNC_COLUMNS
 from dealsync.session import checkpoint
 from dealsync.sources.staging import STAGING_BRANCH, sync_values
@@ -159,8 +161,9 @@ def reconcile(staging: DataFrame, sheet: DataFrame) -> DataFrame:
     """Per staged deal: the newest version that the sheet shows, and the updates since then."""
     versions = keyed_by_text(staging.where("prereserva IS NOT NULL"))
     hot = find_hot_deals(versions)
-    staged = sheet.where(clean("sucursal_origen") == STAGING_BRANCH)
-    shown = stored_rows(staged).select("prereserva", "stored")
+    staged = with_full_keys(sheet).where(F.col("sucursal_origen") == STAGING_BRANCH)
+    shown = keep_latest(staged, ["prereserva"], "sheet_row")
+    shown = shown.select("prereserva", sync_cells().alias("stored"))
 
     as_synced = F.expr(f"array({', '.join(sync_values(versions).values())})")
     differences = real_changes(differing_cells("stored", as_synced, SYNC_COLUMNS, clean))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import constant, texts
 from dealsync.functions.text import clean, has_content, tidy, unaccented
+from dealsync.plans.sheet import HEADER_ROW
 from dealsync.schema import SYNC_COLUMNS, USER_COLUMNS, VISIBLE_NAMES, SchemaError, require_columns
 from dealsync.session import small_table
 
@@ -123,7 +124,9 @@ def conform_sheet(sheet: DataFrame) -> DataFrame:
     if set(SYNC_COLUMNS) <= set(header):
         sources = {name: name for name in VISIBLE_NAMES}
     else:
-        _require_visible_header(sheet, header)
+        row = small_table(sheet.sparkSession, [{"cells": header}], "cells array<string>")
+        if _verdict(row) == "BLANK" or len(header) < len(SYNC_COLUMNS):
+            raise SchemaError(f"the sheet names fewer than the {len(SYNC_COLUMNS)} sync columns")
         sources = VISIBLE_NAMES | dict(zip(SYNC_COLUMNS, header))
     return sheet.selectExpr(
         "CAST(sheet_row AS bigint) AS sheet_row",
@@ -134,13 +137,23 @@ def conform_sheet(sheet: DataFrame) -> DataFrame:
     )
 
 
-def _require_visible_header(sheet: DataFrame, header: list[str]) -> None:
-    if len(header) < len(SYNC_COLUMNS):
-        raise SchemaError(f"the sheet has {len(header)} columns, fewer than {len(SYNC_COLUMNS)}")
-    row = small_table(sheet.sparkSession, [{"cells": header}], "cells array<string>")
-    found = check_headers(row).first()
-    if found.verdict != "VALID":
+def sheet_from_grid(grid: DataFrame) -> DataFrame:
+    """A sheet from the rows that a spreadsheet delivers: ``sheet_row`` and ``cells``.
+
+    Row 1 is the header. Short rows are padded and long ones cut. Under a blank or missing header
+    the sheet counts as empty; a wrong header raises ``SchemaError``.
+    """
+    verdict = _verdict(grid.where(F.col("sheet_row") == HEADER_ROW))
+    cells = (f"coalesce(get(cells, {i}), '') AS {name}" for i, name in enumerate(VISIBLE_NAMES))
+    sheet = grid.where(F.col("sheet_row") > HEADER_ROW).selectExpr("sheet_row", *cells)
+    return sheet if verdict == "VALID" else sheet.limit(0)
+
+
+def _verdict(header: DataFrame) -> str:
+    found = check_headers(header).first()
+    if found and found.verdict == "INVALID":
         raise SchemaError(
             f"the sheet's header is wrong at the positions {found.bad_positions}: "
             f"expected {found.expected_name!r} but found {found.received_name!r}"
         )
+    return found.verdict if found else "BLANK"

@@ -65,12 +65,13 @@ def yield_by_source(rows: DataFrame, sources: Sequence[BranchSource]) -> DataFra
 def impossible_dates(rows: DataFrame) -> DataFrame:
     """Each eight-digit value that is no date, once per column, with how often it occurs."""
     # Dates repeat heavily, so the rows are counted first and only the distinct values examined.
+    bad_value = F.when(is_impossible_date(clean("raw")), clean("raw"))
     return (
         rows.unpivot("arrival_no", list(DATE_COLUMNS), "column_name", "raw")
         .groupBy("column_name", "raw")
         .agg(F.count("*").alias("n_rows"), F.min("arrival_no").alias("first_arrival_no"))
-        .withColumn("bad_value", F.when(F.col("n_rows") > 0, clean("raw")))
-        .where(is_impossible_date("bad_value"))
+        # Written as a filter, the examination would be pushed back below the count.
+        .withColumn("bad_value", F.explode(F.array_compact(F.array(bad_value))))
         .groupBy("column_name", "bad_value")
         .agg(F.sum("n_rows").alias("n_rows"), F.min("first_arrival_no").alias("first_arrival_no"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealsync.functions.cells import (
     DISPLAY_RULES,
     cleaned,
+    deal_id,
     differing_cells,
     has_full_key,
     real_changes,
@@ -35,12 +36,14 @@ def branch_recency() -> Column:
 
 
 def latest_per_deal(rows: DataFrame, recency: ColumnOrName) -> DataFrame:
-    """The newest row for each cleaned key, full or not, and the key's ``n_versions``.
+    """The newest row for each cleaned key, full or not, with its ``deal`` id and ``n_versions``.
 
-    Keys are cleaned first, so a padded number can't pass for a second deal.
+    Keys are cleaned first, so a padded number can't pass for a second deal. Grouping by one id
+    keeps the result partitioned like ``stored_rows``, also where the branch is a constant.
     """
     require_columns(rows, DEAL_KEY, "the extract")
-    return keep_latest(rows.withColumns(cleaned(DEAL_KEY)), DEAL_KEY, recency, "n_versions")
+    keyed = rows.withColumns(cleaned(DEAL_KEY)).withColumn("deal", deal_id())
+    return keep_latest(keyed, ["deal"], recency, "n_versions")
 
 
 def sync_cells() -> Column:
@@ -49,10 +52,11 @@ def sync_cells() -> Column:
 
 
 def stored_rows(sheet: DataFrame) -> DataFrame:
-    """Per deal of the sheet: ``sheet_row``, the user cells, and the sync cells as ``stored``."""
-    rows = last_rows(sheet).withColumn("stored", sync_cells())
+    """Per ``deal`` of the sheet: ``sheet_row``, the user cells and the sync cells ``stored``."""
+    keyed = with_full_keys(sheet).withColumn("deal", deal_id())
+    rows = keep_latest(keyed, ["deal"], "sheet_row").withColumn("stored", sync_cells())
     # The rows come out sorted by deal, so merging them is cheaper than any broadcast.
-    return rows.select(*DEAL_KEY, "sheet_row", *USER_COLUMNS, "stored").hint("merge")
+    return rows.select("deal", "sheet_row", *USER_COLUMNS, "stored").hint("merge")
 
 
 def plan_sync(winners: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -68,10 +72,10 @@ def plan_sync(winners: DataFrame, sheet: DataFrame) -> DataFrame:
         .otherwise(NOOP)
     )
     return (
-        winners.join(stored_rows(sheet), list(DEAL_KEY), "left")
+        winners.join(stored_rows(sheet), "deal", "left")
         .withColumn("changes", F.coalesce(sync_changes("stored", sync_cells()), F.array()))
         .withColumn("sync_action", action)
-        .drop("stored")
+        .drop("deal", "stored")
     )
 
 
@@ -103,7 +107,7 @@ def difference_counts(winners: DataFrame, sheet: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        winners.join(stored_rows(sheet), list(DEAL_KEY))
+        winners.join(stored_rows(sheet), "deal")
         .withColumn("pairs", differing_cells("stored", sync_cells(), SYNC_COLUMNS, clean))
         .groupBy(
             "sucursal_origen",

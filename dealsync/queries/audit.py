@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.operators.skew import HotKeys
+from dealsync.operators.spreading import across_cores
 from dealsync.plans import audit_detail, audit_log
 from dealsync.queries import inputs
 from dealsync.session import checkpoint
-from dealsync.sources.tables import across_cores, read_table
+from dealsync.sources.tables import read_table
 
 
 def audit_persist(spark: SparkSession, data_dir: str) -> DataFrame:

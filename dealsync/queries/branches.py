@@ -7,12 +7,12 @@ from dealsync.functions.amounts import whole_amount
 from dealsync.functions.cells import COMPARISON_RULES, cleaned, has_full_key
 from dealsync.functions.text import clean
 from dealsync.operators.numbering import number_rows
+from dealsync.operators.spreading import across_cores
 from dealsync.plans import customers, estimates, source_quality, sync
 from dealsync.queries import inputs
 from dealsync.queries.inputs import SEASON
 from dealsync.schema import DATE_COLUMNS, VIEW_COLUMNS
 from dealsync.sources.branches import DateRange, extract
-from dealsync.sources.tables import across_cores
 
 
 def branch_extract(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:

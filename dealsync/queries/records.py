@@ -9,10 +9,11 @@ from dealsync.jobs.record_sync import (
     sync_records,
     table_extractors,
 )
+from dealsync.operators.spreading import across_cores
 from dealsync.plans.records import plan_records, state_with_actions, tidy_records
 from dealsync.queries import inputs
 from dealsync.session import new_work_folder, small_table
-from dealsync.sources.tables import across_cores, read_table
+from dealsync.sources.tables import read_table
 
 
 def record_clean(spark: SparkSession, data_dir: str) -> DataFrame:

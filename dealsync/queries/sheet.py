@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dealsync.functions.cells import COMPARISON_RULES, cleaned
 from dealsync.jobs.publish import export_sheet, import_sheet
 from dealsync.models.sale_outcome import predict_sales
+from dealsync.operators.spreading import across_cores
 from dealsync.plans import sheet, sheet_header
 from dealsync.queries import inputs
 from dealsync.schema import SYNC_COLUMNS, VISIBLE_NAMES
 from dealsync.session import new_work_folder
-from dealsync.sources.tables import across_cores, read_table
+from dealsync.sources.tables import read_table
 
 
 def target_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Much work is done on every cell, so even small partitions are worth a core each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM's own case mappings agree with ICU's here, and take no seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # One sync generates more classes than the default cache holds, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of wide plans.
@@ -59,6 +63,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stable(rows: DataFrame) -> DataFrame:
+    """Rows that are the same each time they are read.
+
+    A scan of files is, since Spark lists them once. Anything else, such as a live database, is read
+    once into a checkpoint.
+    """
+    return rows if rows.inputFiles() else checkpoint(rows)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A handful of Python rows as one partition, without starting Python workers."""
     rows = list(rows)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import ColumnOrName, let, texts
+from dealsync.operators.spreading import deal_out
 from dealsync.session import small_table
 from dealsync.storage.folders import Folder
 
@@ -127,15 +128,11 @@ def split_cells(record: Column, separator: Column) -> Column:
     )
 
 
-def dealt_out(files: DataFrame) -> DataFrame:
-    """Spread files over all tasks. They compress so well that a scan gives few tasks very many."""
-    return files.repartition("file_name")
-
-
 def with_records(files: DataFrame, encoding: Column) -> DataFrame:
     """One row per file with its ``encoding``, ``separator`` and the array of its ``records``."""
+    # Text compresses so well that a scan gives few tasks very many files.
     return (
-        dealt_out(files)
+        deal_out(files, "file_name")
         .withColumn("encoding", encoding)
         .withColumn("text", decoded(F.col("content"), F.col("encoding")))
         .withColumn("separator", sniffed_separator("text"))
@@ -158,7 +155,7 @@ def as_grid(files: DataFrame) -> DataFrame:
 
 def in_runs(rows: DataFrame) -> DataFrame:
     """Deal the rows of files out evenly, keeping neighbouring rows together."""
-    return rows.repartition("file_name", F.expr(f"row_no DIV {RECORDS_PER_RUN}"))
+    return deal_out(rows, "file_name", F.expr(f"row_no DIV {RECORDS_PER_RUN}"))
 
 
 def _latin1(content: Column) -> Column:

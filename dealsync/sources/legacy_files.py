@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dealsync.functions.expressions import texts
 from dealsync.functions.text import legacy_clean
 from dealsync.operators.numbering import number_rows
+from dealsync.operators.spreading import deal_out
 from dealsync.schema import LEGACY_COLUMNS
 from dealsync.sources import delimited
 
@@ -79,7 +80,7 @@ def history_report(files: DataFrame, lines: DataFrame, detect_utf8: bool = False
     """Per history file: how it was read, and how many of its ``history_lines`` were skipped."""
     content = F.col("content")
     choose = delimited.detected_encoding if detect_utf8 else delimited.declared_encoding
-    formats = delimited.dealt_out(files).select(
+    formats = deal_out(files, "file_name").select(
         "file_name",
         choose(content).alias("encoding"),
         delimited.sniffed_separator(delimited.decoded(content, choose(content))).alias("separator"),

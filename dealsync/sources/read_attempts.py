@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import constant, let, texts
+from dealsync.operators.spreading import deal_out
 from dealsync.sources import delimited
 from dealsync.sources.legacy_files import HISTORY_HEADER
 
@@ -37,7 +38,7 @@ def read_attempts(files: DataFrame) -> DataFrame:
     separators = texts(delimited.SEPARATORS)
     trials = F.map_from_arrays(separators, F.transform(separators, _trial))
     return (
-        delimited.dealt_out(files)
+        deal_out(files, "file_name")
         .withColumn("encoding", _first_fitting_encoding(content))
         .withColumn("text", delimited.decoded(content, F.col("encoding")))
         .withColumn("sniffed", delimited.sniffed_separator("text"))

@@ -24,15 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return declared
 
 
-def across_cores(rows: DataFrame, row_id: str) -> DataFrame:
-    """Deal a table of very few files out to all cores ahead of heavy work on every cell.
-
-    A table with at least a file per core, as every large one is, isn't shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, row_id) if 0 < len(rows.inputFiles()) < cores else rows
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:

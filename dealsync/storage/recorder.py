@@ -22,7 +22,7 @@ _THIS_RUN = 0
 
 # Each DataFrame of entities gets a range of call ids of its own, cut into at most so many slices.
 _IDS_PER_FRAME = 1 << 44
-_MAX_SLICES = 20_000
+_MAX_SLICES = 10_000
 
 
 @dataclass(frozen=True)

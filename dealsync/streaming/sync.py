@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealsync.functions.cells import has_full_key
+from dealsync.functions.cells import deal_id, has_full_key
 from dealsync.jobs.sheet_sync import compute_plan
 from dealsync.operators.latest import newer_than_stored
 from dealsync.plans.sheet import measure
@@ -24,7 +24,7 @@ from dealsync.streaming.batches import start_batches
 # How long a batch waits for a batch job that is working on the same sheet.
 SHEET_WAIT_SECONDS = 3600.0
 
-APPLIED_IDS = Table("applied_ids", f"{ddl(DEAL_KEY)}, id bigint", DEAL_KEY)
+APPLIED_IDS = Table("applied_ids", "deal string, id bigint", ("deal",))
 LATEST_DEALS = Table(
     "latest_deals",
     f"arrival_no bigint, {ddl(SYNC_COLUMNS)}, "
@@ -49,12 +49,12 @@ def sync_staging_feed(
 
     def upsert(batch: DataFrame) -> list[Write]:
         winners = latest_per_deal(batch, "id").where(has_full_key()).drop("n_versions")
-        fresh = checkpoint(newer_than_stored(winners, store.read(APPLIED_IDS), DEAL_KEY, "id"))
+        fresh = checkpoint(newer_than_stored(winners, store.read(APPLIED_IDS), ["deal"], "id"))
         with target.exclusively(SHEET_WAIT_SECONDS):
             sheet = target.read()
             n_fresh, size = concurrently(batch.sparkSession, fresh.count, lambda: measure(sheet))
             compute_plan(fresh, n_fresh, sheet, size, "id", ["id"]).write_to(target)
-        return [store.upsert(APPLIED_IDS, fresh.select(*DEAL_KEY, "id"))]
+        return [store.upsert(APPLIED_IDS, fresh.select("deal", "id"))]
 
     return start_batches(as_sync_rows(feed), store, upsert, every, reset)
 
@@ -70,9 +70,8 @@ def track_branch_rows(
     def upsert(batch: DataFrame) -> list[Write]:
         rows = batch.withColumn("recency", branch_recency())
         winners = checkpoint(latest_per_deal(rows, "recency"))
-        fresh = newer_than_stored(
-            winners.where(has_full_key()), store.read(LATEST_DEALS), DEAL_KEY, "recency"
-        )
+        stored = store.read(LATEST_DEALS).withColumn("deal", deal_id())
+        fresh = newer_than_stored(winners.where(has_full_key()), stored, ["deal"], "recency")
         reason = F.expr("IF(sucursal_origen = '', 'unknown branch', 'no deal number')")
         skipped = (
             winners.where(~has_full_key())

@@ -162,8 +162,8 @@ class OddTables(random.Random):
 
     def sheet_header(self):
         others = ["Sucursal Origen", "sucursal", "ANIO", "Marca", "Ｖｉｎ", "An\u0303o"]
-        others += ["Fecha  Venta", "fecha\u00a0de\u00a0entrega", "Precio\tVenta", "vendido/no vendido"]
-        others += ["´", *EMPTY]
+        others += ["Fecha  Venta", "fecha\u00a0de\u00a0entrega", "Precio\tVenta"]
+        others += ["vendido/no vendido", "´", *EMPTY]
         cells = list(VISIBLE_NAMES.values())[: self.choice([0, 3, 24, 25, 27, 27, 27])]
         for _ in range(self.choice([0, 1, 1, 4]) if cells else 0):
             at = self.choice([1, 4, 13, 14, 16, 18, 21, 23, 24, 26]) % len(cells)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dealsync.plans.sheet_header import LOOKUPS, conform_sheet
+from dealsync.plans.sheet_header import LOOKUPS, conform_sheet, sheet_from_grid
 from dealsync.queries import sheet
 from dealsync.schema import SHEET_COLUMNS, SHEET_SCHEMA, USER_COLUMNS, VISIBLE_NAMES, SchemaError
 from tests.plain.cells import clean, unaccented
@@ -77,3 +77,14 @@ def test_a_sheet_with_wrong_columns_is_refused(one_row):
     for lacking in (["sheet_row"], ["vin"], ["vin", *USER_COLUMNS]):
         with pytest.raises(SchemaError):
             conform_sheet(one_row.drop(*lacking))
+
+
+def test_a_grid_is_padded_and_cut_to_the_sheet_columns(spark):
+    def sheet_under(header):
+        rows = [(1, header), (2, ["a", None]), (4, ["b"] * 30)]
+        return sheet_from_grid(frame(spark, rows, "sheet_row bigint, cells array<string>"))
+
+    assert_same_rows(sheet_under(VISIBLE[:24]), [(2, "a", *[""] * 26), (4, *["b"] * 27)])
+    assert sheet_under([" ", None]).isEmpty()
+    with pytest.raises(SchemaError, match="expected 'Tipo de Venta' but found 'Color'"):
+        sheet_under(["Color"])
