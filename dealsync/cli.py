@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealsync.jobs.change_log import write_change_log
 from dealsync.jobs.incremental_sync import sync_increment
 from dealsync.jobs.normalize import OutputNames, normalize_files
-from dealsync.jobs.publish import BATCH_ROWS, export_sheet, write_batches
+from dealsync.jobs.publish import BATCH_ROWS, export_sheet, import_sheet, write_batches
 from dealsync.jobs.range_sync import sync_range
 from dealsync.jobs.record_sync import StoredState, sync_records, table_extractors
 from dealsync.jobs.sheet_sync import SyncOptions
@@ -80,6 +80,11 @@ class Commands:
         """Write the sheet as CSV under its visible header."""
         export_sheet(self._target().read(), self.args.output)
 
+    def import_sheet(self) -> None:
+        """Replace the sheet by an export that its users have edited."""
+        target = SheetTarget(self.spark, f"{self.args.state}/target")
+        target.replace(import_sheet(self.spark, self.args.input))
+
     def _views(self) -> branches.ViewReader:
         if self.args.jdbc_hosts:
             hosts = json.loads(self.args.jdbc_hosts.read_text())
@@ -145,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     change_log = command(Commands.change_log, "--state", "--output")
     export = command(Commands.export, "--state", "--output")
+    command(Commands.import_sheet, "--input", "--state")
 
     for sub in (sync, staged, records):
         sub.add_argument("--dry-run", action="store_true", help="store nothing but the audit")

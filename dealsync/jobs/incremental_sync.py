@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dealsync.jobs.auditing import audited_run
 from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, SyncOptions, SyncPlan, compute_plan
-from dealsync.plans.sheet import measure
 from dealsync.session import concurrently, stable
 from dealsync.sources.staging import as_sync_rows
 from dealsync.storage.audit_store import AuditStore
@@ -50,7 +49,7 @@ def sync_increment(
 
         rows = stable(as_sync_rows(staging, above=mark_used))
         (extracted, last_id), size = concurrently(
-            staging.sparkSession, rows.agg(F.count("*"), F.max("id")).first, lambda: measure(sheet)
+            staging.sparkSession, rows.agg(F.count("*"), F.max("id")).first, target.size
         )
         run.metrics.update(extraidos=extracted, deduplicados=0, noop=0)
         plan = None

@@ -1,5 +1,6 @@
 """The production sync: all branches, one range of deal dates."""
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dealsync.jobs.auditing import audited_run
 from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, SyncOptions, SyncPlan, compute_plan
 from dealsync.plans.audit_log import SOURCE_ERROR_TAG
-from dealsync.plans.sheet import measure
 from dealsync.plans.sync import INSERT, NOOP, SYNC_ORDER, UPDATE, branch_recency
 from dealsync.session import concurrently, small_table, stable
 from dealsync.sources.branches import BranchSource, DateRange, ViewReader, by_host_group, extract
@@ -16,6 +16,8 @@ from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.recorder import RunRecorder, RunReport, describe
 from dealsync.storage.target import SheetTarget
 
+log = logging.getLogger(__name__)
+
 _ACTION_COLUMNS = {"inserts": INSERT, "updates": UPDATE, "noops": NOOP}
 _COUNTS_SCHEMA = "extracted bigint, inserts bigint, updates bigint, noops bigint"
 
@@ -49,7 +51,7 @@ def sync_range(
 
     with target.exclusively(), audited_run(audit, PROCESS, PURPOSE) as run:
         _announce(run, sources, dates, options)
-        extracted, plan = _plan_around_failures(run, sources, read_views, dates, target.read())
+        extracted, plan = _plan_around_failures(run, sources, read_views, dates, target)
         run.set_metric("extraidos", sum(extracted.values()))
         for source in sources:
             if source.source_db in extracted:
@@ -129,17 +131,18 @@ def _plan_around_failures(
     sources: Sequence[BranchSource],
     read_views: ViewReader,
     dates: DateRange,
-    sheet: DataFrame,
+    target: SheetTarget,
 ) -> tuple[dict[str, int], SyncPlan | None]:
     """Plan over all sources at once; only after a failure are the groups tried one by one."""
     while sources:
         try:
-            return _plan(stable(extract(read_views, sources, dates)), sources, sheet)
+            return _plan(stable(extract(read_views, sources, dates)), sources, target)
         except Exception:
             lost = dict(_unreadable_groups(sources, read_views, dates))
             if not lost:
                 raise
         for message in lost.values():
+            log.error(message)
             run.warning(message)
             run.detail(message)
         sources = [source for source in sources if source.host_group not in lost]
@@ -147,11 +150,11 @@ def _plan_around_failures(
 
 
 def _plan(
-    rows: DataFrame, sources: Sequence[BranchSource], sheet: DataFrame
+    rows: DataFrame, sources: Sequence[BranchSource], target: SheetTarget
 ) -> tuple[dict[str, int], SyncPlan]:
-    counted, size = concurrently(
-        rows.sparkSession, rows.groupBy("source_db").count().collect, lambda: measure(sheet)
-    )
+    sheet = target.read()
+    by_source = rows.groupBy("source_db").count()
+    counted, size = concurrently(rows.sparkSession, by_source.collect, target.size)
     extracted = {source.source_db: 0 for source in sources} | dict(counted)
     n_rows = sum(extracted.values())
     plan = compute_plan(rows, n_rows, sheet, size, branch_recency(), SYNC_ORDER, "source_db")

@@ -60,7 +60,8 @@ class SyncPlan:
         return displayed(rows).withColumns(cleaned(USER_COLUMNS))
 
     def write_to(self, target: SheetTarget) -> None:
-        target.write(self.sheet_rows().drop("seq", "sync_action"), self.count(UPDATE, INSERT))
+        rows = self.sheet_rows().drop("seq", "sync_action")
+        target.write(rows, self.count(UPDATE, INSERT), self.sheet.grown_by(self.count(INSERT)))
 
     def record_in(self, run: RunRecorder) -> None:
         run.set_metric("deduplicados", self.counts.total())

@@ -28,6 +28,9 @@ class SheetSize:
     last_row: int
     hidden_rows: int
 
+    def grown_by(self, new_deals: int) -> "SheetSize":
+        return SheetSize(self.n_rows + new_deals, self.last_row + new_deals, self.hidden_rows)
+
     def warn_of_hidden_rows(self) -> None:
         if self.hidden_rows:
             log.warning("%d sheet rows are hidden by a later row of their deal", self.hidden_rows)

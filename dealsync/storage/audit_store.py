@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,16 +107,22 @@ class AuditStore:
         with self._store.exclusively(WAIT_SECONDS):
             self._store.commit(self._store.replace(_UNRESOLVED))
 
-    def persist_run(self, run: RunRecorder) -> int:
-        """Store one finished run, registering its process if need be; returns ``id_ejecucion``."""
+    def persist_run(
+        self, run: RunRecorder, process_id: int | None = None, may_register: bool = True
+    ) -> int:
+        """Store one finished run and return its ``id_ejecucion``; a second call returns the same.
+
+        The process is ``process_id`` if given, else the one with the run's name. An unknown name is
+        registered, or raises ``LookupError`` if that is not allowed.
+        """
         report = run.report()
         with self._store.exclusively(WAIT_SECONDS):
-            (execution_id, is_new_run), (process_id, is_new_process) = concurrently(
+            (execution_id, is_new), (process_id, new_processes) = concurrently(
                 self.spark,
                 lambda: self._id_for(_RUNS, "id_ejecucion", "run_id", run.run_id),
-                lambda: self._id_for(self._processes, "id_proceso", "nombre_proceso", run.process),
+                partial(self._process_for, run, process_id, may_register),
             )
-            if not is_new_run:
+            if not is_new:
                 return execution_id
 
             ids = {"run_id": run.run_id, "id_ejecucion": execution_id, "id_proceso": process_id}
@@ -125,10 +132,9 @@ class AuditStore:
                 entries = audit_detail.framed(audit_log.entries(report.calls), report.outcome)
                 blocks = audit_detail.blocks(entries, report.hot, self._block_chars)
                 writes.append(self._append_blocks(blocks.withColumns(id_columns)))
-            if is_new_process:
-                process = {**ids, "nombre_proceso": run.process, "descripcion_proceso": run.purpose}
-                row = small_table(self.spark, [process], _PROCESSES.schema)
-                writes.append(self._store.append(self._processes, row))
+            if new_processes or not self._store.holds(self._processes):
+                rows = small_table(self.spark, new_processes, _PROCESSES.schema)
+                writes.append(self._store.append(self._processes, rows))
             self._store.commit(*writes)
         return execution_id
 
@@ -137,6 +143,18 @@ class AuditStore:
         for table in (self._processes, _RUNS, _BLOCKS, _UNRESOLVED):
             self._store.compact(table)
 
+    def _process_for(
+        self, run: RunRecorder, given_id: int | None, may_register: bool
+    ) -> tuple[int, list[dict[str, object]]]:
+        """The id of the run's process, and its registry row if that is still to be added."""
+        if given_id is not None:
+            return given_id, []
+        found, is_new = self._id_for(self._processes, "id_proceso", "nombre_proceso", run.process)
+        if is_new and not may_register:
+            raise LookupError(f"the process {run.process} is not registered")
+        row = dict(id_proceso=found, nombre_proceso=run.process, descripcion_proceso=run.purpose)
+        return found, [row] if is_new else []
+
     def _id_for(self, table: Table, id_column: str, name: str, value: object) -> tuple[int, bool]:
         """The id of the row whose ``name`` is ``value``, else the next id; and if that is new."""
         if table.origin is None and not self._store.holds(table):

@@ -88,12 +88,14 @@ class TableStore:
     def upsert(self, table: Table, rows: DataFrame, n_rows: int | None = None) -> Write:
         """Add ``rows``, one per key, in place of the stored rows with their keys.
 
-        Passing their number ``n_rows`` lets a few numeric keys be merged without a shuffle.
+        A table keyed by one number may pass the count ``n_rows``. Few keys are then merged without
+        a shuffle, and many are merged now, so that not every later read has to shuffle the table.
         """
+        is_few = n_rows is not None and fits_broadcast(self.spark, n_rows * KEY_BYTES)
         whole, added = self._live_folders(table)
-        if whole and len(added) < MAX_PENDING_UPSERTS:
+        if whole and len(added) < MAX_PENDING_UPSERTS and (is_few or n_rows is None):
             return Write(table, _ADDED, rows)
-        return self.replace(table, _overlay(self.read(table), rows, table.key, n_rows))
+        return self.replace(table, _overlay(self.read(table), rows, table.key, is_few))
 
     def commit(self, *writes: Write, label: str = "job") -> None:
         """Carry out all the writes, at most one per table, or none of them."""
@@ -154,10 +156,9 @@ def _newest(upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
 
 
 def _overlay(
-    base: DataFrame, rows: DataFrame, key: Sequence[str], n_rows: int | None = None
+    base: DataFrame, rows: DataFrame, key: Sequence[str], is_few: bool = False
 ) -> DataFrame:
     keys = rows.select(*key)
-    is_number = [data_type for _, data_type in keys.dtypes] == ["bigint"]
-    if is_number and n_rows is not None and fits_broadcast(rows.sparkSession, n_rows * KEY_BYTES):
+    if is_few and [data_type for _, data_type in keys.dtypes] == ["bigint"]:
         keys = F.broadcast(keys)
     return base.join(keys, list(key), "left_anti").select(base.columns).unionByName(rows)

@@ -1,15 +1,18 @@
 """The stored follow-up sheet, and the high-water mark of the feed into it."""
 
 from contextlib import AbstractContextManager
+from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealsync.plans.sheet import SheetSize, measure
 from dealsync.plans.sheet_header import conform_sheet
 from dealsync.schema import SHEET_SCHEMA
-from dealsync.session import small_table
-from dealsync.storage.store import Table, TableStore
+from dealsync.session import small_table, stable
+from dealsync.storage.store import Table, TableStore, Write
 
+_SIZE = Table("size", "n_rows bigint, last_row bigint, hidden_rows bigint")
 _MARK = Table("mark", "last_id bigint")
 
 
@@ -29,14 +32,30 @@ class SheetTarget:
     def read(self) -> DataFrame:
         return self.store.read(self.table)
 
-    def write(self, rows: DataFrame, n_rows: int) -> None:
-        """Put ``n_rows`` whole rows at their positions, creating the stored sheet if need be."""
+    def size(self) -> SheetSize:
+        """Stored with every write, so that only a sheet's first run has to count its rows."""
+        if self.store.holds(_SIZE):
+            return SheetSize(*self.store.read(_SIZE).first())
+        return measure(self.read())
+
+    def write(self, rows: DataFrame, n_rows: int, size: SheetSize) -> None:
+        """Put ``n_rows`` whole rows at their positions, after which the sheet has that ``size``."""
         if n_rows or not self.store.holds(self.table):
-            self.store.commit(self.store.upsert(self.table, rows, n_rows))
+            self.store.commit(self.store.upsert(self.table, rows, n_rows), self._resize(size))
+
+    def replace(self, sheet: DataFrame) -> None:
+        """Take over a whole sheet as its users have edited it."""
+        rows = stable(conform_sheet(sheet))
+        with self.exclusively():
+            self.store.commit(self.store.replace(self.table, rows), self._resize(measure(rows)))
 
     def exclusively(self, wait_seconds: float = 0.0) -> AbstractContextManager[None]:
         return self.store.exclusively(wait_seconds)
 
+    def _resize(self, size: SheetSize) -> Write:
+        row = small_table(self.store.spark, [asdict(size)], _SIZE.schema)
+        return self.store.replace(_SIZE, row)
+
 
 class HighWaterMark:
     """The greatest staging id that has reached the target; 0 before the first run."""

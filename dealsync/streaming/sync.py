@@ -4,19 +4,22 @@ No row is ever too late, so the state can't expire. It is therefore kept in stor
 can also be queried, and not in the executors' state stores.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealsync.functions.cells import deal_id, has_full_key
-from dealsync.jobs.sheet_sync import compute_plan
+from dealsync.jobs.auditing import audited_run
+from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, compute_plan
 from dealsync.operators.latest import newer_than_stored
-from dealsync.plans.sheet import measure
 from dealsync.plans.sync import branch_recency, displayed, latest_per_deal
 from dealsync.schema import DEAL_KEY, SYNC_COLUMNS, ddl
 from dealsync.session import checkpoint, concurrently
 from dealsync.sources.branches import BranchSource, tag_with_branch
 from dealsync.sources.staging import as_sync_rows
+from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.store import Table, TableStore, Write
 from dealsync.storage.target import SheetTarget
 from dealsync.streaming.batches import start_batches
@@ -40,8 +43,9 @@ def sync_staging_feed(
     store: TableStore,
     every: str | None = None,
     reset: bool = False,
+    audit: AuditStore | None = None,
 ) -> StreamingQuery:
-    """Upsert a stream of staging rows into the sheet.
+    """Upsert a stream of staging rows into the sheet; in an ``audit``, each batch is a run.
 
     ``APPLIED_IDS`` remembers which version of each deal the sheet shows, so that a late row never
     replaces a newer one. It is committed after the sheet, whose upsert is safe to repeat.
@@ -50,10 +54,13 @@ def sync_staging_feed(
     def upsert(batch: DataFrame) -> list[Write]:
         winners = latest_per_deal(batch, "id").where(has_full_key()).drop("n_versions")
         fresh = checkpoint(newer_than_stored(winners, store.read(APPLIED_IDS), ["deal"], "id"))
-        with target.exclusively(SHEET_WAIT_SECONDS):
-            sheet = target.read()
-            n_fresh, size = concurrently(batch.sparkSession, fresh.count, lambda: measure(sheet))
-            compute_plan(fresh, n_fresh, sheet, size, "id", ["id"]).write_to(target)
+        auditing = audited_run(audit, PROCESS, PURPOSE) if audit else nullcontext()
+        with target.exclusively(SHEET_WAIT_SECONDS), auditing as run:
+            n_fresh, size = concurrently(batch.sparkSession, fresh.count, target.size)
+            plan = compute_plan(fresh, n_fresh, target.read(), size, "id", ["id"])
+            if run:
+                plan.record_in(run)
+            plan.write_to(target)
         return [store.upsert(APPLIED_IDS, fresh.select("deal", "id"))]
 
     return start_batches(as_sync_rows(feed), store, upsert, every, reset)

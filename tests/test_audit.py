@@ -134,3 +134,15 @@ def test_a_large_run_loses_nothing_and_is_stored_once(spark, tmp_path):
         f"[FIN] ADVERTENCIA | {stored.fecha_fin}",
     ]
     assert_same_rows(store.blocks(), [(1, *block) for block in enumerate(pack(lines, 500), 1)])
+
+
+def test_a_single_run_finds_takes_or_lacks_its_process(spark, odd_dir, tmp_path):
+    store = AuditStore(spark, str(tmp_path), read_table(spark, odd_dir, "audit_processes"))
+    store.persist_run(RunRecorder(spark, "SYNC"), may_register=False)
+    store.persist_run(RunRecorder(spark, "UNKNOWN"), process_id=77)
+    with pytest.raises(LookupError, match="UNKNOWN"):
+        store.persist_run(RunRecorder(spark, "UNKNOWN"), may_register=False)
+
+    # The first run stored the registry, so later ones needn't be given it.
+    AuditStore(spark, str(tmp_path)).persist_run(RunRecorder(spark, "UNKNOWN"))
+    assert_same_rows(store.runs().select("id_ejecucion", "id_proceso"), [(1, 4), (2, 77), (3, 10)])

@@ -15,7 +15,9 @@ def test_from_raw_exports_to_a_published_sheet(spark, tmp_path):
         "load-history --input @/clean/history --state @/state --output @/loaded --utf8",
         "sync-staging --state @/state",
         "change-log --state @/state --output @/log",
-        "export --state @/state --output @/sheet",
+        "export --state @/state --output @/for-editing",
+        "import-sheet --input @/for-editing --state @/elsewhere",
+        "export --state @/elsewhere --output @/sheet",
     ):
         assert main(line.replace("@", str(tmp_path)).split()) == 0
     (row,) = import_sheet(spark, f"{tmp_path}/sheet").collect()

@@ -63,10 +63,12 @@ def test_staging_feed_into_the_sheet(spark, odd_dir, store, deliver):
     deals = last_rows(synced).withColumns(cleaned(SHEET_COLUMNS, COMPARISON_RULES))
     assert_matches_sql(deals.drop("sheet_row"), odd_dir, streams_sql.STREAM_INCREMENTAL_SYNC)
 
-    from_the_start = sync.sync_staging_feed(stream, target, store, reset=True)
+    audits = inputs.new_audit(spark)
+    from_the_start = sync.sync_staging_feed(stream, target, store, reset=True, audit=audits)
     from_the_start.awaitTermination()
     assert from_the_start.recentProgress[0].numInputRows == len(rows)
     assert_same_rows(target.read(), synced)
+    assert "inserts=0, updates=0" in audits.runs().first().resumen
 
 
 def test_latest_branch_rows(spark, odd_dir, store, deliver):

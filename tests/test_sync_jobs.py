@@ -12,6 +12,7 @@ from dealsync.jobs.incremental_sync import sync_increment
 from dealsync.jobs.publish import write_batches
 from dealsync.jobs.range_sync import outcome_by_source, sync_range
 from dealsync.jobs.sheet_sync import SyncOptions
+from dealsync.plans.sheet import SheetSize, measure
 from dealsync.queries.sync import scheduled_sync
 from dealsync.schema import SHEET_COLUMNS, SHEET_SCHEMA, VIEW_SCHEMA, SchemaError
 from dealsync.sources.branches import BranchSource, DateRange, folder_views, jdbc_views
@@ -99,6 +100,7 @@ def test_a_sync_is_audited_and_a_second_one_changes_nothing(views, target, audit
             (10, "9", "ESTE", "", ""),
         ],
     )
+    assert target.size() == measure(after_first) == SheetSize(6, 10, 1)
     for warning in ("skipped 1 source rows", "1 sheet rows are hidden", "such as 20260230"):
         assert warning in caplog.text
     first, *middle, last = detail_lines(audit, 1)
