@@ -85,6 +85,10 @@ class Commands:
         target = SheetTarget(self.spark, f"{self.args.state}/target")
         target.replace(import_sheet(self.spark, self.args.input))
 
+    def compact_audit(self) -> None:
+        """Merge the small folders that runs have left in the audit tables."""
+        AuditStore(self.spark, f"{self.args.state}/audit").compact()
+
     def _views(self) -> branches.ViewReader:
         if self.args.jdbc_hosts:
             hosts = json.loads(self.args.jdbc_hosts.read_text())
@@ -151,6 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     change_log = command(Commands.change_log, "--state", "--output")
     export = command(Commands.export, "--state", "--output")
     command(Commands.import_sheet, "--input", "--state")
+    command(Commands.compact_audit, "--state")
 
     for sub in (sync, staged, records):
         sub.add_argument("--dry-run", action="store_true", help="store nothing but the audit")

@@ -60,16 +60,16 @@ class HotKeys:
         return ranges.withColumn(SLICE, F.when(self.is_hot, number.cast("int")).otherwise(0))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join to a table with one row per key, with the hot keys salted."""
+        """An inner, left or semi join to a table with one row per key, with hot keys salted."""
         if not self:
             return rows.join(lookup, list(self.keys), how)
         salt = F.when(self.is_hot, F.spark_partition_id() % self.parts).otherwise(0)
         salts = F.sequence(F.lit(0), F.when(self.is_hot, self.parts - 1).otherwise(0))
-        return (
-            rows.withColumn("_salt", salt)
-            .join(lookup.withColumn("_salt", F.explode(salts)), [*self.keys, "_salt"], how)
-            .drop("_salt")
-        )
+        copies = lookup.withColumn("_salt", F.explode(salts))
+        if how == "inner":
+            # Spark might broadcast the rows instead, which gathers each hot key in one task again.
+            copies = copies.hint("merge")
+        return rows.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -46,7 +46,8 @@ def check_block_limit(limit: int) -> None:
 
 def framed_entries(outcomes: DataFrame, calls: DataFrame, hot: HotKeys) -> DataFrame:
     """The ``framed`` entries of the runs in ``outcomes``; the calls of other runs are ignored."""
-    return framed(audit_log.entries(hot.join(calls, outcomes.select("run_id"))), outcomes)
+    wanted = hot.join(calls, outcomes.select("run_id"), "left_semi")
+    return framed(audit_log.entries(wanted), outcomes)
 
 
 def framed(entries: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def recorded_metrics(calls: DataFrame, hot: HotKeys) -> DataFrame:
 
 def metrics(runs: DataFrame, calls: DataFrame, hot: HotKeys) -> DataFrame:
     """Every run's recorded metrics, and a zero for each mandatory one that it didn't record."""
-    recorded = hot.join(recorded_metrics(calls, hot), runs.select("run_id"))
+    recorded = hot.join(recorded_metrics(calls, hot), runs.select("run_id"), "left_semi")
     mandatory = runs.select("run_id", F.explode(texts(MANDATORY_METRICS)).alias("metric"))
     return (
         recorded.unionByName(mandatory, allowMissingColumns=True)

@@ -129,6 +129,12 @@ def file_reports(files: DataFrame, layouts: DataFrame, triaged: DataFrame) -> Da
     )
 
 
+def numbered_warnings(reports: DataFrame) -> DataFrame:
+    """The warnings of ``file_reports`` as rows, with a ``warning_no`` from 1 per file."""
+    warnings = reports.select("file_name", F.posexplode_outer("warnings")).where("pos IS NOT NULL")
+    return warnings.selectExpr("file_name", "pos + 1 AS warning_no", "col.*")
+
+
 def _warnings() -> Column:
     """What a person should look at: columns left empty, columns passed over, rows taken out."""
     targets = texts(LEGACY_COLUMNS)

@@ -53,10 +53,10 @@ def sync_cells() -> Column:
 
 def stored_rows(sheet: DataFrame) -> DataFrame:
     """Per ``deal`` of the sheet: ``sheet_row``, the user cells and the sync cells ``stored``."""
-    keyed = with_full_keys(sheet).withColumn("deal", deal_id())
-    rows = keep_latest(keyed, ["deal"], "sheet_row").withColumn("stored", sync_cells())
+    rows = latest_per_deal(sheet, "sheet_row").where(has_full_key())
+    stored = rows.select("deal", "sheet_row", *USER_COLUMNS, sync_cells().alias("stored"))
     # The rows come out sorted by deal, so merging them is cheaper than any broadcast.
-    return rows.select("deal", "sheet_row", *USER_COLUMNS, "stored").hint("merge")
+    return stored.hint("merge")
 
 
 def plan_sync(winners: DataFrame, sheet: DataFrame) -> DataFrame:

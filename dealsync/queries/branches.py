@@ -45,14 +45,14 @@ def latest_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """All source rows without padding, and with nulls and null words as empty strings."""
-    rows = inputs.operations(spark, data_dir).select("arrival_no", *VIEW_COLUMNS)
-    return across_cores(rows, "arrival_no").withColumns(cleaned(VIEW_COLUMNS))
+    rows = _spread_operations(spark, data_dir).select("arrival_no", *VIEW_COLUMNS)
+    return rows.withColumns(cleaned(VIEW_COLUMNS))
 
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source row's price as a whole amount, whichever notation it came in."""
     price = whole_amount(clean("precioventa")).alias("price")
-    return inputs.operations(spark, data_dir).select("arrival_no", price)
+    return _spread_operations(spark, data_dir).select("arrival_no", price)
 
 
 def canonical_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def invalid_date_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each database's values fit what their columns should hold."""
-    return source_quality.pattern_counts(inputs.operations(spark, data_dir))
+    return source_quality.pattern_counts(_spread_operations(spark, data_dir))
 
 
 def collated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def collated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households: customers linked by shared emails and phones, so that each gets one call."""
-    return customers.households(inputs.operations(spark, data_dir))
+    return customers.households(_spread_operations(spark, data_dir))
 
 
 def approx_extract_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal numbers and contacts that dominate the sources: fleet orders and placeholders."""
     return estimates.heavy_values(inputs.operations(spark, data_dir))
+
+
+def _spread_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(inputs.operations(spark, data_dir), "arrival_no")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealsync.jobs.normalize import normalize_workbooks
 from dealsync.models.column_names import predict_column_names
 from dealsync.plans import export_layout as layout
-from dealsync.plans.export_rows import Exports, file_reports
+from dealsync.plans.export_rows import Exports, file_reports, numbered_warnings
 from dealsync.session import new_work_folder
 from dealsync.sources.delimited import in_runs
 from dealsync.sources.tables import read_table
@@ -61,9 +61,7 @@ def mapping_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a person should check in each normalised workbook."""
     exports = Exports(_grid(spark, data_dir))
     reports = file_reports(exports.headers.select("file_name"), exports.layouts, exports.triage())
-    return reports.select("file_name", F.posexplode("warnings")).selectExpr(
-        "file_name", "pos + 1 AS warning_no", "col.*"
-    )
+    return numbered_warnings(reports)
 
 
 def learned_column_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.functions.text import clean, digits
+from dealsync.operators.spreading import across_cores
 from dealsync.schema import LEGACY_COLUMNS, STAGING_NUMBERS, SYNC_COLUMNS, SchemaError
 from dealsync.session import small_table
 
@@ -89,7 +90,8 @@ def profile(staging: DataFrame) -> DataFrame:
     ).withColumn("is_mark", F.col("column_name") == mark_column(staging))
     cells = F.array(*(F.expr(f"CAST(`{name}` AS string)") for name in staging.columns))
     counts = (
-        staging.select(F.posexplode(cells))
+        across_cores(staging, mark_column(staging))
+        .select(F.posexplode(cells))
         .groupBy("pos", clean("col").alias("value"))
         .count()
         .groupBy("pos")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dealsync.operators.broadcasting import KEY_BYTES, fits_broadcast
 from dealsync.operators.latest import keep_latest
+from dealsync.operators.spreading import across_cores
 from dealsync.session import concurrently, small_table
 from dealsync.storage.folders import Folder
 from dealsync.storage.lease import lease
@@ -95,7 +96,8 @@ class TableStore:
         whole, added = self._live_folders(table)
         if whole and len(added) < MAX_PENDING_UPSERTS and (is_few or n_rows is None):
             return Write(table, _ADDED, rows)
-        return self.replace(table, _overlay(self.read(table), rows, table.key, is_few))
+        current = across_cores(self.read(table), table.key[0])
+        return self.replace(table, _overlay(current, rows, table.key, is_few))
 
     def commit(self, *writes: Write, label: str = "job") -> None:
         """Carry out all the writes, at most one per table, or none of them."""

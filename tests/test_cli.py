@@ -14,6 +14,7 @@ def test_from_raw_exports_to_a_published_sheet(spark, tmp_path):
         "normalize --input @/raw --output @/clean",
         "load-history --input @/clean/history --state @/state --output @/loaded --utf8",
         "sync-staging --state @/state",
+        "compact-audit --state @/state",
         "change-log --state @/state --output @/log",
         "export --state @/state --output @/for-editing",
         "import-sheet --input @/for-editing --state @/elsewhere",

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from dealsync.operators.skew import balanced_join
 from dealsync.plans import feed as feed_plans
 from dealsync.plans import sync as sync_plans
 from dealsync.queries import branches, feed, inputs, sheet, sync, workbooks
@@ -60,3 +61,14 @@ def test_no_task_gets_the_whole_of_a_hot_deal(spark):
     updates = compared.where("expected_action = 'update'").groupBy("task").count().collect()
     assert sum(count for _, count in updates) == 2_999
     assert max(count for _, count in updates) < 1_000
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_no_task_gets_the_whole_of_a_hot_key_in_a_join(spark, how):
+    rows = spark.range(0, 6_000, 1, 32).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    too_large_to_broadcast = spark.range(2_000_000).toDF("key")
+    joined = balanced_join(rows, too_large_to_broadcast, ["key"], how)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
+    assert sum(count for _, count in tasks) == 3_000
+    assert max(count for _, count in tasks) < 1_000
