@@ -33,6 +33,7 @@ class Normalized:
     reports: DataFrame
 
     def write(self, output_dir: str, names: OutputNames = OutputNames()) -> None:
+        """Write the rows as CSV and the report as JSON; existing outputs are an error."""
         concurrently(
             self.history.sparkSession,
             lambda: write_rows(self.history, f"{output_dir}/{names.history}"),
@@ -55,6 +56,7 @@ class TriagedFiles:
         return number_rows(rows, ["file_no", "row_no"], "seq").drop("file_no")
 
     def reports(self) -> DataFrame:
+        """One row per file: its counts, its columns, their mapping and its warnings."""
         return export_rows.file_reports(self.order, self.steps.layouts, self.triaged)
 
 

@@ -50,6 +50,7 @@ class SyncPlan:
     sheet: SheetSize
 
     def count(self, *actions: str) -> int:
+        """The number of keys with any of the actions."""
         return sum(n for (_, action), n in self.counts.items() if action in actions)
 
     def sheet_rows(self) -> DataFrame:
@@ -60,10 +61,12 @@ class SyncPlan:
         return displayed(rows).withColumns(cleaned(USER_COLUMNS))
 
     def write_to(self, target: SheetTarget) -> None:
+        """Apply the plan, in one commit, to the sheet that it was computed against."""
         rows = self.sheet_rows().drop("seq", "sync_action")
         target.write(rows, self.count(UPDATE, INSERT), self.sheet.grown_by(self.count(INSERT)))
 
     def record_in(self, run: RunRecorder) -> None:
+        """Tell the audit the counts, every new deal and every changed cell."""
         run.set_metric("deduplicados", self.counts.total())
         run.set_metric("noop", self.count(NOOP))
         entities = self.changed.withColumns(

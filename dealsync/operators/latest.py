@@ -20,7 +20,8 @@ def keep_latest(
             F.max_by(F.struct(*others), recency).alias("_latest"),
             *(F.count("*").alias(name) for name in counts),
         )
-        .select(*(name if name in keys else f"_latest.{name}" for name in rows.columns), *counts)
+        .select(*keys, "_latest.*", *counts)
+        .select(*rows.columns, *counts)
     )
 
 

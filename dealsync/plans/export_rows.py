@@ -38,14 +38,17 @@ class Exports:
         self.join_by_file = layout.file_join(self.headers)
 
     def body(self) -> DataFrame:
+        """The filled rows below each header."""
         per_file = self.headers.select("file_name", "header_row_no")
         return layout.body_rows(self.rows, per_file, self.join_by_file)
 
     def profiles(self) -> DataFrame:
+        """What the values of each source column look like."""
         return layout.profile_columns(self.rows, self.headers, self.join_by_file)
 
     @cached_property
     def layouts(self) -> DataFrame:
+        """Per file: its header and the position of each legacy column."""
         return checkpoint(layout.match_columns(self.headers, layout.score_columns(self.profiles())))
 
     def triage(self) -> DataFrame:
@@ -81,12 +84,14 @@ def legacy_values() -> list[str]:
 
 
 def accepted(triaged: DataFrame) -> DataFrame:
+    """The accepted rows in the legacy columns."""
     return triaged.where(F.col("verdict") == ACCEPTED).selectExpr(
         "file_name", "row_no", *legacy_values()
     )
 
 
 def rejected(triaged: DataFrame) -> DataFrame:
+    """The other rows in the legacy columns, with their file and their reason."""
     return triaged.where(F.col("verdict") != ACCEPTED).selectExpr(
         "file_name AS source_file", "row_no", "verdict AS reject_reason", *legacy_values()
     )

@@ -32,6 +32,7 @@ def keyed_by_text(versions: DataFrame) -> DataFrame:
 
 
 def find_hot_deals(versions: DataFrame) -> HotKeys:
+    """The deals with too many versions for one task, such as a fleet order."""
     return find_hot_keys(versions, ["prereserva"], order="id")
 
 
@@ -76,6 +77,7 @@ def changes_by_file(history: DataFrame) -> DataFrame:
 
 
 def count_action(action: str) -> Column:
+    """An aggregate that counts the versions with an expected action."""
     return F.count_if(F.col("expected_action") == action)
 
 

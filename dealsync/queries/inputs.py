@@ -28,6 +28,7 @@ def operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_views(spark: SparkSession, data_dir: str) -> tuple[list[BranchSource], ViewReader]:
+    """The catalog's sources, and the reader of their landed rows."""
     sources, landed = concurrently(
         spark, lambda: catalog(spark, data_dir), lambda: operations(spark, data_dir)
     )

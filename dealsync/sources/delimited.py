@@ -27,6 +27,8 @@ _CP1252_UNDEFINED = "".join(latin1 for latin1, meaning in _CP1252.items() if not
 _CP1252_DEFINED = "".join(latin1 for latin1, meaning in _CP1252.items() if meaning)
 
 # The patterns are written for semicolons. They are possessive, so a long cell needs no deep stack.
+# A quoted part runs to its closing quote or to the end of the file. A record is made of plain text,
+# of quoted parts where a cell starts, and of stray quotes anywhere else.
 _QUOTED = '"((?:[^"]+|"")*+)"?+'
 _CELL = rf"(?:{_QUOTED})?+[^;\r\n]*"
 _RECORD = rf'(?:[^"\r\n]+|(?<![^;\r\n]){_QUOTED}|")++'
@@ -35,11 +37,7 @@ _RECORD = rf'(?:[^"\r\n]+|(?<![^;\r\n]){_QUOTED}|")++'
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder as rows."""
     scan = spark.read.format("binaryFile").load(path)
-    files = scan.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    files = _as_files(scan)
     if files.count() == len(scan.inputFiles()):
         return files
     # Spark's scan leaves out empty files, but an empty export belongs in the report.
@@ -50,6 +48,12 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     return files.union(small_table(spark, empty, files.schema.toDDL()))
 
 
+def stream_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder as they land; each must appear at once and complete."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _as_files(spark.readStream.format("binaryFile").schema(schema).load(path))
+
+
 def has_byte_order_mark(content: ColumnOrName) -> Column:
     return F.startswith(content, F.lit(_BYTE_ORDER_MARK))
 
@@ -158,6 +162,14 @@ def in_runs(rows: DataFrame) -> DataFrame:
     return deal_out(rows, "file_name", F.expr(f"row_no DIV {RECORDS_PER_RUN}"))
 
 
+def _as_files(scan: DataFrame) -> DataFrame:
+    return scan.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
+
+
 def _latin1(content: Column) -> Column:
     return F.decode(content, "ISO-8859-1")
 

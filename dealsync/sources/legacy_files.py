@@ -17,6 +17,7 @@ HISTORY_HEADER = tuple(name.capitalize() for name in LEGACY_COLUMNS)
 
 
 def only_exports(files: DataFrame) -> DataFrame:
+    """The files that are delimited exports by their ending."""
     return files.where(F.right("file_name", F.lit(4)).isin(*EXPORT_SUFFIXES))
 
 
@@ -73,6 +74,7 @@ def history_lines(files: DataFrame, detect_utf8: bool = False) -> DataFrame:
 
 
 def usable(lines: DataFrame) -> DataFrame:
+    """Those ``history_lines`` that are not skipped."""
     return lines.where("skipped IS NULL").drop("skipped")
 
 

@@ -53,9 +53,11 @@ class AuditStore:
         return self._store.read(self._processes)
 
     def runs(self) -> DataFrame:
+        """One row per run: process, local start and end, summary and state."""
         return self._store.read(_RUNS)
 
     def blocks(self) -> DataFrame:
+        """The detail of the runs that kept theirs."""
         return self._store.read(_BLOCKS)
 
     def unresolved(self) -> DataFrame:

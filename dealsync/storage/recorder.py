@@ -116,6 +116,7 @@ class RunRecorder:
         self._marked = audit_log.WARNING
 
     def mark_error(self, message: str, cause: BaseException | None = None) -> None:
+        """Record an error and make the run's state ERROR; of several marks the last decides."""
         self.error(f"{message} | {describe(cause)}" if cause else message)
         self._marked = audit_log.ERROR
 

@@ -5,6 +5,7 @@ commit exists. A job that dies half-way leaves the tables as they were, several
 together, and nothing is ever overwritten or deleted. An upsert writes only the rows that change.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
@@ -26,6 +27,9 @@ MAX_PENDING_UPSERTS = 8
 
 _WHOLE, _ADDED = "whole", "added"
 
+# A write's folder is named <number>.<mode>.<label>.<commit id>.
+_WRITE_FOLDER = re.compile(rf"([0-9]+)\.({_WHOLE}|{_ADDED})\.(.+)\.([0-9a-f]+)")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -82,6 +86,7 @@ class TableStore:
         return Write(table, _WHOLE, self._empty(table) if rows is None else rows)
 
     def append(self, table: Table, rows: DataFrame) -> Write:
+        """Add ``rows`` to a table without a key."""
         if table.origin is not None and not self.holds(table):
             return self.replace(table, table.origin.unionByName(rows))
         return Write(table, _ADDED, rows)
@@ -104,14 +109,16 @@ class TableStore:
         commit_id = uuid.uuid4().hex[:12]
 
         def save(write: Write) -> None:
-            folder = self.folder(write.table.name)
-            number = max((int(name.split(".")[0]) for name in folder.names()), default=0) + 1
-            write.rows.write.parquet(f"{folder.path}/{number:09d}.{write.mode}.{label}.{commit_id}")
+            earlier = self._writes(write.table)
+            number = int(earlier[-1][1]) + 1 if earlier else 1
+            name = f"{number:09d}.{write.mode}.{label}.{commit_id}"
+            write.rows.write.parquet(f"{self.path}/{write.table.name}/{name}")
 
         concurrently(self.spark, *(partial(save, write) for write in writes))
         self.folder(f"_commits/{label}").touch(commit_id)
 
     def has_committed(self, label: str) -> bool:
+        """Whether a commit with this label went through."""
         return bool(self.folder(f"_commits/{label}").names())
 
     def holds(self, table: Table) -> bool:
@@ -126,22 +133,26 @@ class TableStore:
     def superseded(self, table: Table) -> list[str]:
         """The folders from before the last whole write, which a retention job may delete."""
         whole, _ = self._live_folders(table)
-        names = self.folder(table.name).names()
+        names = (write.string for write in self._writes(table))
         return [f"{self.path}/{table.name}/{name}" for name in names if whole and name < whole[0]]
 
     def _live_folders(self, table: Table) -> tuple[list[str], list[str]]:
         """The last committed whole write, if any, and the committed additions since."""
         markers = self.folder("_commits")
         added: list[str] = []
-        for name in reversed(self.folder(table.name).names()):
-            _, mode, label, commit_id = name.split(".")
+        for write in reversed(self._writes(table)):
+            _, mode, label, commit_id = write.groups()
             if not markers.has(f"{label}/{commit_id}"):
                 continue
             if mode == _WHOLE:
-                return [name], added
-            added.insert(0, name)
+                return [write.string], added
+            added.insert(0, write.string)
         return [], added
 
+    def _writes(self, table: Table) -> list[re.Match[str]]:
+        """The table's folders from the oldest on, committed or not."""
+        return list(filter(None, map(_WRITE_FOLDER.fullmatch, self.folder(table.name).names())))
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{table.name}/{name}" for name in folders]
         return self.spark.read.schema(table.schema).parquet(*paths)

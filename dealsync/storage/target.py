@@ -50,6 +50,7 @@ class SheetTarget:
             self.store.commit(self.store.replace(self.table, rows), self._resize(measure(rows)))
 
     def exclusively(self, wait_seconds: float = 0.0) -> AbstractContextManager[None]:
+        """Keep other runs away from the sheet, or raise ``AlreadyRunning``."""
         return self.store.exclusively(wait_seconds)
 
     def _resize(self, size: SheetSize) -> Write:

@@ -10,6 +10,7 @@ from dealsync.functions.cells import COMPARISON_RULES, cleaned
 from dealsync.plans.sheet import last_rows
 from dealsync.queries import feed_sql, inputs, streams, streams_sql
 from dealsync.schema import INPUT_SCHEMAS, SHEET_COLUMNS
+from dealsync.sources.delimited import stream_folder
 from dealsync.sources.tables import stream_table
 from dealsync.storage.store import TableStore
 from dealsync.streaming import audit, feed, intake, sync
@@ -127,3 +128,18 @@ def test_intake_stores_each_file_once(odd_dir, store, deliver):
 def test_intake_of_a_whole_folder(spark, sample_dir):
     ledger = ledger_of(table_rows(sample_dir, "legacy_files"))
     assert_same_rows(streams.stream_legacy_intake(spark, sample_dir), ledger)
+
+
+def test_intake_keeps_watching_a_real_folder(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    store = TableStore(spark, f"{tmp_path}/store")
+    query = intake.take_in_exports(stream_folder(spark, f"{tmp_path}/inbox"), store, "1 second")
+    try:
+        (tmp_path / "a.csv").write_text("Prereserva;Cliente\n31.001;Ana\n;Eva")
+        (tmp_path / "inbox/a.csv").hardlink_to(tmp_path / "a.csv")
+        # The first wait may end with a listing that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(store.read(intake.LEDGER), [("a.csv", 2, 1, 1)])
