@@ -19,8 +19,6 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Much work is done on every cell, so even small partitions are worth a core each.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM's own case mappings agree with ICU's here, and take no seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
     # One sync generates more classes than the default cache holds, and the next needs them again.
