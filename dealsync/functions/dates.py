@@ -59,13 +59,13 @@ def day_first_date(text: ColumnOrName) -> Column:
     return F.when(matches(text, _DAY_FIRST), iso.try_cast("date"))
 
 
-def business_time(instant: ColumnOrName) -> Column:
-    """The wall-clock time of an instant in the business's zone, whatever the session's zone."""
+def business_time(instant: ColumnOrName, zone: str = BUSINESS_ZONE) -> Column:
+    """The wall-clock time of an instant in ``zone``, whatever the session's zone."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-    return F.convert_timezone(F.lit("UTC"), F.lit(BUSINESS_ZONE), utc)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
-def business_time_text(instant: ColumnOrName) -> Column:
+def business_time_text(instant: ColumnOrName, zone: str = BUSINESS_ZONE) -> Column:
     """``business_time`` as yyyy-MM-dd HH:mm:ss, with fractions cut."""
-    return F.substring_index(business_time(instant).cast("string"), ".", 1)
+    return F.substring_index(business_time(instant, zone).cast("string"), ".", 1)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -23,6 +24,7 @@ from dealsync.storage.store import Table, TableStore
 
 PRODUCTION = "PROD"
 PROCESS = "SYNC_PROSPECTOS"
+PURPOSE = "Keeps the state of generic records current"
 MAX_EXTRACTORS = 10_000
 
 Transformer = Callable[[DataFrame], DataFrame]
@@ -37,11 +39,16 @@ class Extractor:
 
 
 class Loader(Protocol):
-    """Where the state lives; both methods deal in ``entity_id`` and ``payload``."""
+    """Where the state lives."""
 
-    def load(self) -> DataFrame: ...
+    def exclusively(self) -> AbstractContextManager[None]:
+        """Keep other runs out from loading until applying, or one would undo the other's fields."""
 
-    def apply(self, entities: DataFrame) -> None: ...
+    def load(self) -> DataFrame:
+        """Every ``entity_id`` with its ``payload``."""
+
+    def apply(self, entities: DataFrame) -> None:
+        """Store the new ``payload`` of some entities."""
 
 
 class StoredState:
@@ -51,12 +58,14 @@ class StoredState:
         self._store = TableStore(spark, path)
         self._table = Table("state", INPUT_SCHEMAS["prospect_state"], ("entity_id",), origin)
 
+    def exclusively(self) -> AbstractContextManager[None]:
+        return self._store.exclusively()
+
     def load(self) -> DataFrame:
         return self._store.read(self._table)
 
     def apply(self, entities: DataFrame) -> None:
-        with self._store.exclusively():
-            self._store.commit(self._store.upsert(self._table, entities))
+        self._store.commit(self._store.upsert(self._table, entities))
 
 
 @dataclass(frozen=True)
@@ -95,7 +104,7 @@ def sync_records(
     A failure is audited as ERROR and raised again.
     """
     is_dry = dry_run or environment != PRODUCTION
-    with audited_run(audit, process, "Keeps the state of generic records current") as run:
+    with loader.exclusively(), audited_run(audit, process, PURPOSE) as run:
         run.metrics.update(dict.fromkeys(MANDATORY_METRICS, 0))
         run.info(f"environment={environment}, dry run asked for={dry_run}, dry run={is_dry}")
         try:

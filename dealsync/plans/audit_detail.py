@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealsync.functions.dates import business_time_text
+from dealsync.functions.dates import BUSINESS_ZONE, business_time_text
 from dealsync.functions.expressions import texts
 from dealsync.operators.packing import pack_lines
 from dealsync.operators.sequences import with_total_before
@@ -44,18 +44,20 @@ def check_block_limit(limit: int) -> None:
         raise ValueError(f"a block must hold at least {MIN_BLOCK_CHARS} characters, not {limit}")
 
 
-def framed_entries(outcomes: DataFrame, calls: DataFrame, hot: HotKeys) -> DataFrame:
+def framed_entries(
+    outcomes: DataFrame, calls: DataFrame, hot: HotKeys, zone: str = BUSINESS_ZONE
+) -> DataFrame:
     """The ``framed`` entries of the runs in ``outcomes``; the calls of other runs are ignored."""
     wanted = hot.join(calls, outcomes.select("run_id"), "left_semi")
-    return framed(audit_log.entries(wanted), outcomes)
+    return framed(audit_log.entries(wanted), outcomes, zone)
 
 
-def framed(entries: DataFrame, outcomes: DataFrame) -> DataFrame:
+def framed(entries: DataFrame, outcomes: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     """The entries of some runs, together with the start, summary and end of these runs."""
-    ended = F.coalesce(business_time_text("ended_at"), F.lit("N/D"))
+    ended = F.coalesce(business_time_text("ended_at", zone), F.lit("N/D"))
     frame = outcomes.select(
         "run_id",
-        business_time_text("started_at").alias("INICIO"),
+        business_time_text("started_at", zone).alias("INICIO"),
         F.col("resumen").alias("RESUMEN"),
         F.concat_ws(" | ", "estado", ended).alias("FIN"),
     ).unpivot("run_id", None, "section", "entry")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsync.functions.dates import business_time_text
+from dealsync.functions.dates import BUSINESS_ZONE, business_time_text
 from dealsync.operators.numbering import number_rows
 from dealsync.plans import audit_detail, audit_log, processes
 from dealsync.schema import INPUT_SCHEMAS
@@ -33,7 +33,8 @@ _UNRESOLVED = Table("unresolved", "run_id bigint, process_name string")
 class AuditStore:
     """Stores each run once, together with its blocks and its new process or not at all.
 
-    ``registry`` holds the processes that exist before the first write.
+    ``registry`` holds the processes that exist before the first write. Times are written in
+    ``zone``.
     """
 
     def __init__(
@@ -42,12 +43,14 @@ class AuditStore:
         path: str,
         registry: DataFrame | None = None,
         block_chars: int = audit_detail.BLOCK_CHARS,
+        zone: str = BUSINESS_ZONE,
     ) -> None:
         audit_detail.check_block_limit(block_chars)
         self.spark = spark
         self._store = TableStore(spark, path)
         self._processes = replace(_PROCESSES, origin=registry)
         self._block_chars = block_chars
+        self._zone = zone
 
     def processes(self) -> DataFrame:
         return self._store.read(self._processes)
@@ -93,7 +96,7 @@ class AuditStore:
             outcomes = number_rows(outcomes, ["run_id"], "id_ejecucion", start=last_id + 1)
 
             detailed = outcomes.where("keep_detail")
-            entries = audit_detail.framed_entries(detailed, calls, hot)
+            entries = audit_detail.framed_entries(detailed, calls, hot, self._zone)
             blocks = audit_detail.blocks(entries, hot, self._block_chars)
             self._store.commit(
                 registration,
@@ -131,7 +134,8 @@ class AuditStore:
             id_columns = {name: F.lit(value).cast("bigint") for name, value in ids.items()}
             writes = [self._append_runs(report.outcome.withColumns(id_columns))]
             if report.keep_detail:
-                entries = audit_detail.framed(audit_log.entries(report.calls), report.outcome)
+                entries = audit_log.entries(report.calls)
+                entries = audit_detail.framed(entries, report.outcome, self._zone)
                 blocks = audit_detail.blocks(entries, report.hot, self._block_chars)
                 writes.append(self._append_blocks(blocks.withColumns(id_columns)))
             if new_processes or not self._store.holds(self._processes):
@@ -179,8 +183,8 @@ class AuditStore:
             "run_id",
             "id_ejecucion",
             "id_proceso",
-            business_time_text("started_at").alias("fecha_inicio"),
-            business_time_text("ended_at").alias("fecha_fin"),
+            business_time_text("started_at", self._zone).alias("fecha_inicio"),
+            business_time_text("ended_at", self._zone).alias("fecha_fin"),
             "resumen",
             "estado",
         )

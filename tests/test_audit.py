@@ -1,17 +1,19 @@
 """Blocks of detail, the process registry and the stored audit."""
 
 from collections import defaultdict
+from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
 
 import pytest
 
 from dealsync.functions.dates import BUSINESS_ZONE
 from dealsync.queries import audit, audit_sql
+from dealsync.schema import INPUT_SCHEMAS
 from dealsync.sources.tables import read_table
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.recorder import RunRecorder
 from tests.plain.blocks import pack
-from tests.support import assert_same_rows, run_sql, table_rows
+from tests.support import assert_same_rows, frame, run_sql, table_rows
 
 
 def packed(data_dir, limit=10_000):
@@ -146,3 +148,15 @@ def test_a_single_run_finds_takes_or_lacks_its_process(spark, odd_dir, tmp_path)
     # The first run stored the registry, so later ones needn't be given it.
     AuditStore(spark, str(tmp_path)).persist_run(RunRecorder(spark, "UNKNOWN"))
     assert_same_rows(store.runs().select("id_ejecucion", "id_proceso"), [(1, 4), (2, 77), (3, 10)])
+
+
+def test_times_are_written_in_the_zone_of_the_store(spark, tmp_path):
+    run = {"run_id": 1, "id_proceso": 1, "started_at": datetime(2026, 1, 1, 20, tzinfo=UTC)}
+    call = {"call_id": 1, "run_id": 1, "kind": "mark_warning"}
+    store = AuditStore(spark, str(tmp_path), zone="Asia/Tokyo")
+    store.persist(
+        frame(spark, [run], INPUT_SCHEMAS["audit_runs"]),
+        frame(spark, [call], INPUT_SCHEMAS["audit_calls"]),
+    )
+    assert store.runs().first().fecha_inicio == "2026-01-02 05:00:00"
+    assert store.blocks().first().detalle.startswith("[INICIO] 2026-01-02 05:00:00\n")

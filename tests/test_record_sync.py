@@ -7,6 +7,7 @@ from dealsync.jobs.record_sync import Extractor, StoredState, sync_records, tabl
 from dealsync.plans.records import tidy_records
 from dealsync.schema import INPUT_SCHEMAS
 from dealsync.storage.audit_store import AuditStore
+from dealsync.storage.lease import AlreadyRunning
 from tests.support import assert_same_rows, frame
 
 STATE = [("L1", [("phone", "1"), ("owner", "x")])]
@@ -51,9 +52,14 @@ def test_a_second_run_changes_nothing(records, state, audit):
         assert_same_rows(state.load(), expected)
 
 
+def test_no_run_starts_while_another_works_on_the_state(records, state, audit):
+    with state.exclusively(), pytest.raises(AlreadyRunning):
+        sync_records(table_extractors(records), state, audit, "PROD")
+
+
 def test_a_failing_loader_is_audited_and_its_error_raised(records, state, audit):
     class BrokenLoader:
-        load = state.load
+        exclusively, load = state.exclusively, state.load
 
         def apply(self, entities):
             assert [row.entity_id for row in entities.collect()] == ["l1"]
