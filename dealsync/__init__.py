@@ -1 +1,8 @@
 """Keep a follow-up sheet of deals in step with many branch databases, on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,36 +1,37 @@
 """Connected components by repeated contraction.
 
-Each pass lets every partition merge what its own edges connect. The merged clusters are the nodes
+Each pass merges what every bounded run of edges connects. The merged clusters are the nodes
 of the next pass, linked where they share a node. Clusters are named after their node with the least
 hash, freshly seeded in each pass, so even a sorted chain shrinks geometrically.
 """
 
-import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.operators.skew import balanced_join
 from dealsync.session import checkpoint
 
-# The helper travels with the tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def connected_components(edges: DataFrame, edges_per_run: int = 500_000) -> DataFrame:
+    """For each ``node`` in the columns ``a`` and ``b``, a member of its ``component``.
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` in the text columns ``a`` and ``b``, a member of its ``component``."""
+    A task holds about ``edges_per_run`` edges at a time, however large its partition is.
+    """
+    kind = edges.schema["a"].dataType.simpleString()
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
+    while (n_edges := (edges := checkpoint(edges)).count()) or not passes:
         seed = F.lit(len(passes))
-        # A node has at most one cluster per partition, however many edges it has.
+        # A node has at most one cluster per run, however many edges it has.
         clusters = checkpoint(
-            edges.select("a", "b", F.xxhash64(seed, "a"), F.xxhash64(seed, "b"))
-            .mapInArrow(_local_clusters, "node string, cluster string")
+            edges.coalesce(n_edges // edges_per_run + 1)
+            .select("a", "b", F.xxhash64(seed, "a"), F.xxhash64(seed, "b"))
+            .mapInArrow(partial(_clusters_of_runs, edges_per_run), f"node {kind}, cluster {kind}")
             .groupBy("node")
             .agg(F.collect_set(F.struct(F.xxhash64(seed, "cluster"), "cluster")).alias("all"))
             .select(
@@ -54,11 +55,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _local_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Name the cluster of every node that one partition's edges touch."""
-    held = list(batches)
-    if not held:
-        return
+def _clusters_of_runs(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield _local_clusters(held)
+            held = []
+    if held:
+        yield _local_clusters(held)
+
+
+def _local_clusters(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Name the cluster of every node that a run of edges touches."""
     a, b, a_hash, b_hash = pa.Table.from_batches(held).columns
     ends = pa.chunked_array(a.chunks + b.chunks)
     nodes = pc.unique(ends.take(pc.sort_indices(pa.chunked_array(a_hash.chunks + b_hash.chunks))))
@@ -70,4 +79,4 @@ def _local_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         while (root != root[root]).any():
             root = root[root]
         left, right = root[left], root[right]
-    yield pa.record_batch([nodes, nodes.take(root)], names=["node", "cluster"])
+    return pa.record_batch([nodes, nodes.take(root)], names=["node", "cluster"])

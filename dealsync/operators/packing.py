@@ -6,22 +6,17 @@ out, from line lengths alone, how it would end for every possible room. Chaining
 gives each slice its true start, and then all slices are packed in parallel.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsync.operators.skew import SLICE, HotKeys
 from dealsync.session import checkpoint
 
-# The helpers travel with the tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _BLOCKS_PER_BATCH = 1_000
 
 
