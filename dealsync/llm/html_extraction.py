@@ -7,6 +7,7 @@ page that are content. A region is kept whole, so an article doesn't lose its sh
 """
 
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ _LINK_SHARE = 0.6
 # So many links in a row are a menu.
 _MENU_LINKS = 3
 
+# A box with a sign of being the article wins against one with up to this many times its text.
+_SIGN_WEIGHT = 3
+
 
 def extract_main_text(
     pages: DataFrame, *, sigma: float = 1.0, html_column: str = "html", text_column: str = "text"
@@ -52,12 +56,13 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # On a logarithmic scale one enormous paragraph can't form the high cluster alone.
     ratios = np.log1p(chars / [max(line.n_tags, 1) for line in lines])
     smoothed = gaussian_smoothing(ratios, sigma)
-    dense = smoothed >= min(two_means_threshold(smoothed), smoothed[chars > 0].max())
+    threshold = min(two_means_threshold(smoothed), smoothed[chars > 0].max())
 
-    regions = _regions(lines, blocks, np.where(dense, chars, 0))
-    kept = _inside(regions, len(lines)) & ~framed & ~_menus(lines)
-    title = _title(lines, regions[0], int(kept.argmax()), framed)
-    if title is not None and kept.any():
+    core = _core(lines, np.where(smoothed >= threshold, chars, 0), framed)
+    first, end = _grown(core, lines, blocks, ratios >= threshold, framed)
+    kept = ~framed & ~_menus(lines)
+    kept[:first] = kept[end:] = False
+    if kept.any() and (title := _title(lines, first, int(kept.argmax()), framed)) is not None:
         kept[title] = True
     return "\n\n".join(line.text for line, keep in zip(lines, kept) if keep)
 
@@ -107,61 +112,60 @@ def _framed(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     return _inside(frames, len(lines))
 
 
-def _regions(lines: list[Line], blocks: list[Element], dense_chars: np.ndarray) -> list[Element]:
-    """The element with the most dense text, and those that continue it, in page order."""
+def _core(lines: list[Line], dense_chars: np.ndarray, framed: np.ndarray) -> Element:
+    """The box with the most dense text. A title, or being marked as an article, speaks for one."""
     weights: Counter[Element] = Counter()
-    for line, n_chars in zip(lines, dense_chars.tolist()):
-        if n_chars:
-            weights[line.block.article or line.block.box] += n_chars
-    best = max(weights, key=lambda element: (element.article is element, weights[element]))
-    if best.article is not best:
-        # A text may be dealt out over boxes of one kind: sections, table rows or a box per paragraph.
-        shell = best
-        while shell.parent and (shell.parent.first, shell.parent.end) == (best.first, best.end):
-            shell = shell.parent
-        if shell.parent and (best.end - best.first == 1 or len(_alike(shell, blocks)) > 1):
-            return [shell.parent] if _is_bounded(shell.parent) else _dense_children(shell, weights)
-    return [block for block in _alike(best, blocks) if block in weights]
-
-
-def _alike(element: Element, blocks: list[Element]) -> list[Element]:
-    kind = element.parent, element.tag, element.classes
-    return [block for block in blocks if (block.parent, block.tag, block.classes) == kind]
-
-
-def _is_bounded(element: Element) -> bool:
-    """Whether an element is a part of the page and not all of it."""
-    page = element
-    while page.parent:
-        page = page.parent
-    return element.end - element.first < page.end
-
-
-def _dense_children(shell: Element, weights: Counter[Element]) -> list[Element]:
-    """The boxes with dense text that follow each other without a gap around ``shell``."""
-    run: list[Element] = []
-    end = -1
-    for box in sorted([shell, *weights], key=lambda box: box.first):
-        if box.first > end:
-            if end >= shell.end:
-                break
-            run = []
-        run.append(box)
-        end = max(end, box.end)
-    return run
+    titled = set()
+    for line, n_chars, is_framed in zip(lines, dense_chars.tolist(), framed):
+        if not is_framed:
+            weights[box := line.block.article or line.block.box] += n_chars
+            titled.update([box] if line.block.tag == "h1" else [])
+
+    def merit(box: Element) -> tuple[bool, int]:
+        signs = (box.article is box) + (box in titled)
+        return signs == 2, weights[box] * _SIGN_WEIGHT**signs
+
+    return max(weights, key=merit)
+
+
+def _grown(
+    core: Element, lines: list[Line], blocks: list[Element], dense: np.ndarray, framed: np.ndarray
+) -> tuple[int, int]:
+    """The lines of the core and of the boxes beside it that continue its text, such as sections."""
+    shell = core
+    while shell.parent and (shell.parent.first, shell.parent.end) == (core.first, core.end):
+        shell = shell.parent
+    own_tags = {line.block.tag for line in lines[core.first : core.end]}
+
+    def continues(box: Element) -> bool:
+        own = lines[box.first : box.end]
+        if (box.tag, box.classes) != (shell.tag, shell.classes) or any(map(_is_link, own)):
+            return False
+        if core.article:
+            return box.tag == "article"
+        return dense[box.first : box.end].all() or {line.block.tag for line in own} <= own_tags
+
+    beside = [b for b in blocks if b.parent is shell.parent and not framed[b.first : b.end].all()]
+    before = takewhile(continues, (box for box in reversed(beside) if box.end <= core.first))
+    after = takewhile(continues, (box for box in beside if box.first >= core.end))
+    return [core, *before][-1].first, [core, *after][-1].end
+
+
+def _is_link(line: Line) -> bool:
+    return line.link_chars >= _LINK_SHARE * len(line.text)
 
 
 def _menus(lines: list[Line]) -> np.ndarray:
     """Flags the runs of lines that are lists of links."""
-    is_link = np.array([line.link_chars >= _LINK_SHARE * len(line.text) for line in lines])
+    is_link = np.array([_is_link(line) for line in lines])
     run = np.cumsum(~is_link)
     n_links = np.bincount(run, is_link * [line.n_links for line in lines])
     return is_link & (n_links[run] >= _MENU_LINKS)
 
 
-def _title(lines: list[Line], region: Element, first_kept: int, framed: np.ndarray) -> int | None:
+def _title(lines: list[Line], first: int, first_kept: int, framed: np.ndarray) -> int | None:
     """The article's heading, if it stands in the article's own header or just before its box."""
-    for at in range(region.first, first_kept):
+    for at in range(first, first_kept):
         if lines[at].block.tag == "h1" and lines[at].block.article:
             return at
     before = first_kept - 1

@@ -19,13 +19,16 @@ _FRAME_ROLES = frozenset({
     "alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar",
     "navigation", "search",
 })
-_FRAME_WORDS = frozenset({
-    "ad", "ads", "advert", "advertisement", "advertising", "adverts", "banner", "breadcrumb",
-    "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "copyright", "footer",
-    "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-    "pagination", "popup", "promo", "related", "replies", "reply", "share", "sidebar", "social",
-    "sponsor", "sponsored", "subscribe", "widget",
+_ADVERT_WORDS = frozenset({
+    "ad", "ads", "advert", "advertisement", "advertising", "adverts", "promo", "sponsor",
+    "sponsored",
 })
+_FRAME_WORDS = _ADVERT_WORDS | {
+    "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
+    "copyright", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation",
+    "newsletter", "notice", "pagination", "popup", "related", "replies", "reply", "share",
+    "sidebar", "social", "subscribe", "widget",
+}
 
 _BLOCKS = TEXT_BLOCKS | _FRAME_TAGS | {
     "article", "body", "center", "details", "div", "fieldset", "form", "hr", "html", "main",
@@ -95,7 +98,7 @@ class Line:
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page and its block elements, both in page order. Any markup is accepted."""
     parser = _LineParser()
-    parser.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\ufeff")))
     parser.close()
     return parser.lines, parser.blocks
 
@@ -114,7 +117,8 @@ class _LineParser(HTMLParser):
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not (self._current.unread and not self._current.block.unread):
+        # A block inside an unread part of a line, such as a button, doesn't end that line.
+        if tag in _BLOCKS and self._current.unread == self._current.block.unread:
             self._end_line()
             while (block := self._current.block).tag == "p" or block.tag in _ENDS.get(tag, ()):
                 self._leave(block.tag)
@@ -156,9 +160,11 @@ class _LineParser(HTMLParser):
         element.suspect = tag == "form"
         element.unread = parent.unread or tag in _UNREAD
         if attrs and tag not in ("html", "body", "main"):
-            words = _NAME_WORD.findall(f"{element.classes} {attrs.get('id') or ''}")
-            element.suspect |= not _FRAME_WORDS.isdisjoint(map(str.lower, words))
-            element.unread |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+            names = f"{element.classes} {attrs.get('id') or ''}"
+            words = {word.lower() for word in _NAME_WORD.findall(names)}
+            is_hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
+            element.suspect |= bool(words & _FRAME_WORDS)
+            element.unread |= bool(is_hidden or (tag not in _BLOCKS and words & _ADVERT_WORDS))
         is_block = tag in _BLOCKS and not parent.unread
         is_article = tag in ("article", "main") or attrs.get("role") == "main"
         element.block = element if is_block else parent.block
