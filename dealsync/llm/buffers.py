@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are handled in runs of about this size, which keeps the working arrays in the CPU's cache.
 RUN_BYTES = 1 << 18
@@ -43,6 +44,11 @@ class Texts:
         dropped = np.flatnonzero(~kept)
         return Texts(self.data[kept], self.offsets - np.searchsorted(dropped, self.offsets))
 
+    def slices(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
+        """Ranges of the bytes as texts of their own."""
+        owner, place = spread(ends - starts)
+        return Texts(self.data[starts[owner] + place], np.append(0, np.cumsum(ends - starts)))
+
     def octets(self) -> np.ndarray:
         """For every position the eight bytes that start there, the first as the lowest."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
@@ -151,3 +157,8 @@ def list_items(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The items of a column of lists, with the row of each. A null list has none."""
     counts = column.value_lengths().fill_null(0).to_numpy()
     return np.repeat(np.arange(len(column)), counts), column.flatten()
+
+
+def numbered(values: pa.Array) -> np.ndarray:
+    """Small numbers that are equal exactly where the values are."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)

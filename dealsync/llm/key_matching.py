@@ -15,9 +15,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dealsync.llm.buffers import Texts, starts_of_runs
+from dealsync.llm.frames import settle
 
 # Columns of equal length, among them ``key``, a well-mixed unsigned 64-bit hash.
 Entries = dict[str, np.ndarray]
@@ -46,6 +48,13 @@ def shared_keys(rows: DataFrame, entries_of: EntrySource, n_entries: int) -> Dat
     return _match(rows, entries_of, fields, n_entries, _resolve_shared, _SHARED)
 
 
+def keys_by_id(rows: DataFrame, entries_of: EntrySource, n_entries: int) -> DataFrame:
+    """Per ``id``, its ``shared_keys`` as an array ``keys`` for ``is_reported``."""
+    kept_bits = F.shiftright(F.shiftleft("key", _KEPT_BITS), _KEPT_BITS).cast("int")
+    shared = shared_keys(rows, entries_of, n_entries)
+    return settle(shared.groupBy("id").agg(F.collect_list(kept_bits).alias("keys"))).hint("merge")
+
+
 def earlier_places(rows: DataFrame, entries_of: EntrySource, n_entries: int) -> DataFrame:
     """The ``id`` and ``place`` of each entry that isn't the first of its kind, and an earlier one's.
 
@@ -59,7 +68,7 @@ def earlier_places(rows: DataFrame, entries_of: EntrySource, n_entries: int) ->
 def is_reported(
     rows: np.ndarray, keys: np.ndarray, reported_rows: np.ndarray, reported_keys: np.ndarray
 ) -> np.ndarray:
-    """Flags the pairs of a batch row and a key that are among those from ``shared_keys``."""
+    """Flags the pairs of a batch row and a key that are among those from ``keys_by_id``."""
 
     def pairs(row: np.ndarray, key: np.ndarray) -> np.ndarray:
         return row << _KEPT_BITS | key.astype(np.uint32)

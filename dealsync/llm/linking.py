@@ -9,7 +9,7 @@ for any group the components are those that testing all of its pairs would give.
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +22,15 @@ from dealsync.llm.frames import lookup, settle
 # Takes the payloads of a tile. Its result says which of some others a member is linked with.
 PairTest = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
-BLOCK_MEMBERS = 256
 _BLOCK_BYTES = 1 << 20
 _HUBS = 8
 
 
-def spanning_links(members: DataFrame, test: PairTest, block_members: int = BLOCK_MEMBERS) -> DataFrame:
+def spanning_links(members: DataFrame, test: PairTest, block_members: int) -> DataFrame:
     """Links ``a`` to ``b`` that connect the same ids as all passing pairs within the groups do.
 
-    ``members`` has the integers ``group`` and ``id``, and the bytes ``payload``.
+    ``members`` has the integers ``group`` and ``id``, and the bytes ``payload``. A block has about
+    ``block_members`` of them, or fewer if their payloads are long.
     """
     members = settle(members.select("group", "id", "payload"))
     load = F.greatest(F.length("payload"), F.lit(_BLOCK_BYTES // block_members))
@@ -83,7 +83,10 @@ def _across_blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _label_tiles(dealt: DataFrame, test: PairTest) -> DataFrame:
-    """For each member that is connected to an earlier one of its tile, the first as ``label``."""
+    """For each member that is connected to an earlier one of its tile, the first as ``label``.
+
+    Members go by the id that they are ``known`` to be connected with.
+    """
     return (
         dealt.select("group", "tile", "side", "hub", "id", "known", "payload")
         .repartition("group", "tile")
@@ -94,15 +97,12 @@ def _label_tiles(dealt: DataFrame, test: PairTest) -> DataFrame:
 
 def _labels(test: PairTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, bounds in _whole_tiles(batches):
-        group, side, ids, known = (batch[name].to_numpy() for name in ("group", "side", "id", "known"))
-        firsts = np.concatenate(
-            [
-                start + _connect(known[start:end], side[start:end], test(batch["payload"][start:end]))
-                for start, end in pairwise(bounds)
-            ]
-        )
-        linked = np.flatnonzero(ids[firsts] != ids[: len(firsts)])
-        yield pa.record_batch({"group": group[linked], "id": ids[linked], "label": ids[firsts[linked]]})
+        group, side, known = (batch[name].to_numpy() for name in ("group", "side", "known"))
+        label = known.copy()
+        for tile in starmap(slice, pairwise(bounds)):
+            label[tile] = known[tile][_connect(known[tile], side[tile], test(batch["payload"][tile]))]
+        is_news = (label != known) & starts_of_runs(group, known, label)
+        yield pa.record_batch({"group": group, "id": known, "label": label}).filter(is_news)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

@@ -17,14 +17,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealsync.llm.buffers import Texts, Words, byte_runs, mix, spread, starts_of_runs
+from dealsync.llm.buffers import Texts, Words, byte_runs, mix, numbered, spread, starts_of_runs
 from dealsync.llm.frames import filter_by_keys, lookup, settle, text_bytes, unused_name
 from dealsync.llm.key_matching import Entries, shared_keys
-from dealsync.llm.linking import BLOCK_MEMBERS, spanning_links
+from dealsync.llm.linking import spanning_links
 from dealsync.operators.components import connected_components
 
 _SYMBOL = np.dtype("<u2")
@@ -100,14 +99,11 @@ class Signatures:
     def similar(self, payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """The exact test of the Jaccard similarity, for payloads that are texts."""
         words = _lower_words(payloads)
-        word, place = spread(words.ends - words.starts)
-        spellings = Texts(
-            words.texts.data[words.starts[word] + place], np.append(0, np.cumsum(words.ends - words.starts))
-        )
-        row, columns = self._shingles(words, _numbered(spellings.to_arrow()) + 1)
+        spellings = words.texts.slices(words.starts, words.ends)
+        row, columns = self._shingles(words, numbered(spellings.to_arrow()) + 1)
         shingles = np.zeros(len(row), np.int64)
         for column in columns:
-            shingles = _numbered(pa.array(shingles << 32 | column))
+            shingles = numbered(pa.array(shingles << 32 | column))
         pairs = np.sort(row << 32 | shingles)
         row, shingles = np.divmod(pairs[starts_of_runs(pairs)], 1 << 32)
         bounds = np.searchsorted(row, np.arange(len(payloads) + 1))
@@ -148,7 +144,8 @@ class NearDedup:
     """
 
     signatures: Signatures = Signatures()
-    block_members: int = BLOCK_MEMBERS
+    block_signatures: int = 1024
+    block_texts: int = 128
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -164,7 +161,8 @@ class NearDedup:
         neighbourhoods = connected_components(self._near_signatures(originals))
         members = self._texts(docs).join(lookup(neighbourhoods.toDF("id", "group")), "id")
         texts = members.dropDuplicates(["id"]).withColumnRenamed("text", "payload")
-        groups = connected_components(spanning_links(texts, self.signatures.similar, self.block_members))
+        links = spanning_links(texts, self.signatures.similar, self.block_texts)
+        groups = connected_components(links)
 
         least = groups.groupBy("component").agg(F.min("node").alias("least"))
         leaders = groups.join(lookup(least), "component").select(F.col("node").alias("id"), "least")
@@ -240,15 +238,10 @@ class NearDedup:
         )
         members = filter_by_keys(entries, F.col("key"), keys.select("key"), keep=True)
         members = members.withColumnRenamed("key", "group").join(signatures, "id")
-        return spanning_links(members, scheme.within_radius, self.block_members)
+        return spanning_links(members, scheme.within_radius, self.block_signatures)
 
 
 def _lower_words(texts: pa.Array) -> Words:
     plain = Texts.of(texts)
     is_capital = (plain.data >= ord("A")) & (plain.data <= ord("Z"))
     return Words.of(Texts(plain.data | is_capital * np.uint8(0x20), plain.offsets))
-
-
-def _numbered(values: pa.Array) -> np.ndarray:
-    """Small numbers that are equal exactly where the values are."""
-    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dealsync.llm.buffers import Texts, Words, byte_runs, covered_by, list_items, rolling_hashes
 from dealsync.llm.frames import settle, text_bytes, total
-from dealsync.llm.key_matching import Entries, earlier_places, is_reported, shared_keys
+from dealsync.llm.key_matching import Entries, earlier_places, is_reported, keys_by_id
 
 # A word with its space, for sizing the index.
 _BYTES_PER_WORD = 5
@@ -60,13 +60,9 @@ class SubstringDedup:
         """
         texts = self._texts(docs).where(F.col("id").isNotNull())
         n_words = total(texts, F.octet_length("text")) // _BYTES_PER_WORD
-        hits = settle(
-            shared_keys(texts.sortWithinPartitions("id"), self._probes, n_words)
-            .groupBy("id")
-            .agg(F.collect_list("key").alias("keys"))
-        )
+        hits = keys_by_id(texts.sortWithinPartitions("id"), self._probes, n_words)
         n_windows = min(total(hits, F.size("keys")) * self.block, n_words)
-        hit_texts = texts.join(hits, "id").sortWithinPartitions("id")
+        hit_texts = texts.join(hits, "id").dropDuplicates(["id"]).sortWithinPartitions("id")
         matched = earlier_places(hit_texts, self._extensions, n_windows)
 
         diagonal = ["id", "source_id", "shift"]

@@ -10,7 +10,7 @@ bytes themselves, so no hash can cause a false match.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealsync.functions.expressions import let
 from dealsync.llm.buffers import Texts, covered_by, doubling_steps
 from dealsync.llm.frames import settle, text_bytes
 from dealsync.llm.suffix_phrases import OCTET, Phraser
@@ -29,8 +30,8 @@ _PAIR = ["rank", "next_rank"]
 class SuffixDedup:
     """Finds each string of ``length`` UTF-8 bytes that also starts in a document with a smaller id.
 
-    ``strides`` sets the sizes, in minimizers, of the phrases whose copies are folded before the
-    sort, from coarse to fine. It changes the cost only, and may be empty.
+    With ``fold_copies``, a phrase that several documents have is sorted for the first of them only.
+    That changes the cost, not the result.
 
     A null text is empty, and a text shorter than ``length`` loses nothing. An integer id names one
     text: repeated rows are one document, and each gets its result. A row whose id is null is compared
@@ -39,7 +40,7 @@ class SuffixDedup:
     """
 
     length: int = 50
-    strides: tuple[int, ...] = (24, 1)
+    fold_copies: bool = True
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -49,21 +50,20 @@ class SuffixDedup:
 
     def find_repeats(self, docs: DataFrame) -> DataFrame:
         """Per document with repeats, its id and ``spans``: maximal runs as ``start`` and ``end``."""
-        phraser = Phraser(self.length)
-        spans = phraser.whole_spans(self._texts(docs))
+        # A longer anchor tells more precisely what is shared, and costs more minimizers.
+        coarse = Phraser(self.length, max(self.length * 2 // 3 - 1, OCTET), stride=16)
+        fine = Phraser(self.length, max(self.length - 6, OCTET), stride=1)
+        spans = coarse.whole_spans(self._texts(docs))
         ranges = []
-        for stride in self.strides:
-            phrases = _with_first_id(phraser.shared_phrases(spans, stride))
-            copies = phrases.where("id > first_id")
-            ranges.append(copies.select("id", "start", "end"))
-            spans = settle(
-                phrases.where("id = first_id")
-                .groupBy("id")
-                .agg(F.sort_array(F.collect_list(F.struct("start", "bytes"))).alias("spans"))
-            )
-        later = self._later_suffixes(phraser.shared_phrases(spans, None))
+        for phraser in (coarse, fine) if self.fold_copies else ():
+            folded = settle(_by_document(phraser.fold(spans)))
+            ranges.append(folded.select("id", F.inline("copied")))
+            spans = folded.select("id", "spans").where(F.size("spans") > 0)
+
+        later = self._later_suffixes(settle(replace(fine, stride=None).shared_phrases(spans)))
         ranges.append(later.withColumn("end", F.col("start") + self.length))
-        return _maximal_runs(reduce(DataFrame.union, ranges)).toDF(self.id_column, "spans")
+        per_document = reduce(DataFrame.union, ranges).groupBy(F.col("id").alias(self.id_column))
+        return per_document.agg(_maximal_runs(F.lit(True)).alias("spans"))
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Per row: the id, ``n_bytes``, the removed ``spans`` and the bytes that are ``kept``.
@@ -138,30 +138,30 @@ def _reranked(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _with_first_id(phrases: DataFrame) -> DataFrame:
-    """Add each phrase's ``end`` and the ``first_id`` that has it. Only that one keeps the bytes."""
-    firsts = settle(phrases.groupBy("bytes").agg(F.min("id").alias("first_id")))
-    return settle(
-        phrases.join(firsts.hint("merge"), "bytes").withColumns(
-            {
-                "end": F.col("start") + F.length("bytes"),
-                "bytes": F.when(F.col("id") == F.col("first_id"), F.col("bytes")),
-            }
-        )
-    )
+def _by_document(phrases: DataFrame) -> DataFrame:
+    """Per ``id``, the ``spans`` that it is the first to have, and the runs that are ``copied``."""
+    is_copy = F.isnull("bytes")
+    firsts = F.sort_array(F.collect_list(F.when(~is_copy, F.struct("start", "bytes"))))
+    return phrases.groupBy("id").agg(firsts.alias("spans"), _maximal_runs(is_copy).alias("copied"))
 
 
-def _maximal_runs(ranges: DataFrame) -> DataFrame:
-    """Unite each document's ranges. With both ends sorted, a run ends where a start passes an end."""
-    bounds = ranges.groupBy("id").agg(
-        *(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end"))
-    )
+def _maximal_runs(counts: Column) -> Column:
+    """An aggregate that unites the ranges from ``start`` to ``end`` of the rows that count.
 
-    def is_gap_before(at: Column) -> Column:
-        return F.coalesce(F.get("start", at) > F.get("end", at - 1), F.lit(True))
+    With starts and ends sorted apart, there is a gap wherever a start lies past the end before it.
+    """
 
-    runs = F.arrays_zip(
-        F.filter("start", lambda _, at: is_gap_before(at)).alias("start"),
-        F.filter("end", lambda _, at: is_gap_before(at + 1)).alias("end"),
-    )
-    return bounds.select("id", runs.alias("spans"))
+    def runs(bounds: Column) -> Column:
+        def is_gap(at: Column) -> Column:
+            return F.coalesce(F.get(bounds.start, at) > F.get(bounds.end, at - 1), F.lit(True))
+
+        return F.zip_with(
+            F.filter(bounds.start, lambda _, at: is_gap(at)),
+            F.filter(bounds.end, lambda _, at: is_gap(at + 1)),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+
+    def ordered(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(counts, F.col(name)))).alias(name)
+
+    return let(F.struct(ordered("start"), ordered("end")), runs)

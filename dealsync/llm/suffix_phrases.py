@@ -15,7 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsync.llm.buffers import (
@@ -25,15 +26,20 @@ from dealsync.llm.buffers import (
     doubling_steps,
     list_items,
     mix,
+    numbered,
     rolling_hashes,
-    spread,
     starts_of_runs,
 )
-from dealsync.llm.frames import settle, total
-from dealsync.llm.key_matching import Entries, is_reported, shared_keys
+from dealsync.llm.frames import total
+from dealsync.llm.key_matching import Entries, is_reported, keys_by_id
 
 OCTET = 8
 
+_PHRASE = "id long, start int, end int, bytes binary"
+
+# A task folds the phrases of so many runs of text at a time.
+_FOLDED_RUNS = 8
+
 
 class _Stretches(NamedTuple):
     """Runs of string starts with one minimizer, as positions in ``texts``."""
@@ -50,15 +56,14 @@ class _Stretches(NamedTuple):
 class Phraser:
     """Works on ``spans``: per ``id``, parts of its text as an array of ``start`` and ``bytes``.
 
-    A span stands for the strings of ``length`` bytes that lie wholly in it.
+    A span stands for the strings of ``length`` bytes that lie wholly in it. Their substrings of
+    ``anchor`` bytes compete to be the minimizer. One in ``stride`` minimizers starts a new phrase;
+    without a stride, shared parts aren't cut.
     """
 
     length: int
-
-    @property
-    def anchor(self) -> int:
-        """The length of the substrings that compete to be the minimizer."""
-        return max(2 * self.length // 3 // OCTET, 1) * OCTET
+    anchor: int
+    stride: int | None = None
 
     def whole_spans(self, texts: DataFrame) -> DataFrame:
         """All strings of the binary column ``text``, in spans of a bounded size."""
@@ -71,24 +76,36 @@ class Phraser:
         long_enough = F.col("id").isNotNull() & (F.length("text") >= self.length)
         return texts.where(long_enough).select("id", spans.alias("spans"))
 
-    def shared_phrases(self, spans: DataFrame, stride: int | None) -> DataFrame:
-        """Rows of ``id``, ``start`` and ``bytes`` with all strings that another document may have.
+    def shared_phrases(self, spans: DataFrame) -> DataFrame:
+        """Rows of ``id``, ``start``, ``end`` and ``bytes``: all that another document may have."""
+        return self._with_hits(spans).mapInArrow(self._phrases, _PHRASE)
 
-        One in ``stride`` minimizers starts a new phrase; without a stride, none does.
-        """
-        n_bytes = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + F.length(s["bytes"]))
-        n_minimizers = 2 * total(spans, n_bytes) // (self.length - self.anchor + 2)
-        hits = settle(
-            shared_keys(spans.sortWithinPartitions("id"), self._minimizers, n_minimizers)
-            .groupBy("id")
-            .agg(F.collect_list("key").alias("keys"))
-        )
+    def fold(self, spans: DataFrame) -> DataFrame:
+        """The ``shared_phrases``, with null for the bytes of those that a smaller id has too.
 
-        def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from self._phrases(batch, stride)
+        Each task folds its own phrases first, so a popular one is no hot key.
+        """
 
-        return settle(spans.join(hits, "id").mapInArrow(phrases, "id long, start int, bytes binary"))
+        def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[pa.RecordBatch] = []
+            for phrases in self._phrases(batches):
+                held.append(phrases)
+                if len(held) == _FOLDED_RUNS:
+                    yield _without_copies(pa.concat_batches(held))
+                    held = []
+            if held:
+                yield _without_copies(pa.concat_batches(held))
+
+        same = Window.partitionBy("bytes", F.when(F.isnull("bytes"), F.col("id")))
+        is_first = F.col("id") == F.min("id").over(same)
+        phrases = self._with_hits(spans).mapInArrow(folded, _PHRASE)
+        return phrases.withColumn("bytes", F.when(is_first, F.col("bytes")))
+
+    def _with_hits(self, spans: DataFrame) -> DataFrame:
+        n_bytes = F.aggregate("spans.bytes", F.lit(0).cast("long"), lambda n, b: n + F.length(b))
+        n_minimizers = 2 * total(spans, n_bytes) // (self.length - self.anchor + 2)
+        hits = keys_by_id(spans.sortWithinPartitions("id"), self._minimizers, n_minimizers)
+        return spans.join(hits, "id").sortWithinPartitions("id")
 
     def _stretches(self, batch: pa.RecordBatch) -> Iterator[_Stretches]:
         rows, spans = list_items(batch["spans"])
@@ -117,21 +134,38 @@ class Phraser:
             ids = batch["id"].to_numpy()[found.row[once]]
             yield {"key": found.key[once], "id": ids, "indexed": np.ones(len(once), bool)}
 
-    def _phrases(self, batch: pa.RecordBatch, stride: int | None) -> Iterator[pa.RecordBatch]:
-        for found in self._stretches(batch):
-            low = int(found.row[0])
-            hit_rows, hit_keys = list_items(batch["keys"][low : int(found.row[-1]) + 1])
-            hit = is_reported(found.row - low, found.key, hit_rows, hit_keys.to_numpy())
-            row, shift, first, end, key = (column[hit] for column in found[1:])
-
-            opens = np.ones(len(first) + 1, bool)
-            opens[1:-1] = first[1:] != end[:-1]
-            if stride:
-                opens[:-1] |= key % stride == 0
-            row, shift, first = (column[opens[:-1]] for column in (row, shift, first))
-            sizes = end[opens[1:]] + self.length - 1 - first
-            phrase, place = spread(sizes)
-            cut = Texts(found.texts.data[first[phrase] + place], np.append(0, np.cumsum(sizes)))
-            starts = (first + shift).astype(np.int32)
-            ids = batch["id"].take(row)
-            yield pa.record_batch({"id": ids, "start": starts, "bytes": cut.to_arrow()})
+    def _phrases(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in self._stretches(batch):
+                yield self._cut(batch, found)
+
+    def _cut(self, batch: pa.RecordBatch, found: _Stretches) -> pa.RecordBatch:
+        low = int(found.row[0])
+        hit_rows, hit_keys = list_items(batch["keys"][low : int(found.row[-1]) + 1])
+        hit = is_reported(found.row - low, found.key, hit_rows, hit_keys.to_numpy())
+        row, shift, first, end, key = (column[hit] for column in found[1:])
+
+        opens = np.ones(len(first) + 1, bool)
+        opens[1:-1] = first[1:] != end[:-1]
+        if self.stride:
+            # Copies differ at the two ends of a shared part, so these become phrases apart.
+            opens[1:-1] |= opens[:-2] | opens[2:]
+            opens[:-1] |= key % self.stride == 0
+        row, shift, first = (column[opens[:-1]] for column in (row, shift, first))
+        end = end[opens[1:]] + self.length - 1
+        return pa.record_batch(
+            {
+                "id": batch["id"].take(row),
+                "start": (first + shift).astype(np.int32),
+                "end": (end + shift).astype(np.int32),
+                "bytes": found.texts.slices(first, end).to_arrow(),
+            }
+        )
+
+
+def _without_copies(phrases: pa.RecordBatch) -> pa.RecordBatch:
+    ids, kind = phrases["id"].to_numpy(), numbered(phrases["bytes"])
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, kind, ids)
+    firsts = pc.if_else(ids == least[kind], phrases["bytes"], None)
+    return phrases.drop_columns("bytes").append_column("bytes", firsts)
