@@ -53,15 +53,15 @@ def without_leading_zeros(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"\A(?=[0-9]++\z)0+(?=[0-9])", "")
 
 
-def decomposed(text: ColumnOrName) -> Column:
-    """Unicode form NFKD of a text that is not null.
+def decomposed(text: ColumnOrName, canonical: bool = False) -> Column:
+    """Unicode form NFKD of a text that is not null, or the ``canonical`` NFD, which keeps º and ª.
 
     Spark has no function for it, but ships the ICU library for its collations.
     """
     normalizer = F.lit("com.ibm.icu.text.Normalizer")
     is_ascii = F.length(text) == F.octet_length(text)
-    by_icu = F.when(~is_ascii, F.java_method(normalizer, F.lit("decompose"), text, F.lit(True)))
-    return F.coalesce(by_icu, text)
+    by_icu = F.java_method(normalizer, F.lit("decompose"), text, F.lit(not canonical))
+    return F.coalesce(F.when(~is_ascii, by_icu), text)
 
 
 def unaccented(text: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """The one check that stands before every broadcast."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.dealsync.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -12,3 +13,14 @@ KEY_BYTES = 16
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether data of a counted size may be sent to every executor instead of being shuffled."""
     return n_bytes < int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def collect_settings(rows: DataFrame, what: str) -> list[Row]:
+    """The rows of a table of settings. Plans carry them as literals, so they must fit a broadcast.
+
+    A limit below the default only changes the plans of joins, so it doesn't apply here.
+    """
+    (n_bytes,) = rows.coalesce(1).agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (n_bytes or 0) > DEFAULT_BROADCAST_BYTES and not fits_broadcast(rows.sparkSession, n_bytes):
+        raise ValueError(f"{what} takes {n_bytes} bytes, more than {BROADCAST_SETTING} allows")
+    return rows.collect()

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import let
 from dealsync.functions.patterns import PATTERNS
-from dealsync.functions.text import clean, digits
+from dealsync.functions.text import clean, decomposed, digits
 from dealsync.operators.components import connected_components
 from dealsync.operators.latest import keep_first
 from dealsync.operators.skew import balanced_join
 from dealsync.session import checkpoint
 
-# The branch databases compare text in Spanish, ignoring case but not accents.
-SOURCE_COLLATION = "es_CI_AS"
-
 TAX_ID_DIGITS = 11
 
 # A contact that more customers share is a placeholder, such as the dealer's own phone.
@@ -21,8 +18,11 @@ MAX_CUSTOMERS_PER_CONTACT = 5
 
 
 def united_names(rows: DataFrame) -> DataFrame:
-    """One row per customer name under the sources' collation, spelled as it first arrived."""
-    # Exact spellings are counted first, since comparing under a collation is far slower.
+    """One row per customer name, spelled as it first arrived.
+
+    As in the branch databases, neither case nor the composition of an accent makes another name.
+    """
+    # Exact spellings are counted first, since decomposing a text is slow.
     spellings = (
         rows.groupBy(clean("clienterazonsocial").alias("spelling"))
         .agg(
@@ -33,7 +33,7 @@ def united_names(rows: DataFrame) -> DataFrame:
         .where("spelling != ''")
     )
     return (
-        spellings.groupBy(F.collate("spelling", SOURCE_COLLATION).alias("name"))
+        spellings.groupBy(F.lower(decomposed("spelling", canonical=True)).alias("name"))
         .agg(
             F.min("first_arrival_no").alias("first_arrival_no"),
             F.min_by("spelling", "first_arrival_no").alias("customer_name"),

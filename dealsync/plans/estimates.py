@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.functions.amounts import whole_amount
-from dealsync.functions.cells import cleaned
+from dealsync.functions.cells import cleaned, has_full_key
 from dealsync.functions.text import clean
-from dealsync.plans.sheet import with_full_keys
 from dealsync.plans.sync import INSERT, NOOP, UPDATE, branch_recency, latest_per_deal, plan_sync
-from dealsync.schema import DEAL_KEY
 
 # A theta sketch of 2^15 entries is exact up to that many values and errs by about 0.6% beyond.
 _THETA_BITS = 15
@@ -24,10 +22,6 @@ _TRACKED_VALUES = 10_000
 HEAVY_SHARE = 0.0075
 IDENTIFYING_COLUMNS = ("prereserva", "cuitcuil", "email", "telefono")
 
-# With this many deals, a share is off by more than 0.01 less than once in a million draws.
-SAMPLE_DEALS = 65_000
-_LOTS = 1 << 40
-
 
 def monthly_sizes(rows: DataFrame) -> DataFrame:
     """Per database and month of the deal date: the rows, and about how many deals and customers.
@@ -78,18 +72,9 @@ def heavy_values(rows: DataFrame, columns: Sequence[str] = IDENTIFYING_COLUMNS)
     )
 
 
-def action_shares(rows: DataFrame, sheet: DataFrame, sample_deals: int = SAMPLE_DEALS) -> DataFrame:
-    """About what shares of an extract's deals a sync would insert, update and leave alone.
-
-    The same hash picks the same deals on both sides, so the sample is planned exactly like the
-    whole and nothing else is shuffled.
-    """
-    lot = F.pmod(F.xxhash64(*DEAL_KEY), F.lit(_LOTS))
-    rows, sheet = with_full_keys(rows), with_full_keys(sheet)
-    (n_deals,) = rows.agg(F.approx_count_distinct(lot)).first()
-    is_drawn = lot < _LOTS * min(sample_deals / max(n_deals, 1), 1.0)
-
-    plan = plan_sync(latest_per_deal(rows.where(is_drawn), branch_recency()), sheet.where(is_drawn))
+def action_shares(rows: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The shares of an extract's deals that a sync would insert, update and leave alone."""
+    plan = plan_sync(latest_per_deal(rows, branch_recency()), sheet).where(has_full_key())
     shares = plan.selectExpr(
         *(f"coalesce(avg(int(sync_action = '{a}')), 0) AS `{a}`" for a in (INSERT, UPDATE, NOOP))
     )

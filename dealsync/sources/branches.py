@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.dates import BUSINESS_ZONE
 from dealsync.functions.expressions import constant
+from dealsync.operators.broadcasting import collect_settings
 from dealsync.schema import SYNC_COLUMNS, VIEW_COLUMNS, VIEW_SCHEMA, require_columns
 
-# The catalog is configuration, and plans carry it as a literal.
-MAX_SOURCES = 1_000
-
 
 @dataclass(frozen=True)
 class BranchSource:
@@ -61,9 +59,7 @@ class DateRange:
 
 def load_catalog(rows: DataFrame) -> list[BranchSource]:
     """The sources of a catalog table, ordered by database."""
-    found = rows.select(*BranchSource.__dataclass_fields__).take(MAX_SOURCES + 1)
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"the catalog lists more than {MAX_SOURCES} sources")
+    found = collect_settings(rows.select(*BranchSource.__dataclass_fields__), "the catalog")
     return [BranchSource(*row) for row in sorted(found)]
 
 

@@ -3,10 +3,12 @@
 import unicodedata
 from collections import defaultdict
 
+from dealsync.plans.customers import united_names
 from dealsync.queries import branches
 from tests.plain.cells import clean, digits
 from tests.plain.exports import looks
-from tests.support import assert_same_rows, table_rows
+from tests.result_types import typed
+from tests.support import assert_same_rows, frame, table_rows
 
 
 def test_names_that_differ_in_case_or_composition_are_one(spark, data_dir):
@@ -20,7 +22,7 @@ def test_names_that_differ_in_case_or_composition_are_one(spark, data_dir):
         (*min(rows)[:2], len(rows), len({row[1] for row in rows}), len({row[2] for row in rows}))
         for rows in groups.values()
     ]
-    assert_same_rows(branches.collated_customers(spark, data_dir), expected)
+    assert_same_rows(typed(branches.collated_customers, spark, data_dir), expected)
 
 
 def test_households(spark, data_dir):
@@ -38,4 +40,13 @@ def test_households(spark, data_dir):
             household.update(dict.fromkeys(merged, merged))
     expected = [(tax_id, min(group), len(group)) for tax_id, group in household.items()]
     assert max(size for _, _, size in expected) > 5
-    assert_same_rows(branches.customer_groups(spark, data_dir), expected)
+    assert_same_rows(typed(branches.customer_groups, spark, data_dir), expected)
+
+
+def test_look_alike_signs_and_inner_spaces_keep_names_apart(spark):
+    apart = ["Taller Nº 1", "Taller No 1", "Mª Sol", "Ma Sol", "Ma\u00a0Sol", "Ma\u2003Sol", "Munoz"]
+    names = [*apart, "Muñoz", "MUN\u0303OZ"]
+    schema = "arrival_no bigint, clienterazonsocial string, source_db string"
+    united = united_names(frame(spark, [(no, name, "db") for no, name in enumerate(names)], schema))
+    expected = [*((name, 1) for name in apart), ("Muñoz", 2)]
+    assert_same_rows(united.select("customer_name", "n_spellings"), expected)

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from dealsync.plans import estimates
-from dealsync.queries import branches, inputs, sync, sync_sql
+from dealsync.queries import branches, sync, sync_sql
 from tests.plain.cells import amount, clean, digits
+from tests.result_types import typed
 from tests.support import assert_same_rows, run_sql, table_rows
 
 
@@ -24,7 +25,7 @@ def test_sizes_are_exact_while_small(spark, data_dir):
         (*group, len(rows), distinct(rows, "prereserva"), distinct(rows, "cuitcuil"))
         for group, rows in groups.items()
     ]
-    assert_same_rows(branches.approx_extract_size(spark, data_dir), expected)
+    assert_same_rows(typed(branches.approx_extract_size, spark, data_dir), expected)
 
 
 def test_large_sizes_are_close_and_ignore_repeats(spark):
@@ -56,7 +57,7 @@ def test_price_quantiles(spark, data_dir):
         price = amount(clean(row["precioventa"]))
         if price.isdigit() and 0 < int(price) < 10**18:
             prices[row["source_db"], clean(row["marca"])].append(int(price))
-    assert_ranks_are_close(branches.approx_price_quantiles(spark, data_dir).collect(), prices)
+    assert_ranks_are_close(typed(branches.approx_price_quantiles, spark, data_dir).collect(), prices)
 
 
 def test_many_prices_beyond_the_precision_of_a_double(spark):
@@ -72,7 +73,7 @@ def test_heavy_values(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = table_rows(data_dir, "branch_operations")
     counts = Counter((c, clean(row[c])) for row in rows for c in estimates.IDENTIFYING_COLUMNS)
-    found = {(c, value): n for c, value, n in branches.approx_heavy_keys(spark, data_dir).collect()}
+    found = {(c, value): n for c, value, n in typed(branches.approx_heavy_keys, spark, data_dir).collect()}
     assert found
     assert {cell for cell, n in counts.items() if cell[1] and n >= 0.01 * len(rows)} <= set(found)
     for cell, estimate in found.items():
@@ -84,13 +85,6 @@ def exact_shares(data_dir):
     return {action: actions[action] / actions.total() for action in ("INSERT", "UPDATE", "NOOP")}
 
 
-def test_shares_are_exact_while_all_deals_fit_the_sample(spark, odd_dir):
-    assert_same_rows(sync.approx_plan_shares(spark, odd_dir), exact_shares(odd_dir).items())
-
-
-def test_shares_from_a_sample(spark, large_dir):
-    rows = inputs.branch_rows(spark, large_dir, inputs.SEASON)
-    sheet = inputs.sheet(spark, large_dir)
-    shares = dict(estimates.action_shares(rows, sheet, sample_deals=5_000).collect())
-    exact = exact_shares(large_dir)
-    assert shares != exact and shares == pytest.approx(exact, abs=0.03)
+def test_shares_are_those_of_the_whole_plan(spark, data_dir):
+    shares = typed(sync.approx_plan_shares, spark, data_dir)
+    assert_same_rows(shares, exact_shares(data_dir).items())
