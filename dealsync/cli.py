@@ -13,19 +13,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsync.jobs.change_log import write_change_log
+from dealsync.jobs.grid_sync import GridTargets, sync_grids
 from dealsync.jobs.incremental_sync import sync_increment
 from dealsync.jobs.normalize import OutputNames, normalize_files
-from dealsync.jobs.publish import BATCH_ROWS, export_sheet, import_sheet, write_batches
+from dealsync.jobs.publish import BATCH_ROWS, export_sheet, read_edited_export, write_batches
 from dealsync.jobs.range_sync import sync_range
 from dealsync.jobs.record_sync import StoredState, sync_records, table_extractors
+from dealsync.jobs.sheet_edits import merge_edits
 from dealsync.jobs.sheet_sync import SyncOptions
 from dealsync.jobs.staging_load import StagingTable, load_history
 from dealsync.plans.audit_log import ERROR
+from dealsync.plans.grids import load_sheets
+from dealsync.schema import SchemaError
 from dealsync.session import build_session
 from dealsync.sources import branches
 from dealsync.sources.delimited import read_folder
 from dealsync.sources.tables import read_as_stored, read_table
-from dealsync.storage.audit_store import AuditStore
+from dealsync.storage.audit_store import Audits
 from dealsync.storage.recorder import RunReport
 from dealsync.storage.target import HighWaterMark, SheetTarget
 
@@ -40,25 +44,34 @@ class Commands:
     def sync(self) -> RunReport:
         """Upsert the branches' deals of a date range into the sheet."""
         args = self.args
-        sources = branches.load_catalog(read_table(self.spark, args.data, "branch_sources"))
         options = SyncOptions(args.start_date, args.end_date, dry_run=args.dry_run)
-        done = sync_range(sources, self._views(), self._target(), self._audit(), options)
+        audit = self._audits().production
+        done = sync_range(self._catalog(), self._views(), self._target(), audit, options)
         if args.batches and done.plan:
             write_batches(done.plan, args.batches, args.batch_size)
         return done.report
 
+    def sync_grids(self) -> None:
+        """Upsert the branches' deals into the sheets that are kept as raw grids."""
+        sheets = load_sheets(read_table(self.spark, self.args.data, "grid_sheets"))
+        targets = GridTargets(self.spark, f"{self.args.state}/grids", self._if_given("grid_rows"))
+        rows = branches.extract(self._views(), self._catalog())
+        sync_grids(sheets, rows, targets, self._audits().production)
+
     def sync_staging(self) -> RunReport:
-        """Upsert the staging rows above the high-water mark into the sheet."""
+        """Upsert the staging rows above the high-water mark into the sheet, under the test audit."""
         mark = HighWaterMark(self.spark, f"{self.args.state}/mark")
         options = SyncOptions(reset_mark=self.args.reset_mark, dry_run=self.args.dry_run)
-        return sync_increment(self._staging(), self._target(), mark, self._audit(), options).report
+        audit = self._audits().test
+        return sync_increment(self._staging(), self._target(), mark, audit, options).report
 
     def sync_records(self) -> RunReport:
         """Merge generic records into their state; always dry outside the environment PROD."""
         args = self.args
         extractors = table_extractors(read_table(self.spark, args.data, "prospect_records"))
         state = StoredState(self.spark, f"{args.state}/records", self._if_given("prospect_state"))
-        return sync_records(extractors, state, self._audit(), args.environment, args.dry_run).report
+        done = sync_records(extractors, state, self._audits(), args.environment, args.dry_run)
+        return done.report
 
     def normalize(self) -> None:
         """Turn a folder of raw exports into a history, a quarantine and a report."""
@@ -70,7 +83,7 @@ class Commands:
         """Load a folder of history files into the staging table, and report on it."""
         args = self.args
         files = read_folder(self.spark, args.input)
-        load_history(files, self._staging_table(), args.output, args.reset, args.utf8)
+        load_history(files, self._staging_table(), args.output, args.reset, detect_utf8=True)
 
     def change_log(self) -> None:
         """Write what each staging row should do to the sheet."""
@@ -81,13 +94,17 @@ class Commands:
         export_sheet(self._target().read(), self.args.output)
 
     def import_sheet(self) -> None:
-        """Replace the sheet by an export that its users have edited."""
-        target = SheetTarget(self.spark, f"{self.args.state}/target")
-        target.replace(import_sheet(self.spark, self.args.input))
+        """Merge an export that its users have edited into the sheet; no deal is lost."""
+        merged = merge_edits(read_edited_export(self.spark, self.args.input), self._target())
+        if merged.refused_copies:
+            raise SchemaError("the export wasn't taken in, since its header was changed")
 
     def compact_audit(self) -> None:
-        """Merge the small folders that runs have left in the audit tables."""
-        AuditStore(self.spark, f"{self.args.state}/audit").compact()
+        """Write each table of the production audit as one folder."""
+        Audits(self.spark, f"{self.args.state}/audit").production.compact()
+
+    def _catalog(self) -> list[branches.BranchSource]:
+        return branches.load_catalog(read_table(self.spark, self.args.data, "branch_sources"))
 
     def _views(self) -> branches.ViewReader:
         if self.args.jdbc_hosts:
@@ -107,8 +124,8 @@ class Commands:
     def _target(self) -> SheetTarget:
         return SheetTarget(self.spark, f"{self.args.state}/target", self._if_given("target_sheet"))
 
-    def _audit(self) -> AuditStore:
-        return AuditStore(self.spark, f"{self.args.state}/audit", self._if_given("audit_processes"))
+    def _audits(self) -> Audits:
+        return Audits(self.spark, f"{self.args.state}/audit", self._if_given("audit_processes"))
 
     def _if_given(self, table: str) -> DataFrame | None:
         try:
@@ -132,17 +149,19 @@ def build_parser() -> argparse.ArgumentParser:
     sync = command(Commands.sync, "--data", "--state")
     sync.add_argument("--start-date", metavar="YYYYMMDD", help="default: today")
     sync.add_argument("--end-date", metavar="YYYYMMDD", help="default: today")
-    views = sync.add_mutually_exclusive_group()
-    views.add_argument("--jdbc-hosts", type=Path, help="JSON file of JDBC options per host group")
-    views.add_argument("--view-folder", help="read the views from <folder>/<database>/<view>")
     sync.add_argument("--batches", metavar="FOLDER", help="also write the changes as batches")
     sync.add_argument("--batch-size", type=_positive, default=BATCH_ROWS)
 
+    for sub in (sync, command(Commands.sync_grids, "--data", "--state")):
+        views = sub.add_mutually_exclusive_group()
+        views.add_argument("--jdbc-hosts", type=Path, help="JSON of JDBC options per host group")
+        views.add_argument("--view-folder", help="read the views from <folder>/<database>/<view>")
+
     staged = command(Commands.sync_staging, "--state")
     staged.add_argument("--reset-mark", action="store_true", help="read the feed from its start")
 
     records = command(Commands.sync_records, "--data", "--state")
-    records.add_argument("--environment", default="TEST")
+    records.add_argument("--environment", help="default: TEST")
 
     normalize = command(Commands.normalize, "--input", "--output")
     for name, default in vars(OutputNames()).items():
@@ -150,16 +169,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     history = command(Commands.load_history, "--input", "--state", "--output")
     history.add_argument("--reset", action="store_true", help="empty the staging table first")
-    history.add_argument("--utf8", action="store_true", help="detect unmarked UTF-8 files")
 
     change_log = command(Commands.change_log, "--state", "--output")
     export = command(Commands.export, "--state", "--output")
-    command(Commands.import_sheet, "--input", "--state")
+    edits = command(Commands.import_sheet, "--input", "--state")
     command(Commands.compact_audit, "--state")
 
     for sub in (sync, staged, records):
         sub.add_argument("--dry-run", action="store_true", help="store nothing but the audit")
-    for sub in (staged, change_log, export):
+    for sub in (staged, change_log, export, edits):
         sub.add_argument("--data", metavar="FOLDER")
     return parser
 

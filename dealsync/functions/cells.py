@@ -42,9 +42,14 @@ def entity_key() -> Column:
     return F.concat_ws("|", *DEAL_KEY)
 
 
-def deal_id() -> Column:
+def deal_id(key: Sequence[ColumnOrName] = DEAL_KEY) -> Column:
     """An already cleaned deal key as one text that no other key shares, bars in it or not."""
-    return F.concat_ws("|", *DEAL_KEY, F.octet_length(DEAL_KEY[0]).cast("string"))
+    return F.concat_ws("|", *key, F.octet_length(key[0]).cast("string"))
+
+
+def raw_deal_id() -> Column:
+    """The ``deal_id`` of a row whose key cells are to stay uncleaned."""
+    return deal_id([clean(name) for name in DEAL_KEY])
 
 
 def differing_cells(old: str, new: ColumnOrName, names: Sequence[str], cleaner: Rule) -> Column:

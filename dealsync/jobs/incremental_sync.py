@@ -41,7 +41,6 @@ def sync_increment(
         raise ValueError("the incremental sync goes by its mark and takes no dates")
 
     with target.exclusively(), audited_run(audit, PROCESS, PURPOSE) as run:
-        sheet = target.read()
         if options.reset_mark and not options.dry_run:
             mark.write(0)
         mark_used = 0 if options.reset_mark else mark.read()
@@ -54,7 +53,7 @@ def sync_increment(
         run.metrics.update(extraidos=extracted, deduplicados=0, noop=0)
         plan = None
         if extracted:
-            plan = compute_plan(rows, extracted, sheet, size, "id", ["id"])
+            plan = compute_plan(rows, target.rows_for(rows, extracted, size), size, "id", ["id"])
             plan.record_in(run)
             if not options.dry_run:
                 plan.write_to(target)

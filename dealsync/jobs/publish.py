@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.cells import cleaned
 from dealsync.jobs.sheet_sync import SyncPlan
+from dealsync.plans.sheet import HEADER_ROW
 from dealsync.plans.sheet_header import conform_sheet
 from dealsync.plans.sync import INSERT, UPDATE
-from dealsync.schema import DEAL_KEY, SHEET_COLUMNS, VISIBLE_NAMES
+from dealsync.schema import DEAL_KEY, INPUT_SCHEMAS, SHEET_COLUMNS, VISIBLE_NAMES, require_columns
+from dealsync.session import checkpoint, small_table
 from dealsync.storage.exports import read_csv, write_csv, write_json
 
 BATCH_ROWS = 2_000
 
+# Beyond any real position in a sheet.
+_UNPLACED = 1 << 62
+
 
 def export_sheet(sheet: DataFrame, path: str) -> None:
     """Write the cleaned sheet as CSV under the header that people see."""
@@ -19,16 +24,32 @@ def export_sheet(sheet: DataFrame, path: str) -> None:
     write_csv(rows.toDF("sheet_row", *VISIBLE_NAMES.values()), path)
 
 
-def import_sheet(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read such an export back under the internal names; its header is validated."""
     return conform_sheet(read_csv(spark, path))
 
 
+def read_edited_export(spark: SparkSession, path: str) -> DataFrame:
+    """An export that people have edited, as the grid of one sheet for ``merge_edits``.
+
+    Rows that they added without a position follow all others.
+    """
+    rows = read_csv(spark, path)
+    require_columns(rows, ["sheet_row"], "the export")
+    header = [name for name in rows.columns if name != "sheet_row"]
+    given = F.col("sheet_row").try_cast("bigint")
+    position = F.when(given > HEADER_ROW, given).otherwise(_UNPLACED + F.monotonically_increasing_id())
+    cells = F.array(*(f"`{name.replace('`', '``')}`" for name in header))
+    first = {"sheet_id": 1, "sheet_row": HEADER_ROW, "cells": header}
+    grid = small_table(spark, [first], INPUT_SCHEMAS["grid_rows"])
+    return checkpoint(grid.union(rows.select(F.lit(1), position, cells)))
+
+
 def write_batches(plan: SyncPlan, path: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Cut a plan into batches for a sink that takes only so many rows at a time.
 
-    Each batch is one line of JSON with its whole rows and their positions. ``delivery_no`` is the
-    order in which to send them, updates before inserts. Returns where each deal went.
+    Each batch is one line of JSON with its whole rows and their positions. They are stored in the
+    order of ``delivery_no``, updates before inserts. Returns where each deal went.
     """
     if batch_rows < 1:
         raise ValueError(f"a batch must hold at least one row, not {batch_rows}")
@@ -44,9 +65,13 @@ def write_batches(plan: SyncPlan, path: str, batch_rows: int = BATCH_ROWS) -> Da
         f"int({place} % {batch_rows} + 1) AS item_no",
         f"{by_action(update_batches, insert_batches)} AS n_batches",
     )
-    delivery_no = F.expr(f"batch_no + {by_action(0, update_batches)} AS delivery_no")
-    batches = items.groupBy(delivery_no, "sync_action", "batch_no", "n_batches").agg(
-        F.sort_array(F.collect_list(F.struct("item_no", "sheet_row", *SHEET_COLUMNS))).alias("rows")
+    rows = F.sort_array(F.collect_list(F.struct("item_no", "sheet_row", *SHEET_COLUMNS)))
+    batches = (
+        items.withColumn("delivery_no", F.expr(f"batch_no + {by_action(0, update_batches)}"))
+        .repartitionByRange("delivery_no")
+        .groupBy("delivery_no", "sync_action", "batch_no", "n_batches")
+        .agg(rows.alias("rows"))
+        .sortWithinPartitions("delivery_no")
     )
     write_json(batches, path)
     return items.select(*DEAL_KEY, "sync_action", "batch_no", "item_no", "n_batches")

@@ -152,12 +152,11 @@ def _plan_around_failures(
 def _plan(
     rows: DataFrame, sources: Sequence[BranchSource], target: SheetTarget
 ) -> tuple[dict[str, int], SyncPlan]:
-    sheet = target.read()
     by_source = rows.groupBy("source_db").count()
     counted, size = concurrently(rows.sparkSession, by_source.collect, target.size)
     extracted = {source.source_db: 0 for source in sources} | dict(counted)
-    n_rows = sum(extracted.values())
-    plan = compute_plan(rows, n_rows, sheet, size, branch_recency(), SYNC_ORDER, "source_db")
+    sheet = target.rows_for(rows, sum(extracted.values()), size)
+    plan = compute_plan(rows, sheet, size, branch_recency(), SYNC_ORDER, "source_db")
     return extracted, plan
 
 

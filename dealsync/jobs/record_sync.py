@@ -18,23 +18,24 @@ from dealsync.plans.records import deciding_records, plan_records, tidy_records
 from dealsync.plans.sync import INSERT, NOOP, UPDATE
 from dealsync.schema import INPUT_SCHEMAS
 from dealsync.session import checkpoint, concurrently, small_table
-from dealsync.storage.audit_store import AuditStore
+from dealsync.storage.audit_store import PRODUCTION, Audits, environment_name
 from dealsync.storage.recorder import RunRecorder, RunReport
 from dealsync.storage.store import Table, TableStore
 
-PRODUCTION = "PROD"
 PROCESS = "SYNC_PROSPECTOS"
 PURPOSE = "Keeps the state of generic records current"
-MAX_EXTRACTORS = 10_000
 
 Transformer = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """The records of one source: those rows of ``read()`` that carry its ``source_name``."""
+    """The records of one source: those rows of ``read()`` that carry its ``source_name``.
 
-    source_name: str
+    Without a name, it stands for one extractor per source that occurs in those rows.
+    """
+
+    source_name: str | None
     read: Callable[[], DataFrame]
 
 
@@ -78,32 +79,26 @@ class RecordSync:
 
 
 def table_extractors(records: DataFrame) -> list[Extractor]:
-    """One extractor for each source that has records in a table."""
-    names = records.select("source_name").distinct().take(MAX_EXTRACTORS + 1)
-    if len(names) > MAX_EXTRACTORS:
-        raise ValueError(f"the records name more than {MAX_EXTRACTORS} sources")
-
-    def read() -> DataFrame:
-        return records
-
-    return [Extractor(name, read) for (name,) in sorted(names)]
+    """The extractors of all sources that have records in a table, however many they are."""
+    return [Extractor(None, lambda: records)]
 
 
 def sync_records(
     extractors: Sequence[Extractor],
     loader: Loader,
-    audit: AuditStore,
-    environment: str,
+    audits: Audits,
+    environment: str | None = None,
     dry_run: bool = False,
     transformer: Transformer = tidy_records,
     process: str = PROCESS,
 ) -> RecordSync:
     """Apply each entity's last record to the state, and audit the plan of all records.
 
-    Outside the environment PROD every run is dry, whatever was asked for, and ends with a warning.
-    A failure is audited as ERROR and raised again.
+    Outside the environment PROD every run is dry, whatever was asked for, and goes to the test
+    audit. A dry run ends with a warning. A failure is audited as ERROR and raised again.
     """
-    is_dry = dry_run or environment != PRODUCTION
+    environment = environment_name(environment)
+    is_dry, audit = dry_run or environment != PRODUCTION, audits.of(environment)
     with loader.exclusively(), audited_run(audit, process, PURPOSE) as run:
         run.metrics.update(dict.fromkeys(MANDATORY_METRICS, 0))
         run.info(f"environment={environment}, dry run asked for={dry_run}, dry run={is_dry}")
@@ -127,17 +122,31 @@ def _extract(spark: SparkSession, extractors: Sequence[Extractor], run: RunRecor
     """The records of all extractors; those that share a reader share its scan."""
     names_by_reader = defaultdict(list)
     for extractor in extractors:
-        run.detail(f"[SOURCE_START] source={extractor.source_name}")
         names_by_reader[extractor.read].append(extractor.source_name)
-    records = reduce(
-        DataFrame.unionByName,
-        (read().where(F.col("source_name").isin(names)) for read, names in names_by_reader.items()),
-        small_table(spark, [], INPUT_SCHEMAS["prospect_records"]),
+    parts = (
+        read() if None in names else read().where(F.col("source_name").isin(names))
+        for read, names in names_by_reader.items()
+    )
+    nothing = small_table(spark, [], INPUT_SCHEMAS["prospect_records"])
+    records = reduce(DataFrame.unionByName, parts, nothing)
+
+    # A source that is asked for by name gets its lines also if it has no record.
+    named = ({"source_name": e.source_name, "n": 0} for e in extractors if e.source_name is not None)
+    counts = checkpoint(
+        records.select("source_name", F.lit(1).alias("n"))
+        .union(small_table(spark, named, "source_name string, n int"))
+        .groupBy("source_name")
+        .agg(F.sum("n").alias("n"))
+    )
+    numbered, (n_sources, n_records) = concurrently(
+        spark,
+        lambda: number_rows(counts, ["source_name"], "seq"),
+        counts.agg(F.count("*"), F.sum("n")).first,
     )
-    counts = Counter(dict(records.groupBy("source_name").count().collect()))
-    for name in (extractor.source_name for extractor in extractors):
-        run.detail(f"[SOURCE_SUMMARY] source={name} extraidos={counts[name]}")
-    run.set_metric("extraidos", counts.total())
+    for form in ("[SOURCE_START] source=%s", "[SOURCE_SUMMARY] source=%s extraidos=%d"):
+        line = F.format_string(form, "source_name", "n")
+        run.details(numbered.withColumn("line", line), n_sources)
+    run.set_metric("extraidos", n_records or 0)
     return records
 
 

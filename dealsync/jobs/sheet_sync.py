@@ -5,19 +5,29 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealsync.functions.cells import change_texts, cleaned, entity_key
-from dealsync.functions.dates import is_impossible_date
 from dealsync.functions.expressions import ColumnOrName
-from dealsync.operators.broadcasting import KEY_BYTES, fits_broadcast
 from dealsync.operators.numbering import number_rows
 from dealsync.plans.sheet import SheetSize
-from dealsync.plans.sync import INSERT, NOOP, SKIP, UPDATE, displayed, latest_per_deal, plan_sync
-from dealsync.schema import DATE_COLUMNS, DEAL_KEY, SHEET_COLUMNS, USER_COLUMNS
+from dealsync.plans.sync import (
+    DATE_WARNING_SCHEMA,
+    INSERT,
+    NOOP,
+    SKIP,
+    UPDATE,
+    bad_dates,
+    date_warnings,
+    displayed,
+    latest_per_deal,
+    plan_sync,
+)
+from dealsync.schema import DEAL_KEY, SHEET_COLUMNS, USER_COLUMNS
 from dealsync.session import checkpoint, concurrently
 from dealsync.storage.recorder import RunRecorder
+from dealsync.storage.store import Table
 from dealsync.storage.target import SheetTarget
 
 log = logging.getLogger(__name__)
@@ -25,6 +35,9 @@ log = logging.getLogger(__name__)
 PROCESS = "SYNC_OPERACIONES"
 PURPOSE = "Keeps the follow-up sheet in step with the branches"
 
+# The impossible dates that the last sync kept as text, stored beside the sheet.
+DATE_WARNINGS = Table("date_warnings", DATE_WARNING_SCHEMA)
+
 
 @dataclass(frozen=True)
 class SyncOptions:
@@ -48,6 +61,7 @@ class SyncPlan:
     changed: DataFrame
     counts: Counter[tuple[str, str]]
     sheet: SheetSize
+    date_warnings: DataFrame | None
 
     def count(self, *actions: str) -> int:
         """The number of keys with any of the actions."""
@@ -63,7 +77,9 @@ class SyncPlan:
     def write_to(self, target: SheetTarget) -> None:
         """Apply the plan, in one commit, to the sheet that it was computed against."""
         rows = self.sheet_rows().drop("seq", "sync_action")
-        target.write(rows, self.count(UPDATE, INSERT), self.sheet.grown_by(self.count(INSERT)))
+        size = self.sheet.grown_by(self.count(INSERT))
+        warnings = target.store.replace(DATE_WARNINGS, self.date_warnings)
+        target.write(rows, self.count(UPDATE, INSERT), size, warnings)
 
     def record_in(self, run: RunRecorder) -> None:
         """Tell the audit the counts, every new deal and every changed cell."""
@@ -77,28 +93,22 @@ class SyncPlan:
 
 def compute_plan(
     rows: DataFrame,
-    n_rows: int,
     sheet: DataFrame,
     size: SheetSize,
     recency: ColumnOrName,
     order: Sequence[str],
     origin: str | None = None,
 ) -> SyncPlan:
-    """Plan the sync of ``n_rows`` source rows into a sheet of the measured ``size``.
+    """Plan the sync of source rows into a sheet of ``size``, whose rows for them are in ``sheet``.
 
     ``recency`` picks each deal's winner, ``order`` arranges the changes, and ``origin`` names a
     column of few values by which the actions are counted.
     """
-    if 2 * n_rows < size.n_rows and fits_broadcast(rows.sparkSession, n_rows * KEY_BYTES):
-        # A small extract, as most are: the rest of the sheet is scanned but never shuffled.
-        wanted = F.broadcast(rows.select(_key_hash().alias("wanted")))
-        sheet = sheet.join(wanted, _key_hash() == wanted["wanted"], "left_semi")
-
     is_change = F.col("sync_action").isin(UPDATE, INSERT)
     plan = checkpoint(
         plan_sync(latest_per_deal(rows, recency), sheet)
         .withColumns(
-            {"cells": F.when(is_change, F.struct(*SHEET_COLUMNS)), "bad_dates": _impossible_dates()}
+            {"cells": F.when(is_change, F.struct(*SHEET_COLUMNS)), "bad_dates": bad_dates()}
         )
         .drop(*(name for name in SHEET_COLUMNS if name not in (*DEAL_KEY, *order)))
     )
@@ -116,15 +126,8 @@ def compute_plan(
     )
     _warn(tallies, size)
     counts = Counter({(row.origin, row.sync_action): row.n_keys for row in tallies})
-    return SyncPlan(plan.drop("cells", "bad_dates"), changed, counts, size)
-
-
-def _key_hash() -> Column:
-    return F.xxhash64(*cleaned(DEAL_KEY).values())
-
-
-def _impossible_dates() -> Column:
-    return F.filter(F.array(*cleaned(DATE_COLUMNS).values()), lambda text: is_impossible_date(text))
+    warnings = date_warnings(plan) if any(row.n_bad_dates for row in tallies) else None
+    return SyncPlan(plan.drop("cells", "bad_dates"), changed, counts, size, warnings)
 
 
 def _warn(tallies: Sequence[Row], size: SheetSize) -> None:
@@ -132,6 +135,6 @@ def _warn(tallies: Sequence[Row], size: SheetSize) -> None:
     if skipped := sum(row.n_rows for row in tallies if row.sync_action == SKIP):
         log.warning("skipped %d source rows without a deal number or branch", skipped)
     size.warn_of_hidden_rows()
-    if bad_dates := sum(row.n_bad_dates for row in tallies):
-        example = min(row.a_bad_date for row in tallies if row.a_bad_date)
-        log.warning("kept %d impossible dates as text, such as %s", bad_dates, example)
+    if n_bad_dates := sum(row.n_bad_dates for row in tallies):
+        name, value = min(row.a_bad_date for row in tallies if row.a_bad_date)
+        log.warning("kept %d impossible dates as text, such as %s in %s", n_bad_dates, value, name)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from dealsync.operators.skew import SLICE, HotKeys
 
 
-def with_previous(rows: DataFrame, hot: HotKeys, value: str, name: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, hot: HotKeys, value: str, name: str, then_by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``value`` from the key's preceding row, or null on its first row.
 
-    Neither the keys nor ``value`` may be null.
+    Neither the keys nor ``value`` may be null. The columns ``then_by`` break ties in the order.
     """
     sliced = hot.sliced(rows)
-    in_slice = Window.partitionBy(*hot.groups).orderBy(hot.order)
+    in_slice = Window.partitionBy(*hot.groups).orderBy(hot.order, *then_by)
     result = sliced.withColumn(name, F.lag(value).over(in_slice))
     if not hot:
         return result
@@ -26,7 +28,7 @@ def with_previous(rows: DataFrame, hot: HotKeys, value: str, name: str) -> DataF
     carried = (
         sliced.where(hot.is_hot)
         .groupBy(*hot.groups)
-        .agg(F.max_by(value, hot.order).alias("_last"))
+        .agg(F.max_by(value, F.struct(hot.order, *then_by)).alias("_last"))
         .select(*hot.groups, F.lag("_last").over(across_slices).alias("_carried"))
     )
     return result.join(carried, list(hot.groups), "left").select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dealsync.functions.expressions import ColumnOrName
+from dealsync.session import count_input_files
 
 
 def deal_out(rows: DataFrame, *by: ColumnOrName) -> DataFrame:
@@ -18,4 +19,4 @@ def across_cores(rows: DataFrame, row_id: str) -> DataFrame:
 
 
 def _has_few_files(rows: DataFrame) -> bool:
-    return 0 < len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    return 0 < count_input_files(rows) < rows.sparkSession.sparkContext.defaultParallelism

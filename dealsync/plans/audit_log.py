@@ -68,7 +68,7 @@ def entries(calls: DataFrame) -> DataFrame:
         F.try_element_at(constant(SECTION_OF_KIND, "map<string,string>"), kind)
     )
     return (
-        _tidied(calls.where(kind.isin(*SECTION_OF_KIND)))
+        tidied(calls.where(kind.isin(*SECTION_OF_KIND)))
         .select("call_id", "run_id", "kind", F.posexplode(items).alias("pos", "entry"))
         .withColumn("section", section)
         .selectExpr("call_id", "pos + 1 AS item_no", "run_id", "section", "entry")
@@ -175,7 +175,7 @@ def entity_history(calls: DataFrame) -> DataFrame:
     kinds = ("insert", "update", "delete")
     is_update = F.col("kind") == "update"
     touches = (
-        _tidied(calls.where(F.col("kind").isin(*kinds)))
+        tidied(calls.where(F.col("kind").isin(*kinds)))
         .select(
             "call_id",
             "run_id",
@@ -211,6 +211,7 @@ def daily_health(runs: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def _tidied(calls: DataFrame) -> DataFrame:
+def tidied(calls: DataFrame) -> DataFrame:
+    """The calls with a tidy ``body``, and the ``elements`` of their entries that aren't empty."""
     elements = F.array_remove(F.transform("entries", lambda element: tidy(element)), "")
     return calls.withColumns({"body": tidy("body"), "elements": F.coalesce(elements, texts([]))})

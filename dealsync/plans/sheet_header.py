@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import constant, texts
 from dealsync.functions.text import clean, has_content, tidy, unaccented
-from dealsync.plans.sheet import HEADER_ROW
 from dealsync.schema import SYNC_COLUMNS, USER_COLUMNS, VISIBLE_NAMES, SchemaError, require_columns
 from dealsync.session import small_table
 
+# What becomes of a header.
+CREATED, EXTENDED, KEPT, REFUSED = "CREATED", "EXTENDED", "KEPT", "REFUSED"
+
 # Folded names that older sheets use for a column instead of its present header.
 FORMER_NAMES = {
     "sucursal_origen": ("sucursal_origen", "sucursalorigen", "sucursal"),
@@ -83,14 +85,14 @@ def repair_headers(headers: DataFrame) -> DataFrame:
     is_blank, is_invalid = F.col("verdict") == "BLANK", F.col("verdict") == "INVALID"
     lacking = F.array_except(texts(VISIBLE_NAMES[name] for name in USER_COLUMNS), "cells")
     added = F.when(is_blank, texts(VISIBLE_NAMES.values())).when(is_invalid, texts([]))
-    outcome = F.when(is_blank, "CREATED").when(is_invalid, "REFUSED")
+    outcome = F.when(is_blank, CREATED).when(is_invalid, REFUSED)
     return (
         check_headers(headers)
         .withColumn("added", added.otherwise(lacking))
         .withColumns(
             {
                 "header": F.when(is_blank, F.col("added")).otherwise(F.concat("cells", "added")),
-                "outcome": outcome.when(F.size("added") > 0, "EXTENDED").otherwise("KEPT"),
+                "outcome": outcome.when(F.size("added") > 0, EXTENDED).otherwise(KEPT),
             }
         )
     )
@@ -137,18 +139,6 @@ def conform_sheet(sheet: DataFrame) -> DataFrame:
     )
 
 
-def sheet_from_grid(grid: DataFrame) -> DataFrame:
-    """A sheet from the rows that a spreadsheet delivers: ``sheet_row`` and ``cells``.
-
-    Row 1 is the header. Short rows are padded and long ones cut. Under a blank or missing header
-    the sheet counts as empty; a wrong header raises ``SchemaError``.
-    """
-    verdict = _verdict(grid.where(F.col("sheet_row") == HEADER_ROW))
-    cells = (f"coalesce(get(cells, {i}), '') AS {name}" for i, name in enumerate(VISIBLE_NAMES))
-    sheet = grid.where(F.col("sheet_row") > HEADER_ROW).selectExpr("sheet_row", *cells)
-    return sheet if verdict == "VALID" else sheet.limit(0)
-
-
 def _verdict(header: DataFrame) -> str:
     found = check_headers(header).first()
     if found and found.verdict == "INVALID":

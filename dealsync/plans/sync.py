@@ -14,11 +14,12 @@ from dealsync.functions.cells import (
     real_changes,
     sync_changes,
 )
+from dealsync.functions.dates import is_impossible_date
 from dealsync.functions.expressions import ColumnOrName, texts
 from dealsync.functions.text import clean
 from dealsync.operators.latest import keep_latest
 from dealsync.plans.sheet import has_notes, last_rows, with_full_keys
-from dealsync.schema import DEAL_KEY, SYNC_COLUMNS, USER_COLUMNS, require_columns
+from dealsync.schema import DATE_COLUMNS, DEAL_KEY, SYNC_COLUMNS, USER_COLUMNS, require_columns
 from dealsync.sources.branches import BranchSource, DateRange
 
 INSERT, UPDATE, NOOP = "INSERT", "UPDATE", "NOOP"
@@ -29,21 +30,26 @@ SKIP = "SKIP"
 # Branch deals are appended, delivered and audited in this order; the date is the raw text.
 SYNC_ORDER = ("fechaprereserva", *DEAL_KEY)
 
+DATE_WARNING_SCHEMA = "column_name string, bad_value string, n_deals bigint"
+
 
 def branch_recency() -> Column:
     """Orders the versions of a branch deal: by raw date, an undated one last, then by arrival."""
     return F.struct(F.isnull("fechaprereserva").alias("undated"), "fechaprereserva", "arrival_no")
 
 
-def latest_per_deal(rows: DataFrame, recency: ColumnOrName) -> DataFrame:
+def latest_per_deal(
+    rows: DataFrame, recency: ColumnOrName, within: Sequence[str] = ()
+) -> DataFrame:
     """The newest row for each cleaned key, full or not, with its ``deal`` id and ``n_versions``.
 
     Keys are cleaned first, so a padded number can't pass for a second deal. Grouping by one id
-    keeps the result partitioned like ``stored_rows``, also where the branch is a constant.
+    keeps the result partitioned like ``stored_rows``, also where the branch is a constant. Rows
+    that differ in the columns ``within`` belong to separate syncs.
     """
     require_columns(rows, DEAL_KEY, "the extract")
     keyed = rows.withColumns(cleaned(DEAL_KEY)).withColumn("deal", deal_id())
-    return keep_latest(keyed, ["deal"], recency, "n_versions")
+    return keep_latest(keyed, [*within, "deal"], recency, "n_versions")
 
 
 def sync_cells() -> Column:
@@ -51,15 +57,15 @@ def sync_cells() -> Column:
     return F.expr(f"array({', '.join(SYNC_COLUMNS)})")
 
 
-def stored_rows(sheet: DataFrame) -> DataFrame:
-    """Per ``deal`` of the sheet: ``sheet_row``, the user cells and the sync cells ``stored``."""
-    rows = latest_per_deal(sheet, "sheet_row").where(has_full_key())
-    stored = rows.select("deal", "sheet_row", *USER_COLUMNS, sync_cells().alias("stored"))
+def stored_rows(sheet: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The last row of each ``deal`` of the sheet, with its sync cells as the array ``stored``."""
+    rows = latest_per_deal(sheet, "sheet_row", within).where(has_full_key())
+    stored = rows.withColumn("stored", sync_cells()).drop("n_versions", *SYNC_COLUMNS)
     # The rows come out sorted by deal, so merging them is cheaper than any broadcast.
     return stored.hint("merge")
 
 
-def plan_sync(winners: DataFrame, sheet: DataFrame) -> DataFrame:
+def plan_sync(winners: DataFrame, sheet: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``sync_action`` and ``changes`` to each winner, and its position and user cells if any.
 
     Both sides arrive partitioned by deal, so the one join adds no shuffle. Deals that only the
@@ -72,7 +78,7 @@ def plan_sync(winners: DataFrame, sheet: DataFrame) -> DataFrame:
         .otherwise(NOOP)
     )
     return (
-        winners.join(stored_rows(sheet), "deal", "left")
+        winners.join(stored_rows(sheet, within), [*within, "deal"], "left")
         .withColumn("changes", F.coalesce(sync_changes("stored", sync_cells()), F.array()))
         .withColumn("sync_action", action)
         .drop("deal", "stored")
@@ -84,6 +90,21 @@ def displayed(rows: DataFrame) -> DataFrame:
     return rows.withColumns(cleaned(SYNC_COLUMNS, DISPLAY_RULES))
 
 
+def bad_dates() -> Column:
+    """The ``column_name`` and ``bad_value`` of each date of a deal that looks right but isn't."""
+    cells = (
+        F.struct(F.lit(name).alias("column_name"), value.alias("bad_value"))
+        for name, value in cleaned(DATE_COLUMNS).items()
+    )
+    return F.filter(F.array(*cells), lambda cell: is_impossible_date(cell.bad_value) & has_full_key())
+
+
+def date_warnings(plan: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One warning per column and value in a plan's ``bad_dates``, with the deals that have it."""
+    cells = plan.select(*within, F.inline("bad_dates"))
+    return cells.groupBy(cells.columns).agg(F.count("*").alias("n_deals"))
+
+
 def field_changes(plan: DataFrame) -> DataFrame:
     """One row per cell that a plan changes."""
     # The outer form keeps Spark from deriving a filter that would compare all cells again.

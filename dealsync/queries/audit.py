@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from dealsync.operators.skew import HotKeys
 from dealsync.operators.spreading import across_cores
 from dealsync.plans import audit_detail, audit_log
+from dealsync.plans.field_history import field_history
 from dealsync.queries import inputs
-from dealsync.session import checkpoint
+from dealsync.session import checkpoint, new_work_folder
 from dealsync.sources.tables import read_table
 
 
@@ -73,6 +74,13 @@ def entity_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_log.entity_history(_spread_calls(spark, data_dir))
 
 
+def audit_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every recorded change of a field, linked to the one before, and return that table."""
+    history, path = field_history(_spread_calls(spark, data_dir)), new_work_folder(spark, "fields")
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def process_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each process fared, day by day."""
     return audit_log.daily_health(_runs(spark, data_dir), _calls(spark, data_dir))

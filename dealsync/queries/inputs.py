@@ -8,7 +8,7 @@ from dealsync.session import concurrently, new_work_folder
 from dealsync.sources import branches
 from dealsync.sources.branches import BranchSource, DateRange, ViewReader
 from dealsync.sources.tables import read_as_stored, read_table
-from dealsync.storage.audit_store import AuditStore
+from dealsync.storage.audit_store import Audits, AuditStore
 from dealsync.storage.store import TableStore
 from dealsync.storage.target import SheetTarget
 
@@ -63,5 +63,9 @@ def new_audit(spark: SparkSession, registry: DataFrame | None = None) -> AuditSt
     return AuditStore(spark, new_work_folder(spark, "audit"), registry)
 
 
+def new_audits(spark: SparkSession) -> Audits:
+    return Audits(spark, new_work_folder(spark, "audit"))
+
+
 def new_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, new_work_folder(spark, "stream"))

@@ -1,19 +1,22 @@
 """The generic record sync, run on prospects."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealsync.jobs.record_sync import (
-    PRODUCTION,
-    RecordSync,
-    StoredState,
-    sync_records,
-    table_extractors,
-)
+from dealsync.jobs.record_sync import RecordSync, StoredState, sync_records, table_extractors
 from dealsync.operators.spreading import across_cores
 from dealsync.plans.records import plan_records, state_with_actions, tidy_records
 from dealsync.queries import inputs
-from dealsync.session import new_work_folder, small_table
+from dealsync.session import concurrently, new_work_folder, small_table
 from dealsync.sources.tables import read_table
+from dealsync.storage.audit_store import PRODUCTION, TEST
+
+# How a job goes live, as an environment and a wish for a dry run: a rehearsal, a preview in
+# production, the real run, and a rehearsal against the new state.
+ROLLOUT = ((None, False), (" prod ", True), ("PROD", False), ("qa", False))
 
 
 def record_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def record_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job outside production, where it is always dry, and return its metrics."""
-    _, done = _sync(spark, data_dir, "TEST")
+    _, done = _sync(spark, data_dir, TEST)
     rows = (
         {"metric": name, "metric_value": value, "run_state": done.report.state}
         for name, value in done.metrics.items()
@@ -43,12 +46,52 @@ def record_sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "metric string, metric_value bigint, run_state string")
 
 
+def audit_by_environment(
+    spark: SparkSession, data_dir: str, runs: Sequence[tuple[str | None, bool]] = ROLLOUT
+) -> DataFrame:
+    """Take the job live step by step on one copy of the state, and read each run from its audit.
+
+    Each row also says how many runs the two audits held afterwards, and how many entities the state.
+    """
+    extractors = table_extractors(_records(spark, data_dir))
+    state, audits = _state_copy(spark, data_dir), inputs.new_audits(spark)
+    metrics = [
+        F.regexp_extract("resumen", f"{name}=([0-9]+)", 1).cast("bigint").alias(name)
+        for name in ("extraidos", "inserts", "updates", "noop")
+    ]
+    rows = []
+    for run_no, (environment, dry_run) in enumerate(runs, 1):
+        sync_records(extractors, state, audits, environment, dry_run)
+        audit = audits.of(environment)
+        stored = {
+            "prod_runs": audits.production.runs(),
+            "test_runs": audits.test.runs(),
+            "state_rows": state.load(),
+        }
+        sizes = concurrently(spark, *(table.count for table in stored.values()))
+        latest = audit.runs().orderBy(F.desc("id_ejecucion")).limit(1)
+        rows.append(
+            latest.select(
+                F.lit(run_no).alias("run_no"),
+                F.lit(PRODUCTION if audit is audits.production else TEST).alias("audit_env"),
+                "estado",
+                *metrics,
+                *(F.lit(size).cast("bigint").alias(name) for name, size in zip(stored, sizes)),
+            )
+        )
+    return reduce(DataFrame.union, rows)
+
+
+def _state_copy(spark: SparkSession, data_dir: str) -> StoredState:
+    origin = read_table(spark, data_dir, "prospect_state")
+    return StoredState(spark, new_work_folder(spark, "state"), origin)
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(read_table(spark, data_dir, "prospect_records"), "record_no")
 
 
 def _sync(spark: SparkSession, data_dir: str, environment: str) -> tuple[StoredState, RecordSync]:
     extractors = table_extractors(_records(spark, data_dir))
-    origin = read_table(spark, data_dir, "prospect_state")
-    state = StoredState(spark, new_work_folder(spark, "state"), origin)
-    return state, sync_records(extractors, state, inputs.new_audit(spark), environment)
+    state = _state_copy(spark, data_dir)
+    return state, sync_records(extractors, state, inputs.new_audits(spark), environment)

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsync.functions.cells import COMPARISON_RULES, cleaned
-from dealsync.jobs.publish import export_sheet, import_sheet
+from dealsync.jobs.publish import export_sheet, read_export
 from dealsync.models.sale_outcome import predict_sales
 from dealsync.operators.spreading import across_cores
 from dealsync.plans import sheet, sheet_header
@@ -55,7 +55,7 @@ def visible_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_folder(spark, "export")
     export_sheet(across_cores(inputs.sheet(spark, data_dir), "sheet_row"), path)
     names = (re.sub("[^a-z]+", "_", sheet_header.plain_name(n)) for n in VISIBLE_NAMES.values())
-    return import_sheet(spark, path).toDF("sheet_row", *names)
+    return read_export(spark, path).toDF("sheet_row", *names)
 
 
 def sheet_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

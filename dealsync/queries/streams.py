@@ -28,7 +28,7 @@ def stream_branch_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.new_store(spark)
     rows = stream_table(spark, data_dir, "branch_operations")
     sync.track_branch_rows(rows, inputs.catalog(spark, data_dir), store).awaitTermination()
-    return store.read(sync.LATEST_DEALS).drop("recency")
+    return store.read(sync.LATEST_DEALS).drop("deal", "recency")
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

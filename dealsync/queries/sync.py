@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.cells import entity_key, has_full_key
 from dealsync.jobs import publish
+from dealsync.jobs.grid_sync import GridTargets, sync_grids
 from dealsync.jobs.incremental_sync import sync_increment
 from dealsync.jobs.range_sync import RangeSync, daily_schedule, outcome_by_run, sync_range
+from dealsync.jobs.sheet_edits import merge_edits
 from dealsync.jobs.sheet_sync import SyncOptions, compute_plan
 from dealsync.plans import estimates, sync
+from dealsync.plans.grids import load_sheets
 from dealsync.plans.sheet import measure
 from dealsync.queries import inputs
 from dealsync.queries.inputs import SEASON
 from dealsync.schema import DEAL_KEY
-from dealsync.session import concurrently, new_work_folder
+from dealsync.session import new_work_folder
 from dealsync.sources.branches import DateRange, extract
+from dealsync.sources.tables import read_table
 from dealsync.storage.target import HighWaterMark, SheetTarget
 
 ALL_TIME = DateRange("20000101", "20991231")
@@ -69,12 +73,26 @@ def scheduled_sync(
 
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first incremental sync of the staging table, and return the sheet that it stores."""
-    target = inputs.sheet_copy(spark, data_dir)
-    mark = HighWaterMark(spark, new_work_folder(spark, "mark"))
-    sync_increment(inputs.staging(spark, data_dir), target, mark, inputs.new_audit(spark))
+    return _synced_staging(spark, data_dir).read()
+
+
+def sheet_edits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run that sync, merge in the copies that people edited meanwhile, and return the sheet."""
+    target = _synced_staging(spark, data_dir)
+    merge_edits(read_table(spark, data_dir, "grid_rows"), target)
     return target.read()
 
 
+def sheet_grid_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the branches into a copy of the sheets that are raw grids, and return those grids."""
+    sheets = load_sheets(read_table(spark, data_dir, "grid_sheets"))
+    grids = read_table(spark, data_dir, "grid_rows")
+    targets = GridTargets(spark, new_work_folder(spark, "grids"), grids)
+    audit = inputs.new_audits(spark).production
+    sync_grids(sheets, inputs.branch_rows(spark, data_dir), targets, audit)
+    return targets.last_synced()
+
+
 def write_batches(
     spark: SparkSession,
     data_dir: str,
@@ -83,8 +101,7 @@ def write_batches(
 ) -> DataFrame:
     """Write the sync's changes as bounded batches, and return each deal's place in them."""
     rows, sheet = inputs.branch_rows(spark, data_dir, dates), inputs.sheet(spark, data_dir)
-    n_rows, size = concurrently(spark, rows.count, lambda: measure(sheet))
-    plan = compute_plan(rows, n_rows, sheet, size, sync.branch_recency(), sync.SYNC_ORDER)
+    plan = compute_plan(rows, sheet, measure(sheet), sync.branch_recency(), sync.SYNC_ORDER)
     return publish.write_batches(plan, new_work_folder(spark, "batches"), batch_rows)
 
 
@@ -134,7 +151,14 @@ def _sync(
 ) -> RangeSync:
     sources, read_views = inputs.branch_views(spark, data_dir)
     options = SyncOptions(dates.start, dates.end, dry_run=dry_run)
-    return sync_range(sources, read_views, target, inputs.new_audit(spark), options)
+    return sync_range(sources, read_views, target, inputs.new_audits(spark).production, options)
+
+
+def _synced_staging(spark: SparkSession, data_dir: str) -> SheetTarget:
+    target = inputs.sheet_copy(spark, data_dir)
+    mark = HighWaterMark(spark, new_work_folder(spark, "mark"))
+    sync_increment(inputs.staging(spark, data_dir), target, mark, inputs.new_audits(spark).test)
+    return target
 
 
 def _winners(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:

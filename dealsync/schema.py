@@ -121,6 +121,8 @@ INPUT_SCHEMAS = {
     "branch_operations": f"source_db string, {VIEW_SCHEMA}",
     "target_sheet": SHEET_SCHEMA,
     "sheet_headers": "read_id bigint, cells array<string>",
+    "grid_sheets": "sheet_id bigint, start_date string, end_date string",
+    "grid_rows": "sheet_id bigint, sheet_row bigint, cells array<string>",
     "staging_operations": STAGING_SCHEMA,
     "legacy_files": "file_name string, folder string, modified_at timestamp, content binary",
     "workbook_rows": "file_name string, row_no bigint, cells array<string>",

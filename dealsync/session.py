@@ -67,7 +67,20 @@ def stable(rows: DataFrame) -> DataFrame:
     A scan of files is, since Spark lists them once. Anything else, such as a live database, is read
     once into a checkpoint.
     """
-    return rows if rows.inputFiles() else checkpoint(rows)
+    return rows if count_input_files(rows) else checkpoint(rows)
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that ``rows`` are read from. The names stay in the JVM."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(rows._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import ColumnOrName, let, texts
 from dealsync.operators.spreading import deal_out
-from dealsync.session import small_table
+from dealsync.session import input_files, small_table
 from dealsync.storage.folders import Folder
 
+EXPORT_SUFFIXES = (".csv", ".txt")
+
 # In order of preference when they are equally frequent.
 SEPARATORS = (",", ";", "\t", "|")
 
@@ -35,17 +37,20 @@ _RECORD = rf'(?:[^"\r\n]+|(?<![^;\r\n]){_QUOTED}|")++'
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as rows."""
+    """The files of a folder as rows. Exports that Spark would pass over as hidden are an error."""
+    folder = Folder(spark, path)
+    if hidden := folder.names(f"[_.]*{{{','.join(EXPORT_SUFFIXES)}}}"):
+        raise ValueError(f"Spark skips names that start with _ or a dot; rename {', '.join(hidden)}")
     scan = spark.read.format("binaryFile").load(path)
     files = _as_files(scan)
-    if files.count() == len(scan.inputFiles()):
-        return files
     # Spark's scan leaves out empty files, but an empty export belongs in the report.
-    empty = (
-        {"file_name": name, "modified_at": int(changed_at), "content": ""}
-        for name, changed_at in Folder(spark, path).empty_files().items()
-    )
-    return files.union(small_table(spark, empty, files.schema.toDDL()))
+    name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+    unread = input_files(scan).select(name.alias("file_name")).join(files, "file_name", "left_anti")
+    empty = [
+        {"file_name": name, "modified_at": int(folder.changed_at(name) or 0), "content": ""}
+        for (name,) in unread.collect()
+    ]
+    return files.union(small_table(spark, empty, files.schema.toDDL())) if empty else files
 
 
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -10,15 +10,13 @@ from dealsync.operators.spreading import deal_out
 from dealsync.schema import LEGACY_COLUMNS
 from dealsync.sources import delimited
 
-EXPORT_SUFFIXES = (".csv", ".txt")
-
 # The header of a consolidated history.
 HISTORY_HEADER = tuple(name.capitalize() for name in LEGACY_COLUMNS)
 
 
 def only_exports(files: DataFrame) -> DataFrame:
     """The files that are delimited exports by their ending."""
-    return files.where(F.right("file_name", F.lit(4)).isin(*EXPORT_SUFFIXES))
+    return files.where(F.right("file_name", F.lit(4)).isin(*delimited.EXPORT_SUFFIXES))
 
 
 def in_export_order(exports: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealsync.functions.expressions import constant, let, texts
+from dealsync.functions.expressions import constant, texts
 from dealsync.operators.spreading import deal_out
 from dealsync.sources import delimited
 from dealsync.sources.legacy_files import HISTORY_HEADER
@@ -32,17 +32,19 @@ def read_attempts(files: DataFrame) -> DataFrame:
 
     An attempt works if the bytes fit the encoding, the header has the deal number, and no line is
     wider than the header or the strategy skips such lines. If none works, the choices are null.
-    A file is parsed once per promising separator, not once per attempt.
+    A file is parsed once per promising separator, not once per attempt, and its lines are split
+    into cells by many tasks.
     """
     content = F.col("content")
-    separators = texts(delimited.SEPARATORS)
-    trials = F.map_from_arrays(separators, F.transform(separators, _trial))
-    return (
+    decoded = (
         deal_out(files, "file_name")
         .withColumn("encoding", _first_fitting_encoding(content))
         .withColumn("text", delimited.decoded(content, F.col("encoding")))
-        .withColumn("sniffed", delimited.sniffed_separator("text"))
-        .withColumn("won", let(trials, _first_success))
+    )
+    return (
+        decoded.select("file_name", "encoding", delimited.sniffed_separator("text").alias("sniffed"))
+        .join(_trials(decoded), "file_name", "left")
+        .withColumn("won", _first_success(F.col("trials")))
         .selectExpr(
             "file_name",
             "won IS NOT NULL AS readable",
@@ -64,19 +66,31 @@ def _first_fitting_encoding(content: Column) -> Column:
     )
 
 
-def _trial(separator: Column) -> Column:
-    """The ``lines`` and ``bad_lines`` under a separator; null if it yields no usable header."""
+def _trials(decoded: DataFrame) -> DataFrame:
+    """Per file, a map from each separator with a usable header to its ``lines`` and ``bad_lines``."""
 
-    def counts(widths: Column) -> Column:
-        too_wide = F.filter(widths, lambda width: width > F.get(widths, 0))
-        return F.struct((F.size(widths) - 1).alias("lines"), F.size(too_wide).alias("bad_lines"))
+    def with_header(separator: Column) -> Column:
+        header = delimited.split_cells(delimited.first_record("text", separator), separator)
+        return F.struct(separator.alias("separator"), header.alias("header"))
 
-    header = delimited.split_cells(delimited.first_record("text", separator), separator)
-    widths = F.transform(
-        delimited.split_records("text", separator),
-        lambda record: F.size(delimited.split_cells(record, separator)),
+    def records(trial: Column) -> Column:
+        found = delimited.split_records("text", trial.separator).alias("records")
+        return F.struct(trial.separator.alias("separator"), F.size(trial.header).alias("width"), found)
+
+    tried = F.transform(texts(delimited.SEPARATORS), with_header)
+    usable = F.filter(tried, lambda trial: F.array_contains(trial.header, HISTORY_HEADER[0]))
+    lines = decoded.select("file_name", F.inline(F.transform(usable, records))).select(
+        "file_name", "separator", "width", F.posexplode_outer("records").alias("row_no", "record")
+    )
+    is_too_wide = F.size(delimited.split_cells(F.col("record"), F.col("separator"))) > F.col("width")
+    counts = F.struct((F.count("*") - 1).alias("lines"), F.count_if(is_too_wide).alias("bad_lines"))
+    return (
+        delimited.in_runs(lines)
+        .groupBy("file_name", "separator")
+        .agg(counts.alias("counts"))
+        .groupBy("file_name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("separator", "counts"))).alias("trials"))
     )
-    return F.when(F.array_contains(header, HISTORY_HEADER[0]), let(widths, counts))
 
 
 def _first_success(trials: Column) -> Column:

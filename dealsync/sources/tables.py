@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealsync.schema import INPUT_SCHEMAS, require_columns
 
+BYTES_PER_BATCH = 64 << 30
+
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever columns it has, for jobs that adapt to them."""
@@ -25,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A table's files as a stream with the declared schema, in batches of bounded size."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])

@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 # Many jobs share the audit tables, so a writer waits for its turn.
 WAIT_SECONDS = 3600.0
 
+PRODUCTION, TEST = "PROD", "TEST"
+
 _PROCESSES = Table("procesos", INPUT_SCHEMAS["audit_processes"])
 _RUNS = Table(
     "ejecucion",
@@ -145,7 +147,7 @@ class AuditStore:
         return execution_id
 
     def compact(self) -> None:
-        """Merge the small folders that runs leave behind; worth doing every few hundred runs."""
+        """Write each table as one folder. Small folders are also merged as runs are stored."""
         for table in (self._processes, _RUNS, _BLOCKS, _UNRESOLVED):
             self._store.compact(table)
 
@@ -189,3 +191,20 @@ class AuditStore:
             "estado",
         )
         return self._store.append(_RUNS, rows)
+
+
+class Audits:
+    """Two audits apart, so that rehearsals never show up among the production runs."""
+
+    def __init__(self, spark: SparkSession, path: str, registry: DataFrame | None = None) -> None:
+        self.production = AuditStore(spark, path, registry)
+        self.test = AuditStore(spark, f"{path.rstrip('/')}-test", registry)
+
+    def of(self, environment: str | None) -> AuditStore:
+        """The audit for runs in an environment."""
+        return self.production if environment_name(environment) == PRODUCTION else self.test
+
+
+def environment_name(environment: str | None) -> str:
+    """An environment's name without padding and in capitals; none is TEST."""
+    return (environment or "").strip().upper() or TEST

@@ -1,6 +1,7 @@
 """Marker files on whatever file system Spark writes to."""
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -9,24 +10,43 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = self._java("fs.Path")
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._root, name))
 
-    def names(self) -> list[str]:
-        """The names in the folder, sorted; none if the folder is missing."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
-
-    def empty_files(self) -> dict[str, float]:
-        """The files without content, each with the epoch second at which it last changed."""
-        return {
-            entry.getPath().getName(): entry.getModificationTime() / 1000
-            for entry in self._entries()
-            if entry.getLen() == 0 and entry.isFile()
-        }
+    def names(self, pattern: str | None = None) -> list[str]:
+        """The names in the folder, or those that match a glob, sorted; none if it is missing."""
+        if not self._files.exists(self._root):
+            return []
+        if pattern:
+            entries = self._files.listStatus(self._root, self._java("fs.GlobFilter")(pattern))
+        else:
+            entries = self._files.listStatus(self._root)
+        # The listing crosses from the JVM as one text, not with a call for each entry.
+        paths = self._java("fs.FileUtil").stat2Paths(entries)
+        listing = self._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._new_path(self._root, name)).getLength()
+
+    def changed_at(self, name: str) -> float | None:
+        """The epoch second at which a file last changed; none if it is gone."""
+        try:
+            status = self._files.getFileStatus(self._new_path(self._root, name))
+        except Py4JJavaError:
+            if self.has(name):
+                raise
+            return None
+        return status.getModificationTime() / 1000
+
+    def set_changed_at(self, name: str, epoch_second: int) -> None:
+        self._files.setTimes(self._new_path(self._root, name), epoch_second * 1000, -1)
 
     def touch(self, name: str) -> None:
         """Write an empty file."""
@@ -35,5 +55,5 @@ class Folder:
     def remove_file(self, name: str) -> None:
         self._files.delete(self._new_path(self._root, name), False)
 
-    def _entries(self) -> list[JavaObject]:
-        return list(self._files.listStatus(self._root)) if self._files.exists(self._root) else []
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")

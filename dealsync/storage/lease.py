@@ -50,9 +50,9 @@ def lease(
 
 def _claim(folder: Folder, mine: str, lease_seconds: float) -> bool:
     folder.touch(mine)
-    others = folder.empty_files()
-    now = others.pop(mine)
-    if all(now - renewed_at > lease_seconds for renewed_at in others.values()):
+    now = folder.changed_at(mine)
+    renewals = (folder.changed_at(name) or 0 for name in folder.names() if name != mine)
+    if all(now - renewed_at > lease_seconds for renewed_at in renewals):
         return True
     folder.remove_file(mine)
     return False

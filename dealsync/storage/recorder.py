@@ -85,6 +85,10 @@ class RunRecorder:
         """A line of its own, by custom opening with a tag in square brackets."""
         self._messages.append(("detail", line))
 
+    def details(self, lines: DataFrame, count: int) -> None:
+        """Any number of such lines, as rows of ``seq`` and ``line``."""
+        self._add_entities(lines, count, "detail", body="line", entries="array()")
+
     def warning(self, message: str) -> None:
         self._messages.append(("warning", message))
         self._counts["warnings"] += 1
@@ -166,7 +170,8 @@ class RunRecorder:
         if not count:
             return
         first_id = (len(self._entities) + 1) * _IDS_PER_FRAME
-        self._counts[f"{kind}s"] += count
+        if f"{kind}s" in self._counts:
+            self._counts[f"{kind}s"] += count
         self._call_ids.append(range(first_id, first_id + count))
         self._entities.append(
             rows.selectExpr(

@@ -2,7 +2,11 @@
 
 Every write goes to a new numbered folder of its table, and counts only once the marker of its
 commit exists. A job that dies half-way leaves the tables as they were, several tables can change
-together, and nothing is ever overwritten or deleted. An upsert writes only the rows that change.
+together, and nothing is ever overwritten or deleted.
+
+A write costs what it changes. When a table has too many folders, a write takes in the newest and
+those before it that aren't much larger, so the bulk is rewritten only after the changes have grown
+to half its size.
 """
 
 import re
@@ -11,37 +15,48 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.operators.broadcasting import KEY_BYTES, fits_broadcast
 from dealsync.operators.latest import keep_latest
-from dealsync.operators.spreading import across_cores
 from dealsync.session import concurrently, small_table
 from dealsync.storage.folders import Folder
 from dealsync.storage.lease import lease
 
-# Readers merge at most this many upserts; the next one writes the table whole again.
-MAX_PENDING_UPSERTS = 8
+# A reader never needs more folders than this.
+MAX_LIVE_FOLDERS = 9
+
+# A lookup tells the scan in which ranges, of at most so many, its values lie.
+_LOOKUP_RANGES = 16
 
-_WHOLE, _ADDED = "whole", "added"
+_WHOLE, _ADDED, _SINCE = "whole", "added", "since"
 
-# A write's folder is named <number>.<mode>.<label>.<commit id>.
-_WRITE_FOLDER = re.compile(rf"([0-9]+)\.({_WHOLE}|{_ADDED})\.(.+)\.([0-9a-f]+)")
+# A write's folder is named <number>.<mode>.<label>.<commit id>. The mode says which earlier writes
+# it stands for: all, none, or those since a number.
+_WRITE_FOLDER = re.compile(rf"([0-9]+)\.(?:({_WHOLE})|{_ADDED}|{_SINCE}([0-9]+))\.(.+)\.([0-9a-f]+)")
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. One with a ``key`` takes upserts, one without takes appends.
 
-    ``origin`` is the table until its first write, which copies it. It is never changed.
+    ``origin`` is the table until its first write, which copies it. It is never changed. A table
+    with a key is stored in the order of that, or of ``sorted_by``, whose value a key never changes.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     origin: DataFrame | None = None
+    sorted_by: str | None = None
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        return (self.sorted_by, *self.key) if self.sorted_by else self.key
 
 
 @dataclass(frozen=True)
@@ -53,6 +68,15 @@ class Write:
     rows: DataFrame
 
 
+class _Written(NamedTuple):
+    """A write's folder, which stands for the writes from number ``since`` up to its own."""
+
+    name: str
+    number: int
+    since: int
+    marker: str
+
+
 class TableStore:
     """The tables under one folder."""
 
@@ -69,50 +93,61 @@ class TableStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table as committed now; later commits don't affect the returned frame."""
-        whole, added = self._live_folders(table)
-        if whole:
-            base = self._scan(table, whole)
-        else:
-            base = self._empty(table) if table.origin is None else table.origin
-        if not added:
-            return base
-        if not table.key:
-            return self._scan(table, whole + added)
-        upserts = [self._scan(table, [name]) for name in added]
-        return _overlay(base, _newest(upserts, table.key), table.key)
+        if live := self._live(table):
+            return _united([self._scan(table, written) for written in live], table.key)
+        return self._empty(table) if table.origin is None else table.origin
+
+    def look_up(self, table: Table, values: DataFrame, n_values: int | None = None) -> DataFrame:
+        """At least the rows that have one of the ``values`` in the column that leads the order.
+
+        Few values are pushed into the scan as ranges and then broadcast, so that the rest of the
+        table is never shuffled and mostly not read. For many, this is the whole table.
+        """
+        live = self._live(table)
+        if not live and table.origin is None:
+            return self._empty(table)
+        n_values = values.count() if n_values is None else n_values
+        if not fits_broadcast(self.spark, n_values * KEY_BYTES):
+            return self.read(table)
+
+        column, values = F.col(table.order[0]), values.toDF("wanted")
+        layers = [table.origin]
+        if live:
+            is_near = _in_ranges(column, values, n_values)
+            layers = [self._scan(table, written).where(is_near) for written in live]
+        hashes = F.broadcast(values.select(F.xxhash64("wanted").alias("wanted")))
+        is_wanted = F.xxhash64(column) == F.col("wanted")
+        return _united([layer.join(hashes, is_wanted, "left_semi") for layer in layers], table.key)
 
     def replace(self, table: Table, rows: DataFrame | None = None) -> Write:
         """Make ``rows`` the table's whole content; without rows, empty it."""
-        return Write(table, _WHOLE, self._empty(table) if rows is None else rows)
+        return Write(table, _WHOLE, self._empty(table) if rows is None else _ranged(rows, table))
 
     def append(self, table: Table, rows: DataFrame) -> Write:
         """Add ``rows`` to a table without a key."""
-        if table.origin is not None and not self.holds(table):
-            return self.replace(table, table.origin.unionByName(rows))
-        return Write(table, _ADDED, rows)
+        mode, taken_in = self._taken_in(table)
+        return Write(table, mode, rows if taken_in is None else taken_in.unionByName(rows))
 
     def upsert(self, table: Table, rows: DataFrame, n_rows: int | None = None) -> Write:
         """Add ``rows``, one per key, in place of the stored rows with their keys.
 
-        A table keyed by one number may pass the count ``n_rows``. Few keys are then merged without
-        a shuffle, and many are merged now, so that not every later read has to shuffle the table.
+        A table keyed by numbers may pass the count ``n_rows``, so that few keys can be broadcast.
         """
+        mode, taken_in = self._taken_in(table)
+        if taken_in is None:
+            return Write(table, mode, rows) if self.holds(table) else self.replace(table, rows)
         is_few = n_rows is not None and fits_broadcast(self.spark, n_rows * KEY_BYTES)
-        whole, added = self._live_folders(table)
-        if whole and len(added) < MAX_PENDING_UPSERTS and (is_few or n_rows is None):
-            return Write(table, _ADDED, rows)
-        current = across_cores(self.read(table), table.key[0])
-        return self.replace(table, _overlay(current, rows, table.key, is_few))
+        return Write(table, mode, _overlay(_ranged(taken_in, table), rows, table.key, is_few))
 
     def commit(self, *writes: Write, label: str = "job") -> None:
         """Carry out all the writes, at most one per table, or none of them."""
         commit_id = uuid.uuid4().hex[:12]
 
         def save(write: Write) -> None:
-            earlier = self._writes(write.table)
-            number = int(earlier[-1][1]) + 1 if earlier else 1
-            name = f"{number:09d}.{write.mode}.{label}.{commit_id}"
-            write.rows.write.parquet(f"{self.path}/{write.table.name}/{name}")
+            table, earlier = write.table, self._written(write.table)
+            name = f"{earlier[-1].number + 1 if earlier else 1:09d}.{write.mode}.{label}.{commit_id}"
+            rows = write.rows.sortWithinPartitions(*table.order) if table.key else write.rows
+            rows.write.parquet(f"{self.path}/{table.name}/{name}")
 
         concurrently(self.spark, *(partial(save, write) for write in writes))
         self.folder(f"_commits/{label}").touch(commit_id)
@@ -123,7 +158,7 @@ class TableStore:
 
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written."""
-        return any(self._live_folders(table))
+        return bool(self._live(table))
 
     def compact(self, table: Table) -> None:
         """Write the table whole, so that readers need only one folder."""
@@ -131,47 +166,84 @@ class TableStore:
             self.commit(self.replace(table, self.read(table)))
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders from before the last whole write, which a retention job may delete."""
-        whole, _ = self._live_folders(table)
-        names = (write.string for write in self._writes(table))
-        return [f"{self.path}/{table.name}/{name}" for name in names if whole and name < whole[0]]
-
-    def _live_folders(self, table: Table) -> tuple[list[str], list[str]]:
-        """The last committed whole write, if any, and the committed additions since."""
+        """The folders that later writes stand for, which a retention job may delete."""
+        live = self._live(table)
+        return [
+            f"{self.path}/{table.name}/{old.name}"
+            for old in self._written(table)
+            if any(written.since <= old.number < written.number for written in live)
+        ]
+
+    def _taken_in(self, table: Table) -> tuple[str, DataFrame | None]:
+        """The mode of the next write, and the present rows that it has to write again, if any."""
+        live = self._live(table)
+        if not live:
+            return _WHOLE, table.origin
+        if len(live) < MAX_LIVE_FOLDERS:
+            return _ADDED, None
+        sizes = [self.folder(table.name).size(written.name) for written in live]
+        first = len(live) - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        layers = [self._scan(table, written) for written in live[first:]]
+        return f"{_SINCE}{live[first].since}", _united(layers, table.key)
+
+    def _live(self, table: Table) -> list[_Written]:
+        """The committed writes that no later one stands for, from the oldest on."""
         markers = self.folder("_commits")
-        added: list[str] = []
-        for write in reversed(self._writes(table)):
-            _, mode, label, commit_id = write.groups()
-            if not markers.has(f"{label}/{commit_id}"):
-                continue
-            if mode == _WHOLE:
-                return [write.string], added
-            added.insert(0, write.string)
-        return [], added
-
-    def _writes(self, table: Table) -> list[re.Match[str]]:
+        live: list[_Written] = []
+        for written in reversed(self._written(table)):
+            if (not live or written.number < live[0].since) and markers.has(written.marker):
+                live.insert(0, written)
+        return live
+
+    def _written(self, table: Table) -> list[_Written]:
         """The table's folders from the oldest on, committed or not."""
-        return list(filter(None, map(_WRITE_FOLDER.fullmatch, self.folder(table.name).names())))
+        found = []
+        for match in filter(None, map(_WRITE_FOLDER.fullmatch, self.folder(table.name).names())):
+            number, is_whole, since, label, commit_id = match.groups()
+            first = 0 if is_whole else int(since or number)
+            found.append(_Written(match.string, int(number), first, f"{label}/{commit_id}"))
+        return found
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{table.name}/{name}" for name in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+    def _scan(self, table: Table, written: _Written) -> DataFrame:
+        path = f"{self.path}/{table.name}/{written.name}"
+        return self.spark.read.schema(table.schema).parquet(path)
 
     def _empty(self, table: Table) -> DataFrame:
         return small_table(self.spark, [], table.schema)
 
 
-def _newest(upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+def _in_ranges(column: Column, values: DataFrame, n_values: int) -> Column:
+    """Whether ``column`` lies in one of a few ranges that hold equal shares of the values."""
+    share = F.floor(F.monotonically_increasing_id() * _LOOKUP_RANGES / max(n_values, 1))
+    ordered = values.repartition(1).sortWithinPartitions("wanted").withColumn("share", share)
+    bounds = ordered.groupBy("share").agg(F.min("wanted"), F.max("wanted")).collect()
+    return reduce(or_, (column.between(low, high) for _, low, high in bounds), F.lit(False))
+
+
+def _ranged(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.repartitionByRange(*table.order) if table.key else rows
+
+
+def _united(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """All rows of the layers, or with a key that of the latest layer which has it."""
+    base, *upserts = layers
+    if not (key and upserts):
+        return reduce(DataFrame.unionByName, layers)
     if len(upserts) == 1:
-        return upserts[0]
+        return _overlay(base, upserts[0], key)
     numbered = (rows.withColumn("_no", F.lit(no)) for no, rows in enumerate(upserts))
-    return keep_latest(reduce(DataFrame.unionByName, numbered), key, "_no").drop("_no")
+    newest = keep_latest(reduce(DataFrame.unionByName, numbered), key, "_no").drop("_no")
+    # The keys of plain scans have a known size, so Spark broadcasts them if they are few.
+    replaced = reduce(DataFrame.unionByName, (rows.select(*key) for rows in upserts))
+    return base.join(replaced, list(key), "left_anti").select(base.columns).unionByName(newest)
 
 
 def _overlay(
     base: DataFrame, rows: DataFrame, key: Sequence[str], is_few: bool = False
 ) -> DataFrame:
     keys = rows.select(*key)
-    if is_few and [data_type for _, data_type in keys.dtypes] == ["bigint"]:
+    if is_few and {data_type for _, data_type in keys.dtypes} == {"bigint"}:
         keys = F.broadcast(keys)
     return base.join(keys, list(key), "left_anti").select(base.columns).unionByName(rows)

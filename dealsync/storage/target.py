@@ -6,10 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealsync.functions.cells import raw_deal_id
 from dealsync.plans.sheet import SheetSize, measure
 from dealsync.plans.sheet_header import conform_sheet
 from dealsync.schema import SHEET_SCHEMA
-from dealsync.session import small_table, stable
+from dealsync.session import small_table
 from dealsync.storage.store import Table, TableStore, Write
 
 _SIZE = Table("size", "n_rows bigint, last_row bigint, hidden_rows bigint")
@@ -17,7 +18,10 @@ _MARK = Table("mark", "last_id bigint")
 
 
 class SheetTarget:
-    """The sheet as a table keyed by position. Until its first write it is ``origin``, or empty."""
+    """The sheet as a table keyed by position. Until its first write it is ``origin``, or empty.
+
+    Rows are stored with their deal's id and in its order, so that a sync can find a few of them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, origin: DataFrame | None = None) -> None:
         self.store = TableStore(spark, path)
@@ -26,11 +30,20 @@ class SheetTarget:
     @cached_property
     def table(self) -> Table:
         """Built on first use, so that a sheet with bad columns fails inside the audited run."""
-        origin = None if self._origin is None else conform_sheet(self._origin)
-        return Table("sheet", SHEET_SCHEMA, ("sheet_row",), origin)
+        origin = None if self._origin is None else _with_deal(conform_sheet(self._origin))
+        return Table("sheet", f"{SHEET_SCHEMA}, deal string", ("sheet_row",), origin, "deal")
 
     def read(self) -> DataFrame:
-        return self.store.read(self.table)
+        return self.store.read(self.table).drop("deal")
+
+    def rows_for(self, deals: DataFrame, n_rows: int, size: SheetSize) -> DataFrame:
+        """At least the rows with the key of one of the ``n_rows`` rows of ``deals``.
+
+        For a small part of a sheet of that ``size``, as most syncs need, little else is read.
+        """
+        if 2 * n_rows >= size.n_rows:
+            return self.read()
+        return self.store.look_up(self.table, deals.select(raw_deal_id()), n_rows).drop("deal")
 
     def size(self) -> SheetSize:
         """Stored with every write, so that only a sheet's first run has to count its rows."""
@@ -38,16 +51,15 @@ class SheetTarget:
             return SheetSize(*self.store.read(_SIZE).first())
         return measure(self.read())
 
-    def write(self, rows: DataFrame, n_rows: int, size: SheetSize) -> None:
-        """Put ``n_rows`` whole rows at their positions, after which the sheet has that ``size``."""
-        if n_rows or not self.store.holds(self.table):
-            self.store.commit(self.store.upsert(self.table, rows, n_rows), self._resize(size))
+    def write(self, rows: DataFrame, n_rows: int, size: SheetSize, *reports: Write) -> None:
+        """Put ``n_rows`` whole rows at their positions, after which the sheet has that ``size``.
 
-    def replace(self, sheet: DataFrame) -> None:
-        """Take over a whole sheet as its users have edited it."""
-        rows = stable(conform_sheet(sheet))
-        with self.exclusively():
-            self.store.commit(self.store.replace(self.table, rows), self._resize(measure(rows)))
+        A position keeps its deal. The ``reports`` go into the same commit.
+        """
+        writes = list(reports)
+        if n_rows or not self.store.holds(self.table):
+            writes += [self.store.upsert(self.table, _with_deal(rows), n_rows), self._resize(size)]
+        self.store.commit(*writes)
 
     def exclusively(self, wait_seconds: float = 0.0) -> AbstractContextManager[None]:
         """Keep other runs away from the sheet, or raise ``AlreadyRunning``."""
@@ -71,3 +83,7 @@ class HighWaterMark:
     def write(self, last_id: int) -> None:
         row = small_table(self._store.spark, [{"last_id": last_id}], _MARK.schema)
         self._store.commit(self._store.replace(_MARK, row))
+
+
+def _with_deal(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("deal", raw_deal_id())

@@ -20,6 +20,7 @@ CHANGE_LOG = Table(
 LAST_VERSIONS = Table(
     "last_versions", "prereserva string, id bigint, cells array<string>", ("prereserva",)
 )
+LAST_LOGGED = Table("last_logged", "id bigint")
 DEAL_STAGES = Table(
     "deal_stages", "prereserva bigint, id bigint, estadoavance string", ("prereserva",)
 )
@@ -29,13 +30,21 @@ STAGE_COUNTS = Table("stage_counts", "estadoavance string, n_versions bigint, n_
 def log_changes(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append to ``CHANGE_LOG`` how each staging row differs from its deal's previous version.
 
-    Batches must follow the order of ids; inside a batch the order doesn't matter.
+    Batches must follow the order of ids; inside a batch the order doesn't matter. A batch with an
+    id that isn't above all logged ones stops the stream before it stores anything.
     """
 
     def compare(batch: DataFrame) -> list[Write]:
         batch = checkpoint(batch)
-        deals = batch.select("prereserva").distinct()
-        remembered = store.read(LAST_VERSIONS).join(deals, "prereserva", "left_semi")
+        ids = batch.select("id", F.lit(True).alias("arrived"))
+        ids = ids.union(store.read(LAST_LOGGED).select("id", F.lit(False)))
+        n_rows, first_id, logged_id = ids.selectExpr(
+            "count_if(arrived)", "min(IF(arrived, id, NULL))", "max(IF(arrived, NULL, id))"
+        ).first()
+        if n_rows and logged_id is not None and first_id <= logged_id:
+            raise ValueError(f"id {first_id} arrived after id {logged_id} was logged")
+
+        remembered = store.look_up(LAST_VERSIONS, batch.select("prereserva"), n_rows)
         versions = batch.withColumn("arrived", F.lit(True)).unionByName(
             remembered, allowMissingColumns=True
         )
@@ -44,8 +53,11 @@ def log_changes(feed: DataFrame, store: TableStore, every: str | None = None) ->
             .where("arrived")
             .selectExpr("id", "prereserva", "expected_action", "changes.field AS changed_columns")
         )
-        last = keep_latest(batch, ["prereserva"], "id")
-        return [store.append(CHANGE_LOG, changes), store.upsert(LAST_VERSIONS, last)]
+        return [
+            store.append(CHANGE_LOG, changes),
+            store.upsert(LAST_VERSIONS, keep_latest(batch, ["prereserva"], "id")),
+            store.replace(LAST_LOGGED, ids.agg(F.max("id").alias("id"))),
+        ]
 
     rows = with_cells(keyed_by_text(feed)).select("prereserva", "id", "cells")
     return start_batches(rows, store, compare, every)
@@ -58,12 +70,11 @@ def count_stages(feed: DataFrame, store: TableStore, every: str | None = None) -
     """
 
     def update(batch: DataFrame) -> list[Write]:
-        known = store.read(DEAL_STAGES).toDF("prereserva", "known_id", "left_stage")
-        moves = checkpoint(
-            keep_latest(batch.where("prereserva IS NOT NULL"), ["prereserva"], "id")
-            .join(known, "prereserva", "left")
-            .where("known_id IS NULL OR id > known_id")
-        )
+        newest = checkpoint(keep_latest(batch.dropna(subset="prereserva"), ["prereserva"], "id"))
+        known = store.look_up(DEAL_STAGES, newest.select("prereserva"))
+        moves = newest.join(
+            known.toDF("prereserva", "known_id", "left_stage"), "prereserva", "left"
+        ).where("known_id IS NULL OR id > known_id")
         terms = [
             store.read(STAGE_COUNTS),
             batch.selectExpr("estadoavance", "1", "0"),

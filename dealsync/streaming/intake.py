@@ -14,7 +14,11 @@ HISTORY = Table("history", f"file_name string, row_no bigint, {ddl(LEGACY_COLUMN
 QUARANTINE = Table(
     "quarantine", f"source_file string, row_no bigint, reject_reason string, {ddl(LEGACY_COLUMNS)}"
 )
-LEDGER = Table("ledger", "file_name string, rows_in bigint, rows_out bigint, rows_rejected bigint")
+LEDGER = Table(
+    "ledger",
+    "file_name string, rows_in bigint, rows_out bigint, rows_rejected bigint",
+    ("file_name",),
+)
 
 
 def take_in_exports(
@@ -26,7 +30,8 @@ def take_in_exports(
     """
 
     def normalize(batch: DataFrame) -> list[Write]:
-        unseen = batch.join(store.read(LEDGER), "file_name", "left_anti")
+        seen = store.look_up(LEDGER, batch.select("file_name"))
+        unseen = batch.join(seen, "file_name", "left_anti")
         exports = checkpoint(unseen.dropDuplicates(["file_name"]))
         triaged = checkpoint(export_rows.Exports(export_grid(exports)).triage())
         ledger = export_rows.row_counts(exports.select("file_name"), triaged).selectExpr(
@@ -35,7 +40,7 @@ def take_in_exports(
         return [
             store.append(HISTORY, export_rows.accepted(triaged)),
             store.append(QUARANTINE, export_rows.rejected(triaged)),
-            store.append(LEDGER, ledger),
+            store.upsert(LEDGER, ledger),
         ]
 
     arrivals = only_exports(files).select("file_name", "content")

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealsync.functions.cells import deal_id, has_full_key
+from dealsync.functions.cells import has_full_key
 from dealsync.jobs.auditing import audited_run
 from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, compute_plan
 from dealsync.operators.latest import newer_than_stored
 from dealsync.plans.sync import branch_recency, displayed, latest_per_deal
-from dealsync.schema import DEAL_KEY, SYNC_COLUMNS, ddl
+from dealsync.schema import SYNC_COLUMNS, ddl
 from dealsync.session import checkpoint, concurrently
 from dealsync.sources.branches import BranchSource, tag_with_branch
 from dealsync.sources.staging import as_sync_rows
@@ -30,9 +30,9 @@ SHEET_WAIT_SECONDS = 3600.0
 APPLIED_IDS = Table("applied_ids", "deal string, id bigint", ("deal",))
 LATEST_DEALS = Table(
     "latest_deals",
-    f"arrival_no bigint, {ddl(SYNC_COLUMNS)}, "
+    f"deal string, arrival_no bigint, {ddl(SYNC_COLUMNS)}, "
     "recency struct<undated:boolean,fechaprereserva:string,arrival_no:bigint>",
-    DEAL_KEY,
+    ("deal",),
 )
 SKIPPED_ROWS = Table("skipped_rows", "reason string, n_rows bigint")
 
@@ -52,12 +52,13 @@ def sync_staging_feed(
     """
 
     def upsert(batch: DataFrame) -> list[Write]:
-        winners = latest_per_deal(batch, "id").where(has_full_key()).drop("n_versions")
-        fresh = checkpoint(newer_than_stored(winners, store.read(APPLIED_IDS), ["deal"], "id"))
+        winners = checkpoint(latest_per_deal(batch, "id").where(has_full_key()).drop("n_versions"))
+        applied = store.look_up(APPLIED_IDS, winners.select("deal"))
+        fresh = checkpoint(newer_than_stored(winners, applied, ["deal"], "id"))
         auditing = audited_run(audit, PROCESS, PURPOSE) if audit else nullcontext()
         with target.exclusively(SHEET_WAIT_SECONDS), auditing as run:
             n_fresh, size = concurrently(batch.sparkSession, fresh.count, target.size)
-            plan = compute_plan(fresh, n_fresh, target.read(), size, "id", ["id"])
+            plan = compute_plan(fresh, target.rows_for(fresh, n_fresh, size), size, "id", ["id"])
             if run:
                 plan.record_in(run)
             plan.write_to(target)
@@ -77,7 +78,7 @@ def track_branch_rows(
     def upsert(batch: DataFrame) -> list[Write]:
         rows = batch.withColumn("recency", branch_recency())
         winners = checkpoint(latest_per_deal(rows, "recency"))
-        stored = store.read(LATEST_DEALS).withColumn("deal", deal_id())
+        stored = store.look_up(LATEST_DEALS, winners.select("deal"))
         fresh = newer_than_stored(winners.where(has_full_key()), stored, ["deal"], "recency")
         reason = F.expr("IF(sucursal_origen = '', 'unknown branch', 'no deal number')")
         skipped = (
@@ -85,7 +86,7 @@ def track_branch_rows(
             .groupBy(reason.alias("reason"))
             .agg(F.sum("n_versions").alias("n_rows"))
         )
-        shown = displayed(fresh).select("arrival_no", *SYNC_COLUMNS, "recency")
+        shown = displayed(fresh).select("deal", "arrival_no", *SYNC_COLUMNS, "recency")
         return [store.upsert(LATEST_DEALS, shown), store.append(SKIPPED_ROWS, skipped)]
 
     return start_batches(tag_with_branch(feed, sources), store, upsert, every)

@@ -4,7 +4,7 @@ import pytest
 
 from dealsync.operators.broadcasting import BROADCAST_SETTING
 from dealsync.operators.skew import HOT_KEY_SETTING
-from dealsync.session import build_session
+from dealsync.session import CHECKPOINT_SETTING, build_session
 from tests.odd_tables import OddTables
 from tests.support import write_tables
 
@@ -18,11 +18,12 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any dependence on the session's zone.
@@ -42,14 +43,20 @@ def as_if_large(spark):
         spark.conf.unset(name)
 
 
+def given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -86,7 +86,8 @@ class OddTables(random.Random):
             "audit_runs": self.runs(),
             "audit_calls": self.calls(),
         }
-        return {name: self.sample(rows, len(rows)) for name, rows in tables.items()}
+        tables = {name: self.sample(rows, len(rows)) for name, rows in tables.items()}
+        return tables | self.sheet_grids(tables["target_sheet"])
 
     def chance(self, probability):
         return self.random() < probability
@@ -160,6 +161,24 @@ class OddTables(random.Random):
             rows.append({"sheet_row": position, **row})
         return rows
 
+    def sheet_grids(self, sheet):
+        """Edited copies of the sheet under every kind of header. Sheet 9 isn't listed."""
+        visible = list(VISIBLE_NAMES.values())
+        older = [*visible[:13], " sucursal ", "MARCA", *visible[15:]]
+        headers = [visible, older, visible[:24], [" ", None], None, visible[::-1], visible[:3]]
+        rows = []
+        for sheet_id, header in [*enumerate(headers, 1), (9, [*visible, "Notas"])]:
+            rows += [] if header is None else [(sheet_id, 1, header)]
+            for position in self.ids(250 if sheet_id == 1 else 60):
+                row = self.choice(sheet) | {name: self.cell(name) for name in USER_COLUMNS}
+                if self.chance(0.1):
+                    row["prereserva"] = self.choice([" by hand", "BY HAND", "1|2"])
+                cells = [*(row[name] for name in VISIBLE_NAMES), None, " more "]
+                rows.append((sheet_id, position + 1, cells[: self.choice([0, 3, 14, 25, 27, 29])]))
+        ranges = [("20260101", "20260430")] * 7 + [("2", "3"), ("20260430", "20260101")]
+        listed = [(sheet_id, *dates) for sheet_id, dates in zip([*range(1, 9), 10], ranges)]
+        return {"grid_rows": self.sample(rows, len(rows)), "grid_sheets": listed}
+
     def sheet_header(self):
         others = ["Sucursal Origen", "sucursal", "ANIO", "Marca", "Ｖｉｎ", "An\u0303o"]
         others += ["Fecha  Venta", "fecha\u00a0de\u00a0entrega", "Precio\tVenta"]

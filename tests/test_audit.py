@@ -13,6 +13,7 @@ from dealsync.sources.tables import read_table
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.recorder import RunRecorder
 from tests.plain.blocks import pack
+from tests.result_types import typed
 from tests.support import assert_same_rows, frame, run_sql, table_rows
 
 
@@ -51,18 +52,18 @@ def test_blocks(spark, data_dir, limit):
         for run_id, blocks in packed(data_dir, limit).items()
         for block_no, block in enumerate(blocks, 1)
     ]
-    assert_same_rows(audit.audit_blocks(spark, data_dir, limit), expected)
+    assert_same_rows(typed(audit.audit_blocks, spark, data_dir, limit), expected)
 
 
 def test_tiny_blocks_are_refused(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="at least 500"):
-        audit.audit_blocks(spark, odd_dir, 499)
+        typed(audit.audit_blocks, spark, odd_dir, 499)
     with pytest.raises(ValueError, match="at least 500"):
         AuditStore(spark, str(tmp_path), block_chars=499)
 
 
 def test_process_resolution(spark, data_dir):
-    assert_same_rows(audit.process_resolve(spark, data_dir), resolutions(data_dir))
+    assert_same_rows(typed(audit.process_resolve, spark, data_dir), resolutions(data_dir))
 
 
 def test_stored_runs(spark, data_dir):
@@ -87,7 +88,7 @@ def test_stored_runs(spark, data_dir):
         )
         for execution_id, (run_id, _, _, process_id, _) in enumerate(resolved, 1)
     ]
-    assert_same_rows(audit.audit_persist(spark, data_dir), expected)
+    assert_same_rows(typed(audit.audit_persist, spark, data_dir), expected)
 
 
 def test_nothing_is_stored_twice(spark, odd_dir, tmp_path):

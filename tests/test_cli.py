@@ -3,16 +3,18 @@
 import pytest
 
 from dealsync.cli import main
-from dealsync.jobs.publish import import_sheet
+from dealsync.jobs.publish import read_export
+from dealsync.storage.audit_store import Audits
 from tests.support import json_lines, write_tables
 
 
 def test_from_raw_exports_to_a_published_sheet(spark, tmp_path):
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw/a.csv").write_text("Prereserva;Precio\n31.001;1.500,50\n31001;2.000,00")
+    export = "Prereserva;Precio;Cliente\n31.001;1.500,50;Ana\n31001;2.000,00;Muñoz"
+    (tmp_path / "raw/a.csv").write_text(export, "cp1252")
     for line in (
         "normalize --input @/raw --output @/clean",
-        "load-history --input @/clean/history --state @/state --output @/loaded --utf8",
+        "load-history --input @/clean/history --state @/state --output @/loaded",
         "sync-staging --state @/state",
         "compact-audit --state @/state",
         "change-log --state @/state --output @/log",
@@ -21,8 +23,9 @@ def test_from_raw_exports_to_a_published_sheet(spark, tmp_path):
         "export --state @/elsewhere --output @/sheet",
     ):
         assert main(line.replace("@", str(tmp_path)).split()) == 0
-    (row,) = import_sheet(spark, f"{tmp_path}/sheet").collect()
+    (row,) = read_export(spark, f"{tmp_path}/sheet").collect()
     assert (row.sheet_row, row.prereserva, row.precioventa) == (2, "31001", "2000")
+    assert row.clienterazonsocial == "Muñoz"
     (summary,) = json_lines(tmp_path / "log/summary")
     assert summary == {"total": 2, "append": 1, "update": 1, "noop": 0}
 
@@ -36,6 +39,10 @@ def test_the_exit_status_tells_whether_the_sync_failed(spark, tmp_path):
     assert main([*sync, "--end-date", "20260131", "--batches", f"{tmp_path}/batches"]) == 0
     assert json_lines(tmp_path / "batches")[0]["rows"][0]["fechaprereserva"] == "10/01/2026"
     assert main(["sync-records", "--data", data, "--state", f"{tmp_path}/state"]) == 0
+    assert main(["sync-staging", "--data", data, "--state", f"{tmp_path}/state"]) == 0
+    assert main(["sync-grids", "--data", data, "--state", f"{tmp_path}/state"]) == 0
+    audits = Audits(spark, f"{tmp_path}/state/audit")
+    assert (audits.production.runs().count(), audits.test.runs().count()) == (2, 2)
 
 
 @pytest.mark.parametrize(

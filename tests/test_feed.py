@@ -8,6 +8,7 @@ from dealsync.jobs.change_log import write_change_log
 from dealsync.plans.replay import sample_deals
 from dealsync.queries import feed, inputs
 from dealsync.schema import STAGING_SCHEMA
+from tests.result_types import typed
 from tests.support import assert_same_rows, frame, json_lines, table_rows
 
 
@@ -35,7 +36,7 @@ def histories_of(data_dir, deals):
 
 
 def test_a_sample_holds_whole_histories_and_a_replay_their_start(spark, data_dir):
-    sample = feed.sample_keys(spark, data_dir).collect()
+    sample = typed(feed.sample_keys, spark, data_dir).collect()
     deals = {row.prereserva for row in sample}
     assert len(deals) == 20 and None not in deals
     versions = list(histories_of(data_dir, deals))
@@ -44,7 +45,7 @@ def test_a_sample_holds_whole_histories_and_a_replay_their_start(spark, data_dir
 
     late = [version["id"] for version, is_repeat in versions if is_repeat][10:]
     kept = [(is_repeat, *v.values()) for v, is_repeat in versions if v["id"] not in late]
-    assert_same_rows(feed.replay_feed(spark, data_dir), [(i, *v) for i, v in enumerate(kept, 1)])
+    assert_same_rows(typed(feed.replay_feed, spark, data_dir), [(i, *v) for i, v in enumerate(kept, 1)])
 
 
 def test_the_draw_depends_on_the_seed_and_the_deals_alone(spark, odd_dir):

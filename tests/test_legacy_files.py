@@ -15,6 +15,7 @@ from dealsync.sources.legacy_files import HISTORY_HEADER, export_grid
 from dealsync.sources.read_attempts import read_attempts
 from dealsync.storage.exports import read_csv
 from tests.plain import exports, sync
+from tests.result_types import typed
 from tests.support import assert_same_rows, frame, json_lines, table_rows
 
 REASONS = ("sin_prereserva_o_fila_vacia", "encabezado_repetido_en_filas")
@@ -46,7 +47,7 @@ def test_file_order(spark, data_dir):
         (file["file_name"], file_no, *exports.file_time(file))
         for file_no, file in enumerate(exports.raw_files(files(data_dir)), 1)
     ]
-    assert_same_rows(legacy.legacy_file_order(spark, data_dir), expected)
+    assert_same_rows(typed(legacy.legacy_file_order, spark, data_dir), expected)
 
 
 def grid_of(contents):
@@ -60,7 +61,7 @@ def grid_of(contents):
 
 def test_grids(spark, data_dir):
     contents = {f["file_name"]: f["content"] for f in exports.raw_files(files(data_dir))}
-    assert_same_rows(legacy.legacy_read_grid(spark, data_dir), grid_of(contents))
+    assert_same_rows(typed(legacy.legacy_read_grid, spark, data_dir), grid_of(contents))
 
 
 def test_every_short_file_splits_as_in_python(spark):
@@ -74,7 +75,7 @@ def test_every_short_file_splits_as_in_python(spark):
 def test_consolidated_history(spark, data_dir):
     rows = enumerate(history(data_dir), 1)
     expected = [(seq, name, row_no, *values) for seq, (name, row_no, values) in rows]
-    assert_same_rows(legacy.legacy_normalize(spark, data_dir), expected)
+    assert_same_rows(typed(legacy.legacy_normalize, spark, data_dir), expected)
 
 
 def test_quarantine(spark, data_dir):
@@ -84,7 +85,7 @@ def test_quarantine(spark, data_dir):
         for reason in REASONS
         for row_no, values in export.with_verdict(reason)
     ]
-    assert_same_rows(legacy.legacy_quarantine(spark, data_dir), expected)
+    assert_same_rows(typed(legacy.legacy_quarantine, spark, data_dir), expected)
 
 
 def test_file_report(spark, data_dir):
@@ -100,7 +101,7 @@ def test_file_report(spark, data_dir):
         )
         for file_no, (name, export) in enumerate(raw_exports(data_dir), 1)
     ]
-    assert_same_rows(legacy.legacy_file_report(spark, data_dir), expected)
+    assert_same_rows(typed(legacy.legacy_file_report, spark, data_dir), expected)
 
 
 def test_version_changes(spark, data_dir):
@@ -111,18 +112,18 @@ def test_version_changes(spark, data_dir):
         counts[name].update({action: 1, "fields": changed})
         last[values[0]] = values
     expected = [(n, c["append"], c["update"], c["noop"], c["fields"]) for n, c in counts.items()]
-    assert_same_rows(legacy.legacy_version_changes(spark, data_dir), expected)
+    assert_same_rows(typed(legacy.legacy_version_changes, spark, data_dir), expected)
 
 
 def test_backfill(spark, data_dir):
     staging = [{"id": i, **exports.typed(row[2])} for i, row in enumerate(history(data_dir), 1)]
     expected, _ = sync.upsert([], sync.staged_winners(staging))
-    assert_same_rows(legacy.legacy_backfill(spark, data_dir), expected)
+    assert_same_rows(typed(legacy.legacy_backfill, spark, data_dir), expected)
 
 
 def test_history_rows_and_their_report(spark, data_dir):
     rows = list(exports.history_rows(files(data_dir)))
-    assert_same_rows(legacy.history_read(spark, data_dir), [(n, no, *v) for n, no, v in rows])
+    assert_same_rows(typed(legacy.history_read, spark, data_dir), [(n, no, *v) for n, no, v in rows])
 
     expected = []
     for file in (file for file in files(data_dir) if file["folder"] == "history"):
@@ -131,13 +132,13 @@ def test_history_rows_and_their_report(spark, data_dir):
         too_wide = sum(len(record) > len(records[0]) for record in records)
         no_key = len(records[1:]) - read - too_wide
         expected.append((file["file_name"], encoding, separator, read, too_wide, no_key))
-    assert_same_rows(legacy.history_file_report(spark, data_dir), expected)
+    assert_same_rows(typed(legacy.history_file_report, spark, data_dir), expected)
 
 
 def test_staging_load(spark, data_dir):
     rows = enumerate(exports.history_rows(files(data_dir)), 1)
     expected = [{"id": row_id, **exports.typed(values)} for row_id, (_, _, values) in rows]
-    assert_same_rows(legacy.history_staging_load(spark, data_dir), expected)
+    assert_same_rows(typed(legacy.history_staging_load, spark, data_dir), expected)
 
 
 def test_read_attempts(spark):
@@ -167,7 +168,7 @@ def test_read_attempts(spark):
 
 
 def test_attempts_find_a_way_for_every_history_that_has_rows(spark, sample_dir):
-    readable = legacy.history_read_attempts(spark, sample_dir).where("readable").collect()
+    readable = typed(legacy.history_read_attempts, spark, sample_dir).where("readable").collect()
     with_rows = {name for name, _, _ in exports.history_rows(files(sample_dir))}
     assert with_rows <= {row.file_name for row in readable}
 
@@ -213,3 +214,17 @@ def test_the_job_fails_without_an_export(spark, tmp_path):
     (tmp_path / "notes.md").write_text("nothing to do")
     with pytest.raises(FileNotFoundError):
         normalize_files(read_folder(spark, str(tmp_path)), f"{tmp_path}/out")
+
+
+def test_an_export_that_spark_would_hide_is_named(spark, tmp_path):
+    for name in ("_a.csv", "b.csv", "_SUCCESS"):
+        (tmp_path / name).write_text("Prereserva\n1")
+    with pytest.raises(ValueError, match="rename _a.csv$"):
+        read_folder(spark, str(tmp_path))
+
+
+def test_empty_files_are_read_under_their_names(spark, tmp_path):
+    contents = {"ñ 1+1%20.csv": b"", "ñ 2+2%20.csv": b"x"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert_same_rows(read_folder(spark, str(tmp_path)).drop("modified_at"), contents.items())

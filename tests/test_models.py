@@ -12,6 +12,7 @@ from dealsync.plans.export_rows import Exports
 from dealsync.queries import inputs, sheet, sheet_sql, workbooks
 from dealsync.schema import INPUT_SCHEMAS, SHEET_SCHEMA
 from tests.plain import exports
+from tests.result_types import typed
 from tests.support import assert_same_rows, frame, run_sql, table_rows
 
 
@@ -30,7 +31,7 @@ def split_of(label, number, held_out_every):
 
 def test_sales_are_ranked_better_than_by_the_kind_of_sale_alone(spark, large_dir):
     deals = {row[0]: row for row in run_sql(large_dir, sheet_sql.TARGET_SNAPSHOT)[1]}
-    predicted = sheet.sale_outcome_model(spark, large_dir).collect()
+    predicted = typed(sheet.sale_outcome_model, spark, large_dir).collect()
     outcomes = {"VENDIDO": 1, "NO VENDIDO": 0}
     labels = {at: outcomes.get(deal[-1].upper()) for at, deal in deals.items()}
     expected = [(at, label, split_of(label, at, 5)) for at, label in labels.items()]
@@ -63,7 +64,7 @@ def test_sales_without_two_outcomes_to_learn_from(spark):
 
 
 def test_columns_of_unseen_files_are_named_well(spark, large_dir):
-    test = workbooks.learned_column_match(spark, large_dir).where("split = 'test'").collect()
+    test = typed(workbooks.learned_column_match, spark, large_dir).where("split = 'test'").collect()
     assert len(test) > 200
     assert mean(row.predicted_column == row.label for row in test) > 0.75
 
@@ -75,13 +76,13 @@ def test_every_filled_column_gets_a_repeatable_guess(spark, odd_dir, request):
         for c in b.columns
         if c.sample
     ]
-    predicted = workbooks.learned_column_match(spark, odd_dir).collect()
+    predicted = typed(workbooks.learned_column_match, spark, odd_dir).collect()
     assert_same_rows([row[:4] for row in predicted], expected)
     learned = {row.label for row in predicted if row.split == "train"}
     assert all(row.predicted_column in learned and 0 < row.confidence <= 1 for row in predicted)
 
     request.getfixturevalue("as_if_large")
-    assert_same_rows(workbooks.learned_column_match(spark, odd_dir), predicted)
+    assert_same_rows(typed(workbooks.learned_column_match, spark, odd_dir), predicted)
 
 
 def test_without_named_columns_there_is_no_guess(spark):

@@ -18,6 +18,7 @@ from dealsync.queries import (
     sync,
     sync_sql,
 )
+from tests.result_types import typed
 from tests.support import assert_matches_sql
 
 SQL_OF_QUERY = {
@@ -79,4 +80,4 @@ SQL_OF_QUERY = {
 
 @pytest.mark.parametrize("query", SQL_OF_QUERY)
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL_OF_QUERY[query])
+    assert_matches_sql(typed(query, spark, data_dir), data_dir, SQL_OF_QUERY[query])

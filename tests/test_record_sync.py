@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from dealsync.jobs.record_sync import Extractor, StoredState, sync_records, table_extractors
 from dealsync.plans.records import tidy_records
+from dealsync.queries.records import audit_by_environment
 from dealsync.schema import INPUT_SCHEMAS
-from dealsync.storage.audit_store import AuditStore
+from dealsync.storage.audit_store import Audits
 from dealsync.storage.lease import AlreadyRunning
-from tests.support import assert_same_rows, frame
+from tests.result_types import typed
+from tests.support import assert_same_rows, frame, write_tables
 
 STATE = [("L1", [("phone", "1"), ("owner", "x")])]
 
@@ -29,35 +31,35 @@ def state(spark, tmp_path):
 
 
 @pytest.fixture
-def audit(spark, tmp_path):
-    return AuditStore(spark, f"{tmp_path}/audit")
+def audits(spark, tmp_path):
+    return Audits(spark, f"{tmp_path}/audit")
 
 
 @pytest.mark.parametrize(("environment", "dry_run"), [("TEST", False), ("PROD", True)])
-def test_only_production_writes(records, state, audit, environment, dry_run):
-    done = sync_records(table_extractors(records), state, audit, environment, dry_run)
+def test_only_production_writes(records, state, audits, environment, dry_run):
+    done = sync_records(table_extractors(records), state, audits, environment, dry_run)
     assert done.report.state == "ADVERTENCIA"
     assert_same_rows(state.load(), STATE)
-    lines = audit.blocks().first().detalle.split("\n")
+    lines = audits.of(environment).blocks().first().detalle.split("\n")
     assert "[INSERT] L2" in lines
     assert "- L1.phone: '1' -> '2'" in lines
     assert "[SOURCE_SUMMARY] source=web extraidos=1" in lines
 
 
-def test_a_second_run_changes_nothing(records, state, audit):
+def test_a_second_run_changes_nothing(records, state, audits):
     expected = [("L1", [("owner", "x"), ("phone", "2")]), ("L2", [("phone", "3")])]
     for noops in (0, 2):
-        done = sync_records(table_extractors(records), state, audit, "PROD")
+        done = sync_records(table_extractors(records), state, audits, "PROD")
         assert (done.report.state, done.metrics["noop"]) == ("EXITO", noops)
         assert_same_rows(state.load(), expected)
 
 
-def test_no_run_starts_while_another_works_on_the_state(records, state, audit):
+def test_no_run_starts_while_another_works_on_the_state(records, state, audits):
     with state.exclusively(), pytest.raises(AlreadyRunning):
-        sync_records(table_extractors(records), state, audit, "PROD")
+        sync_records(table_extractors(records), state, audits, "PROD")
 
 
-def test_a_failing_loader_is_audited_and_its_error_raised(records, state, audit):
+def test_a_failing_loader_is_audited_and_its_error_raised(records, state, audits):
     class BrokenLoader:
         exclusively, load = state.exclusively, state.load
 
@@ -70,8 +72,32 @@ def test_a_failing_loader_is_audited_and_its_error_raised(records, state, audit)
 
     extractors = [Extractor("web", lambda: records)]
     with pytest.raises(OSError, match="disk full"):
-        sync_records(extractors, BrokenLoader(), audit, "PROD", transformer=lower_ids)
-    run = audit.runs().first()
+        sync_records(extractors, BrokenLoader(), audits, "PROD", transformer=lower_ids)
+    run = audits.production.runs().first()
     assert run.estado == "ERROR"
     metrics = "deletes=0, errors=1, extraidos=1, inserts=1, noop=0, procesados=1"
     assert run.resumen.startswith(metrics)
+
+
+def test_rehearsals_are_audited_apart_from_production(spark, records, tmp_path):
+    tables = {"prospect_records": records.toArrow().to_pylist(), "prospect_state": STATE}
+    assert_same_rows(
+        typed(audit_by_environment, spark, write_tables(tmp_path, tables)),
+        [
+            (1, "TEST", "ADVERTENCIA", 2, 1, 1, 0, 0, 1, 1),
+            (2, "PROD", "ADVERTENCIA", 2, 1, 1, 0, 1, 1, 1),
+            (3, "PROD", "EXITO", 2, 1, 1, 0, 2, 1, 2),
+            (4, "TEST", "ADVERTENCIA", 2, 0, 0, 2, 2, 2, 2),
+        ],
+    )
+
+
+def test_any_number_of_sources_get_their_lines(spark, state, audits):
+    rows = [(no, f"source {no}", "L1", None, None) for no in range(10_001)]
+    records = frame(spark, rows, INPUT_SCHEMAS["prospect_records"])
+    extractors = [*table_extractors(records), Extractor("silent", lambda: records)]
+    assert sync_records(extractors, state, audits).metrics["extraidos"] == 10_001
+    lines = [line for block in audits.test.blocks().collect() for line in block.detalle.split("\n")]
+    assert sum(line.startswith("[SOURCE_SUMMARY]") for line in lines) == 10_002
+    assert "[SOURCE_SUMMARY] source=silent extraidos=0" in lines
+    assert audits.production.runs().isEmpty()

@@ -2,28 +2,14 @@
 
 import pytest
 
-from dealsync.plans.sheet_header import LOOKUPS, conform_sheet, sheet_from_grid
+from dealsync.plans.sheet_header import LOOKUPS, conform_sheet
 from dealsync.queries import sheet
-from dealsync.schema import SHEET_COLUMNS, SHEET_SCHEMA, USER_COLUMNS, VISIBLE_NAMES, SchemaError
+from dealsync.schema import SHEET_COLUMNS, SHEET_SCHEMA, USER_COLUMNS, SchemaError
 from tests.plain.cells import clean, unaccented
+from tests.plain.headers import VISIBLE, bad_positions
+from tests.result_types import typed
 from tests.support import assert_same_rows, frame, table_rows
 
-VISIBLE = list(VISIBLE_NAMES.values())
-ALSO_ACCEPTED = {14: ["sucursal_origen", "sucursal"], 15: ["marca"], 22: ["sucursal"]}
-
-
-def fold(name):
-    folded = unaccented(name).lower().replace(" ", "")
-    return {"ano": "anio", "sucursalorigen": "sucursal_origen"}.get(folded, folded)
-
-
-def bad_positions(cells):
-    return [
-        position
-        for position, (cell, name) in enumerate(zip(cells, VISIBLE[:24]), 1)
-        if fold(cell) not in [fold(name), *ALSO_ACCEPTED.get(position, [])]
-    ]
-
 
 def headers(data_dir):
     return [(row["read_id"], row["cells"]) for row in table_rows(data_dir, "sheet_headers")]
@@ -43,8 +29,8 @@ def test_check_and_repair(spark, data_dir):
             added = [name for name in VISIBLE[24:] if name not in cells]
             checked.append((read_id, "VALID", [], None, None))
             repaired.append((read_id, "EXTENDED" if added else "KEPT", cells + added, added))
-    assert_same_rows(sheet.sheet_header_check(spark, data_dir), checked)
-    assert_same_rows(sheet.sheet_header_repair(spark, data_dir), repaired)
+    assert_same_rows(typed(sheet.sheet_header_check, spark, data_dir), checked)
+    assert_same_rows(typed(sheet.sheet_header_repair, spark, data_dir), repaired)
 
 
 def test_column_lookup(spark, data_dir):
@@ -54,7 +40,7 @@ def test_column_lookup(spark, data_dir):
         found = [next((at for at, n in names if n in wanted), 0) for wanted in LOOKUPS.values()]
         used = max((at for at, cell in enumerate(cells, 1) if (cell or "").strip()), default=1)
         expected.append((read_id, *found, used))
-    assert_same_rows(sheet.sheet_column_lookup(spark, data_dir), expected)
+    assert_same_rows(typed(sheet.sheet_column_lookup, spark, data_dir), expected)
 
 
 @pytest.fixture
@@ -77,14 +63,3 @@ def test_a_sheet_with_wrong_columns_is_refused(one_row):
     for lacking in (["sheet_row"], ["vin"], ["vin", *USER_COLUMNS]):
         with pytest.raises(SchemaError):
             conform_sheet(one_row.drop(*lacking))
-
-
-def test_a_grid_is_padded_and_cut_to_the_sheet_columns(spark):
-    def sheet_under(header):
-        rows = [(1, header), (2, ["a", None]), (4, ["b"] * 30)]
-        return sheet_from_grid(frame(spark, rows, "sheet_row bigint, cells array<string>"))
-
-    assert_same_rows(sheet_under(VISIBLE[:24]), [(2, "a", *[""] * 26), (4, *["b"] * 27)])
-    assert sheet_under([" ", None]).isEmpty()
-    with pytest.raises(SchemaError, match="expected 'Tipo de Venta' but found 'Color'"):
-        sheet_under(["Color"])

@@ -6,6 +6,7 @@ from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from dealsync.session import CHECKPOINT_SETTING, new_work_folder, shared_folder
 from dealsync.storage.exports import read_csv, write_csv
 from dealsync.storage.folders import Folder
 from dealsync.storage.lease import AlreadyRunning, lease
-from dealsync.storage.store import MAX_PENDING_UPSERTS, Table, TableStore
+from dealsync.storage.store import MAX_LIVE_FOLDERS, Table, TableStore
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "key bigint, value string"
@@ -26,15 +27,32 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path))
 
 
-def test_upserts_write_only_changes_until_the_table_is_compacted(spark, store):
-    expected = {}
-    for step in range(MAX_PENDING_UPSERTS + 2):
-        changes = {0: f"version {step}", step + 1: None}
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(part).num_rows for part in Path(folder).glob("*/part-*"))
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, store):
+    store.commit(store.upsert(KEYED, spark.range(30_000).selectExpr("id AS key", "'' AS value")))
+    expected = dict.fromkeys(range(30_000), "")
+    for step in range(20):
+        changes = {0: f"version {step}", 1_000 * step + 1: None, -step - 1: "new"}
         store.commit(store.upsert(KEYED, frame(spark, changes.items(), SCHEMA), len(changes)))
         expected |= changes
-        assert bool(store.superseded(KEYED)) == (step > MAX_PENDING_UPSERTS)
-        if step % 3 == 0:
-            assert_same_rows(store.read(KEYED), expected.items())
+    assert_same_rows(store.read(KEYED), expected.items())
+    assert rows_on_disk(f"{store.path}/keyed") < 30_000 + 200
+
+    found = store.look_up(KEYED, frame(spark, [(0,), (7,), (-20,), (-99,), (None,)], "key bigint"))
+    assert_same_rows(found, [(0, "version 19"), (7, ""), (-20, "new")])
+
+
+def test_appends_are_merged_and_what_they_supersede_is_not_read(spark, store):
+    for step in range(50):
+        store.commit(store.append(LOG, frame(spark, [(step, "a")], SCHEMA)))
+    assert_same_rows(store.read(LOG), [(step, "a") for step in range(50)])
+    read = {Path(uri).parent.name for uri in store.read(LOG).inputFiles()}
+    superseded = {Path(folder).name for folder in store.superseded(LOG)}
+    assert len(read) <= MAX_LIVE_FOLDERS
+    assert len(superseded) == 50 - len(read) and not read & superseded
 
 
 def test_a_table_starts_as_its_origin_and_reads_are_snapshots(spark, store):

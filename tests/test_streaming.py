@@ -16,6 +16,7 @@ from dealsync.storage.store import TableStore
 from dealsync.streaming import audit, feed, intake, sync
 from tests.plain import exports
 from tests.plain.cells import clean
+from tests.result_types import typed
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, run_sql, table_rows
 
 
@@ -76,7 +77,7 @@ def test_latest_branch_rows(spark, odd_dir, store, deliver):
     sources = inputs.catalog(spark, odd_dir)
     rows = table_rows(odd_dir, "branch_operations")
     deliver("branch_operations", rows, lambda s: sync.track_branch_rows(s, sources, store))
-    stored = store.read(sync.LATEST_DEALS).drop("recency")
+    stored = store.read(sync.LATEST_DEALS).drop("deal", "recency")
     assert_matches_sql(stored, odd_dir, streams_sql.STREAM_BRANCH_SYNC)
 
     usable = {source.source_db for source in sources if clean(source.sucursal_origen)}
@@ -95,6 +96,22 @@ def test_change_log(odd_dir, store, deliver):
     assert_same_rows(store.read(feed.CHANGE_LOG), expected)
 
 
+def test_a_batch_out_of_id_order_stops_the_change_log(spark, tmp_path):
+    store, inbox = TableStore(spark, f"{tmp_path}/store"), tmp_path / "staging_operations.parquet"
+    inbox.mkdir()
+
+    def deliver(*ids):
+        rows = arrow_table([{"id": i} for i in ids], INPUT_SCHEMAS["staging_operations"])
+        pq.write_table(rows, inbox / f"{ids[0]}.parquet")
+        stream = stream_table(spark, str(tmp_path), "staging_operations")
+        feed.log_changes(stream, store).awaitTermination()
+
+    deliver(1, 5)
+    with pytest.raises(StreamingQueryException, match="id 3 arrived after id 5"):
+        deliver(6, 3)
+    assert_same_rows(store.read(feed.CHANGE_LOG).select("id"), [(1,), (5,)])
+
+
 def test_stage_counts(odd_dir, store, deliver):
     rows = table_rows(odd_dir, "staging_operations")
     deliver("staging_operations", rows, lambda stream: feed.count_stages(stream, store))
@@ -127,7 +144,7 @@ def test_intake_stores_each_file_once(odd_dir, store, deliver):
 
 def test_intake_of_a_whole_folder(spark, sample_dir):
     ledger = ledger_of(table_rows(sample_dir, "legacy_files"))
-    assert_same_rows(streams.stream_legacy_intake(spark, sample_dir), ledger)
+    assert_same_rows(typed(streams.stream_legacy_intake, spark, sample_dir), ledger)
 
 
 def test_intake_keeps_watching_a_real_folder(spark, tmp_path):

@@ -11,15 +11,22 @@ from dealsync.functions.dates import BUSINESS_ZONE
 from dealsync.jobs.incremental_sync import sync_increment
 from dealsync.jobs.publish import write_batches
 from dealsync.jobs.range_sync import outcome_by_source, sync_range
-from dealsync.jobs.sheet_sync import SyncOptions
+from dealsync.jobs.sheet_sync import DATE_WARNINGS, SyncOptions
 from dealsync.plans.sheet import SheetSize, measure
 from dealsync.queries.sync import scheduled_sync
-from dealsync.schema import SHEET_COLUMNS, SHEET_SCHEMA, VIEW_SCHEMA, SchemaError
-from dealsync.sources.branches import BranchSource, DateRange, folder_views, jdbc_views
+from dealsync.schema import INPUT_SCHEMAS, SHEET_COLUMNS, SHEET_SCHEMA, VIEW_SCHEMA, SchemaError
+from dealsync.sources.branches import (
+    BranchSource,
+    DateRange,
+    folder_views,
+    jdbc_views,
+    load_catalog,
+)
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.lease import AlreadyRunning
 from dealsync.storage.target import HighWaterMark, SheetTarget
 from tests.plain import sync as plain
+from tests.result_types import typed
 from tests.support import arrow_table, assert_same_rows, frame, json_lines, table_rows
 
 SOURCES = [
@@ -103,6 +110,7 @@ def test_a_sync_is_audited_and_a_second_one_changes_nothing(views, target, audit
     assert target.size() == measure(after_first) == SheetSize(6, 10, 1)
     for warning in ("skipped 1 source rows", "1 sheet rows are hidden", "such as 20260230"):
         assert warning in caplog.text
+    assert_same_rows(target.store.read(DATE_WARNINGS), [("fechaventa", "20260230", 1)])
     first, *middle, last = detail_lines(audit, 1)
     assert first.startswith("[INICIO] 20") and last.startswith("[FIN] EXITO | 20")
     assert middle == [
@@ -128,6 +136,7 @@ def test_a_sync_is_audited_and_a_second_one_changes_nothing(views, target, audit
     assert audit.processes().count() == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_dry_run_writes_only_its_audit_and_can_be_sent_in_batches(views, target, audit, tmp_path):
     options = SyncOptions("20260101", "20260131", dry_run=True)
     plan = sync_range(SOURCES, views, target, audit, options).plan
@@ -137,7 +146,7 @@ def test_a_dry_run_writes_only_its_audit_and_can_be_sent_in_batches(views, targe
     with pytest.raises(ValueError, match="at least one row"):
         write_batches(plan, f"{tmp_path}/batches", 0)
     write_batches(plan, f"{tmp_path}/batches", 2)
-    batches = sorted(json_lines(tmp_path / "batches"), key=lambda batch: batch["delivery_no"])
+    batches = json_lines(tmp_path / "batches")
     assert [(b["sync_action"], [row["sheet_row"] for row in b["rows"]]) for b in batches] == [
         ("UPDATE", [3]),
         ("INSERT", [8, 9]),
@@ -225,7 +234,7 @@ def test_each_scheduled_run_builds_on_the_one_before(spark, odd_dir):
         sheet, actions = plain.upsert(sheet, plain.branch_winners(rows))
         counts = actions["inserts"], actions["updates"], actions["noops"]
         expected.append((len(expected) + 1, start, end, len(rows), *counts, len(sheet)))
-    assert_same_rows(scheduled_sync(spark, odd_dir, days), expected)
+    assert_same_rows(typed(scheduled_sync, spark, odd_dir, days), expected)
 
 
 def staged(spark, count):
@@ -263,3 +272,11 @@ def test_the_incremental_sync_needs_an_id_and_takes_no_dates(spark, target, mark
     with pytest.raises(SchemaError, match="id_interno"):
         sync_increment(staged(spark, 4).drop("id_interno"), target, mark, audit)
     assert states(audit) == ["ERROR"]
+
+
+def test_a_catalog_is_limited_by_its_bytes_and_not_by_its_rows(spark):
+    rows = [(f"db{no}", "SUR", 1, "v") for no in range(5_000)]
+    catalog = frame(spark, rows, INPUT_SCHEMAS["branch_sources"])
+    assert len(load_catalog(catalog)) == 5_000
+    with pytest.raises(ValueError, match="the catalog takes"):
+        load_catalog(catalog.selectExpr("* EXCEPT (view_name)", "repeat('v', 9000) AS view_name"))

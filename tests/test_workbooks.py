@@ -7,6 +7,7 @@ from dealsync.queries import workbooks
 from dealsync.schema import LEGACY_COLUMNS
 from tests.plain import exports
 from tests.plain.cells import legacy_clean
+from tests.result_types import typed
 from tests.support import assert_same_rows, table_rows
 
 
@@ -26,24 +27,24 @@ def test_header_tokens(spark, data_dir):
         (cell, exports.token(cell), exports.NAMES.get(exports.token(cell)), count)
         for cell, count in counts.items()
     ]
-    assert_same_rows(workbooks.header_tokens(spark, data_dir), expected)
+    assert_same_rows(typed(workbooks.header_tokens, spark, data_dir), expected)
 
 
 def test_header_row(spark, data_dir):
     expected = [(name, b.header_no, b.header_score(b.header_no)) for name, b in books(data_dir)]
-    assert_same_rows(workbooks.header_row_detect(spark, data_dir), expected)
+    assert_same_rows(typed(workbooks.header_row_detect, spark, data_dir), expected)
 
 
 def test_promoted_names(spark, data_dir):
     expected = [(name, c.number, c.name, c.named, len(b.body)) for name, b, c in columns(data_dir)]
-    assert_same_rows(workbooks.header_promote(spark, data_dir), expected)
+    assert_same_rows(typed(workbooks.header_promote, spark, data_dir), expected)
 
 
 def test_profiles(spark, data_dir):
     expected = [
         (name, c.number, len(c.sample), *c.shares.values()) for name, _, c in columns(data_dir)
     ]
-    assert_same_rows(workbooks.column_profile(spark, data_dir), expected)
+    assert_same_rows(typed(workbooks.column_profile, spark, data_dir), expected)
 
 
 def test_scores(spark, data_dir):
@@ -52,7 +53,7 @@ def test_scores(spark, data_dir):
         for name, _, column in columns(data_dir)
         for target, scores in column.scores.items()
     ]
-    assert_same_rows(workbooks.column_scores(spark, data_dir), expected)
+    assert_same_rows(typed(workbooks.column_scores, spark, data_dir), expected)
 
 
 def test_matches(spark, data_dir):
@@ -64,7 +65,7 @@ def test_matches(spark, data_dir):
         for name, book in books(data_dir)
         for target in LEGACY_COLUMNS
     ]
-    assert_same_rows(workbooks.column_match(spark, data_dir), expected)
+    assert_same_rows(typed(workbooks.column_match, spark, data_dir), expected)
 
 
 def test_triage(spark, data_dir):
@@ -74,7 +75,7 @@ def test_triage(spark, data_dir):
         for row_no, _, counts, verdict in book.triaged
     ]
     assert len({row[-1] for row in expected}) == 3
-    assert_same_rows(workbooks.row_triage(spark, data_dir), expected)
+    assert_same_rows(typed(workbooks.row_triage, spark, data_dir), expected)
 
 
 def test_warnings(spark, data_dir):
@@ -84,7 +85,7 @@ def test_warnings(spark, data_dir):
         for warning_no, warning in enumerate(book.warnings, 1)
     ]
     assert len({row[2] for row in expected}) == 3
-    assert_same_rows(workbooks.mapping_warnings(spark, data_dir), expected)
+    assert_same_rows(typed(workbooks.mapping_warnings, spark, data_dir), expected)
 
 
 def test_accepted_rows(spark, data_dir):
@@ -93,4 +94,4 @@ def test_accepted_rows(spark, data_dir):
         for name, book in books(data_dir)
         for row_no, values in book.with_verdict("accepted")
     ]
-    assert_same_rows(workbooks.workbook_normalize(spark, data_dir), expected)
+    assert_same_rows(typed(workbooks.workbook_normalize, spark, data_dir), expected)
