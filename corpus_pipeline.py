@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written to the shared folder and read back
-as the next stage's input, so a lost executor costs at most a part of one stage. Columns that a stage
-doesn't need pass through it, and an empty table stays empty.
+as the next stage's input, so a lost executor costs at most a part of one stage. Columns that a
+stage doesn't need pass through it, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +36,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask and count ``n_chars`` anew. All documents stay."""
-    return mask_secrets(docs, frequent_words(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    return mask_secrets(docs, frequent_words(docs)).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, numbered in ``copy_no``, so that sources meet their weights."""
+    """Take each document up to twice, numbered in ``copy_no``, to meet the sources' weights."""
     return TRAINING_MIX.mix(docs, word_count("text"), cycled_weights(docs, SOURCE_WEIGHTS))
 
 

@@ -75,7 +75,9 @@ def fit_trees(
         .groupBy(_on_grid("features").alias("cells"))
         .agg(F.count("*").alias("n"), F.count_if("label").alias("n_true"))
     )
-    n_rows, n, n_true = (x or 0 for x in counted.agg(F.count("*"), *map(F.sum, ["n", "n_true"])).first())
+    n_rows, n, n_true = (
+        x or 0 for x in counted.agg(F.count("*"), *map(F.sum, ["n", "n_true"])).first()
+    )
     model = BoostedTrees(math.log((n_true + 1) / (n - n_true + 1)), depth)
     if n_true in (0, n):
         return model

@@ -51,7 +51,7 @@ class Fingerprinter:
         return let(let(minima, self._densified), self._packed)
 
     def similarity(self, one: ColumnOrName, other: ColumnOrName) -> Column:
-        """The estimated Jaccard similarity of two fingerprints' texts, from 0 to 1; null for null."""
+        """The texts' Jaccard similarity, estimated from their fingerprints; null for null."""
         lowest_bits = sum(1 << at for at in range(0, _WORD_BITS, self.bits))
 
         def unequal_bins(difference: Column) -> Column:
@@ -82,7 +82,9 @@ class Fingerprinter:
 
         def firsts(ordered: Column) -> Column:
             def opens_bin(value: Column, at: Column) -> Column:
-                return (at == 0) | (F.shiftright(value.bitwiseXOR(F.get(ordered, at - 1)), shift) != 0)
+                return (at == 0) | (
+                    F.shiftright(value.bitwiseXOR(F.get(ordered, at - 1)), shift) != 0
+                )
 
             return F.filter(ordered, opens_bin)
 
@@ -119,7 +121,9 @@ class Fingerprinter:
         per_word = _WORD_BITS // self.bits
 
         def word(first: Column) -> Column:
-            lows = (F.get(values, first + i).bitwiseAND((1 << self.bits) - 1) for i in range(per_word))
+            lows = (
+                F.get(values, first + i).bitwiseAND((1 << self.bits) - 1) for i in range(per_word)
+            )
             packed = reduce(lambda high, low: F.shiftleft(high, self.bits) + low, lows)
             return F.lpad(F.hex(packed), _WORD_DIGITS, "0")
 

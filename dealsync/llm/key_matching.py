@@ -1,9 +1,9 @@
 """Finding equal keys among more entries than could be shuffled as rows, such as one per word.
 
-A task first resolves the equal keys within each chunk of its own entries and passes on one entry per
-key, so a hot key reaches the shuffle once per chunk. The rest travel as packed columns, one row per
-chunk and hash bucket. The number of buckets follows the number of entries, so a bucket has the size
-of a chunk however large the corpus is.
+A task first resolves the equal keys within each chunk of its own entries and passes on one entry
+per key, so a hot key reaches the shuffle once per chunk. The rest travel as packed columns, one row
+per chunk and hash bucket. The number of buckets follows the number of entries, so a bucket has the
+size of a chunk however large the corpus is.
 
 The rows that entries are made from must have a repeatable order within their partitions, so that a
 task that is run again cuts the same chunks.
@@ -56,7 +56,7 @@ def keys_by_id(rows: DataFrame, entries_of: EntrySource, n_entries: int) -> Data
 
 
 def earlier_places(rows: DataFrame, entries_of: EntrySource, n_entries: int) -> DataFrame:
-    """The ``id`` and ``place`` of each entry that isn't the first of its kind, and an earlier one's.
+    """The ``id`` and ``place`` of each entry but the first of its kind, and an earlier one's.
 
     Entries have ``key``, an independent hash ``check``, ``id`` and ``place``. They are of a kind if
     their bucket and 96 more bits agree.

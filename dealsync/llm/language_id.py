@@ -86,7 +86,9 @@ def identify_languages(
     names are replaced.
     """
     judged = _judgement(docs, model, text_column)
-    return docs.withColumns({name: judged[name] for name in ("lang_pred", "score", "bits_per_byte")})
+    return docs.withColumns(
+        {name: judged[name] for name in ("lang_pred", "score", "bits_per_byte")}
+    )
 
 
 def keep_identified(

@@ -3,8 +3,8 @@
 A task gets a tile of members, tests only those that aren't connected yet, and returns one link per
 member. A group that fits a tile is done at once. A larger one is dealt into blocks, each of which
 also gets the same few hubs; in a group of near copies nearly everything connects through them. Only
-the members outside that bulk then meet every block. So the work is linear for a group of copies, and
-for any group the components are those that testing all of its pairs would give.
+the members outside that bulk then meet every block. So the work is linear for a group of copies,
+and for any group the components are those that testing all of its pairs would give.
 """
 
 from collections.abc import Callable, Iterator
@@ -43,7 +43,9 @@ def spanning_links(members: DataFrame, test: PairTest, block_members: int) -> Da
 
     is_hub = F.pmod(F.xxhash64("id", "group"), "n_members") < _HUBS
     own_block = F.zeroifnull(F.pmod(F.xxhash64("id"), "n_blocks"))
-    tiles = F.when(is_hub, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array(own_block))
+    tiles = F.when(
+        is_hub, F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    ).otherwise(F.array(own_block))
     dealt = members.join(large, "group", "left").withColumns(
         {"known": F.col("id"), "side": F.lit(0), "hub": is_hub}
     )
@@ -58,7 +60,9 @@ def spanning_links(members: DataFrame, test: PairTest, block_members: int) -> Da
 def _across_blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Tiles in which every member outside its group's bulk meets every other member."""
     votes = labels.groupBy("group", "label").count()
-    commonest = votes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+    commonest = votes.groupBy("group").agg(
+        F.max(F.struct("count", "label"))["label"].alias("label")
+    )
     bulk = (
         labels.join(lookup(commonest), ["group", "label"])
         .select("group", F.explode(F.array("id", "label")).alias("id"), "label")
@@ -100,7 +104,9 @@ def _labels(test: PairTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         group, side, known = (batch[name].to_numpy() for name in ("group", "side", "known"))
         label = known.copy()
         for tile in starmap(slice, pairwise(bounds)):
-            label[tile] = known[tile][_connect(known[tile], side[tile], test(batch["payload"][tile]))]
+            label[tile] = known[tile][
+                _connect(known[tile], side[tile], test(batch["payload"][tile]))
+            ]
         is_news = (label != known) & starts_of_runs(group, known, label)
         yield pa.record_batch({"group": group, "id": known, "label": label}).filter(is_news)
 

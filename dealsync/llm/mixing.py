@@ -26,8 +26,10 @@ _LEVELS_PER_DOUBLING = 8
 _CERTAIN = 200.0
 
 
-def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
-    """Each ``source`` with its ``weight``, dealt from ``cycle`` in the sources' order, null last."""
+def cycled_weights(
+    docs: DataFrame, cycle: Sequence[float], source_column: str = "source"
+) -> DataFrame:
+    """Each ``source`` with its ``weight``, dealt from ``cycle`` in their order, null last."""
     sources = settle(docs.select(F.col(source_column).alias("source")).distinct())
     numbered = number_rows(sources, [F.asc_nulls_last("source")], "place", start=0)
     weights = constant([float(weight) for weight in cycle], "array<double>")
@@ -169,7 +171,9 @@ def _scales(units: DataFrame, sources: DataFrame) -> DataFrame:
     Each level is tried as the highest that isn't certain. Every wrong guess overstates the words
     and so understates the factor; the greatest factor is the right one.
     """
-    levels = units.where("priority > 0").groupBy("source", "priority").agg(F.sum("size").alias("size"))
+    levels = units.where("priority > 0").groupBy("source", "priority").agg(
+        F.sum("size").alias("size")
+    )
     upwards = Window.partitionBy("source").orderBy("priority")
     certain = F.sum("size").over(Window.partitionBy("source")) - F.sum("size").over(upwards)
     uncertain = F.sum(F.col("size") * F.col("priority")).over(upwards)

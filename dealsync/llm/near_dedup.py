@@ -2,8 +2,8 @@
 
 Two signatures differ in about as many places as their texts' shingle sets do. If they differ in at
 most ``radius`` places, one of their chunks differs in at most ``chunk_errors`` (the pigeonhole
-principle; Norouzi, Punjani and Fleet, 2012). Each chunk is indexed once for every choice of that many
-places left out, so any such pair shares a key.
+principle; Norouzi, Punjani and Fleet, 2012). Each chunk is indexed once for every choice of that
+many places left out, so any such pair shares a key.
 
 Signatures that share a key and are within the radius form neighbourhoods. Within these, links are
 confirmed on the words themselves. Both steps use ``spanning_links``, so no pairs are written out.
@@ -87,14 +87,18 @@ class Signatures:
         firsts = np.flatnonzero(starts_of_runs(row))
         factors = mix(np.arange(1, self.n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
         signatures = np.zeros((len(texts), self.n_hashes), _SYMBOL)
-        least = np.stack([np.minimum.reduceat(short * factor, firsts) for factor in factors], axis=1)
+        least = np.stack(
+            [np.minimum.reduceat(short * factor, firsts) for factor in factors], axis=1
+        )
         signatures[row[firsts]] = least & ((1 << self.bits) - 1)
         return np.bincount(row, minlength=len(texts)), signatures
 
     def within_radius(self, payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """The test of the Hamming distance, for payloads that are signatures."""
         signatures = self.matrix(payloads)
-        return lambda one, others: (signatures[others] != signatures[one]).sum(axis=1) <= self.radius
+        return lambda one, others: (
+            signatures[others] != signatures[one]
+        ).sum(axis=1) <= self.radius
 
     def similar(self, payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """The exact test of the Jaccard similarity, for payloads that are texts."""
@@ -123,7 +127,9 @@ class Signatures:
         """A binary column of signatures as rows of numbers."""
         return Texts.of(signatures).data.view(_SYMBOL).reshape(-1, self.n_hashes)
 
-    def _shingles(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    def _shingles(self, words: Words, values: np.ndarray) -> tuple[
+        np.ndarray, Iterator[np.ndarray]
+    ]:
         """Each shingle's text, and per word of the shingles its value, or 0 past the text's end."""
         counts = np.diff(words.firsts)
         row, place = spread(np.maximum(counts - self.shingle_words + 1, counts > 0))
@@ -137,10 +143,10 @@ class NearDedup:
     """Links texts whose shingle sets are at least as similar as the signatures' threshold.
 
     Words are what stands between ASCII white space, with A to Z in lower case. A text with fewer
-    words than a shingle is one shingle. A null or blank text has none and is linked with nothing, nor
-    is a row whose integer id is null. An id names one text, so repeated rows are one document. An
-    empty table gives an empty result, and other columns are never touched. A task holds about fifty
-    times the bytes of the longest text.
+    words than a shingle is one shingle. A null or blank text has none and is linked with nothing,
+    nor is a row whose integer id is null. An id names one text, so repeated rows are one document.
+    An empty table gives an empty result, and other columns are never touched. A task holds about
+    fifty times the bytes of the longest text.
     """
 
     signatures: Signatures = Signatures()
@@ -208,7 +214,9 @@ class NearDedup:
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in (batch[run] for batch in batches for run in byte_runs(batch["text"])):
                 n_shingles, matrix = scheme.sign(rows["text"])
-                packed = Texts(matrix.view(np.uint8).ravel(), np.arange(len(rows) + 1) * matrix.strides[0])
+                packed = Texts(
+                    matrix.view(np.uint8).ravel(), np.arange(len(rows) + 1) * matrix.strides[0]
+                )
                 columns = [rows["id"], rows["digest"], n_shingles, packed.to_arrow()]
                 yield pa.record_batch(columns, names=["id", "digest", "n_shingles", "signature"])
 
@@ -227,7 +235,9 @@ class NearDedup:
 
         signatures = originals.select("id", F.col("signature").alias("payload"))
         n_entries = originals.count() * len(scheme.key_places)
-        entries = settle(shared_keys(signatures.sortWithinPartitions("id"), index_entries, n_entries))
+        entries = settle(
+            shared_keys(signatures.sortWithinPartitions("id"), index_entries, n_entries)
+        )
         # Near copies share most of their keys. Of the keys with the same members, one is enough.
         same_members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members_{i}") for i in (1, 2)]
         keys = (

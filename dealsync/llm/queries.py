@@ -112,7 +112,9 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its predicted language. A quarter of the documents is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_documents(spark, data_dir).select(
+        "doc_id", "text", "lang", held_out.alias("held_out")
+    )
     judged = identify_languages(docs, train_language_model(docs.where("not held_out")))
     return judged.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 

@@ -17,15 +17,18 @@ SUBSTRING_DEDUP = f"""
         SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
     windows AS (
         SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead AS n FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING)),
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING)),
     starts AS (
-        SELECT *, n = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS again
+        SELECT *,
+               n = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS again
         FROM windows),
     judged AS (
         SELECT *, bool_or(again) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
         FROM starts)
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), ''))
+               AS kept_sha256
     FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
 
 BENCHMARK_DECONTAMINATION = f"""
@@ -53,7 +56,8 @@ BENCHMARK_DECONTAMINATION = f"""
 NEAR_DEDUP = f"""
     WITH RECURSIVE texts AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+            '{WORD}') AS words
         FROM documents),
     sets AS (SELECT doc_id, {_shingles("words")} AS shingles, len(shingles) AS size FROM texts),
     held AS (SELECT doc_id, size, unnest(shingles) AS shingle FROM sets),

@@ -4,9 +4,9 @@
    window holds one whole block, so every repeat of a window's length contains an anchor.
 2. The index is probed with the run of a block's length that starts at each word of each text.
 3. A hit is extended to the left and to the right, into each window that holds it. Comparing hits in
-   pairs would be quadratic for a popular block, so extensions meet by their hashes instead, of which
-   96 bits and more must agree. Extensions that follow one another in both texts are chained until
-   the repeat ends.
+   pairs would be quadratic for a popular block, so extensions meet by their hashes instead, of
+   which 96 bits and more must agree. Extensions that follow one another in both texts are chained
+   until the repeat ends.
 
 Texts are shuffled only by their own id. What is sent per word is a few bytes.
 """
@@ -31,8 +31,8 @@ _BYTES_PER_WORD = 5
 class SubstringDedup:
     """Finds each run of ``window`` words that also starts earlier in the corpus.
 
-    Earlier means in a document with a smaller integer id, or further left in the same one. Words are
-    what stands between ASCII white space, and are compared as they are.
+    Earlier means in a document with a smaller integer id, or further left in the same one. Words
+    are what stands between ASCII white space, and are compared as they are.
 
     A null text is empty, and a text shorter than the window loses nothing. An id names one text:
     repeated rows are one document, and each gets its result. A row whose id is null is compared

@@ -34,9 +34,9 @@ class SuffixDedup:
     That changes the cost, not the result.
 
     A null text is empty, and a text shorter than ``length`` loses nothing. An integer id names one
-    text: repeated rows are one document, and each gets its result. A row whose id is null is compared
-    with nothing. An empty table gives an empty result, and no other column is read. Long texts are
-    hashed in bounded parts.
+    text: repeated rows are one document, and each gets its result. A row whose id is null is
+    compared with nothing. An empty table gives an empty result, and no other column is read. Long
+    texts are hashed in bounded parts.
     """
 
     length: int = 50
@@ -49,7 +49,7 @@ class SuffixDedup:
             raise ValueError(f"length must be more than {OCTET} bytes")
 
     def find_repeats(self, docs: DataFrame) -> DataFrame:
-        """Per document with repeats, its id and ``spans``: maximal runs as ``start`` and ``end``."""
+        """Per document with repeats, its id and ``spans``: each run's ``start`` and ``end``."""
         # A longer anchor tells more precisely what is shared, and costs more minimizers.
         coarse = Phraser(self.length, max(self.length * 2 // 3 - 1, OCTET), stride=16)
         fine = Phraser(self.length, max(self.length - 6, OCTET), stride=1)
@@ -91,7 +91,9 @@ class SuffixDedup:
 
     def _later_suffixes(self, phrases: DataFrame) -> DataFrame:
         """The ``id`` and ``start`` of the suffixes that begin like one of an earlier document."""
-        pairs = phrases.mapInArrow(self._first_pairs, "id long, start int, rank long, next_rank long")
+        pairs = phrases.mapInArrow(
+            self._first_pairs, "id long, start int, rank long, next_rank long"
+        )
         for offset in doubling_steps(OCTET, self.length)[1:]:
             ahead = Window.partitionBy("id").orderBy("start").rangeBetween(offset, offset)
             pairs = settle(
@@ -117,7 +119,9 @@ class SuffixDedup:
             starts = at - texts.offsets[row] + batch["start"].to_numpy()[row]
             # As a signed number, with the first byte highest, eight bytes sort as they do as text.
             ranks = (texts.octets().byteswap() ^ np.uint64(1 << 63)).view(np.int64)
-            columns = batch["id"].take(row), starts.astype(np.int32), ranks[at], ranks[at + first_offset]
+            columns = batch["id"].take(row), starts.astype(np.int32), ranks[at], ranks[
+                at + first_offset
+            ]
             yield pa.record_batch(list(columns), names=["id", "start", *_PAIR])
 
 

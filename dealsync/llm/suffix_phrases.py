@@ -1,7 +1,7 @@
 """Choosing the suffixes that have to be sorted, without changing what the sort would find.
 
-Every string of the threshold's length is known by its minimizer: the least hash of its substrings of
-a fixed, shorter length. Equal strings have equal minimizers. That allows two exact reductions:
+Every string of the threshold's length is known by its minimizer: the least hash of its substrings
+of a fixed, shorter length. Equal strings have equal minimizers. That allows two exact reductions:
 
 * A string whose minimizer no other document has occurs in no other document.
 * Cutting texts at chosen minimizers gives overlapping phrases, and copies of a passage give equal

@@ -33,7 +33,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixStatistics:
-    """Per top-level domain or file extension, its share of the examples and of blocks among them."""
+    """Per top-level domain or file extension, its share of the examples and how often blocked."""
 
     block_share: float
     known: Mapping[str, tuple[float, float]]
@@ -72,7 +72,9 @@ def fitting_rule(url: ColumnOrName, rules: Sequence[Rule]) -> Column:
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     ordered = sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK, r))
     table = constant(
-        [rule._asdict() for rule in ordered], "array<struct<verdict:string,host:string,path:string>>"
+        [
+            rule._asdict() for rule in ordered
+        ], "array<struct<verdict:string,host:string,path:string>>"
     )
 
     def first_fit(own: Column) -> Column:
@@ -178,7 +180,7 @@ def judge_urls(
     rule = F.col("rule")
     learned = F.when(F.col("block_score") > max_score, BLOCK).otherwise(ALLOW)
     return fitted.withColumns(
-        {"rule": F.concat(rule["host"], rule["path"]), "verdict": F.coalesce(rule["verdict"], learned)}
+        {"rule": F.concat(rule.host, rule.path), "verdict": F.coalesce(rule.verdict, learned)}
     )
 
 

@@ -24,7 +24,9 @@ ITEMS = [
 
 
 def corpus():
-    whole = [(i, f"{prose(30, i)} ({text}) {prose(30, -i)}") for i, (_, text) in enumerate(ITEMS[:12])]
+    whole = [
+        (i, f"{prose(30, i)} ({text}) {prose(30, -i)}") for i, (_, text) in enumerate(ITEMS[:12])
+    ]
     # Just enough and just too little of an item.
     parts = [
         (1_000 * n + cut, f"{prose(n // 2 + 2 - cut, f'item {n}')} {prose(10, 'tail')}")

@@ -19,7 +19,9 @@ def estimates(spark, printer, pairs):
 def test_a_filled_bin_holds_the_low_bits_of_its_least_hash(spark):
     docs = docs_frame(spark, [(n, prose(n, n)) for n in (1, 30, 300, 100_000)])
     printed = Fingerprinter().add_fingerprints(docs)
-    for fingerprint, hashes in printed.select("fingerprint", shingle_hashes(lower_words("text"), 5)).collect():
+    for fingerprint, hashes in printed.select(
+        "fingerprint", shingle_hashes(lower_words("text"), 5)
+    ).collect():
         least = {(value >> 57) + 64: value & 0xFF for value in sorted(hashes, reverse=True)}
         stored = bytes.fromhex(fingerprint)
         assert len(stored) == 128

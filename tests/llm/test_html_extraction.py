@@ -16,6 +16,9 @@ PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{i}">Section {i}</a>' for i in range(6)) + "</ul>"
 REMARKS = "".join(f"<div><b>Reader {i}</b><p>{prose(120, -i)}</p></div>" for i in range(4))
 
+FRAGMENTS = """<p> </p> <div> </div> <a> </a> <li> <td> <tr> <br> <h1> <nav> <article> </article>
+    <svg> </svg> <form> <script> <!-- <![ < & &#x text. text."""
+
 PAGES = {
     "semantic": f"""<!DOCTYPE html><html><head><title>Tab</title><style>p {{}}</style>
         <script>var p = "</p><p>no";</script></head><body class="has-sidebar">
@@ -24,7 +27,8 @@ PAGES = {
         <form><label>Mail</label><button>Send</button></form></article>
         <aside>{prose(300, 5)}</aside><section id="comments">{REMARKS}</section>
         <footer>{prose(20, 6)}</footer></body></html>""",
-    "named boxes": f"""<div class="cookieNotice">{prose(40, 7)}</div><div id="top-menu">{LINKS}</div>
+    "named boxes": f"""<div class="cookieNotice">{prose(40, 7)}</div>
+        <div id="top-menu">{LINKS}</div>
         <div class="layout with-sidebar"><div class="post">{TITLE}{PARAGRAPHS}</div>
         <div class="sidebar">{prose(50, 5)}</div></div><div class="footer">Legal</div>""",
     "nameless boxes": f"""<div><div><span>Welcome</span> <b>back</b></div><div>{LINKS}</div></div>
@@ -34,8 +38,8 @@ PAGES = {
     "table": f"""<table><tr><td>{LINKS}<td>{TITLE}{PARAGRAPHS}<td>{LINKS}
         <tr><td><a href="/">Home</a> | <a href="/a">About</a> | Legal</table>""",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{TITLE}{PARAGRAPHS}</div></form>",
-    "title apart": f"<div>{LINKS}</div>{TITLE}<div class='body'>{PARAGRAPHS}</div><div>{LINKS}</div>",
-    "header of its own": f"<article><header>{TITLE}<a href='/'>Share</a></header>{PARAGRAPHS}</article>",
+    "title apart": f"<div>{LINKS}</div>{TITLE}<div>{PARAGRAPHS}</div><div>{LINKS}</div>",
+    "header of its own": f"<article><header>{TITLE}<a>Share</a></header>{PARAGRAPHS}</article>",
     "a box per block": f"""<div>{LINKS}</div><div>{"".join(f"<div>{b}</div>" for b in BLOCKS)}</div>
         <div>{LINKS}</div>""",
     "sections": f"""<div>{LINKS}</div><div>{TITLE}<section><p>{BLOCKS[1]}<p>{BLOCKS[2]}</section>
@@ -70,13 +74,12 @@ def test_details(html, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(
-    "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <br> <h1> <nav> <article> </article> <svg> </svg> "
-    "<form> <script> <!-- <![ < & &#x text. text.".split() + ["<p hidden>", "<i class>", " "]
-)))
+@given(st.lists(st.sampled_from([*FRAGMENTS.split(), "<p hidden>", "<i class>", " "])))
 def test_any_markup_gives_tidy_blocks(parts):
     text = main_text("".join(parts))
-    assert all(block and block == " ".join(block.split()) for block in text.split("\n\n")) or not text
+    assert all(
+        block and block == " ".join(block.split()) for block in text.split("\n\n")
+    ) or not text
 
 
 def test_the_threshold_parts_the_clusters():
@@ -87,7 +90,9 @@ def test_the_threshold_parts_the_clusters():
 def test_odd_rows(spark):
     long = "<div>" * 5_000 + PARAGRAPHS * 2_000
     rows = [(1, None), (2, ""), (None, PAGES["semantic"]), (None, PAGES["semantic"]), (3, long)]
-    pages = docs_frame(spark, [(*row, "old") for row in rows], "page_id long, html string, text string")
+    pages = docs_frame(
+        spark, [(*row, "old") for row in rows], "page_id long, html string, text string"
+    )
     expected = [(1, ""), (2, ""), *[(None, ARTICLE)] * 2, (3, "\n\n".join(BLOCKS[1:] * 2_000))]
     assert_same_rows(extract_main_text(pages).select("page_id", "text"), expected)
     assert extract_main_text(pages.limit(0)).collect() == []

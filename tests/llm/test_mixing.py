@@ -28,11 +28,15 @@ def test_each_source_takes_its_first_documents_in_pareto_order(spark):
     draw = random.Random(4)
     rows = [(i, "hot", (10, 20, 80)[i % 3]) for i in range(6_000)]
     rows += [(-i, None, draw.randint(1, 400)) for i in range(1, 300)]
-    rows += [(7_000, "small", 500), (7_001, "mid", 40_000), (7_002, "void", None), (None, "stray", 9)]
+    rows += [
+        (7_000, "small", 500), (7_001, "mid", 40_000), (7_002, "void", None), (None, "stray", 9)
+    ]
     sizes = Counter()
     for _, source, size in rows:
         sizes[source] += size or 0
-    weights = frame(spark, [("hot", 2), (None, 0.5), ("small", 3), ("mid", 1), ("void", 1)], WEIGHTS)
+    weights = frame(
+        spark, [("hot", 2), (None, 0.5), ("small", 3), ("mid", 1), ("void", 1)], WEIGHTS
+    )
     mixer, docs = Mixer(volume=1.0, max_copies=2), docs_frame(spark, rows, SIZED)
     drawn = mixer.count_copies(docs, mixer.plan(docs, weights))
     by_source = defaultdict(list)
@@ -41,7 +45,9 @@ def test_each_source_takes_its_first_documents_in_pareto_order(spark):
 
     # "small" is full at once, and "mid" once it gets a share of that excess.
     rest = sizes.total() - 1_000 - 80_000
-    targets = {"small": 1_000, "mid": 80_000, "hot": 0.8 * rest, None: 0.2 * rest, "void": 0, "stray": 0}
+    targets = {
+        "small": 1_000, "mid": 80_000, "hot": 0.8 * rest, None: 0.2 * rest, "void": 0, "stray": 0
+    }
     assert {source: own[0].target for source, own in by_source.items()} == pytest.approx(targets)
     assert [by_source[name][0].copies for name in ("small", "mid", "void", "stray")] == [2, 2, 0, 0]
 
@@ -53,7 +59,9 @@ def test_each_source_takes_its_first_documents_in_pareto_order(spark):
         ordered = sorted(by_source[source], key=rank)
         copies = [row.copies for row in ordered]
         assert copies == sorted(copies, reverse=True)
-        assert sum(row.expected_copies * row.size for row in ordered) == pytest.approx(targets[source])
+        assert sum(
+            row.expected_copies * row.size for row in ordered
+        ) == pytest.approx(targets[source])
         taken = sum(row.copies * row.size for row in ordered)
         assert abs(taken - targets[source]) <= max(row.size for row in ordered) / 2
 
@@ -65,9 +73,13 @@ def test_each_source_takes_its_first_documents_in_pareto_order(spark):
 
 
 def test_the_mix_repeats_whole_rows(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (2, "a", None), (None, None, "x " * 50_000), (3, "b", "x")]
+    rows = [
+        (1, "a", "x y"), (1, "a", "x y"), (2, "a", None), (None, None, "x " * 50_000), (3, "b", "x")
+    ]
     docs = docs_frame(spark, rows, "doc_id long, source string, text string")
     weights = frame(spark, [("a", 1), (None, 1), ("b", 0)], WEIGHTS)
-    mixed = Mixer(volume=9, max_copies=2).mix(docs.withColumn("copy_no", F.lit("old")), word_count("text"), weights)
+    mixed = Mixer(volume=9, max_copies=2).mix(
+        docs.withColumn("copy_no", F.lit("old")), word_count("text"), weights
+    )
     expected = [(*row, copy) for row in docs.collect() if row.source != "b" for copy in (1, 2)]
     assert_same_rows(mixed, expected)

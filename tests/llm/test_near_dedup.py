@@ -48,7 +48,9 @@ def corpus():
     ]
 
 
-@pytest.mark.parametrize("scheme", [Signatures(0.8), Signatures(0.85), Signatures(0.9, chunk_errors=2)])
+@pytest.mark.parametrize(
+    "scheme", [Signatures(0.8), Signatures(0.85), Signatures(0.9, chunk_errors=2)]
+)
 def test_signatures_within_the_radius_share_a_key(scheme):
     draw = np.random.default_rng(0)
     one = draw.integers(0, 1 << 16, (300, scheme.n_hashes), dtype=np.uint16)
@@ -80,7 +82,9 @@ def test_split_groups_are_connected_like_whole_ones(spark):
     values = {i: draw.randrange(4 if i % 2 else 600) for i in range(400)}
     groups = {1: range(300), 2: range(290, 295), 3: range(300, 400, 2)}
     rows = [(group, i, b"%d" % values[i]) for group, ids in groups.items() for i in ids]
-    links = spanning_links(frame(spark, rows, "group long, id long, payload binary"), close, 16).collect()
+    links = spanning_links(
+        frame(spark, rows, "group long, id long, payload binary"), close, 16
+    ).collect()
     pairs = (pair for ids in groups.values() for pair in combinations(ids, 2))
     passing = [(a, b) for a, b in pairs if abs(values[a] - values[b]) <= 3]
     assert least_reachable(values, links) == least_reachable(values, passing)
@@ -99,7 +103,9 @@ def test_components_are_those_of_all_pairs(spark):
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = docs_frame(spark, corpus())
     kept = {doc_id for doc_id, _, _, leads in near_components(corpus(), 0.8) if leads}
-    assert_same_rows(NearDedup().drop_duplicates(docs), {r for r in docs.collect() if r.doc_id in kept})
+    assert_same_rows(
+        NearDedup().drop_duplicates(docs), {r for r in docs.collect() if r.doc_id in kept}
+    )
 
 
 def test_texts_without_words_are_signed():

@@ -56,7 +56,9 @@ def test_patterns_are_recognised(value, kinds):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["horse", "Key", "1999", "asdf", "zz", "7", "İ", "#q"]), max_size=5))
+@given(
+    st.lists(st.sampled_from(["horse", "Key", "1999", "asdf", "zz", "7", "İ", "#q"]), max_size=5)
+)
 def test_no_segmentation_is_cheaper(parts):
     value = "".join(parts)
     patterns = list(guess_cost.pattern_segments(value, RANKS))
@@ -66,7 +68,9 @@ def test_no_segmentation_is_cheaper(parts):
         ends = range(start + 1, len(value) + 1)
         steps = [(end, sum(map(guess_cost.character_bits, value[start:end]))) for end in ends]
         steps += [(one.end, one.bits) for one in patterns if one.start == start]
-        return min((bits + guess_cost.SEGMENT_BITS + least_from(end) for end, bits in steps), default=0)
+        return min(
+            (bits + guess_cost.SEGMENT_BITS + least_from(end) for end, bits in steps), default=0
+        )
 
     bits, segments = cheapest_segments(value, RANKS)
     assert bits == pytest.approx(least_from(0))

@@ -40,7 +40,9 @@ def test_exactly_the_repeated_windows_go(spark, window):
     expected = []
     for doc_id, text in rows:
         own, gone = (text or "").encode().split(), removed.get(doc_id, ())
-        expected.append((doc_id, [w for i, w in enumerate(own) if i not in gone], len(own), len(gone)))
+        expected.append(
+            (doc_id, [w for i, w in enumerate(own) if i not in gone], len(own), len(gone))
+        )
     cleaned = SubstringDedup(window).remove_repeats(docs_frame(spark, rows)).collect()
     assert_same_rows([(i, text.encode().split(), *rest) for i, text, *rest in cleaned], expected)
     assert next(row.text for row in cleaned if row.doc_id == 3) == f"{prose(3, 3)}\n{prose(7, -3)}"

@@ -33,7 +33,9 @@ JUDGED = [
 
 def made_up_url(draw):
     """Blocked if it has many parameters, or else if a cheap domain goes with a deep path."""
-    suffix, depth, n_parameters = draw.choice(["test", "example", "invalid"]), *draw.choices(range(6), k=2)
+    suffix, depth, n_parameters = draw.choice(
+        ["test", "example", "invalid"]
+    ), *draw.choices(range(6), k=2)
     path = "".join(f"/{draw.randrange(10 ** draw.randint(1, 6))}" for _ in range(depth))
     query = "&".join(f"{name}=1" for name in "abcdef"[:n_parameters])
     blocked = n_parameters > 3 or (suffix == "invalid" and depth > 2)
@@ -67,7 +69,9 @@ def test_the_model_judges_unseen_urls(spark):
 
 def test_a_leaf_is_one_newton_step(spark):
     rows = [([0.0, 5.0], False)] * 6 + [([None, 9.0], True)] * 6
-    model = fit_trees(frame(spark, rows, "features array<double>, label boolean"), n_trees=1, depth=1)
+    model = fit_trees(
+        frame(spark, rows, "features array<double>, label boolean"), n_trees=1, depth=1
+    )
     (tree,) = model.trees
     assert (model.bias, tree.features) == (0.0, (1,))
     assert tree.values[1:] == pytest.approx([-0.5 * 3 / 2.5, 0.5 * 3 / 2.5])
