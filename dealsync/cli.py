@@ -59,7 +59,7 @@ class Commands:
         sync_grids(sheets, rows, targets, self._audits().production)
 
     def sync_staging(self) -> RunReport:
-        """Upsert the staging rows above the high-water mark into the sheet, under the test audit."""
+        """Upsert the staging rows above the high-water mark into the sheet; audited as TEST."""
         mark = HighWaterMark(self.spark, f"{self.args.state}/mark")
         options = SyncOptions(reset_mark=self.args.reset_mark, dry_run=self.args.dry_run)
         audit = self._audits().test

@@ -4,7 +4,7 @@ import logging
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -105,14 +105,16 @@ def sync_grids(
     """
     started_at = datetime.now(UTC)
     messages: list[_Message] = [
-        (sheet.sheet_id, "info", f"Sheet {sheet.sheet_id}, {sheet.start_date} to {sheet.end_date}", None)
-        for sheet in sheets
+        (sheet_id, "info", f"Sheet {sheet_id}, {start} to {end}", None)
+        for sheet_id, start, end in map(astuple, sheets)
     ]
     with targets.store.exclusively():
         try:
             plan = _plan_and_write(sheets, extract, targets)
         except Exception as failure:
-            messages += [(sheet.sheet_id, "mark_error", describe(failure), None) for sheet in sheets]
+            messages += [
+                (sheet.sheet_id, "mark_error", describe(failure), None) for sheet in sheets
+            ]
             _store_runs(audit, started_at, messages)
             raise
         _store_runs(audit, started_at, [*messages, *plan.messages()], plan.changed)
@@ -122,7 +124,9 @@ def _plan_and_write(sheets: Sequence[GridSheet], extract: DataFrame, targets: Gr
     store, sheet_id = targets.store, F.col("sheet_id")
     grid = targets.read().where(sheet_id.isin([sheet.sheet_id for sheet in sheets]))
     # A placeholder gives a sheet without any row its blank header.
-    listed = small_table(store.spark, ({"sheet_id": s.sheet_id} for s in sheets), targets.table.schema)
+    listed = small_table(
+        store.spark, ({"sheet_id": s.sheet_id} for s in sheets), targets.table.schema
+    )
     judged = checkpoint(judge_headers(grid.unionByName(listed)))
     headers = {row.sheet_id: row for row in judged.drop("header").collect()}
 

@@ -131,7 +131,9 @@ def _extract(spark: SparkSession, extractors: Sequence[Extractor], run: RunRecor
     records = reduce(DataFrame.unionByName, parts, nothing)
 
     # A source that is asked for by name gets its lines also if it has no record.
-    named = ({"source_name": e.source_name, "n": 0} for e in extractors if e.source_name is not None)
+    named = (
+        {"source_name": e.source_name, "n": 0} for e in extractors if e.source_name is not None
+    )
     counts = checkpoint(
         records.select("source_name", F.lit(1).alias("n"))
         .union(small_table(spark, named, "source_name string, n int"))

@@ -78,7 +78,9 @@ def merge_edits(copies: DataFrame, target: SheetTarget) -> EditMerge:
             store.replace(REFUSED_COPIES, headers.where(~counts)),
             store.replace(SKIPPED_EDITS, skipped.select("sheet_id", "sheet_row")),
         )
-        left_out = concurrently(spark, *(store.read(t).count for t in (REFUSED_COPIES, SKIPPED_EDITS)))
+        left_out = concurrently(
+            spark, *(store.read(t).count for t in (REFUSED_COPIES, SKIPPED_EDITS))
+        )
 
     if any(left_out):
         log.warning("left out %d copies for their header and %d rows without a key", *left_out)

@@ -20,9 +20,9 @@ _FIRST_CHANGE_ITEM = 2
 def field_history(calls: DataFrame) -> DataFrame:
     """One row per recorded change, with its ``change_no`` and its ``link`` to the one before.
 
-    A change is the FIRST of its entity and field, CONTINUED from the value that the one before left,
-    REPEATED if that update didn't stick, or BROKEN if the value changed unrecorded in between. A
-    text that doesn't have the form of a change is UNPARSED.
+    A change is the FIRST of its entity and field, CONTINUED from the value that the one before
+    left, REPEATED if that update didn't stick, or BROKEN if the value changed unrecorded in
+    between. A text that doesn't have the form of a change is UNPARSED.
     """
     parses = F.col("text").rlike(_CHANGE)
     changes = checkpoint(
@@ -43,7 +43,9 @@ def field_history(calls: DataFrame) -> DataFrame:
     parsed = changes.where("field IS NOT NULL").withColumn("step", F.struct(*_PARTS[1:]))
     hot = find_hot_keys(parsed, ["entity_id", "field"], order="call_id")
     chained = with_previous(parsed, hot, "step", "before", then_by=["item_no"])
-    counted = with_total_before(hot.sliced(chained), hot, ["call_id", "item_no"], F.lit(1), "n_before")
+    counted = with_total_before(
+        hot.sliced(chained), hot, ["call_id", "item_no"], F.lit(1), "n_before"
+    )
     link = (
         F.when(F.isnull("before"), "FIRST")
         .when(F.col("old_value") == F.col("before.new_value"), "CONTINUED")

@@ -40,7 +40,9 @@ def judge_headers(grid: DataFrame) -> DataFrame:
         F.count_if(position > HEADER_ROW).alias("n_rows"),
         F.greatest(F.max(position), F.lit(HEADER_ROW)).alias("last_row"),
     )
-    header = F.when(F.col("outcome") == CREATED, F.col("added")).otherwise(F.concat("typed", "added"))
+    header = F.when(F.col("outcome") == CREATED, F.col("added")).otherwise(
+        F.concat("typed", "added")
+    )
     return repair_headers(sheets.withColumn("cells", F.col("typed"))).select(
         "sheet_id",
         F.col("outcome").alias("header_outcome"),
@@ -62,11 +64,13 @@ def body_rows(grid: DataFrame) -> DataFrame:
 
 
 def rows_per_sheet(extract: DataFrame, sheets: Sequence[GridSheet]) -> DataFrame:
-    """Each source row once for every sheet whose range holds its raw date, with that ``sheet_id``."""
+    """Each source row with the ``sheet_id`` of every sheet whose range holds its raw date."""
     day = F.col("fechaprereserva")
     ranges = constant(list(map(asdict, sheets)), f"array<struct<{INPUT_SCHEMAS['grid_sheets']}>>")
     holding = F.filter(ranges, lambda sheet: day.between(sheet.start_date, sheet.end_date))
     # The overall range is a filter that reaches the scan.
     start = min((sheet.start_date for sheet in sheets), default="")
     end = max((sheet.end_date for sheet in sheets), default="")
-    return extract.where(day.between(start, end)).withColumn("sheet_id", F.explode(holding.sheet_id))
+    return extract.where(day.between(start, end)).withColumn(
+        "sheet_id", F.explode(holding.sheet_id)
+    )

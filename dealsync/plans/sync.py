@@ -96,7 +96,9 @@ def bad_dates() -> Column:
         F.struct(F.lit(name).alias("column_name"), value.alias("bad_value"))
         for name, value in cleaned(DATE_COLUMNS).items()
     )
-    return F.filter(F.array(*cells), lambda cell: is_impossible_date(cell.bad_value) & has_full_key())
+    return F.filter(
+        F.array(*cells), lambda cell: is_impossible_date(cell.bad_value) & has_full_key()
+    )
 
 
 def date_warnings(plan: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -51,7 +51,8 @@ def audit_by_environment(
 ) -> DataFrame:
     """Take the job live step by step on one copy of the state, and read each run from its audit.
 
-    Each row also says how many runs the two audits held afterwards, and how many entities the state.
+    Each row also says how many runs the two audits held afterwards, and how many entities the
+    state.
     """
     extractors = table_extractors(_records(spark, data_dir))
     state, audits = _state_copy(spark, data_dir), inputs.new_audits(spark)

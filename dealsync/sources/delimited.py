@@ -40,7 +40,9 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder as rows. Exports that Spark would pass over as hidden are an error."""
     folder = Folder(spark, path)
     if hidden := folder.names(f"[_.]*{{{','.join(EXPORT_SUFFIXES)}}}"):
-        raise ValueError(f"Spark skips names that start with _ or a dot; rename {', '.join(hidden)}")
+        raise ValueError(
+            f"Spark skips names that start with _ or a dot; rename {', '.join(hidden)}"
+        )
     scan = spark.read.format("binaryFile").load(path)
     files = _as_files(scan)
     # Spark's scan leaves out empty files, but an empty export belongs in the report.

@@ -42,7 +42,9 @@ def read_attempts(files: DataFrame) -> DataFrame:
         .withColumn("text", delimited.decoded(content, F.col("encoding")))
     )
     return (
-        decoded.select("file_name", "encoding", delimited.sniffed_separator("text").alias("sniffed"))
+        decoded.select(
+            "file_name", "encoding", delimited.sniffed_separator("text").alias("sniffed")
+        )
         .join(_trials(decoded), "file_name", "left")
         .withColumn("won", _first_success(F.col("trials")))
         .selectExpr(
@@ -67,7 +69,7 @@ def _first_fitting_encoding(content: Column) -> Column:
 
 
 def _trials(decoded: DataFrame) -> DataFrame:
-    """Per file, a map from each separator with a usable header to its ``lines`` and ``bad_lines``."""
+    """Per file, the ``lines`` and ``bad_lines`` under each separator that yields a header."""
 
     def with_header(separator: Column) -> Column:
         header = delimited.split_cells(delimited.first_record("text", separator), separator)
@@ -75,14 +77,18 @@ def _trials(decoded: DataFrame) -> DataFrame:
 
     def records(trial: Column) -> Column:
         found = delimited.split_records("text", trial.separator).alias("records")
-        return F.struct(trial.separator.alias("separator"), F.size(trial.header).alias("width"), found)
+        return F.struct(
+            trial.separator.alias("separator"), F.size(trial.header).alias("width"), found
+        )
 
     tried = F.transform(texts(delimited.SEPARATORS), with_header)
     usable = F.filter(tried, lambda trial: F.array_contains(trial.header, HISTORY_HEADER[0]))
     lines = decoded.select("file_name", F.inline(F.transform(usable, records))).select(
         "file_name", "separator", "width", F.posexplode_outer("records").alias("row_no", "record")
     )
-    is_too_wide = F.size(delimited.split_cells(F.col("record"), F.col("separator"))) > F.col("width")
+    is_too_wide = F.size(
+        delimited.split_cells(F.col("record"), F.col("separator"))
+    ) > F.col("width")
     counts = F.struct((F.count("*") - 1).alias("lines"), F.count_if(is_too_wide).alias("bad_lines"))
     return (
         delimited.in_runs(lines)

@@ -37,7 +37,9 @@ _WHOLE, _ADDED, _SINCE = "whole", "added", "since"
 
 # A write's folder is named <number>.<mode>.<label>.<commit id>. The mode says which earlier writes
 # it stands for: all, none, or those since a number.
-_WRITE_FOLDER = re.compile(rf"([0-9]+)\.(?:({_WHOLE})|{_ADDED}|{_SINCE}([0-9]+))\.(.+)\.([0-9a-f]+)")
+_WRITE_FOLDER = re.compile(
+    rf"([0-9]+)\.(?:({_WHOLE})|{_ADDED}|{_SINCE}([0-9]+))\.(.+)\.([0-9a-f]+)"
+)
 
 
 @dataclass(frozen=True)
@@ -145,7 +147,8 @@ class TableStore:
 
         def save(write: Write) -> None:
             table, earlier = write.table, self._written(write.table)
-            name = f"{earlier[-1].number + 1 if earlier else 1:09d}.{write.mode}.{label}.{commit_id}"
+            number = earlier[-1].number + 1 if earlier else 1
+            name = f"{number:09d}.{write.mode}.{label}.{commit_id}"
             rows = write.rows.sortWithinPartitions(*table.order) if table.key else write.rows
             rows.write.parquet(f"{self.path}/{table.name}/{name}")
 

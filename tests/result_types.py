@@ -48,7 +48,9 @@ def typed(query, *arguments):
     """The query's result, once its columns are found to have their types. All others are text."""
     result = query(*arguments)
     known = _TYPES | _EXCEPTIONS.get(query.__name__, {})
-    usual = {name: _TYPES_BY_PREFIX.get(name.partition("_")[0], "string") for name in result.columns}
+    usual = {
+        name: _TYPES_BY_PREFIX.get(name.partition("_")[0], "string") for name in result.columns
+    }
     wrong = [(name, kind) for name, kind in result.dtypes if kind != known.get(name, usual[name])]
     assert not wrong, f"{query.__name__} returns {wrong}"
     return result

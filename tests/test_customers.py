@@ -44,7 +44,9 @@ def test_households(spark, data_dir):
 
 
 def test_look_alike_signs_and_inner_spaces_keep_names_apart(spark):
-    apart = ["Taller Nº 1", "Taller No 1", "Mª Sol", "Ma Sol", "Ma\u00a0Sol", "Ma\u2003Sol", "Munoz"]
+    apart = [
+        "Taller Nº 1", "Taller No 1", "Mª Sol", "Ma Sol", "Ma\u00a0Sol", "Ma\u2003Sol", "Munoz"
+    ]
     names = [*apart, "Muñoz", "MUN\u0303OZ"]
     schema = "arrival_no bigint, clienterazonsocial string, source_db string"
     united = united_names(frame(spark, [(no, name, "db") for no, name in enumerate(names)], schema))

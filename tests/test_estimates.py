@@ -57,7 +57,9 @@ def test_price_quantiles(spark, data_dir):
         price = amount(clean(row["precioventa"]))
         if price.isdigit() and 0 < int(price) < 10**18:
             prices[row["source_db"], clean(row["marca"])].append(int(price))
-    assert_ranks_are_close(typed(branches.approx_price_quantiles, spark, data_dir).collect(), prices)
+    assert_ranks_are_close(
+        typed(branches.approx_price_quantiles, spark, data_dir).collect(), prices
+    )
 
 
 def test_many_prices_beyond_the_precision_of_a_double(spark):
@@ -73,7 +75,8 @@ def test_heavy_values(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = table_rows(data_dir, "branch_operations")
     counts = Counter((c, clean(row[c])) for row in rows for c in estimates.IDENTIFYING_COLUMNS)
-    found = {(c, value): n for c, value, n in typed(branches.approx_heavy_keys, spark, data_dir).collect()}
+    heavy = typed(branches.approx_heavy_keys, spark, data_dir)
+    found = {(c, value): n for c, value, n in heavy.collect()}
     assert found
     assert {cell for cell, n in counts.items() if cell[1] and n >= 0.01 * len(rows)} <= set(found)
     for cell, estimate in found.items():

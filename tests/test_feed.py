@@ -45,7 +45,9 @@ def test_a_sample_holds_whole_histories_and_a_replay_their_start(spark, data_dir
 
     late = [version["id"] for version, is_repeat in versions if is_repeat][10:]
     kept = [(is_repeat, *v.values()) for v, is_repeat in versions if v["id"] not in late]
-    assert_same_rows(typed(feed.replay_feed, spark, data_dir), [(i, *v) for i, v in enumerate(kept, 1)])
+    assert_same_rows(
+        typed(feed.replay_feed, spark, data_dir), [(i, *v) for i, v in enumerate(kept, 1)]
+    )
 
 
 def test_the_draw_depends_on_the_seed_and_the_deals_alone(spark, odd_dir):

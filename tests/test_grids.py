@@ -63,7 +63,9 @@ def test_every_grid_is_synced_by_its_own_header_and_range(spark, data_dir):
 
 def test_each_grid_has_its_run_and_reports_and_a_second_sync_changes_nothing(spark, tmp_path):
     deal = {"prereserva": "7", "sucursal_origen": "SUR", "fechaprereserva": "20260110"}
-    rows = [(1, 1, VISIBLE[:25]), (1, 2, cells_of(**deal)), (1, 5, cells_of(**deal)), (2, 1, ["Vin"])]
+    rows = [
+        (1, 1, VISIBLE[:25]), (1, 2, cells_of(**deal)), (1, 5, cells_of(**deal)), (2, 1, ["Vin"])
+    ]
     origin = frame(spark, rows, INPUT_SCHEMAS["grid_rows"])
     targets = grid_sync.GridTargets(spark, f"{tmp_path}/grids", origin)
     audit = AuditStore(spark, f"{tmp_path}/audit")
@@ -117,7 +119,9 @@ def test_notes_and_the_deals_synced_meanwhile_both_survive_an_import(spark, tmp_
     sync_increment(frame(spark, versions, STAGING_SCHEMA), target, mark, audit)
 
     header, *lines = next((tmp_path / "export").glob("part-*")).read_text().splitlines()
-    typed_in = "," + ",".join(cell or "" for cell in cells_of(prereserva="x", sucursal_origen="SUR"))
+    typed_in = "," + ",".join(
+        cell or "" for cell in cells_of(prereserva="x", sucursal_origen="SUR")
+    )
     noted = min(lines).removesuffix('""') + "Vendido"
     (tmp_path / "edited.csv").write_text("\n".join([header, noted, typed_in, "," * 27]))
     edited = read_edited_export(spark, f"{tmp_path}/edited.csv")

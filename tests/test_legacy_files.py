@@ -123,7 +123,9 @@ def test_backfill(spark, data_dir):
 
 def test_history_rows_and_their_report(spark, data_dir):
     rows = list(exports.history_rows(files(data_dir)))
-    assert_same_rows(typed(legacy.history_read, spark, data_dir), [(n, no, *v) for n, no, v in rows])
+    assert_same_rows(
+        typed(legacy.history_read, spark, data_dir), [(n, no, *v) for n, no, v in rows]
+    )
 
     expected = []
     for file in (file for file in files(data_dir) if file["folder"] == "history"):

@@ -137,7 +137,9 @@ def test_process_daily_health(run):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_audit_field_history(run):
-    steps = [[f"n: '{2 * i}' -> '{2 * i + 1}'", f"n: '{2 * i + 1}' -> '{2 * i + 2}'"] for i in range(60)]
+    steps = [
+        [f"n: '{2 * i}' -> '{2 * i + 1}'", f"n: '{2 * i + 1}' -> '{2 * i + 2}'"] for i in range(60)
+    ]
     calls = rows(
         "call_id run_id body entries",
         (1, "e", ["f: 'a' -> 'b'", None, "f:  'b' -> 'c'", "f: ' -> '", "f: 'a' -> '"]),
@@ -147,8 +149,8 @@ def test_audit_field_history(run):
         kind="update",
     )
     chain = [
-        (5 + i // 2, 2 + i % 2, 3, "hot", "n", str(i), str(i + 1), i + 1, "CONTINUED" if i else "FIRST")
-        for i in range(120)
+        (5 + i // 2, 2 + i % 2, 3, "hot", "n", str(i), str(i + 1), i + 1, link)
+        for i, link in enumerate(["FIRST", *["CONTINUED"] * 119])
     ]
     assert_same_rows(
         run(audit.audit_field_history, audit_calls=calls),
