@@ -13,7 +13,7 @@ from dealsync.llm.secret_scan import CREDENTIAL, SHAPE_KINDS, find_secrets, freq
 from dealsync.llm.shingles import WORD, word_count
 from dealsync.llm.substring_dedup import SubstringDedup
 from dealsync.llm.suffix_dedup import SuffixDedup
-from dealsync.llm.url_filter import ALLOW, BLOCK, Rule, fitting_rule, judge_urls, train_url_model
+from dealsync.llm.url_filter import ALLOW, BLOCK, Rule, host_has_word, judge_urls, train_url_model
 from dealsync.operators.spreading import across_cores
 from dealsync.sources.tables import read_as_stored
 
@@ -25,6 +25,12 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+# Words that mark a host as adult, gambling, pharmacy spam, advertising or piracy.
+ABUSE_WORDS = (
+    "adult", "porn", "xxx", "bets", "betting", "casino", "poker", "pills", "viagra", "ads", "spam",
+    "torrent", "warez",
+)
+
 # The training mix: half as large again as the corpus, with no document more than twice.
 TRAINING_MIX = Mixer(volume=1.5, max_copies=2)
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -79,9 +85,13 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, its URL's verdict. The URLs that rules decide teach the model for all others."""
+    """Per page, its URL's verdict: that of a rule, or else whether it looks like an abusive URL.
+
+    The tables label no URLs, so the examples are labelled by the words of their host. The rules
+    would be poor labels: they choose languages, and a model of them blocks most harmless pages.
+    """
     pages = read_pages(spark, data_dir).select("page_id", "url")
-    labelled = pages.withColumn("blocked", fitting_rule("url", URL_RULES)["verdict"] == BLOCK)
+    labelled = pages.withColumn("blocked", host_has_word("url", ABUSE_WORDS))
     judged = judge_urls(pages, URL_RULES, train_url_model(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 

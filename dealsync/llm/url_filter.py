@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealsync.functions.expressions import ColumnOrName, constant, let
+from dealsync.functions.expressions import ColumnOrName, constant, let, texts
 from dealsync.llm.boosting import BoostedTrees, fit_trees
 from dealsync.llm.frames import settle
 
@@ -88,6 +88,11 @@ def fitting_rule(url: ColumnOrName, rules: Sequence[Rule]) -> Column:
     return let(F.struct(dotted.alias("host"), url_path(url).alias("path")), first_fit)
 
 
+def host_has_word(url: ColumnOrName, words: Sequence[str]) -> Column:
+    """Whether one of the lower-case ``words`` is a whole run of letters in the host."""
+    return F.arrays_overlap(F.split(url_host(url), "[^a-z]+"), texts(words))
+
+
 def lexical_features(url: ColumnOrName) -> dict[str, Column]:
     """Numbers that describe how a URL is written. Null is the empty URL."""
     whole, host, path, query = F.coalesce(url, F.lit("")), *(_part(url, i) for i in (1, 2, 3))

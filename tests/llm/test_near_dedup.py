@@ -80,7 +80,8 @@ def test_split_groups_are_connected_like_whole_ones(spark):
 
     draw = random.Random(2)
     values = {i: draw.randrange(4 if i % 2 else 600) for i in range(400)}
-    groups = {1: range(300), 2: range(290, 295), 3: range(300, 400, 2)}
+    values |= dict.fromkeys(copies := range(1_000, 1_500), 0)
+    groups = {1: range(300), 2: range(290, 295), 3: range(300, 400, 2), 4: copies}
     rows = [(group, i, b"%d" % values[i]) for group, ids in groups.items() for i in ids]
     links = spanning_links(
         frame(spark, rows, "group long, id long, payload binary"), close, 16
@@ -88,7 +89,7 @@ def test_split_groups_are_connected_like_whole_ones(spark):
     pairs = (pair for ids in groups.values() for pair in combinations(ids, 2))
     passing = [(a, b) for a, b in pairs if abs(values[a] - values[b]) <= 3]
     assert least_reachable(values, links) == least_reachable(values, passing)
-    assert len(links) < len(passing) / 10
+    assert sum(a in copies for a, _ in links) == len(copies) - 1
 
 
 @pytest.mark.usefixtures("as_if_large")
