@@ -31,6 +31,9 @@ _EXCERPT_BYTES = 256
 # Enough lanes to make each step of the parse worth a call.
 _PARSE_BYTES = 8 << 20
 
+# A score weighs this many average bytes of a text, so that a long mixed text doesn't look certain.
+_EVIDENCE_BYTES = 8
+
 _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 
@@ -95,15 +98,15 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     *,
-    min_score: float = 0.6,
+    min_score: float = 0.0,
     max_bits_per_byte: float = 8.0,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, whose text is clearly in one of the model's languages.
+    """The rows, unchanged, whose text is in one of the model's languages.
 
-    A text goes if it is null or has no letter, if two languages explain it about equally well, or
-    if even the best takes more bits than ``max_bits_per_byte``: by default, more than the plain
-    bytes. An empty model rejects only the texts without a letter.
+    A text goes if it is null or has no letter, if it scores below ``min_score``, as one in several
+    languages may, or if even the best takes more bits than ``max_bits_per_byte``: by default, more
+    than the plain bytes. An empty model rejects only the texts without a letter.
     """
     if not model:
         return docs.where(F.col(text_column).rlike(_LETTER))
@@ -133,13 +136,15 @@ def _judge(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     for row, automaton in zip(bits, model.values()):
         # A phrase names a place in the reference, or else one of the 256 bytes.
         row[:] = automaton.count_phrases(lanes) * np.log2(automaton.n_bytes + 256)
+    n_bytes = np.maximum(np.diff(letters.offsets), 1)
     least = bits.min(axis=0)
+    odds = np.exp2((least - bits) * np.minimum(_EVIDENCE_BYTES / n_bytes, 1))
     known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False) & bool(model)
     winner = np.where(known, bits.argmin(axis=0), len(model))
     columns = {
         "lang_pred": pa.array([*model, UNDETERMINED]).take(winner),
-        "score": pa.array(known / np.exp2(least - bits).sum(axis=0)),
-        "bits_per_byte": pa.array(least / np.maximum(np.diff(letters.offsets), 1), mask=~known),
+        "score": pa.array(known / odds.sum(axis=0)),
+        "bits_per_byte": pa.array(least / n_bytes, mask=~known),
     }
     return pa.StructArray.from_arrays(columns.values(), names=list(columns))
 
