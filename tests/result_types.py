@@ -28,7 +28,7 @@ _NAMES_BY_TYPE = {
     "timestamp": "last_called_at",
 }
 _TYPES = {name: kind for kind, names in _NAMES_BY_TYPE.items() for name in names.split()}
-_TYPES_BY_PREFIX = {"n": "bigint", "rows": "bigint", "lines": "bigint", "p": "double"}
+_TYPES_BY_PREFIX = {**dict.fromkeys(["n", "rows", "lines", "skipped"], "bigint"), "p": "double"}
 
 _TYPED_STAGING = """capped_repeats expected_vs_synced first_seen_keys history_staging_load
     latest_staging replay_feed sample_keys"""
