@@ -6,6 +6,7 @@ and Han, "CETR: Content Extraction via Tag Ratios", 2010). The high lines select
 page that are content. A region is kept whole, so an article doesn't lose its short lines.
 """
 
+import re
 from collections import Counter
 from itertools import takewhile
 
@@ -25,6 +26,12 @@ _MENU_LINKS = 3
 # A box with a sign of being the article wins against one with up to this many times its text.
 _SIGN_WEIGHT = 3
 
+# The heading of readers' comments, with or without their number.
+_DISCUSSION = re.compile(
+    r"(?i)[0-9 ]*(?:(?:reader )?comments?|replies|responses|comentarios|commentaires|kommentare)"
+    r"[0-9 ():]*"
+)
+
 
 def extract_main_text(
     pages: DataFrame, *, sigma: float = 1.0, html_column: str = "html", text_column: str = "text"
@@ -105,10 +112,16 @@ def _framed(lines: list[Line], blocks: list[Element]) -> np.ndarray:
             wrappers.add(element)
 
     def wraps_page(block: Element) -> bool:
-        # Such as a form around everything, or a layout named "with-sidebar".
+        # Such as a form around everything, or a layout named "sidebar-left".
         return block in wrappers and 2 * (chars[block.end] - chars[block.first]) > chars[-1]
 
-    frames = [b for b in blocks if b.frame or (b.suspect and not wraps_page(b))]
+    def is_discussion(block: Element) -> bool:
+        if block.end - block.first < 2 or block.end - block.first == len(lines):
+            return False
+        opening = lines[block.first]
+        return opening.block.tag in HEADINGS - {"h1"} and bool(_DISCUSSION.fullmatch(opening.text))
+
+    frames = [b for b in blocks if b.frame or is_discussion(b) or (b.suspect and not wraps_page(b))]
     return _inside(frames, len(lines))
 
 
@@ -125,7 +138,13 @@ def _core(lines: list[Line], dense_chars: np.ndarray, framed: np.ndarray) -> Ele
         signs = (box.article is box) + (box in titled)
         return signs == 2, weights[box] * _SIGN_WEIGHT**signs
 
-    return max(weights, key=merit)
+    core = max(weights, key=merit)
+    # A box is only a part of the text if the box around it has dense lines of its own.
+    while not core.article and core.parent and core not in titled and weights[core.parent.box]:
+        if core.parent.box.tag in ("", "html", "body"):
+            break
+        core = core.parent.box
+    return core
 
 
 def _grown(
@@ -156,11 +175,12 @@ def _is_link(line: Line) -> bool:
 
 
 def _menus(lines: list[Line]) -> np.ndarray:
-    """Flags the runs of lines that are lists of links."""
+    """Flags the lists of links, and single links that aren't set as text."""
     is_link = np.array([_is_link(line) for line in lines])
     run = np.cumsum(~is_link)
     n_links = np.bincount(run, is_link * [line.n_links for line in lines])
-    return is_link & (n_links[run] >= _MENU_LINKS)
+    is_boxed = np.array([line.block.box is line.block for line in lines])
+    return is_link & (is_boxed | (n_links[run] >= _MENU_LINKS))
 
 
 def _title(lines: list[Line], first: int, first_kept: int, framed: np.ndarray) -> int | None:

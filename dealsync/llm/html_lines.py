@@ -37,8 +37,8 @@ _BLOCKS = TEXT_BLOCKS | _FRAME_TAGS | {
 
 # Elements whose text a reader doesn't see as text.
 _UNREAD = frozenset({
-    "audio", "button", "canvas", "iframe", "noscript", "object", "script", "select", "style", "svg",
-    "template", "textarea", "title", "video",
+    "audio", "button", "canvas", "iframe", "label", "noscript", "object", "script", "select",
+    "style", "svg", "template", "textarea", "title", "video",
 })
 
 # Elements that have no end tag.
@@ -57,6 +57,11 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# Names that mention a frame without being one, such as has-sidebar and post-header.
+_OWN_NAME = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|category|tag)[-_]\S+|(?:article|entry|post)[-_]+header)"
+)
+
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -79,6 +84,7 @@ class Element:
     frame: bool = False
     suspect: bool = False
     unread: bool = False
+    in_link: bool = False
     block: "Element | None" = None
     box: "Element | None" = None
     article: "Element | None" = None
@@ -128,7 +134,6 @@ class _LineParser(HTMLParser):
             self._parts.append(" ")
             self._after_break = True
         self._n_tags += 1
-        self._n_links += tag == "a"
         if tag not in _VOID:
             self._enter(tag, dict(attrs))
 
@@ -140,7 +145,7 @@ class _LineParser(HTMLParser):
         if not self._current.unread:
             self._parts.append(data)
             self._after_break &= data.isspace()
-            self._link_chars += len(data.strip()) if self._open["a"] else 0
+            self._link_chars += len(data.strip()) if self._current.in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do. The inherited method raises on unknown keywords."""
@@ -159,8 +164,10 @@ class _LineParser(HTMLParser):
         element.frame = tag in _FRAME_TAGS or attrs.get("role") in _FRAME_ROLES
         element.suspect = tag == "form"
         element.unread = parent.unread or tag in _UNREAD
+        element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
+        self._n_links += element.in_link and tag == "a"
         if attrs and tag not in ("html", "body", "main"):
-            names = f"{element.classes} {attrs.get('id') or ''}"
+            names = _OWN_NAME.sub("", f"{element.classes} {attrs.get('id') or ''}")
             words = {word.lower() for word in _NAME_WORD.findall(names)}
             is_hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
             element.suspect |= bool(words & _FRAME_WORDS)

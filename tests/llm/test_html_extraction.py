@@ -16,7 +16,7 @@ PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{i}">Section {i}</a>' for i in range(6)) + "</ul>"
 REMARKS = "".join(f"<div><b>Reader {i}</b><p>{prose(120, -i)}</p></div>" for i in range(4))
 
-FRAGMENTS = """<p> </p> <div> </div> <a> </a> <li> <td> <tr> <br> <h1> <nav> <article> </article>
+FRAGMENTS = """<p> </p> <div> </div> </a> <li> <td> <tr> <br> <h1> <nav> <article> </article>
     <svg> </svg> <form> <script> <!-- <![ < & &#x text. text."""
 
 PAGES = {
@@ -47,6 +47,11 @@ PAGES = {
     "line breaks": f"<div>{LINKS}</div><div>{'<br> <br>'.join(BLOCKS)}</div>",
     "teasers": f"""<div>{TITLE}{PARAGRAPHS}</div><div>{LINKS}</div>
         <div><article><p>{prose(35, 8)}<p>{prose(15, 9)}</article></div>""",
+    "lead and parts": f"""<div>{LINKS}</div><div><a name="top">{TITLE}<p>{BLOCKS[1]}<p>{BLOCKS[2]}
+        <div class="a"><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div><div><a href="/">Buy now</a></div>
+        <p>{BLOCKS[5]}</div>""",
+    "blog": f"""<main><div class="post has-comments"><div class="post-header">{TITLE}</div>
+        <div>{PARAGRAPHS}</div></div><div><h3>4 Comments</h3>{REMARKS}</div></main>""",
     "bare": TITLE + PARAGRAPHS.replace("</p>", "").replace("<p>", "<p><b>"),
 }
 
@@ -60,7 +65,7 @@ def test_the_article_and_nothing_else(build):
     ("html", "text"),
     [
         ("<p> a &amp;amp;\n\t b&nbsp;&#x1F3E0;<br>c<i>d</i> &lt;p&gt;</p>", "a &amp; b 🏠 cd <p>"),
-        ("<article><p>See <a>this</a>.<p><a>A source</a></article>", "See this.\n\nA source"),
+        ("<article><p>See <a href=x>this</a>.<p><a href=y>A source", "See this.\n\nA source"),
         ("<p>One<span hidden>x</span><span style='display: none'>y</span> two", "One two"),
         ("<p>One <span class='ad'>Buy!</span>two", "One two"),
         ("<![if x]><![nonsense]><p>Kept &#" + "9" * 5000 + ";", "Kept \ufffd"),
@@ -74,7 +79,7 @@ def test_details(html, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*FRAGMENTS.split(), "<p hidden>", "<i class>", " "])))
+@given(st.lists(st.sampled_from([*FRAGMENTS.split(), "<p hidden>", "<a href>", "<i class>", " "])))
 def test_any_markup_gives_tidy_blocks(parts):
     text = main_text("".join(parts))
     assert all(
