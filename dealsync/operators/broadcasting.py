@@ -1,7 +1,6 @@
 """The one check that stands before every broadcast."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.dealsync.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -20,7 +19,10 @@ def collect_settings(rows: DataFrame, what: str) -> list[Row]:
 
     A limit below the default only changes the plans of joins, so it doesn't apply here.
     """
-    (n_bytes,) = rows.coalesce(1).agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (n_bytes or 0) > DEFAULT_BROADCAST_BYTES and not fits_broadcast(rows.sparkSession, n_bytes):
-        raise ValueError(f"{what} takes {n_bytes} bytes, more than {BROADCAST_SETTING} allows")
-    return rows.collect()
+    found, n_bytes = [], 0
+    for row in rows.toLocalIterator():
+        found.append(row)
+        n_bytes += len(repr(row))
+        if n_bytes > DEFAULT_BROADCAST_BYTES and not fits_broadcast(rows.sparkSession, n_bytes):
+            raise ValueError(f"{what} takes more bytes than {BROADCAST_SETTING} allows")
+    return found
