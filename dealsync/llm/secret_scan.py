@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealsync.llm.frames import settle
 from dealsync.llm.guess_cost import LONGEST_WORD, SHORTEST_WORD, cheapest_segments, word_ranks
 from dealsync.llm.shingles import lower_words
 
@@ -73,15 +74,25 @@ class Secret(NamedTuple):
 
 
 def frequent_words(docs: DataFrame, n_words: int = 30_000, text_column: str = "text") -> list[str]:
-    """An attacker's dictionary: the ``n_words`` commonest words of all texts, commonest first."""
+    """An attacker's dictionary: the commonest words of all texts, commonest first.
+
+    Words that are equally common stay or go together, so there may be fewer than ``n_words``.
+    """
     words = lower_words(text_column, rf"\p{{L}}{{{SHORTEST_WORD},}}")
-    counts = (
+    counts = settle(
         docs.select(F.explode(words).alias("word"))
         .where(F.length("word") <= LONGEST_WORD)
         .groupBy("word")
-        .count()
+        .agg(F.count("*").alias("n"))
     )
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(n_words)]
+    # A plain top-n would send that many words from every partition. Distinct counts are few.
+    too_rare, n_commoner = 0, 0
+    for n, n_equal in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        if (n_commoner := n_commoner + n_equal) > n_words:
+            too_rare = n
+            break
+    common = counts.where(F.col("n") > too_rare).collect()
+    return [row.word for row in sorted(common, key=lambda row: (-row.n, row.word))]
 
 
 def find_secrets(

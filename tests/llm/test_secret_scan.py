@@ -24,8 +24,8 @@ CASES = {
     f"{HEX[:-1]} {HEX.upper()} {ACCESS[:-1]}": [],
     f"x{ACCESS}x": [("access", ACCESS)],
     "'API_KEY' : 'changeme'": [("assign", "changeme")],
-    # The first match is too short, and has used up the second name.
-    "token=token:aaaaaaaa": [],
+    # The first assignment is too short, and has used up the second name.
+    "token=token:aaaaaaaa": [("credential", "token:aaaaaaaa")],
     "ſecret=aaaaaaaa": [],
     "pwd: T7#kq!Zp2w": [("credential", "T7#kq!Zp2w")],
     "pwd: qwerty123 and pwd=xxxxxxxxxxxx and pwd=${DB_PASSWORD_X9}": [],
@@ -88,7 +88,7 @@ def test_secrets_are_found_where_they_stand(spark):
 def test_a_word_of_the_corpus_is_cheap_to_guess(spark):
     docs = docs_frame(spark, [(1, "pwd: Zanahorias"), (2, "zanahorias y zanahorias"), (3, None)])
     dictionary = frequent_words(docs)
-    assert dictionary == ["zanahorias", "pwd"]
+    assert (dictionary, frequent_words(docs, 1)) == (["zanahorias", "pwd"], ["zanahorias"])
     assert find_secrets(docs).where("size(secrets) > 0").count() == 1
     assert find_secrets(docs, dictionary).where("size(secrets) > 0").count() == 0
 
