@@ -10,7 +10,7 @@ bytes themselves, so no hash can cause a false match.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -53,6 +53,7 @@ class SuffixDedup:
         # A longer anchor tells more precisely what is shared, and costs more minimizers.
         coarse = Phraser(self.length, max(self.length * 2 // 3 - 1, OCTET), stride=16)
         fine = Phraser(self.length, max(self.length - 6, OCTET), stride=1)
+        last = Phraser(self.length, self.length - 1)
         spans = coarse.whole_spans(self._texts(docs))
         ranges = []
         for phraser in (coarse, fine) if self.fold_copies else ():
@@ -60,7 +61,7 @@ class SuffixDedup:
             ranges.append(folded.select("id", F.inline("copied")))
             spans = folded.select("id", "spans").where(F.size("spans") > 0)
 
-        later = self._later_suffixes(settle(replace(fine, stride=None).shared_phrases(spans)))
+        later = self._later_suffixes(settle(last.shared_phrases(spans)))
         ranges.append(later.withColumn("end", F.col("start") + self.length))
         per_document = reduce(DataFrame.union, ranges).groupBy(F.col("id").alias(self.id_column))
         return per_document.agg(_maximal_runs(F.lit(True)).alias("spans"))
@@ -95,11 +96,14 @@ class SuffixDedup:
             self._first_pairs, "id long, start int, rank long, next_rank long"
         )
         for offset in doubling_steps(OCTET, self.length)[1:]:
-            ahead = Window.partitionBy("id").orderBy("start").rangeBetween(offset, offset)
+            # In this order a position is followed by the one at the offset, if that is still there.
+            ahead = Window.partitionBy("id").orderBy(F.col("start") % offset, "start")
+            following = {f"next_{name}": F.lead(name).over(ahead) for name in ("start", "rank")}
             pairs = settle(
                 _reranked(pairs)
-                .select("id", "start", "rank", F.max("rank").over(ahead).alias("next_rank"))
-                .where(F.col("next_rank").isNotNull())
+                .withColumns(following)
+                .where(F.col("next_start") == F.col("start") + offset)
+                .select("id", "start", *_PAIR)
             )
             if pairs.isEmpty():
                 break

@@ -35,8 +35,6 @@ from dealsync.llm.key_matching import Entries, is_reported, keys_by_id
 
 OCTET = 8
 
-_PHRASE = "id long, start int, end int, bytes binary"
-
 # A task folds the phrases of so many runs of text at a time.
 _FOLDED_RUNS = 8
 
@@ -77,11 +75,11 @@ class Phraser:
         return texts.where(long_enough).select("id", spans.alias("spans"))
 
     def shared_phrases(self, spans: DataFrame) -> DataFrame:
-        """Rows of ``id``, ``start``, ``end`` and ``bytes``: all that another document may have."""
-        return self._with_hits(spans).mapInArrow(self._phrases, _PHRASE)
+        """Rows of ``id``, ``start`` and ``bytes``: all strings that another document may have."""
+        return self._with_hits(spans).mapInArrow(self._phrases, "id long, start int, bytes binary")
 
     def fold(self, spans: DataFrame) -> DataFrame:
-        """The ``shared_phrases``, with null for the bytes of those that a smaller id has too.
+        """The ``shared_phrases`` with their ``end``; no bytes if a smaller id has them too.
 
         Each task folds its own phrases first, so a popular one is no hot key.
         """
@@ -98,8 +96,13 @@ class Phraser:
 
         same = Window.partitionBy("bytes", F.when(F.isnull("bytes"), F.col("id")))
         is_first = F.col("id") == F.min("id").over(same)
-        phrases = self._with_hits(spans).mapInArrow(folded, _PHRASE)
-        return phrases.withColumn("bytes", F.when(is_first, F.col("bytes")))
+        return (
+            self._with_hits(spans)
+            .mapInArrow(folded, "id long, starts array<int>, size int, bytes binary")
+            .withColumn("bytes", F.when(is_first, F.col("bytes")))
+            .withColumn("start", F.explode("starts"))
+            .selectExpr("id", "start", "start + size AS end", "bytes")
+        )
 
     def _with_hits(self, spans: DataFrame) -> DataFrame:
         n_bytes = F.aggregate("spans.bytes", F.lit(0).cast("long"), lambda n, b: n + F.length(b))
@@ -157,15 +160,24 @@ class Phraser:
             {
                 "id": batch["id"].take(row),
                 "start": (first + shift).astype(np.int32),
-                "end": (end + shift).astype(np.int32),
                 "bytes": found.texts.slices(first, end).to_arrow(),
             }
         )
 
 
 def _without_copies(phrases: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per phrase and document with all its ``starts``. Only the first keeps the bytes."""
     ids, kind = phrases["id"].to_numpy(), numbered(phrases["bytes"])
-    least = np.full(len(ids), np.iinfo(np.int64).max)
-    np.minimum.at(least, kind, ids)
-    firsts = pc.if_else(ids == least[kind], phrases["bytes"], None)
-    return phrases.drop_columns("bytes").append_column("bytes", firsts)
+    order = np.lexsort([ids, kind])
+    bounds = np.flatnonzero(starts_of_runs(kind[order], ids[order]))
+    rows = order[bounds]
+    offsets = np.append(bounds, len(order)).astype(np.int32)
+    texts = phrases["bytes"].take(rows)
+    return pa.record_batch(
+        {
+            "id": ids[rows],
+            "starts": pa.ListArray.from_arrays(offsets, phrases["start"].take(order)),
+            "size": pc.binary_length(texts),
+            "bytes": pc.if_else(starts_of_runs(kind[rows]), texts, None),
+        }
+    )
