@@ -2,8 +2,8 @@
 
 A task first resolves the equal keys within each chunk of its own entries and passes on one entry
 per key, so a hot key reaches the shuffle once per chunk. The rest travel as packed columns, one row
-per chunk and hash bucket. The number of buckets follows the number of entries, so a bucket has the
-size of a chunk however large the corpus is.
+per chunk and hash bucket. The number of buckets follows the number of entries, so a bucket is no
+larger than a chunk however large the corpus is.
 
 The rows that entries are made from must have a repeatable order within their partitions, so that a
 task that is run again cuts the same chunks.
@@ -27,6 +27,9 @@ EntrySource = Callable[[pa.RecordBatch], Iterable[Entries]]
 
 CHUNK_ENTRIES = 1 << 19
 
+# Buckets are made smaller than a chunk, down to this size, if tasks would otherwise be idle.
+_LEAST_BUCKET_ENTRIES = 1 << 13
+
 # A key is shortened to its bucket and this many bits, which stay as they are.
 _KEPT_BITS = 32
 
@@ -87,9 +90,9 @@ def _match(
     result: pa.Schema,
 ) -> DataFrame:
     """Apply ``resolve`` to each chunk, and to each bucket of the entries that it passes on."""
-    n_buckets = max(
-        math.ceil(n_entries / CHUNK_ENTRIES), rows.sparkSession.sparkContext.defaultParallelism
-    )
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_all_tasks = min(2 * n_partitions, n_entries // _LEAST_BUCKET_ENTRIES + 1)
+    n_buckets = max(math.ceil(n_entries / CHUNK_ENTRIES), for_all_tasks)
     sent = {"key": np.uint32, **fields}
     packet = pa.schema({"route": pa.int64(), **dict.fromkeys([*sent, "found"], pa.binary())})
 
