@@ -176,7 +176,7 @@ class NearDedup:
             "digest", F.coalesce("least", "id").alias("least")
         )
         component = F.when(linkable, F.col("least")).otherwise(F.col("id"))
-        return signed.join(lookup(per_text), "digest", "left").select(
+        return signed.join(settle(per_text), "digest", "left").select(
             F.col("id").alias(self.id_column),
             "n_shingles",
             component.alias("component_id"),
