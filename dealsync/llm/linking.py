@@ -13,7 +13,7 @@ from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.llm.buffers import starts_of_runs
@@ -34,10 +34,9 @@ def spanning_links(members: DataFrame, test: PairTest, block_members: int) -> Da
     """
     members = settle(members.select("group", "id", "payload"))
     load = F.greatest(F.length("payload"), F.lit(_BLOCK_BYTES // block_members))
-    n_blocks = F.ceil(F.sum(load) / _BLOCK_BYTES)
     large = lookup(
         members.groupBy("group")
-        .agg(F.count("*").alias("n_members"), n_blocks.alias("n_blocks"))
+        .agg(F.count("*").alias("n_members"), _n_blocks(load).alias("n_blocks"))
         .where("n_blocks > 1")
     )
 
@@ -57,6 +56,12 @@ def spanning_links(members: DataFrame, test: PairTest, block_members: int) -> Da
     return labels.select(F.col("id").alias("a"), F.col("label").alias("b")).distinct()
 
 
+def _n_blocks(load: Column) -> Column:
+    """The blocks for the members that have a ``load``. Even huge members stay a few together."""
+    by_load = F.ceil(F.sum(load) / _BLOCK_BYTES)
+    return F.least(by_load, F.ceil(F.count(load) / _HUBS))
+
+
 def _across_blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Tiles in which every member outside its group's bulk meets every other member."""
     votes = labels.groupBy("group", "label").count()
@@ -71,8 +76,8 @@ def _across_blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
     members = settle(members.join(bulk, ["group", "id"], "left"))
     in_bulk = F.col("label").isNotNull()
     sizes = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(~in_bulk, F.col("load"))) / _BLOCK_BYTES).alias("n_loose"),
-        F.ceil(F.sum(F.when(in_bulk, F.col("load")).otherwise(0)) / _BLOCK_BYTES).alias("n_bulk"),
+        _n_blocks(F.when(~in_bulk, F.col("load"))).alias("n_loose"),
+        _n_blocks(F.when(in_bulk, F.col("load"))).alias("n_bulk"),
     )
     n_loose, n_bulk, side, other = map(F.col, ("n_loose", "n_bulk", "side", "other"))
     spot = F.xxhash64("id")
