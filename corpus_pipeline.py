@@ -36,9 +36,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask and count ``n_chars`` anew. All documents stay."""
-    return mask_secrets(docs, frequent_words(docs)).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    masked = mask_secrets(docs, frequent_words(docs))
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,9 +45,10 @@ class BoostedTrees:
 
     def probability(self, features: ColumnOrName) -> Column:
         """The probability of the label for an array of numbers."""
-        return let(_on_grid(features), self._grid_probability)
+        return let(_on_grid(features), self.probability_on_grid)
 
-    def _grid_probability(self, cells: Column) -> Column:
+    def probability_on_grid(self, cells: Column) -> Column:
+        """The same for features that are on the grid already."""
         trees = constant([asdict(tree) for tree in self.trees], f"array<{_TREE}>")
         log_odds = F.aggregate(
             trees,
@@ -75,9 +76,7 @@ def fit_trees(
         .groupBy(_on_grid("features").alias("cells"))
         .agg(F.count("*").alias("n"), F.count_if("label").alias("n_true"))
     )
-    n_rows, n, n_true = (
-        x or 0 for x in counted.agg(F.count("*"), *map(F.sum, ["n", "n_true"])).first()
-    )
+    n_rows, n, n_true = counted.agg(F.count("*"), F.sum("n"), F.sum("n_true")).fillna(0).first()
     model = BoostedTrees(math.log((n_true + 1) / (n - n_true + 1)), depth)
     if n_true in (0, n):
         return model
@@ -85,7 +84,7 @@ def fit_trees(
     counted = settle(counted.coalesce(math.ceil(n_rows / _ROWS_PER_TASK)))
     for _ in range(n_trees):
         p = F.col("p")
-        gradients = counted.withColumn("p", model._grid_probability(F.col("cells"))).select(
+        gradients = counted.withColumn("p", model.probability_on_grid(F.col("cells"))).select(
             "cells",
             (F.col("n") * p - F.col("n_true")).alias("slope"),
             (F.col("n") * p * (1 - p)).alias("curve"),

@@ -82,9 +82,8 @@ class Fingerprinter:
 
         def firsts(ordered: Column) -> Column:
             def opens_bin(value: Column, at: Column) -> Column:
-                return (at == 0) | (
-                    F.shiftright(value.bitwiseXOR(F.get(ordered, at - 1)), shift) != 0
-                )
+                change = value.bitwiseXOR(F.get(ordered, at - 1))
+                return (at == 0) | (F.shiftright(change, shift) != 0)
 
             return F.filter(ordered, opens_bin)
 
@@ -118,12 +117,10 @@ class Fingerprinter:
         return let(F.filter(numbers, lambda number: F.get(minima, number).isNotNull()), fill)
 
     def _packed(self, values: Column) -> Column:
-        per_word = _WORD_BITS // self.bits
+        per_word, mask = _WORD_BITS // self.bits, (1 << self.bits) - 1
 
         def word(first: Column) -> Column:
-            lows = (
-                F.get(values, first + i).bitwiseAND((1 << self.bits) - 1) for i in range(per_word)
-            )
+            lows = (F.get(values, first + i).bitwiseAND(mask) for i in range(per_word))
             packed = reduce(lambda high, low: F.shiftleft(high, self.bits) + low, lows)
             return F.lpad(F.hex(packed), _WORD_DIGITS, "0")
 

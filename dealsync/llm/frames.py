@@ -64,6 +64,12 @@ def text_bytes(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def id_and_bytes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Documents as the integer ``id`` and the bytes ``text``."""
+    doc_id = F.col(id_column).cast("long")
+    return docs.select(doc_id.alias("id"), text_bytes(text_column).alias("text"))
+
+
 def text_digest(text: Column | str) -> Column:
     """32 bytes that identify a text; null is the empty text."""
     return F.unhex(F.sha2(text_bytes(text), 256))

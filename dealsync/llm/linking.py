@@ -42,9 +42,8 @@ def spanning_links(members: DataFrame, test: PairTest, block_members: int) -> Da
 
     is_hub = F.pmod(F.xxhash64("id", "group"), "n_members") < _HUBS
     own_block = F.zeroifnull(F.pmod(F.xxhash64("id"), "n_blocks"))
-    tiles = F.when(
-        is_hub, F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    ).otherwise(F.array(own_block))
+    all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    tiles = F.when(is_hub, all_blocks).otherwise(F.array(own_block))
     dealt = members.join(large, "group", "left").withColumns(
         {"known": F.col("id"), "side": F.lit(0), "hub": is_hub}
     )
@@ -109,9 +108,8 @@ def _labels(test: PairTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         group, side, known = (batch[name].to_numpy() for name in ("group", "side", "known"))
         label = known.copy()
         for tile in starmap(slice, pairwise(bounds)):
-            label[tile] = known[tile][
-                _connect(known[tile], side[tile], test(batch["payload"][tile]))
-            ]
+            roots = _connect(known[tile], side[tile], test(batch["payload"][tile]))
+            label[tile] = known[tile][roots]
         is_news = (label != known) & starts_of_runs(group, known, label)
         yield pa.record_batch({"group": group, "id": known, "label": label}).filter(is_news)
 

@@ -171,9 +171,8 @@ def _scales(units: DataFrame, sources: DataFrame) -> DataFrame:
     Each level is tried as the highest that isn't certain. Every wrong guess overstates the words
     and so understates the factor; the greatest factor is the right one.
     """
-    levels = units.where("priority > 0").groupBy("source", "priority").agg(
-        F.sum("size").alias("size")
-    )
+    eligible = units.where("priority > 0")
+    levels = eligible.groupBy("source", "priority").agg(F.sum("size").alias("size"))
     upwards = Window.partitionBy("source").orderBy("priority")
     certain = F.sum("size").over(Window.partitionBy("source")) - F.sum("size").over(upwards)
     uncertain = F.sum(F.col("size") * F.col("priority")).over(upwards)

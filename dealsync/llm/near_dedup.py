@@ -1,142 +1,25 @@
-"""Groups of near duplicates, by b-bit MinHash signatures and a multi-index Hamming join.
+"""Groups of near duplicates, by a multi-index Hamming join of MinHash signatures.
 
-Two signatures differ in about as many places as their texts' shingle sets do. If they differ in at
-most ``radius`` places, one of their chunks differs in at most ``chunk_errors`` (the pigeonhole
-principle; Norouzi, Punjani and Fleet, 2012). Each chunk is indexed once for every choice of that
-many places left out, so any such pair shares a key.
-
-Signatures that share a key and are within the radius form neighbourhoods. Within these, links are
-confirmed on the words themselves. Both steps use ``spanning_links``, so no pairs are written out.
+Equal texts are reduced to one. Signatures that share an index key and are within the radius form
+neighbourhoods, and within these, links are confirmed on the words themselves. Both steps use
+``spanning_links``, so large groups are split and no pairs are written out.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealsync.llm.buffers import Texts, Words, byte_runs, mix, numbered, spread, starts_of_runs
-from dealsync.llm.frames import filter_by_keys, lookup, settle, text_bytes, unused_name
+from dealsync.llm.buffers import Texts, byte_runs
+from dealsync.llm.frames import filter_by_keys, id_and_bytes, lookup, settle, unused_name
 from dealsync.llm.key_matching import Entries, shared_keys
 from dealsync.llm.linking import spanning_links
+from dealsync.llm.signatures import Signatures
 from dealsync.operators.components import connected_components
 
-_SYMBOL = np.dtype("<u2")
-
-
-@dataclass(frozen=True)
-class Signatures:
-    """How texts become signatures, and signatures become the keys of the multi-index."""
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    n_hashes: int = 128
-    bits: int = 16
-    chunk_errors: int = 1
-    miss_rate: float = 1e-6
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 1 <= self.bits <= 16 and self.shingle_words > 0):
-            raise ValueError("threshold must be in (0, 1], bits in 1 to 16, shingle_words above 0")
-        if min(map(len, self.key_places)) < 2:
-            raise ValueError("keys would be too short; raise n_hashes or chunk_errors")
-
-    @cached_property
-    def radius(self) -> int:
-        """The distance that a pair at the threshold exceeds with at most the ``miss_rate``."""
-        n, same = self.n_hashes, self.threshold
-        beyond = 0.0
-        for distance in range(n, 0, -1):
-            beyond += math.comb(n, distance) * (1 - same) ** distance * same ** (n - distance)
-            if beyond > self.miss_rate:
-                return distance
-        return 0
-
-    @cached_property
-    def key_places(self) -> list[tuple[int, ...]]:
-        """Per key, the places of the signature that it is made of."""
-        n_chunks = self.radius // (self.chunk_errors + 1) + 1
-        chunks = [chunk.tolist() for chunk in np.array_split(range(self.n_hashes), n_chunks)]
-        sized = ((chunk, max(len(chunk) - self.chunk_errors, 0)) for chunk in chunks)
-        return [places for chunk, size in sized for places in combinations(chunk, size)]
-
-    def keys(self, signatures: np.ndarray) -> np.ndarray:
-        """A row of index keys for each row of ``signatures``."""
-        places = np.arange(1, self.n_hashes + 1, dtype=np.uint64)
-        terms = mix(signatures.T + (places[:, None] << self.bits))
-        return np.stack([terms[list(key)].sum(axis=0) for key in self.key_places], axis=1)
-
-    def sign(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of distinct shingles of each text, and its signature."""
-        words = _lower_words(texts)
-        row, columns = self._shingles(words, words.hashes())
-        hashes = np.zeros(len(row), np.uint64)
-        for column in columns:
-            hashes = mix(hashes + column)
-        bounds = np.searchsorted(row, np.arange(len(texts) + 1))
-        for own in np.split(hashes, bounds[1:-1]):
-            own.sort()
-        distinct = starts_of_runs(row, hashes)
-        row, short = row[distinct], hashes[distinct].astype(np.uint32)
-
-        firsts = np.flatnonzero(starts_of_runs(row))
-        factors = mix(np.arange(1, self.n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        signatures = np.zeros((len(texts), self.n_hashes), _SYMBOL)
-        least = np.stack(
-            [np.minimum.reduceat(short * factor, firsts) for factor in factors], axis=1
-        )
-        signatures[row[firsts]] = least & ((1 << self.bits) - 1)
-        return np.bincount(row, minlength=len(texts)), signatures
-
-    def within_radius(self, payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        """The test of the Hamming distance, for payloads that are signatures."""
-        signatures = self.matrix(payloads)
-        return lambda one, others: (
-            signatures[others] != signatures[one]
-        ).sum(axis=1) <= self.radius
-
-    def similar(self, payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        """The exact test of the Jaccard similarity, for payloads that are texts."""
-        words = _lower_words(payloads)
-        spellings = words.texts.slices(words.starts, words.ends)
-        row, columns = self._shingles(words, numbered(spellings.to_arrow()) + 1)
-        shingles = np.zeros(len(row), np.int64)
-        for column in columns:
-            shingles = numbered(pa.array(shingles << 32 | column))
-        pairs = np.sort(row << 32 | shingles)
-        row, shingles = np.divmod(pairs[starts_of_runs(pairs)], 1 << 32)
-        bounds = np.searchsorted(row, np.arange(len(payloads) + 1))
-        sizes = np.diff(bounds)
-
-        def links(one: int, others: np.ndarray) -> np.ndarray:
-            own = np.zeros(len(pairs), bool)
-            own[shingles[bounds[one] : bounds[one + 1]]] = True
-            span = bounds[others[0] : others[-1] + 2]
-            held = own[shingles[span[0] : span[-1]]]
-            both = np.add.reduceat(held, span[:-1] - span[0], dtype=np.int64)[others - others[0]]
-            return both / (sizes[one] + sizes[others] - both) >= self.threshold
-
-        return links
-
-    def matrix(self, signatures: pa.Array) -> np.ndarray:
-        """A binary column of signatures as rows of numbers."""
-        return Texts.of(signatures).data.view(_SYMBOL).reshape(-1, self.n_hashes)
-
-    def _shingles(self, words: Words, values: np.ndarray) -> tuple[
-        np.ndarray, Iterator[np.ndarray]
-    ]:
-        """Each shingle's text, and per word of the shingles its value, or 0 past the text's end."""
-        counts = np.diff(words.firsts)
-        row, place = spread(np.maximum(counts - self.shingle_words + 1, counts > 0))
-        at, end = words.firsts[row] + place, words.firsts[row + 1]
-        offsets = range(self.shingle_words)
-        return row, (values.take(at + i, mode="clip") * (at + i < end) for i in offsets)
-
 
 @dataclass(frozen=True)
 class NearDedup:
@@ -165,9 +48,13 @@ class NearDedup:
             .agg(F.min("id").alias("id"), F.any_value("signature").alias("signature"))
         )
         neighbourhoods = connected_components(self._near_signatures(originals))
-        members = self._texts(docs).join(lookup(neighbourhoods.toDF("id", "group")), "id")
-        texts = members.dropDuplicates(["id"]).withColumnRenamed("text", "payload")
-        links = spanning_links(texts, self.signatures.similar, self.block_texts)
+        members = (
+            id_and_bytes(docs, self.id_column, self.text_column)
+            .withColumnRenamed("text", "payload")
+            .join(lookup(neighbourhoods.toDF("id", "group")), "id")
+            .dropDuplicates(["id"])
+        )
+        links = spanning_links(members, self.signatures.similar, self.block_texts)
         groups = connected_components(links)
 
         least = groups.groupBy("component").agg(F.min("node").alias("least"))
@@ -204,23 +91,20 @@ class NearDedup:
         )
         return single.union(numbered.where(F.col(place) == 1).drop(place))
 
-    def _texts(self, docs: DataFrame) -> DataFrame:
-        doc_id = F.col(self.id_column).cast("long")
-        return docs.select(doc_id.alias("id"), text_bytes(self.text_column).alias("text"))
-
     def _signed(self, docs: DataFrame) -> DataFrame:
         scheme = self.signatures
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in (batch[run] for batch in batches for run in byte_runs(batch["text"])):
                 n_shingles, matrix = scheme.sign(rows["text"])
-                packed = Texts(
-                    matrix.view(np.uint8).ravel(), np.arange(len(rows) + 1) * matrix.strides[0]
-                )
+                offsets = np.arange(len(rows) + 1) * matrix.strides[0]
+                packed = Texts(matrix.view(np.uint8).ravel(), offsets)
                 columns = [rows["id"], rows["digest"], n_shingles, packed.to_arrow()]
                 yield pa.record_batch(columns, names=["id", "digest", "n_shingles", "signature"])
 
-        texts = self._texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
+        texts = id_and_bytes(docs, self.id_column, self.text_column).withColumn(
+            "digest", F.unhex(F.sha2("text", 256))
+        )
         return texts.mapInArrow(sign, "id long, digest binary, n_shingles long, signature binary")
 
     def _near_signatures(self, originals: DataFrame) -> DataFrame:
@@ -249,9 +133,3 @@ class NearDedup:
         members = filter_by_keys(entries, F.col("key"), keys.select("key"), keep=True)
         members = members.withColumnRenamed("key", "group").join(signatures, "id")
         return spanning_links(members, scheme.within_radius, self.block_signatures)
-
-
-def _lower_words(texts: pa.Array) -> Words:
-    plain = Texts.of(texts)
-    is_capital = (plain.data >= ord("A")) & (plain.data <= ord("Z"))
-    return Words.of(Texts(plain.data | is_capital * np.uint8(0x20), plain.offsets))

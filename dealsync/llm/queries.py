@@ -8,9 +8,10 @@ from dealsync.llm.frames import settle
 from dealsync.llm.html_extraction import extract_main_text
 from dealsync.llm.language_id import identify_languages, train_language_model
 from dealsync.llm.mixing import Mixer, cycled_weights
-from dealsync.llm.near_dedup import NearDedup, Signatures
+from dealsync.llm.near_dedup import NearDedup
 from dealsync.llm.secret_scan import CREDENTIAL, SHAPE_KINDS, find_secrets, frequent_words
 from dealsync.llm.shingles import WORD, word_count
+from dealsync.llm.signatures import Signatures
 from dealsync.llm.substring_dedup import SubstringDedup
 from dealsync.llm.suffix_dedup import SuffixDedup
 from dealsync.llm.url_filter import ALLOW, BLOCK, Rule, host_has_word, judge_urls, train_url_model
@@ -122,9 +123,7 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its predicted language. A quarter of the documents is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_documents(spark, data_dir).select(
-        "doc_id", "text", "lang", held_out.alias("held_out")
-    )
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     judged = identify_languages(docs, train_language_model(docs.where("not held_out")))
     return judged.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 

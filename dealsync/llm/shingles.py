@@ -27,9 +27,8 @@ def shingle_hashes(words: ColumnOrName, width: int) -> Column:
 
     def hashes(bound: Column) -> Column:
         return F.transform(
-            _starts(bound, width), lambda at: F.xxhash64(
-                *(F.get(bound, at + i) for i in range(width))
-            )
+            _starts(bound, width),
+            lambda at: F.xxhash64(*(F.get(bound, at + i) for i in range(width))),
         )
 
     return let(words, hashes)

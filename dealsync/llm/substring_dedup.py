@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsync.llm.buffers import Texts, Words, byte_runs, covered_by, list_items, rolling_hashes
-from dealsync.llm.frames import settle, text_bytes, total
+from dealsync.llm.frames import id_and_bytes, settle, total
 from dealsync.llm.key_matching import Entries, earlier_places, is_reported, keys_by_id
 
 # A word with its space, for sizing the index.
@@ -58,7 +58,7 @@ class SubstringDedup:
 
         Words are counted from 0. The source is one of the earlier occurrences.
         """
-        texts = self._texts(docs).where(F.col("id").isNotNull())
+        texts = id_and_bytes(docs, self.id_column, self.text_column).where(F.col("id").isNotNull())
         n_words = total(texts, F.octet_length("text")) // _BYTES_PER_WORD
         hits = keys_by_id(texts.sortWithinPartitions("id"), self._probes, n_words)
         n_windows = min(total(hits, F.size("keys")) * self.block, n_words)
@@ -92,17 +92,13 @@ class SubstringDedup:
             .agg(F.collect_list(F.struct("start", "n_words")).alias("repeats"))
         )
         cut = (
-            self._texts(docs)
+            id_and_bytes(docs, self.id_column, self.text_column)
             .join(repeats, "id", "left")
             .mapInArrow(_without_repeats, "id long, text binary, n_words long, n_removed long")
         )
         text = F.col("text").cast("string").alias(self.text_column)
         return cut.select(F.col("id").alias(self.id_column), text, "n_words", "n_removed")
 
-    def _texts(self, docs: DataFrame) -> DataFrame:
-        doc_id = F.col(self.id_column).cast("long")
-        return docs.select(doc_id.alias("id"), text_bytes(self.text_column).alias("text"))
-
     def _probes(self, batch: pa.RecordBatch) -> Iterator[Entries]:
         for rows, words in _word_runs(batch):
             row, place = words.windows(self.block)

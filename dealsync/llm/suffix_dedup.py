@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import let
 from dealsync.llm.buffers import Texts, covered_by, doubling_steps
-from dealsync.llm.frames import settle, text_bytes
+from dealsync.llm.frames import id_and_bytes, settle
 from dealsync.llm.suffix_phrases import OCTET, Phraser
 
 _PAIR = ["rank", "next_rank"]
@@ -54,7 +54,7 @@ class SuffixDedup:
         coarse = Phraser(self.length, max(self.length * 2 // 3 - 1, OCTET), stride=16)
         fine = Phraser(self.length, max(self.length - 6, OCTET), stride=1)
         last = Phraser(self.length, self.length - 1)
-        spans = coarse.whole_spans(self._texts(docs))
+        spans = coarse.whole_spans(id_and_bytes(docs, self.id_column, self.text_column))
         ranges = []
         for phraser in (coarse, fine) if self.fold_copies else ():
             folded = settle(_by_document(phraser.fold(spans)))
@@ -72,7 +72,7 @@ class SuffixDedup:
         A cut may fall inside a character; ``make_valid_utf8`` turns what is kept into text again.
         """
         repeats = settle(self.find_repeats(docs).toDF("id", "spans"))
-        joined = self._texts(docs).join(repeats, "id", "left")
+        joined = id_and_bytes(docs, self.id_column, self.text_column).join(repeats, "id", "left")
         joined = joined.withColumn("spans", F.coalesce("spans", F.array()))
         gaps = F.zip_with(
             F.array_prepend("spans.end", 0),
@@ -86,10 +86,6 @@ class SuffixDedup:
             F.array_join(gaps, "").cast("binary").alias("kept"),
         )
 
-    def _texts(self, docs: DataFrame) -> DataFrame:
-        doc_id = F.col(self.id_column).cast("long")
-        return docs.select(doc_id.alias("id"), text_bytes(self.text_column).alias("text"))
-
     def _later_suffixes(self, phrases: DataFrame) -> DataFrame:
         """The ``id`` and ``start`` of the suffixes that begin like one of an earlier document."""
         pairs = phrases.mapInArrow(
@@ -123,10 +119,14 @@ class SuffixDedup:
             starts = at - texts.offsets[row] + batch["start"].to_numpy()[row]
             # As a signed number, with the first byte highest, eight bytes sort as they do as text.
             ranks = (texts.octets().byteswap() ^ np.uint64(1 << 63)).view(np.int64)
-            columns = batch["id"].take(row), starts.astype(np.int32), ranks[at], ranks[
-                at + first_offset
-            ]
-            yield pa.record_batch(list(columns), names=["id", "start", *_PAIR])
+            yield pa.record_batch(
+                {
+                    "id": batch["id"].take(row),
+                    "start": starts.astype(np.int32),
+                    "rank": ranks[at],
+                    "next_rank": ranks[at + first_offset],
+                }
+            )
 
 
 def _reranked(pairs: DataFrame) -> DataFrame:

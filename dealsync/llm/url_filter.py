@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dealsync.functions.expressions import ColumnOrName, constant, let, texts
 from dealsync.llm.boosting import BoostedTrees, fit_trees
 from dealsync.llm.frames import settle
+from dealsync.schema import ddl
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -71,11 +72,7 @@ def fitting_rule(url: ColumnOrName, rules: Sequence[Rule]) -> Column:
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     ordered = sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK, r))
-    table = constant(
-        [
-            rule._asdict() for rule in ordered
-        ], "array<struct<verdict:string,host:string,path:string>>"
-    )
+    table = constant([rule._asdict() for rule in ordered], f"array<struct<{ddl(Rule._fields)}>>")
 
     def first_fit(own: Column) -> Column:
         def fits(rule: Column) -> Column:

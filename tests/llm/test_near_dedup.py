@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from dealsync.llm.linking import spanning_links
-from dealsync.llm.near_dedup import NearDedup, Signatures
+from dealsync.llm.near_dedup import NearDedup
+from dealsync.llm.signatures import Signatures
 from tests.llm.support import docs_frame, least_reachable, near_components, prose, words
 from tests.support import assert_same_rows, frame
 
