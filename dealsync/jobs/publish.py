@@ -38,9 +38,8 @@ def read_edited_export(spark: SparkSession, path: str) -> DataFrame:
     require_columns(rows, ["sheet_row"], "the export")
     header = [name for name in rows.columns if name != "sheet_row"]
     given = F.col("sheet_row").try_cast("bigint")
-    position = F.when(given > HEADER_ROW, given).otherwise(
-        _UNPLACED + F.monotonically_increasing_id()
-    )
+    at_the_end = _UNPLACED + F.monotonically_increasing_id()
+    position = F.when(given > HEADER_ROW, given).otherwise(at_the_end)
     cells = F.array(*(f"`{name.replace('`', '``')}`" for name in header))
     first = {"sheet_id": 1, "sheet_row": HEADER_ROW, "cells": header}
     grid = small_table(spark, [first], INPUT_SCHEMAS["grid_rows"])

@@ -40,9 +40,8 @@ def judge_headers(grid: DataFrame) -> DataFrame:
         F.count_if(position > HEADER_ROW).alias("n_rows"),
         F.greatest(F.max(position), F.lit(HEADER_ROW)).alias("last_row"),
     )
-    header = F.when(F.col("outcome") == CREATED, F.col("added")).otherwise(
-        F.concat("typed", "added")
-    )
+    is_new = F.col("outcome") == CREATED
+    header = F.when(is_new, F.col("added")).otherwise(F.concat("typed", "added"))
     return repair_headers(sheets.withColumn("cells", F.col("typed"))).select(
         "sheet_id",
         F.col("outcome").alias("header_outcome"),
@@ -71,6 +70,5 @@ def rows_per_sheet(extract: DataFrame, sheets: Sequence[GridSheet]) -> DataFrame
     # The overall range is a filter that reaches the scan.
     start = min((sheet.start_date for sheet in sheets), default="")
     end = max((sheet.end_date for sheet in sheets), default="")
-    return extract.where(day.between(start, end)).withColumn(
-        "sheet_id", F.explode(holding.sheet_id)
-    )
+    in_any = extract.where(day.between(start, end))
+    return in_any.withColumn("sheet_id", F.explode(holding.sheet_id))

@@ -41,10 +41,9 @@ def read_attempts(files: DataFrame) -> DataFrame:
         .withColumn("encoding", _first_fitting_encoding(content))
         .withColumn("text", delimited.decoded(content, F.col("encoding")))
     )
+    sniffed = delimited.sniffed_separator("text")
     return (
-        decoded.select(
-            "file_name", "encoding", delimited.sniffed_separator("text").alias("sniffed")
-        )
+        decoded.select("file_name", "encoding", sniffed.alias("sniffed"))
         .join(_trials(decoded), "file_name", "left")
         .withColumn("won", _first_success(F.col("trials")))
         .selectExpr(
@@ -86,9 +85,8 @@ def _trials(decoded: DataFrame) -> DataFrame:
     lines = decoded.select("file_name", F.inline(F.transform(usable, records))).select(
         "file_name", "separator", "width", F.posexplode_outer("records").alias("row_no", "record")
     )
-    is_too_wide = F.size(
-        delimited.split_cells(F.col("record"), F.col("separator"))
-    ) > F.col("width")
+    cells = delimited.split_cells(F.col("record"), F.col("separator"))
+    is_too_wide = F.size(cells) > F.col("width")
     counts = F.struct((F.count("*") - 1).alias("lines"), F.count_if(is_too_wide).alias("bad_lines"))
     return (
         delimited.in_runs(lines)
