@@ -56,7 +56,8 @@ class Commands:
         sheets = load_sheets(read_table(self.spark, self.args.data, "grid_sheets"))
         targets = GridTargets(self.spark, f"{self.args.state}/grids", self._if_given("grid_rows"))
         rows = branches.extract(self._views(), self._catalog())
-        sync_grids(sheets, rows, targets, self._audits().production)
+        if refused := sync_grids(sheets, rows, targets, self._audits().production):
+            raise SchemaError(f"all sheets were synced but {refused}, whose headers are wrong")
 
     def sync_staging(self) -> RunReport:
         """Upsert the staging rows above the high-water mark into the sheet; audited as TEST."""

@@ -95,13 +95,14 @@ class _Plan:
 
 def sync_grids(
     sheets: Sequence[GridSheet], extract: DataFrame, targets: GridTargets, audit: AuditStore
-) -> None:
+) -> list[int]:
     """Upsert into each sheet the latest row of every deal of ``extract`` that its range holds.
 
     A blank header is created, and nothing below it counts as a deal. One that lacks user columns
     is extended. A sheet with a wrong header stays as it is and its run ends in the state ERROR; the
     others go on. Cells are read by position, and what users typed is kept. Every sheet gets a run
-    in the audit, also if the job fails. All grids are written in one commit.
+    in the audit, also if the job fails. All grids are written in one commit. Returns the ids of
+    the refused sheets.
     """
     started_at = datetime.now(UTC)
     messages: list[_Message] = [
@@ -118,6 +119,7 @@ def sync_grids(
             _store_runs(audit, started_at, messages)
             raise
         _store_runs(audit, started_at, [*messages, *plan.messages()], plan.changed)
+    return sorted(key for key, header in plan.headers.items() if header.header_outcome == REFUSED)
 
 
 def _plan_and_write(sheets: Sequence[GridSheet], extract: DataFrame, targets: GridTargets) -> _Plan:

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from dealsync.functions.cells import cleaned, has_full_key, raw_deal_id
 from dealsync.operators.latest import keep_latest
 from dealsync.operators.numbering import number_rows
-from dealsync.operators.skew import balanced_join
-from dealsync.plans.grids import body_rows, judge_headers
+from dealsync.plans.grids import edited_rows, judge_headers, winning_edits
 from dealsync.plans.sheet_header import KEPT
-from dealsync.plans.sync import latest_per_deal
 from dealsync.schema import DEAL_KEY, SHEET_COLUMNS, SYNC_COLUMNS, USER_COLUMNS
 from dealsync.session import checkpoint, concurrently
 from dealsync.storage.store import Table
@@ -45,14 +43,9 @@ def merge_edits(copies: DataFrame, target: SheetTarget) -> EditMerge:
     """
     spark, store = copies.sparkSession, target.store
     headers = checkpoint(judge_headers(copies).select("sheet_id", "header_outcome", "n_rows"))
-    counts = F.col("header_outcome") == KEPT
-    rows = balanced_join(body_rows(copies), headers.where(counts), ["sheet_id"], "left_semi")
+    rows = edited_rows(copies, headers)
     skipped = rows.withColumns(cleaned(DEAL_KEY)).where(~has_full_key())
-    winners = checkpoint(
-        latest_per_deal(rows.drop("beyond"), F.struct("sheet_id", "sheet_row"))
-        .where(has_full_key())
-        .withColumns(cleaned(SHEET_COLUMNS))
-    )
+    winners = checkpoint(winning_edits(rows).withColumns(cleaned(SHEET_COLUMNS)))
 
     with target.exclusively():
         n_winners, size = concurrently(spark, winners.count, target.size)
@@ -75,7 +68,7 @@ def merge_edits(copies: DataFrame, target: SheetTarget) -> EditMerge:
             updates.union(appended.select("position", *SHEET_COLUMNS)),
             n_changes,
             size.grown_by(n_changes - n_updates),
-            store.replace(REFUSED_COPIES, headers.where(~counts)),
+            store.replace(REFUSED_COPIES, headers.where(F.col("header_outcome") != KEPT)),
             store.replace(SKIPPED_EDITS, skipped.select("sheet_id", "sheet_row")),
         )
         left_out = concurrently(

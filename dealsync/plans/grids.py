@@ -6,11 +6,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealsync.functions.cells import has_full_key
 from dealsync.functions.expressions import constant, texts
 from dealsync.operators.broadcasting import collect_settings
-from dealsync.plans.sheet import HEADER_ROW
-from dealsync.plans.sheet_header import CREATED, repair_headers
-from dealsync.schema import INPUT_SCHEMAS, SHEET_COLUMNS
+from dealsync.operators.skew import balanced_join
+from dealsync.plans.sheet import HEADER_ROW, user_notes, with_full_keys
+from dealsync.plans.sheet_header import CREATED, KEPT, repair_headers
+from dealsync.plans.sync import latest_per_deal
+from dealsync.schema import DEAL_KEY, INPUT_SCHEMAS, SHEET_COLUMNS, USER_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -72,3 +75,35 @@ def rows_per_sheet(extract: DataFrame, sheets: Sequence[GridSheet]) -> DataFrame
     end = max((sheet.end_date for sheet in sheets), default="")
     in_any = extract.where(day.between(start, end))
     return in_any.withColumn("sheet_id", F.explode(holding.sheet_id))
+
+
+def edited_rows(copies: DataFrame, headers: DataFrame) -> DataFrame:
+    """The body rows of those copies whose header, by ``judge_headers``, needs no repair."""
+    intact = headers.where(F.col("header_outcome") == KEPT).select("sheet_id")
+    return balanced_join(body_rows(copies).drop("beyond"), intact, ["sheet_id"], "left_semi")
+
+
+def winning_edits(rows: DataFrame) -> DataFrame:
+    """Per ``deal``, its last row in the copy with the greatest id."""
+    return latest_per_deal(rows, F.struct("sheet_id", "sheet_row")).where(has_full_key())
+
+
+def overruled_notes(rows: DataFrame) -> DataFrame:
+    """Every filled user cell that differs from the one in its deal's winning row."""
+    notes = with_full_keys(rows).select(
+        *DEAL_KEY, "sheet_id", "sheet_row", user_notes().alias("notes")
+    )
+    contested = winning_edits(notes).where("n_versions > 1")
+    kept = contested.selectExpr(*DEAL_KEY, "sheet_id AS kept_sheet_id", "notes AS kept_notes")
+    cells = F.arrays_zip(texts(USER_COLUMNS), "notes", "kept_notes")
+    return (
+        balanced_join(notes, kept, DEAL_KEY)
+        .select(
+            *DEAL_KEY,
+            "sheet_id",
+            "sheet_row",
+            "kept_sheet_id",
+            F.inline(cells).alias("column_name", "lost_value", "kept_value"),
+        )
+        .where("lost_value NOT IN ('', kept_value)")
+    )

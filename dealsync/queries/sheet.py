@@ -8,10 +8,10 @@ from dealsync.functions.cells import COMPARISON_RULES, cleaned
 from dealsync.jobs.publish import export_sheet, read_export
 from dealsync.models.sale_outcome import predict_sales
 from dealsync.operators.spreading import across_cores
-from dealsync.plans import sheet, sheet_header
+from dealsync.plans import grids, sheet, sheet_header
 from dealsync.queries import inputs
 from dealsync.schema import SYNC_COLUMNS, VISIBLE_NAMES
-from dealsync.session import new_work_folder
+from dealsync.session import checkpoint, new_work_folder
 from dealsync.sources.tables import read_table
 
 
@@ -27,6 +27,13 @@ def target_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet.duplicate_keys(inputs.sheet(spark, data_dir))
 
 
+def sheet_edit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notes that a merge of the edited copies loses, because another copy's row wins."""
+    copies = read_table(spark, data_dir, "grid_rows")
+    headers = checkpoint(grids.judge_headers(copies))
+    return grids.overruled_notes(grids.edited_rows(copies, headers))
+
+
 def comparison_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet's cells in the form in which the sync compares them."""
     rows = inputs.sheet(spark, data_dir).select("sheet_row", *SYNC_COLUMNS)

@@ -7,8 +7,8 @@ _NAMES_BY_TYPE = {
         appends approx_customers approx_deals approx_rows arrival_no batch_no body_rows call_id
         change_no changed_fields deals deletes duplicates entry_no errors extracted extraidos
         file_no first_arrival_no first_id first_row group_size header_row_no host_extracted id
-        id_ejecucion id_proceso inserts kept_row key_no keyless known_id last_id last_run_id
-        line_no mark_after mark_used metric_value new_mark noop noops p01 p50 p99
+        id_ejecucion id_proceso inserts kept_row kept_sheet_id key_no keyless known_id last_id
+        last_run_id line_no mark_after mark_used metric_value new_mark noop noops p01 p50 p99
         pending_updates prod_runs read_id record_no row_no run_id seq sheet_id sheet_row
         state_rows synced_id target_rows test_runs updates warnings""",
     "int": """

@@ -11,6 +11,7 @@ from dealsync.jobs.sheet_edits import REFUSED_COPIES, SKIPPED_EDITS, EditMerge,
 from dealsync.plans.grids import GridSheet
 from dealsync.plans.sheet import measure
 from dealsync.queries import sync
+from dealsync.queries.sheet import sheet_edit_conflicts
 from dealsync.schema import (
     INPUT_SCHEMAS,
     SHEET_COLUMNS,
@@ -43,6 +44,14 @@ def cells_of(**values):
     return [values.get(name) for name in SHEET_COLUMNS]
 
 
+def edited_rows(data_dir):
+    """The cleaned rows of the copies that count, each after those that it overrules."""
+    for sheet_id, grid in sorted(grids(data_dir).items()):
+        for position in sorted(grid)[1:] if repair(grid.get(1, []))[0] == "KEPT" else []:
+            row = named(position, grid[position])
+            yield sheet_id, position, {name: clean(row[name]) for name in SHEET_COLUMNS}
+
+
 def test_every_grid_is_synced_by_its_own_header_and_range(spark, data_dir):
     operations, catalog = (table_rows(data_dir, n) for n in ("branch_operations", "branch_sources"))
     expected, stored = [], grids(data_dir)
@@ -95,11 +104,9 @@ def test_edited_copies_are_merged_into_the_synced_sheet(spark, data_dir):
     sheet = {row["sheet_row"]: row for row in synced}
     position_of = {plain.deal_key(sheet[position]): position for position in sorted(sheet)}
     winners = {}
-    for _, grid in sorted(grids(data_dir).items()):
-        for position in sorted(grid)[1:] if repair(grid.get(1, []))[0] == "KEPT" else []:
-            row = {name: clean(named(position, grid[position])[name]) for name in SHEET_COLUMNS}
-            winners.pop(plain.deal_key(row), None)
-            winners[plain.deal_key(row)] = row
+    for _, _, row in edited_rows(data_dir):
+        winners.pop(plain.deal_key(row), None)
+        winners[plain.deal_key(row)] = row
     for key, row in winners.items():
         if all(key) and key in position_of:
             notes = {name: row[name] for name in USER_COLUMNS}
@@ -109,6 +116,19 @@ def test_edited_copies_are_merged_into_the_synced_sheet(spark, data_dir):
     assert_same_rows(typed(sync.sheet_edits_merge, spark, data_dir), sheet.values())
 
 
+def test_overruled_notes_are_listed(spark, data_dir):
+    rows = [(plain.deal_key(row), *place, row) for *place, row in edited_rows(data_dir)]
+    winners = {key: (sheet_id, row) for key, sheet_id, _, row in rows}
+    expected = [
+        (*key, sheet_id, position, winners[key][0], name, row[name], winners[key][1][name])
+        for key, sheet_id, position, row in rows
+        for name in USER_COLUMNS
+        if all(key) and row[name] not in ("", winners[key][1][name])
+    ]
+    assert expected
+    assert_same_rows(typed(sheet_edit_conflicts, spark, data_dir), expected)
+
+
 def test_notes_and_the_deals_synced_meanwhile_both_survive_an_import(spark, tmp_path):
     target = SheetTarget(spark, f"{tmp_path}/target")
     mark, audit = HighWaterMark(spark, f"{tmp_path}/mark"), AuditStore(spark, f"{tmp_path}/audit")

@@ -1,5 +1,8 @@
 """Every query that SQL can state, compared with that SQL on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from dealsync.queries import (
@@ -78,6 +81,19 @@ SQL_OF_QUERY = {
 }
 
 
+@cache
+def comparisons(spark, data_dir, queries):
+    """The outcome for each query. Small jobs leave most cores idle, so several run at once."""
+
+    def compare(query):
+        assert_matches_sql(typed(query, spark, data_dir), data_dir, SQL_OF_QUERY[query])
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in queries}
+
+
 @pytest.mark.parametrize("query", SQL_OF_QUERY)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(typed(query, spark, data_dir), data_dir, SQL_OF_QUERY[query])
+def test_query_matches_its_sql(spark, data_dir, query, request):
+    cases = (item for item in request.session.items if item.function is request.function)
+    selected = tuple(dict.fromkeys(case.callspec.params["query"] for case in cases))
+    comparisons(spark, data_dir, selected)[query].result()
