@@ -5,8 +5,8 @@ per key, so a hot key reaches the shuffle once per chunk. The rest travel as pac
 per chunk and hash bucket. The number of buckets follows the number of entries, so a bucket is no
 larger than a chunk however large the corpus is.
 
-The rows that entries are made from must have a repeatable order within their partitions, so that a
-task that is run again cuts the same chunks.
+Entries are made from rows in the order of their ``id``, so a task that is run again cuts the same
+chunks.
 """
 
 import math
@@ -55,7 +55,12 @@ def keys_by_id(rows: DataFrame, entries_of: EntrySource, n_entries: int) -> Data
     """Per ``id``, its ``shared_keys`` as an array ``keys`` for ``is_reported``."""
     kept_bits = F.shiftright(F.shiftleft("key", _KEPT_BITS), _KEPT_BITS).cast("int")
     shared = shared_keys(rows, entries_of, n_entries)
-    return settle(shared.groupBy("id").agg(F.collect_list(kept_bits).alias("keys"))).hint("merge")
+    return settle(shared.groupBy("id").agg(F.collect_set(kept_bits).alias("keys")))
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of each id that ``keys_by_id`` found, with its keys, in a repeatable order."""
+    return rows.join(keys.hint("merge"), "id").dropDuplicates(["id"]).sortWithinPartitions("id")
 
 
 def earlier_places(rows: DataFrame, entries_of: EntrySource, n_entries: int) -> DataFrame:
@@ -124,7 +129,7 @@ def _match(
         bucket["key"] = np.int64(route << _KEPT_BITS) | bucket["key"]
         return pa.table(resolve(bucket, True)[0], result)
 
-    packets = rows.mapInArrow(send, from_arrow_schema(packet))
+    packets = rows.sortWithinPartitions("id").mapInArrow(send, from_arrow_schema(packet))
     return packets.groupBy("route").applyInArrow(receive, from_arrow_schema(result))
 
 

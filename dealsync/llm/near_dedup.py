@@ -119,9 +119,7 @@ class NearDedup:
 
         signatures = originals.select("id", F.col("signature").alias("payload"))
         n_entries = originals.count() * len(scheme.key_places)
-        entries = settle(
-            shared_keys(signatures.sortWithinPartitions("id"), index_entries, n_entries)
-        )
+        entries = settle(shared_keys(signatures, index_entries, n_entries))
         # Near copies share most of their keys. Of the keys with the same members, one is enough.
         same_members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members_{i}") for i in (1, 2)]
         keys = (

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dealsync.llm.buffers import Texts, Words, byte_runs, covered_by, list_items, rolling_hashes
 from dealsync.llm.frames import id_and_bytes, settle, total
-from dealsync.llm.key_matching import Entries, earlier_places, is_reported, keys_by_id
+from dealsync.llm.key_matching import Entries, earlier_places, is_reported, keys_by_id, with_keys
 
 # A word with its space, for sizing the index.
 _BYTES_PER_WORD = 5
@@ -60,10 +60,9 @@ class SubstringDedup:
         """
         texts = id_and_bytes(docs, self.id_column, self.text_column).where(F.col("id").isNotNull())
         n_words = total(texts, F.octet_length("text")) // _BYTES_PER_WORD
-        hits = keys_by_id(texts.sortWithinPartitions("id"), self._probes, n_words)
+        hits = keys_by_id(texts, self._probes, n_words)
         n_windows = min(total(hits, F.size("keys")) * self.block, n_words)
-        hit_texts = texts.join(hits, "id").dropDuplicates(["id"]).sortWithinPartitions("id")
-        matched = earlier_places(hit_texts, self._extensions, n_windows)
+        matched = earlier_places(with_keys(texts, hits), self._extensions, n_windows)
 
         diagonal = ["id", "source_id", "shift"]
         place_on_diagonal = F.row_number().over(Window.partitionBy(diagonal).orderBy("place"))

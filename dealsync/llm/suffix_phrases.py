@@ -31,7 +31,7 @@ from dealsync.llm.buffers import (
     starts_of_runs,
 )
 from dealsync.llm.frames import total
-from dealsync.llm.key_matching import Entries, is_reported, keys_by_id
+from dealsync.llm.key_matching import Entries, is_reported, keys_by_id, with_keys
 
 OCTET = 8
 
@@ -107,8 +107,7 @@ class Phraser:
     def _with_hits(self, spans: DataFrame) -> DataFrame:
         n_bytes = F.aggregate("spans.bytes", F.lit(0).cast("long"), lambda n, b: n + F.length(b))
         n_minimizers = 2 * total(spans, n_bytes) // (self.length - self.anchor + 2)
-        hits = keys_by_id(spans.sortWithinPartitions("id"), self._minimizers, n_minimizers)
-        return spans.join(hits, "id").sortWithinPartitions("id")
+        return with_keys(spans, keys_by_id(spans, self._minimizers, n_minimizers))
 
     def _stretches(self, batch: pa.RecordBatch) -> Iterator[_Stretches]:
         rows, spans = list_items(batch["spans"])
