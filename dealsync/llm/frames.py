@@ -1,6 +1,5 @@
 """Steps that the corpus operators share: durable results and joins that survive hot keys."""
 
-import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +8,7 @@ from pyspark.sql import functions as F
 from dealsync.operators.broadcasting import fits_broadcast
 from dealsync.session import checkpoint
 
-# A DataFrame takes this setting at the moment when it is made.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CHANGING_SETTINGS = threading.Lock()
 
 # What a value takes in a row, besides the bytes of a text.
 _FIELD_BYTES = 16
@@ -23,13 +20,12 @@ def settle(rows: DataFrame) -> DataFrame:
     Nothing reads those files again, so a long job needs the disk of its largest step only.
     """
     settings = rows.sparkSession.conf
-    with _CHANGING_SETTINGS:
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            cleaning_up = rows.select("*")
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        cleaning_up = rows.select("*")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
     return checkpoint(cleaning_up)
 
 
