@@ -65,6 +65,8 @@ _OWN_NAME = re.compile(
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+
 # A character reference whose number Python refuses to convert.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 
@@ -152,7 +154,9 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        # Browsers drop markup that never ends. The inherited method takes quadratic time over it.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_line()
         while self._current:
             self._current.end = len(self.lines)

@@ -55,7 +55,7 @@ _CONTEXT = re.compile(
 )
 
 # A value that points to a credential instead of being one: a variable, a template slot or a call.
-_REFERENCE = re.compile(r"\$[A-Z_]+|%\w+%|\$?\{.*|\$\(.*|<.*>|\[.*\]\W*|[a-z_.]+[(\[].*")
+_REFERENCE = re.compile(r"\$[A-Z_]+|%\w+%|\$?\{.*|\$\(.*|<.*>|\[.*\]\W{0,3}|[a-z_.]+[(\[].*")
 
 # A text without any of these needs no closer look.
 _TRACE = rf"(?i:{_NAME}|bearer )|://[^\s/@]+@|AKIA|[0-9a-f]{{24}}"

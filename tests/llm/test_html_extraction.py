@@ -69,7 +69,8 @@ def test_the_article_and_nothing_else(build):
         ("<p>One<span hidden>x</span><span style='display: none'>y</span> two", "One two"),
         ("<p>One <span class='ad'>Buy!</span>two", "One two"),
         ("<![if x]><![nonsense]><p>Kept &#" + "9" * 5000 + ";", "Kept \ufffd"),
-        ("Just text", "Just text"),
+        ("Just text <", "Just text <"),
+        ("Q&A", "Q&A"),
         (f"<nav>{LINKS}</nav><footer>Legal</footer>", ""),
         (LINKS, ""),
     ],
@@ -78,6 +79,11 @@ def test_details(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("markup", ["<a ", "<!--", "</", "<?"])
+def test_markup_that_never_ends_is_dropped(markup):
+    assert main_text("<p>Kept" + markup * 100_000) == "Kept"
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([*FRAGMENTS.split(), "<p hidden>", "<a href>", "<i class>", " "])))
 def test_any_markup_gives_tidy_blocks(parts):
