@@ -33,8 +33,8 @@ class NearDedup:
     """
 
     signatures: Signatures = Signatures()
-    block_signatures: int = 1024
-    block_texts: int = 128
+    block_signatures: int = 512
+    block_texts: int = 256
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -120,14 +120,9 @@ class NearDedup:
         signatures = originals.select("id", F.col("signature").alias("payload"))
         n_entries = originals.count() * len(scheme.key_places)
         entries = settle(shared_keys(signatures, index_entries, n_entries))
-        # Near copies share most of their keys. Of the keys with the same members, one is enough.
-        same_members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members_{i}") for i in (1, 2)]
-        keys = (
-            entries.groupBy("key")
-            .agg(F.count("*").alias("n_members"), *same_members)
-            .groupBy("n_members", "members_1", "members_2")
-            .agg(F.min("key").alias("key"))
-        )
-        members = filter_by_keys(entries, F.col("key"), keys.select("key"), keep=True)
-        members = members.withColumnRenamed("key", "group").join(signatures, "id")
+        # Near copies share most of their keys. Keys with the same least member are tested as one
+        # group, so a signature is sent a few times and not once per key.
+        groups = settle(entries.groupBy("key").agg(F.min("id").alias("group")))
+        members = entries.join(groups.hint("merge"), "key").select("group", "id").distinct()
+        members = members.join(signatures, "id")
         return spanning_links(members, scheme.within_radius, self.block_signatures)
