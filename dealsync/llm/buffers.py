@@ -46,8 +46,10 @@ class Texts:
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
         """Ranges of the bytes as texts of their own."""
-        owner, place = spread(ends - starts)
-        return Texts(self.data[starts[owner] + place], np.append(0, np.cumsum(ends - starts)))
+        offsets = np.append(0, np.cumsum(ends - starts))
+        positions = np.repeat((starts - offsets[:-1]).astype(np.int32), ends - starts)
+        positions += np.arange(len(positions), dtype=np.int32)
+        return Texts(self.data[positions], offsets)
 
     def octets(self) -> np.ndarray:
         """For every position the eight bytes that start there, the first as the lowest."""

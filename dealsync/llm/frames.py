@@ -1,14 +1,17 @@
 """Steps that the corpus operators share: durable results and joins that survive hot keys."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.operators.broadcasting import fits_broadcast
 from dealsync.session import checkpoint
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a value takes in a row, besides the bytes of a text.
 _FIELD_BYTES = 16
@@ -17,16 +20,23 @@ _FIELD_BYTES = 16
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and let Spark drop the shuffle files that led to them.
 
-    Nothing reads those files again, so a long job needs the disk of its largest step only.
+    Nothing reads those files again, so a long job needs the disk of its largest step only. Python
+    steps on the way get small batches, which keeps their workers small.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         cleaning_up = rows.select("*")
+    with _setting(rows.sparkSession, _ARROW_BATCH_BYTES, "8m"):
+        return checkpoint(cleaning_up)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
-    return checkpoint(cleaning_up)
+        spark.conf.set(name, before)
 
 
 def total(rows: DataFrame, amount: Column) -> int:

@@ -29,7 +29,7 @@ _ALL_REFERENCE_BYTES = 4 << 20
 _EXCERPT_BYTES = 256
 
 # Enough lanes to make each step of the parse worth a call.
-_PARSE_BYTES = 8 << 20
+_PARSE_BYTES = 3 << 20
 
 # A score weighs this many average bytes of a text, so that a long mixed text doesn't look certain.
 _EVIDENCE_BYTES = 8
@@ -122,11 +122,10 @@ def _judgement(docs: DataFrame, model: LanguageModel, text_column: str) -> Colum
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def judgement(texts: pa.Array) -> pa.Array:
         automata = {lang: SuffixAutomaton(**fields) for lang, fields in shared.value.items()}
-        texts = texts.fill_null("")
         runs = byte_runs(texts, _PARSE_BYTES)
         return pa.concat_arrays([_judge(texts[run], automata) for run in runs])
 
-    return judgement(F.make_valid_utf8(text_column))
+    return judgement(F.make_valid_utf8(F.coalesce(text_column, F.lit(""))))
 
 
 def _judge(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
