@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 RUN_BYTES = 1 << 18
 
 # Odd constants with well-spread bits, those of the SplitMix64 generator.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -86,7 +86,7 @@ class Words:
         left = (self.ends[word] - at).view(np.uint64)
         own_bytes = self.texts.octets()[at] & (~np.uint64(0) >> (64 - 8 * np.minimum(left, 8)))
         factor = mix(np.array([seed + 1], np.uint64)) | 1
-        sums = np.cumsum(mix(own_bytes * factor + left * _GOLDEN))
+        sums = np.cumsum(mix(own_bytes * factor + left * GOLDEN))
         return np.diff(sums[np.cumsum(n_octets) - 1], prepend=np.uint64(0))
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,9 +111,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def rolling_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
-    """A hash of the ``width`` items from each position on, if a value stands for ``covered``."""
-    for step in doubling_steps(covered, width):
+def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` values from each position on."""
+    for step in doubling_steps(1, width):
         values = mix(values[:-step]) + values[step:]
     return mix(values)
 

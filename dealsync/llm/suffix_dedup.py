@@ -1,6 +1,6 @@
 """Removing byte strings that an earlier document has, by sorting suffixes with prefix doubling.
 
-A suffix starts with the rank of its first eight bytes. Spark pairs each rank with the one at a
+A suffix starts with its first few bytes as its rank. Spark pairs each rank with the one at a
 growing offset, sorts the pairs and ranks them anew, which doubles the length that a rank stands for
 (Manber and Myers, 1993). A suffix leaves as soon as no other document shares its rank (Dementiev et
 al., 2008). The ranks that are still shared at the threshold are the repeats. Ranks come from the
@@ -24,6 +24,7 @@ from dealsync.llm.frames import id_and_bytes, settle
 from dealsync.llm.suffix_phrases import OCTET, Phraser
 
 _PAIR = ["rank", "next_rank"]
+_LONGEST_SEED = 16
 
 
 @dataclass(frozen=True)
@@ -86,12 +87,19 @@ class SuffixDedup:
             F.array_join(gaps, "").cast("binary").alias("kept"),
         )
 
+    @property
+    def _seed(self) -> int:
+        """The bytes that serve as the first rank. Doubling them leads straight to the length."""
+        seed = (self.length + 1) // 2
+        while seed > _LONGEST_SEED:
+            seed = (seed + 1) // 2
+        return seed
+
     def _later_suffixes(self, phrases: DataFrame) -> DataFrame:
         """The ``id`` and ``start`` of the suffixes that begin like one of an earlier document."""
-        pairs = phrases.mapInArrow(
-            self._first_pairs, "id long, start int, rank long, next_rank long"
-        )
-        for offset in doubling_steps(OCTET, self.length)[1:]:
+        schema = "id long, start int, rank binary, next_rank binary"
+        pairs = phrases.mapInArrow(self._first_pairs, schema)
+        for offset in doubling_steps(self._seed, self.length)[1:]:
             # In this order a position is followed by the one at the offset, if that is still there.
             ahead = Window.partitionBy("id").orderBy(F.col("start") % offset, "start")
             following = {f"next_{name}": F.lead(name).over(ahead) for name in ("start", "rank")}
@@ -107,7 +115,7 @@ class SuffixDedup:
 
     def _first_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pair the first ranks, at the positions that the ranks of whole strings are built from."""
-        first_offset, *later_offsets = doubling_steps(OCTET, self.length)
+        first_offset, *later_offsets = doubling_steps(self._seed, self.length)
         for batch in batches:
             texts = Texts.of(batch["bytes"])
             ends = texts.offsets[1:] - self.length + 1
@@ -117,14 +125,13 @@ class SuffixDedup:
             at = np.flatnonzero(needed)
             row = np.searchsorted(texts.offsets, at, side="right") - 1
             starts = at - texts.offsets[row] + batch["start"].to_numpy()[row]
-            # As a signed number, with the first byte highest, eight bytes sort as they do as text.
-            ranks = (texts.octets().byteswap() ^ np.uint64(1 << 63)).view(np.int64)
+            ahead = at + first_offset
             yield pa.record_batch(
                 {
                     "id": batch["id"].take(row),
                     "start": starts.astype(np.int32),
-                    "rank": ranks[at],
-                    "next_rank": ranks[at + first_offset],
+                    "rank": texts.slices(at, at + self._seed).to_arrow(),
+                    "next_rank": texts.slices(ahead, ahead + self._seed).to_arrow(),
                 }
             )
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsync.llm.buffers import (
+    GOLDEN,
     RUN_BYTES,
     Texts,
     byte_runs,
@@ -27,7 +28,6 @@ from dealsync.llm.buffers import (
     list_items,
     mix,
     numbered,
-    rolling_hashes,
     starts_of_runs,
 )
 from dealsync.llm.frames import total
@@ -113,7 +113,7 @@ class Phraser:
         rows, spans = list_items(batch["spans"])
         for run in byte_runs(spans.field("bytes")):
             texts = Texts.of(spans.field("bytes")[run])
-            least = rolling_hashes(texts.octets(), self.anchor, OCTET)
+            least = _quick_hashes(texts, self.anchor)
             for step in doubling_steps(1, self.length - self.anchor + 1):
                 least = np.minimum(least[:-step], least[step:])
 
@@ -164,6 +164,16 @@ class Phraser:
         )
 
 
+def _quick_hashes(texts: Texts, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes at each position. A collision only adds work."""
+    hashes = texts.octets().copy()
+    for step in doubling_steps(OCTET, width):
+        hashes = hashes[:-step] * (GOLDEN + 2 * step) + hashes[step:]
+    hashes ^= hashes >> 32
+    hashes *= GOLDEN
+    return hashes
+
+
 def _without_copies(phrases: pa.RecordBatch) -> pa.RecordBatch:
     """One row per phrase and document with all its ``starts``. Only the first keeps the bytes."""
     ids, kind = phrases["id"].to_numpy(), numbered(phrases["bytes"])

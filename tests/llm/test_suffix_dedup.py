@@ -36,7 +36,9 @@ def corpus():
     ]
 
 
-@pytest.mark.parametrize("dedup", [SuffixDedup(), SuffixDedup(fold_copies=False), SuffixDedup(13)])
+@pytest.mark.parametrize(
+    "dedup", [SuffixDedup(), SuffixDedup(fold_copies=False), SuffixDedup(13), SuffixDedup(100)]
+)
 def test_exactly_the_strings_of_earlier_documents_go(spark, dedup):
     cleaned = dedup.remove_repeats(docs_frame(spark, corpus()))
     assert_same_rows(cleaned, list(without_repeated_bytes(corpus(), dedup.length)))
