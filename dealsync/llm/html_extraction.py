@@ -4,6 +4,9 @@ Running text has many characters per tag, and what surrounds it has few. Each li
 smoothed with its neighbours', and the ratios are split into a low and a high cluster (Weninger, Hsu
 and Han, "CETR: Content Extraction via Tag Ratios", 2010). The high lines select the regions of the
 page that are content. A region is kept whole, so an article doesn't lose its short lines.
+
+Text that the markup itself calls a menu, an advert or a comment counts as no text, since a long
+comment has the ratio of an article.
 """
 
 import re
@@ -134,9 +137,9 @@ def _core(lines: list[Line], dense_chars: np.ndarray, framed: np.ndarray) -> Ele
             weights[box := line.block.article or line.block.box] += n_chars
             titled.update([box] if line.block.tag == "h1" else [])
 
-    def merit(box: Element) -> tuple[bool, int]:
+    def merit(box: Element) -> int:
         signs = (box.article is box) + (box in titled)
-        return signs == 2, weights[box] * _SIGN_WEIGHT**signs
+        return weights[box] * _SIGN_WEIGHT**signs
 
     core = max(weights, key=merit)
     # A box is only a part of the text if the box around it has dense lines of its own.
