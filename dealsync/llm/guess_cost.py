@@ -18,7 +18,7 @@ COMMON_PASSWORDS = (
     "true", "false", "empty", "dummy", "sample", "placeholder", "redacted", "hidden", "required",
     "optional", "string", "value", "undefined", "todo", "master", "hello", "iloveyou", "love",
     "monkey", "dragon", "football", "baseball", "sunshine", "princess", "shadow", "superman",
-    "hunter", "spring", "summer", "autumn", "winter",
+    "hunter", "qwerty", "spring", "summer", "autumn", "winter",
 )
 
 SHORTEST_WORD, LONGEST_WORD = 3, 24
