@@ -10,8 +10,8 @@ from tests.support import json_lines, write_tables
 
 def test_from_raw_exports_to_a_published_sheet(spark, tmp_path):
     (tmp_path / "raw").mkdir()
-    export = "Prereserva;Precio;Vendedor\n31.001;1.500,50;Ana\n31001;2.000,00;Muñoz"
-    (tmp_path / "raw/a.csv").write_text(export, "cp1252")
+    raw = "Prereserva;Precio;Cliente;Domicilio\n31.001;1.500,50;Ana;Sol\n31001;2.000,00;Ana;Muñoz"
+    (tmp_path / "raw/a.csv").write_text(raw, "cp1252")
     for line in (
         "normalize --input @/raw --output @/clean",
         "load-history --input @/clean/history --state @/state --output @/loaded",
@@ -25,7 +25,7 @@ def test_from_raw_exports_to_a_published_sheet(spark, tmp_path):
         assert main(line.replace("@", str(tmp_path)).split()) == 0
     (row,) = read_export(spark, f"{tmp_path}/sheet").collect()
     assert (row.sheet_row, row.prereserva, row.precioventa) == (2, "31001", "2000")
-    assert row.vendedor == "Muñoz"
+    assert row.domicilio == "Muñoz"
     (summary,) = json_lines(tmp_path / "log/summary")
     assert summary == {"total": 2, "append": 1, "update": 1, "noop": 0}
 
