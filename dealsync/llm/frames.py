@@ -1,8 +1,6 @@
 """Steps that the corpus operators share: durable results and joins that survive hot keys."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +18,25 @@ _FIELD_BYTES = 16
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and let Spark drop the shuffle files that led to them.
 
-    Nothing reads those files again, so a long job needs the disk of its largest step only. Python
-    steps on the way get small batches, which keeps their workers small.
+    Nothing reads those files again, so a long job needs the disk of its largest step only.
     """
-    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
         cleaning_up = rows.select("*")
-    with _setting(rows.sparkSession, _ARROW_BATCH_BYTES, "8m"):
-        return checkpoint(cleaning_up)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+    return checkpoint(cleaning_up)
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session names a size.
+
+    Executors and their workers keep several times the memory of the largest batch they have seen.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "3m")
 
 
 def total(rows: DataFrame, amount: Column) -> int:
@@ -75,7 +75,8 @@ def text_bytes(text: Column | str) -> Column:
 
 
 def id_and_bytes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Documents as the integer ``id`` and the bytes ``text``."""
+    """Documents as Python tasks take them: the integer ``id`` and the bytes ``text``."""
+    prefer_small_batches(docs.sparkSession)
     doc_id = F.col(id_column).cast("long")
     return docs.select(doc_id.alias("id"), text_bytes(text_column).alias("text"))
 

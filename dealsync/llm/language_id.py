@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsync.llm.buffers import Texts, byte_runs
-from dealsync.llm.frames import lookup
+from dealsync.llm.frames import lookup, prefer_small_batches
 from dealsync.llm.suffix_automaton import Lanes, SuffixAutomaton
 
 UNDETERMINED = "und"
@@ -29,7 +29,7 @@ _ALL_REFERENCE_BYTES = 4 << 20
 _EXCERPT_BYTES = 256
 
 # Enough lanes to make each step of the parse worth a call.
-_PARSE_BYTES = 3 << 20
+_PARSE_BYTES = 4 << 20
 
 # A score weighs this many average bytes of a text, so that a long mixed text doesn't look certain.
 _EVIDENCE_BYTES = 8
@@ -115,6 +115,7 @@ def keep_identified(
 
 
 def _judgement(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(
         {lang: vars(automaton) for lang, automaton in sorted(model.items())}
     )

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealsync.llm.frames import settle
+from dealsync.llm.frames import prefer_small_batches, settle
 from dealsync.llm.guess_cost import LONGEST_WORD, SHORTEST_WORD, cheapest_segments, word_ranks
 from dealsync.llm.shingles import lower_words
 
@@ -109,6 +109,7 @@ def find_secrets(
     repeated rows get equal results and no other column matters. A null or empty text has no
     secrets, an empty table stays empty, and a column named ``secrets`` is replaced.
     """
+    prefer_small_batches(docs.sparkSession)
     scanner = _Scanner(word_ranks(dictionary), min_guess_bits)
 
     @F.arrow_udf(_SECRETS)
@@ -134,6 +135,7 @@ def mask_secrets(
 
     All rows and columns stay. A text without secrets, also a null one, stays as it is.
     """
+    prefer_small_batches(docs.sparkSession)
     scanner = _Scanner(word_ranks(dictionary), min_guess_bits)
 
     @F.arrow_udf("string")
