@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import texts
 from dealsync.functions.text import legacy_clean
-from dealsync.operators.numbering import number_rows
+from dealsync.operators.numbering import number_by_position
 from dealsync.plans.feed import APPEND, NOOP, UPDATE, count_action, staging_changes
 from dealsync.schema import LEGACY_COLUMNS
-from dealsync.session import checkpoint, concurrently
+from dealsync.session import concurrently
 from dealsync.storage.exports import write_json
 
 
@@ -21,7 +21,7 @@ def write_change_log(staging: DataFrame, output_dir: str) -> DataFrame:
     compared = staging_changes(staging).selectExpr(
         "id", "prereserva", "expected_action", "size(changes) AS n_changes", "changes", "cells"
     )
-    numbered = number_rows(checkpoint(compared), ["id"], "seq")
+    numbered = number_by_position(compared, F.col("id"), staging, "seq")
 
     changes = numbered.select("id", "seq", "prereserva", "expected_action", "n_changes", "changes")
     summary = numbered.agg(

@@ -1,11 +1,11 @@
 """The legacy job: messy exports in; one consolidated history, a quarantine and a report out."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealsync.operators.numbering import number_rows
+from dealsync.operators.numbering import number_by_position
 from dealsync.plans import export_rows
 from dealsync.schema import LEGACY_COLUMNS
 from dealsync.session import checkpoint, concurrently
@@ -14,6 +14,9 @@ from dealsync.storage.exports import write_csv, write_json
 
 _CSV_NAMES = dict(zip(LEGACY_COLUMNS, HISTORY_HEADER))
 
+# A file's records are one array, so their numbers fit in this many bits.
+_ROW_BITS = 31
+
 
 @dataclass(frozen=True)
 class OutputNames:
@@ -50,10 +53,23 @@ class TriagedFiles:
     steps: export_rows.Exports
     triaged: DataFrame
 
-    def history(self) -> DataFrame:
-        """The accepted rows of all files, numbered by ``seq`` from the oldest export on."""
-        rows = self.steps.join_by_file(export_rows.accepted(self.triaged), self.order)
-        return number_rows(rows, ["file_no", "row_no"], "seq").drop("file_no")
+    def consolidate(self) -> Normalized:
+        """All three results; the history is numbered by ``seq`` from the oldest export on.
+
+        The rows are judged once, on their way into the one checkpoint that all results read.
+        """
+        numbered = number_by_position(
+            self.steps.join_by_file(self.triaged, self.order),
+            F.shiftleft("file_no", _ROW_BITS) + F.col("row_no"),
+            self.steps.join_by_file(self.steps.rows.where("is_filled"), self.order),
+            "seq",
+            only=F.col("verdict") == export_rows.ACCEPTED,
+        )
+        return Normalized(
+            export_rows.accepted(numbered, "seq"),
+            export_rows.rejected(numbered),
+            replace(self, triaged=numbered).reports(),
+        )
 
     def reports(self) -> DataFrame:
         """One row per file: its counts, its columns, their mapping and its warnings."""
@@ -67,8 +83,7 @@ def normalize_files(
     exports = only_exports(files)
     if exports.select("file_name").isEmpty():
         raise FileNotFoundError("there is no .csv or .txt export to normalise")
-    read = triage_files(exports)
-    result = Normalized(read.history(), export_rows.rejected(read.triaged), read.reports())
+    result = triage_files(exports).consolidate()
     result.write(output_dir, names)
     return result
 
@@ -89,11 +104,11 @@ def normalize_workbooks(
 
 
 def triage_files(exports: DataFrame) -> TriagedFiles:
-    """Put delimited exports in order, work out their layouts and judge their rows."""
+    """Put delimited exports in order, work out their layouts and plan to judge their rows."""
 
     def triage() -> tuple[export_rows.Exports, DataFrame]:
         steps = export_rows.Exports(export_grid(exports))
-        return steps, checkpoint(steps.triage())
+        return steps, steps.triage()
 
     order, (steps, triaged) = concurrently(
         exports.sparkSession, lambda: in_export_order(exports), triage

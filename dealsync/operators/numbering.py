@@ -1,9 +1,11 @@
 """Gap-free row numbers without a single-partition window."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import ColumnOrName, constant
@@ -12,6 +14,12 @@ from dealsync.session import checkpoint
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+# Fewer rows than this aren't worth a task and a file of their own.
+_LEAST_RANGE_ROWS = 1024
+
+# A cut misses its quantile by at most a range divided by this.
+_CUT_PRECISION = 20
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1
@@ -20,21 +28,57 @@ def number_rows(
 
     The rows are range-partitioned, sorted and checkpointed, so the numbers are the same for every
     later action. Only one count per partition is collected. The result is in order, and so are the
-    files written from it. Range partitioning reads its input twice: checkpoint a costly one first.
+    files written from it. Range partitioning reads its input twice: checkpoint a costly one first,
+    or use ``number_by_position``.
     """
     # The partition a row came from breaks ties, which splits a large group of equal rows.
     order = [*order, "_origin"]
-    ranged = checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .drop("_origin")
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order)
+    return _numbered(ranged.sortWithinPartitions(*order), name, start, F.lit(True)).drop("_origin")
+
+
+def number_by_position(
+    rows: DataFrame, position: Column, outline: DataFrame, name: str, only: Column | None = None
+) -> DataFrame:
+    """``number_rows`` by a unique integer ``position``, for rows that are to be computed once.
+
+    The ranges are cut at the quantiles of ``position`` in ``outline``, a cheaper table with about
+    the same positions, such as the one that the rows are made from. A poor outline makes the ranges
+    uneven, never the numbers wrong. Rows for which ``only`` isn't true stay, but without a number.
+    """
+    counted = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
+    starts = _range_starts(outline, position)
+    ranges = Bucketizer(
+        splits=[-math.inf, *starts, math.inf], inputCol="_position", outputCol="_range"
+    ).transform(rows.withColumn("_position", position))
+    ranged = (
+        ranges.repartitionById(len(starts), F.greatest(F.col("_range").cast("int") - 1, F.lit(0)))
+        .sortWithinPartitions(~counted, "_position")
+        .drop("_position", "_range")
     )
+    return _numbered(ranged, name, 1, counted)
+
+
+def _range_starts(rows: DataFrame, position: Column) -> list[float]:
+    """The least position of each of some equally full ranges, at most one per shuffle partition."""
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [part / n_ranges for part in range(n_ranges)]
+    n_rows, quantiles = rows.agg(
+        F.count("*"), F.percentile_approx(position, shares, _CUT_PRECISION * n_ranges)
+    ).first()
+    if not quantiles:
+        return [0.0]
+    step = math.ceil(n_ranges * _LEAST_RANGE_ROWS / n_rows)
+    return sorted(set(map(float, quantiles[::step])))
+
+
+def _numbered(ranged: DataFrame, name: str, start: int, counted: Column) -> DataFrame:
+    """Number the ``counted`` rows, which stand first in their partitions and are in order."""
+    stored = checkpoint(ranged.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _PLACE_BITS).cast("int")
     place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
 
-    sizes = dict(ranged.groupBy(partition).count().collect())
+    sizes = dict(stored.where(counted).groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     number = F.get(constant(list(firsts), "array<bigint>"), partition) + place
-    return ranged.select(number.alias(name), *rows.columns)
+    return stored.select(F.when(counted, number).alias(name), *ranged.columns)

@@ -83,10 +83,10 @@ def legacy_values() -> list[str]:
     return [f"`values`[{i}] AS {name}" for i, name in enumerate(LEGACY_COLUMNS)]
 
 
-def accepted(triaged: DataFrame) -> DataFrame:
-    """The accepted rows in the legacy columns."""
+def accepted(triaged: DataFrame, *leading: str) -> DataFrame:
+    """The accepted rows in the legacy columns, after any ``leading`` columns of ``triaged``."""
     return triaged.where(F.col("verdict") == ACCEPTED).selectExpr(
-        "file_name", "row_no", *legacy_values()
+        *leading, "file_name", "row_no", *legacy_values()
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealsync.jobs import normalize, staging_load
 from dealsync.plans import export_rows, feed
 from dealsync.queries import inputs
-from dealsync.session import new_work_folder
+from dealsync.session import checkpoint, new_work_folder
 from dealsync.sources import legacy_files
 from dealsync.sources.read_attempts import read_attempts
 from dealsync.storage.target import HighWaterMark, SheetTarget
@@ -20,7 +20,8 @@ def legacy_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the rows of the raw exports that people need to repair."""
-    rejected = export_rows.rejected(normalize.triage_files(_exports(spark, data_dir)).triaged)
+    read = normalize.triage_files(_exports(spark, data_dir))
+    rejected = checkpoint(export_rows.rejected(read.triaged))
     normalize.write_rows(rejected, new_work_folder(spark, "rejected"))
     return rejected
 
@@ -34,7 +35,8 @@ def legacy_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each raw export adds to, changes in or merely repeats from the earlier ones."""
-    return feed.changes_by_file(normalize.triage_files(_exports(spark, data_dir)).history())
+    read = normalize.triage_files(_exports(spark, data_dir))
+    return feed.changes_by_file(read.consolidate().history)
 
 
 def legacy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

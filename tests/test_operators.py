@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dealsync.operators.components import connected_components
 from dealsync.operators.latest import keep_first, keep_latest
-from dealsync.operators.numbering import number_rows
+from dealsync.operators.numbering import number_by_position, number_rows
 from dealsync.operators.packing import pack_lines
 from dealsync.operators.sequences import total_since_reset, with_previous, with_total_before
 from dealsync.operators.skew import balanced_join, find_hot_keys
@@ -99,6 +99,39 @@ def test_numbers_have_no_gaps_and_equal_rows_are_spread(spark):
     assert number_rows(values.limit(0), ["value"], "n").collect() == []
 
 
+def test_rows_numbered_by_position_are_computed_once_and_spread(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def costly(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    # Neighbouring positions of this size are one number as a double.
+    outline = spark.range(0, 9_000, 1, 3).selectExpr(f"{2**60} - id * 7 % 9000 AS at")
+    rows = outline.mapInArrow(costly, outline.schema)
+    numbered = number_by_position(rows, F.col("at"), outline, "n")
+    expected = enumerate(range(2**60 - 8_999, 2**60 + 1), 1)
+    assert [tuple(row) for row in numbered.collect()] == list(expected)
+    sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 2_000
+    assert n_computed.value == 9_000
+
+
+@pytest.mark.parametrize("outlined", [range(0), range(-9_000, 9_000), range(50_000, 60_000)])
+def test_only_chosen_rows_are_numbered_whatever_the_outline(spark, outlined):
+    rows = [(5_000, True), (None, True), (-7, False), (-5_000, True), (3, None), (4, True)]
+    numbered = number_by_position(
+        frame(spark, rows, "id long, chosen boolean"),
+        F.col("id"),
+        spark.range(outlined.start, outlined.stop),
+        "n",
+        only=F.col("chosen"),
+    )
+    expected = [(1, None), (2, -5_000), (3, 4), (4, 5_000), (None, -7), (None, 3)]
+    assert_same_rows(numbered.select("n", "id"), expected)
+
+
 @pytest.mark.parametrize("lengths", [[1], [1, 2, 9], [24], [25], [3, 49, 50]])
 def test_packing_in_slices_equals_packing_in_one_go(spark, sequences, lengths):
     draw = random.Random(2)
