@@ -5,6 +5,8 @@ keeps no line numbers. So files are rows here (``file_name``, ``modified_at``, `
 column expressions decode and split them.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from dealsync.operators.spreading import deal_out
 from dealsync.session import input_files, small_table
 from dealsync.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 EXPORT_SUFFIXES = (".csv", ".txt")
 
 # In order of preference when they are equally frequent.
@@ -39,10 +43,8 @@ _RECORD = rf'(?:[^"\r\n]+|(?<![^;\r\n]){_QUOTED}|")++'
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder as rows. Exports that Spark would pass over as hidden are an error."""
     folder = Folder(spark, path)
-    if hidden := folder.names(f"[_.]*{{{','.join(EXPORT_SUFFIXES)}}}"):
-        raise ValueError(
-            f"Spark skips names that start with _ or a dot; rename {', '.join(hidden)}"
-        )
+    if complaint := _about_hidden_exports(folder):
+        raise ValueError(complaint)
     scan = spark.read.format("binaryFile").load(path)
     files = _as_files(scan)
     # Spark's scan leaves out empty files, but an empty export belongs in the report.
@@ -56,7 +58,13 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as they land; each must appear at once and complete."""
+    """The files of a folder as they land; each must appear at once and complete.
+
+    Hidden exports that are there at the start only get a warning, since a file that is still being
+    copied often has such a name.
+    """
+    if complaint := _about_hidden_exports(Folder(spark, path)):
+        log.warning(complaint)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return _as_files(spark.readStream.format("binaryFile").schema(schema).load(path))
 
@@ -169,6 +177,11 @@ def in_runs(rows: DataFrame) -> DataFrame:
     return deal_out(rows, "file_name", F.expr(f"row_no DIV {RECORDS_PER_RUN}"))
 
 
+def _about_hidden_exports(folder: Folder) -> str | None:
+    hidden = ", ".join(folder.names(f"[_.]*{{{','.join(EXPORT_SUFFIXES)}}}"))
+    return f"Spark skips names that start with _ or a dot; rename {hidden}" if hidden else None
+
+
 def _as_files(scan: DataFrame) -> DataFrame:
     return scan.select(
         F.substring_index("path", "/", -1).alias("file_name"),

@@ -10,7 +10,7 @@ from dealsync.jobs.normalize import OutputNames, normalize_files
 from dealsync.jobs.staging_load import StagingTable, load_history
 from dealsync.queries import legacy
 from dealsync.schema import LEGACY_COLUMNS
-from dealsync.sources.delimited import read_folder
+from dealsync.sources.delimited import read_folder, stream_folder
 from dealsync.sources.legacy_files import HISTORY_HEADER, export_grid
 from dealsync.sources.read_attempts import read_attempts
 from dealsync.storage.exports import read_csv
@@ -218,11 +218,13 @@ def test_the_job_fails_without_an_export(spark, tmp_path):
         normalize_files(read_folder(spark, str(tmp_path)), f"{tmp_path}/out")
 
 
-def test_an_export_that_spark_would_hide_is_named(spark, tmp_path):
+def test_an_export_that_spark_would_hide_is_named(spark, tmp_path, caplog):
     for name in ("_a.csv", "b.csv", "_SUCCESS"):
         (tmp_path / name).write_text("Prereserva\n1")
     with pytest.raises(ValueError, match="rename _a.csv$"):
         read_folder(spark, str(tmp_path))
+    assert stream_folder(spark, str(tmp_path)).isStreaming
+    assert "rename _a.csv" in caplog.text
 
 
 def test_empty_files_are_read_under_their_names(spark, tmp_path):
