@@ -57,6 +57,9 @@ _CONTEXT = re.compile(
 # A value that points to a credential instead of being one: a variable, a template slot or a call.
 _REFERENCE = re.compile(r"\$[A-Z_]+|%\w+%|\$?\{.*|\$\(.*|<.*>|\[.*\]\W{0,3}|[a-z_.]+[(\[].*")
 
+# A setting or an option, whatever its name, with the value that it is given.
+_ANY_VALUE = r"""(?:[:=]++>?|--[\w-]*+)[ \t]*+(?:"[^"\n]*+"|'[^'\n]*+'|(?!--)[^\s:=]++)?"""
+
 # A text without any of these needs no closer look.
 _TRACE = rf"(?i:{_NAME}|bearer )|://[^\s/@]+@|AKIA|[0-9a-f]{{24}}"
 
@@ -76,9 +79,12 @@ class Secret(NamedTuple):
 def frequent_words(docs: DataFrame, n_words: int = 30_000, text_column: str = "text") -> list[str]:
     """An attacker's dictionary: the commonest words of all texts, commonest first.
 
-    Words that are equally common stay or go together, so there may be fewer than ``n_words``.
+    The values of settings and options don't count, or a password would be a known word merely for
+    having leaked. Words that are equally common stay or go together, so there may be fewer than
+    ``n_words``.
     """
-    words = lower_words(text_column, rf"\p{{L}}{{{SHORTEST_WORD},}}")
+    prose = F.regexp_replace(text_column, _ANY_VALUE, " ")
+    words = lower_words(prose, rf"\p{{L}}{{{SHORTEST_WORD},}}")
     counts = settle(
         docs.select(F.explode(words).alias("word"))
         .where(F.length("word") <= LONGEST_WORD)

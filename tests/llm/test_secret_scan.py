@@ -93,6 +93,20 @@ def test_a_word_of_the_corpus_is_cheap_to_guess(spark):
     assert find_secrets(docs, dictionary).where("size(secrets) > 0").count() == 0
 
 
+def test_a_leaked_password_is_no_word_however_often_it_is_copied(spark):
+    forms = ["x: pwd: {}", "pwd => '{}'", 'pwd := "a {}"', "x: --password {}", "db://ana:{}@host"]
+    docs = docs_frame(spark, list(enumerate([form.format("xkqzjvwmtr") for form in forms] * 20)))
+    dictionary = frequent_words(docs)
+    assert dictionary == ["pwd"]
+    assert find_secrets(docs, dictionary).where("size(secrets) = 0").isEmpty()
+
+
+def test_long_rules_and_open_quotes_hide_no_word(spark):
+    rows = [(1, mark * 300_000 + "\nhorse") for mark in ("-", "=", ": ", '="')]
+    docs = docs_frame(spark, [*rows, (2, 'said: "a staple')])
+    assert frequent_words(docs) == ["horse", "said", "staple"]
+
+
 def test_masking_changes_nothing_else(spark):
     rows = [(1, f'ñ token="{HEX}" y {ACCESS}.'), (2, "a token of thanks"), (3, None)]
     masked = [(1, 'ñ token="[SECRET]" y [SECRET].'), *rows[1:]]
