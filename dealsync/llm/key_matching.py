@@ -59,8 +59,13 @@ def keys_by_id(rows: DataFrame, entries_of: EntrySource, n_entries: int) -> Data
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of each id that ``keys_by_id`` found, with its keys, in a repeatable order."""
-    return rows.join(keys.hint("merge"), "id").dropDuplicates(["id"]).sortWithinPartitions("id")
+    """One row of each id that ``keys_by_id`` found, with its keys, in a repeatable order.
+
+    Repeated rows are reduced to one on the map side, so even very many never meet in one task.
+    """
+    values = (F.max(name).alias(name) for name in rows.columns if name != "id")
+    once = rows.groupBy("id").agg(*values)
+    return once.join(keys.hint("merge"), "id").sortWithinPartitions("id")
 
 
 def earlier_places(rows: DataFrame, entries_of: EntrySource, n_entries: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keys must meet whether they are in one chunk, in two chunks or in two tasks."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from dealsync.llm import key_matching
 from dealsync.llm.buffers import mix
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture
@@ -46,3 +47,11 @@ def test_every_entry_but_the_first_of_its_kind_points_to_an_earlier_one(entries)
     found = key_matching.earlier_places(*arguments).collect()
     assert sorted(row.id for row in found) == sorted(i for own in members.values() for i in own[1:])
     assert all(row.source_id < row.id and kinds[row.source_id] == kinds[row.id] for row in found)
+
+
+def test_a_repeated_row_is_thinned_before_the_shuffle(spark, capsys):
+    rows = spark.range(0, 900, 1, 9).selectExpr("IF(id % 3 = 0, 0, id) AS id", "id % 2 AS text")
+    joined = key_matching.with_keys(rows, frame(spark, [(0, 5), (2, 6)], "id long, keys int"))
+    joined.explain()
+    assert re.search(r"Exchange .*\n.*partial_max", capsys.readouterr().out)
+    assert_same_rows(joined, [(0, 1, 5), (2, 0, 6)])
