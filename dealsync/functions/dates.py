@@ -43,6 +43,11 @@ def display_date(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, _COMPACT, "$3/$2/$1")
 
 
+def is_compact_date(text: ColumnOrName) -> Column:
+    """Whether the text is a real date written as yyyyMMdd."""
+    return matches(text, _real("{y}{m}{d}"))
+
+
 def is_impossible_date(text: ColumnOrName) -> Column:
     """Whether the text has the eight digits of a yyyyMMdd date but names no day."""
     return matches(text, f"(?!{_real('{y}{m}{d}')})[0-9]{{8}}")

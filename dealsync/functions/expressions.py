@@ -28,3 +28,14 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole of ``text`` matches ``pattern``."""
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
+
+
+def running_sums(numbers: Column) -> Column:
+    """For each item of an array, its sum with all before it. The reach doubles with every step."""
+
+    def doubled(sums: Column, reach: Column) -> Column:
+        wider = F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+        return F.when(reach < F.size(sums), wider).otherwise(sums)
+
+    reaches = constant([1 << bit for bit in range(31)], "array<int>")
+    return F.aggregate(reaches, numbers.cast("array<bigint>"), doubled)

@@ -1,6 +1,7 @@
 """The one check that stands before every broadcast."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.dealsync.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -14,6 +15,13 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes < int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """What a row of numbers, texts and arrays of numbers takes in a broadcast."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    arrays = [F.array_size(name) * KEY_BYTES for name, kind in rows.dtypes if kind[:6] == "array<"]
+    return sum(map(F.zeroifnull, texts + arrays), F.lit(KEY_BYTES * len(rows.columns)))
+
+
 def collect_settings(rows: DataFrame, what: str) -> list[Row]:
     """The rows of a table of settings. Plans carry them as literals, so they must fit a broadcast.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import ColumnOrName, constant
@@ -59,6 +59,16 @@ def number_by_position(
     return _numbered(ranged, name, 1, counted)
 
 
+def count_before(
+    rows: DataFrame, order: Sequence[ColumnOrName], counted: Column, name: str
+) -> DataFrame:
+    """Add to every row how many ``counted`` rows precede it. The input is read twice."""
+    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    count = _in_earlier_ranges(ranged, F.col("_range"), counted) + F.count_if(counted).over(earlier)
+    return ranged.withColumn(name, count).drop("_range")
+
+
 def _range_starts(rows: DataFrame, position: Column) -> list[float]:
     """The least position of each of some equally full ranges, at most one per shuffle partition."""
     n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -77,8 +87,12 @@ def _numbered(ranged: DataFrame, name: str, start: int, counted: Column) -> Data
     stored = checkpoint(ranged.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _PLACE_BITS).cast("int")
     place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
-
-    sizes = dict(stored.where(counted).groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    number = F.get(constant(list(firsts), "array<bigint>"), partition) + place
+    number = _in_earlier_ranges(stored, partition, counted) + place + start
     return stored.select(F.when(counted, number).alias(name), *ranged.columns)
+
+
+def _in_earlier_ranges(stored: DataFrame, range_no: Column, counted: Column) -> Column:
+    """The ``counted`` rows in the ranges before a row's own. One count per range is collected."""
+    sizes = dict(stored.groupBy(range_no).agg(F.count_if(counted)).collect())
+    totals = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    return F.get(constant(list(totals), "array<bigint>"), range_no)

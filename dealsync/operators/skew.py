@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import ColumnOrName
+from dealsync.operators.broadcasting import fits_broadcast, row_bytes
+from dealsync.session import checkpoint_with_totals
 
 HOT_KEY_SETTING = "spark.dealsync.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -115,3 +117,13 @@ def balanced_join(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a table with one row per key."""
     return find_hot_keys(rows, keys).join(rows, lookup, how)
+
+
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``balanced_join``, unless the ``lookup`` proves small enough to be broadcast."""
+    lookup, size = checkpoint_with_totals(lookup, n_bytes=F.sum(row_bytes(lookup)))
+    if fits_broadcast(rows.sparkSession, size.n_bytes or 0):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return balanced_join(rows, lookup, keys, how)

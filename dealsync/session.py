@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import constant
@@ -61,6 +61,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """``checkpoint`` the rows, and work out ``aggregates`` over all of them in the same pass.
+
+    They are observed in the job's last stage, in which Spark counts a repeated task only once.
+    """
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    stored = checkpoint(rows.observe(observation, *named))
+    return stored, Row(**observation.get)
+
+
 def stable(rows: DataFrame) -> DataFrame:
     """Rows that are the same each time they are read.
 
