@@ -15,6 +15,11 @@ class Folder:
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same to every reader."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._root, name))
 
@@ -57,3 +62,13 @@ class Folder:
 
     def _java(self, name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.hadoop.{name}")
+
+
+def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The start of a file, at most ``n_bytes`` of it."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
