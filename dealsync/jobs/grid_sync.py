@@ -1,26 +1,27 @@
-"""The sync into sheets that are kept as raw grids. All sheets are planned in one pass."""
+"""The sync into sheets that are kept as raw grids.
+
+All sheets are planned in one pass. Their list, their counts and their audits are tables throughout,
+so there may be any number of them.
+"""
 
 import logging
 import uuid
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.functions.cells import change_texts, cleaned, entity_key
-from dealsync.functions.expressions import constant
 from dealsync.jobs.sheet_sync import PROCESS, PURPOSE
 from dealsync.operators.numbering import number_rows
+from dealsync.operators.skew import measured_join
 from dealsync.plans import sync
-from dealsync.plans.grids import GridSheet, body_rows, judge_headers, rows_per_sheet
+from dealsync.plans.grids import body_rows, judge_headers, rows_per_sheet
 from dealsync.plans.sheet import HEADER_ROW, with_full_keys
 from dealsync.plans.sheet_header import CREATED, EXTENDED, KEPT, REFUSED
 from dealsync.plans.sync import INSERT, NOOP, SKIP, UPDATE
 from dealsync.schema import DEAL_KEY, INPUT_SCHEMAS, SHEET_COLUMNS, USER_COLUMNS, ddl
-from dealsync.session import checkpoint, concurrently, small_table
+from dealsync.session import checkpoint, checkpoint_with_totals, small_table
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.recorder import describe
 from dealsync.storage.store import Table, TableStore
@@ -34,8 +35,8 @@ DUPLICATE_KEYS = Table(
     "duplicate_keys", f"sheet_id bigint, {ddl(DEAL_KEY)}, kept_row bigint, n_hidden bigint"
 )
 
-# A message to a sheet's audit: the sheet, the kind of call, its text and its amount.
-_Message = tuple[int, str, str, int | None]
+# In a sheet's audit, the changed deals follow fewer messages than this.
+_MESSAGES = 16
 
 
 class GridTargets:
@@ -50,166 +51,160 @@ class GridTargets:
 
     def last_synced(self) -> DataFrame:
         """The rows of the sheets that the last run had, with their ``header_outcome``."""
-        outcomes = F.broadcast(self.store.read(HEADER_OUTCOMES))
-        rows = self.read().join(outcomes, "sheet_id")
+        rows = measured_join(self.read(), self.store.read(HEADER_OUTCOMES), ["sheet_id"])
         return rows.select("sheet_id", "sheet_row", "header_outcome", "cells")
 
 
-@dataclass(frozen=True)
-class _Plan:
-    """``changed`` is numbered by ``seq``: sheet by sheet, the updates and then the inserts."""
-
-    headers: Mapping[int, Row]
-    actions: DataFrame
-    changed: DataFrame
-    n_deals: Counter[tuple[int, str]]
-    n_rows: Counter[tuple[int, str]]
-
-    def grid_rows(self) -> DataFrame:
-        """The rows to write: updates at their positions, inserts after their sheet's last row."""
-        shifts, seq = {}, 0
-        for sheet_id, header in sorted(self.headers.items()):
-            seq += self.n_deals[sheet_id, UPDATE]
-            shifts[sheet_id] = header.last_row - seq
-            seq += self.n_deals[sheet_id, INSERT]
-        position = F.coalesce("sheet_row", F.col("seq") + _of_sheet(shifts))
-        cells = F.concat(F.array(*SHEET_COLUMNS), F.coalesce("beyond", F.array()))
-        shown = sync.displayed(self.changed).withColumns(cleaned(USER_COLUMNS))
-        return shown.select("sheet_id", position.alias("sheet_row"), cells.alias("cells"))
-
-    def messages(self) -> Iterator[_Message]:
-        actions = INSERT, UPDATE, NOOP, SKIP
-        for sheet_id, header in self.headers.items():
-            yield sheet_id, "info", f"header {header.header_outcome}", None
-            if header.header_outcome == REFUSED:
-                wrong = f"The header is wrong at the positions {header.bad_positions}"
-                yield sheet_id, "mark_error", wrong, None
-                continue
-            metrics = {
-                "extraidos": sum(self.n_rows[sheet_id, action] for action in actions),
-                "deduplicados": sum(self.n_deals[sheet_id, action] for action in actions),
-                "noop": self.n_deals[sheet_id, NOOP],
-            }
-            yield from ((sheet_id, "set_metric", *metric) for metric in metrics.items())
-
-
 def sync_grids(
-    sheets: Sequence[GridSheet], extract: DataFrame, targets: GridTargets, audit: AuditStore
-) -> list[int]:
+    sheets: DataFrame, extract: DataFrame, targets: GridTargets, audit: AuditStore
+) -> int:
     """Upsert into each sheet the latest row of every deal of ``extract`` that its range holds.
 
-    A blank header is created, and nothing below it counts as a deal. One that lacks user columns
-    is extended. A sheet with a wrong header stays as it is and its run ends in the state ERROR; the
+    ``sheets`` lists each ``sheet_id`` once, with its ``start_date`` and ``end_date``. A blank
+    header is created, and nothing below it counts as a deal. One that lacks user columns is
+    extended. A sheet with a wrong header stays as it is and its run ends in the state ERROR; the
     others go on. Cells are read by position, and what users typed is kept. Every sheet gets a run
-    in the audit, also if the job fails. All grids are written in one commit. Returns the ids of
-    the refused sheets.
+    in the audit, also if the job fails. All grids are written in one commit. Returns the number of
+    refused sheets, which ``HEADER_OUTCOMES`` lists.
     """
     started_at = datetime.now(UTC)
-    messages: list[_Message] = [
-        (sheet_id, "info", f"Sheet {sheet_id}, {start} to {end}", None)
-        for sheet_id, start, end in map(astuple, sheets)
-    ]
+    listed = sheets.select("sheet_id", "start_date", "end_date")
+    runs = number_rows(listed, ["sheet_id"], "run_id", start=uuid.uuid4().int >> 66)
     with targets.store.exclusively():
         try:
-            plan = _plan_and_write(sheets, extract, targets)
+            calls, n_refused = _plan_and_write(runs, extract, targets)
         except Exception as failure:
-            messages += [
-                (sheet.sheet_id, "mark_error", describe(failure), None) for sheet in sheets
-            ]
-            _store_runs(audit, started_at, messages)
+            aborted = _message("mark_error", F.lit(describe(failure)))
+            _store_runs(audit, runs, started_at, _messages(runs, aborted))
             raise
-        _store_runs(audit, started_at, [*messages, *plan.messages()], plan.changed)
-    return sorted(key for key, header in plan.headers.items() if header.header_outcome == REFUSED)
+        _store_runs(audit, runs, started_at, calls)
+    return n_refused
 
 
-def _plan_and_write(sheets: Sequence[GridSheet], extract: DataFrame, targets: GridTargets) -> _Plan:
-    store, sheet_id = targets.store, F.col("sheet_id")
-    grid = targets.read().where(sheet_id.isin([sheet.sheet_id for sheet in sheets]))
+def _plan_and_write(
+    runs: DataFrame, extract: DataFrame, targets: GridTargets
+) -> tuple[DataFrame, int]:
+    """Sync the grids, and return what their audits are told and the number of refused ones."""
+    store, grid, outcome = targets.store, targets.read(), F.col("header_outcome")
     # A placeholder gives a sheet without any row its blank header.
-    listed = small_table(
-        store.spark, ({"sheet_id": s.sheet_id} for s in sheets), targets.table.schema
+    headers = judge_headers(grid.unionByName(runs.select("sheet_id"), allowMissingColumns=True))
+    sheets, n_sheets = checkpoint_with_totals(
+        headers.join(runs, "sheet_id"), listed=F.count("*"), refused=F.count_if(outcome == REFUSED)
     )
-    judged = checkpoint(judge_headers(grid.unionByName(listed)))
-    headers = {row.sheet_id: row for row in judged.drop("header").collect()}
+    readable = sheets.where(outcome.isin(KEPT, EXTENDED)).select("sheet_id")
+    stored = body_rows(measured_join(grid, readable, ["sheet_id"], "left_semi"))
+    actions, n_changes = _plan(rows_per_sheet(extract, sheets.where(outcome != REFUSED)), stored)
+    changed = _placed_changes(actions, sheets)
 
-    readable = [key for key, row in headers.items() if row.header_outcome in (KEPT, EXTENDED)]
-    stored = body_rows(grid.where(sheet_id.isin(readable)))
-    accepted = [sheet for sheet in sheets if headers[sheet.sheet_id].header_outcome != REFUSED]
-    plan = _plan(headers, rows_per_sheet(extract, accepted), stored)
-
-    repaired = judged.where(F.col("header_outcome").isin(CREATED, EXTENDED)).selectExpr(
+    repaired = sheets.where(outcome.isin(CREATED, EXTENDED)).selectExpr(
         "sheet_id", f"{HEADER_ROW}L AS sheet_row", "header AS cells"
     )
-    duplicates = (
+    written = _as_grid_rows(changed).unionByName(repaired)
+    store.commit(
+        store.upsert(targets.table, written, n_changes + n_sheets.listed),
+        store.replace(HEADER_OUTCOMES, sheets.select("sheet_id", "header_outcome")),
+        store.replace(DATE_WARNINGS, sync.date_warnings(actions, ["sheet_id"])),
+        store.replace(DUPLICATE_KEYS, _duplicate_keys(stored)),
+    )
+    calls = _outcomes(sheets, actions).unionByName(_entities(changed), allowMissingColumns=True)
+    return calls, n_sheets.refused
+
+
+def _plan(rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
+    """The action for each deal of each sheet, and how many of them change a row."""
+    action = F.col("sync_action")
+    winners = sync.latest_per_deal(rows, sync.branch_recency(), ["sheet_id"])
+    actions, totals = checkpoint_with_totals(
+        sync.plan_sync(winners, stored, ["sheet_id"]).withColumn("bad_dates", sync.bad_dates()),
+        n_changes=F.count_if(action.isin(UPDATE, INSERT)),
+        n_skipped=F.sum(F.when(action == SKIP, F.col("n_versions"))),
+    )
+    if totals.n_skipped:
+        log.warning("skipped %d source rows without a full key, over all sheets", totals.n_skipped)
+    return actions, totals.n_changes
+
+
+def _placed_changes(actions: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The changes with their ``run_id`` and position, numbered by ``seq`` with updates first."""
+    changes = actions.where(F.col("sync_action").isin(UPDATE, INSERT))
+    changed = number_rows(changes, ["sheet_id", F.isnull("sheet_row"), *sync.SYNC_ORDER], "seq")
+    inserts = changed.where("sheet_row IS NULL").groupBy("sheet_id").agg(F.min("seq").alias("seq"))
+    shifts = sheets.join(inserts, "sheet_id", "left").selectExpr(
+        "sheet_id", "run_id", "last_row + 1 - seq AS shift"
+    )
+    shifted = measured_join(changed, shifts, ["sheet_id"])
+    return shifted.withColumn("sheet_row", F.expr("coalesce(sheet_row, seq + shift)"))
+
+
+def _as_grid_rows(changed: DataFrame) -> DataFrame:
+    cells = F.concat(F.array(*SHEET_COLUMNS), F.coalesce("beyond", F.array()))
+    shown = sync.displayed(changed).withColumns(cleaned(USER_COLUMNS))
+    return shown.select("sheet_id", "sheet_row", cells.alias("cells"))
+
+
+def _duplicate_keys(stored: DataFrame) -> DataFrame:
+    return (
         with_full_keys(stored)
         .groupBy("sheet_id", *DEAL_KEY)
         .agg(F.max("sheet_row").alias("kept_row"), (F.count("*") - 1).alias("n_hidden"))
         .where("n_hidden > 0")
     )
-    most_rows = plan.n_deals.total() + len(sheets)
-    store.commit(
-        store.upsert(targets.table, plan.grid_rows().unionByName(repaired), most_rows),
-        store.replace(HEADER_OUTCOMES, judged.select("sheet_id", "header_outcome")),
-        store.replace(DATE_WARNINGS, sync.date_warnings(plan.actions, ["sheet_id"])),
-        store.replace(DUPLICATE_KEYS, duplicates),
-    )
-    return plan
 
 
-def _plan(headers: Mapping[int, Row], rows: DataFrame, stored: DataFrame) -> _Plan:
-    winners = sync.latest_per_deal(rows, sync.branch_recency(), ["sheet_id"])
-    actions = checkpoint(
-        sync.plan_sync(winners, stored, ["sheet_id"]).withColumn("bad_dates", sync.bad_dates())
+def _outcomes(sheets: DataFrame, actions: DataFrame) -> DataFrame:
+    """The audit calls that tell of each sheet's header, and of its counts unless it was refused."""
+    metrics = {
+        "extraidos": F.sum("n_versions"),
+        "deduplicados": F.count("*"),
+        "noop": F.count_if(F.col("sync_action") == NOOP),
+    }
+    counts = actions.groupBy("sheet_id").agg(*(n.alias(name) for name, n in metrics.items()))
+    is_refused = F.col("header_outcome") == REFUSED
+    complaint = F.expr("'The header is wrong at the positions ' || string(bad_positions)")
+    return _messages(
+        sheets.join(counts, "sheet_id", "left").fillna(0, list(metrics)),
+        _message("info", F.format_string("header %s", "header_outcome")),
+        F.when(is_refused, _message("mark_error", complaint)),
+        *(F.when(~is_refused, _message("set_metric", F.lit(name), name)) for name in metrics),
     )
-    changes = actions.where(F.col("sync_action").isin(UPDATE, INSERT))
-    order = ["sheet_id", F.isnull("sheet_row"), *sync.SYNC_ORDER]
-    changed, tallies = concurrently(
-        rows.sparkSession,
-        lambda: number_rows(changes, order, "seq"),
-        actions.groupBy("sheet_id", "sync_action").agg(F.count("*"), F.sum("n_versions")).collect,
+
+
+def _entities(changed: DataFrame) -> DataFrame:
+    """The audit calls that tell of each new deal and each changed cell."""
+    is_update = F.col("sync_action") == UPDATE
+    entries = F.when(is_update, change_texts("changes")).otherwise(F.array(entity_key()))
+    return changed.select(
+        "run_id",
+        (F.col("seq") + _MESSAGES).alias("call_id"),
+        F.lower("sync_action").alias("kind"),
+        F.when(is_update, entity_key()).alias("body"),
+        entries.alias("entries"),
     )
-    n_deals, n_rows = (Counter({row[:2]: row[i] for row in tallies}) for i in (2, 3))
-    for sheet_id in headers:
-        if skipped := n_rows[sheet_id, SKIP]:
-            log.warning("sheet %d: skipped %d source rows without a full key", sheet_id, skipped)
-    return _Plan(headers, actions, changed, n_deals, n_rows)
-
-
-def _store_runs(
-    audit: AuditStore,
-    started_at: datetime,
-    messages: Sequence[_Message],
-    changed: DataFrame | None = None,
-) -> None:
-    """Store one run for each sheet that has a message."""
-    sheet_ids = sorted({message[0] for message in messages})
-    run_ids = {sheet_id: no for no, sheet_id in enumerate(sheet_ids, uuid.uuid4().int >> 66)}
-    run = {
+
+
+def _message(kind: str, body: Column, amount: str = "NULL") -> Column:
+    number = F.expr(amount).cast("bigint")
+    return F.struct(F.lit(kind).alias("kind"), body.alias("body"), number.alias("amount"))
+
+
+def _messages(sheets: DataFrame, *messages: Column) -> DataFrame:
+    """For each sheet's run, a call that names the sheet and one for each message that isn't null."""
+    title = F.format_string("Sheet %d, %s to %s", "sheet_id", "start_date", "end_date")
+    calls = F.posexplode(F.array_compact(F.array(_message("info", title), *messages)))
+    return sheets.select("run_id", calls).selectExpr("run_id", "bigint(pos) AS call_id", "col.*")
+
+
+def _store_runs(audit: AuditStore, runs: DataFrame, started_at: datetime, calls: DataFrame) -> None:
+    def conformed(rows: DataFrame, table: str) -> DataFrame:
+        nothing = small_table(audit.spark, [], INPUT_SCHEMAS[table])
+        return nothing.unionByName(rows, allowMissingColumns=True)
+
+    facts = {
         "process_name": PROCESS,
         "process_description": PURPOSE,
         "create_if_missing": True,
-        "started_at": started_at.isoformat(),
-        "ended_at": datetime.now(UTC).isoformat(),
+        "started_at": started_at,
+        "ended_at": datetime.now(UTC),
     }
-    runs = ({**run, "run_id": run_id} for run_id in run_ids.values())
-    told = (
-        {"call_id": no, "run_id": run_ids[sheet_id], "kind": kind, "body": body, "amount": amount}
-        for no, (sheet_id, kind, body, amount) in enumerate(messages)
-    )
-    calls = small_table(audit.spark, told, INPUT_SCHEMAS["audit_calls"])
-    if changed is not None:
-        is_update = F.col("sync_action") == UPDATE
-        entries = F.when(is_update, change_texts("changes")).otherwise(F.array(entity_key()))
-        entities = changed.select(
-            (F.col("seq") + len(messages)).alias("call_id"),
-            _of_sheet(run_ids).alias("run_id"),
-            F.lower("sync_action").alias("kind"),
-            F.when(is_update, entity_key()).alias("body"),
-            entries.alias("entries"),
-        )
-        calls = calls.unionByName(entities, allowMissingColumns=True)
-    audit.persist(small_table(audit.spark, runs, INPUT_SCHEMAS["audit_runs"]), calls)
-
-
-def _of_sheet(numbers: Mapping[int, int]) -> Column:
-    return F.element_at(constant(numbers, "map<string,bigint>"), F.col("sheet_id").cast("string"))
+    described = runs.select("run_id", *(F.lit(fact).alias(name) for name, fact in facts.items()))
+    audit.persist(conformed(described, "audit_runs"), checkpoint(conformed(calls, "audit_calls")))

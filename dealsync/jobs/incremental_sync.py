@@ -1,31 +1,38 @@
 """The incremental sync: only the staging rows that arrived since the last run."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dealsync.jobs.auditing import audited_run
 from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, SyncOptions, SyncPlan, compute_plan
-from dealsync.session import concurrently, stable
+from dealsync.session import stable
 from dealsync.sources.staging import as_sync_rows
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.recorder import RunReport
+from dealsync.storage.staging import Staging, StagingFacts
 from dealsync.storage.target import HighWaterMark, SheetTarget
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IncrementalSync:
-    """What a run did; it has no ``plan`` if nothing had arrived."""
+    """What a run did; it has no ``plan`` if nothing had arrived, and no ``staging`` for a frame."""
 
     mark_used: int
     extracted: int
     plan: SyncPlan | None
     report: RunReport
+    staging: StagingFacts | None
+
+    def count(self, action: str) -> int:
+        return self.plan.count(action) if self.plan else 0
 
 
 def sync_increment(
-    staging: DataFrame,
+    staging: Staging | DataFrame,
     target: SheetTarget,
     mark: HighWaterMark,
     audit: AuditStore,
@@ -35,7 +42,8 @@ def sync_increment(
 
     The mark moves only after the sheet is written. A run that stops in between is made good by the
     next one, which reads the same rows and finds nothing to change. A dry run stores nothing but
-    its audit, not even a reset.
+    its audit, not even a reset. A staging table is described in the audit first; if it is missing,
+    the run fails.
     """
     if options.start_date is not None or options.end_date is not None:
         raise ValueError("the incremental sync goes by its mark and takes no dates")
@@ -46,16 +54,19 @@ def sync_increment(
         mark_used = 0 if options.reset_mark else mark.read()
         run.info(f"{'Dry run' if options.dry_run else 'Incremental sync'} above id {mark_used}")
 
+        plan = facts = None
+        if isinstance(staging, Staging):
+            facts = staging.describe()
+            log.info("%s", facts)
+            run.info(str(facts))
+            staging = staging.read_above(mark_used, facts)
         rows = stable(as_sync_rows(staging, above=mark_used))
-        (extracted, last_id), size = concurrently(
-            staging.sparkSession, rows.agg(F.count("*"), F.max("id")).first, target.size
-        )
-        run.metrics.update(extraidos=extracted, deduplicados=0, noop=0)
-        plan = None
-        if extracted:
-            plan = compute_plan(rows, target.rows_for(rows, extracted, size), size, "id", ["id"])
+        run.metrics.update(extraidos=0, deduplicados=0, noop=0)
+        if not rows.isEmpty():
+            plan = compute_plan(rows, target.rows_for(rows), target.size, "id", ["id"])
+            run.set_metric("extraidos", plan.n_rows)
             plan.record_in(run)
             if not options.dry_run:
                 plan.write_to(target)
-                mark.write(last_id)
-    return IncrementalSync(mark_used, extracted, plan, run.report())
+                mark.write(plan.newest)
+    return IncrementalSync(mark_used, run.metrics["extraidos"], plan, run.report(), facts)

@@ -5,12 +5,14 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealsync.jobs.auditing import audited_run
 from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, SyncOptions, SyncPlan, compute_plan
+from dealsync.operators.tallies import Tally
 from dealsync.plans.audit_log import SOURCE_ERROR_TAG
 from dealsync.plans.sync import INSERT, NOOP, SYNC_ORDER, UPDATE, branch_recency
-from dealsync.session import concurrently, small_table, stable
+from dealsync.session import small_table, stable
 from dealsync.sources.branches import BranchSource, DateRange, ViewReader, by_host_group, extract
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.recorder import RunRecorder, RunReport, describe
@@ -50,25 +52,38 @@ def sync_range(
     dates = DateRange.until_today(options.start_date, options.end_date)
 
     with target.exclusively(), audited_run(audit, PROCESS, PURPOSE) as run:
-        _announce(run, sources, dates, options)
-        extracted, plan = _plan_around_failures(run, sources, read_views, dates, target)
-        run.set_metric("extraidos", sum(extracted.values()))
-        for source in sources:
-            if source.source_db in extracted:
-                run.detail(
-                    f"[SOURCE_SUMMARY] host_group={source.host_group} "
-                    f"sucursal={source.sucursal_origen} database={source.source_db} "
-                    f"extraidos={extracted[source.source_db]}"
-                )
-        if plan is None:
-            run.mark_error("No source could be read" if sources else "The catalog lists no source")
-        else:
-            plan.record_in(run)
-            if not options.dry_run:
-                plan.write_to(target)
+        extracted, plan = plan_range(run, sources, read_views, dates, target, options)
+        if plan and not options.dry_run:
+            plan.write_to(target)
     return RangeSync(dates, extracted, plan, run.report())
 
 
+def plan_range(
+    run: RunRecorder,
+    sources: Sequence[BranchSource],
+    read_views: ViewReader,
+    dates: DateRange,
+    target: SheetTarget,
+    options: SyncOptions,
+) -> tuple[dict[str, int], SyncPlan | None]:
+    """The rows per source that could be read and their plan, both told to the audit ``run``."""
+    _announce(run, sources, dates, options)
+    extracted, plan = _plan_around_failures(run, sources, read_views, dates, target)
+    run.set_metric("extraidos", sum(extracted.values()))
+    for source in sources:
+        if source.source_db in extracted:
+            run.detail(
+                f"[SOURCE_SUMMARY] host_group={source.host_group} "
+                f"sucursal={source.sucursal_origen} database={source.source_db} "
+                f"extraidos={extracted[source.source_db]}"
+            )
+    if plan is None:
+        run.mark_error("No source could be read" if sources else "The catalog lists no source")
+    else:
+        plan.record_in(run)
+    return extracted, plan
+
+
 def daily_schedule(days: Iterable[str]) -> Iterator[SyncOptions]:
     """For each yyyyMMdd day: that day's deals, then the evening catch-up of its year so far."""
     for day in days:
@@ -80,20 +95,22 @@ def outcome_by_source(
     spark: SparkSession, sources: Sequence[BranchSource], done: RangeSync
 ) -> DataFrame:
     """Per source: whether the run could read it, and what became of its rows."""
-    counts = done.plan.counts if done.plan else {}
     rows = (
         {
             "source_db": source.source_db,
             "host_group": source.host_group,
             "source_state": "OK" if source.source_db in done.extracted else "FAILED",
             "extracted": done.extracted.get(source.source_db, 0),
-            **{name: counts.get((source.source_db, a), 0) for name, a in _ACTION_COLUMNS.items()},
-            "run_state": done.report.state,
         }
         for source in sources
     )
-    columns = f"source_db string, host_group int, source_state string, {_COUNTS_SCHEMA}"
-    return small_table(spark, rows, f"{columns}, run_state string")
+    columns = "source_db string, host_group int, source_state string, extracted bigint"
+    read = small_table(spark, rows, columns)
+    no_actions = small_table(spark, [], "source_db string, sync_action string")
+    counts = (F.count_if(F.col("sync_action") == a).alias(n) for n, a in _ACTION_COLUMNS.items())
+    by_source = (done.plan.actions if done.plan else no_actions).groupBy("source_db").agg(*counts)
+    counted = read.join(by_source, "source_db", "left").fillna(0)
+    return counted.withColumn("run_state", F.lit(done.report.state))
 
 
 def outcome_by_run(spark: SparkSession, runs: Iterable[RangeSync]) -> DataFrame:
@@ -152,12 +169,10 @@ def _plan_around_failures(
 def _plan(
     rows: DataFrame, sources: Sequence[BranchSource], target: SheetTarget
 ) -> tuple[dict[str, int], SyncPlan]:
-    by_source = rows.groupBy("source_db").count()
-    counted, size = concurrently(rows.sparkSession, by_source.collect, target.size)
-    extracted = {source.source_db: 0 for source in sources} | dict(counted)
-    sheet = target.rows_for(rows, sum(extracted.values()), size)
-    plan = compute_plan(rows, sheet, size, branch_recency(), SYNC_ORDER, "source_db")
-    return extracted, plan
+    by_source = Tally(rows, "source_db", len(sources))
+    sheet = target.rows_for(rows)
+    plan = compute_plan(by_source.observed, sheet, target.size, branch_recency(), SYNC_ORDER)
+    return {source.source_db: 0 for source in sources} | by_source.counts(plan.n_rows), plan
 
 
 def _unreadable_groups(

@@ -48,10 +48,8 @@ def merge_edits(copies: DataFrame, target: SheetTarget) -> EditMerge:
     winners = checkpoint(winning_edits(rows).withColumns(cleaned(SHEET_COLUMNS)))
 
     with target.exclusively():
-        n_winners, size = concurrently(spark, winners.count, target.size)
-        stored = target.rows_for(winners, n_winners, size).select(
-            raw_deal_id().alias("deal"), F.struct("*").alias("stored")
-        )
+        sheet, size = concurrently(spark, lambda: target.rows_for(winners), target.size)
+        stored = sheet.select(raw_deal_id().alias("deal"), F.struct("*").alias("stored"))
         current = keep_latest(stored, ["deal"], "stored.sheet_row")
         has_other_notes = " OR ".join(f"NOT {name} <=> stored.{name}" for name in USER_COLUMNS)
         changes = checkpoint(winners.join(current, "deal", "left").where(has_other_notes))

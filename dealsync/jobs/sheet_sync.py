@@ -2,8 +2,9 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from dealsync.functions.expressions import ColumnOrName
 from dealsync.operators.numbering import number_rows
 from dealsync.plans.sheet import SheetSize
 from dealsync.plans.sync import (
+    ACTIONS,
     DATE_WARNING_SCHEMA,
     INSERT,
     NOOP,
@@ -25,7 +27,7 @@ from dealsync.plans.sync import (
     plan_sync,
 )
 from dealsync.schema import DEAL_KEY, SHEET_COLUMNS, USER_COLUMNS
-from dealsync.session import checkpoint, concurrently
+from dealsync.session import checkpoint_with_totals, concurrently
 from dealsync.storage.recorder import RunRecorder
 from dealsync.storage.store import Table
 from dealsync.storage.target import SheetTarget
@@ -54,18 +56,21 @@ class SyncPlan:
     """A computed plan.
 
     ``actions`` has one row per source key. ``changed`` has the updates and then the inserts, each
-    in sync order and numbered by ``seq``. ``counts`` holds the keys per origin and action.
+    in sync order and numbered by ``seq``. ``counts`` holds the keys per action. The source had
+    ``n_rows`` rows, of which ``newest`` is the greatest recency.
     """
 
     actions: DataFrame
     changed: DataFrame
-    counts: Counter[tuple[str, str]]
+    counts: Counter[str]
+    n_rows: int
+    newest: Any
     sheet: SheetSize
     date_warnings: DataFrame | None
 
     def count(self, *actions: str) -> int:
         """The number of keys with any of the actions."""
-        return sum(n for (_, action), n in self.counts.items() if action in actions)
+        return sum(self.counts[action] for action in actions)
 
     def sheet_rows(self) -> DataFrame:
         """The whole rows to write: updates at their positions, inserts after the last row."""
@@ -94,47 +99,52 @@ class SyncPlan:
 def compute_plan(
     rows: DataFrame,
     sheet: DataFrame,
-    size: SheetSize,
+    measure: Callable[[], SheetSize],
     recency: ColumnOrName,
     order: Sequence[str],
-    origin: str | None = None,
 ) -> SyncPlan:
-    """Plan the sync of source rows into a sheet of ``size``, whose rows for them are in ``sheet``.
+    """Plan the sync of source rows into a sheet whose rows for them are in ``sheet``.
 
-    ``recency`` picks each deal's winner, ``order`` arranges the changes, and ``origin`` names a
-    column of few values by which the actions are counted.
+    ``recency`` picks each deal's winner and ``order`` arranges the changes. The source is read
+    once: all counts are observed while the plan is stored. ``measure`` sizes the sheet meanwhile.
     """
-    is_change = F.col("sync_action").isin(UPDATE, INSERT)
-    plan = checkpoint(
-        plan_sync(latest_per_deal(rows, recency), sheet)
-        .withColumns(
+    action = F.col("sync_action")
+    is_change = action.isin(UPDATE, INSERT)
+
+    def classify() -> tuple[DataFrame, Row, DataFrame]:
+        actions = plan_sync(latest_per_deal(rows, recency), sheet).withColumns(
             {"cells": F.when(is_change, F.struct(*SHEET_COLUMNS)), "bad_dates": bad_dates()}
         )
-        .drop(*(name for name in SHEET_COLUMNS if name not in (*DEAL_KEY, *order)))
-    )
-    source = F.col(origin) if origin else F.lit("")
-    tally = plan.groupBy(source.alias("origin"), "sync_action").agg(
-        F.count("*").alias("n_keys"),
-        F.sum("n_versions").alias("n_rows"),
-        F.sum(F.size("bad_dates")).alias("n_bad_dates"),
-        F.min(F.array_min("bad_dates")).alias("a_bad_date"),
-    )
-    changed, tallies = concurrently(
-        rows.sparkSession,
-        lambda: number_rows(plan.where(is_change), [F.isnull("sheet_row"), *order], "seq"),
-        tally.collect,
+        stored, totals = checkpoint_with_totals(
+            actions.drop(*(name for name in SHEET_COLUMNS if name not in (*DEAL_KEY, *order))),
+            n_rows=F.sum("n_versions"),
+            newest=F.max(recency),
+            n_skipped=F.sum(F.when(action == SKIP, F.col("n_versions"))),
+            n_bad_dates=F.sum(F.size("bad_dates")),
+            a_bad_date=F.min(F.array_min("bad_dates")),
+            **{name: F.count_if(action == name) for name in ACTIONS},
+        )
+        updates_first = [F.isnull("sheet_row"), *order]
+        return stored, totals, number_rows(stored.where(is_change), updates_first, "seq")
+
+    (plan, totals, changed), size = concurrently(rows.sparkSession, classify, measure)
+    _warn(totals, size)
+    return SyncPlan(
+        actions=plan.drop("cells", "bad_dates"),
+        changed=changed,
+        counts=Counter({name: totals[name] for name in ACTIONS}),
+        n_rows=totals.n_rows or 0,
+        newest=totals.newest,
+        sheet=size,
+        date_warnings=date_warnings(plan) if totals.n_bad_dates else None,
     )
-    _warn(tallies, size)
-    counts = Counter({(row.origin, row.sync_action): row.n_keys for row in tallies})
-    warnings = date_warnings(plan) if any(row.n_bad_dates for row in tallies) else None
-    return SyncPlan(plan.drop("cells", "bad_dates"), changed, counts, size, warnings)
 
 
-def _warn(tallies: Sequence[Row], size: SheetSize) -> None:
+def _warn(totals: Row, size: SheetSize) -> None:
     """Flaws in the data go to the log; they don't make the run's state a warning."""
-    if skipped := sum(row.n_rows for row in tallies if row.sync_action == SKIP):
-        log.warning("skipped %d source rows without a deal number or branch", skipped)
+    if totals.n_skipped:
+        log.warning("skipped %d source rows without a deal number or branch", totals.n_skipped)
     size.warn_of_hidden_rows()
-    if n_bad_dates := sum(row.n_bad_dates for row in tallies):
-        name, value = min(row.a_bad_date for row in tallies if row.a_bad_date)
+    if n_bad_dates := totals.n_bad_dates:
+        name, value = totals.a_bad_date
         log.warning("kept %d impossible dates as text, such as %s in %s", n_bad_dates, value, name)

@@ -1,34 +1,17 @@
 """Sheets that are kept as raw grids: rows of ``sheet_id``, ``sheet_row`` and ``cells``."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.functions.cells import has_full_key
-from dealsync.functions.expressions import constant, texts
-from dealsync.operators.broadcasting import collect_settings
+from dealsync.functions.expressions import texts
+from dealsync.operators.intervals import interval_join
 from dealsync.operators.skew import balanced_join
 from dealsync.plans.sheet import HEADER_ROW, user_notes, with_full_keys
 from dealsync.plans.sheet_header import CREATED, KEPT, repair_headers
 from dealsync.plans.sync import latest_per_deal
-from dealsync.schema import DEAL_KEY, INPUT_SCHEMAS, SHEET_COLUMNS, USER_COLUMNS
-
-
-@dataclass(frozen=True)
-class GridSheet:
-    """A sheet with the range of deal dates, as yyyyMMdd texts, that it is synced for."""
-
-    sheet_id: int
-    start_date: str
-    end_date: str
-
-
-def load_sheets(rows: DataFrame) -> list[GridSheet]:
-    """The sheets of a table that lists them, ordered by id."""
-    listed = collect_settings(rows.select(*GridSheet.__dataclass_fields__), "the list of sheets")
-    return [GridSheet(*row) for row in sorted(listed)]
+from dealsync.schema import DEAL_KEY, SHEET_COLUMNS, USER_COLUMNS
+from dealsync.session import stable
 
 
 def judge_headers(grid: DataFrame) -> DataFrame:
@@ -65,16 +48,13 @@ def body_rows(grid: DataFrame) -> DataFrame:
     )
 
 
-def rows_per_sheet(extract: DataFrame, sheets: Sequence[GridSheet]) -> DataFrame:
+def rows_per_sheet(extract: DataFrame, sheets: DataFrame) -> DataFrame:
     """Each source row with the ``sheet_id`` of every sheet whose range holds its raw date."""
-    day = F.col("fechaprereserva")
-    ranges = constant(list(map(asdict, sheets)), f"array<struct<{INPUT_SCHEMAS['grid_sheets']}>>")
-    holding = F.filter(ranges, lambda sheet: day.between(sheet.start_date, sheet.end_date))
+    ranges = sheets.select("sheet_id", "start_date", "end_date")
     # The overall range is a filter that reaches the scan.
-    start = min((sheet.start_date for sheet in sheets), default="")
-    end = max((sheet.end_date for sheet in sheets), default="")
-    in_any = extract.where(day.between(start, end))
-    return in_any.withColumn("sheet_id", F.explode(holding.sheet_id))
+    start, end = ranges.agg(F.min("start_date"), F.max("end_date")).first()
+    in_any = extract.where(F.col("fechaprereserva").between(start or "", end or ""))
+    return interval_join(stable(in_any), "fechaprereserva", ranges, "start_date", "end_date")
 
 
 def edited_rows(copies: DataFrame, headers: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ INSERT, UPDATE, NOOP = "INSERT", "UPDATE", "NOOP"
 # The action for source rows that name no deal.
 SKIP = "SKIP"
 
+ACTIONS = (INSERT, UPDATE, NOOP, SKIP)
+
 # Branch deals are appended, delivered and audited in this order; the date is the raw text.
 SYNC_ORDER = ("fechaprereserva", *DEAL_KEY)
 

@@ -38,6 +38,13 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(feed.STAGE_COUNTS)
 
 
+def stream_last_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the staging feed into the change log, and return what the stream then remembers."""
+    store = inputs.new_store(spark)
+    feed.log_changes(stream_table(spark, data_dir, "staging_operations"), store).awaitTermination()
+    return feed.last_versions(store)
+
+
 def stream_legacy_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw exports through normalisation, and return the stored ledger of files."""
     store = inputs.new_store(spark)

@@ -5,7 +5,7 @@ from dealsync.queries.branches_sql import BRANCH_HISTORY, display_of, latest_of
 from dealsync.queries.cells_sql import comparable, count_where, each, legacy_clean
 from dealsync.queries.sheet_sql import snapshot_of
 from dealsync.queries.sync_sql import INCREMENTAL_SYNC
-from dealsync.schema import SHEET_COLUMNS, SYNC_COLUMNS
+from dealsync.schema import LEGACY_COLUMNS, SHEET_COLUMNS, SYNC_COLUMNS
 
 STREAM_INCREMENTAL_SYNC = f"""
     SELECT {each(SHEET_COLUMNS, comparable)} FROM ({snapshot_of(f"({INCREMENTAL_SYNC})")})"""
@@ -21,6 +21,10 @@ STREAM_STATUS_COUNTS = f"""
           FROM staging_operations)
     GROUP BY stage"""
 
+STREAM_LAST_VERSIONS = f"""
+    SELECT id, {each(LEGACY_COLUMNS, legacy_clean)}
+    FROM (FROM staging_operations QUALIFY id = max(id) OVER (PARTITION BY prereserva))"""
+
 STREAM_AUDIT_COUNTS = states_of(
     """(SELECT run_id, count(*) AS n_calls, max(called_at) AS last_called_at
         FROM audit_calls GROUP BY run_id)"""

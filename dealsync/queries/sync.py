@@ -13,7 +13,7 @@ from dealsync.jobs.range_sync import RangeSync, daily_schedule, outcome_by_run,
 from dealsync.jobs.sheet_edits import merge_edits
 from dealsync.jobs.sheet_sync import SyncOptions, compute_plan
 from dealsync.plans import estimates, sync
-from dealsync.plans.grids import load_sheets
+from dealsync.plans.completeness import missed_deals
 from dealsync.plans.sheet import measure
 from dealsync.queries import inputs
 from dealsync.queries.inputs import SEASON
@@ -25,6 +25,7 @@ from dealsync.storage.target import HighWaterMark, SheetTarget
 
 ALL_TIME = DateRange("20000101", "20991231")
 SCHEDULED_DAYS = ("20260428", "20260429", "20260430")
+LAST_DAY = DateRange(SEASON.end, SEASON.end)
 
 
 def range_sync(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
@@ -85,7 +86,7 @@ def sheet_edits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_grid_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the branches into a copy of the sheets that are raw grids, and return those grids."""
-    sheets = load_sheets(read_table(spark, data_dir, "grid_sheets"))
+    sheets = read_table(spark, data_dir, "grid_sheets")
     grids = read_table(spark, data_dir, "grid_rows")
     targets = GridTargets(spark, new_work_folder(spark, "grids"), grids)
     audit = inputs.new_audits(spark).production
@@ -101,7 +102,7 @@ def write_batches(
 ) -> DataFrame:
     """Write the sync's changes as bounded batches, and return each deal's place in them."""
     rows, sheet = inputs.branch_rows(spark, data_dir, dates), inputs.sheet(spark, data_dir)
-    plan = compute_plan(rows, sheet, measure(sheet), sync.branch_recency(), sync.SYNC_ORDER)
+    plan = compute_plan(rows, sheet, lambda: measure(sheet), sync.branch_recency(), sync.SYNC_ORDER)
     return publish.write_batches(plan, new_work_folder(spark, "batches"), batch_rows)
 
 
@@ -140,6 +141,19 @@ def target_only_rows(spark: SparkSession, data_dir: str, dates: DateRange = SEAS
     return sync.unrefreshed_deals(extract(read_views, sources), sheet, sources, dates)
 
 
+def sheet_deal_lookup(spark: SparkSession, data_dir: str, dates: DateRange = LAST_DAY) -> DataFrame:
+    """Store and index a copy of the sheet, and fetch all its rows of the deals of one day."""
+    target = inputs.sheet_copy(spark, data_dir)
+    target.store.compact(target.table)
+    target.store.index(target.table)
+    return target.find(inputs.branch_rows(spark, data_dir, dates))
+
+
+def range_missed_deals(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
+    """The deals with rows that the sync's date filter passes over, and how the sheet shows them."""
+    return missed_deals(inputs.branch_rows(spark, data_dir), inputs.sheet(spark, data_dir), dates)
+
+
 def approx_plan_shares(spark: SparkSession, data_dir: str, dates: DateRange = SEASON) -> DataFrame:
     """A forecast of the sync's actions, to catch an emptied sheet or a changed format in time."""
     rows = inputs.branch_rows(spark, data_dir, dates)

@@ -3,12 +3,15 @@
 from dealsync.queries.branches_sql import (
     BRANCH_EXTRACT,
     BRANCH_HISTORY,
+    FULL_KEY,
+    IN_SEASON,
     display_of,
     latest_of,
     with_clean_keys,
 )
-from dealsync.queries.cells_sql import clean, comparable, count_where, each, tidy
+from dealsync.queries.cells_sql import clean, compact_date, comparable, count_where, each, tidy
 from dealsync.queries.feed_sql import STAGED_SYNC_ROWS
+from dealsync.queries.inputs import SEASON
 from dealsync.queries.sheet_sql import TARGET_SNAPSHOT
 from dealsync.schema import SHEET_COLUMNS, SYNC_COLUMNS, USER_COLUMNS
 
@@ -157,3 +160,38 @@ TARGET_ONLY_ROWS = f"""
     ANTI JOIN ({with_clean_keys(BRANCH_EXTRACT)}) USING (prereserva, sucursal_origen)
     LEFT JOIN (SELECT DISTINCT prereserva, sucursal_origen, true AS is_known
                FROM ({with_clean_keys(BRANCH_HISTORY)})) USING (prereserva, sucursal_origen)"""
+
+SHEET_DEAL_LOOKUP = f"""
+    SELECT sheet_row, {", ".join(SHEET_COLUMNS)} FROM target_sheet
+    WHERE [{clean("prereserva")}, {clean("sucursal_origen")}] IN (
+        SELECT [prereserva, sucursal_origen] FROM ({with_clean_keys(BRANCH_HISTORY)})
+        WHERE fechaprereserva = '{SEASON.end}' AND {FULL_KEY})"""
+
+_LEFT_OUT = f"""
+    SELECT * EXCLUDE (raw_date) REPLACE (raw_date AS fechaprereserva),
+           {comparable("fechaprereserva")} AS day
+    FROM (SELECT * REPLACE ({clean("fechaprereserva")} AS fechaprereserva),
+                 fechaprereserva AS raw_date
+          FROM ({with_clean_keys(f"{BRANCH_HISTORY} WHERE ({IN_SEASON}) IS NOT TRUE")}))
+    WHERE {FULL_KEY}"""
+
+_LAST_MISSED = f"""
+    SELECT *, count(*) OVER deal AS n_missed, fechaprereserva AS raw_date
+    FROM (SELECT *, CASE WHEN day = '' THEN 'NO_DATE'
+                         WHEN ({compact_date("day")}) IS NULL THEN 'UNREADABLE'
+                         WHEN day BETWEEN '{SEASON.start}' AND '{SEASON.end}' THEN 'OTHER_SPELLING'
+                    END AS reason
+          FROM ({_LEFT_OUT}))
+    WHERE reason IS NOT NULL
+    WINDOW deal AS (PARTITION BY prereserva, sucursal_origen)
+    QUALIFY row_number() OVER (deal ORDER BY arrival_no DESC) = 1"""
+
+RANGE_MISSED_DEALS = f"""{_with_plan(_LAST_MISSED)}
+    SELECT prereserva, sucursal_origen, n_missed, arrival_no, raw_date AS fechaprereserva, reason,
+           [prereserva, sucursal_origen] IN (
+               SELECT [prereserva, sucursal_origen] FROM ({with_clean_keys(BRANCH_EXTRACT)})
+           ) AS in_extract,
+           sheet_row,
+           CASE sync_action WHEN 'INSERT' THEN 'MISSING' WHEN 'UPDATE' THEN 'DIFFERS' ELSE 'SAME'
+           END AS target_state
+    FROM planned"""

@@ -27,9 +27,11 @@ _RUNS = Table(
     "ejecucion",
     "run_id bigint, id_ejecucion bigint, id_proceso bigint, fecha_inicio string, "
     "fecha_fin string, resumen string, estado string",
+    sorted_by="run_id",
 )
+_LAST_RUN = Table("last_run", "id_ejecucion bigint")
 _BLOCKS = Table("log_procesos", "id_ejecucion bigint, orden_bloque int, detalle string")
-_UNRESOLVED = Table("unresolved", "run_id bigint, process_name string")
+_UNRESOLVED = Table("unresolved", "run_id bigint, process_name string", sorted_by="run_id")
 
 
 class AuditStore:
@@ -85,12 +87,15 @@ class AuditStore:
     def persist(self, runs: DataFrame, calls: DataFrame) -> None:
         """Store the audits of any number of runs; those that were seen before are passed over."""
         with self._store.exclusively(WAIT_SECONDS):
-            seen = self.runs().select("run_id").union(self.unresolved().select("run_id"))
+            stored, refused = (
+                self._store.look_up(table, runs.select("run_id")).select("run_id")
+                for table in (_RUNS, _UNRESOLVED)
+            )
             (resolved, registration), hot, last_id = concurrently(
                 self.spark,
-                lambda: self._resolve(runs.join(seen, "run_id", "left_anti")),
+                lambda: self._resolve(runs.join(stored.union(refused), "run_id", "left_anti")),
                 lambda: audit_log.find_hot_runs(calls),
-                lambda: self.runs().agg(F.max("id_ejecucion")).first()[0] or 0,
+                self._last_id,
             )
             is_unresolved = F.col("resolution") == processes.UNRESOLVED
             turned_away = resolved.where(is_unresolved).select("run_id", "process_name")
@@ -100,9 +105,11 @@ class AuditStore:
             detailed = outcomes.where("keep_detail")
             entries = audit_detail.framed_entries(detailed, calls, hot, self._zone)
             blocks = audit_detail.blocks(entries, hot, self._block_chars)
+            new_last_id = F.coalesce(F.max("id_ejecucion"), F.lit(last_id)).alias("id_ejecucion")
             self._store.commit(
                 registration,
                 self._append_runs(outcomes),
+                self._store.replace(_LAST_RUN, outcomes.agg(new_last_id)),
                 self._append_blocks(hot.join(blocks, detailed.select("run_id", "id_ejecucion"))),
                 self._store.append(_UNRESOLVED, turned_away),
             )
@@ -124,17 +131,23 @@ class AuditStore:
         """
         report = run.report()
         with self._store.exclusively(WAIT_SECONDS):
-            (execution_id, is_new), (process_id, new_processes) = concurrently(
+            stored_id, last_id, (process_id, new_processes) = concurrently(
                 self.spark,
-                lambda: self._id_for(_RUNS, "id_ejecucion", "run_id", run.run_id),
+                partial(self._stored_id, run.run_id),
+                self._last_id,
                 partial(self._process_for, run, process_id, may_register),
             )
-            if not is_new:
-                return execution_id
+            if stored_id is not None:
+                return stored_id
 
+            execution_id = last_id + 1
             ids = {"run_id": run.run_id, "id_ejecucion": execution_id, "id_proceso": process_id}
             id_columns = {name: F.lit(value).cast("bigint") for name, value in ids.items()}
-            writes = [self._append_runs(report.outcome.withColumns(id_columns))]
+            outcome = report.outcome.withColumns(id_columns)
+            writes = [
+                self._append_runs(outcome),
+                self._store.replace(_LAST_RUN, outcome.select("id_ejecucion")),
+            ]
             if report.keep_detail:
                 entries = audit_log.entries(report.calls)
                 entries = audit_detail.framed(entries, report.outcome, self._zone)
@@ -157,19 +170,32 @@ class AuditStore:
         """The id of the run's process, and its registry row if that is still to be added."""
         if given_id is not None:
             return given_id, []
-        found, is_new = self._id_for(self._processes, "id_proceso", "nombre_proceso", run.process)
-        if is_new and not may_register:
+        found = last = None
+        if self._processes.origin is not None or self._store.holds(self._processes):
+            own_id = F.when(F.col("nombre_proceso") == run.process, F.col("id_proceso"))
+            found, last = self.processes().agg(F.min(own_id), F.max("id_proceso")).first()
+        if found is not None:
+            return found, []
+        if not may_register:
             raise LookupError(f"the process {run.process} is not registered")
-        row = dict(id_proceso=found, nombre_proceso=run.process, descripcion_proceso=run.purpose)
-        return found, [row] if is_new else []
-
-    def _id_for(self, table: Table, id_column: str, name: str, value: object) -> tuple[int, bool]:
-        """The id of the row whose ``name`` is ``value``, else the next id; and if that is new."""
-        if table.origin is None and not self._store.holds(table):
-            return 1, True
-        ids = F.min(F.when(F.col(name) == value, F.col(id_column))), F.max(id_column)
-        found, last = self._store.read(table).agg(*ids).first()
-        return (found, False) if found is not None else (max(last or 0, 0) + 1, True)
+        new_id = max(last or 0, 0) + 1
+        row = dict(id_proceso=new_id, nombre_proceso=run.process, descripcion_proceso=run.purpose)
+        return new_id, [row]
+
+    def _stored_id(self, run_id: int) -> int | None:
+        """The ``id_ejecucion`` of a run that is stored already."""
+        if not self._store.holds(_RUNS):
+            return None
+        wanted = small_table(self.spark, [{"run_id": run_id}], "run_id bigint")
+        found = self._store.look_up(_RUNS, wanted).where(F.col("run_id") == run_id).collect()
+        return found[0].id_ejecucion if found else None
+
+    def _last_id(self) -> int:
+        """The greatest ``id_ejecucion`` so far; an audit that lacks a note of it is searched."""
+        for table in (_LAST_RUN, _RUNS):
+            if self._store.holds(table):
+                return self._store.read(table).agg(F.max("id_ejecucion")).first()[0] or 0
+        return 0
 
     def _resolve(self, runs: DataFrame) -> tuple[DataFrame, Write]:
         registry = self.processes()

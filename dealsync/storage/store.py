@@ -7,6 +7,9 @@ together, and nothing is ever overwritten or deleted.
 A write costs what it changes. When a table has too many folders, a write takes in the newest and
 those before it that aren't much larger, so the bulk is rewritten only after the changes have grown
 to half its size.
+
+A lookup costs what it finds. Sorted tables are stored in files of bounded size, and their large
+folders have an index of the keys that each file spans.
 """
 
 import re
@@ -15,23 +18,28 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial, reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.operators.broadcasting import KEY_BYTES, fits_broadcast
 from dealsync.operators.latest import keep_latest
 from dealsync.session import concurrently, small_table
 from dealsync.storage.folders import Folder
+from dealsync.storage.key_index import KeyIndex
 from dealsync.storage.lease import lease
 
 # A reader never needs more folders than this.
 MAX_LIVE_FOLDERS = 9
 
-# A lookup tells the scan in which ranges, of at most so many, its values lie.
-_LOOKUP_RANGES = 16
+# A file of a sorted table has at most so many rows, which bounds what finding one key reads.
+FILE_ROWS_SETTING = "spark.dealsync.rowsPerFile"
+DEFAULT_FILE_ROWS = 250_000
+
+# A folder of fewer bytes is read faster than its index is consulted, and gets none.
+INDEX_SETTING = "spark.dealsync.indexFromBytes"
+DEFAULT_INDEX_BYTES = 32 << 20
 
 _WHOLE, _ADDED, _SINCE = "whole", "added", "since"
 
@@ -46,8 +54,8 @@ _WRITE_FOLDER = re.compile(
 class Table:
     """A stored table. One with a ``key`` takes upserts, one without takes appends.
 
-    ``origin`` is the table until its first write, which copies it. It is never changed. A table
-    with a key is stored in the order of that, or of ``sorted_by``, whose value a key never changes.
+    ``origin`` is the table until its first write, which copies it. It is never changed. Rows are
+    stored, and can be looked up, by ``sorted_by``, whose value a key never changes, or else by key.
     """
 
     name: str
@@ -99,31 +107,35 @@ class TableStore:
             return _united([self._scan(table, written) for written in live], table.key)
         return self._empty(table) if table.origin is None else table.origin
 
-    def look_up(self, table: Table, values: DataFrame, n_values: int | None = None) -> DataFrame:
+    def look_up(self, table: Table, values: DataFrame) -> DataFrame:
         """At least the rows that have one of the ``values`` in the column that leads the order.
 
-        Few values are pushed into the scan as ranges and then broadcast, so that the rest of the
-        table is never shuffled and mostly not read. For many, this is the whole table.
+        Of an indexed table only the files that hold a value are read, and no other row of them is
+        shuffled. For values that are too many to be broadcast, this is the whole table.
         """
-        live = self._live(table)
-        if not live and table.origin is None:
-            return self._empty(table)
-        n_values = values.count() if n_values is None else n_values
-        if not fits_broadcast(self.spark, n_values * KEY_BYTES):
+        if not self.is_indexed(table):
+            is_wanted = F.col(table.order[0]) == F.col("_wanted")
+            return self.read(table).join(values.toDF("_wanted"), is_wanted, "left_semi")
+        if not fits_broadcast(self.spark, values.count() * KEY_BYTES):
             return self.read(table)
+        folders = [self._path(table, written.name) for written in self._live(table)]
+        return _united(self._index(table).read(folders, values), table.key)
 
-        column, values = F.col(table.order[0]), values.toDF("wanted")
-        layers = [table.origin]
-        if live:
-            is_near = _in_ranges(column, values, n_values)
-            layers = [self._scan(table, written).where(is_near) for written in live]
-        hashes = F.broadcast(values.select(F.xxhash64("wanted").alias("wanted")))
-        is_wanted = F.xxhash64(column) == F.col("wanted")
-        return _united([layer.join(hashes, is_wanted, "left_semi") for layer in layers], table.key)
+    def is_indexed(self, table: Table) -> bool:
+        """Whether a lookup in the table reads less than all of it."""
+        folders = (self._path(table, written.name) for written in self._live(table))
+        return any(map(self._index(table).location, folders))
+
+    def index(self, table: Table) -> None:
+        """Index the folders of a sorted table that have no index, whatever their size."""
+        index = self._index(table)
+        for folder in (self._path(table, written.name) for written in self._live(table)):
+            if not index.location(folder):
+                index.build(folder)
 
     def replace(self, table: Table, rows: DataFrame | None = None) -> Write:
         """Make ``rows`` the table's whole content; without rows, empty it."""
-        return Write(table, _WHOLE, self._empty(table) if rows is None else _ranged(rows, table))
+        return Write(table, _WHOLE, self._empty(table) if rows is None else rows)
 
     def append(self, table: Table, rows: DataFrame) -> Write:
         """Add ``rows`` to a table without a key."""
@@ -137,9 +149,9 @@ class TableStore:
         """
         mode, taken_in = self._taken_in(table)
         if taken_in is None:
-            return Write(table, mode, rows) if self.holds(table) else self.replace(table, rows)
+            return Write(table, mode, rows)
         is_few = n_rows is not None and fits_broadcast(self.spark, n_rows * KEY_BYTES)
-        return Write(table, mode, _overlay(_ranged(taken_in, table), rows, table.key, is_few))
+        return Write(table, mode, _overlay(taken_in, rows, table.key, is_few))
 
     def commit(self, *writes: Write, label: str = "job") -> None:
         """Carry out all the writes, at most one per table, or none of them."""
@@ -149,8 +161,10 @@ class TableStore:
             table, earlier = write.table, self._written(write.table)
             number = earlier[-1].number + 1 if earlier else 1
             name = f"{number:09d}.{write.mode}.{label}.{commit_id}"
-            rows = write.rows.sortWithinPartitions(*table.order) if table.key else write.rows
-            rows.write.parquet(f"{self.path}/{table.name}/{name}")
+            if table.order:
+                self._save_sorted(table, name, write.rows)
+            else:
+                write.rows.write.parquet(self._path(table, name))
 
         concurrently(self.spark, *(partial(save, write) for write in writes))
         self.folder(f"_commits/{label}").touch(commit_id)
@@ -172,11 +186,20 @@ class TableStore:
         """The folders that later writes stand for, which a retention job may delete."""
         live = self._live(table)
         return [
-            f"{self.path}/{table.name}/{old.name}"
+            self._path(table, old.name)
             for old in self._written(table)
             if any(written.since <= old.number < written.number for written in live)
         ]
 
+    def _save_sorted(self, table: Table, name: str, rows: DataFrame) -> None:
+        path, settings = self._path(table, name), self.spark.conf
+        file_rows = settings.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS))
+        ordered = rows.repartitionByRange(*table.order).sortWithinPartitions(*table.order)
+        ordered.write.option("maxRecordsPerFile", file_rows).parquet(path)
+        index_from = int(settings.get(INDEX_SETTING, str(DEFAULT_INDEX_BYTES)))
+        if self.folder(table.name).size(name) >= index_from:
+            self._index(table).build(path)
+
     def _taken_in(self, table: Table) -> tuple[str, DataFrame | None]:
         """The mode of the next write, and the present rows that it has to write again, if any."""
         live = self._live(table)
@@ -210,23 +233,16 @@ class TableStore:
         return found
 
     def _scan(self, table: Table, written: _Written) -> DataFrame:
-        path = f"{self.path}/{table.name}/{written.name}"
-        return self.spark.read.schema(table.schema).parquet(path)
+        return self.spark.read.schema(table.schema).parquet(self._path(table, written.name))
 
-    def _empty(self, table: Table) -> DataFrame:
-        return small_table(self.spark, [], table.schema)
-
-
-def _in_ranges(column: Column, values: DataFrame, n_values: int) -> Column:
-    """Whether ``column`` lies in one of a few ranges that hold equal shares of the values."""
-    share = F.floor(F.monotonically_increasing_id() * _LOOKUP_RANGES / max(n_values, 1))
-    ordered = values.repartition(1).sortWithinPartitions("wanted").withColumn("share", share)
-    bounds = ordered.groupBy("share").agg(F.min("wanted"), F.max("wanted")).collect()
-    return reduce(or_, (column.between(low, high) for _, low, high in bounds), F.lit(False))
+    def _path(self, table: Table, name: str) -> str:
+        return f"{self.path}/{table.name}/{name}"
 
+    def _index(self, table: Table) -> KeyIndex:
+        return KeyIndex(self.spark, table.schema, table.order[0])
 
-def _ranged(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.repartitionByRange(*table.order) if table.key else rows
+    def _empty(self, table: Table) -> DataFrame:
+        return small_table(self.spark, [], table.schema)
 
 
 def _united(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -6,10 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealsync.functions.cells import raw_deal_id
-from dealsync.plans.sheet import SheetSize, measure
+from dealsync.functions.cells import deal_id, raw_deal_id
+from dealsync.plans.sheet import SheetSize, measure, with_full_keys
 from dealsync.plans.sheet_header import conform_sheet
-from dealsync.schema import SHEET_SCHEMA
+from dealsync.schema import DEAL_KEY, SHEET_SCHEMA
 from dealsync.session import small_table
 from dealsync.storage.store import Table, TableStore, Write
 
@@ -36,14 +36,16 @@ class SheetTarget:
     def read(self) -> DataFrame:
         return self.store.read(self.table).drop("deal")
 
-    def rows_for(self, deals: DataFrame, n_rows: int, size: SheetSize) -> DataFrame:
-        """At least the rows with the key of one of the ``n_rows`` rows of ``deals``.
-
-        For a small part of a sheet of that ``size``, as most syncs need, little else is read.
-        """
-        if 2 * n_rows >= size.n_rows:
+    def rows_for(self, deals: DataFrame) -> DataFrame:
+        """At least the rows with the full key of one of ``deals``; of a large sheet, little else."""
+        if not self.store.is_indexed(self.table):
             return self.read()
-        return self.store.look_up(self.table, deals.select(raw_deal_id()), n_rows).drop("deal")
+        return self.store.look_up(self.table, _deal_ids(deals)).drop("deal")
+
+    def find(self, deals: DataFrame) -> DataFrame:
+        """Exactly the rows with the full key of one of ``deals``, hidden ones included."""
+        wanted = _deal_ids(deals).distinct()
+        return self.store.look_up(self.table, wanted).join(wanted, "deal", "left_semi").drop("deal")
 
     def size(self) -> SheetSize:
         """Stored with every write, so that only a sheet's first run has to count its rows."""
@@ -51,15 +53,17 @@ class SheetTarget:
             return SheetSize(*self.store.read(_SIZE).first())
         return measure(self.read())
 
-    def write(self, rows: DataFrame, n_rows: int, size: SheetSize, *reports: Write) -> None:
+    def write(
+        self, rows: DataFrame, n_rows: int, size: SheetSize, *reports: Write, label: str = "job"
+    ) -> None:
         """Put ``n_rows`` whole rows at their positions, after which the sheet has that ``size``.
 
-        A position keeps its deal. The ``reports`` go into the same commit.
+        A position keeps its deal. The ``reports`` go into the same commit, which has that ``label``.
         """
         writes = list(reports)
         if n_rows or not self.store.holds(self.table):
             writes += [self.store.upsert(self.table, _with_deal(rows), n_rows), self._resize(size)]
-        self.store.commit(*writes)
+        self.store.commit(*writes, label=label)
 
     def exclusively(self, wait_seconds: float = 0.0) -> AbstractContextManager[None]:
         """Keep other runs away from the sheet, or raise ``AlreadyRunning``."""
@@ -87,3 +91,7 @@ class HighWaterMark:
 
 def _with_deal(rows: DataFrame) -> DataFrame:
     return rows.withColumn("deal", raw_deal_id())
+
+
+def _deal_ids(deals: DataFrame) -> DataFrame:
+    return with_full_keys(deals.select(*DEAL_KEY)).select(deal_id().alias("deal"))

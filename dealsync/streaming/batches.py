@@ -9,6 +9,8 @@ from dealsync.storage.store import TableStore, Write
 
 BatchHandler = Callable[[DataFrame], Iterable[Write]]
 
+_PASSES = "_progress"
+
 
 def start_batches(
     feed: DataFrame,
@@ -25,8 +27,7 @@ def start_batches(
     The query polls at the interval ``every``; without one it drains what has arrived and ends.
     ``reset`` starts a new record of progress, so the feed is read from its beginning.
     """
-    passes = store.folder("_progress")
-    pass_no = max(len(passes.names()) + reset, 1)
+    pass_no = _pass_no(store, reset)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = f"pass-{pass_no}-batch-{batch_id}"
@@ -41,5 +42,14 @@ def start_batches(
         feed.writeStream.foreachBatch(apply)
         .outputMode("update")
         .trigger(**trigger)
-        .start(checkpointLocation=f"{passes.path}/{pass_no:06d}")
+        .start(checkpointLocation=progress_folder(store, pass_no))
     )
+
+
+def progress_folder(store: TableStore, pass_no: int | None = None) -> str:
+    """Where Spark keeps the progress and the state of a pass over the feed; by default the last."""
+    return f"{store.path}/{_PASSES}/{pass_no or _pass_no(store):06d}"
+
+
+def _pass_no(store: TableStore, reset: bool = False) -> int:
+    return max(len(store.folder(_PASSES).names()) + reset, 1)

@@ -9,58 +9,59 @@ from pyspark.sql.streaming import StreamingQuery
 from dealsync.functions.text import legacy_clean
 from dealsync.operators.latest import keep_latest
 from dealsync.plans.feed import keyed_by_text, with_cells, with_changes
-from dealsync.session import checkpoint
+from dealsync.schema import LEGACY_COLUMNS
+from dealsync.session import checkpoint, checkpoint_with_totals, small_table
 from dealsync.storage.store import Table, TableStore, Write
-from dealsync.streaming.batches import start_batches
+from dealsync.streaming.batches import progress_folder, start_batches
+from dealsync.streaming.state import read_remembered, state_on_disk, with_remembered
 
 CHANGE_LOG = Table(
     "change_log",
     "id bigint, prereserva string, expected_action string, changed_columns array<string>",
 )
-LAST_VERSIONS = Table(
-    "last_versions", "prereserva string, id bigint, cells array<string>", ("prereserva",)
-)
 LAST_LOGGED = Table("last_logged", "id bigint")
 DEAL_STAGES = Table(
     "deal_stages", "prereserva bigint, id bigint, estadoavance string", ("prereserva",)
 )
 STAGE_COUNTS = Table("stage_counts", "estadoavance string, n_versions bigint, n_current bigint")
 
+_VERSION = "prereserva string, id bigint, cells array<string>"
+
 
 def log_changes(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append to ``CHANGE_LOG`` how each staging row differs from its deal's previous version.
 
     Batches must follow the order of ids; inside a batch the order doesn't matter. A batch with an
-    id that isn't above all logged ones stops the stream before it stores anything.
+    id that isn't above all logged ones stops the stream before it stores anything. Each deal's last
+    version is kept in Spark's state store, of which a batch reads only its own deals.
     """
 
     def compare(batch: DataFrame) -> list[Write]:
-        batch = checkpoint(batch)
-        ids = batch.select("id", F.lit(True).alias("arrived"))
-        ids = ids.union(store.read(LAST_LOGGED).select("id", F.lit(False)))
-        n_rows, first_id, logged_id = ids.selectExpr(
-            "count_if(arrived)", "min(IF(arrived, id, NULL))", "max(IF(arrived, NULL, id))"
-        ).first()
-        if n_rows and logged_id is not None and first_id <= logged_id:
-            raise ValueError(f"id {first_id} arrived after id {logged_id} was logged")
-
-        remembered = store.look_up(LAST_VERSIONS, batch.select("prereserva"), n_rows)
-        versions = batch.withColumn("arrived", F.lit(True)).unionByName(
-            remembered, allowMissingColumns=True
-        )
+        new_id = F.when(F.col("arrived"), F.col("id"))
+        versions, ids = checkpoint_with_totals(batch, first=F.min(new_id), last=F.max(new_id))
+        if ids.first is None:
+            return []
+        logged = store.read(LAST_LOGGED).first()
+        if logged and ids.first <= logged.id:
+            raise ValueError(f"id {ids.first} arrived after id {logged.id} was logged")
         changes = (
             with_changes(versions)
             .where("arrived")
             .selectExpr("id", "prereserva", "expected_action", "changes.field AS changed_columns")
         )
-        return [
-            store.append(CHANGE_LOG, changes),
-            store.upsert(LAST_VERSIONS, keep_latest(batch, ["prereserva"], "id")),
-            store.replace(LAST_LOGGED, ids.agg(F.max("id").alias("id"))),
-        ]
+        last = small_table(store.spark, [{"id": ids.last}], LAST_LOGGED.schema)
+        return [store.append(CHANGE_LOG, changes), store.replace(LAST_LOGGED, last)]
 
     rows = with_cells(keyed_by_text(feed)).select("prereserva", "id", "cells")
-    return start_batches(rows, store, compare, every)
+    with state_on_disk(feed.sparkSession):
+        return start_batches(with_remembered(rows, "prereserva", "id"), store, compare, every)
+
+
+def last_versions(store: TableStore) -> DataFrame:
+    """The ``id`` and the cleaned texts of the version of each deal that ``log_changes`` remembers."""
+    versions = read_remembered(store.spark, progress_folder(store), _VERSION)
+    texts = (legacy_clean(F.get("cells", i)).alias(name) for i, name in enumerate(LEGACY_COLUMNS))
+    return versions.select("id", *texts)
 
 
 def count_stages(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:

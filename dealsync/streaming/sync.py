@@ -16,7 +16,7 @@ from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, compute_plan
 from dealsync.operators.latest import newer_than_stored
 from dealsync.plans.sync import branch_recency, displayed, latest_per_deal
 from dealsync.schema import SYNC_COLUMNS, ddl
-from dealsync.session import checkpoint, concurrently
+from dealsync.session import checkpoint
 from dealsync.sources.branches import BranchSource, tag_with_branch
 from dealsync.sources.staging import as_sync_rows
 from dealsync.storage.audit_store import AuditStore
@@ -57,8 +57,7 @@ def sync_staging_feed(
         fresh = checkpoint(newer_than_stored(winners, applied, ["deal"], "id"))
         auditing = audited_run(audit, PROCESS, PURPOSE) if audit else nullcontext()
         with target.exclusively(SHEET_WAIT_SECONDS), auditing as run:
-            n_fresh, size = concurrently(batch.sparkSession, fresh.count, target.size)
-            plan = compute_plan(fresh, target.rows_for(fresh, n_fresh, size), size, "id", ["id"])
+            plan = compute_plan(fresh, target.rows_for(fresh), target.size, "id", ["id"])
             if run:
                 plan.record_in(run)
             plan.write_to(target)

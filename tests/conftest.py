@@ -5,8 +5,9 @@ import pytest
 from dealsync.operators.broadcasting import BROADCAST_SETTING
 from dealsync.operators.skew import HOT_KEY_SETTING
 from dealsync.session import CHECKPOINT_SETTING, build_session
+from dealsync.storage.store import FILE_ROWS_SETTING, INDEX_SETTING
 from tests.odd_tables import OddTables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 # Makes small inputs take the paths of large ones: hot keys are split, size checks fail and
 # partitions stay apart.
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any dependence on the session's zone.
@@ -36,11 +38,15 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    for name, value in AS_IF_LARGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_IF_LARGE:
-        spark.conf.unset(name)
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture
+def indexed(spark):
+    """Makes even small stored tables have many files and an index."""
+    with settings(spark, {FILE_ROWS_SETTING: "20", INDEX_SETTING: "0"}):
+        yield
 
 
 def given_tables(scale):

@@ -4,20 +4,20 @@ from dealsync.schema import STAGING_NUMBERS
 
 _NAMES_BY_TYPE = {
     "bigint": """
-        appends approx_customers approx_deals approx_rows arrival_no batch_no body_rows call_id
-        change_no changed_fields deals deletes duplicates entry_no errors extracted extraidos
-        file_no first_arrival_no first_id first_row group_size header_row_no host_extracted id
-        id_ejecucion id_proceso inserts kept_row kept_sheet_id key_no keyless known_id last_id
-        last_run_id line_no mark_after mark_used metric_value new_mark noop noops p01 p50 p99
-        pending_updates prod_runs read_id record_no row_no run_id seq sheet_id sheet_row
-        state_rows synced_id target_rows test_runs updates warnings""",
+        appends approx_customers approx_deals approx_rows arrival_no batch_no batch_seq body_rows
+        byte_offset call_id change_no changed_fields deals deletes duplicates entry_no errors
+        extracted extraidos file_no first_arrival_no first_id first_row group_size header_row_no
+        host_extracted id id_ejecucion id_proceso inserts kept_row kept_sheet_id key_no keyless
+        known_id last_id last_run_id line_no loaded mark_after mark_used metric_value new_mark noop
+        noops p01 p50 p99 pending_updates prod_runs read_id record_no row_no run_id seq sheet_id
+        sheet_row staging_rows state_rows synced_id target_rows test_runs updates warnings""",
     "int": """
         attempts column_no deal_date_col delivery_col first_contact_col host_group item_no
-        n_aligned n_chars n_names n_sampled n_warnings orden_bloque price_col run_no
+        n_aligned n_chars n_names n_sampled n_warnings orden_bloque price_col round_no run_no
         sale_date_col second_contact_col status_col used_cols warning_no""",
     "boolean": """
-        first_contact_ok has_notes is_mark is_next_step is_repeat keep_detail readable recorded
-        second_contact_ok starts_group status_ok""",
+        first_contact_ok has_notes in_extract is_mark is_next_step is_repeat keep_detail readable
+        recorded second_contact_ok starts_group status_ok""",
     "double": """
         approx_share confidence content_score match_share mean_days sale_probability score
         sold_share""",
@@ -41,6 +41,7 @@ _EXCEPTIONS = {
     "header_row_detect": {"score": "int"},
     "row_triage": {"n_filled": "int"},
     "sale_outcome_model": {"label": "int"},
+    "sink_delivery": {"n_writes": "int", "n_sends": "int"},
 }
 
 

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -27,6 +28,22 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+@contextmanager
+def settings(spark, values):
+    """Change settings of the session for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def write_tables(folder, tables):
     """Make a data folder; the tables that aren't given are empty."""
     for name, schema in INPUT_SCHEMAS.items():

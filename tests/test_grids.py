@@ -8,7 +8,6 @@ from dealsync.jobs import grid_sync
 from dealsync.jobs.incremental_sync import sync_increment
 from dealsync.jobs.publish import export_sheet, read_edited_export
 from dealsync.jobs.sheet_edits import REFUSED_COPIES, SKIPPED_EDITS, EditMerge, merge_edits
-from dealsync.plans.grids import GridSheet
 from dealsync.plans.sheet import measure
 from dealsync.queries import sync
 from dealsync.queries.sheet import sheet_edit_conflicts
@@ -80,24 +79,43 @@ def test_each_grid_has_its_run_and_reports_and_a_second_sync_changes_nothing(spa
     audit = AuditStore(spark, f"{tmp_path}/audit")
     source = {**deal, "arrival_no": 1, "fechaventa": "20260230"}
     extract = frame(spark, [source], f"arrival_no bigint, {ddl(SYNC_COLUMNS)}")
-    sheets = [GridSheet(no, "20260101", "20260131") for no in (1, 2, 3)]
+    listed = [(no, "20260101", "20260131") for no in (1, 2, 3)]
+    sheets = frame(spark, listed, INPUT_SCHEMAS["grid_sheets"])
 
-    grid_sync.sync_grids(sheets, extract, targets, audit)
+    assert grid_sync.sync_grids(sheets, extract, targets, audit) == 1
     warnings = [(no, "fechaventa", "20260230", 1) for no in (1, 3)]
     assert_same_rows(targets.store.read(grid_sync.DATE_WARNINGS), warnings)
     assert_same_rows(targets.store.read(grid_sync.DUPLICATE_KEYS), [(1, "7", "SUR", 5, 1)])
     details = [block.detalle for block in audit.blocks().orderBy("id_ejecucion").collect()]
     assert "- 7|SUR.fechaventa: '' -> '20260230'" in details[0] and "[INSERT] 7|SUR" in details[2]
+    assert "The header is wrong at the positions [1]" in details[1]
 
     after_first = targets.read()
     grid_sync.sync_grids(sheets, extract, targets, audit)
     assert_same_rows(targets.read(), after_first)
     with pytest.raises(Exception, match="fechaprereserva"):
-        grid_sync.sync_grids(sheets[:1], extract.drop("fechaprereserva"), targets, audit)
+        grid_sync.sync_grids(sheets.limit(1), extract.drop("fechaprereserva"), targets, audit)
     states = [run.estado for run in audit.runs().orderBy("id_ejecucion").collect()]
     assert states == ["EXITO", "ERROR", "EXITO"] * 2 + ["ERROR"]
 
 
+def test_thousands_of_sheets_are_synced_together(spark, tmp_path):
+    day = "date_format(DATE '2000-01-01' + int({}), 'yyyyMMdd')"
+    sheets = spark.range(3_000).selectExpr(
+        "id AS sheet_id", f"{day.format('id')} AS start_date", f"{day.format('id + 1')} AS end_date"
+    )
+    cells = {"prereserva": "id", "sucursal_origen": "'SUR'", "fechaprereserva": day.format("id")}
+    extract = spark.range(3_001).selectExpr(
+        "id AS arrival_no", *(f"string({cells.get(name, 'NULL')}) {name}" for name in SYNC_COLUMNS)
+    )
+    targets = grid_sync.GridTargets(spark, f"{tmp_path}/grids")
+    audit = AuditStore(spark, f"{tmp_path}/audit")
+    assert grid_sync.sync_grids(sheets, extract, targets, audit) == 0
+    deals = targets.read().where("sheet_row > 1").selectExpr("sheet_id", "sheet_row", "cells[2]")
+    assert_same_rows(deals, [(no, 2 + i, str(no + i)) for no in range(3_000) for i in (0, 1)])
+    assert audit.runs().where("estado = 'EXITO' AND resumen LIKE '%inserts=2,%'").count() == 3_000
+
+
 def test_edited_copies_are_merged_into_the_synced_sheet(spark, data_dir):
     staged = plain.staged_winners(table_rows(data_dir, "staging_operations"))
     synced, _ = plain.upsert(table_rows(data_dir, "target_sheet"), staged)

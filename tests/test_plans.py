@@ -48,13 +48,14 @@ def test_a_sync_shuffles_each_side_once_and_stays_in_the_jvm(spark, sample_dir,
         assert [step for step in steps if "Join" in step or "Python" in step] == ["SortMergeJoin"]
 
 
+@pytest.mark.usefixtures("indexed")
 def test_a_small_sync_neither_shuffles_nor_cleans_the_stored_sheet(spark, sample_dir, plan_of):
     target = inputs.sheet_copy(spark, sample_dir)
     size = target.size()
     few = target.read().limit(3).checkpoint()
     for _ in range(3):
         target.write(few, 3, size)
-    plan = plan_of(target.rows_for(few, 3, size))
+    plan = plan_of(target.rows_for(few))
     scans = re.findall(r"(?s)Location: [^\n]*/sheet/.*?ReadSchema", plan)
     assert scans and all("GreaterThanOrEqual(deal," in scan for scan in scans)
     # Every scan meets the broadcast deals before anything is shuffled.

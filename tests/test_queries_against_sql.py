@@ -35,6 +35,8 @@ SQL_OF_QUERY = {
     sync.sync_field_changes: sync_sql.SYNC_FIELD_CHANGES,
     sync.format_only_differences: sync_sql.FORMAT_ONLY_DIFFERENCES,
     sync.target_only_rows: sync_sql.TARGET_ONLY_ROWS,
+    sync.range_missed_deals: sync_sql.RANGE_MISSED_DEALS,
+    sync.sheet_deal_lookup: sync_sql.SHEET_DEAL_LOOKUP,
     branches.branch_extract: branches_sql.BRANCH_EXTRACT,
     branches.chronological_extract: branches_sql.CHRONOLOGICAL_EXTRACT,
     branches.source_summary: branches_sql.SOURCE_SUMMARY,
@@ -77,6 +79,7 @@ SQL_OF_QUERY = {
     streams.stream_incremental_sync: streams_sql.STREAM_INCREMENTAL_SYNC,
     streams.stream_branch_sync: streams_sql.STREAM_BRANCH_SYNC,
     streams.stream_status_counts: streams_sql.STREAM_STATUS_COUNTS,
+    streams.stream_last_versions: streams_sql.STREAM_LAST_VERSIONS,
     streams.stream_audit_counts: streams_sql.STREAM_AUDIT_COUNTS,
 }
 

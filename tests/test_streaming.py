@@ -73,6 +73,7 @@ def test_staging_feed_into_the_sheet(spark, odd_dir, store, deliver):
     assert "inserts=0, updates=0" in audits.runs().first().resumen
 
 
+@pytest.mark.usefixtures("indexed")
 def test_latest_branch_rows(spark, odd_dir, store, deliver):
     sources = inputs.catalog(spark, odd_dir)
     rows = table_rows(odd_dir, "branch_operations")
@@ -112,6 +113,7 @@ def test_a_batch_out_of_id_order_stops_the_change_log(spark, tmp_path):
     assert_same_rows(store.read(feed.CHANGE_LOG).select("id"), [(1,), (5,)])
 
 
+@pytest.mark.usefixtures("indexed")
 def test_stage_counts(odd_dir, store, deliver):
     rows = table_rows(odd_dir, "staging_operations")
     deliver("staging_operations", rows, lambda stream: feed.count_stages(stream, store))
