@@ -14,8 +14,8 @@ from dealsync.storage.exports import write_csv, write_json
 
 _CSV_NAMES = dict(zip(LEGACY_COLUMNS, HISTORY_HEADER))
 
-# A file's records are one array, so their numbers fit in this many bits.
-_ROW_BITS = 31
+# Room for 68 billion records in each of 134 million files.
+_ROW_BITS = 36
 
 
 @dataclass(frozen=True)

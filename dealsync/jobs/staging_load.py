@@ -2,60 +2,39 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.jobs.incremental_sync import IncrementalSync, sync_increment
 from dealsync.jobs.normalize import normalize_files
 from dealsync.jobs.sheet_sync import SyncOptions
 from dealsync.operators.numbering import number_rows
-from dealsync.schema import LEGACY_COLUMNS, STAGING_SCHEMA
 from dealsync.session import checkpoint, concurrently
-from dealsync.sources.legacy_files import history_lines, history_report, usable
-from dealsync.sources.staging import typed
+from dealsync.sources.legacy_files import Histories, usable
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.exports import write_json
-from dealsync.storage.store import Table, TableStore
+from dealsync.storage.staging import Staging
 from dealsync.storage.target import HighWaterMark, SheetTarget
 
 log = logging.getLogger(__name__)
 
-_STAGING = Table("staging", STAGING_SCHEMA)
-
-
-class StagingTable:
-    """The stored staging table; it is empty until its first load creates it."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._store = TableStore(spark, path)
-
-    def read(self) -> DataFrame:
-        return self._store.read(_STAGING)
-
-    def reset(self) -> None:
-        """Empty the table, so that ids start at 1 again."""
-        with self._store.exclusively():
-            self._store.commit(self._store.replace(_STAGING))
-
-    def load(self, rows: DataFrame, reset: bool = False) -> None:
-        """Add legacy rows numbered by ``seq`` after the greatest id, or in place of all rows."""
-        with self._store.exclusively():
-            last_id = 0 if reset else self.read().agg(F.max("id")).first()[0] or 0
-            new = typed(rows).select((F.col("seq") + last_id).alias("id"), *LEGACY_COLUMNS)
-            write = self._store.replace if reset else self._store.append
-            self._store.commit(write(_STAGING, new))
-
 
 def read_history(files: DataFrame, report_dir: str, detect_utf8: bool = False) -> DataFrame:
     """The usable rows of history files; how each file was read is reported in ``files``."""
-    lines = checkpoint(history_lines(files, detect_utf8))
-    write_json(history_report(files, lines, detect_utf8), f"{report_dir}/files")
+    histories = Histories(files, detect_utf8)
+    lines = checkpoint(histories.lines())
+    write_json(histories.report(lines), f"{report_dir}/files")
     return usable(lines)
 
 
+def numbered_history(files: DataFrame, report_dir: str, detect_utf8: bool = False) -> DataFrame:
+    """Those rows, numbered by ``seq`` in the order of the files' names."""
+    return number_rows(read_history(files, report_dir, detect_utf8), ["file_name", "row_no"], "seq")
+
+
 def load_history(
     files: DataFrame,
-    staging: StagingTable,
+    staging: Staging,
     report_dir: str,
     reset: bool = False,
     detect_utf8: bool = False,
@@ -64,7 +43,7 @@ def load_history(
 
     The report gets ``stages``, the inserted rows by stage, besides what ``read_history`` writes.
     """
-    rows = number_rows(read_history(files, report_dir, detect_utf8), ["file_name", "row_no"], "seq")
+    rows = numbered_history(files, report_dir, detect_utf8)
     staging.load(rows, reset)
     by_stage = rows.groupBy("estadoavance").agg(F.count("*").alias("rows_inserted"))
     inserted, _ = concurrently(
@@ -77,11 +56,11 @@ def load_history(
 def backfill(
     files: DataFrame,
     output_dir: str,
-    staging: StagingTable,
+    staging: Staging,
     target: SheetTarget,
     mark: HighWaterMark,
     audit: AuditStore,
 ) -> IncrementalSync:
     """From raw exports to the sheet: normalise them, restart the staging table with them, sync."""
     staging.load(normalize_files(files, output_dir).history, reset=True)
-    return sync_increment(staging.read(), target, mark, audit, SyncOptions(reset_mark=True))
+    return sync_increment(staging, target, mark, audit, SyncOptions(reset_mark=True))

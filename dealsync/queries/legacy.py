@@ -9,6 +9,7 @@ from dealsync.queries import inputs
 from dealsync.session import checkpoint, new_work_folder
 from dealsync.sources import legacy_files
 from dealsync.sources.read_attempts import read_attempts
+from dealsync.storage.staging import FolderStaging
 from dealsync.storage.target import HighWaterMark, SheetTarget
 
 
@@ -46,7 +47,7 @@ def legacy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     staging_load.backfill(
         _exports(spark, data_dir),
         f"{root}/normalized",
-        staging_load.StagingTable(spark, f"{root}/staging"),
+        FolderStaging(spark, f"{root}/staging"),
         target,
         HighWaterMark(spark, f"{root}/mark"),
         inputs.new_audit(spark),
@@ -71,8 +72,8 @@ def history_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """That report: each history's encoding and separator, and its read and skipped lines."""
-    files = _histories(spark, data_dir)
-    return legacy_files.history_report(files, legacy_files.history_lines(files))
+    histories = legacy_files.Histories(_histories(spark, data_dir))
+    return histories.report(histories.lines())
 
 
 def history_read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def history_read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the histories into an emptied staging table, and return that table."""
     root = new_work_folder(spark, "staging")
-    staging = staging_load.StagingTable(spark, f"{root}/table")
+    staging = FolderStaging(spark, f"{root}/table")
     staging_load.load_history(_histories(spark, data_dir), staging, f"{root}/report", reset=True)
     return staging.read()
 

@@ -2,17 +2,20 @@
 
 Spark's CSV reader takes one encoding and one separator for all files, knows no Windows-1252 and
 keeps no line numbers. So files are rows here (``file_name``, ``modified_at``, ``content``), and
-column expressions decode and split them.
+column expressions decode and split them. A file that is too large to be one value has a ``path``
+instead of its content, and is read by ``large_files``.
 """
 
 import logging
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import ColumnOrName, let, texts
 from dealsync.operators.spreading import deal_out
-from dealsync.session import input_files, small_table
+from dealsync.session import input_files
 from dealsync.storage.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -25,7 +28,11 @@ SEPARATORS = (",", ";", "\t", "|")
 # Records are dealt out to tasks in runs of this many, so a huge file is worked on by many tasks.
 RECORDS_PER_RUN = 512
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+# A file of a folder that has more bytes than this is read by many tasks.
+WHOLE_FILE_SETTING = "spark.dealsync.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 32 << 20
+
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 # Windows-1252 is Latin-1 but for the bytes 80 to 9F, of which five mean nothing.
 _CP1252 = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)}
@@ -40,21 +47,46 @@ _CELL = rf"(?:{_QUOTED})?+[^;\r\n]*"
 _RECORD = rf'(?:[^"\r\n]+|(?<![^;\r\n]){_QUOTED}|")++'
 
 
+class Evidence(NamedTuple):
+    """What the bytes of a file say about its encoding."""
+
+    is_marked: Column
+    is_utf8: Column
+    is_cp1252: Column
+
+    @classmethod
+    def of(cls, content: Column) -> "Evidence":
+        return cls(has_byte_order_mark(content), is_utf8(content), is_cp1252(content))
+
+
+EncodingRule = Callable[[Evidence], Column]
+
+
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as rows. Exports that Spark would pass over as hidden are an error."""
-    folder = Folder(spark, path)
-    if complaint := _about_hidden_exports(folder):
+    """The files of a folder as rows. Exports that Spark would pass over as hidden are an error.
+
+    If there are large files, they have no ``content`` but a ``path``. An empty file has no row to
+    be put in order, so its time isn't looked up, and it counts as the oldest.
+    """
+    if complaint := _about_hidden_exports(Folder(spark, path)):
         raise ValueError(complaint)
     scan = spark.read.format("binaryFile").load(path)
-    files = _as_files(scan)
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
     # Spark's scan leaves out empty files, but an empty export belongs in the report.
-    name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
-    unread = input_files(scan).select(name.alias("file_name")).join(files, "file_name", "left_anti")
-    empty = [
-        {"file_name": name, "modified_at": int(folder.changed_at(name) or 0), "content": ""}
-        for (name,) in unread.collect()
-    ]
-    return files.union(small_table(spark, empty, files.schema.toDDL())) if empty else files
+    empty = (
+        input_files(scan)
+        .select(name_in_uri("uri").alias("file_name"))
+        .join(_as_files(scan), "file_name", "left_anti")
+        .select("file_name", F.timestamp_seconds(F.lit(0)), F.lit(b""))
+    )
+    files = _as_files(scan.where(F.col("length") <= limit)).union(empty)
+    large = _as_files(scan.where(F.col("length") > limit), "path")
+    return files if large.isEmpty() else files.unionByName(large, allowMissingColumns=True)
+
+
+def name_in_uri(uri: ColumnOrName) -> Column:
+    """The name of the file that a URI leads to."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +102,7 @@ def stream_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def has_byte_order_mark(content: ColumnOrName) -> Column:
-    return F.startswith(content, F.lit(_BYTE_ORDER_MARK))
+    return F.startswith(content, F.lit(BYTE_ORDER_MARK))
 
 
 def is_utf8(content: Column) -> Column:
@@ -78,30 +110,35 @@ def is_utf8(content: Column) -> Column:
 
 
 def is_cp1252(content: Column) -> Column:
-    return ~_latin1(content).rlike(f"[{_CP1252_UNDEFINED}]")
+    return ~as_latin1(content).rlike(f"[{_CP1252_UNDEFINED}]")
 
 
-def detected_encoding(content: Column) -> Column:
+def detected_encoding(file: Evidence) -> Column:
     """The first of utf-8, cp1252 and latin1 that can decode the bytes."""
-    return F.when(is_utf8(content), "utf-8").when(is_cp1252(content), "cp1252").otherwise("latin1")
+    return F.when(file.is_utf8, "utf-8").when(file.is_cp1252, "cp1252").otherwise("latin1")
 
 
-def declared_encoding(content: Column) -> Column:
+def declared_encoding(file: Evidence) -> Column:
     """As a spreadsheet saves: utf-8 if marked so, else cp1252; latin1 if that can't decode it."""
-    marked = has_byte_order_mark(content)
     return (
-        F.when(marked & is_utf8(content), "utf-8")
-        .when(~marked & is_cp1252(content), "cp1252")
+        F.when(file.is_marked & file.is_utf8, "utf-8")
+        .when(~file.is_marked & file.is_cp1252, "cp1252")
         .otherwise("latin1")
     )
 
 
 def decoded(content: Column, encoding: Column) -> Column:
-    """The text of the bytes, without a UTF-8 byte order mark."""
-    start = F.when(has_byte_order_mark(content), len(_BYTE_ORDER_MARK) + 1).otherwise(1)
-    latin1 = _latin1(content)
+    """The text of a file's bytes, without a UTF-8 byte order mark."""
+    is_marked = (encoding == "utf-8") & has_byte_order_mark(content)
+    unmarked = F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1)).cast("string")
+    return F.when(is_marked, unmarked).otherwise(as_text(content, encoding))
+
+
+def as_text(content: Column, encoding: Column) -> Column:
+    """The text of all the bytes."""
+    latin1 = as_latin1(content)
     return (
-        F.when(encoding == "utf-8", F.substr(content, start).cast("string"))
+        F.when(encoding == "utf-8", content.cast("string"))
         .when(
             (encoding == "cp1252") & latin1.rlike(f"[{_CP1252_DEFINED}]"),
             F.translate(latin1, _CP1252_DEFINED, "".join(_CP1252.values())),
@@ -110,6 +147,11 @@ def decoded(content: Column, encoding: Column) -> Column:
     )
 
 
+def as_latin1(content: Column) -> Column:
+    """One character for each byte."""
+    return F.decode(content, "ISO-8859-1")
+
+
 def sniffed_separator(text: ColumnOrName) -> Column:
     """The separator that is most frequent in the first non-empty line."""
 
@@ -128,6 +170,11 @@ def split_records(text: ColumnOrName, separator: Column) -> Column:
     return F.regexp_extract_all(text, _with_separator(_RECORD, separator), F.lit(0))
 
 
+def split_after_records(text: ColumnOrName, separator: Column) -> Column:
+    """``split_records``, but each with the line breaks before it, so that their lengths add up."""
+    return F.regexp_extract_all(text, _with_separator(rf"\G[\r\n]*+{_RECORD}", separator), F.lit(0))
+
+
 def first_record(text: ColumnOrName, separator: Column) -> Column:
     return F.regexp_substr(text, _with_separator(_RECORD, separator))
 
@@ -147,12 +194,12 @@ def split_cells(record: Column, separator: Column) -> Column:
     )
 
 
-def with_records(files: DataFrame, encoding: Column) -> DataFrame:
+def with_records(files: DataFrame, rule: EncodingRule) -> DataFrame:
     """One row per file with its ``encoding``, ``separator`` and the array of its ``records``."""
     # Text compresses so well that a scan gives few tasks very many files.
     return (
         deal_out(files, "file_name")
-        .withColumn("encoding", encoding)
+        .withColumn("encoding", rule(Evidence.of(F.col("content"))))
         .withColumn("text", decoded(F.col("content"), F.col("encoding")))
         .withColumn("separator", sniffed_separator("text"))
         .withColumn("records", split_records("text", F.col("separator")))
@@ -182,17 +229,13 @@ def _about_hidden_exports(folder: Folder) -> str | None:
     return f"Spark skips names that start with _ or a dot; rename {hidden}" if hidden else None
 
 
-def _as_files(scan: DataFrame) -> DataFrame:
+def _as_files(scan: DataFrame, body: str = "content") -> DataFrame:
     return scan.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
-        "content",
+        body,
     )
 
 
-def _latin1(content: Column) -> Column:
-    return F.decode(content, "ISO-8859-1")
-
-
 def _with_separator(pattern: str, separator: Column) -> Column:
     return F.replace(F.lit(pattern), F.lit(";"), separator)

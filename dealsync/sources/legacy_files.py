@@ -1,14 +1,17 @@
 """The two kinds of old files: raw exports, and consolidated histories that were saved by hand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import texts
 from dealsync.functions.text import legacy_clean
 from dealsync.operators.numbering import number_rows
+from dealsync.operators.skew import measured_join
 from dealsync.operators.spreading import deal_out
 from dealsync.schema import LEGACY_COLUMNS
 from dealsync.sources import delimited
+from dealsync.sources.delimited import EncodingRule, Evidence
+from dealsync.sources.large_files import LargeFiles
 
 # The header of a consolidated history.
 HISTORY_HEADER = tuple(name.capitalize() for name in LEGACY_COLUMNS)
@@ -35,59 +38,78 @@ def in_export_order(exports: DataFrame) -> DataFrame:
 
 def export_grid(exports: DataFrame) -> DataFrame:
     """Every record of every file as uncleaned ``cells``; no row is taken for a header yet."""
-    encoding = delimited.detected_encoding(F.col("content"))
-    files = delimited.with_records(exports.select("file_name", "content"), encoding)
-    return delimited.as_grid(files).select("file_name", "row_no", "encoding", "separator", "cells")
+    small, large = _by_size(exports, delimited.detected_encoding)
+    grid = delimited.as_grid(delimited.with_records(small, delimited.detected_encoding))
+    if large:
+        grid = grid.unionByName(large.grid().drop("byte_offset"))
+    return grid.select("file_name", "row_no", "encoding", "separator", "cells")
 
 
-def history_lines(files: DataFrame, detect_utf8: bool = False) -> DataFrame:
-    """Every record after the header of each history file, with the legacy columns found by name.
+class Histories:
+    """History files, whose first record names the legacy columns.
 
-    ``skipped`` says why a line is unusable, or is null. A file without a byte order mark is taken
-    for Windows-1252, as spreadsheets save it, unless ``detect_utf8`` is set.
+    A file without a byte order mark is taken for Windows-1252, as spreadsheets save it, unless
+    ``detect_utf8`` is set.
     """
-    choose = delimited.detected_encoding if detect_utf8 else delimited.declared_encoding
-    header = delimited.split_cells(F.get("records", 0), F.col("separator"))
-    positions = F.transform(texts(HISTORY_HEADER), lambda n: F.array_position("header", n) - 1)
-    values = {
-        name: legacy_clean(F.expr(f"get(cells, positions[{i}])"))
-        for i, name in enumerate(LEGACY_COLUMNS)
-    }
-    skipped = F.when(F.size("cells") > F.col("width"), "too many cells").when(
-        F.col("prereserva") == "", "no deal number"
-    )
-    # The header is resolved while the file is still one row, so its lines need no join.
-    described = (
-        delimited.with_records(files.select("file_name", "content"), choose(F.col("content")))
-        .withColumn("header", header)
-        .withColumns({"positions": positions.cast("array<int>"), "width": F.size("header")})
-        .drop("header")
-    )
-    return (
-        delimited.as_grid(described)
-        .where("row_no > 0")
-        .withColumns(values)
-        .select("file_name", "row_no", *LEGACY_COLUMNS, skipped.alias("skipped"))
-    )
+
+    def __init__(self, files: DataFrame, detect_utf8: bool = False) -> None:
+        self._rule = delimited.detected_encoding if detect_utf8 else delimited.declared_encoding
+        self._small, self._large = _by_size(files, self._rule)
+
+    def lines(self) -> DataFrame:
+        """Every record after a header. ``skipped`` says why it is unusable, or is null."""
+        # The header is resolved while the file is still one row, so its lines need no join.
+        header = delimited.split_cells(F.get("records", 0), F.col("separator"))
+        grid = delimited.as_grid(_with_layout(delimited.with_records(self._small, self._rule), header))
+        if self._large:
+            layouts = _with_layout(self._large.headers(), F.col("cells"))
+            layouts = layouts.select("file_name", "positions", "width")
+            described = measured_join(self._large.grid(), layouts, ["file_name"])
+            grid = grid.unionByName(described.drop("byte_offset"))
+        values = {
+            name: legacy_clean(F.expr(f"get(cells, positions[{i}])"))
+            for i, name in enumerate(LEGACY_COLUMNS)
+        }
+        skipped = F.when(F.size("cells") > F.col("width"), "too many cells").when(
+            F.col("prereserva") == "", "no deal number"
+        )
+        body = grid.where("row_no > 0").withColumns(values)
+        return body.select("file_name", "row_no", *LEGACY_COLUMNS, skipped.alias("skipped"))
+
+    def report(self, lines: DataFrame) -> DataFrame:
+        """Per file: how it was read, and how many of its ``lines`` were skipped."""
+        content = F.col("content")
+        encoding = self._rule(Evidence.of(content))
+        separator = delimited.sniffed_separator(delimited.decoded(content, encoding))
+        formats = deal_out(self._small, "file_name").select(
+            "file_name", encoding.alias("encoding"), separator.alias("separator")
+        )
+        if self._large:
+            formats = formats.unionByName(self._large.formats)
+        counts = lines.groupBy("file_name").agg(
+            F.count_if(F.isnull("skipped")).alias("rows_read"),
+            F.count_if(F.col("skipped") == "too many cells").alias("skipped_too_wide"),
+            F.count_if(F.col("skipped") == "no deal number").alias("skipped_no_key"),
+        )
+        return formats.join(counts, "file_name", "left").fillna(0)
 
 
 def usable(lines: DataFrame) -> DataFrame:
-    """Those ``history_lines`` that are not skipped."""
+    """Those lines of ``Histories`` that are not skipped."""
     return lines.where("skipped IS NULL").drop("skipped")
 
 
-def history_report(files: DataFrame, lines: DataFrame, detect_utf8: bool = False) -> DataFrame:
-    """Per history file: how it was read, and how many of its ``history_lines`` were skipped."""
-    content = F.col("content")
-    choose = delimited.detected_encoding if detect_utf8 else delimited.declared_encoding
-    formats = deal_out(files, "file_name").select(
-        "file_name",
-        choose(content).alias("encoding"),
-        delimited.sniffed_separator(delimited.decoded(content, choose(content))).alias("separator"),
-    )
-    counts = lines.groupBy("file_name").agg(
-        F.count_if(F.isnull("skipped")).alias("rows_read"),
-        F.count_if(F.col("skipped") == "too many cells").alias("skipped_too_wide"),
-        F.count_if(F.col("skipped") == "no deal number").alias("skipped_no_key"),
-    )
-    return formats.join(counts, "file_name", "left").fillna(0)
+def _by_size(files: DataFrame, rule: EncodingRule) -> tuple[DataFrame, LargeFiles | None]:
+    """The files that have their content, and the others, whose paths Spark needs for its scan."""
+    if "path" not in files.columns:
+        return files.select("file_name", "content"), None
+    paths = [path for (path,) in files.select("path").dropna().collect()]
+    small = files.where("path IS NULL").select("file_name", "content")
+    return small, LargeFiles(files.sparkSession, paths, rule) if paths else None
+
+
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+    """Add the ``positions`` of the legacy columns in the header, and its ``width``."""
+    positions = F.transform(texts(HISTORY_HEADER), lambda n: F.array_position("header", n) - 1)
+    layout = {"positions": positions.cast("array<int>"), "width": F.size("header")}
+    return files.withColumn("header", header).withColumns(layout).drop("header")

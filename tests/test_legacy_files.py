@@ -7,13 +7,14 @@ from itertools import product
 import pytest
 
 from dealsync.jobs.normalize import OutputNames, normalize_files
-from dealsync.jobs.staging_load import StagingTable, load_history
+from dealsync.jobs.staging_load import load_history
 from dealsync.queries import legacy
 from dealsync.schema import LEGACY_COLUMNS
 from dealsync.sources.delimited import read_folder, stream_folder
 from dealsync.sources.legacy_files import HISTORY_HEADER, export_grid
 from dealsync.sources.read_attempts import read_attempts
 from dealsync.storage.exports import read_csv
+from dealsync.storage.staging import FolderStaging
 from tests.plain import exports, sync
 from tests.result_types import typed
 from tests.support import assert_same_rows, frame, json_lines, table_rows
@@ -199,7 +200,7 @@ def test_the_job_writes_files_that_the_staging_load_reads(spark, tmp_path):
     assert len(reports["empty.csv"]["warnings"]) == 27
     assert reports["b 100%_20260101_090000.csv"]["column_mapping"][0] == "Prereserva"
 
-    staging = StagingTable(spark, f"{tmp_path}/staging")
+    staging = FolderStaging(spark, f"{tmp_path}/staging")
     consolidated = read_folder(spark, f"{tmp_path}/out/ok")
     once = [(1, 31001, "Ñu"), (2, 31002, "Ana")]
     twice = [*once, (3, 31001, "Ñu"), (4, 31002, "Ana")]
