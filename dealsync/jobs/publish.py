@@ -52,27 +52,36 @@ def write_batches(plan: SyncPlan, path: str, batch_rows: int = BATCH_ROWS) -> Da
     Each batch is one line of JSON with its whole rows and their positions. They are stored in the
     order of ``delivery_no``, updates before inserts. Returns where each deal went.
     """
-    if batch_rows < 1:
-        raise ValueError(f"a batch must hold at least one row, not {batch_rows}")
+    items = batch_items(plan, batch_rows)
+    rows = F.sort_array(F.collect_list(F.struct("item_no", "sheet_row", *SHEET_COLUMNS)))
+    batches = (
+        items.repartitionByRange("delivery_no")
+        .groupBy("delivery_no", "sync_action", "batch_no", "n_batches")
+        .agg(rows.alias("rows"))
+        .sortWithinPartitions("delivery_no")
+    )
+    write_json(batches, path)
+    return items.select(*DEAL_KEY, "sync_action", "batch_no", "item_no", "n_batches")
+
+
+def batch_items(plan: SyncPlan, batch_rows: int) -> DataFrame:
+    """A plan's rows with their places: ``delivery_no`` counts all batches, ``batch_no`` an action's."""
+    check_batch_rows(batch_rows)
     update_batches, insert_batches = (-(-plan.count(a) // batch_rows) for a in (UPDATE, INSERT))
 
     def by_action(if_update: int, if_insert: int) -> str:
         return f"IF(sync_action = '{UPDATE}', {if_update}L, {if_insert}L)"
 
     place = f"(seq - 1 - {by_action(0, plan.count(UPDATE))})"
-    items = plan.sheet_rows().selectExpr(
+    return plan.sheet_rows().selectExpr(
         "*",
         f"{place} DIV {batch_rows} + 1 AS batch_no",
+        f"{place} DIV {batch_rows} + 1 + {by_action(0, update_batches)} AS delivery_no",
         f"int({place} % {batch_rows} + 1) AS item_no",
         f"{by_action(update_batches, insert_batches)} AS n_batches",
     )
-    rows = F.sort_array(F.collect_list(F.struct("item_no", "sheet_row", *SHEET_COLUMNS)))
-    batches = (
-        items.withColumn("delivery_no", F.expr(f"batch_no + {by_action(0, update_batches)}"))
-        .repartitionByRange("delivery_no")
-        .groupBy("delivery_no", "sync_action", "batch_no", "n_batches")
-        .agg(rows.alias("rows"))
-        .sortWithinPartitions("delivery_no")
-    )
-    write_json(batches, path)
-    return items.select(*DEAL_KEY, "sync_action", "batch_no", "item_no", "n_batches")
+
+
+def check_batch_rows(batch_rows: int) -> None:
+    if batch_rows < 1:
+        raise ValueError(f"a batch must hold at least one row, not {batch_rows}")
