@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsync.jobs.change_log import write_change_log
+from dealsync.jobs.delivery import Courier, Pacing
 from dealsync.jobs.grid_sync import GridTargets, sync_grids
 from dealsync.jobs.incremental_sync import sync_increment
 from dealsync.jobs.normalize import OutputNames, normalize_files
@@ -21,16 +22,21 @@ from dealsync.jobs.range_sync import sync_range
 from dealsync.jobs.record_sync import StoredState, sync_records, table_extractors
 from dealsync.jobs.sheet_edits import merge_edits
 from dealsync.jobs.sheet_sync import SyncOptions
-from dealsync.jobs.staging_load import StagingTable, load_history
+from dealsync.jobs.staging_load import load_history
 from dealsync.plans.audit_log import ERROR
-from dealsync.plans.grids import load_sheets
+from dealsync.plans.completeness import missed_deals
 from dealsync.schema import SchemaError
 from dealsync.session import build_session
+from dealsync.sinks.endpoint import Endpoint
+from dealsync.sinks.outbox import Outbox
+from dealsync.sinks.stored import StoredSink
 from dealsync.sources import branches
 from dealsync.sources.delimited import read_folder
 from dealsync.sources.tables import read_as_stored, read_table
 from dealsync.storage.audit_store import Audits
+from dealsync.storage.exports import write_csv
 from dealsync.storage.recorder import RunReport
+from dealsync.storage.staging import CatalogStaging, DatabaseStaging, FolderStaging, Staging
 from dealsync.storage.target import HighWaterMark, SheetTarget
 
 
@@ -51,20 +57,41 @@ class Commands:
             write_batches(done.plan, args.batches, args.batch_size)
         return done.report
 
+    def deliver(self) -> RunReport:
+        """Sync a date range in acknowledged batches, after those that an earlier run left open."""
+        courier = self._courier()
+        if self.args.abandon:
+            with courier.target.exclusively():
+                courier.outbox.abandon()
+        options = SyncOptions(self.args.start_date, self.args.end_date)
+        return courier.sync_range(self._catalog(), self._views(), options).report
+
+    def resume_delivery(self) -> RunReport:
+        """Send the batches that a failed delivery left open, without reading any branch."""
+        return self._courier().resume()
+
+    def missed_deals(self) -> None:
+        """Write the deals with rows that a sync of the date range would pass over."""
+        dates = branches.DateRange.until_today(self.args.start_date, self.args.end_date)
+        history = branches.extract(self._views(), self._catalog())
+        write_csv(missed_deals(history, self._target().read(), dates), self.args.output)
+
     def sync_grids(self) -> None:
         """Upsert the branches' deals into the sheets that are kept as raw grids."""
-        sheets = load_sheets(read_table(self.spark, self.args.data, "grid_sheets"))
+        sheets = read_table(self.spark, self.args.data, "grid_sheets")
         targets = GridTargets(self.spark, f"{self.args.state}/grids", self._if_given("grid_rows"))
         rows = branches.extract(self._views(), self._catalog())
         if refused := sync_grids(sheets, rows, targets, self._audits().production):
-            raise SchemaError(f"all sheets were synced but {refused}, whose headers are wrong")
+            raise SchemaError(f"{refused} sheets have wrong headers; the audit names them")
 
     def sync_staging(self) -> RunReport:
         """Upsert the staging rows above the high-water mark into the sheet; audited as TEST."""
         mark = HighWaterMark(self.spark, f"{self.args.state}/mark")
         options = SyncOptions(reset_mark=self.args.reset_mark, dry_run=self.args.dry_run)
         audit = self._audits().test
-        return sync_increment(self._staging(), self._target(), mark, audit, options).report
+        given = self._given_staging()
+        staging = self._staging_table() if given is None else given
+        return sync_increment(staging, self._target(), mark, audit, options).report
 
     def sync_records(self) -> RunReport:
         """Merge generic records into their state; always dry outside the environment PROD."""
@@ -86,9 +113,18 @@ class Commands:
         files = read_folder(self.spark, args.input)
         load_history(files, self._staging_table(), args.output, args.reset, detect_utf8=True)
 
+    def check_staging(self) -> None:
+        """Print the staging table's columns and its number of rows; fail if it is missing."""
+        print(self._staging_table().describe())
+
+    def reset_staging(self) -> None:
+        """Empty the staging table, or create it. The mark and the sheet stay as they are."""
+        self._staging_table().reset()
+
     def change_log(self) -> None:
         """Write what each staging row should do to the sheet."""
-        write_change_log(self._staging(), self.args.output)
+        given = self._given_staging()
+        write_change_log(self._staging_table().read() if given is None else given, self.args.output)
 
     def export(self) -> None:
         """Write the sheet as CSV under its visible header."""
@@ -115,12 +151,25 @@ class Commands:
             return branches.folder_views(self.spark, self.args.view_folder)
         return branches.landed_views(read_table(self.spark, self.args.data, "branch_operations"))
 
-    def _staging(self) -> DataFrame:
-        given = self._if_given("staging_operations")
-        return self._staging_table().read() if given is None else given
-
-    def _staging_table(self) -> StagingTable:
-        return StagingTable(self.spark, f"{self.args.state}/staging")
+    def _courier(self) -> Courier:
+        args, target = self.args, self._target()
+        headers = json.loads(args.headers.read_text()) if args.headers else {}
+        sink = StoredSink(target, Endpoint(args.url, headers).send if args.url else None)
+        outbox = Outbox(self.spark, f"{args.state}/outbox")
+        pacing = Pacing(args.batch_size, args.pause)
+        return Courier(target, sink, outbox, self._audits().production, pacing)
+
+    def _given_staging(self) -> DataFrame | None:
+        is_named = self.args.staging_table or self.args.staging_jdbc
+        return None if is_named else self._if_given("staging_operations")
+
+    def _staging_table(self) -> Staging:
+        args, path = self.args, f"{self.args.state}/staging"
+        if args.staging_jdbc:
+            return DatabaseStaging(self.spark, path, json.loads(args.staging_jdbc.read_text()))
+        if args.staging_table:
+            return CatalogStaging(self.spark, f"{path}-{args.staging_table}", args.staging_table)
+        return FolderStaging(self.spark, path)
 
     def _target(self) -> SheetTarget:
         return SheetTarget(self.spark, f"{self.args.state}/target", self._if_given("target_sheet"))
@@ -148,12 +197,24 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     sync = command(Commands.sync, "--data", "--state")
-    sync.add_argument("--start-date", metavar="YYYYMMDD", help="default: today")
-    sync.add_argument("--end-date", metavar="YYYYMMDD", help="default: today")
     sync.add_argument("--batches", metavar="FOLDER", help="also write the changes as batches")
-    sync.add_argument("--batch-size", type=_positive, default=BATCH_ROWS)
 
-    for sub in (sync, command(Commands.sync_grids, "--data", "--state")):
+    deliver = command(Commands.deliver, "--data", "--state")
+    deliver.add_argument("--abandon", action="store_true", help="give up the open batches first")
+    resume = command(Commands.resume_delivery, "--state")
+    resume.set_defaults(batch_size=BATCH_ROWS)
+    missed = command(Commands.missed_deals, "--data", "--state", "--output")
+
+    for sub in (sync, deliver, missed):
+        sub.add_argument("--start-date", metavar="YYYYMMDD", help="default: today")
+        sub.add_argument("--end-date", metavar="YYYYMMDD", help="default: today")
+    for sub in (sync, deliver):
+        sub.add_argument("--batch-size", type=_positive, default=BATCH_ROWS)
+    for sub in (deliver, resume):
+        sub.add_argument("--url", help="post each batch there before it is stored")
+        sub.add_argument("--headers", type=Path, help="JSON of the HTTP headers to send")
+        sub.add_argument("--pause", type=float, default=Pacing.pause_seconds, metavar="SECONDS")
+    for sub in (sync, deliver, missed, command(Commands.sync_grids, "--data", "--state")):
         views = sub.add_mutually_exclusive_group()
         views.add_argument("--jdbc-hosts", type=Path, help="JSON of JDBC options per host group")
         views.add_argument("--view-folder", help="read the views from <folder>/<database>/<view>")
@@ -176,9 +237,14 @@ def build_parser() -> argparse.ArgumentParser:
     edits = command(Commands.import_sheet, "--input", "--state")
     command(Commands.compact_audit, "--state")
 
+    upkeep = [command(job, "--state") for job in (Commands.check_staging, Commands.reset_staging)]
+    for sub in (staged, history, change_log, *upkeep):
+        place = sub.add_mutually_exclusive_group()
+        place.add_argument("--staging-table", metavar="NAME", help="a table of Spark's catalog")
+        place.add_argument("--staging-jdbc", type=Path, help="JSON of JDBC options, with dbtable")
     for sub in (sync, staged, records):
         sub.add_argument("--dry-run", action="store_true", help="store nothing but the audit")
-    for sub in (staged, change_log, export, edits):
+    for sub in (staged, change_log, export, edits, resume):
         sub.add_argument("--data", metavar="FOLDER")
     return parser
 

@@ -5,6 +5,8 @@ import pytest
 from dealsync.cli import main
 from dealsync.jobs.publish import read_export
 from dealsync.storage.audit_store import Audits
+from dealsync.storage.exports import read_csv
+from dealsync.storage.staging import MissingTable
 from tests.support import json_lines, write_tables
 
 
@@ -45,6 +47,34 @@ def test_the_exit_status_tells_whether_the_sync_failed(spark, tmp_path):
     assert (audits.production.runs().count(), audits.test.runs().count()) == (2, 2)
 
 
+def test_a_delivery_and_the_deals_that_it_missed(spark, tmp_path):
+    source = {"source_db": "db", "sucursal_origen": "SUR", "host_group": 1, "view_name": "v"}
+    rows = [
+        {"arrival_no": no, "source_db": "db", "prereserva": str(no), "fechaprereserva": day}
+        for no, day in enumerate(["20260110", "10/01/2026"])
+    ]
+    write_tables(tmp_path, {"branch_sources": [source], "branch_operations": rows})
+    for line in (
+        "deliver --data @ --state @/state --start-date 20260101 --pause 0 --abandon",
+        "resume-delivery --state @/state",
+        "missed-deals --data @ --state @/state --start-date 20260101 --output @/missed",
+        "export --state @/state --output @/sheet",
+    ):
+        assert main(line.replace("@", str(tmp_path)).split()) == 0
+    assert [row.prereserva for row in read_export(spark, f"{tmp_path}/sheet").collect()] == ["0"]
+    (missed,) = read_csv(spark, f"{tmp_path}/missed").collect()
+    assert (missed.prereserva, missed.target_state) == ("1", "MISSING")
+
+
+def test_a_staging_table_is_kept_by_its_name(spark, tmp_path, capsys):
+    table = ["--state", str(tmp_path), "--staging-table", "staged_by_command"]
+    with pytest.raises(MissingTable):
+        main(["check-staging", *table])
+    for command in ("reset-staging", "check-staging", "sync-staging"):
+        assert main([command, *table]) == 0
+    assert "staged_by_command exists, with 0 rows" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "line",
     [
