@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealsync.functions.expressions import constant
 from dealsync.llm.decontamination import ContainmentSearch
 from dealsync.llm.frames import settle
 from dealsync.llm.html_extraction import extract_main_text
 from dealsync.llm.language_id import identify_languages, train_language_model
+from dealsync.llm.lexical_search import LexicalSearch
 from dealsync.llm.mixing import Mixer, cycled_weights
 from dealsync.llm.near_dedup import NearDedup
 from dealsync.llm.secret_scan import CREDENTIAL, SHAPE_KINDS, find_secrets, frequent_words
@@ -15,7 +17,10 @@ from dealsync.llm.signatures import Signatures
 from dealsync.llm.substring_dedup import SubstringDedup
 from dealsync.llm.suffix_dedup import SuffixDedup
 from dealsync.llm.url_filter import ALLOW, BLOCK, Rule, host_has_word, judge_urls, train_url_model
+from dealsync.llm.warc import WarcArchive
+from dealsync.llm.whitening import fit_whitening, measure
 from dealsync.operators.spreading import across_cores
+from dealsync.session import new_work_folder
 from dealsync.sources.tables import read_as_stored
 
 URL_RULES = (
@@ -36,6 +41,9 @@ ABUSE_WORDS = (
 TRAINING_MIX = Mixer(volume=1.5, max_copies=2)
 SOURCE_WEIGHTS = (3, 1, 2)
 
+# The fixed-point form of an embedding: whole steps of 1/64, counted from a million.
+STEPS_PER_UNIT, ZERO_POINT = 64, 1_000_000
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``."""
@@ -137,3 +145,57 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its article as plain text."""
     pages = extract_main_text(read_pages(spark, data_dir).select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archive back, and return what it holds of each."""
+    archive = WarcArchive(spark, new_work_folder(spark, "warc"))
+    archive.write(read_pages(spark, data_dir))
+    return archive.contents()
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item, the 20 documents that score highest for its terms."""
+    items = read_as_stored(spark, data_dir, "benchmark")
+    return LexicalSearch(top=20).rank(read_documents(spark, data_dir), items)
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, in fixed-point form, its whitened value on each of 32 components.
+
+    ``deviation`` is its squared distance from the mean, times n squared: exact, or null beyond 64
+    bits. ``identity_error`` is measured on all whitened values. An embedding is left out if it is
+    null, or has an entry that is null, not finite or too large to be counted in exact steps.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        steps = STEPS_PER_UNIT * entry.cast("double")
+        return F.when(F.abs(steps) < 2**52, F.floor(steps) + ZERO_POINT)
+
+    embeddings = read_as_stored(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("x"))
+    model = fit_whitening(vectors, 32, column="x")
+    rows = settle(model.apply(vectors, column="x")).where("whitened IS NOT NULL")
+    explained = constant(model.explained.tolist(), "array<double>")
+    return (
+        rows.withColumn("deviation", _scaled_deviation(rows, model.moments.n))
+        .select("vec_id", "deviation", F.posexplode("whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            F.lit(model.moments.n).cast("long").alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(explained, "pos").alias("explained"),
+            F.lit(measure(rows, column="whitened").identity_error()).alias("identity_error"),
+        )
+    )
+
+
+def _scaled_deviation(rows: DataFrame, n: int) -> Column:
+    """The sum of (n * x - S) squared, where S is the sum of the ``n`` integer vectors ``x``."""
+    sums = rows.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    totals = constant([total for _, total in sorted(sums)], "array<bigint>")
+    gaps = F.zip_with("x", totals, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(n)), s))
+    zero = F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))

@@ -70,3 +70,29 @@ NEAR_DEDUP = f"""
         UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
     SELECT doc_id, size AS n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
     FROM sets JOIN reach USING (doc_id) GROUP BY doc_id, size"""
+
+_TERMS = rf"""unnest(regexp_extract_all(
+    translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+LEXICAL_SEARCH = f"""
+    WITH postings AS (
+        SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents)
+        GROUP BY ALL),
+    norms AS (
+        SELECT doc_id, 75 + 25 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+        FROM postings GROUP BY doc_id),
+    weights AS (
+        SELECT term,
+               floor(1000 * ln((2 * (SELECT count(*) FROM norms) + 2) / (2 * count(*) + 1))) AS w
+        FROM postings GROUP BY term),
+    scores AS (
+        SELECT item_id, doc_id,
+               sum(w::BIGINT * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+        FROM (SELECT item_id, {_TERMS} AS term FROM (SELECT DISTINCT item_id, text FROM benchmark))
+        JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+        GROUP BY item_id, doc_id HAVING score > 0)
+    SELECT item_id,
+           row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+           doc_id, score
+    FROM scores QUALIFY rank <= 20"""
