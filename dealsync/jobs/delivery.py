@@ -28,7 +28,7 @@ class DeliveryFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Pacing:
-    """``pause_seconds`` pass between two batches and before a first retry; each retry doubles it."""
+    """``pause_seconds`` pass between batches and before a first retry; each retry doubles them."""
 
     batch_rows: int = BATCH_ROWS
     pause_seconds: float = 1.0

@@ -188,7 +188,7 @@ def _message(kind: str, body: Column, amount: str = "NULL") -> Column:
 
 
 def _messages(sheets: DataFrame, *messages: Column) -> DataFrame:
-    """For each sheet's run, a call that names the sheet and one for each message that isn't null."""
+    """For each sheet's run, a call that names the sheet and one per message that isn't null."""
     title = F.format_string("Sheet %d, %s to %s", "sheet_id", "start_date", "end_date")
     calls = F.posexplode(F.array_compact(F.array(_message("info", title), *messages)))
     return sheets.select("run_id", calls).selectExpr("run_id", "bigint(pos) AS call_id", "col.*")

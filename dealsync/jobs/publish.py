@@ -65,7 +65,7 @@ def write_batches(plan: SyncPlan, path: str, batch_rows: int = BATCH_ROWS) -> Da
 
 
 def batch_items(plan: SyncPlan, batch_rows: int) -> DataFrame:
-    """A plan's rows with their places: ``delivery_no`` counts all batches, ``batch_no`` an action's."""
+    """A plan's rows in batches: ``delivery_no`` counts all, ``batch_no`` those of one action."""
     check_batch_rows(batch_rows)
     update_batches, insert_batches = (-(-plan.count(a) // batch_rows) for a in (UPDATE, INSERT))
 

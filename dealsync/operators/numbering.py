@@ -63,8 +63,10 @@ def count_before(
     rows: DataFrame, order: Sequence[ColumnOrName], counted: Column, name: str
 ) -> DataFrame:
     """Add to every row how many ``counted`` rows precede it. The input is read twice."""
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = rows.repartitionByRange(*order)
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
     count = _in_earlier_ranges(ranged, F.col("_range"), counted) + F.count_if(counted).over(earlier)
     return ranged.withColumn(name, count).drop("_range")
 

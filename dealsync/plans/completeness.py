@@ -18,7 +18,7 @@ from dealsync.sources.branches import DateRange
 
 
 def missed_reason(dates: DateRange) -> Column:
-    """Why a row that may belong to ``dates`` isn't extracted; null if it is, or is of other days."""
+    """Why a row that may belong to ``dates`` isn't extracted; null for all other rows."""
 
     def by_day(day: Column) -> Column:
         return (

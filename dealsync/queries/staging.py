@@ -35,7 +35,9 @@ def staging_table_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: number_rows(operations, [mark_column(operations)], "seq"),
     )
 
-    def load_and_sync(rows: DataFrame | None, reset: bool = False, reset_mark: bool = False) -> dict:
+    def load_and_sync(
+        rows: DataFrame | None, reset: bool = False, reset_mark: bool = False
+    ) -> dict[str, int]:
         if rows is not None:
             staging.insert(rows, reset)
         done = sync_increment(staging, target, mark, audit, SyncOptions(reset_mark=reset_mark))

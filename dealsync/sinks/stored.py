@@ -71,7 +71,8 @@ class StoredSink:
         return self.target.read().join(traces, "sheet_row", "left").fillna(0, ["n_writes"])
 
     def _answer(self, batch: Batch, size: SheetSize) -> int:
-        if batch.action == INSERT and not batch.rows.where(f"sheet_row <= {size.last_row}").isEmpty():
+        taken = batch.rows.where(F.col("sheet_row") <= size.last_row)
+        if batch.action == INSERT and not taken.isEmpty():
             return HTTPStatus.CONFLICT
         return self._forward(batch) if self._forward else HTTPStatus.OK
 

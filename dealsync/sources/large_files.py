@@ -39,7 +39,7 @@ def read_large_file(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYT
 
 
 class LargeFiles:
-    """Files with different names, read once into blocks. No task holds more than a block or a record.
+    """Files with different names, read once into blocks; a value is at most a block or a record.
 
     ``formats`` has the ``encoding`` that the ``rule`` finds for each whole file, and its
     ``separator``.
@@ -90,8 +90,10 @@ def _blocks(spark: SparkSession, paths: Iterable[str], block_bytes: int) -> Data
             for line_end, literal_paths in by_line_end.items()
         ),
     )
-    return lines.mapInArrow(partial(_glue, block_bytes), lines.schema).withColumns(
-        {"file_name": delimited.name_in_uri("file_name"), "block_id": F.monotonically_increasing_id()}
+    return (
+        lines.mapInArrow(partial(_glue, block_bytes), lines.schema)
+        .withColumn("file_name", delimited.name_in_uri("file_name"))
+        .withColumn("block_id", F.monotonically_increasing_id())
     )
 
 
@@ -162,7 +164,7 @@ def _decoded(blocks: DataFrame) -> DataFrame:
 
 
 def _beginnings(blocks: DataFrame) -> DataFrame:
-    """Per block: whether it starts and ends inside quotes, its first row, and its end in the file."""
+    """Per block: whether it starts and ends inside quotes, its rows, and its end in the file."""
 
     def reading(starts_quoted: bool) -> Column:
         def summary(pieces: Column) -> Column:
@@ -180,11 +182,12 @@ def _beginnings(blocks: DataFrame) -> DataFrame:
     flips = F.expr("outside.ends_quoted AND NOT inside.ends_quoted")
     settles = F.expr("outside.ends_quoted = inside.ends_quoted")
     settled = F.last(F.when(settles, F.expr("int(inside.ends_quoted) + n_flips")), ignorenulls=True)
+    parity = (F.zeroifnull(settled.over(before)) + F.col("n_flips")) % 2
     n_earlier_rows = F.zeroifnull(F.sum("read.n_started").over(before))
     return (
         blocks.withColumns({"outside": reading(False), "inside": reading(True)})
         .withColumn("n_flips", F.count_if(flips).over(before))
-        .withColumn("starts_quoted", (F.zeroifnull(settled.over(before)) + F.col("n_flips")) % 2 > 0)
+        .withColumn("starts_quoted", parity == 1)
         .withColumn("read", F.expr("IF(starts_quoted, inside, outside)"))
         .select(
             "block_id",

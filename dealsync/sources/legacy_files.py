@@ -60,7 +60,8 @@ class Histories:
         """Every record after a header. ``skipped`` says why it is unusable, or is null."""
         # The header is resolved while the file is still one row, so its lines need no join.
         header = delimited.split_cells(F.get("records", 0), F.col("separator"))
-        grid = delimited.as_grid(_with_layout(delimited.with_records(self._small, self._rule), header))
+        files = delimited.with_records(self._small, self._rule)
+        grid = delimited.as_grid(_with_layout(files, header))
         if self._large:
             layouts = _with_layout(self._large.headers(), F.col("cells"))
             layouts = layouts.select("file_name", "positions", "width")

@@ -82,7 +82,7 @@ class Staging(ABC):
         self.insert(typed(rows), reset)
 
     def insert(self, rows: DataFrame, reset: bool = False) -> None:
-        """Add typed rows, numbered from 1 by ``seq``, after the greatest id or in place of all rows.
+        """Add typed rows, numbered from 1 by ``seq``, after the greatest id or in place of all.
 
         A missing table is created.
         """
@@ -144,7 +144,7 @@ class CatalogStaging(Staging):
         return self.spark.catalog.tableExists(self.name)
 
     def unregister(self) -> None:
-        """Take the name out of the catalog, if it stands for the rows under ``path``, which stay."""
+        """Take the name out of the catalog, if it stands for rows under ``path``. They stay."""
         if self._current_folder():
             self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self.name])
 

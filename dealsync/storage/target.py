@@ -37,7 +37,7 @@ class SheetTarget:
         return self.store.read(self.table).drop("deal")
 
     def rows_for(self, deals: DataFrame) -> DataFrame:
-        """At least the rows with the full key of one of ``deals``; of a large sheet, little else."""
+        """At least the rows with the full key of one of ``deals``; of a large sheet, few more."""
         if not self.store.is_indexed(self.table):
             return self.read()
         return self.store.look_up(self.table, _deal_ids(deals)).drop("deal")
@@ -58,7 +58,7 @@ class SheetTarget:
     ) -> None:
         """Put ``n_rows`` whole rows at their positions, after which the sheet has that ``size``.
 
-        A position keeps its deal. The ``reports`` go into the same commit, which has that ``label``.
+        A position keeps its deal. The ``reports`` go into the same commit, under that ``label``.
         """
         writes = list(reports)
         if n_rows or not self.store.holds(self.table):

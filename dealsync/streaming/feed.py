@@ -58,7 +58,7 @@ def log_changes(feed: DataFrame, store: TableStore, every: str | None = None) ->
 
 
 def last_versions(store: TableStore) -> DataFrame:
-    """The ``id`` and the cleaned texts of the version of each deal that ``log_changes`` remembers."""
+    """The ``id`` and the cleaned texts of each version that ``log_changes`` remembers."""
     versions = read_remembered(store.spark, progress_folder(store), _VERSION)
     texts = (legacy_clean(F.get("cells", i)).alias(name) for i, name in enumerate(LEGACY_COLUMNS))
     return versions.select("id", *texts)

@@ -47,7 +47,7 @@ def with_remembered(feed: DataFrame, key: str, recency: str) -> DataFrame:
 
 
 def read_remembered(spark: SparkSession, progress: str, schema: StructType | str) -> DataFrame:
-    """The rows that a query remembers after its last finished batch, from its ``progress`` folder."""
+    """What the query with that ``progress`` folder remembers after its last finished batch."""
     entries = spark.read.format("statestore").load(progress)
     return _unpacked(entries.select("value.groupState.row"), schema)
 

@@ -25,7 +25,8 @@ def test_each_reason_and_each_state_of_the_sheet(spark):
     ]
     numbered = [{"arrival_no": no, **row} for no, row in enumerate(versions)]
     history = frame(spark, numbered, f"arrival_no bigint, {ddl(SYNC_COLUMNS)}")
-    rows = [deal("1", "", sheet_row=2), deal("2", "", sheet_row=3), deal("2", "20260131", sheet_row=4)]
+    shown = [("1", ""), ("2", ""), ("2", "20260131")]
+    rows = [deal(*cells, sheet_row=position) for position, cells in enumerate(shown, 2)]
     assert_same_rows(
         missed_deals(history, frame(spark, rows, SHEET_SCHEMA), DateRange("20260101", "20260131")),
         [

@@ -17,7 +17,7 @@ def test_rows_meet_the_intervals_that_hold_them(spark, request, capsys, is_large
     if is_large:
         request.getfixturevalue("as_if_large")
     draw = random.Random(1)
-    days = [None, "", "ñ", "￿", "🏠", *map(str, range(400))]
+    days = [None, "", "ñ", "\uffff", "🏠", *map(str, range(400))]
     rows = [(no, draw.choice([draw.choice(days), "150"])) for no in range(600)]
     intervals = [(no, draw.choice(days), draw.choice(days)) for no in range(60)]
     intervals += [(no, "150", "150") for no in range(60, 70)] + [(70, "", "🏠")]

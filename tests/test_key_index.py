@@ -95,7 +95,8 @@ def test_too_many_keys_are_not_broadcast(spark, store):
 
 def test_a_value_that_fills_many_files_is_found_in_all(spark, store):
     log = Table("log", "name string, no bigint", sorted_by="name")
-    rows = [(["ñandú", "a", "🏠", "￿", None, ""][no % 6] if no % 3 else "a", no) for no in range(300)]
+    names = ["ñandú", "a", "🏠", "\uffff", None, "", "a"]
+    rows = [(names[no % 7], no) for no in range(300)]
     store.commit(store.append(log, frame(spark, rows, log.schema)))
     found = store.look_up(log, frame(spark, [("a",), ("🏠",), ("",)], "name string"))
     assert_same_rows(found, [row for row in rows if row[0] in ("a", "🏠", "")])
@@ -103,7 +104,8 @@ def test_a_value_that_fills_many_files_is_found_in_all(spark, store):
 
 def test_an_increment_reads_only_the_files_of_its_deals(spark, tmp_path):
     target = SheetTarget(spark, f"{tmp_path}/target")
-    stores = target, HighWaterMark(spark, f"{tmp_path}/mark"), AuditStore(spark, f"{tmp_path}/audit")
+    mark, audit = HighWaterMark(spark, f"{tmp_path}/mark"), AuditStore(spark, f"{tmp_path}/audit")
+    stores = target, mark, audit
     schema = "id bigint, prereserva bigint, color string"
     sync_increment(frame(spark, [(no, no, "rojo") for no in range(1, 1_001)], schema), *stores)
 

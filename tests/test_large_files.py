@@ -1,4 +1,4 @@
-"""Files that many tasks read, against one pass over their bytes and against the whole-file reader."""
+"""Files that many tasks read, against one pass over their bytes and the whole-file reader."""
 
 import random
 import re
@@ -63,7 +63,7 @@ def test_any_bytes_are_read_as_one_pass_reads_them(spark, tmp_path, request, blo
     if block_bytes == 1:
         request.getfixturevalue("as_if_large")
     draw = random.Random(block_bytes)
-    marks = [b'"', b'"', b'""', b",", b",", b";", b"\n", b"\r\n", b"\r", b"ab", b"\\", "ñ🏠".encode()]
+    marks = [text.encode() for text in [*'"",,;\n\r\\', '""', "\r\n", "ab", "ñ🏠"]]
     drawn = [b"".join(draw.choices([*marks, *[b"\x80"] * (no % 2)], k=150)) for no in range(20)]
     files = {f"{no} [a]{{b,c}}*?+%20ñ.csv": content for no, content in enumerate(CORNERS + drawn)}
     for name, content in files.items():
@@ -76,7 +76,8 @@ def test_any_bytes_are_read_as_one_pass_reads_them(spark, tmp_path, request, blo
 
 
 def test_many_tasks_share_one_file_with_quoted_line_breaks(spark, tmp_path):
-    content = MARK + b"".join(b'%d,"Calle ""Sol""\r\n%d,piso",x\r\n' % (n, n) for n in range(20_000))
+    record = b'%d,"Calle ""Sol""\r\n%d,piso",x\r\n'
+    content = MARK + b"".join(record % (no, no) for no in range(20_000))
     (tmp_path / "all.csv").write_bytes(content)
     with byte_ranges_of(spark, 50_000):
         grid = read_large_file(spark, f"{tmp_path}/all.csv", block_bytes=10_000)
@@ -113,7 +114,8 @@ def read_both_ways(spark, odd_dir, tmp_path):
 def test_large_exports_are_normalised_like_small_ones(read_both_ways, tmp_path):
     whole, mixed = read_both_ways("raw")
     assert_same_rows(export_grid(only_exports(mixed)), export_grid(only_exports(whole)))
-    actual, expected = normalize_files(mixed, f"{tmp_path}/a"), normalize_files(whole, f"{tmp_path}/b")
+    actual = normalize_files(mixed, f"{tmp_path}/a")
+    expected = normalize_files(whole, f"{tmp_path}/b")
     assert_same_rows(actual.history, expected.history)
     assert_same_rows(actual.reports, expected.reports)
 

@@ -72,7 +72,8 @@ def test_a_late_row_displaces_no_newer_one(store, land):
 
     batches = [(5, 1, ' "a"\n🏠'), (6, None, None)], [(2, 1, "late")], [(9, 1, ""), (8, None, "")]
     for versions in batches:
-        rows = with_remembered(land(versions).select("id", "prereserva", "color"), "prereserva", "id")
+        stream = land(versions).select("id", "prereserva", "color")
+        rows = with_remembered(stream, "prereserva", "id")
         start_batches(rows, store, note_remembered).awaitTermination()
     expected = [(5, 1, ' "a"\n🏠', False)] * 2 + [(6, None, None, False)]
     assert_same_rows(store.read(seen), expected)
