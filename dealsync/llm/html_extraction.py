@@ -2,38 +2,46 @@
 
 Running text has many characters per tag, and what surrounds it has few. Each line's ratio is
 smoothed with its neighbours', and the ratios are split into a low and a high cluster (Weninger, Hsu
-and Han, "CETR: Content Extraction via Tag Ratios", 2010). The high lines select the regions of the
-page that are content. A region is kept whole, so an article doesn't lose its short lines.
+and Han, "CETR: Content Extraction via Tag Ratios", 2010). The lines of one box are a region, and
+every region that reaches the high cluster is content. It is kept whole, with its short lines.
 
-Text that the markup itself calls a menu, an advert or a comment counts as no text, since a long
-comment has the ratio of an article.
+Ratios can't tell an article from a long comment. So what the markup calls a frame counts as no
+text, and content counts only inside the element that the title shares with the largest region.
 """
 
 import re
-from collections import Counter
-from itertools import takewhile
+from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealsync.llm.html_frames import framed_lines, menu_lines
 from dealsync.llm.html_lines import HEADINGS, Element, Line, parse_lines
 
-# A line is a link, not a sentence with links, if they hold this share of its characters.
-_LINK_SHARE = 0.6
+# A line needs a box and a block. A region with more tags than that per line is cluttered.
+_PLAIN_TAGS = 2
 
-# So many links in a row are a menu.
-_MENU_LINKS = 3
+# What a legal or a cookie notice says.
+_NOTICE = re.compile(r"(?i)^(?:©|copyright\W+[0-9])|all rights reserved|\buses? cookies")
 
-# A box with a sign of being the article wins against one with up to this many times its text.
-_SIGN_WEIGHT = 3
 
-# The heading of readers' comments, with or without their number.
-_DISCUSSION = re.compile(
-    r"(?i)[0-9 ]*(?:(?:reader )?comments?|replies|responses|comentarios|commentaires|kommentare)"
-    r"[0-9 ():]*"
-)
+@dataclass(frozen=True)
+class Region:
+    """The numbers of the ``lines`` that stand in one ``box``, and their characters outside links.
+
+    A ``dense`` region is content. A ``solid`` one has a line like the typical ones of the page's
+    running text.
+    """
+
+    box: Element
+    lines: list[int]
+    n_chars: int
+    cluttered: bool
+    dense: bool
+    solid: bool
 
 
 def extract_main_text(
@@ -43,8 +51,9 @@ def extract_main_text(
 
     References are decoded and white space within a block becomes one space. ``sigma`` is the width
     of the smoothing, in lines. Every page is parsed whole and by itself, however long or malformed,
-    so repeated rows get equal texts and no other column matters. A null page, or one without an
-    article, gives the empty text. An empty table stays empty; a column of that name is replaced.
+    so repeated rows get equal texts and no other column matters. Of equally large regions the first
+    leads. A null page, or one without an article, gives the empty text. An empty table stays empty;
+    a column of that name is replaced.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
@@ -59,22 +68,55 @@ def extract_main_text(
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
     lines, blocks = parse_lines(html)
-    framed = _framed(lines, blocks)
-    chars = np.where(framed, 0, [len(line.text) - line.link_chars for line in lines])
-    if not chars.any():
+    regions = judged_regions(lines, framed_lines(lines, blocks) | menu_lines(lines), sigma)
+    if not any(region.dense for region in regions):
         return ""
+    headings = sorted(at for region in regions for at in region.lines if _is_heading(lines[at]))
+    title, extent = _title_and_extent(lines, regions, headings)
+    inside = [region for region in regions if extent.first <= region.lines[0] < extent.end]
+    kept = {at for region in inside if region.dense for at in region.lines}
+
+    # The plain lines amid content, such as the cells of a table, belong to it, as headings do.
+    first, last = min(kept), max(kept)
+    plain = (at for region in inside if not region.cluttered for at in region.lines)
+    kept.update(at for at in plain if first < at < last)
+    for at in reversed(headings):
+        if at == title or (at + 1 in kept and at + 1 != title):
+            kept.add(at)
+    return "\n\n".join(lines[at].text for at in sorted(kept))
+
+
+def judged_regions(lines: list[Line], excluded: np.ndarray, sigma: float) -> list[Region]:
+    """The regions of the lines that aren't ``excluded``, each judged by its ratios."""
+    chars = np.where(excluded, 0, [len(line.text) - line.link_chars for line in lines])
+    if not chars.any():
+        return []
+    tags = np.maximum([line.n_tags for line in lines], 1)
     # On a logarithmic scale one enormous paragraph can't form the high cluster alone.
-    ratios = np.log1p(chars / [max(line.n_tags, 1) for line in lines])
+    ratios = np.log1p(chars / tags)
     smoothed = gaussian_smoothing(ratios, sigma)
-    threshold = min(two_means_threshold(smoothed), smoothed[chars > 0].max())
-
-    core = _core(lines, np.where(smoothed >= threshold, chars, 0), framed)
-    first, end = _grown(core, lines, blocks, ratios >= threshold, framed)
-    kept = ~framed & ~_menus(lines)
-    kept[:first] = kept[end:] = False
-    if kept.any() and (title := _title(lines, first, int(kept.argmax()), framed)) is not None:
-        kept[title] = True
-    return "\n\n".join(line.text for line, keep in zip(lines, kept) if keep)
+    threshold = cluster_threshold(smoothed)
+    typical = min(2 * threshold, ratios.max())
+
+    def judged(box: Element, own: list[int]) -> Region:
+        # Headings speak only for a region that has nothing else.
+        text = [at for at in own if not _is_heading(lines[at])] or own
+        best = ratios[own].max()
+        cluttered = tags[text].mean() > _PLAIN_TAGS
+        dense = smoothed[text].max() >= threshold
+        if all(_NOTICE.search(lines[at].text) for at in own):
+            cluttered, dense = True, False
+        elif cluttered:
+            # Neighbours lift a short line, not a cluttered one, least of all outside a paragraph.
+            is_loose = all(lines[at].block is box for at in text)
+            dense &= best >= ((threshold + typical) / 2 if is_loose else threshold)
+        solid = best >= typical
+        return Region(box, own, chars[own].sum(), cluttered, dense or solid, solid)
+
+    by_box = defaultdict(list)
+    for at in np.flatnonzero(~excluded).tolist():
+        by_box[lines[at].block.box].append(at)
+    return [judged(box, own) for box, own in by_box.items()]
 
 
 def gaussian_smoothing(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -84,114 +126,39 @@ def gaussian_smoothing(values: np.ndarray, sigma: float) -> np.ndarray:
     return (np.convolve(values, kernel) / np.convolve(np.ones(len(values)), kernel))[reach:-reach]
 
 
-def two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the high cluster, for the split with the least squared error.
+def cluster_threshold(values: np.ndarray) -> float:
+    """Halfway between the centres of the two clusters that have the least squared error.
 
-    A zero is added to the low cluster, so that a page of nothing but text isn't split.
+    The low centre is fixed at zero, so that a page of nothing but text isn't split.
     """
-    ordered = np.sort(np.append(values, 0.0))
-    n_low = np.arange(1, len(ordered))
-    n_high = n_low[::-1]
-    low = np.cumsum(ordered)[:-1]
-    separation = n_low * n_high * ((ordered.sum() - low) / n_high - low / n_low) ** 2
-    return ordered[separation.argmax() + 1]
-
-
-def _inside(elements: list[Element], n_lines: int) -> np.ndarray:
-    depth = np.zeros(n_lines + 1, int)
-    for element in elements:
-        depth[element.first] += 1
-        depth[element.end] -= 1
-    return np.cumsum(depth)[:-1] > 0
-
-
-def _framed(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """Flags the lines that the markup itself sets apart from the article."""
-    chars = np.cumsum([0, *(len(line.text) for line in lines)])
-    cores = [block for block in blocks if block.tag in ("h1", "main") and block.end > block.first]
-    wrappers = set()
-    for element in cores:
-        while (element := element.parent) and element not in wrappers:
-            wrappers.add(element)
-
-    def wraps_page(block: Element) -> bool:
-        # Such as a form around everything, or a layout named "sidebar-left".
-        return block in wrappers and 2 * (chars[block.end] - chars[block.first]) > chars[-1]
-
-    def is_discussion(block: Element) -> bool:
-        if block.end - block.first < 2 or block.end - block.first == len(lines):
-            return False
-        opening = lines[block.first]
-        return opening.block.tag in HEADINGS - {"h1"} and bool(_DISCUSSION.fullmatch(opening.text))
-
-    frames = [b for b in blocks if b.frame or is_discussion(b) or (b.suspect and not wraps_page(b))]
-    return _inside(frames, len(lines))
-
-
-def _core(lines: list[Line], dense_chars: np.ndarray, framed: np.ndarray) -> Element:
-    """The box with the most dense text. A title, or being marked as an article, speaks for one."""
-    weights: Counter[Element] = Counter()
-    titled = set()
-    for line, n_chars, is_framed in zip(lines, dense_chars.tolist(), framed):
-        if not is_framed:
-            weights[box := line.block.article or line.block.box] += n_chars
-            titled.update([box] if line.block.tag == "h1" else [])
-
-    def merit(box: Element) -> int:
-        signs = (box.article is box) + (box in titled)
-        return weights[box] * _SIGN_WEIGHT**signs
-
-    core = max(weights, key=merit)
-    # A box is only a part of the text if the box around it has dense lines of its own.
-    while not core.article and core.parent and core not in titled and weights[core.parent.box]:
-        if core.parent.box.tag in ("", "html", "body"):
-            break
-        core = core.parent.box
-    return core
-
-
-def _grown(
-    core: Element, lines: list[Line], blocks: list[Element], dense: np.ndarray, framed: np.ndarray
-) -> tuple[int, int]:
-    """The lines of the core and of the boxes beside it that continue its text, such as sections."""
-    shell = core
-    while shell.parent and (shell.parent.first, shell.parent.end) == (core.first, core.end):
-        shell = shell.parent
-    own_tags = {line.block.tag for line in lines[core.first : core.end]}
-
-    def continues(box: Element) -> bool:
-        own = lines[box.first : box.end]
-        if (box.tag, box.classes) != (shell.tag, shell.classes) or any(map(_is_link, own)):
-            return False
-        if core.article:
-            return box.tag == "article"
-        return dense[box.first : box.end].all() or {line.block.tag for line in own} <= own_tags
-
-    beside = [b for b in blocks if b.parent is shell.parent and not framed[b.first : b.end].all()]
-    before = takewhile(continues, (box for box in reversed(beside) if box.end <= core.first))
-    after = takewhile(continues, (box for box in beside if box.first >= core.end))
-    return [core, *before][-1].first, [core, *after][-1].end
-
-
-def _is_link(line: Line) -> bool:
-    return line.link_chars >= _LINK_SHARE * len(line.text)
-
-
-def _menus(lines: list[Line]) -> np.ndarray:
-    """Flags the lists of links, and single links that aren't set as text."""
-    is_link = np.array([_is_link(line) for line in lines])
-    run = np.cumsum(~is_link)
-    n_links = np.bincount(run, is_link * [line.n_links for line in lines])
-    is_boxed = np.array([line.block.box is line.block for line in lines])
-    return is_link & (is_boxed | (n_links[run] >= _MENU_LINKS))
-
-
-def _title(lines: list[Line], first: int, first_kept: int, framed: np.ndarray) -> int | None:
-    """The article's heading, if it stands in the article's own header or just before its box."""
-    for at in range(first, first_kept):
-        if lines[at].block.tag == "h1" and lines[at].block.article:
-            return at
-    before = first_kept - 1
-    if before >= 0 and lines[before].block.tag in HEADINGS and not framed[before]:
-        return None if lines[first_kept].block.tag == "h1" else before
-    return None
+    sums, sizes = np.cumsum(np.sort(values)[::-1]), np.arange(1, len(values) + 1)
+    return (sums / sizes)[np.argmax(sums**2 / sizes)] / 2
+
+
+def _title_and_extent(
+    lines: list[Line], regions: list[Region], headings: list[int]
+) -> tuple[int | None, Element]:
+    """The line of the article's title, if it has one, and the element that holds the article."""
+    largest = max((region for region in regions if region.dense), key=lambda r: r.n_chars)
+    titles = [at for at in headings if lines[at].block.tag == "h1" and at <= largest.lines[-1]]
+    title = max(titles, default=None)
+    if title is not None:
+        boxes = [lines[title].block.box, largest.box]
+    else:
+        boxes = [largest.box, *(region.box for region in regions if region.solid)]
+    article = boxes[0].article
+    if article and article in (r.box.article for r in regions if r.dense and r.lines != [title]):
+        return title, article
+
+    extent, first, end = boxes[0], min(b.first for b in boxes), max(b.end for b in boxes)
+    while extent.first > first or extent.end < end:
+        extent = extent.parent
+    # One of a series of sections, or of boxes of one class, is only a part of the article.
+    kind = extent.parent, extent.tag, extent.classes
+    series = [r for r in regions if (r.box.parent, r.box.tag, r.box.classes) == kind]
+    is_part = extent.tag == "section" or (extent.classes and len(series) > 1)
+    return title, extent.parent if is_part else extent
+
+
+def _is_heading(line: Line) -> bool:
+    return line.block.tag in HEADINGS

@@ -30,6 +30,17 @@ _FRAME_WORDS = _ADVERT_WORDS | {
     "sidebar", "social", "subscribe", "widget",
 }
 
+# Words that say only where a frame is or what it is built of, as in ad-slot and social-links.
+_LAYOUT_WORDS = frozenset({
+    "area", "articles", "bar", "block", "body", "bottom", "box", "buttons", "container", "content",
+    "form", "icons", "inner", "item", "left", "links", "list", "main", "media", "panel", "posts",
+    "primary", "right", "secondary", "section", "signup", "site", "slot", "text", "thread", "top",
+    "unit", "wrap", "wrapper",
+})
+
+# Frames that some sites put around all of a page.
+_WRAPPER_WORDS = frozenset({"modal", "widget"})
+
 _BLOCKS = TEXT_BLOCKS | _FRAME_TAGS | {
     "article", "body", "center", "details", "div", "fieldset", "form", "hr", "html", "main",
     "section", "table", "tbody", "td", "tfoot", "th", "thead", "tr",
@@ -41,6 +52,9 @@ _UNREAD = frozenset({
     "style", "svg", "template", "textarea", "title", "video",
 })
 
+# Elements that only hold the items of a list or the cells of a table together.
+_SCAFFOLDING = frozenset({"dl", "ol", "table", "tbody", "tfoot", "thead", "tr", "ul"})
+
 # Elements that have no end tag.
 _VOID = frozenset({
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
@@ -75,7 +89,8 @@ _ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 class Element:
     """An element, which holds the lines from ``first`` up to ``end``.
 
-    A ``frame`` is known to be no part of the article. A ``suspect`` only has the name of one.
+    A ``frame`` is known to be no part of the article. A ``suspect`` only has the name of one, and
+    ``may_wrap`` if whole pages get that name too.
     """
 
     tag: str
@@ -85,6 +100,7 @@ class Element:
     end: int = 0
     frame: bool = False
     suspect: bool = False
+    may_wrap: bool = False
     unread: bool = False
     in_link: bool = False
     block: "Element | None" = None
@@ -111,6 +127,22 @@ def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     return parser.lines, parser.blocks
 
 
+def _frame_words(classes: str, element_id: str) -> set[str]:
+    """The words by which an element's names call it a frame.
+
+    A class does if it ends in such a word or has one of advertising. An id is often made from a
+    heading, as social-impact is, so it must consist of nothing but words for frames and layout.
+    """
+    found = set()
+    for name in _OWN_NAME.sub("", f"{classes} {element_id}").split():
+        parts = map(str.lower, _NAME_WORD.findall(name))
+        words = [word for word in parts if word not in _LAYOUT_WORDS]
+        telling = _FRAME_WORDS.intersection(words[-1:]) | _ADVERT_WORDS.intersection(words)
+        if _FRAME_WORDS.issuperset(words) or (telling and name != element_id):
+            found |= _FRAME_WORDS.intersection(words)
+    return found
+
+
 class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -135,7 +167,7 @@ class _LineParser(HTMLParser):
                 self._end_line()
             self._parts.append(" ")
             self._after_break = True
-        self._n_tags += 1
+        self._n_tags += tag not in _SCAFFOLDING and not self._current.unread
         if tag not in _VOID:
             self._enter(tag, dict(attrs))
 
@@ -165,22 +197,24 @@ class _LineParser(HTMLParser):
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent = self._current
         element = Element(tag, attrs.get("class") or "", parent, len(self.lines))
-        element.frame = tag in _FRAME_TAGS or attrs.get("role") in _FRAME_ROLES
-        element.suspect = tag == "form"
+        # A header inside the content heads that, and not the site.
+        is_own = tag == "header" and any(map(self._open.get, ("article", "main", "section")))
+        element.frame = (tag in _FRAME_TAGS and not is_own) or attrs.get("role") in _FRAME_ROLES
+        element.suspect = element.may_wrap = tag == "form"
         element.unread = parent.unread or tag in _UNREAD
-        element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
-        self._n_links += element.in_link and tag == "a"
+        is_link = tag == "a" and ("href" in attrs or not attrs.keys() & {"name", "id"})
+        element.in_link = parent.in_link or is_link
+        self._n_links += is_link
         if attrs and tag not in ("html", "body", "main"):
-            names = _OWN_NAME.sub("", f"{element.classes} {attrs.get('id') or ''}")
-            words = {word.lower() for word in _NAME_WORD.findall(names)}
+            words = _frame_words(element.classes, attrs.get("id") or "")
             is_hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
-            element.suspect |= bool(words & _FRAME_WORDS)
+            element.suspect |= bool(words)
+            element.may_wrap |= bool(words) and words <= _WRAPPER_WORDS
             element.unread |= bool(is_hidden or (tag not in _BLOCKS and words & _ADVERT_WORDS))
         is_block = tag in _BLOCKS and not parent.unread
-        is_article = tag in ("article", "main") or attrs.get("role") == "main"
         element.block = element if is_block else parent.block
         element.box = element if is_block and tag not in TEXT_BLOCKS else parent.box
-        element.article = element if is_block and is_article else parent.article
+        element.article = element if is_block and tag == "article" else parent.article
         if is_block:
             self.blocks.append(element)
         self._open[tag] += 1

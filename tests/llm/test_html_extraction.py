@@ -1,11 +1,15 @@
 """Articles out of made-up pages of several builds."""
 
+import math
+from statistics import fmean
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dealsync.llm.html_extraction import extract_main_text, main_text, two_means_threshold
+from dealsync.llm import html_extraction
+from dealsync.llm.html_extraction import cluster_threshold, extract_main_text, main_text
 from tests.llm.support import docs_frame, prose
 from tests.support import assert_same_rows
 
@@ -16,6 +20,13 @@ PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{i}">Section {i}</a>' for i in range(6)) + "</ul>"
 REMARKS = "".join(f"<div><b>Reader {i}</b><p>{prose(120, -i)}</p></div>" for i in range(4))
 
+LEAD, BODY, END = (
+    "".join(f"<p>{block}</p>" for block in part) for part in (BLOCKS[1:3], BLOCKS[3:4], BLOCKS[4:])
+)
+ADVERT = "<div><div><img><span><b>Half price</b></span> on all boots, <i>today only</i></div></div>"
+CONSENT = "<div><span>Tell us what we may store on your device</span> <a href=/>Pick</a><img></div>"
+BLURB = "<p>Our weekly letter has the best stories</p>"
+
 FRAGMENTS = """<p> </p> <div> </div> </a> <li> <td> <tr> <br> <h1> <nav> <article> </article>
     <svg> </svg> <form> <script> <!-- <![ < & &#x text. text."""
 
@@ -52,6 +63,25 @@ PAGES = {
         <p>{BLOCKS[5]}</div>""",
     "blog": f"""<main><div class="post has-comments"><div class="post-header">{TITLE}</div>
         <div>{PARAGRAPHS}</div></div><div><h3>4 Comments</h3>{REMARKS}</div></main>""",
+    "parts of three classes": f"""<div>{LINKS}</div>{TITLE}<div class="intro">{LEAD}</div>
+        <div class="body">{BODY}</div><div class="end">{END}</div>""",
+    "a section named like a frame": f"""<article>{TITLE}{LEAD}{BODY}
+        <section id="social-impact">{END}</section><div id="social-links">Follow</div></article>""",
+    "lead in the header": f"<article><header>{TITLE}{LEAD}</header>{BODY}{END}</article>",
+    "untitled in a form": f"<form><div>{LINKS}</div><div><h2>The title</h2>{PARAGRAPHS}</form>",
+    "untitled in a widget": f"""<header><h1>Site</h1></header>
+        <div class="widget"><h3>The title</h3><div>{PARAGRAPHS}</div></div>
+        <div class="widget">{prose(30, 4)}</div>""",
+    "title in the first part": f"""<div class="part">{TITLE}{LEAD}{BODY}</div>
+        <div class="part">{END}</div>""",
+    "nameless remarks": f"""<div>{TITLE}{PARAGRAPHS}</div><div><p>{prose(40, 5)}</p></div>
+        <div><p>A site of Example Ltd, since 2001</p></div>""",
+    "nameless remarks, untitled": f"""<div><h2>The title</h2>{PARAGRAPHS}</div>
+        <div><p>Great post, thank you!</p></div><div><p>A site of Example Ltd</p></div>""",
+    "nameless clutter": f"<main>{CONSENT}{TITLE}{LEAD}{ADVERT}{BODY}{END}{CONSENT}</main>",
+    "nameless notices": f"""<main><div>This site uses cookies.</div>{TITLE}{PARAGRAPHS}
+        <div><p>© 2026 Example Ltd</p></div></main>""",
+    "a line amid links": f"{TITLE}<div>{PARAGRAPHS}</div><div>{LINKS}{BLURB}{LINKS}</div>",
     "bare": TITLE + PARAGRAPHS.replace("</p>", "").replace("<p>", "<p><b>"),
 }
 
@@ -93,9 +123,48 @@ def test_any_markup_gives_tidy_blocks(parts):
     ) or not text
 
 
+def test_links_and_tables_in_the_text_stay():
+    table = "<table><tbody>" + "<tr><td>1<td>2" * 9 + "</table>"
+    html = f"<div>{TITLE}<div>{LEAD}{table}{BODY}</div><div>{END}<p><a href=/>Source</a></div>"
+    assert main_text(html).split("\n\n") == [*BLOCKS[:3], *"12" * 9, *BLOCKS[3:], "Source"]
+
+
 def test_the_threshold_parts_the_clusters():
-    assert two_means_threshold(np.array([5.0, 0.5, 1.0, 4.0, 6.0])) == 4.0
-    assert two_means_threshold(np.array([5.0, 5.5, 6.0])) == 5.0
+    assert cluster_threshold(np.array([5.0, 0.5, 1.0, 4.0, 6.0])) == 2.5
+    assert cluster_threshold(np.array([5.0, 5.5, 6.0])) == 2.75
+
+
+@pytest.mark.parametrize(
+    ("step", "nothing", "builds"),
+    [
+        ("gaussian_smoothing", lambda values, _: values, ["a box per block", "a line amid links"]),
+        ("cluster_threshold", lambda _: 0.0, ["nameless clutter", "nameless remarks, untitled"]),
+    ],
+)
+def test_smoothing_and_the_threshold_each_decide_pages(monkeypatch, step, nothing, builds):
+    monkeypatch.setattr(html_extraction, step, nothing)
+    assert ARTICLE not in [main_text(PAGES[build]) for build in builds]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([0, 0, 3, 20, 90, 700]), min_size=1, max_size=14))
+def test_nameless_boxes_are_selected_as_the_method_prescribes(sizes):
+    """Each box has so many characters, or is a link. The title is given a box of its own too."""
+    ratios = [math.log1p(1 / 2), *map(math.log1p, sizes)]
+    smoothed = []
+    for at in range(len(ratios)):
+        near = range(max(at - 3, 0), min(at + 4, len(ratios)))
+        weights = [math.exp(-((other - at) ** 2) / 2) for other in near]
+        smoothed.append(fmean([ratios[other] for other in near], weights))
+    centres = (fmean(value for value in smoothed if value >= least) for least in smoothed)
+    centre = min(centres, key=lambda c: sum(min(value, abs(value - c)) ** 2 for value in smoothed))
+    written = [0, *(at for at, size in enumerate(sizes, 1) if size)]
+    high = [at for at in written if smoothed[at] >= centre / 2 or ratios[at] >= centre]
+
+    texts = ["T", *(chr(ord("a") + at) * size for at, size in enumerate(sizes))]
+    boxes = (f"<div>{text or '<a href=/>link</a>'}</div>" for text in ["<h1>T</h1>", *texts[1:]])
+    expected = [texts[at] for at in written if high[0] <= at <= high[-1] or not at]
+    assert main_text("".join(boxes)).split("\n\n") == expected
 
 
 def test_odd_rows(spark):
