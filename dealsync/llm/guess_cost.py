@@ -5,9 +5,9 @@ approach is that of Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import chain, groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import chain, groupby, takewhile
 from math import inf, log2
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ COMMON_PASSWORDS = (
     "hunter", "qwerty", "spring", "summer", "autumn", "winter",
 )
 
-SHORTEST_WORD, LONGEST_WORD = 3, 24
+SHORTEST_WORD = 3
 
 # The rows of a US keyboard, plain and shifted. Each row starts half a key right of the one above.
 _KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
@@ -43,11 +43,12 @@ _DATE = re.compile(
     rf"{_DAY}([-/._]?){_MONTH}\1{_YEAR}|{_MONTH}([-/._]?){_DAY}\2{_YEAR}"
     rf"|{_YEAR}([-/._]?){_MONTH}\3{_DAY}"
 )
-_DATE_START = re.compile("(?=([0-9][-/._0-9]{3,9}))")
+_DATE_START = re.compile("[0-9][-/._0-9]{3,9}")
 _FULL_YEAR = re.compile("(?:19|20)[0-9]{2}")
 _LIKELY_YEARS = 100
 
-_REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
+# Long stretches are compared so many characters at a time.
+_COMPARED_AT_ONCE = 1 << 16
 
 # The attacker also has to guess which kind of segment comes next.
 SEGMENT_BITS = 1.0
@@ -62,36 +63,55 @@ class Segment(NamedTuple):
     bits: float
 
 
-def word_ranks(words: Iterable[str] = ()) -> dict[str, int]:
+class WordRanks(NamedTuple):
+    """The place at which each word is tried, and the words' distinct lengths, ascending."""
+
+    ranks: dict[str, int]
+    lengths: list[int]
+
+
+def word_ranks(words: Iterable[str] = ()) -> WordRanks:
     """The order in which words are tried: by their place in ``words`` or among the common ones."""
     ranks: dict[str, int] = {}
     for rank, word in chain(enumerate(COMMON_PASSWORDS, 1), enumerate(words, 1)):
         ranks[word] = min(rank, ranks.get(word, rank))
-    return ranks
-
-
-def cheapest_segments(value: str, ranks: Mapping[str, int]) -> tuple[float, list[Segment]]:
-    """The least cost of ``value`` and the segments that reach it, in time linear in its length."""
-    ending = defaultdict(list)
-    for segment in pattern_segments(value, ranks):
-        ending[segment.end].append(segment)
-
-    least = [0.0]
-    last: list[Segment] = []
-    forced = Segment("brute", 0, 0, inf)
-    for end, character in enumerate(value, 1):
-        # Of all brute-force spans that end here, the best extends the last one or starts anew.
-        if least[forced.start] + forced.bits > least[-1]:
-            forced = Segment("brute", end - 1, end, 0.0)
-        forced = Segment("brute", forced.start, end, forced.bits + character_bits(character))
-        best = min([forced, *ending.pop(end, ())], key=lambda one: least[one.start] + one.bits)
-        least.append(least[best.start] + best.bits + SEGMENT_BITS)
-        last.append(best)
-
-    path = last[-1:]
-    while path and path[-1].start:
-        path.append(last[path[-1].start - 1])
-    return least[-1], path[::-1]
+    return WordRanks(ranks, sorted({len(word) for word in ranks if len(word) >= SHORTEST_WORD}))
+
+
+def cheapest_segments(
+    value: str, words: WordRanks, ceiling: float = inf, is_unit: bool = False
+) -> tuple[float, list[Segment]]:
+    """The least cost of ``value`` and the segments that reach it; or the ``ceiling`` and none.
+
+    The table of least costs has only the positions that can be reached for less than the ceiling.
+    With a finite one these are few, however long the value is.
+    """
+    # A state is a position and whether it lies in a brute-force span, which is free to go on.
+    least: dict[tuple[int, bool], tuple[float, tuple[Segment, ...]]] = {(0, False): (0.0, ())}
+    positions = [0]
+
+    def reach(path: tuple[Segment, ...], bits: float) -> None:
+        state = path[-1].end, path[-1].kind == "brute"
+        if bits < least.get(state, (ceiling,))[0]:
+            least[state] = bits, path
+            heappush(positions, state[0])
+
+    while positions:
+        at = heappop(positions)
+        closed, forcing = least.pop((at, False), None), least.pop((at, True), None)
+        if not (closed or forcing):
+            continue
+        bits, path = min(filter(None, (closed, forcing)))
+        if at == len(value):
+            return bits, list(path)
+        forced = Segment("brute", at, at + 1, character_bits(value[at]))
+        if forcing:
+            so_far, (*before, span) = forcing
+            longer = span._replace(end=at + 1, bits=span.bits + forced.bits)
+            reach((*before, longer), so_far + forced.bits)
+        for segment in (forced, *patterns_at(value, at, words, ceiling - bits, is_unit)):
+            reach((*path, segment), bits + segment.bits + SEGMENT_BITS)
+    return ceiling, []
 
 
 def character_bits(character: str) -> float:
@@ -101,35 +121,41 @@ def character_bits(character: str) -> float:
     return log2(26) + character.isupper() if character.isalpha() else log2(33)
 
 
-def pattern_segments(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """Every stretch that is cheaper for a reason. Stretches may overlap."""
-    yield from _words(value, ranks)
-    yield from _dates(value)
-    yield from _walks(value, "walk", _key_step, len(_KEY_PLACES) // 2, len(_NEIGHBOURS))
-    yield from _walks(value, "sequence", _alphabet_step, 36, 2)
-    for match in _REPEAT.finditer(value):
-        unit_bits, _ = cheapest_segments(match[1], ranks)
-        yield Segment("repeat", *match.span(), unit_bits + log2(len(match[0]) / len(match[1])))
-
-
-def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    lower = "".join(character.lower()[0] for character in value)
-    for reading in dict.fromkeys([lower, lower.translate(_LOOK_ALIKES)]):
-        for start in range(len(value)):
-            for end in range(start + SHORTEST_WORD, min(start + LONGEST_WORD, len(value)) + 1):
-                word = reading[start:end]
-                if not word.isalpha():
-                    break
-                rank = min(ranks.get(word, inf), 2 * ranks.get(word[::-1], inf))
-                if rank < inf:
-                    swaps = sum(a != b for a, b in zip(word, lower[start:end]))
-                    capitals = _variant_bits([letter.isupper() for letter in value[start:end]])
-                    yield Segment("word", start, end, log2(rank) + swaps + capitals)
-
-
-def _dates(value: str) -> Iterator[Segment]:
-    for match in _DATE_START.finditer(value):
-        start, digits = match.start(), match[1]
+def patterns_at(
+    value: str, start: int, words: WordRanks, ceiling: float = inf, is_unit: bool = False
+) -> Iterator[Segment]:
+    """The stretches from ``start`` that are cheaper for a reason; at least those below the ceiling.
+
+    A repeat costs its unit and its count. Within a unit, only a single character can repeat again.
+    """
+    yield from _words(value, start, words)
+    yield from _dates(value, start)
+    for walks in (
+        _walks(value, start, "walk", _key_step, len(_KEY_PLACES) // 2, len(_NEIGHBOURS)),
+        _walks(value, start, "sequence", _alphabet_step, 36, 2),
+    ):
+        yield from takewhile(lambda walk: walk.bits < ceiling, walks)
+    for length, count in _repeats(value, start, 1 if is_unit else (len(value) - start) // 2):
+        unit_bits, _ = cheapest_segments(value[start : start + length], words, ceiling, True)
+        yield Segment("repeat", start, start + length * count, unit_bits + log2(count))
+
+
+def _words(value: str, start: int, words: WordRanks) -> Iterator[Segment]:
+    for length in words.lengths:
+        written = value[start : start + length]
+        word = (lower := written.lower()).translate(_LOOK_ALIKES)
+        if len(written) < length or not word.isalpha():
+            return
+        rank = min(words.ranks.get(word, inf), 2 * words.ranks.get(word[::-1], inf))
+        if rank < inf:
+            swaps = sum(a != b for a, b in zip(word, lower))
+            capitals = _variant_bits([letter.isupper() for letter in written])
+            yield Segment("word", start, start + length, log2(rank) + swaps + capitals)
+
+
+def _dates(value: str, start: int) -> Iterator[Segment]:
+    if match := _DATE_START.match(value, start):
+        digits = match[0]
         if _FULL_YEAR.match(digits):
             yield Segment("date", start, start + 4, log2(_LIKELY_YEARS))
         for length in range(6, len(digits) + 1):
@@ -139,25 +165,51 @@ def _dates(value: str) -> Iterator[Segment]:
 
 
 def _walks(
-    value: str, kind: str, step: Callable[[str, str], object], n_starts: int, n_directions: int
+    value: str,
+    start: int,
+    kind: str,
+    step: Callable[[str, str], object],
+    n_starts: int,
+    n_directions: int,
 ) -> Iterator[Segment]:
-    """The longest runs of neighbouring characters, and their straight parts."""
-
-    def segment(start: int, n_steps: int, n_legs: int) -> Segment:
-        end = start + n_steps + 1
-        shifts = _variant_bits([key in _SHIFTED for key in value[start:end]])
-        legs = n_legs * log2(n_directions * (1 + n_steps / n_legs))
-        return Segment(kind, start, end, log2(n_starts) + legs + shifts)
-
-    at = 0
-    for walking, steps in groupby((step(*keys) for keys in pairwise(value)), key=bool):
-        legs = [len(list(leg)) for _, leg in groupby(steps)]
-        if walking and len(legs) > 1:
-            yield segment(at, sum(legs), len(legs))
-        for n_steps in legs:
-            if walking and n_steps > 1:
-                yield segment(at, n_steps, 1)
-            at += n_steps
+    """The runs of neighbouring characters from ``start`` to the end of each straight leg."""
+    steps = takewhile(bool, (step(value[at], value[at + 1]) for at in range(start, len(value) - 1)))
+    n_steps = 0
+    for n_legs, (_, leg) in enumerate(groupby(steps), 1):
+        if (n_steps := n_steps + len(list(leg))) > 1:
+            end = start + n_steps + 1
+            shifts = _variant_bits([key in _SHIFTED for key in value[start:end]])
+            legs = n_legs * log2(n_directions * (1 + n_steps / n_legs))
+            yield Segment(kind, start, end, log2(n_starts) + legs + shifts)
+
+
+def _repeats(value: str, start: int, longest: int) -> Iterator[tuple[int, int]]:
+    """The length and the count of each unit that repeats from ``start`` and is no repeat itself.
+
+    A unit of some least length begins again with that many characters, so a search finds the next
+    candidate. After a repeat, only a unit about as long as all of it can follow (Fine and Wilf).
+    """
+    least = 1
+    while least <= longest:
+        again = value.find(value[start : start + least], start + least, start + 3 * least - 1)
+        if again < 0:
+            least *= 2
+            continue
+        length, n_equal = again - start, _common_length(value, start, again)
+        if n_equal >= length:
+            yield length, n_equal // length + 1
+        least = max(length, n_equal) + 1
+
+
+def _common_length(value: str, one: int, other: int) -> int:
+    """For how many characters the value reads alike from a position and from a later one."""
+    length, stride = 0, 1
+    while stride:
+        if value.startswith(value[one + length : one + length + stride], other + length):
+            length, stride = length + stride, min(2 * stride, _COMPARED_AT_ONCE)
+        else:
+            stride //= 2
+    return length
 
 
 def _key_step(one: str, other: str) -> tuple[int, int] | None:

@@ -6,7 +6,7 @@ credential; a cheap one, such as ``changeme`` or ``xxxxxxxx``, is a placeholder.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,12 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.llm.frames import prefer_small_batches, settle
-from dealsync.llm.guess_cost import LONGEST_WORD, SHORTEST_WORD, cheapest_segments, word_ranks
+from dealsync.llm.guess_cost import SHORTEST_WORD, WordRanks, cheapest_segments, word_ranks
 from dealsync.llm.shingles import lower_words
+from dealsync.operators.broadcasting import collect_settings
 
 # About a million guesses, which is more than an attack over a network can try.
 MIN_GUESS_BITS = 20.0
 
+# More than any attack can try. Pricing stops there, so its cost doesn't grow with a value's length.
+STRONG_BITS = 64.0
+
+# A word takes one place in the dictionary for every so many of its letters.
+_LETTERS_PER_PLACE = 32
+
 # Per kind of secret: its pattern, in which the last group is the secret, and its least length.
 _SHAPES = {
     "assign": (
@@ -47,7 +54,7 @@ _CONTEXT = re.compile(
             rf"""{_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE}""",
             rf"--{_NAME}[ \t]+{_VALUE}",
             # In a sentence, only a word with a digit in it is taken for a value.
-            rf"(?:{_NAME} (?:is|was|es|est|ist)|\bbearer) (?=\S{{0,64}}[0-9]){_VALUE}",
+            rf"(?:{_NAME} (?:is|was|es|est|ist)|\bbearer) (?=[^\s0-9]*+[0-9]){_VALUE}",
             r"://[^\s/:@]+:([^\s/@]+)@",
         ]
     ),
@@ -67,37 +74,35 @@ _SECRETS = "array<struct<kind:string,start:long,end:long,guess_bits:double,patte
 
 
 class Secret(NamedTuple):
-    """Where a secret stands, what it costs to guess and which patterns make it that cheap."""
+    """Where a secret stands, what it costs to guess and which patterns make it that cheap.
+
+    Only a value that stands where a credential is expected is priced, and only up to
+    ``STRONG_BITS``. One that reaches those has no patterns.
+    """
 
     kind: str
     start: int
     end: int
-    guess_bits: float
-    patterns: str
+    guess_bits: float | None = None
+    patterns: str | None = None
 
 
-def frequent_words(docs: DataFrame, n_words: int = 30_000, text_column: str = "text") -> list[str]:
+def frequent_words(
+    docs: DataFrame, n_words: int | None = 30_000, text_column: str = "text"
+) -> list[str]:
     """An attacker's dictionary: the commonest words of all texts, commonest first.
 
     The values of settings and options don't count, or a password would be a known word merely for
-    having leaked. Words that are equally common stay or go together, so there may be fewer than
-    ``n_words``.
+    having leaked. Words that are equally common stay or go together, and a very long one counts as
+    several, so there may be fewer than ``n_words``. None takes all, which must fit a broadcast.
     """
     prose = F.regexp_replace(text_column, _ANY_VALUE, " ")
     words = lower_words(prose, rf"\p{{L}}{{{SHORTEST_WORD},}}")
     counts = settle(
-        docs.select(F.explode(words).alias("word"))
-        .where(F.length("word") <= LONGEST_WORD)
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
+        docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     )
-    # A plain top-n would send that many words from every partition. Distinct counts are few.
-    too_rare, n_commoner = 0, 0
-    for n, n_equal in sorted(counts.groupBy("n").count().collect(), reverse=True):
-        if (n_commoner := n_commoner + n_equal) > n_words:
-            too_rare = n
-            break
-    common = counts.where(F.col("n") > too_rare).collect()
+    too_rare = 0 if n_words is None else _greatest_count_left_out(counts, n_words)
+    common = collect_settings(counts.where(F.col("n") > too_rare).repartition(1), "the dictionary")
     return [row.word for row in sorted(common, key=lambda row: (-row.n, row.word))]
 
 
@@ -113,10 +118,11 @@ def find_secrets(
     Positions count code points from 0 and cover the secret value, without its name; the end is
     exclusive. Secrets of different kinds may overlap. Every row is scanned whole and by itself, so
     repeated rows get equal results and no other column matters. A null or empty text has no
-    secrets, an empty table stays empty, and a column named ``secrets`` is replaced.
+    secrets, an empty table stays empty, and a column named ``secrets`` is replaced. A secret may be
+    of any length: beside its text, a task holds at most three times that text's size.
     """
     prefer_small_batches(docs.sparkSession)
-    scanner = _Scanner(word_ranks(dictionary), min_guess_bits)
+    scanner = Scanner(word_ranks(dictionary), min_guess_bits)
 
     @F.arrow_udf(_SECRETS)
     def secrets(texts: pa.Array) -> pa.Array:
@@ -142,7 +148,7 @@ def mask_secrets(
     All rows and columns stay. A text without secrets, also a null one, stays as it is.
     """
     prefer_small_batches(docs.sparkSession)
-    scanner = _Scanner(word_ranks(dictionary), min_guess_bits)
+    scanner = Scanner(word_ranks(dictionary), min_guess_bits)
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
@@ -160,14 +166,25 @@ def mask_secrets(
     return docs.withColumn(text_column, text)
 
 
+def _greatest_count_left_out(counts: DataFrame, n_places: int) -> int:
+    # A plain top-n would send that many words from every partition. Distinct counts are few.
+    places = F.sum(F.ceil(F.length("word") / _LETTERS_PER_PLACE))
+    for n, n_needed in sorted(counts.groupBy("n").agg(places).collect(), reverse=True):
+        if (n_places := n_places - n_needed) < 0:
+            return n
+    return 0
+
+
 def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _TRACE)).to_pylist():
         yield row, texts[row].as_py()
 
 
 @dataclass(frozen=True)
-class _Scanner:
-    ranks: Mapping[str, int]
+class Scanner:
+    """Finds the secrets of one text."""
+
+    ranks: WordRanks
     min_guess_bits: float
 
     def secrets(self, text: str) -> list[Secret]:
@@ -177,16 +194,15 @@ class _Scanner:
             for match in re.finditer(pattern, text)
             if len(match[match.lastindex]) >= least
         ]
-        places += [
-            (CREDENTIAL, match.span(match.lastindex))
+        prices = {
+            match.span(match.lastindex): self._price(match[match.lastindex])
             for match in _CONTEXT.finditer(text)
-            if not _REFERENCE.fullmatch(match[match.lastindex])
-        ]
-        prices = {span: self._price(text[slice(*span)]) for span in {span for _, span in places}}
-        found = (Secret(kind, *span, *prices[span]) for kind, span in places)
-        real = (s for s in found if s.kind != CREDENTIAL or s.guess_bits >= self.min_guess_bits)
-        return sorted(real, key=lambda secret: secret.start)
+            if not _REFERENCE.fullmatch(text, *match.span(match.lastindex))
+        }
+        places += [(CREDENTIAL, span) for span in prices if prices[span][0] >= self.min_guess_bits]
+        found = (Secret(kind, *span, *prices.get(span, ())) for kind, span in places)
+        return sorted(found, key=lambda secret: secret.start)
 
     def _price(self, value: str) -> tuple[float, str]:
-        bits, segments = cheapest_segments(value, self.ranks)
+        bits, segments = cheapest_segments(value, self.ranks, max(STRONG_BITS, self.min_guess_bits))
         return bits, "+".join(dict.fromkeys(segment.kind for segment in segments))

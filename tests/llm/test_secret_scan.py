@@ -1,16 +1,21 @@
 """Guess costs and secret spans. Every credential here is made up for the test."""
 
+import math
+import random
+import re
+import tracemalloc
 from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dealsync.llm import guess_cost
+from dealsync.llm import guess_cost, queries
 from dealsync.llm.guess_cost import cheapest_segments, word_ranks
-from dealsync.llm.secret_scan import find_secrets, frequent_words, mask_secrets
-from tests.llm.support import docs_frame
-from tests.support import assert_same_rows
+from dealsync.llm.secret_scan import Scanner, find_secrets, frequent_words, mask_secrets
+from tests.llm.support import digest, docs_frame
+from tests.support import arrow_table, assert_same_rows
 
 RANKS = word_ranks(["horse", "staple"])
 HEX = "9f3b07c2e81d4a65b0c7f912"
@@ -61,13 +66,12 @@ def test_patterns_are_recognised(value, kinds):
 )
 def test_no_segmentation_is_cheaper(parts):
     value = "".join(parts)
-    patterns = list(guess_cost.pattern_segments(value, RANKS))
 
     @cache
     def least_from(start):
         ends = range(start + 1, len(value) + 1)
         steps = [(end, sum(map(guess_cost.character_bits, value[start:end]))) for end in ends]
-        steps += [(one.end, one.bits) for one in patterns if one.start == start]
+        steps += [(one.end, one.bits) for one in guess_cost.patterns_at(value, start, RANKS)]
         return min(
             (bits + guess_cost.SEGMENT_BITS + least_from(end) for end, bits in steps), default=0
         )
@@ -76,6 +80,68 @@ def test_no_segmentation_is_cheaper(parts):
     assert bits == pytest.approx(least_from(0))
     assert bits == pytest.approx(sum(one.bits + guess_cost.SEGMENT_BITS for one in segments))
     assert "".join(value[one.start : one.end] for one in segments) == value
+    assert cheapest_segments(value, RANKS, ceiling=25)[0] == pytest.approx(min(bits, 25))
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(["a", "ab", "aab", "aabaab", "abaab"]), min_size=1).map("".join))
+def test_every_repeat_is_seen(value):
+    units = (value[:n] for n in range(1, len(value)) if value.startswith(2 * value[:n]))
+    ends = [re.match(f"({u})+", value).end() for u in units if not re.fullmatch(r"(.+)\1+", u)]
+    found = guess_cost.patterns_at(value, 0, RANKS)
+    assert [segment.end for segment in found if segment.kind == "repeat"] == ends
+
+
+def test_patterns_have_no_greatest_length():
+    unit = "".join(random.Random(1).sample("bdfhkmpsuxz" * 3, 33))
+    for text in (unit, unit + unit[::-1] + "7"):
+        assert cheapest_segments(text * 4, RANKS)[0] <= cheapest_segments(text, RANKS)[0] + 3 + 1e-9
+    assert cheapest_segments(unit, word_ranks([unit]))[0] == 1
+    (secret,) = Scanner(RANKS, 20).secrets(f"the password is {unit * 3}7")
+    assert secret.end - secret.start == 100
+
+
+def test_twenty_megabyte_secrets_are_found_whole_in_bounded_memory():
+    size = 20_000_000
+    noise = random.Random(1).randbytes(size // 2).hex()
+    repeated = math.log2(33) + math.log2(size) + 2
+    cases = [("dump ", noise, "hex", None), ("pwd: ", noise.upper(), "credential", 64)]
+    for lead, value, kind, bits in [*cases, ("pwd: ", "*" * size, "credential", repeated)]:
+        text = lead + value
+        tracemalloc.start()
+        secrets = Scanner(RANKS, 20).secrets(text)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert secrets[0][:4] == (kind, 5, 5 + size, pytest.approx(bits))
+        assert peak < 3 * size
+
+
+def test_base_spans_are_the_leftmost_matches_of_each_shape(spark, tmp_path):
+    names = "password|passwd|secret|token|api_?key"
+    shapes = {
+        "assign": (rf"""(?ai)(?:{names})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    parts = "TOKEN passwd apikey Secret abc 🏠 = = : ' \" AKIA".split()
+    parts += [" ", "\t", HEX[:12], ACCESS]
+    texts = [None, *("".join(random.Random(no).choices(parts, k=no % 60)) for no in range(300))]
+    expected = []
+    for number, text in enumerate(texts):
+        spans = [
+            (kind, *match.span(1))
+            for kind, (pattern, least) in shapes.items()
+            for match in re.finditer(pattern, text or "")
+            if len(match[1]) >= least
+        ]
+        listed = ",".join(f"{kind}:{a}:{b}" for kind, a, b in sorted(spans, key=lambda s: s[1]))
+        counts = [sum(span[0] == kind for span in spans) for kind in shapes]
+        expected.append((number, *counts, digest(listed)))
+    assert all(any(row[column] > 1 for row in expected) for column in (1, 2, 3))
+    table = arrow_table(enumerate(texts), "doc_id long, text string")
+    pq.write_table(table, tmp_path / "documents.parquet")
+    found = queries.secret_scan(spark, str(tmp_path))
+    assert_same_rows(found.select(found.columns[:5]), expected)
 
 
 def test_secrets_are_found_where_they_stand(spark):
