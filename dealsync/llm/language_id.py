@@ -22,9 +22,6 @@ UNDETERMINED = "und"
 
 LanguageModel = Mapping[str, SuffixAutomaton]
 
-# All references together stay below this size, and a model below 27 times as much.
-_ALL_REFERENCE_BYTES = 4 << 20
-
 # Sampled texts take turns in adding this much to a reference, so that no odd text dominates it.
 _EXCERPT_BYTES = 256
 
@@ -43,14 +40,16 @@ def train_language_model(
     *,
     sample_docs: int = 256,
     reference_bytes: int = 1 << 16,
+    total_bytes: int | None = 4 << 20,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
     """An automaton per language, from a bounded sample of the rows with a label and a letter.
 
     At most ``sample_docs`` distinct texts of a language are drawn, by their hash, and excerpts of
-    them make a reference of at most ``reference_bytes``. Neither the order of the rows nor their
-    ids matter. Without such rows the model is empty.
+    them make a reference of at most ``reference_bytes``. The languages share ``total_bytes``,
+    unless that is None; the model, which is broadcast, is at most 27 times as large. Neither the
+    order of the rows nor their ids matter. Without such rows the model is empty.
     """
     examples = labelled.select(
         F.col(label_column).cast("string").alias("lang"),
@@ -58,7 +57,9 @@ def train_language_model(
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     examples = examples.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
     sizes = lookup(examples.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts")))
-    n_bytes = min(reference_bytes, _ALL_REFERENCE_BYTES // max(sizes.count(), 1))
+    n_bytes = reference_bytes
+    if total_bytes is not None:
+        n_bytes = min(n_bytes, total_bytes // max(sizes.count(), 1))
 
     def reference(texts: pa.Table) -> pa.Table:
         plain = _letters(texts.sort_by("draw")["text"]).to_arrow().to_pylist()

@@ -7,17 +7,21 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from dealsync.llm.buffers import Texts, spread
 
-# Texts are parsed side by side in lanes of this length. A phrase ends where its lane does.
+# Texts are parsed side by side in lanes of this length, whose parses are then joined.
 LANE_BYTES = 1024
 
 
 @dataclass(frozen=True)
 class Lanes:
-    """Texts cut into lanes, longest first; ``steps[i]`` has byte ``i`` of each lane that long."""
+    """Texts cut into lanes, longest first; ``steps[i]`` has byte ``i`` of each lane that long.
+
+    A seam is a lane that continues another: the two lanes' numbers and its bytes, in text order.
+    """
 
     n_texts: int
     owners: np.ndarray
     steps: list[np.ndarray]
+    seams: list[tuple[int, int, memoryview]]
 
     @classmethod
     def of(cls, texts: Texts) -> "Lanes":
@@ -30,7 +34,10 @@ class Lanes:
         grid = np.ascontiguousarray(sliding_window_view(padded, LANE_BYTES)[starts[order]].T)
         active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
         steps = [row[:n_lanes] for row, n_lanes in zip(grid, active)]
-        return cls(len(texts.offsets) - 1, owners[order], steps)
+        number, data, later = np.argsort(order), memoryview(padded), np.flatnonzero(place)
+        bounds = np.stack([number[later - 1], number[later], starts[later], lengths[later]], axis=1)
+        seams = [(before, lane, data[at : at + n]) for before, lane, at, n in bounds.tolist()]
+        return cls(len(texts.offsets) - 1, owners[order], steps, seams)
 
 
 @dataclass(frozen=True)
@@ -85,7 +92,8 @@ class SuffixAutomaton:
         for symbols in lanes.steps:
             made = moves.take(states[: len(symbols)] + column.take(symbols))
             phrases[: len(symbols)] += made & 1
-            states = made >> 1
+            states[: len(symbols)] = made >> 1
+        _join_lanes(lanes, *map(memoryview, (column, moves, states, phrases)), stuck)
         return np.bincount(lanes.owners, phrases, lanes.n_texts)
 
     def _moves(self) -> tuple[np.ndarray, np.ndarray, int]:
@@ -104,3 +112,28 @@ class SuffixAutomaton:
         moves = np.tile(2 * restarts + 1, self.n_states + 1)
         moves[self.sources * width + column[self.symbols]] = 2 * self.targets * width
         return column, moves, stuck
+
+
+def _join_lanes(
+    lanes: Lanes,
+    column: memoryview,
+    moves: memoryview,
+    end_states: memoryview,
+    phrases: memoryview,
+    fresh_state: int,
+) -> None:
+    """Correct the lanes that were parsed as if a phrase began with them.
+
+    Each is parsed again from the state in which its predecessor ended. The two parses mostly meet
+    within a few phrases, and are the same from there on.
+    """
+    for before, lane, symbols in lanes.seams:
+        true, assumed = end_states[before], fresh_state
+        for symbol in symbols:
+            if true == assumed:
+                break
+            due, made = moves[true + column[symbol]], moves[assumed + column[symbol]]
+            phrases[lane] += (due & 1) - (made & 1)
+            true, assumed = due >> 1, made >> 1
+        else:
+            end_states[lane] = true
