@@ -5,6 +5,9 @@ member. A group that fits a tile is done at once. A larger one is dealt into blo
 also gets the same few hubs; in a group of near copies nearly everything connects through them. Only
 the members outside that bulk then meet every block. So the work is linear for a group of copies,
 and for any group the components are those that testing all of its pairs would give.
+
+A group whose members outside the bulk fill several blocks, as pages of one template do, would take
+quadratic work. It can be dealt into new groups instead, by a rule that parts no passing pair.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,15 +25,21 @@ from dealsync.llm.frames import lookup, settle
 # Takes the payloads of a tile. Its result says which of some others a member is linked with.
 PairTest = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+# Takes ids. Its rows of ``group`` and ``id`` keep together any two that need to be linked.
+Regrouping = Callable[[DataFrame], DataFrame]
+
 _BLOCK_BYTES = 1 << 20
 _HUBS = 8
 
 
-def spanning_links(members: DataFrame, test: PairTest, block_members: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame, test: PairTest, block_members: int, regroup: Regrouping | None = None
+) -> DataFrame:
     """Links ``a`` to ``b`` that connect the same ids as all passing pairs within the groups do.
 
     ``members`` has the integers ``group`` and ``id``, and the bytes ``payload``. A block has about
-    ``block_members`` of them, or fewer if their payloads are long.
+    ``block_members`` of them, or fewer if their payloads are long. The member that a group is named
+    after is one of its hubs.
     """
     members = settle(members.select("group", "id", "payload"))
     load = F.greatest(F.length("payload"), F.lit(_BLOCK_BYTES // block_members))
@@ -40,7 +49,8 @@ def spanning_links(members: DataFrame, test: PairTest, block_members: int) -> Da
         .where("n_blocks > 1")
     )
 
-    is_hub = F.pmod(F.xxhash64("id", "group"), "n_members") < _HUBS
+    is_drawn = F.pmod(F.xxhash64("id", "group"), "n_members") < _HUBS
+    is_hub = F.isnotnull("n_blocks") & (is_drawn | (F.col("id") == F.col("group")))
     own_block = F.zeroifnull(F.pmod(F.xxhash64("id"), "n_blocks"))
     all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     tiles = F.when(is_hub, all_blocks).otherwise(F.array(own_block))
@@ -48,11 +58,17 @@ def spanning_links(members: DataFrame, test: PairTest, block_members: int) -> Da
         {"known": F.col("id"), "side": F.lit(0), "hub": is_hub}
     )
     labels = settle(_label_tiles(dealt.withColumn("tile", F.explode(tiles)), test))
+    links = labels.select("id", "label")
     if not large.isEmpty():
         crowded = members.join(large, "group", "semi").withColumn("load", load)
-        across = _across_blocks(crowded, labels.join(large, "group", "semi"))
-        labels = labels.union(_label_tiles(across, test))
-    return labels.select(F.col("id").alias("a"), F.col("label").alias("b")).distinct()
+        crowded = _with_bulk(crowded, labels.join(large, "group", "semi"))
+        if regroup and not (tangled := crowded.where("n_loose > 1")).isEmpty():
+            payloads = settle(tangled.groupBy("id").agg(F.any_value("payload").alias("payload")))
+            regrouped = regroup(payloads.select("id")).join(payloads, "id")
+            links = links.union(spanning_links(regrouped, test, block_members))
+            crowded = crowded.where("n_loose = 1")
+        links = links.union(_label_tiles(_across_blocks(crowded), test).select("id", "label"))
+    return links.toDF("a", "b").distinct()
 
 
 def _n_blocks(load: Column) -> Column:
@@ -61,8 +77,11 @@ def _n_blocks(load: Column) -> Column:
     return F.least(by_load, F.ceil(F.count(load) / _HUBS))
 
 
-def _across_blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tiles in which every member outside its group's bulk meets every other member."""
+def _with_bulk(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of the groups that have loose ones, with the ``label`` of the bulk if in it.
+
+    ``n_loose`` and ``n_bulk`` count the blocks that each kind fills in the group.
+    """
     votes = labels.groupBy("group", "label").count()
     commonest = votes.groupBy("group").agg(
         F.max(F.struct("count", "label"))["label"].alias("label")
@@ -78,13 +97,19 @@ def _across_blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
         _n_blocks(F.when(~in_bulk, F.col("load"))).alias("n_loose"),
         _n_blocks(F.when(in_bulk, F.col("load"))).alias("n_bulk"),
     )
+    return members.join(lookup(sizes.where("n_loose > 0")), "group")
+
+
+def _across_blocks(members: DataFrame) -> DataFrame:
+    """Tiles in which every member outside its group's bulk meets every other member."""
+    in_bulk = F.col("label").isNotNull()
     n_loose, n_bulk, side, other = map(F.col, ("n_loose", "n_bulk", "side", "other"))
     spot = F.xxhash64("id")
     own_block = F.when(in_bulk, n_loose + F.pmod(spot, n_bulk)).otherwise(F.pmod(spot, n_loose))
     n_partners = F.when(in_bulk, n_loose).otherwise(n_loose + n_bulk)
     return (
-        members.join(lookup(sizes.where(n_loose > 0)), "group")
-        .withColumns({"known": F.coalesce("label", "id"), "side": own_block, "hub": F.lit(False)})
+        members.withColumns({"known": F.coalesce("label", "id"), "hub": F.lit(False)})
+        .withColumn("side", own_block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumn("tile", F.least(side, other) * (n_loose + n_bulk) + F.greatest(side, other))
     )

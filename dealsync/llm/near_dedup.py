@@ -2,7 +2,8 @@
 
 Equal texts are reduced to one. Signatures that share an index key and are within the radius form
 neighbourhoods, and within these, links are confirmed on the words themselves. Both steps use
-``spanning_links``, so large groups are split and no pairs are written out.
+``spanning_links``, so large groups are split and no pairs are written out. A group that is
+crowded with texts of one template is first parted by ``prefix_filter``, which loses no link.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from dealsync.llm.buffers import Texts, byte_runs
 from dealsync.llm.frames import filter_by_keys, id_and_bytes, lookup, settle, unused_name
 from dealsync.llm.key_matching import Entries, shared_keys
-from dealsync.llm.linking import spanning_links
+from dealsync.llm.linking import Regrouping, spanning_links
+from dealsync.llm.prefix_filter import rare_shingle_groups
 from dealsync.llm.signatures import Signatures
 from dealsync.operators.components import connected_components
 
@@ -47,14 +49,19 @@ class NearDedup:
             .groupBy("digest")
             .agg(F.min("id").alias("id"), F.any_value("signature").alias("signature"))
         )
-        neighbourhoods = connected_components(self._near_signatures(originals))
+        texts = id_and_bytes(docs, self.id_column, self.text_column)
+
+        def regroup(ids: DataFrame) -> DataFrame:
+            own = filter_by_keys(texts, F.col("id"), ids, keep=True).dropDuplicates(["id"])
+            return rare_shingle_groups(own, self.signatures)
+
+        neighbourhoods = connected_components(self._near_signatures(originals, regroup))
         members = (
-            id_and_bytes(docs, self.id_column, self.text_column)
-            .withColumnRenamed("text", "payload")
+            texts.withColumnRenamed("text", "payload")
             .join(lookup(neighbourhoods.toDF("id", "group")), "id")
             .dropDuplicates(["id"])
         )
-        links = spanning_links(members, self.signatures.similar, self.block_texts)
+        links = spanning_links(members, self.signatures.similar, self.block_texts, regroup)
         groups = connected_components(links)
 
         least = groups.groupBy("component").agg(F.min("node").alias("least"))
@@ -107,8 +114,8 @@ class NearDedup:
         )
         return texts.mapInArrow(sign, "id long, digest binary, n_shingles long, signature binary")
 
-    def _near_signatures(self, originals: DataFrame) -> DataFrame:
-        """Links that connect any two signatures within the radius."""
+    def _near_signatures(self, originals: DataFrame, regroup: Regrouping) -> DataFrame:
+        """Links that connect any two signatures within the radius that ``regroup`` doesn't part."""
         scheme = self.signatures
 
         def index_entries(batch: pa.RecordBatch) -> Iterator[Entries]:
@@ -125,4 +132,4 @@ class NearDedup:
         groups = settle(entries.groupBy("key").agg(F.min("id").alias("group")))
         members = entries.join(groups.hint("merge"), "key").select("group", "id").distinct()
         members = members.join(signatures, "id")
-        return spanning_links(members, scheme.within_radius, self.block_signatures)
+        return spanning_links(members, scheme.within_radius, self.block_signatures, regroup)

@@ -62,8 +62,8 @@ class Signatures:
         terms = mix(signatures.T + (places[:, None] << self.bits))
         return np.stack([terms[list(key)].sum(axis=0) for key in self.key_places], axis=1)
 
-    def sign(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of distinct shingles of each text, and its signature."""
+    def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the 64-bit hash of each distinct shingle, text by text."""
         words = _lower_words(texts)
         row, columns = self._shingles(words, words.hashes())
         hashes = np.zeros(len(row), np.uint64)
@@ -73,8 +73,12 @@ class Signatures:
         for own in np.split(hashes, bounds[1:-1]):
             own.sort()
         distinct = starts_of_runs(row, hashes)
-        row, short = row[distinct], hashes[distinct].astype(np.uint32)
+        return row[distinct], hashes[distinct]
 
+    def sign(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of distinct shingles of each text, and its signature."""
+        row, hashes = self.shingle_sets(texts)
+        short = hashes.astype(np.uint32)
         firsts = np.flatnonzero(starts_of_runs(row))
         factors = mix(np.arange(1, self.n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
         signatures = np.zeros((len(texts), self.n_hashes), _SYMBOL)

@@ -7,10 +7,20 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dealsync.llm import linking
 from dealsync.llm.linking import spanning_links
 from dealsync.llm.near_dedup import NearDedup
+from dealsync.llm.prefix_filter import rare_shingle_groups
 from dealsync.llm.signatures import Signatures
-from tests.llm.support import docs_frame, least_reachable, near_components, prose, words
+from tests.llm.support import (
+    docs_frame,
+    jaccard,
+    least_reachable,
+    near_components,
+    prose,
+    shingles,
+    words,
+)
 from tests.support import assert_same_rows, frame
 
 
@@ -102,6 +112,48 @@ def test_components_are_those_of_all_pairs(spark):
     assert {(2, 17, 1, False), (3, 16, 3, True), (299, 96, 260, False)} <= set(expected)
 
 
+def templated(n_pages, own_words):
+    """Pages that share 100 shingles. Every other one has a near copy; the last is the template."""
+    template = prose(104, "template")
+    pages = [f"{template} {prose(own_words(no), no)}" for no in range(n_pages)]
+    return list(enumerate(pages + [f"{page} again" for page in pages[::2]] + [template]))
+
+
+@pytest.mark.parametrize("n_own", [50, 21], ids=["similarity 0.5", "similarity 0.7"])
+def test_twice_the_templated_pages_take_about_twice_the_work(spark, monkeypatch, n_own):
+    label_tiles, rows_sent = linking._label_tiles, []
+
+    def counted(dealt, test):
+        rows_sent[-1] += dealt.count()
+        return label_tiles(dealt, test)
+
+    monkeypatch.setattr(linking, "_label_tiles", counted)
+    for n_pages in (2_000, 4_000):
+        rows_sent.append(0)
+        found = NearDedup().components(docs_frame(spark, templated(n_pages, lambda _: n_own)[:-1]))
+        assert found.where("kept").count() == n_pages
+    assert rows_sent[1] <= 2.5 * rows_sent[0]
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.85])
+def test_templated_pages_lose_no_link(spark, threshold):
+    rows = templated(200, lambda no: 8 + no % 50)
+    dedup = NearDedup(Signatures(threshold), block_signatures=16, block_texts=16)
+    assert_same_rows(dedup.components(docs_frame(spark, rows)), near_components(rows, threshold))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_similar_texts_share_a_rare_shingle_group(spark):
+    texts = [prose(4 + no % 9, no, vocabulary=9) for no in range(300)]
+    rows = frame(spark, enumerate(map(str.encode, texts)), "id long, text binary")
+    groups = [set() for _ in texts]
+    for group, text_id in rare_shingle_groups(rows, Signatures(shingle_words=1)).collect():
+        groups[text_id].add(group)
+    sets = [shingles(text.split(), 1) for text in texts]
+    similar = [(a, b) for a, b in combinations(range(300), 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    assert len(similar) > 1_000 and all(groups[a] & groups[b] for a, b in similar)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = docs_frame(spark, corpus())
     kept = {doc_id for doc_id, _, _, leads in near_components(corpus(), 0.8) if leads}
