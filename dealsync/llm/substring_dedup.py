@@ -3,10 +3,10 @@
 1. Every text is cut into blocks of half a window, without overlap, and these are the index. Any
    window holds one whole block, so every repeat of a window's length contains an anchor.
 2. The index is probed with the run of a block's length that starts at each word of each text.
-3. A hit is extended to the left and to the right, into each window that holds it. Comparing hits in
-   pairs would be quadratic for a popular block, so extensions meet by their hashes instead, of
-   which 96 bits and more must agree. Extensions that follow one another in both texts are chained
-   until the repeat ends.
+3. A hit grows into each window that holds it. Comparing hits in pairs would be quadratic for a
+   popular block, so the windows meet by their hashes, and each keeps one earlier partner.
+4. ``repeat_extension`` compares the two texts word by word from there, to the left and to the
+   right, until they differ. Only what the words confirm is a repeat.
 
 Texts are shuffled only by their own id. What is sent per word is a few bytes.
 """
@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsync.llm.buffers import Texts, Words, byte_runs, covered_by, list_items, rolling_hashes
 from dealsync.llm.frames import id_and_bytes, settle, total
 from dealsync.llm.key_matching import Entries, earlier_places, is_reported, keys_by_id, with_keys
+from dealsync.llm.repeat_extension import maximal_repeats
 
 # A word with its space, for sizing the index.
 _BYTES_PER_WORD = 5
@@ -56,28 +57,27 @@ class SubstringDedup:
     def find_repeats(self, docs: DataFrame) -> DataFrame:
         """The id, ``start`` and ``n_words`` of each repeat, its ``source_id`` and ``source_start``.
 
-        Words are counted from 0. The source is one of the earlier occurrences.
+        Words are counted from 0. The source is one of the earlier occurrences, and the repeat can't
+        be extended against it. A repeat that lies inside another one isn't listed.
         """
         texts = id_and_bytes(docs, self.id_column, self.text_column).where(F.col("id").isNotNull())
         n_words = total(texts, F.octet_length("text")) // _BYTES_PER_WORD
         hits = keys_by_id(texts, self._probes, n_words)
         n_windows = min(total(hits, F.size("keys")) * self.block, n_words)
         matched = earlier_places(with_keys(texts, hits), self._extensions, n_windows)
-
-        diagonal = ["id", "source_id", "shift"]
-        place_on_diagonal = F.row_number().over(Window.partitionBy(diagonal).orderBy("place"))
-        return (
-            matched.withColumn("shift", F.col("source_place") - F.col("place"))
-            .withColumn("chain", F.col("place") - place_on_diagonal)
-            .groupBy(*diagonal, "chain")
-            .agg(F.min("place").alias("start"), (F.count("*") + self.window - 1).alias("n_words"))
-            .select(
-                F.col("id").alias(self.id_column),
-                "start",
-                "n_words",
-                "source_id",
-                (F.col("start") + F.col("shift")).alias("source_start"),
-            )
+        windows = matched.selectExpr(
+            "id",
+            "source_id",
+            "source_place - place AS shift",
+            "place AS first",
+            f"place + {self.window - 1} AS last",
+        )
+        return maximal_repeats(texts, windows, self.window).select(
+            F.col("id").alias(self.id_column),
+            F.col("first").alias("start"),
+            F.expr("last - first + 1 AS n_words"),
+            "source_id",
+            F.expr("first + shift AS source_start"),
         )
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:

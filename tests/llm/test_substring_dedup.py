@@ -2,9 +2,10 @@
 
 import pytest
 
+from dealsync.llm.repeat_extension import maximal_repeats
 from dealsync.llm.substring_dedup import SubstringDedup
 from tests.llm.support import by_id, docs_frame, prose, repeated_words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 def corpus():
@@ -56,7 +57,25 @@ def test_a_repeat_is_maximal_and_names_its_source(spark):
     assert [tuple(repeat) for repeat in repeats if repeat.doc_id == 2] == [(2, 4, 57, 1, 13)]
     for doc_id, start, n, source_id, source_start in repeats:
         assert (source_id, source_start) < (doc_id, start)
-        assert texts[doc_id][start : start + n] == texts[source_id][source_start : source_start + n]
+        own = [0, *texts[doc_id], 0][start : start + n + 2]
+        source = [1, *texts[source_id], 1][source_start : source_start + n + 2]
+        assert [a == b for a, b in zip(own, source)] == [False, *[True] * n, False]
+
+
+def test_a_copy_is_one_repeat_although_its_middle_is_older(spark):
+    middle = prose(25, "middle")
+    text = f"{prose(20, 'start')} {middle} {prose(15, 'end')}"
+    repeats = SubstringDedup().find_repeats(docs_frame(spark, [(1, middle), (2, text), (3, text)]))
+    assert_same_rows(repeats, [(2, 20, 25, 1, 0), (3, 0, 60, 2, 0)])
+
+
+def test_the_words_decide_how_far_a_match_reaches(spark):
+    long = prose(5_000, "long")
+    rows = [(1, f"a {long} b"), (2, f"c d e {long}"), (3, prose(50, "other"))]
+    texts = frame(spark, [(i, text.encode()) for i, text in rows], "id long, text binary")
+    claims = [(2, 1, -2, 3_000, 3_019), (3, 1, 0, 0, 19)]
+    matches = frame(spark, claims, "id long, source_id long, shift int, first int, last int")
+    assert_same_rows(maximal_repeats(texts, matches, 20), [(2, 1, -2, 3, 5_002)])
 
 
 def test_an_empty_table_stays_empty(spark):
