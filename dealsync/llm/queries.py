@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import constant
 from dealsync.llm.decontamination import ContainmentSearch
+from dealsync.llm.edit_sensitivity import compare_with_edits
 from dealsync.llm.frames import settle
 from dealsync.llm.html_extraction import extract_main_text
 from dealsync.llm.language_id import identify_languages, train_language_model
@@ -147,6 +148,19 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its fingerprint, and how near that is to an edited text's and the next's."""
+    return compare_with_edits(read_as_stored(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archive back, and return what it holds of each."""
     archive = WarcArchive(spark, new_work_folder(spark, "warc"))

@@ -1,10 +1,12 @@
 """Fingerprints against their definition and against exact similarities."""
 
 from statistics import mean
+from struct import pack
 
 import pytest
+from xxhash import xxh64_intdigest
 
-from dealsync.llm.fingerprints import Fingerprinter
+from dealsync.llm.fingerprints import DIRECT_PROBES, Fingerprinter
 from dealsync.llm.shingles import lower_words, shingle_hashes
 from tests.llm.support import docs_frame, jaccard, prose, shingles, words
 from tests.support import frame
@@ -16,16 +18,27 @@ def estimates(spark, printer, pairs):
     return [row[0] for row in prints.select(printer.similarity("a", "b")).collect()]
 
 
-def test_a_filled_bin_holds_the_low_bits_of_its_least_hash(spark):
+def pair_hash(first, second):
+    """Spark's xxhash64 of two packed numbers."""
+    return (xxh64_intdigest(second, xxh64_intdigest(first, 42)) + 2**63) % 2**64 - 2**63
+
+
+def test_a_bin_holds_the_low_bits_of_its_least_hash_or_of_a_loan(spark):
+    attempts = (f"pmod(hash(int(id), {attempt}), 128)" for attempt in range(DIRECT_PROBES))
+    probes = spark.range(128).selectExpr(*attempts).collect()
     docs = docs_frame(spark, [(n, prose(n, n)) for n in (1, 30, 300, 100_000)])
     printed = Fingerprinter().add_fingerprints(docs)
     for fingerprint, hashes in printed.select(
         "fingerprint", shingle_hashes(lower_words("text"), 5)
     ).collect():
-        least = {(value >> 57) + 64: value & 0xFF for value in sorted(hashes, reverse=True)}
-        stored = bytes.fromhex(fingerprint)
-        assert len(stored) == 128
-        assert {number: stored[number] for number in least} == least
+        least = {(value >> 57) + 64: value for value in sorted(hashes, reverse=True)}
+        expected = []
+        for number in range(128):
+            own = pack("<i", number)
+            ranked = min(least, key=lambda other: pair_hash(own, pack("<i", other)))
+            lender = next(other for other in (*probes[number], ranked) if other in least)
+            expected.append(least.get(number, pair_hash(pack("<q", least[lender]), own)) & 0xFF)
+        assert bytes.fromhex(fingerprint) == bytes(expected)
 
 
 @pytest.mark.parametrize("printer", [Fingerprinter(), Fingerprinter(bins=256, bits=1)])
