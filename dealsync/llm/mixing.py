@@ -47,7 +47,9 @@ class Mixer:
     Null is a source like any other, and a source without a weight is left out. A null size is 0,
     and a document without a positive priority gets whole copies only. A document's draw depends on
     the seed, its id and its size alone, so reruns agree. Repeated rows all count towards their
-    source and are taken or left together. An empty table gives an empty mix.
+    source; they tie, so they are taken or left together, whichever comes nearer to the target. A
+    document is never cut, so a very long one can make its source miss by half its size. An empty
+    table gives an empty mix.
     """
 
     volume: float = 1.0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dealsync.functions.expressions import ColumnOrName, constant, let, texts
 from dealsync.llm.boosting import BoostedTrees, fit_trees
 from dealsync.llm.frames import settle
+from dealsync.operators.broadcasting import collect_settings
 from dealsync.schema import ddl
 
 ALLOW, BLOCK = "allow", "block"
@@ -121,7 +122,7 @@ def train_url_model(
     labelled: DataFrame,
     *,
     max_examples: int = 1_000_000,
-    max_suffixes: int = 512,
+    max_suffixes: int | None = 512,
     url_column: str = "url",
     label_column: str = "blocked",
     **tree_options: float,
@@ -129,8 +130,9 @@ def train_url_model(
     """Learn from URLs with a boolean label; rows whose label is null are ignored.
 
     A repeated example counts once. Of more than ``max_examples``, about that many are drawn by
-    their hash. The commonest ``max_suffixes`` suffixes get statistics of their own.
-    ``tree_options`` go to ``fit_trees``. Without examples, every URL scores one half.
+    their hash. The commonest ``max_suffixes`` suffixes get statistics of their own; with None all
+    do, and must fit a broadcast. ``tree_options`` go to ``fit_trees``. Without examples, every URL
+    scores one half.
     """
     examples = settle(
         labelled.select(F.col(url_column).alias("url"), F.col(label_column).alias("label"))
@@ -139,16 +141,16 @@ def train_url_model(
     )
     n, n_blocked = examples.agg(F.count("*"), F.count_if("label")).first()
     overall = (n_blocked + 1) / (n + 2)
-    commonest = (
+    counts = (
         examples.select(F.explode(_suffixes("url")).alias("suffix"), "label")
         .groupBy("suffix")
         .agg(F.count("*").alias("n"), F.count_if("label"))
-        .orderBy(F.desc("n"), "suffix")
-        .take(max_suffixes)
     )
+    if max_suffixes is not None:
+        counts = counts.orderBy(F.desc("n"), "suffix").limit(max_suffixes)
     known = {
         suffix: (own / n, (blocked + _PRIOR_EXAMPLES * overall) / (own + _PRIOR_EXAMPLES))
-        for suffix, own, blocked in commonest
+        for suffix, own, blocked in collect_settings(counts, "the list of suffixes")
     }
     suffixes = SuffixStatistics(overall, known)
     sample = examples.where(F.pmod(F.xxhash64("url"), max(n, 1)) < max_examples)

@@ -83,3 +83,17 @@ def test_the_mix_repeats_whole_rows(spark):
     )
     expected = [(*row, copy) for row in docs.collect() if row.source != "b" for copy in (1, 2)]
     assert_same_rows(mixed, expected)
+
+
+@pytest.mark.parametrize(("volume", "copies"), [(0.4, 0), (0.6, 1)])
+def test_a_tie_or_a_huge_document_at_the_cut_goes_the_nearer_way(spark, volume, copies):
+    docs = docs_frame(spark, [(1, "tied", 10**11)] * 10 + [(2, "huge", 10**12)], SIZED)
+    mixer = Mixer(volume)
+    drawn = mixer.count_copies(docs, mixer.plan(docs, cycled_weights(docs, [1])))
+    assert_same_rows(drawn.select("doc_id", "copies"), [(1, copies)] * 10 + [(2, copies)])
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    docs = docs_frame(spark, [], SIZED)
+    mixed = Mixer(1.5, 2).mix(docs, F.col("size"), cycled_weights(docs, [1]))
+    assert (mixed.columns, mixed.collect()) == ([*docs.columns, "copy_no"], [])

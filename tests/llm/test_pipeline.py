@@ -1,5 +1,6 @@
 """The stages together, on sample documents with planted cases."""
 
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -32,6 +33,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, sample_dir, tmp
     planted = [
         (100, None, None, None),
         (101, "1 2 3", lang, None),
+        (106, "", lang, None),
         (102, longest, lang, None),
         (103, longest + " and the end", None, None),
         (104, " ".join([*backwards[300:400], item]), lang, None),
@@ -49,6 +51,18 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, sample_dir, tmp
     assert abs(sum(len(row.text.split()) for row in mixed) - 1.5 * sum(sizes)) <= max(sizes) / 2
 
 
+def test_very_long_texts_pass_through_all_stages_whole(spark, sample_dir, tmp_path):
+    sample = max(table_rows(sample_dir, "documents"), key=lambda row: row["n_chars"])
+    one, other = (
+        " ".join(random.Random(seed).choices(sample["text"].split(), k=100_000)) for seed in (1, 2)
+    )
+    item = "an item at the very end of a long text"
+    texts = [f"{one} token={TOKEN}", one, f"{other} {item}"]
+    docs = [(no, text, sample["lang"], "books") for no, text in enumerate(texts)]
+    mixed = run(spark, tmp_path, docs, [(1, item)]).collect()
+    assert {(row.doc_id, row.text) for row in mixed} == {(0, f"{one} token=[SECRET]")}
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     mixed = run(spark, tmp_path, [], [(1, "an item of six plain words")])
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", *CLASHING, "copy_no"]

@@ -1,6 +1,9 @@
 """Rules worked out by hand, and trees judged on URLs that they haven't seen."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from dealsync.llm.boosting import fit_trees
 from dealsync.llm.queries import URL_RULES
 from dealsync.llm.url_filter import Rule, judge_urls, lexical_features, train_url_model
 from tests.llm.support import docs_frame
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, table_rows
 
 LABELLED = "url string, blocked boolean"
 
@@ -42,6 +45,51 @@ def made_up_url(draw):
     return f"https://site{draw.randrange(999)}.{suffix}{path}?{query}", blocked
 
 
+def plain_judgement(url, model):
+    """The host, the path, the rule, the score and the verdict of one URL."""
+    url = url or ""
+    host, path, query = re.match(r"([^/?#]*)([^?#]*)\??([^#]*)", url.partition("://")[2]).groups()
+
+    def digit_ratio(text):
+        return len(re.findall("[0-9]", text)) / max(len(text), 1)
+
+    def entropy(text):
+        return sum(n / len(text) * math.log2(len(text) / n) for n in Counter(text).values())
+
+    features = [*map(len, (url, host, path, query))]
+    features += map(len, map(re.findall, ["[^.]+", "[^/]+", "-"], [host, path, host]))
+    features += [measure(text) for measure in (digit_ratio, entropy) for text in (url, host)]
+    features += [len(re.findall("[^&;]+", query)), len(re.findall("(?i)%[0-9a-f]{2}", url))]
+    host = host.encode().lower().decode()
+    top_level = "".join(re.findall(r"\.([^.:]*)(?::[0-9]*)?\Z", host))
+    extension = "".join(re.findall(r"(?a)\.(\w{1,8})\Z", path)).lower()
+    for suffix in (f"host.{top_level}", f"path.{extension}"):
+        features += model.suffixes.known.get(suffix, (0, model.suffixes.block_share))
+
+    log_odds = model.trees.bias
+    for tree in model.trees.trees:
+        node = 0
+        while node < len(tree.cuts):
+            cell = math.floor(32 * math.asinh(features[tree.features[node]]))
+            node = 2 * node + 1 + (cell > tree.cuts[node])
+        log_odds += tree.values[node]
+    fits = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    rule = max(fits, key=lambda r: len(r.host + r.path), default=None)
+    verdict = rule.verdict if rule else "block" if log_odds > 0 else "allow"
+    return host, path, rule and rule.host + rule.path, 1 / (1 + math.exp(-log_odds)), verdict
+
+
+def test_rules_features_and_trees_together(spark, sample_dir):
+    draw = random.Random(5)
+    examples = [made_up_url(draw) for _ in range(400)]
+    model = train_url_model(frame(spark, examples, LABELLED), max_suffixes=None, n_trees=3)
+    assert len(model.suffixes.known) == 4
+    urls = [row[0] for row in examples + JUDGED]
+    urls += [page["url"] for page in table_rows(sample_dir, "pages")]
+    judged = judge_urls(frame(spark, zip(urls), "url string"), URL_RULES, model)
+    assert_same_rows(judged, [(url, *plain_judgement(url, model)) for url in urls])
+
+
 def test_the_longest_fitting_rule_decides(spark):
     untrained = train_url_model(docs_frame(spark, [], LABELLED))
     pages = docs_frame(spark, [(row[0], "old") for row in JUDGED * 2], "url string, rule string")
