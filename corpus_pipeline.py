@@ -20,28 +20,48 @@ from dealsync.sources.tables import read_as_stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in none of the labelled languages."""
+    """Drop texts that are null, have no letter or are in none of the labelled languages.
+
+    A text of any length is judged whole and by itself, so repeated rows stay or go together. One
+    that ties between known languages stays.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group linked by a similarity of 0.8 or more."""
+    """Keep one row, that with the least id, of each group linked by a similarity of 0.8 or more.
+
+    Whole texts are compared, however long. Of repeated rows, which tie for the least id, one stays.
+    Rows without an id, and null or blank texts, are duplicates of nothing.
+    """
     return NearDedup().drop_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of an item of the table ``benchmark``."""
+    """Drop the documents that hold half or more of an item of the table ``benchmark``.
+
+    The item may stand anywhere in a text of any length, and exactly half counts. Null and empty
+    texts stay, and repeated rows stay or go together.
+    """
     return ContainmentSearch().drop_contaminated(docs, read_as_stored(spark, sf_dir, "benchmark"))
 
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask and count ``n_chars`` anew. All documents stay."""
+    """Replace every secret by a mask and count ``n_chars`` anew. All documents stay.
+
+    Texts and secrets may be of any length, and secrets that overlap or tie get one mask. Null and
+    empty texts stay as they are, and repeated rows are masked alike.
+    """
     masked = mask_secrets(docs, frequent_words(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, numbered in ``copy_no``, to meet the sources' weights."""
+    """Take each document up to twice, numbered in ``copy_no``, to meet the sources' weights.
+
+    Null is a source too. A long text is never cut, and a null or empty one gets only the copies
+    that all of its source get. Repeated rows tie in the draw, and are taken or left together.
+    """
     return TRAINING_MIX.mix(docs, word_count("text"), cycled_weights(docs, SOURCE_WEIGHTS))
 
 
