@@ -3,7 +3,8 @@
 A task first resolves the equal keys within each chunk of its own entries and passes on one entry
 per key, so a hot key reaches the shuffle once per chunk. The rest travel as packed columns, one row
 per chunk and hash bucket. The number of buckets follows the number of entries, so a bucket is no
-larger than a chunk however large the corpus is.
+larger than a chunk however large the corpus is. A chunk is cut into at most ``FAN_OUT`` rows, so
+that they stay well filled. With more buckets it goes to runs of them, and is cut again there.
 
 Entries are made from rows in the order of their ``id``, so a task that is run again cuts the same
 chunks.
@@ -11,6 +12,7 @@ chunks.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ Entries = dict[str, np.ndarray]
 EntrySource = Callable[[pa.RecordBatch], Iterable[Entries]]
 
 CHUNK_ENTRIES = 1 << 19
+FAN_OUT = 1 << 11
 
 # Buckets are made smaller than a chunk, down to this size, if tasks would otherwise be idle.
 _LEAST_BUCKET_ENTRIES = 1 << 13
@@ -103,41 +106,86 @@ def _match(
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for_all_tasks = min(2 * n_partitions, n_entries // _LEAST_BUCKET_ENTRIES + 1)
     n_buckets = max(math.ceil(n_entries / CHUNK_ENTRIES), for_all_tasks)
-    sent = {"key": np.uint32, **fields}
-    packet = pa.schema({"route": pa.int64(), **dict.fromkeys([*sent, "found"], pa.binary())})
+    hop = _Hop(fields)
+    while hop.width * FAN_OUT < n_buckets:
+        hop = _Hop(fields, hop.width * FAN_OUT, hop)
+    first_hop, packet = hop, from_arrow_schema(hop.schema)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in entries_of(batch))
         for chunk in _chunks(parts, {"key": np.uint64, **fields}):
-            # What a chunk found by itself takes a route of its own, which is negative.
-            own_route = ~int((chunk["key"] + chunk["id"].view(np.uint64)).sum() >> 1)
+            origin = int((chunk["key"] + chunk["id"].view(np.uint64)).sum() >> 1)
             bucket = (chunk["key"] >> _KEPT_BITS) * np.uint64(n_buckets) >> (64 - _KEPT_BITS)
             chunk["key"] = bucket.view(np.int64) << _KEPT_BITS | chunk["key"].astype(np.uint32)
             found, passed = resolve(chunk, False)
+            # What a chunk found by itself takes a route of its own, which is negative.
             found_bytes = pa.record_batch(found, result).serialize().to_pybytes()
-            yield pa.RecordBatch.from_pylist([{"route": own_route, "found": found_bytes}], packet)
-
-            bucket = bucket.astype(np.min_scalar_type(n_buckets))
-            passed = passed[np.argsort(bucket[passed], kind="stable")]
-            bounds = np.append(np.flatnonzero(starts_of_runs(bucket[passed])), len(passed))
-            columns = (chunk[name][passed].astype(kind, copy=False) for name, kind in sent.items())
-            packed = [Texts(c.view(np.uint8), bounds * c.itemsize).to_arrow() for c in columns]
-            routes = bucket[passed[bounds[:-1]]].astype(np.int64)
-            yield pa.record_batch([routes, *packed, pa.nulls(len(routes), pa.binary())], packet)
+            own = {"route": ~origin, "found": found_bytes}
+            yield pa.RecordBatch.from_pylist([own], first_hop.schema)
+            yield first_hop.pack(chunk, passed, origin)
 
     def receive(packets: pa.Table) -> pa.Table:
-        route = packets["route"][0].as_py()
-        if route < 0:
+        if packets["route"][0].as_py() < 0:
             found = [pa.ipc.read_record_batch(one.as_buffer(), result) for one in packets["found"]]
             return pa.Table.from_batches(found, result)
-        bucket = {name: Texts.of(packets[name]).data.view(kind) for name, kind in sent.items()}
-        bucket["key"] = np.int64(route << _KEPT_BITS) | bucket["key"]
-        return pa.table(resolve(bucket, True)[0], result)
+        return pa.table(resolve(_Hop(fields).unpack(packets), True)[0], result)
 
-    packets = rows.sortWithinPartitions("id").mapInArrow(send, from_arrow_schema(packet))
+    packets = rows.sortWithinPartitions("id").mapInArrow(send, packet)
+    while hop.onward:
+        packets = packets.groupBy("route", "share").applyInArrow(hop.relay(), packet)
+        hop = hop.onward
     return packets.groupBy("route").applyInArrow(receive, from_arrow_schema(result))
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """A shuffle whose routes each lead to ``width`` buckets, and have as many receivers."""
+
+    fields: dict[str, type]
+    width: int = 1
+    onward: "_Hop | None" = None
+
+    @property
+    def schema(self) -> pa.Schema:
+        packed = dict.fromkeys(["key", *self.fields, "found"], pa.binary())
+        return pa.schema({"route": pa.int64(), "share": pa.int64(), **packed})
+
+    def pack(self, entries: Entries, passed: np.ndarray, origin: int) -> pa.RecordBatch:
+        """One row per route for the ``passed`` entries. Their ``origin`` picks the receiver."""
+        routes = (entries["key"][passed] >> _KEPT_BITS) // self.width
+        # The routes of one call are consecutive, so their low bits tell them apart and sort faster.
+        order = np.argsort(routes.astype(np.uint16), kind="stable")
+        routes, passed = routes[order], passed[order]
+        bounds = np.append(np.flatnonzero(starts_of_runs(routes)), len(passed))
+        columns = (entries[name][passed].astype(kind, copy=False) for name, kind in self._sent())
+        packed = [Texts(c.view(np.uint8), bounds * c.itemsize).to_arrow() for c in columns]
+        routes = routes[bounds[:-1]]
+        shares = np.full(len(routes), origin % self.width)
+        nothing = pa.nulls(len(routes), pa.binary())
+        return pa.record_batch([routes, shares, *packed, nothing], self.schema)
+
+    def unpack(self, packets: pa.Table) -> Entries:
+        entries = {name: Texts.of(packets[name]).data.view(kind) for name, kind in self._sent()}
+        if not self.onward:
+            entries["key"] = np.int64(packets["route"][0].as_py() << _KEPT_BITS) | entries["key"]
+        return entries
+
+    def relay(self) -> Callable[[pa.Table], pa.Table]:
+        """What a receiver does: cut its packets anew, for the routes of the hop ``onward``."""
+
+        def cut_anew(packets: pa.Table) -> pa.Table:
+            if packets["route"][0].as_py() < 0:
+                return packets
+            entries, share = self.unpack(packets), packets["share"][0].as_py()
+            return pa.table(self.onward.pack(entries, np.arange(len(entries["key"])), share))
+
+        return cut_anew
+
+    def _sent(self) -> Iterable[tuple[str, type]]:
+        # On the last hop the route is the bucket, so a key needs only its kept bits.
+        return {"key": np.int64 if self.onward else np.uint32, **self.fields}.items()
+
+
 def _chunks(parts: Iterable[Entries], kinds: dict[str, type]) -> Iterator[Entries]:
     def joined() -> Entries:
         return {

@@ -12,10 +12,11 @@ from dealsync.llm.buffers import mix
 from tests.support import assert_same_rows, frame
 
 
-@pytest.fixture
-def entries(spark, monkeypatch):
+@pytest.fixture(params=[2_048, 4], ids=["one hop", "three hops"])
+def entries(spark, monkeypatch, request):
     """Rows of which a third have one key, and a source that hands them over in small parts."""
     monkeypatch.setattr(key_matching, "CHUNK_ENTRIES", 64)
+    monkeypatch.setattr(key_matching, "FAN_OUT", request.param)
     draw = random.Random(1)
     rows = [(i - 500, draw.randrange(2000) if i % 3 else 7, i % 4 == 0) for i in range(3000)]
 
