@@ -2,7 +2,8 @@
 
 A source doesn't travel whole to the texts that repeat it. It cuts each wanted passage once, with a
 margin, and the repeating text compares that with its own words. The few repeats that run through
-their margin ask again with a much wider one.
+their margin ask again with a wider one. A repeat that others make needless doesn't, so the work
+follows a text's length even if it matches a source at every multiple of a period.
 """
 
 import re
@@ -22,7 +23,7 @@ from dealsync.llm.key_matching import with_keys
 from dealsync.operators.skew import balanced_join
 
 # The words on either side that are compared at first, and the factor by which they grow.
-_FIRST_MARGIN, _MARGIN_GROWTH = 16, 64
+_FIRST_MARGIN, _MARGIN_GROWTH = 16, 8
 
 # A source is asked for at most so many passages in one row.
 _PASSAGES_PER_ROW = 4096
@@ -38,16 +39,19 @@ _Row = dict[str, Any]
 
 
 def maximal_repeats(texts: DataFrame, matches: DataFrame, least_words: int) -> DataFrame:
-    """The repeats of ``least_words`` or more that hold the matches, but for those inside another.
+    """Maximal repeats that hold all the matches, which have ``least_words`` words each.
 
     Both say that the words ``first`` to ``last`` of the text ``id`` stand in the text ``source_id``
-    too, ``shift`` places further on. A match that the words don't bear out is dropped.
+    too, ``shift`` places further on. A match that the words don't bear out is dropped, and no
+    repeat lies inside another.
     """
-    found, margin = [], _FIRST_MARGIN
-    while not found or not matches.isEmpty():
-        grown = settle(_compare(texts, matches, least_words, margin))
+    found, growing, margin = [], settle(_chained(matches)), _FIRST_MARGIN
+    while not found or not growing.isEmpty():
+        ids = growing.select(F.explode(F.array("id", "source_id"))).distinct()
+        texts = settle(filter_by_keys(texts, F.col("id"), ids, keep=True))
+        grown = settle(_compare(texts, growing, least_words, margin))
         found.append(grown.where("NOT is_open"))
-        matches, margin = grown.where("is_open"), margin * _MARGIN_GROWTH
+        growing, margin = grown.where("is_open"), margin * _MARGIN_GROWTH
 
     longest_first = Window.partitionBy("id").orderBy("first", F.desc("last"), "source_id", "shift")
     covered = F.max("last").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
@@ -55,15 +59,24 @@ def maximal_repeats(texts: DataFrame, matches: DataFrame, least_words: int) -> D
     return repeats.where("covered IS NULL OR covered < last").drop("is_open", "covered")
 
 
+def _chained(matches: DataFrame) -> DataFrame:
+    """Unite the matches that follow one another closely in both texts."""
+    diagonal, ends = ["id", "source_id", "shift"], [F.min("first"), F.max("last")]
+    zones = matches.groupBy(*diagonal, F.floor(F.col("first") / (4 * _FIRST_MARGIN))).agg(*ends)
+    chain = F.col("zone") - F.row_number().over(Window.partitionBy(diagonal).orderBy("zone"))
+    chains = zones.toDF(*diagonal, "zone", "first", "last").withColumn("chain", chain)
+    return chains.groupBy(*diagonal, "chain").agg(*ends).toDF(*diagonal, "chain", "first", "last")
+
+
 def _compare(texts: DataFrame, matches: DataFrame, least_words: int, margin: int) -> DataFrame:
-    """The equal stretches along each diagonal with matches, within ``margin`` words of those."""
-    first, last, shift = F.min("first"), F.max("last"), F.col("shift")
-    diagonals = settle(
-        matches.groupBy("id", "source_id", "shift").agg(
-            F.array(first, last).alias("matched"),
-            F.greatest(first + shift - margin, shift, F.lit(0)).cast("long").alias("first"),
-            (last + shift + margin).cast("long").alias("last"),
-        )
+    """The equal stretches that the matches are part of, as far as ``margin`` words beyond them."""
+    diagonals = matches.selectExpr(
+        "id",
+        "source_id",
+        "shift",
+        "array(first, last) AS matched",
+        f"bigint(greatest(first + shift - {margin}L, shift, 0)) AS first",
+        f"last + shift + {margin}L AS last",
     )
     number = F.row_number().over(Window.partitionBy("source_id").orderBy("first", "last"))
     orders = (
@@ -73,23 +86,17 @@ def _compare(texts: DataFrame, matches: DataFrame, least_words: int, margin: int
         .groupBy(F.col("source_id").alias("id"), "part")
         .agg(F.collect_list(F.struct("first", "last")).alias("asked"))
     )
-    sources = _with_texts(orders, texts, diagonals.select("source_id"))
-    passages = settle(_by_words(sources, _cut, _PASSAGES))
+    passages = settle(_by_words(with_keys(texts, orders), _cut, _PASSAGES))
     delivered = (
         balanced_join(diagonals, passages, _PASSAGE)
         .groupBy("id")
         .agg(F.collect_list(F.struct(*_PASSAGE, "shift", "matched", "words")).alias("asked"))
     )
-    repeating = _with_texts(delivered, texts, diagonals.select("id"))
-    return _by_words(repeating, partial(_equal_stretches, least_words), _REPEATS)
-
-
-def _with_texts(rows: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFrame:
-    return with_keys(filter_by_keys(texts, F.col("id"), ids.distinct(), keep=True), rows)
+    return _by_words(with_keys(texts, delivered), partial(_needed, least_words), _REPEATS)
 
 
 def _by_words(
-    rows: DataFrame, answer: Callable[[int, list[bytes], _Row], Iterable[_Row]], columns: str
+    rows: DataFrame, answer: Callable[[int, list[bytes], list[_Row]], Iterable[_Row]], columns: str
 ) -> DataFrame:
     """Split each text into words once, and ``answer`` all that it is ``asked``."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
@@ -97,8 +104,7 @@ def _by_words(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers, n_words = [], 0
         for row in (row for batch in batches for row in batch.to_pylist()):
-            words = row["text"].split()
-            for one in (one for asked in row["asked"] for one in answer(row["id"], words, asked)):
+            for one in answer(row["id"], row["text"].split(), row["asked"]):
                 answers.append(one)
                 if (n_words := n_words + one["last"] - one["first"] + 1) > _BATCH_WORDS:
                     yield pa.RecordBatch.from_pylist(answers, schema)
@@ -108,14 +114,29 @@ def _by_words(
     return rows.mapInArrow(run, columns)
 
 
-def _cut(source_id: int, words: list[bytes], wanted: _Row) -> Iterator[_Row]:
-    passage = b" ".join(words[wanted["first"] : wanted["last"] + 1])
-    yield wanted | {"source_id": source_id, "words": passage}
+def _cut(source_id: int, words: list[bytes], wanted: list[_Row]) -> Iterator[_Row]:
+    for ends in wanted:
+        passage = b" ".join(words[ends["first"] : ends["last"] + 1])
+        yield ends | {"source_id": source_id, "words": passage}
+
+
+def _needed(least_words: int, own_id: int, words: list[bytes], passages: list[_Row]) -> list[_Row]:
+    """The fewest equal stretches that hold every run of ``least_words`` that any of them holds."""
+    stretches = (one for passage in passages for one in _stretches(least_words, words, passage))
+    kept: list[_Row] = []
+    for one in sorted(stretches, key=_longest_first):
+        if not kept or one["last"] > kept[-1]["last"]:
+            if len(kept) > 1 and one["first"] <= kept[-2]["last"] - least_words + 2:
+                kept.pop()
+            kept.append(one | {"id": own_id})
+    return kept
+
+
+def _longest_first(stretch: _Row) -> tuple[int, ...]:
+    return stretch["first"], -stretch["last"], stretch["source_id"], stretch["shift"]
 
 
-def _equal_stretches(
-    least_words: int, own_id: int, words: list[bytes], passage: _Row
-) -> Iterator[_Row]:
+def _stretches(least_words: int, words: list[bytes], passage: _Row) -> Iterator[_Row]:
     low, high = passage["first"] - passage["shift"], passage["last"] - passage["shift"]
     is_equal = bytes(map(eq, words[low : high + 1], passage["words"].split()))
     first_matched, last_matched = passage["matched"]
@@ -123,4 +144,4 @@ def _equal_stretches(
         first, last = low + stretch.start(), low + stretch.end() - 1
         if first <= last_matched and last >= first_matched:
             is_open = last == high or (first == low and low > 0 and passage["first"] > 0)
-            yield passage | {"id": own_id, "first": first, "last": last, "is_open": is_open}
+            yield passage | {"first": first, "last": last, "is_open": is_open}

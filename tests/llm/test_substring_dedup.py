@@ -69,6 +69,11 @@ def test_a_copy_is_one_repeat_although_its_middle_is_older(spark):
     assert_same_rows(repeats, [(2, 20, 25, 1, 0), (3, 0, 60, 2, 0)])
 
 
+def test_a_line_that_is_repeated_on_and_on_is_one_repeat(spark):
+    repeats = SubstringDedup().find_repeats(docs_frame(spark, [(1, f"{prose(7, 1)}\n" * 1_000)]))
+    assert_same_rows(repeats, [(1, 7, 6_993, 1, 0)])
+
+
 def test_the_words_decide_how_far_a_match_reaches(spark):
     long = prose(5_000, "long")
     rows = [(1, f"a {long} b"), (2, f"c d e {long}"), (3, prose(50, "other"))]
