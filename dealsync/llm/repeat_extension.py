@@ -9,8 +9,9 @@ follows a text's length even if it matches a source at every multiple of a perio
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from itertools import chain, islice
 from operator import eq
-from typing import Any
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -35,7 +36,23 @@ _PASSAGE = ["source_id", "first", "last"]
 _PASSAGES = "source_id long, first long, last long, words binary"
 _REPEATS = "id long, source_id long, shift long, first long, last long, is_open boolean"
 
-_Row = dict[str, Any]
+
+class _Passage(NamedTuple):
+    source_id: int
+    first: int
+    last: int
+    words: bytes
+
+
+class _Repeat(NamedTuple):
+    """One that ``is_open`` reaches the edge of what was compared, and may go on."""
+
+    id: int
+    source_id: int
+    shift: int
+    first: int
+    last: int
+    is_open: bool
 
 
 def maximal_repeats(texts: DataFrame, matches: DataFrame, least_words: int) -> DataFrame:
@@ -74,7 +91,8 @@ def _compare(texts: DataFrame, matches: DataFrame, least_words: int, margin: int
         "id",
         "source_id",
         "shift",
-        "array(first, last) AS matched",
+        "first AS first_matched",
+        "last AS last_matched",
         f"bigint(greatest(first + shift - {margin}L, shift, 0)) AS first",
         f"last + shift + {margin}L AS last",
     )
@@ -87,61 +105,65 @@ def _compare(texts: DataFrame, matches: DataFrame, least_words: int, margin: int
         .agg(F.collect_list(F.struct("first", "last")).alias("asked"))
     )
     passages = settle(_by_words(with_keys(texts, orders), _cut, _PASSAGES))
+    match = "shift", "first_matched", "last_matched"
     delivered = (
         balanced_join(diagonals, passages, _PASSAGE)
         .groupBy("id")
-        .agg(F.collect_list(F.struct(*_PASSAGE, "shift", "matched", "words")).alias("asked"))
+        .agg(F.collect_list(F.struct(*_PASSAGE, "words", *match)).alias("asked"))
     )
     return _by_words(with_keys(texts, delivered), partial(_needed, least_words), _REPEATS)
 
 
 def _by_words(
-    rows: DataFrame, answer: Callable[[int, list[bytes], list[_Row]], Iterable[_Row]], columns: str
+    rows: DataFrame, answer: Callable[..., Iterable[_Passage | _Repeat]], columns: str
 ) -> DataFrame:
     """Split each text into words once, and ``answer`` all that it is ``asked``."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
+    fields = pa.struct(to_arrow_schema(StructType.fromDDL(columns)))
+
+    def answers(batch: pa.RecordBatch) -> Iterator[_Passage | _Repeat]:
+        asked = _as_tuples(batch["asked"].flatten().flatten())
+        texts = _as_tuples([batch["id"], batch["text"], batch["asked"].value_lengths()])
+        for text_id, text, n_asked in texts:
+            yield from answer(text_id, text.split(), islice(asked, n_asked))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answers, n_words = [], 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            for one in answer(row["id"], row["text"].split(), row["asked"]):
-                answers.append(one)
-                if (n_words := n_words + one["last"] - one["first"] + 1) > _BATCH_WORDS:
-                    yield pa.RecordBatch.from_pylist(answers, schema)
-                    answers, n_words = [], 0
-        yield pa.RecordBatch.from_pylist(answers, schema)
+        held, n_words = [], 0
+        for one in chain.from_iterable(map(answers, batches)):
+            held.append(one)
+            if (n_words := n_words + one.last - one.first + 1) > _BATCH_WORDS:
+                yield pa.RecordBatch.from_struct_array(pa.array(held, fields))
+                held, n_words = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(held, fields))
 
     return rows.mapInArrow(run, columns)
 
 
-def _cut(source_id: int, words: list[bytes], wanted: list[_Row]) -> Iterator[_Row]:
-    for ends in wanted:
-        passage = b" ".join(words[ends["first"] : ends["last"] + 1])
-        yield ends | {"source_id": source_id, "words": passage}
+def _as_tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
+    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
+
 
+def _cut(source_id: int, words: list[bytes], wanted: Iterable[tuple]) -> Iterator[_Passage]:
+    for first, last in wanted:
+        yield _Passage(source_id, first, last, b" ".join(words[first : last + 1]))
 
-def _needed(least_words: int, own_id: int, words: list[bytes], passages: list[_Row]) -> list[_Row]:
+
+def _needed(
+    least_words: int, text_id: int, words: list[bytes], delivered: Iterable[tuple]
+) -> list[_Repeat]:
     """The fewest equal stretches that hold every run of ``least_words`` that any of them holds."""
-    stretches = (one for passage in passages for one in _stretches(least_words, words, passage))
-    kept: list[_Row] = []
-    for one in sorted(stretches, key=_longest_first):
-        if not kept or one["last"] > kept[-1]["last"]:
-            if len(kept) > 1 and one["first"] <= kept[-2]["last"] - least_words + 2:
+    long_enough, found = re.compile(b"\x01{%d,}" % least_words), []
+    for source_id, start, end, passage, shift, first_matched, last_matched in delivered:
+        low, high = start - shift, end - shift
+        for equal in long_enough.finditer(bytes(map(eq, words[low : high + 1], passage.split()))):
+            first, last = low + equal.start(), low + equal.end() - 1
+            if first <= last_matched and last >= first_matched:
+                is_open = last == high or (first == low and min(low, start) > 0)
+                found.append(_Repeat(text_id, source_id, shift, first, last, is_open))
+
+    kept: list[_Repeat] = []
+    for repeat in sorted(found, key=lambda one: (one.first, -one.last, one)):
+        if not kept or repeat.last > kept[-1].last:
+            if len(kept) > 1 and repeat.first <= kept[-2].last - least_words + 2:
                 kept.pop()
-            kept.append(one | {"id": own_id})
+            kept.append(repeat)
     return kept
-
-
-def _longest_first(stretch: _Row) -> tuple[int, ...]:
-    return stretch["first"], -stretch["last"], stretch["source_id"], stretch["shift"]
-
-
-def _stretches(least_words: int, words: list[bytes], passage: _Row) -> Iterator[_Row]:
-    low, high = passage["first"] - passage["shift"], passage["last"] - passage["shift"]
-    is_equal = bytes(map(eq, words[low : high + 1], passage["words"].split()))
-    first_matched, last_matched = passage["matched"]
-    for stretch in re.finditer(b"\x01{%d,}" % least_words, is_equal):
-        first, last = low + stretch.start(), low + stretch.end() - 1
-        if first <= last_matched and last >= first_matched:
-            is_open = last == high or (first == low and low > 0 and passage["first"] > 0)
-            yield passage | {"first": first, "last": last, "is_open": is_open}
