@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsync.functions.expressions import let
-from dealsync.llm.buffers import Texts, covered_by, doubling_steps
+from dealsync.llm.buffers import Texts, byte_runs, covered_by, doubling_steps
 from dealsync.llm.frames import id_and_bytes, settle
 from dealsync.llm.suffix_phrases import OCTET, Phraser
 
@@ -54,7 +54,7 @@ class SuffixDedup:
         # A longer anchor tells more precisely what is shared, and costs more minimizers.
         coarse = Phraser(self.length, max(self.length * 2 // 3 - 1, OCTET), stride=16)
         fine = Phraser(self.length, max(self.length - 6, OCTET), stride=1)
-        last = Phraser(self.length, self.length - 1)
+        last = Phraser(self.length, self.length - 1 if self.fold_copies else coarse.anchor)
         spans = coarse.whole_spans(id_and_bytes(docs, self.id_column, self.text_column))
         ranges = []
         for phraser in (coarse, fine) if self.fold_copies else ():
@@ -116,7 +116,7 @@ class SuffixDedup:
     def _first_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pair the first ranks, at the positions that the ranks of whole strings are built from."""
         first_offset, *later_offsets = doubling_steps(self._seed, self.length)
-        for batch in batches:
+        for batch in (whole[run] for whole in batches for run in byte_runs(whole["bytes"])):
             texts = Texts.of(batch["bytes"])
             ends = texts.offsets[1:] - self.length + 1
             needed = covered_by(texts.offsets[:-1], ends, len(texts.data))
