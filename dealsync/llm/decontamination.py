@@ -27,7 +27,7 @@ from dealsync.session import small_table
 # A candidate needs this many agreeing values, if its item is large enough to promise them.
 _AGREEMENTS = 3
 
-# A hash in more sketches than this is part of a benchmark's template.
+# A hash in more items than this is part of a benchmark's template.
 _TEMPLATE_ITEMS = 16
 
 
@@ -157,20 +157,23 @@ class ContainmentSearch:
         )
         hashes = F.sort_array(F.array_distinct(shingle_hashes("words", self.shingle_words)))
         entries = sets.join(F.broadcast(tuned), "part").select(
-            "item",
-            "width",
-            "least_shared",
-            "needed",
-            F.explode(F.slice(hashes, 1, F.col("length"))).alias("hash"),
+            "item", "width", "size", *fields[1:], F.posexplode(hashes).alias("pos", "hash")
         )
         # A template's hash would pair every text that has it with all those items. It is taken as
-        # agreeing instead of being looked up, which loses no candidate.
+        # agreeing instead of being looked up, which loses no candidate. If such hashes alone would
+        # make a candidate, the sketch is the whole item, of which the full share must agree.
         uses = entries.groupBy("hash").agg(F.count("*").alias("n_items"))
         of_item = Window.partitionBy("item")
+        in_sketch, in_template = F.col("pos") < F.col("length"), F.col("n_items") > _TEMPLATE_ITEMS
+        n_templated = F.count_if(in_sketch & in_template).over(of_item)
+        full_share = F.greatest(F.ceil(self.threshold * F.col("size") - 1e-9), F.lit(1))
         place = F.row_number().over(of_item.orderBy(F.desc("n_items"), "hash"))
         return (
             entries.join(lookup(uses), "hash")
-            .withColumn("granted", (F.col("n_items") > _TEMPLATE_ITEMS) & (place < F.col("needed")))
+            .withColumn("whole", n_templated >= F.col("needed"))
+            .where(in_sketch | F.col("whole"))
+            .withColumn("needed", F.when(F.col("whole"), full_share).otherwise(F.col("needed")))
+            .withColumn("granted", in_template & (place < F.col("needed")))
             .withColumn("needed", F.col("needed") - F.count_if("granted").over(of_item))
             .where("not granted")
             .select("hash", "item", "width", "least_shared", "needed")

@@ -72,6 +72,22 @@ def test_clean_rows_stay_unchanged(spark):
     assert_same_rows(ContainmentSearch().drop_contaminated(docs, items), clean)
 
 
+def test_a_long_template_alone_makes_no_candidate(spark, monkeypatch):
+    template, verified, n_candidates = prose(22, "template"), ContainmentSearch._verified, []
+
+    def counted(search, texts, candidates, *rest):
+        n_candidates.append(candidates.count())
+        return verified(search, texts, candidates, *rest)
+
+    monkeypatch.setattr(ContainmentSearch, "_verified", counted)
+    items = [(no, f"{template} own{no} {prose(21, no)}") for no in range(40)]
+    docs = [(no, f"{template} {prose(30, f'page {no}')}") for no in range(200)]
+    docs += [(-7, f"{template} own7 {prose(1, 7)}"), (-8, f"{template} own8")]
+    tables = docs_frame(spark, docs), docs_frame(spark, items, ITEM_SCHEMA)
+    assert_same_rows(ContainmentSearch().find_leaks(*tables), [(-7, 7, 0.5)])
+    assert n_candidates == [1]
+
+
 def test_without_items_every_document_is_clean(spark):
     docs, items = docs_frame(spark, [(1, "a b c")]), docs_frame(spark, [], ITEM_SCHEMA)
     assert_same_rows(ContainmentSearch().flag_documents(docs, items), [(1, False, 0, None, 0.0)])
