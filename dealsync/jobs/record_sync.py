@@ -1,13 +1,13 @@
 """The generic extract, transform, plan and apply job, from which new syncs start."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.functions.text import has_content
@@ -17,7 +17,7 @@ from dealsync.plans.audit_log import MANDATORY_METRICS
 from dealsync.plans.records import deciding_records, plan_records, tidy_records
 from dealsync.plans.sync import INSERT, NOOP, UPDATE
 from dealsync.schema import INPUT_SCHEMAS
-from dealsync.session import checkpoint, concurrently, small_table
+from dealsync.session import checkpoint_with_totals, concurrently, small_table
 from dealsync.storage.audit_store import PRODUCTION, Audits, environment_name
 from dealsync.storage.recorder import RunRecorder, RunReport
 from dealsync.storage.store import Table, TableStore
@@ -45,8 +45,8 @@ class Loader(Protocol):
     def exclusively(self) -> AbstractContextManager[None]:
         """Keep other runs out from loading until applying, or one would undo the other's fields."""
 
-    def load(self) -> DataFrame:
-        """Every ``entity_id`` with its ``payload``."""
+    def load(self, ids: DataFrame | None = None) -> DataFrame:
+        """Every ``entity_id`` with its ``payload``, or at least those among the ``ids``."""
 
     def apply(self, entities: DataFrame) -> None:
         """Store the new ``payload`` of some entities."""
@@ -62,8 +62,10 @@ class StoredState:
     def exclusively(self) -> AbstractContextManager[None]:
         return self._store.exclusively()
 
-    def load(self) -> DataFrame:
-        return self._store.read(self._table)
+    def load(self, ids: DataFrame | None = None) -> DataFrame:
+        if ids is None or not self._store.is_indexed(self._table):
+            return self._store.read(self._table)
+        return self._store.look_up(self._table, ids)
 
     def apply(self, entities: DataFrame) -> None:
         self._store.commit(self._store.upsert(self._table, entities))
@@ -103,9 +105,9 @@ def sync_records(
         run.metrics.update(dict.fromkeys(MANDATORY_METRICS, 0))
         run.info(f"environment={environment}, dry run asked for={dry_run}, dry run={is_dry}")
         try:
-            records = _extract(audit.spark, extractors, run)
-            plan = checkpoint(plan_records(transformer(records), loader.load()))
-            steps = [lambda: _record_plan(plan, run)]
+            records = transformer(_extract(audit.spark, extractors, run))
+            plan, counts = _counted(plan_records(records, loader.load(records.select("entity_id"))))
+            steps = [lambda: _record_plan(plan, counts, run)]
             if is_dry:
                 run.warning("Dry run: the state was not written")
                 run.set_metric("warnings", 1)
@@ -134,17 +136,15 @@ def _extract(spark: SparkSession, extractors: Sequence[Extractor], run: RunRecor
     named = (
         {"source_name": e.source_name, "n": 0} for e in extractors if e.source_name is not None
     )
-    counts = checkpoint(
+    counts, (n_sources, n_records) = checkpoint_with_totals(
         records.select("source_name", F.lit(1).alias("n"))
         .union(small_table(spark, named, "source_name string, n int"))
         .groupBy("source_name")
-        .agg(F.sum("n").alias("n"))
-    )
-    numbered, (n_sources, n_records) = concurrently(
-        spark,
-        lambda: number_rows(counts, ["source_name"], "seq"),
-        counts.agg(F.count("*"), F.sum("n")).first,
+        .agg(F.sum("n").alias("n")),
+        n_sources=F.count("*"),
+        n_records=F.sum("n"),
     )
+    numbered = number_rows(counts, ["source_name"], "seq")
     for form in ("[SOURCE_START] source=%s", "[SOURCE_SUMMARY] source=%s extraidos=%d"):
         line = F.format_string(form, "source_name", "n")
         run.details(numbered.withColumn("line", line), n_sources)
@@ -152,21 +152,26 @@ def _extract(spark: SparkSession, extractors: Sequence[Extractor], run: RunRecor
     return records
 
 
-def _record_plan(plan: DataFrame, run: RunRecorder) -> None:
-    """The metrics count all records; the audit can list only those that have an id."""
-    action, has_id = F.col("sync_action"), has_content("entity_id")
-    listed = plan.where((action != NOOP) & has_id).drop("payload")
-    tallies, numbered = concurrently(
-        plan.sparkSession,
-        plan.groupBy(action).agg(F.count("*"), F.count_if(has_id)).collect,
-        lambda: number_rows(listed, [action == INSERT, "record_no"], "seq"),
+def _counted(plan: DataFrame) -> tuple[DataFrame, Row]:
+    """The stored plan, and its records per action: all, and those that have an id."""
+    action, actions = F.col("sync_action"), (INSERT, UPDATE, NOOP)
+    return checkpoint_with_totals(
+        plan,
+        total=F.count("*"),
+        **{a: F.count_if(action == a) for a in actions},
+        **{f"named_{a}": F.count_if((action == a) & has_content("entity_id")) for a in actions[:2]},
     )
-    counts = Counter({name: n_records for name, n_records, _ in tallies})
+
+
+def _record_plan(plan: DataFrame, counts: Row, run: RunRecorder) -> None:
+    """The metrics count all records; the audit can list only those that have an id."""
     run.metrics.update(
-        procesados=counts.total(), noop=counts[NOOP], inserts=counts[INSERT], updates=counts[UPDATE]
+        procesados=counts.total, noop=counts[NOOP], inserts=counts[INSERT], updates=counts[UPDATE]
     )
-    with_id = Counter({name: n_with_id for name, _, n_with_id in tallies})
-    run.upserted(numbered, with_id[UPDATE], with_id[INSERT])
+    action = F.col("sync_action")
+    listed = plan.where((action != NOOP) & has_content("entity_id")).drop("payload")
+    numbered = number_rows(listed, [action == INSERT, "record_no"], "seq")
+    run.upserted(numbered, counts[f"named_{UPDATE}"], counts[f"named_{INSERT}"])
 
 
 def _changed_entities(plan: DataFrame) -> DataFrame:

@@ -71,6 +71,14 @@ class KeyIndex:
         )
         return [self._with_keys(scan, keys) for scan in scans]
 
+    def read_range(self, folder: str, low: Any, high: Any) -> DataFrame:
+        """The rows of the folder's files that may have a key from ``low`` to ``high``."""
+        if not (index := self.location(folder)):
+            return self._scan([folder])
+        overlaps = (F.col("low") <= high) & (F.col("high") >= low)
+        names = self.spark.read.parquet(index).where(overlaps).select("file_name").collect()
+        return self._scan(f"{folder}/{name}" for (name,) in names)
+
     def _spanning_files(self, indexes: Mapping[str, str], keys: DataFrame) -> dict[str, list[str]]:
         names = defaultdict(list)
         if indexes:
@@ -91,9 +99,8 @@ class KeyIndex:
         return hits
 
     def _scan_hits(self, folder: str, hits: Sequence[_Hit]) -> DataFrame:
-        if not hits:
-            return small_table(self.spark, [], self.schema)
-        return self._scan(f"{folder}/{hit.file_name}" for hit in hits).where(self._near(hits))
+        rows = self._scan(f"{folder}/{hit.file_name}" for hit in hits)
+        return rows.where(self._near(hits)) if hits else rows
 
     def _near(self, hits: Sequence[_Hit]) -> Column:
         groups = batched(sorted(hits), -(-len(hits) // _PUSHED_RANGES))
@@ -111,6 +118,8 @@ class KeyIndex:
         return rows.join(hashes, F.xxhash64(self.column) == F.col("_wanted"), "left_semi")
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
+        if not (paths := list(paths)):
+            return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 

@@ -4,7 +4,7 @@ import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from dealsync.storage.store import Table, TableStore
 # How long a load or a sync waits for a load that is under way.
 WAIT_SECONDS = 3600.0
 
-_STAGING = Table("staging", STAGING_SCHEMA)
+_STAGING = Table("staging", STAGING_SCHEMA, sorted_by="id", ascending=True)
+_LOADS = Table("loads", "n_rows bigint, first_id bigint, last_id bigint")
 
 
 class MissingTable(LookupError):
@@ -100,7 +101,7 @@ class Staging(ABC):
         return StagingFacts(self.name, tuple(rows.columns), *figures)
 
     def _count_and_ids(self, ids: str) -> tuple[int, int | None, int | None]:
-        return self._scan().agg(F.count("*"), F.min(ids), F.max(ids)).first()
+        return _measured(self._scan(), ids).first()
 
     def _scan_ids(self, first: int, last: int) -> DataFrame:
         """A scan that is laid out for reading the ids from ``first`` to ``last``."""
@@ -117,19 +118,36 @@ class Staging(ABC):
 
 
 class FolderStaging(Staging):
-    """The table in the folder ``path``. A load is stored wholly or not at all."""
+    """The table in the folder ``path``. A load is stored wholly or not at all.
+
+    Its size is noted with it and its files are indexed by id, so a sync opens only the new ones.
+    """
 
     def exists(self) -> bool:
         return self._store.holds(_STAGING)
 
+    def _count_and_ids(self, ids: str) -> tuple[int, int | None, int | None]:
+        loads = self._store.read(self._loads())
+        return loads.agg(F.sum("n_rows"), F.min("first_id"), F.max("last_id")).first()
+
     def _scan(self) -> DataFrame:
         return self._store.read(_STAGING)
 
+    def _scan_ids(self, first: int, last: int) -> DataFrame:
+        return self._store.read_range(_STAGING, first, last)
+
     def _append(self, rows: DataFrame) -> None:
-        self._store.commit(self._store.append(_STAGING, rows))
+        store = self._store
+        store.commit(store.append(_STAGING, rows), store.append(self._loads(), _measured(rows)))
 
     def _replace(self, rows: DataFrame) -> None:
-        self._store.commit(self._store.replace(_STAGING, rows))
+        store = self._store
+        store.commit(store.replace(_STAGING, rows), store.replace(_LOADS, _measured(rows)))
+
+    def _loads(self) -> Table:
+        """The sizes of the loads; rows that were stored without any count as one load."""
+        is_noted = self._store.holds(_LOADS)
+        return _LOADS if is_noted else replace(_LOADS, origin=_measured(self._scan()))
 
 
 class CatalogStaging(Staging):
@@ -208,3 +226,7 @@ class DatabaseStaging(Staging):
 
     def _replace(self, rows: DataFrame) -> None:
         self._table.replace(rows)
+
+
+def _measured(rows: DataFrame, ids: str = "id") -> DataFrame:
+    return rows.agg(F.count("*"), F.min(ids), F.max(ids)).toDF("n_rows", "first_id", "last_id")

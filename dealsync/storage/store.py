@@ -12,9 +12,10 @@ A lookup costs what it finds. Sorted tables are stored in files of bounded size,
 folders have an index of the keys that each file spans.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -41,6 +42,10 @@ DEFAULT_FILE_ROWS = 250_000
 INDEX_SETTING = "spark.dealsync.indexFromBytes"
 DEFAULT_INDEX_BYTES = 32 << 20
 
+# After so many writes a table goes on in a subfolder, so that no reader lists all that it ever had.
+WRITES_PER_SHELF = 1_000
+
+_SHELF = "from-"
 _WHOLE, _ADDED, _SINCE = "whole", "added", "since"
 
 # A write's folder is named <number>.<mode>.<label>.<commit id>. The mode says which earlier writes
@@ -56,6 +61,7 @@ class Table:
 
     ``origin`` is the table until its first write, which copies it. It is never changed. Rows are
     stored, and can be looked up, by ``sorted_by``, whose value a key never changes, or else by key.
+    Those of an ``ascending`` table are given in that order, and aren't shuffled into it.
     """
 
     name: str
@@ -63,6 +69,7 @@ class Table:
     key: tuple[str, ...] = ()
     origin: DataFrame | None = None
     sorted_by: str | None = None
+    ascending: bool = False
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -118,18 +125,23 @@ class TableStore:
             return self.read(table).join(values.toDF("_wanted"), is_wanted, "left_semi")
         if not fits_broadcast(self.spark, values.count() * KEY_BYTES):
             return self.read(table)
-        folders = [self._path(table, written.name) for written in self._live(table)]
-        return _united(self._index(table).read(folders, values), table.key)
+        return _united(self._index(table).read(self._live_paths(table), values), table.key)
+
+    def read_range(self, table: Table, low: object, high: object) -> DataFrame:
+        """The rows whose leading column is from ``low`` to ``high``, through the index."""
+        index = self._index(table)
+        layers = [index.read_range(folder, low, high) for folder in self._live_paths(table)]
+        rows = _united(layers, table.key) if layers else self.read(table)
+        return rows.where(F.col(index.column).between(low, high))
 
     def is_indexed(self, table: Table) -> bool:
         """Whether a lookup in the table reads less than all of it."""
-        folders = (self._path(table, written.name) for written in self._live(table))
-        return any(map(self._index(table).location, folders))
+        return any(map(self._index(table).location, self._live_paths(table)))
 
     def index(self, table: Table) -> None:
         """Index the folders of a sorted table that have no index, whatever their size."""
         index = self._index(table)
-        for folder in (self._path(table, written.name) for written in self._live(table)):
+        for folder in self._live_paths(table):
             if not index.location(folder):
                 index.build(folder)
 
@@ -158,9 +170,10 @@ class TableStore:
         commit_id = uuid.uuid4().hex[:12]
 
         def save(write: Write) -> None:
-            table, earlier = write.table, self._written(write.table)
-            number = earlier[-1].number + 1 if earlier else 1
-            name = f"{number:09d}.{write.mode}.{label}.{commit_id}"
+            table = write.table
+            number = next((written.number for written in self._newest_first(table)), 0) + 1
+            shelf = _shelf(number - number % WRITES_PER_SHELF)
+            name = f"{shelf}{number:09d}.{write.mode}.{label}.{commit_id}"
             if table.order:
                 self._save_sorted(table, name, write.rows)
             else:
@@ -187,14 +200,15 @@ class TableStore:
         live = self._live(table)
         return [
             self._path(table, old.name)
-            for old in self._written(table)
+            for old in self._newest_first(table)
             if any(written.since <= old.number < written.number for written in live)
         ]
 
     def _save_sorted(self, table: Table, name: str, rows: DataFrame) -> None:
         path, settings = self._path(table, name), self.spark.conf
         file_rows = settings.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS))
-        ordered = rows.repartitionByRange(*table.order).sortWithinPartitions(*table.order)
+        ranged = rows if table.ascending else rows.repartitionByRange(*table.order)
+        ordered = ranged.sortWithinPartitions(*table.order)
         ordered.write.option("maxRecordsPerFile", file_rows).parquet(path)
         index_from = int(settings.get(INDEX_SETTING, str(DEFAULT_INDEX_BYTES)))
         if self.folder(table.name).size(name) >= index_from:
@@ -218,19 +232,26 @@ class TableStore:
         """The committed writes that no later one stands for, from the oldest on."""
         markers = self.folder("_commits")
         live: list[_Written] = []
-        for written in reversed(self._written(table)):
-            if (not live or written.number < live[0].since) and markers.has(written.marker):
-                live.insert(0, written)
-        return live
-
-    def _written(self, table: Table) -> list[_Written]:
-        """The table's folders from the oldest on, committed or not."""
-        found = []
-        for match in filter(None, map(_WRITE_FOLDER.fullmatch, self.folder(table.name).names())):
-            number, is_whole, since, label, commit_id = match.groups()
-            first = 0 if is_whole else int(since or number)
-            found.append(_Written(match.string, int(number), first, f"{label}/{commit_id}"))
-        return found
+        while True:
+            earlier = self._newest_first(table, live[0].since if live else math.inf)
+            if not (written := next((one for one in earlier if markers.has(one.marker)), None)):
+                return live
+            live.insert(0, written)
+
+    def _live_paths(self, table: Table) -> list[str]:
+        return [self._path(table, written.name) for written in self._live(table)]
+
+    def _newest_first(self, table: Table, below: float = math.inf) -> Iterator[_Written]:
+        """The table's folders below a number, committed or not. Shelves are listed on demand."""
+        top = self.folder(table.name).names() if below > 1 else []
+        shelves = [int(name.removeprefix(_SHELF)) for name in top if name.startswith(_SHELF)]
+        for shelf in (_shelf(first) for first in reversed([0, *shelves]) if first < below):
+            names = self.folder(f"{table.name}/{shelf}").names() if shelf else top
+            for match in filter(None, map(_WRITE_FOLDER.fullmatch, reversed(names))):
+                number, is_whole, since, label, commit_id = match.groups()
+                if int(number) < below:
+                    first = 0 if is_whole else int(since or number)
+                    yield _Written(shelf + match.string, int(number), first, f"{label}/{commit_id}")
 
     def _scan(self, table: Table, written: _Written) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self._path(table, written.name))
@@ -245,6 +266,10 @@ class TableStore:
         return small_table(self.spark, [], table.schema)
 
 
+def _shelf(first_number: int) -> str:
+    return f"{_SHELF}{first_number:09d}/" if first_number else ""
+
+
 def _united(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """All rows of the layers, or with a key that of the latest layer which has it."""
     base, *upserts = layers

@@ -8,9 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from dealsync.jobs.incremental_sync import sync_increment
+from dealsync.jobs.record_sync import StoredState, sync_records, table_extractors
 from dealsync.operators.broadcasting import BROADCAST_SETTING
-from dealsync.storage.audit_store import AuditStore
+from dealsync.schema import INPUT_SCHEMAS, STAGING_SCHEMA
+from dealsync.storage.audit_store import Audits, AuditStore
 from dealsync.storage.recorder import RunRecorder
+from dealsync.storage.staging import FolderStaging
 from dealsync.storage.store import FILE_ROWS_SETTING, INDEX_SETTING, Table, TableStore
 from dealsync.storage.target import HighWaterMark, SheetTarget
 from tests.support import assert_same_rows, frame, settings
@@ -120,6 +123,30 @@ def test_an_increment_reads_only_the_files_of_its_deals(spark, tmp_path):
     assert_same_rows(found, [(no + 1, "azul") for no in changed])
 
 
+def test_staged_files_below_the_mark_are_never_opened_again(spark, tmp_path):
+    staging = FolderStaging(spark, str(tmp_path))
+    rows = frame(spark, [{"id": no} for no in range(1, 201)], STAGING_SCHEMA)
+    staging.insert(rows.withColumnRenamed("id", "seq"))
+    ruin(part for part, ids in keys_by_file(tmp_path / "staging", "id").items() if max(ids) <= 190)
+    staging.insert(rows.withColumnRenamed("id", "seq"))
+    facts = staging.describe()
+    assert (facts.n_rows, facts.first_id, facts.last_id) == (400, 1, 400)
+    assert_same_rows(staging.read_above(190, facts).select("id"), zip(range(191, 401)))
+    assert scanned(staging.read_above(400, facts)) == set()
+
+
+def test_a_generic_sync_reads_only_the_files_of_its_entities(spark, tmp_path):
+    state = StoredState(spark, str(tmp_path))
+    entities = [(f"L{no}", [("phone", "1")]) for no in range(300)]
+    state.apply(frame(spark, entities, INPUT_SCHEMAS["prospect_state"]))
+    files = keys_by_file(tmp_path / "state", "entity_id")
+    ruin(part for part, held in files.items() if "L77" not in held)
+    record = 1, "web", " L77", "sur", [("phone", "2")]
+    extractors = table_extractors(frame(spark, [record], INPUT_SCHEMAS["prospect_records"]))
+    done = sync_records(extractors, state, Audits(spark, f"{tmp_path}/audit"), "PROD")
+    assert (done.metrics["updates"], done.metrics["inserts"]) == (1, 0)
+
+
 def test_a_run_is_found_again_without_reading_the_other_runs(spark, tmp_path):
     audit = AuditStore(spark, str(tmp_path))
     runs = [RunRecorder(spark, "SYNC") for _ in range(4)]

@@ -45,7 +45,8 @@ def test_small_upserts_never_rewrite_a_large_table(spark, store):
     assert_same_rows(found, [(0, "version 19"), (7, ""), (-20, "new")])
 
 
-def test_appends_are_merged_and_what_they_supersede_is_not_read(spark, store):
+def test_appends_are_merged_and_what_they_supersede_is_not_read(spark, store, monkeypatch):
+    monkeypatch.setattr("dealsync.storage.store.WRITES_PER_SHELF", 7)
     for step in range(50):
         store.commit(store.append(LOG, frame(spark, [(step, "a")], SCHEMA)))
     assert_same_rows(store.read(LOG), [(step, "a") for step in range(50)])
@@ -55,6 +56,16 @@ def test_appends_are_merged_and_what_they_supersede_is_not_read(spark, store):
     assert len(superseded) == 50 - len(read) and not read & superseded
 
 
+def test_a_reader_lists_only_the_shelves_that_it_needs(spark, store, monkeypatch):
+    monkeypatch.setattr("dealsync.storage.store.WRITES_PER_SHELF", 2)
+    for step in range(7):
+        store.commit(store.replace(LOG, frame(spark, [(step, "a")], SCHEMA)))
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+    assert_same_rows(store.read(LOG), [(6, "a")])
+    assert [Path(path).name for path in listed] == ["log", "from-000000006"]
+
+
 def test_a_table_starts_as_its_origin_and_reads_are_snapshots(spark, store):
     table = Table("copy", SCHEMA, ("key",), frame(spark, [(1, "a"), (2, "b")], SCHEMA))
     before = store.read(table)
