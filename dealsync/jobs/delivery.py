@@ -64,6 +64,7 @@ class Courier:
             self._deliver(self.outbox.unfinished(), run)
             extracted, plan = plan_range(run, sources, read_views, dates, self.target, options)
             if plan:
+                plan.report_to(self.target)
                 self._deliver(self.outbox.put(plan, self.pacing.batch_rows), run)
         return RangeSync(dates, extracted, plan, run.report())
 

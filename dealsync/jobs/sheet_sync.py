@@ -86,6 +86,11 @@ class SyncPlan:
         warnings = target.store.replace(DATE_WARNINGS, self.date_warnings)
         target.write(rows, self.count(UPDATE, INSERT), size, warnings)
 
+    def report_to(self, target: SheetTarget) -> None:
+        """Store only the warnings, and the sheet as it is if it has never been stored."""
+        warnings = target.store.replace(DATE_WARNINGS, self.date_warnings)
+        target.write(target.read().limit(0), 0, self.sheet, warnings)
+
     def record_in(self, run: RunRecorder) -> None:
         """Tell the audit the counts, every new deal and every changed cell."""
         run.set_metric("deduplicados", self.counts.total())
