@@ -71,7 +71,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     if complaint := _about_hidden_exports(Folder(spark, path)):
         raise ValueError(complaint)
     scan = spark.read.format("binaryFile").load(path)
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    small, large = _by_size(scan)
     # Spark's scan leaves out empty files, but an empty export belongs in the report.
     empty = (
         input_files(scan)
@@ -79,8 +79,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
         .join(_as_files(scan), "file_name", "left_anti")
         .select("file_name", F.timestamp_seconds(F.lit(0)), F.lit(b""))
     )
-    files = _as_files(scan.where(F.col("length") <= limit)).union(empty)
-    large = _as_files(scan.where(F.col("length") > limit), "path")
+    files = small.union(empty)
     return files if large.isEmpty() else files.unionByName(large, allowMissingColumns=True)
 
 
@@ -98,7 +97,8 @@ def stream_folder(spark: SparkSession, path: str) -> DataFrame:
     if complaint := _about_hidden_exports(Folder(spark, path)):
         log.warning(complaint)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_files(spark.readStream.format("binaryFile").schema(schema).load(path))
+    small, large = _by_size(spark.readStream.format("binaryFile").schema(schema).load(path))
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def has_byte_order_mark(content: ColumnOrName) -> Column:
@@ -229,6 +229,13 @@ def _about_hidden_exports(folder: Folder) -> str | None:
     return f"Spark skips names that start with _ or a dot; rename {hidden}" if hidden else None
 
 
+def _by_size(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The small files with their content, and the large ones, unread, with their path."""
+    limit = int(scan.sparkSession.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    is_small = F.col("length") <= limit
+    return _as_files(scan.where(is_small)), _as_files(scan.where(~is_small), "path")
+
+
 def _as_files(scan: DataFrame, body: str = "content") -> DataFrame:
     return scan.select(
         F.substring_index("path", "/", -1).alias("file_name"),

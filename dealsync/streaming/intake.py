@@ -43,5 +43,6 @@ def take_in_exports(
             store.upsert(LEDGER, ledger),
         ]
 
-    arrivals = only_exports(files).select("file_name", "content")
+    needed = [name for name in ("file_name", "content", "path") if name in files.columns]
+    arrivals = only_exports(files).select(needed)
     return start_batches(arrivals, store, normalize, every)

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealsync.jobs.normalize import normalize_files
-from dealsync.sources.delimited import WHOLE_FILE_SETTING, read_folder
+from dealsync.sources.delimited import WHOLE_FILE_SETTING, read_folder, stream_folder
 from dealsync.sources.large_files import LargeFiles, read_large_file
 from dealsync.sources.legacy_files import Histories, export_grid, only_exports
+from dealsync.storage.store import TableStore
+from dealsync.streaming import intake
 from tests.plain import exports
 from tests.support import assert_same_rows, settings, table_rows
 
@@ -124,3 +126,16 @@ def test_large_histories_are_read_like_small_ones(read_both_ways):
     whole, mixed = map(Histories, read_both_ways("history"))
     assert_same_rows(mixed.lines(), whole.lines())
     assert_same_rows(mixed.report(mixed.lines()), whole.report(whole.lines()))
+
+
+def test_a_file_that_is_too_long_to_be_a_value_is_read_and_streamed(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, n_rows in (("small.csv", 2), ("large.csv", 900)):
+        (tmp_path / "inbox" / name).write_text("Prereserva;Cliente" + '\n31.001;"A\nna"' * n_rows)
+    store, inbox = TableStore(spark, f"{tmp_path}/store"), f"{tmp_path}/inbox"
+    limits = dict.fromkeys([WHOLE_FILE_SETTING, "spark.sql.sources.binaryFile.maxLength"], "1000")
+    with settings(spark, limits):
+        assert export_grid(read_folder(spark, inbox)).count() == 904
+        intake.take_in_exports(stream_folder(spark, inbox), store).awaitTermination()
+    ledger = store.read(intake.LEDGER)
+    assert_same_rows(ledger, [("small.csv", 2, 2, 0), ("large.csv", 900, 900, 0)])
