@@ -46,12 +46,14 @@ def framed_lines(lines: list[Line], blocks: list[Element]) -> np.ndarray:
 
 
 def menu_lines(lines: list[Line]) -> np.ndarray:
-    """Flags the lists of links, and single links that aren't set as text."""
+    """Flags the lists of links, and single links that are neither set as text nor beside any."""
     is_link = np.array([line.link_chars >= _LINK_SHARE * len(line.text) for line in lines], bool)
     run = np.cumsum(~is_link)
     n_links = np.bincount(run, is_link * [line.n_links for line in lines])
-    is_boxed = np.array([line.block.box is line.block for line in lines], bool)
-    return is_link & (is_boxed | (n_links[run] >= _MENU_LINKS))
+    texts = (line.block for line, flag in zip(lines, is_link) if not flag)
+    filled = {block.box for block in texts if block.tag not in HEADINGS}
+    is_apart = [line.block.box is line.block and line.block not in filled for line in lines]
+    return is_link & (np.array(is_apart, bool) | (n_links[run] >= _MENU_LINKS))
 
 
 def _inside(elements: list[Element], n_lines: int) -> np.ndarray:

@@ -167,7 +167,8 @@ class _LineParser(HTMLParser):
                 self._end_line()
             self._parts.append(" ")
             self._after_break = True
-        self._n_tags += tag not in _SCAFFOLDING and not self._current.unread
+        # The tags inside preformatted text only colour it.
+        self._n_tags += not (tag in _SCAFFOLDING or self._current.unread or self._open["pre"])
         if tag not in _VOID:
             self._enter(tag, dict(attrs))
 

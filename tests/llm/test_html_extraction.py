@@ -129,6 +129,12 @@ def test_links_and_tables_in_the_text_stay():
     assert main_text(html).split("\n\n") == [*BLOCKS[:3], *"12" * 9, *BLOCKS[3:], "Source"]
 
 
+def test_coloured_code_and_a_link_beside_text_stay():
+    code = f"<div><pre>{'<span>x</span> ' * 9}</pre></div>"
+    html = f"{TITLE}<section>{LEAD}{code}{BODY}</section><section>{END}<a href=/>Source</a>"
+    assert main_text(html).split("\n\n") == [*BLOCKS[:3], " ".join("x" * 9), *BLOCKS[3:], "Source"]
+
+
 def test_the_threshold_parts_the_clusters():
     assert cluster_threshold(np.array([5.0, 0.5, 1.0, 4.0, 6.0])) == 2.5
     assert cluster_threshold(np.array([5.0, 5.5, 6.0])) == 2.75
