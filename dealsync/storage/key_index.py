@@ -17,6 +17,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealsync.operators.intervals import values_in_intervals
 from dealsync.session import checkpoint, small_table
@@ -38,6 +39,9 @@ class _Hit(NamedTuple):
     file_name: str
 
 
+_HitsByFolder = dict[str, list[_Hit]]
+
+
 @dataclass(frozen=True)
 class KeyIndex:
     """The indexes of Parquet folders with one ``schema`` that are sorted by ``column``."""
@@ -49,7 +53,8 @@ class KeyIndex:
     def build(self, folder: str) -> None:
         """Index a folder. An attempt that fails is never used, and doesn't hinder the next."""
         attempt = uuid.uuid4().hex[:12]
-        self._bounds(self._scan([folder])).write.parquet(f"{folder}/{_INDEX}/{attempt}")
+        bounds = _bounds(self._keys_by_file(self._scan([folder])), "file_name")
+        bounds.write.parquet(f"{folder}/{_INDEX}/{attempt}")
         Folder(self.spark, f"{folder}/{_INDEX}").touch(attempt + _COMPLETE)
 
     def location(self, folder: str) -> str | None:
@@ -62,14 +67,16 @@ class KeyIndex:
 
         A folder without an index is scanned whole.
         """
-        keys = checkpoint(keys.toDF("key").distinct())
+        # Equal keys have equal hashes only if they are of one type.
+        key_type = StructType.fromDDL(self.schema)[self.column].dataType
+        keys = checkpoint(keys.toDF("key").select(F.col("key").cast(key_type)).distinct())
         indexes = {folder: found for folder in folders if (found := self.location(folder))}
-        hits = self._hits(self._spanning_files(indexes, keys), keys)
+        hits = self._holding(self._spanning(indexes, keys), keys)
         scans = (
-            self._scan_hits(folder, hits[folder]) if folder in indexes else self._scan([folder])
-            for folder in folders
+            self._scan_hits(path, hits.get(path, [])) if path in indexes else self._scan([path])
+            for path in folders
         )
-        return [self._with_keys(scan, keys) for scan in scans]
+        return [_with_keys(scan, self.column, keys) for scan in scans]
 
     def read_range(self, folder: str, low: Any, high: Any) -> DataFrame:
         """The rows of the folder's files that may have a key from ``low`` to ``high``."""
@@ -79,24 +86,19 @@ class KeyIndex:
         names = self.spark.read.parquet(index).where(overlaps).select("file_name").collect()
         return self._scan(f"{folder}/{name}" for (name,) in names)
 
-    def _spanning_files(self, indexes: Mapping[str, str], keys: DataFrame) -> dict[str, list[str]]:
-        names = defaultdict(list)
-        if indexes:
-            bounds = _by_folder({f: self.spark.read.parquet(path) for f, path in indexes.items()})
-            spanning = values_in_intervals(keys, bounds, "low", "high")
-            for folder, name in spanning.select("folder", "file_name").distinct().collect():
-                names[folder].append(name)
-        return names
-
-    def _hits(self, names: Mapping[str, list[str]], keys: DataFrame) -> dict[str, list[_Hit]]:
-        def probe(folder: str) -> DataFrame:
-            return self._bounds(self._scan(f"{folder}/{name}" for name in names[folder]), keys)
-
-        hits = defaultdict(list)
-        if names:
-            for row in _by_folder({folder: probe(folder) for folder in names}).collect():
-                hits[row.folder].append(_Hit(row.low, row.high, row.file_name))
-        return hits
+    def _spanning(self, indexes: Mapping[str, str], keys: DataFrame) -> _HitsByFolder:
+        """The files whose bounds enclose one of the keys."""
+        if not indexes:
+            return {}
+        bounds = _by_folder({f: self.spark.read.parquet(index) for f, index in indexes.items()})
+        return _hits(values_in_intervals(keys, bounds, "low", "high"))
+
+    def _holding(self, spanning: _HitsByFolder, keys: DataFrame) -> _HitsByFolder:
+        """Those of the files whose key column has one of the keys."""
+        if not spanning:
+            return {}
+        held = {f: self._keys_by_file(self._scan_hits(f, hits)) for f, hits in spanning.items()}
+        return _hits(_with_keys(_by_folder(held), "key", keys))
 
     def _scan_hits(self, folder: str, hits: Sequence[_Hit]) -> DataFrame:
         rows = self._scan(f"{folder}/{hit.file_name}" for hit in hits)
@@ -107,15 +109,8 @@ class KeyIndex:
         key = F.col(self.column)
         return reduce(or_, (key.between(g[0].low, max(hit.high for hit in g)) for g in groups))
 
-    def _bounds(self, scan: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        keys = scan.select(self.column, F.col("_metadata.file_name").alias("_file"))
-        keys = keys if only is None else self._with_keys(keys, only)
-        by_file = keys.groupBy(F.col("_file").alias("file_name"))
-        return by_file.agg(F.min(self.column).alias("low"), F.max(self.column).alias("high"))
-
-    def _with_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        hashes = F.broadcast(keys.select(F.xxhash64("key").alias("_wanted")))
-        return rows.join(hashes, F.xxhash64(self.column) == F.col("_wanted"), "left_semi")
+    def _keys_by_file(self, scan: DataFrame) -> DataFrame:
+        return scan.select(F.col(self.column).alias("key"), "_metadata.file_name")
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         if not (paths := list(paths)):
@@ -126,3 +121,19 @@ class KeyIndex:
 def _by_folder(frames: Mapping[str, DataFrame]) -> DataFrame:
     tagged = (rows.withColumn("folder", F.lit(folder)) for folder, rows in frames.items())
     return reduce(DataFrame.union, tagged)
+
+
+def _bounds(keys: DataFrame, *per: str) -> DataFrame:
+    return keys.groupBy(*per).agg(F.min("key").alias("low"), F.max("key").alias("high"))
+
+
+def _hits(keys: DataFrame) -> _HitsByFolder:
+    hits = defaultdict(list)
+    for row in _bounds(keys, "folder", "file_name").collect():
+        hits[row.folder].append(_Hit(row.low, row.high, row.file_name))
+    return hits
+
+
+def _with_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    hashes = F.broadcast(keys.select(F.xxhash64("key").alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")

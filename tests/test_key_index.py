@@ -35,7 +35,7 @@ def fill(store, keys, value):
 
 
 def look_up(store, keys):
-    return store.look_up(KEYED, frame(store.spark, [(key,) for key in keys], "key bigint"))
+    return store.look_up(KEYED, frame(store.spark, [(key,) for key in keys], "key int"))
 
 
 def keys_by_file(folder, column="key"):
