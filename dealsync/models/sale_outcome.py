@@ -1,6 +1,6 @@
 """Which deals are likely to end in a sale, learned from the outcomes that users have recorded."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from dealsync.functions.amounts import whole_amount
 from dealsync.models.splits import TRAIN, split_by
 from dealsync.plans.sheet import snapshot
 from dealsync.schema import DEAL_KEY
-from dealsync.session import checkpoint
+from dealsync.session import checkpoint, new_work_folder
 
 HELD_OUT_EVERY = 5
 
@@ -45,7 +45,11 @@ def predict_sales(sheet: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     cases = checkpoint(deals.where(is_training).groupBy("label", *_FEATURES).count())
     regression = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-5)
-    scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(deals))
+    # A fresh model's summary holds the session, which can't be sent to tasks once it has had an
+    # Observation. A stored model has no summary.
+    path = new_work_folder(sheet.sparkSession, "sale-model")
+    regression.fit(hasher.transform(cases)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(deals))
     # Six decimals hide the order in which the fit happened to add up its floating-point terms.
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return scored.select("sheet_row", "label", "split", probability.alias("sale_probability"))

@@ -11,6 +11,7 @@ from dealsync.models.sale_outcome import predict_sales
 from dealsync.plans.export_rows import Exports
 from dealsync.queries import inputs, sheet, sheet_sql, workbooks
 from dealsync.schema import INPUT_SCHEMAS, SHEET_SCHEMA
+from dealsync.session import checkpoint_with_totals
 from tests.plain import exports
 from tests.result_types import typed
 from tests.support import assert_same_rows, frame, run_sql, table_rows
@@ -57,6 +58,11 @@ def test_sale_predictions_know_nothing_of_held_out_outcomes(spark, odd_dir):
     assert_same_rows(first.drop("label", "split"), second.drop("label", "split"))
 
 
+def test_sales_are_predicted_in_a_session_that_has_observed_counts(spark, odd_dir):
+    rows, _ = checkpoint_with_totals(inputs.sheet(spark, odd_dir), n_rows=F.count("*"))
+    assert len({row.sale_probability for row in predict_sales(rows).collect()}) > 1
+
+
 def test_sales_without_two_outcomes_to_learn_from(spark):
     for outcome, probability in [("", 0.5), ("Vendido", 1.0)]:
         row = {"sheet_row": 2, "prereserva": "1", "sucursal_origen": "SUR", "vendido": outcome}
