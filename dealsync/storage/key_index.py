@@ -4,6 +4,8 @@ A folder's index has one row per file, with the least and the greatest key in it
 bounded size and hold consecutive keys, so a key leads to about one file per folder, however large
 the folder is. Of those files only the key column is read, to rule out the ones that merely span the
 key, as the files of a sparse upsert do.
+
+Keys meet the files' bounds in an interval join, so there may be any number of them.
 """
 
 import uuid
@@ -19,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealsync.operators.broadcasting import KEY_BYTES, fits_broadcast
 from dealsync.operators.intervals import values_in_intervals
-from dealsync.session import checkpoint, small_table
+from dealsync.session import checkpoint_with_totals, small_table
 from dealsync.storage.folders import Folder
 
 # Spark's scans pass over this subfolder.
@@ -30,6 +33,9 @@ _COMPLETE = ".complete"
 # A scan is told in which ranges, of at most so many, the keys lie, so that it can skip pages.
 _PUSHED_RANGES = 16
 
+# Keys that can't be broadcast cost a shuffle of their files, which pays up to this share of all.
+_SHUFFLED_SHARE = 0.5
+
 
 class _Hit(NamedTuple):
     """The least and the greatest of the wanted keys in a file."""
@@ -63,20 +69,30 @@ class KeyIndex:
         return f"{folder}/{_INDEX}/{markers[0].removesuffix(_COMPLETE)}" if markers else None
 
     def read(self, folders: Sequence[str], keys: DataFrame) -> list[DataFrame]:
-        """Per folder, at least its rows with one of the ``keys``, whose hashes are broadcast.
+        """Per folder, at least its rows with one of the ``keys``, which are computed once.
 
-        A folder without an index is scanned whole.
+        Few distinct keys are broadcast as hashes. Many are shuffled with the files that span them,
+        unless those are most files, in which case all rows come back. A folder without an index is
+        scanned whole, but one of the folders must have one.
         """
         # Equal keys have equal hashes only if they are of one type.
         key_type = StructType.fromDDL(self.schema)[self.column].dataType
-        keys = checkpoint(keys.toDF("key").select(F.col("key").cast(key_type)).distinct())
+        distinct = keys.toDF("key").select(F.col("key").cast(key_type)).distinct()
+        keys, (n_keys,) = checkpoint_with_totals(distinct, n_keys=F.count("key"))
         indexes = {folder: found for folder in folders if (found := self.location(folder))}
-        hits = self._holding(self._spanning(indexes, keys), keys)
+        bounds = _by_folder({f: self.spark.read.parquet(index) for f, index in indexes.items()})
+        hits = _hits(values_in_intervals(keys, bounds, "low", "high"))
+        if fits_broadcast(self.spark, n_keys * KEY_BYTES):
+            hits, narrowed = self._holding(hits, keys), _with_few_keys
+        elif sum(map(len, hits.values())) <= _SHUFFLED_SHARE * bounds.count():
+            narrowed = _with_many_keys
+        else:
+            return [self._scan([path]) for path in folders]
         scans = (
             self._scan_hits(path, hits.get(path, [])) if path in indexes else self._scan([path])
             for path in folders
         )
-        return [_with_keys(scan, self.column, keys) for scan in scans]
+        return [narrowed(scan, self.column, keys) for scan in scans]
 
     def read_range(self, folder: str, low: Any, high: Any) -> DataFrame:
         """The rows of the folder's files that may have a key from ``low`` to ``high``."""
@@ -86,19 +102,12 @@ class KeyIndex:
         names = self.spark.read.parquet(index).where(overlaps).select("file_name").collect()
         return self._scan(f"{folder}/{name}" for (name,) in names)
 
-    def _spanning(self, indexes: Mapping[str, str], keys: DataFrame) -> _HitsByFolder:
-        """The files whose bounds enclose one of the keys."""
-        if not indexes:
-            return {}
-        bounds = _by_folder({f: self.spark.read.parquet(index) for f, index in indexes.items()})
-        return _hits(values_in_intervals(keys, bounds, "low", "high"))
-
     def _holding(self, spanning: _HitsByFolder, keys: DataFrame) -> _HitsByFolder:
-        """Those of the files whose key column has one of the keys."""
+        """Those of the files that span a key whose key column also has one."""
         if not spanning:
             return {}
         held = {f: self._keys_by_file(self._scan_hits(f, hits)) for f, hits in spanning.items()}
-        return _hits(_with_keys(_by_folder(held), "key", keys))
+        return _hits(_with_few_keys(_by_folder(held), "key", keys))
 
     def _scan_hits(self, folder: str, hits: Sequence[_Hit]) -> DataFrame:
         rows = self._scan(f"{folder}/{hit.file_name}" for hit in hits)
@@ -134,6 +143,12 @@ def _hits(keys: DataFrame) -> _HitsByFolder:
     return hits
 
 
-def _with_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def _with_few_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     hashes = F.broadcast(keys.select(F.xxhash64("key").alias("_wanted")))
     return rows.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")
+
+
+def _with_many_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Both sides come straight from a shuffle, so adaptive execution can split a hot key."""
+    wanted = keys.toDF("_wanted").hint("merge")
+    return rows.join(wanted, F.col(column) == F.col("_wanted"), "left_semi")

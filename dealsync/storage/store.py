@@ -118,13 +118,12 @@ class TableStore:
         """At least the rows that have one of the ``values`` in the column that leads the order.
 
         Of an indexed table only the files that hold a value are read, and no other row of them is
-        shuffled. For values that are too many to be broadcast, this is the whole table.
+        shuffled unless the values are too many to be broadcast. If so many lead to most of the
+        files, this is the whole table.
         """
         if not self.is_indexed(table):
             is_wanted = F.col(table.order[0]) == F.col("_wanted")
             return self.read(table).join(values.toDF("_wanted"), is_wanted, "left_semi")
-        if not fits_broadcast(self.spark, values.count() * KEY_BYTES):
-            return self.read(table)
         return _united(self._index(table).read(self._live_paths(table), values), table.key)
 
     def read_range(self, table: Table, low: object, high: object) -> DataFrame:

@@ -47,6 +47,10 @@ def scanned(rows):
     return {Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()}
 
 
+def broadcasts(rows):
+    return "Broadcast" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def ruin(parts):
     # Damage that is made up for the test: a job that opens one of these files fails.
     for part in parts:
@@ -91,9 +95,44 @@ def test_small_folders_have_no_index_until_one_is_asked_for(spark, store):
 
 
 def test_too_many_keys_are_not_broadcast(spark, store):
-    fill(store, range(100), "old")
+    fill(store, range(400), "old")
     with settings(spark, {BROADCAST_SETTING: "64"}):
-        assert (look_up(store, range(3)).count(), look_up(store, range(5)).count()) == (3, 100)
+        few, many = look_up(store, [0, 1, *[2] * 500]), look_up(store, range(5))
+    assert (few.count(), many.count()) == (3, 5)
+    assert (broadcasts(few), broadcasts(many)) == (True, False)
+
+
+def test_many_keys_open_only_the_files_that_span_them(store, as_if_large):
+    fill(store, range(2_000), "old")
+    fill(store, range(0, 2_000, 7), "new")
+    wanted = {*range(100, 200), *range(1_700, 2_100, 3)}
+    files = keys_by_file(f"{store.path}/keyed")
+    spanning = {f for f, held in files.items() if wanted & set(range(min(held), max(held) + 1))}
+    assert len(spanning) < len(files) / 3
+    ruin(files.keys() - spanning)
+
+    found = look_up(store, [None, *wanted])
+    assert scanned(found) == spanning
+    assert_same_rows(found, [(key, "old" if key % 7 else "new") for key in wanted if key < 2_000])
+
+
+def test_many_keys_in_most_files_give_the_whole_table(store, as_if_large):
+    fill(store, range(400), "old")
+    fill(store, range(0, 400, 7), "new")
+    found = look_up(store, range(0, 400, 5))
+    assert_same_rows(found, [(key, "old" if key % 7 else "new") for key in range(400)])
+
+
+def test_the_keys_are_computed_once(spark, store):
+    fill(store, range(100), "old")
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        return batches
+
+    keys = spark.range(0, 3, 1, 1).mapInArrow(counted, "id bigint")
+    assert (store.look_up(KEYED, keys).count(), passes.value) == (3, 1)
 
 
 def test_a_value_that_fills_many_files_is_found_in_all(spark, store):
