@@ -4,8 +4,11 @@ Each task groups its WARC records into independent frames, and ends each of its
 table. An index maps every record's id to its bundle, its frame and its offset in the frame, so one
 record costs one frame to read, while the records of a frame still compress together.
 
-A bundle counts only if the index names it. The index is committed by Spark, so the files of a task
-that was lost or ran twice do no harm.
+The index is a stored table in the order of the ids, so a few records are found in a few of its
+files. An archive grows crawl by crawl, and a later crawl revisits the payloads that it already has.
+
+A bundle counts only if the index names it. A crawl's entries are committed together, so the files
+of a task that was lost or ran twice, or of a crawl that died, do no harm.
 """
 
 import re
@@ -36,7 +39,7 @@ from dealsync.llm.frames import (
 from dealsync.llm.seekable import FrameReader, FrameWriter
 from dealsync.llm.warc_records import RESPONSE, WARCINFO, Record, records_from
 from dealsync.operators.skew import find_hot_keys
-from dealsync.storage.folders import Folder
+from dealsync.storage.store import Table, TableStore
 
 _TYPES = {
     "record_id": "string",
@@ -44,6 +47,8 @@ _TYPES = {
     "url": "string",
     "record_type": "string",
     "refers_to": "string",
+    "date": "string",
+    "payload_sha256": "binary",
     "payload_digest": "string",
     "payload_bytes": "bigint",
     "payload": "binary",
@@ -53,7 +58,9 @@ _TYPES = {
     "length": "bigint",
 }
 _IDENTITY = ("record_id", "page_id", "url", "record_type", "refers_to")
+_CAPTURE = ("date", "payload_sha256")
 _PLACE = ("bundle", "frame", "offset", "length")
+_ENTRY = _IDENTITY + _CAPTURE + _PLACE
 
 # The plain bytes that a reading task gets, and that it returns at a time.
 _TASK_BYTES, _BATCH_BYTES = 128 << 20, 2 << 20
@@ -76,43 +83,52 @@ class WarcArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._folder = Folder(spark, path)
-        self._bundles = f"{self._folder.uri}/bundles"
+        self._store = TableStore(spark, path)
+        self._index = Table("index", _schema(_ENTRY).toDDL(), sorted_by="record_id")
+        self._bundles = self._store.folder("bundles").uri
 
     def write(
         self,
         pages: DataFrame,
         layout: BundleLayout = BundleLayout(),
         *,
+        crawl: str = "first",
         min_revisit_bytes: int = 0,
         captured_at: datetime | None = None,
         id_column: str = "page_id",
         url_column: str = "url",
         html_column: str = "html",
     ) -> None:
-        """Store one record per row, with the whole html in UTF-8 as its payload; null is empty.
+        """Add a crawl: a record per row, whose payload is the whole html in UTF-8; null is empty.
 
-        Of rows with equal payloads of ``min_revisit_bytes`` or more, that with the least id is a
-        response, and the others revisit it. A null id comes last, and a tie goes to the least URL.
-        A record's id is a hash of the page's id, URL and payload, so repeated rows give the same
+        A payload of ``min_revisit_bytes`` or more that an earlier crawl has is revisited. Of other
+        rows with such a payload in common, that with the least id is a response, and the rest
+        revisit it. A null id comes last, and a tie goes to the least URL. A record's id is a hash
+        of the crawl's name and the page's id, URL and payload, so repeated rows give the same
         record again. Null ids and any URLs come back as they were. Other columns don't matter, an
-        empty table makes an empty archive, and an archive that exists is an error.
+        empty table makes an empty crawl, and a crawl that exists is an error.
         """
+        if not re.fullmatch("[A-Za-z0-9_-]+", crawl):
+            raise ValueError("a crawl's name takes only letters, digits, _ and -")
         prefer_small_batches(self._spark)
         rows = pages.select(
             F.col(id_column).cast("long").alias("page_id"),
             F.make_valid_utf8(url_column).alias("url"),
             text_bytes(html_column).alias("payload"),
         ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        records = _with_originals(rows.withColumn("record_id", _record_id()), min_revisit_bytes)
+        rows = rows.withColumn("record_id", _record_id(crawl))
         date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-        index = _map_rows(records, partial(_store, self._bundles, layout, date), _IDENTITY + _PLACE)
-        index.write.parquet(f"{self._folder.path}/index")
+        with self._store.exclusively():
+            if self._store.has_committed(crawl):
+                raise FileExistsError(f"the crawl {crawl} already exists")
+            records = _with_originals(rows, date, self.index(), min_revisit_bytes)
+            entries = _map_rows(records, partial(_pack, self._bundles, layout, date), _ENTRY)
+            # Sorting reads its input twice, and the bundles are to be written once.
+            self._store.commit(self._store.append(self._index, settle(entries)), label=crawl)
 
     def index(self) -> DataFrame:
-        """Each record's ids, URL and type, and its bundle, frame, offset and length."""
-        reader = self._spark.read.schema(_schema(_IDENTITY + _PLACE))
-        return reader.parquet(f"{self._folder.path}/index")
+        """Each record's ids, URL, type and date, a response's SHA-256, and the record's place."""
+        return self._store.read(self._index)
 
     def records(self, ids: DataFrame | None = None, *, payloads: bool = True) -> DataFrame:
         """The records as the bundles hold them: all, or those with the record ``ids``.
@@ -127,7 +143,8 @@ class WarcArchive:
         entries = self._entries(ids).select(
             "page_id", "url", F.coalesce("refers_to", "record_id").alias("refers_to")
         )
-        placed = _with_response(entries, self.index(), _PLACE)
+        responses = self._entries(None if ids is None else entries.select("refers_to"))
+        placed = _with_response(entries, responses, _PLACE)
         read = self._read(placed.select("page_id", "url", "response.*"), ["payload"])
         return read.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
@@ -151,12 +168,13 @@ class WarcArchive:
         """The ``index`` of the bundles with these names, from nothing but their own bytes."""
         names = settle(names.toDF("bundle").distinct())
         one_per_task = names.repartition(max(names.count(), 1))
-        return _map_rows(one_per_task, partial(_scan, self._bundles), _IDENTITY + _PLACE)
+        return _map_rows(one_per_task, partial(_scan, self._bundles), _ENTRY)
 
     def _entries(self, ids: DataFrame | None) -> DataFrame:
         if ids is None:
             return self.index()
-        return filter_by_keys(self.index(), F.col("record_id"), ids.distinct(), keep=True)
+        found = self._store.look_up(self._index, ids)
+        return settle(filter_by_keys(found, F.col("record_id"), ids.distinct(), keep=True))
 
     def _read(self, entries: DataFrame, wanted: Sequence[str]) -> DataFrame:
         """The entries' other columns, and the ``wanted`` parts of the records at their places."""
@@ -172,25 +190,31 @@ class WarcArchive:
         return _map_rows(ranged.sortWithinPartitions(*order), fetch, [*carried, *wanted])
 
 
-def _record_id() -> Column:
+def _record_id(crawl: str) -> Column:
     """A UUID of version 8, which is the one for hashes of one's own choice."""
-    digest = F.sha2(F.to_json(F.struct("page_id", "url", "digest")), 256)
+    digest = F.sha2(F.to_json(F.struct(F.lit(crawl), "page_id", "url", "digest")), 256)
     return F.regexp_replace(digest, "(.{8})(.{4})(...)(...)(.{12}).*", "urn:uuid:$1-$2-8$3-a$4-$5")
 
 
-def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add the record that a row ``refers_to`` and its ``original_url``; null for a response."""
-    first = F.min(F.struct(F.isnull("page_id"), "page_id", "url", "record_id"))
+def _with_originals(rows: DataFrame, date: str, index: DataFrame, min_bytes: int) -> DataFrame:
+    """Add the record that a row ``refers_to``, null for a response, with its URL and its date."""
+    capture = "page_id", "url", "record_id"
+    new = rows.where(F.length("payload") >= min_bytes).select(
+        "digest", *capture, F.lit(date).alias("date"), F.lit(True).alias("is_new")
+    )
+    stored = index.where(F.col("record_type") == RESPONSE)
+    first = F.min(F.struct("is_new", "date", F.isnull("page_id"), *capture))
     originals = lookup(
-        rows.where(F.length("payload") >= min_revisit_bytes)
+        new.union(stored.select("payload_sha256", *capture, "date", F.lit(False)))
         .groupBy("digest")
-        .agg(F.count("*").alias("n_rows"), first.alias("first"))
-        .where("n_rows > 1")
-        .selectExpr("digest", "n_rows", "first.record_id AS original", "first.url AS original_url")
+        .agg(F.count_if("is_new").alias("n_rows"), first.alias("first"))
+        .where("n_rows > IF(first.is_new, 1, 0)")
+        .select("digest", "n_rows", "first.record_id", "first.url", "first.date")
+        .toDF("digest", "n_rows", "original", "original_url", "original_date")
     )
     joined = find_hot_keys(originals, ["digest"], weight="n_rows").join(rows, originals, "left")
     refers_to = F.nullif("original", "record_id").alias("refers_to")
-    return joined.select("record_id", "page_id", "url", "payload", refers_to, "original_url")
+    return joined.select(*capture, "payload", refers_to, "original_url", "original_date")
 
 
 def _with_response(rows: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -205,7 +229,7 @@ def _with_response(rows: DataFrame, records: DataFrame, columns: Sequence[str])
     return joined.unionByName(rows.where("refers_to IS NULL"), allowMissingColumns=True)
 
 
-def _store(folder: str, layout: BundleLayout, date: str, pages: Iterator[_Row]) -> Iterator[_Row]:
+def _pack(folder: str, layout: BundleLayout, date: str, pages: Iterator[_Row]) -> Iterator[_Row]:
     files, path = _file_system(folder)
     for first in pages:
         bundle_id = uuid.uuid4()
@@ -246,7 +270,7 @@ def _scan(folder: str, bundles: Iterator[_Row]) -> Iterator[_Row]:
 
 
 def _index_entry(record: Record, *place: Any) -> _Row:
-    return {part: getattr(record, part) for part in _IDENTITY} | dict(zip(_PLACE, place))
+    return {part: getattr(record, part) for part in _IDENTITY + _CAPTURE} | dict(zip(_PLACE, place))
 
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:

@@ -5,7 +5,7 @@ import string
 from base64 import b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import sha1
+from hashlib import sha1, sha256
 from urllib.parse import quote
 
 RESPONSE, REVISIT, WARCINFO = "response", "revisit", "warcinfo"
@@ -41,6 +41,7 @@ class Record:
         payload: bytes,
         refers_to: str | None,
         original_url: str | None,
+        original_date: str | None,
     ) -> "Record":
         """A page's response, or its revisit of the record that it ``refers_to``.
 
@@ -61,7 +62,7 @@ class Record:
                 "WARC-Profile": _SAME_PAYLOAD,
                 "WARC-Refers-To": f"<{refers_to}>",
                 "WARC-Refers-To-Target-URI": _as_uri(original_url),
-                "WARC-Refers-To-Date": date,
+                "WARC-Refers-To-Date": original_date,
             }
         return cls(fields, block)
 
@@ -77,6 +78,10 @@ class Record:
     def refers_to(self) -> str | None:
         return self.fields.get("WARC-Refers-To", "").strip("<>") or None
 
+    @property
+    def date(self) -> str:
+        return self.fields["WARC-Date"]
+
     @property
     def page_id(self) -> int | None:
         return json.loads(self.fields["Page-ID"])
@@ -95,6 +100,11 @@ class Record:
     def payload_bytes(self) -> int | None:
         return None if (payload := self.payload) is None else len(payload)
 
+    @property
+    def payload_sha256(self) -> bytes | None:
+        """What tells a response's payload from all others, which SHA-1 no longer does."""
+        return None if (payload := self.payload) is None else sha256(payload).digest()
+
     @property
     def payload_digest(self) -> str:
         """That of a response's bytes as they are now, or the one that a revisit states."""

@@ -7,14 +7,17 @@ import struct
 from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
+from unittest.mock import patch
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 
 from dealsync.llm import queries
 from dealsync.llm.seekable import CorruptBundle, FrameReader, FrameWriter
 from dealsync.llm.warc import BundleLayout, WarcArchive
+from dealsync.storage.store import TableStore
 from tests.llm.support import docs_frame, prose
 from tests.support import assert_same_rows, frame, table_rows
 
@@ -128,6 +131,42 @@ def test_a_record_needs_only_its_own_frame(spark, archive, bundles):
         archive.contents()
 
 
+def test_a_page_is_found_in_the_few_index_files_that_hold_it(spark, archive, bundles, indexed):
+    archive.write(docs_frame(spark, PAGES, SCHEMA))
+    entries = archive.index().where("page_id IN (20, 70)").orderBy("page_id").collect()
+    needed = [entry.record_id for entry in entries]
+    parts = list(bundles.parent.glob("index/*/part-*"))
+    others = [p for p in parts if not {*pq.ParquetFile(p).read()[0].to_pylist()} & {*needed}]
+    assert len(others) >= 2
+    # Damage that is made up for the test: a job that opens one of these files fails.
+    for part in others:
+        part.write_bytes(b"not parquet")
+    found = archive.pages(frame(spark, [needed[1:]], "id string"))
+    assert_same_rows(found, [(70, "https://example.com/70", prose(60, 20))])
+
+
+def test_a_later_crawl_revisits_what_the_archive_has(spark, archive, bundles):
+    old = [(5, "a", "unchanged"), (6, "b", "before"), (7, "c", "unchanged")]
+    new = [(1, "d", "unchanged"), (5, "a", "unchanged"), (6, "b", "after"), (8, "e", "after")]
+    archive.write(frame(spark, old, SCHEMA), captured_at=datetime(2026, 1, 2, tzinfo=UTC))
+    # A crash that is made up for the test: the bundles are written, and their entries are not.
+    with patch.object(TableStore, "commit", side_effect=OSError), pytest.raises(OSError):
+        archive.write(frame(spark, new, SCHEMA), crawl="2026-02")
+    archive.write(frame(spark, new, SCHEMA), crawl="2026-02")
+
+    contents = archive.contents().collect()
+    expected = [(5, None), (6, None), (7, 5), (1, 5), (5, 5), (6, None), (8, 6)]
+    assert_same_rows([(row.page_id, row.refers_to) for row in contents], expected)
+    assert len({row.record_id for row in contents}) == len(expected)
+    assert_same_rows(archive.pages(), old + new)
+    entry = archive.index().where("page_id = 1").first()
+    data = (bundles / entry.bundle).read_bytes()
+    plain = zstandard.decompress(data[slice(*frames_of(data)[entry.frame])])
+    assert b"WARC-Refers-To-Date: 2026-01-02T" in plain[entry.offset :][: entry.length]
+    with pytest.raises(ValueError, match="name"):
+        archive.write(frame(spark, new, SCHEMA), crawl="../other")
+
+
 def test_no_damage_to_a_bundle_changes_what_is_read():
     stream, records = io.BytesIO(), [random.Random(no).randbytes(40) for no in range(4)]
     writer = FrameWriter(stream, frame_bytes=100, level=3)
