@@ -113,9 +113,15 @@ class Commands:
         files = read_folder(self.spark, args.input)
         load_history(files, self._staging_table(), args.output, args.reset, detect_utf8=True)
 
+    def resume_load(self) -> None:
+        """Finish a load of the staging table that died, without reading its files again."""
+        print("The load is finished" if self._staging_table().resume() else "No load is unfinished")
+
     def check_staging(self) -> None:
         """Print the staging table's columns and its number of rows; fail if it is missing."""
-        print(self._staging_table().describe())
+        print(facts := self._staging_table().describe())
+        if facts.warning:
+            print(facts.warning)
 
     def reset_staging(self) -> None:
         """Empty the staging table, or create it. The mark and the sheet stay as they are."""
@@ -237,7 +243,10 @@ def build_parser() -> argparse.ArgumentParser:
     edits = command(Commands.import_sheet, "--input", "--state")
     command(Commands.compact_audit, "--state")
 
-    upkeep = [command(job, "--state") for job in (Commands.check_staging, Commands.reset_staging)]
+    upkeep = [
+        command(job, "--state")
+        for job in (Commands.resume_load, Commands.check_staging, Commands.reset_staging)
+    ]
     for sub in (staged, history, change_log, *upkeep):
         place = sub.add_mutually_exclusive_group()
         place.add_argument("--staging-table", metavar="NAME", help="a table of Spark's catalog")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealsync.schema import LEGACY_COLUMNS, STAGING_SCHEMA
-from dealsync.session import small_table
+from dealsync.session import checkpoint, small_table
 from dealsync.sources.database import DatabaseTable
 from dealsync.sources.staging import mark_column, typed
+from dealsync.storage.load_journal import Load, LoadJournal
 from dealsync.storage.store import Table, TableStore
 
 # How long a load or a sync waits for a load that is under way.
@@ -29,25 +30,41 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class StagingFacts:
-    """What a staging table held at a moment when no load was under way; no rows have the ids 0."""
+    """What a staging table held at a moment when no load was under way; no rows have the ids 0.
+
+    If it ``has_unfinished_load``, ``last_id`` is the greatest id before that load's.
+    """
 
     name: str
     columns: tuple[str, ...]
     n_rows: int
     first_id: int
     last_id: int
+    has_unfinished_load: bool = False
 
     def __str__(self) -> str:
         return f"Table {self.name} exists, with {self.n_rows} rows of {', '.join(self.columns)}"
 
+    @property
+    def warning(self) -> str | None:
+        """What an operator has to see to, if anything."""
+        if not self.has_unfinished_load:
+            return None
+        return f"A load of {self.name} is unfinished; the ids above {self.last_id} wait for it"
+
 
 class Staging(ABC):
-    """An append-only table that a reset empties. Its jobs take turns by a lease under ``path``."""
+    """An append-only table that a reset empties. Its jobs take turns by a lease under ``path``.
+
+    A load that the table can't take atomically is first stored in a journal there. If it dies, no
+    sync reads its rows until it is finished, so that the mark never passes a missing id.
+    """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
         self.spark = spark
         self.name = name or path
         self._store = TableStore(spark, path)
+        self._journal = LoadJournal(self._store)
 
     @abstractmethod
     def exists(self) -> bool:
@@ -62,7 +79,8 @@ class Staging(ABC):
     def describe(self) -> StagingFacts:
         """The table's columns, size and ids; raises ``MissingTable`` if there is no table."""
         with self._store.exclusively(WAIT_SECONDS):
-            return self._facts()
+            facts, load = self._facts(), self._journal.unfinished()
+        return replace(facts, last_id=load.after_id, has_unfinished_load=True) if load else facts
 
     def read_above(self, mark: int, facts: StagingFacts) -> DataFrame:
         """The rows above ``mark`` among those that the ``facts`` tell of.
@@ -75,8 +93,8 @@ class Staging(ABC):
 
     def reset(self) -> None:
         """Empty or create the table, so that ids start at 1 again."""
-        with self._store.exclusively(WAIT_SECONDS):
-            self._replace(small_table(self.spark, [], STAGING_SCHEMA))
+        no_rows = small_table(self.spark, [], STAGING_SCHEMA)
+        self.insert(no_rows.withColumnRenamed("id", "seq"), reset=True)
 
     def load(self, rows: DataFrame, reset: bool = False) -> None:
         """``insert`` rows whose legacy columns are cleaned texts."""
@@ -85,15 +103,46 @@ class Staging(ABC):
     def insert(self, rows: DataFrame, reset: bool = False) -> None:
         """Add typed rows, numbered from 1 by ``seq``, after the greatest id or in place of all.
 
-        A missing table is created.
+        A missing table is created. An unfinished load is finished first, or given up by a reset. If
+        it has these very rows, this call is its second try and adds nothing more.
         """
+        rows = rows.select(F.col("seq").alias("id"), *LEGACY_COLUMNS)
+        with self._store.exclusively(WAIT_SECONDS):
+            unfinished = self._journal.unfinished()
+            if unfinished and not reset:
+                self._finish(unfinished)
+                if unfinished.consists_of(rows):
+                    return
+            replaces = reset or not self.exists()
+            load = Load(rows, 0 if replaces else self._facts().last_id, replaces)
+            if self._is_atomic(load) and not unfinished:
+                self._write(load)
+            else:
+                self._write(self._journal.open(load))
+                self._journal.close()
+
+    def resume(self) -> bool:
+        """Finish a load that died, from the journal alone. Returns whether there was one."""
         with self._store.exclusively(WAIT_SECONDS):
-            if not self.exists():
-                self._replace(rows.select(F.col("seq").alias("id"), *LEGACY_COLUMNS))
-                return
-            new_id = F.col("seq") + (0 if reset else self._facts().last_id)
-            write = self._replace if reset else self._append
-            write(rows.select(new_id.alias(mark_column(self._scan())), *LEGACY_COLUMNS))
+            if load := self._journal.unfinished():
+                self._finish(load)
+        return load is not None
+
+    def _write(self, load: Load) -> None:
+        write = self._replace if load.replaces else self._append
+        write(load.numbered(mark_column(self._scan()) if self.exists() else "id"))
+
+    def _finish(self, load: Load) -> None:
+        if load.replaces:
+            self._write(load)
+        else:
+            self._fill_gaps(load, mark_column(self.read()))
+        self._journal.close()
+
+    def _fill_gaps(self, load: Load, ids: str) -> None:
+        """Add those rows of the load that the table lacks; they are fixed before it changes."""
+        arrived = self.read_above(load.after_id, self._facts()).select(ids)
+        self._append(checkpoint(load.numbered(ids).join(arrived, ids, "left_anti")))
 
     def _facts(self) -> StagingFacts:
         rows = self.read()
@@ -107,6 +156,10 @@ class Staging(ABC):
         """A scan that is laid out for reading the ids from ``first`` to ``last``."""
         return self._scan()
 
+    @abstractmethod
+    def _is_atomic(self, load: Load) -> bool:
+        """Whether the table takes this load wholly or not at all."""
+
     @abstractmethod
     def _scan(self) -> DataFrame: ...
 
@@ -126,6 +179,9 @@ class FolderStaging(Staging):
     def exists(self) -> bool:
         return self._store.holds(_STAGING)
 
+    def _is_atomic(self, load: Load) -> bool:
+        return True
+
     def _count_and_ids(self, ids: str) -> tuple[int, int | None, int | None]:
         loads = self._store.read(self._loads())
         return loads.agg(F.sum("n_rows"), F.min("first_id"), F.max("last_id")).first()
@@ -166,6 +222,14 @@ class CatalogStaging(Staging):
         if self._current_folder():
             self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self.name])
 
+    def _is_atomic(self, load: Load) -> bool:
+        return load.replaces
+
+    def _fill_gaps(self, load: Load, ids: str) -> None:
+        """Move to a new folder, as another append would also commit what the dead one left."""
+        before = self._scan().where(~F.coalesce(F.col(ids) > load.after_id, F.lit(False)))
+        self._replace(before.unionByName(load.numbered(ids).to(before.schema)))
+
     def _scan(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
@@ -202,7 +266,8 @@ class DatabaseStaging(Staging):
     """The table ``dbtable`` of a database that Spark's JDBC ``options`` lead to.
 
     The database counts its own rows, and only those above the mark are fetched. Each writing task
-    is one transaction, so a load that fails may leave some of its rows; load again with a reset.
+    is one transaction. Give the ids a unique key, or a task that is lost just after its commit and
+    runs again leaves exact copies, which a sync takes for one version.
     """
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str]) -> None:
@@ -212,6 +277,9 @@ class DatabaseStaging(Staging):
     def exists(self) -> bool:
         return self._table.exists()
 
+    def _is_atomic(self, load: Load) -> bool:
+        return False
+
     def _count_and_ids(self, ids: str) -> tuple[int, int | None, int | None]:
         return self._table.ask(f"COUNT(*) AS n_rows, MIN({ids}) AS first_id, MAX({ids}) AS last_id")
 
