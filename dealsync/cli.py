@@ -26,7 +26,7 @@ from dealsync.jobs.staging_load import load_history
 from dealsync.plans.audit_log import ERROR
 from dealsync.plans.completeness import missed_deals
 from dealsync.schema import SchemaError
-from dealsync.session import build_session
+from dealsync.session import build_session, stable
 from dealsync.sinks.endpoint import Endpoint
 from dealsync.sinks.outbox import Outbox
 from dealsync.sinks.stored import StoredSink
@@ -128,9 +128,10 @@ class Commands:
         self._staging_table().reset()
 
     def change_log(self) -> None:
-        """Write what each staging row should do to the sheet."""
+        """Write what each staging row of the finished loads should do to the sheet."""
         given = self._given_staging()
-        write_change_log(self._staging_table().read() if given is None else given, self.args.output)
+        rows = stable(self._staging_table().read_complete()) if given is None else given
+        write_change_log(rows, self.args.output)
 
     def export(self) -> None:
         """Write the sheet as CSV under its visible header."""

@@ -43,7 +43,8 @@ def sync_increment(
     The mark moves only after the sheet is written. A run that stops in between is made good by the
     next one, which reads the same rows and finds nothing to change. A dry run stores nothing but
     its audit, not even a reset. A staging table is described in the audit first; if it is missing,
-    the run fails. The rows of an unfinished load are left to a later run, with a warning.
+    the run fails. The rows of an unfinished load are left to a later run, with a warning. There is
+    one too if the table was reset and refilled below the mark.
     """
     if options.start_date is not None or options.end_date is not None:
         raise ValueError("the incremental sync goes by its mark and takes no dates")
@@ -59,8 +60,8 @@ def sync_increment(
             facts = staging.describe()
             log.info("%s", facts)
             run.info(str(facts))
-            if facts.warning:
-                run.warning(facts.warning)
+            if warning := facts.warning_at(mark_used):
+                run.warning(warning)
             staging = staging.read_above(mark_used, facts)
         rows = stable(as_sync_rows(staging, above=mark_used))
         run.metrics.update(extraidos=0, deduplicados=0, noop=0)

@@ -1,6 +1,7 @@
 """The places where the typed staging table can live: a folder, Spark's catalog or a database."""
 
 import json
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -17,6 +18,8 @@ from dealsync.sources.staging import mark_column, typed
 from dealsync.storage.load_journal import Load, LoadJournal
 from dealsync.storage.store import Table, TableStore
 
+log = logging.getLogger(__name__)
+
 # How long a load or a sync waits for a load that is under way.
 WAIT_SECONDS = 3600.0
 
@@ -52,6 +55,12 @@ class StagingFacts:
             return None
         return f"A load of {self.name} is unfinished; the ids above {self.last_id} wait for it"
 
+    def warning_at(self, mark: int) -> str | None:
+        """The same for a sync. A ``mark`` above all ids was set before a reset, and hides them."""
+        if self.has_unfinished_load or not self.n_rows or mark <= self.last_id:
+            return self.warning
+        return f"The mark {mark} hides all {self.n_rows} rows of {self.name}; reset it to sync them"
+
 
 class Staging(ABC):
     """An append-only table that a reset empties. Its jobs take turns by a lease under ``path``.
@@ -91,6 +100,13 @@ class Staging(ABC):
         rows = self._scan_ids(max(mark + 1, facts.first_id), facts.last_id)
         return rows.where(F.col(mark_column(rows)).between(mark + 1, facts.last_id))
 
+    def read_complete(self) -> DataFrame:
+        """The rows of all finished loads, so that no deal lacks one of its earlier versions."""
+        facts = self.describe()
+        if facts.warning:
+            log.warning("%s", facts.warning)
+        return self.read_above(facts.first_id - 1, facts)
+
     def reset(self) -> None:
         """Empty or create the table, so that ids start at 1 again."""
         no_rows = small_table(self.spark, [], STAGING_SCHEMA)

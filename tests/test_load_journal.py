@@ -12,7 +12,7 @@ from dealsync.schema import STAGING_SCHEMA
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.staging import CatalogStaging, DatabaseStaging
 from dealsync.storage.target import HighWaterMark, SheetTarget
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, json_lines
 
 
 class RowsInMemory:
@@ -101,6 +101,20 @@ def test_the_mark_never_passes_the_gaps_of_a_dead_load(spark, staging, tmp_path)
     assert_same_rows(target.read().select("prereserva"), zip(["10", "20", "30", "40"]))
 
 
+def test_the_change_log_leaves_a_dead_load_out(spark, in_catalog, tmp_path):
+    def summary(output):
+        table = ["--state", str(tmp_path), "--staging-table", in_catalog.name]
+        assert main(["change-log", *table, "--output", f"{tmp_path}/{output}"]) == 0
+        return json_lines(tmp_path / output / "summary")
+
+    in_catalog.insert(deals(spark, 10))
+    with dying(in_catalog, "id = 3"):
+        in_catalog.insert(deals(spark, 20, 20))
+    assert summary("before") == [{"total": 1, "append": 1, "update": 0, "noop": 0}]
+    in_catalog.resume()
+    assert summary("after") == [{"total": 3, "append": 2, "update": 0, "noop": 1}]
+
+
 @pytest.mark.parametrize("written", ["false", "id = 3", "true"])
 def test_the_same_load_again_only_finishes_it(spark, staging, written):
     with dying(staging, written):
