@@ -1,7 +1,8 @@
 """The production sync for a sink that takes few rows at a time, throttles and fails.
 
 The plan is stored as batches before the first one is sent, and each acknowledgement is stored
-before the next is. A run that stops undoes nothing, and the next one carries on from there.
+before the next is. A run that stops undoes nothing, and the next one carries on from there, keeping
+what people have typed and other syncs have written meanwhile.
 """
 
 import logging
@@ -61,24 +62,24 @@ class Courier:
             raise ValueError("a delivery takes no option but its dates")
         dates = DateRange.until_today(options.start_date, options.end_date)
         with self.target.exclusively(), audited_run(self.audit, PROCESS, PURPOSE) as run:
-            self._deliver(self.outbox.unfinished(), run)
+            self._deliver(self.outbox.unfinished(), run, is_resumed=True)
             extracted, plan = plan_range(run, sources, read_views, dates, self.target, options)
             if plan:
                 plan.report_to(self.target)
-                self._deliver(self.outbox.put(plan, self.pacing.batch_rows), run)
+                self._deliver(self.outbox.put(plan, self.pacing.batch_rows), run, is_resumed=False)
         return RangeSync(dates, extracted, plan, run.report())
 
     def resume(self) -> RunReport:
         """Only finish what an earlier run left open; no source is read."""
         with self.target.exclusively(), audited_run(self.audit, PROCESS, PURPOSE) as run:
-            self._deliver(self.outbox.unfinished(), run)
+            self._deliver(self.outbox.unfinished(), run, is_resumed=True)
         return run.report()
 
-    def _deliver(self, delivery: Delivery | None, run: RunRecorder) -> None:
+    def _deliver(self, delivery: Delivery | None, run: RunRecorder, *, is_resumed: bool) -> None:
         if not (delivery and (numbers := delivery.open_batches())):
             return
         run.info(f"Delivery {delivery.delivery_id}, batches {numbers[0]} to {numbers[-1]}")
-        for batch in delivery.start_run():
+        for batch in delivery.start_run(self.target if is_resumed else None):
             self._send(batch, run)
             delivery.acknowledge(batch)
             run.add_metric("batches_delivered")

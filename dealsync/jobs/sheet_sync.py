@@ -73,15 +73,18 @@ class SyncPlan:
         return sum(self.counts[action] for action in actions)
 
     def sheet_rows(self) -> DataFrame:
-        """The whole rows to write: updates at their positions, inserts after the last row."""
+        """The whole rows to write: updates at their positions, inserts after the last row.
+
+        Each comes with its ``seq``, its ``sync_action`` and its ``changes``.
+        """
         appended_at = F.col("seq") + (self.sheet.last_row - self.count(UPDATE))
         position = F.coalesce("sheet_row", appended_at).alias("sheet_row")
-        rows = self.changed.select("seq", "sync_action", position, "cells.*")
+        rows = self.changed.select("seq", "sync_action", "changes", position, "cells.*")
         return displayed(rows).withColumns(cleaned(USER_COLUMNS))
 
     def write_to(self, target: SheetTarget) -> None:
         """Apply the plan, in one commit, to the sheet that it was computed against."""
-        rows = self.sheet_rows().drop("seq", "sync_action")
+        rows = self.sheet_rows().drop("seq", "sync_action", "changes")
         size = self.sheet.grown_by(self.count(INSERT))
         warnings = target.store.replace(DATE_WARNINGS, self.date_warnings)
         target.write(rows, self.count(UPDATE, INSERT), size, warnings)

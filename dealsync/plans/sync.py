@@ -87,6 +87,25 @@ def plan_sync(winners: DataFrame, sheet: DataFrame, within: Sequence[str] = ())
     )
 
 
+def brought_up_to_date(updates: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Whole rows that were planned with their ``changes``, made safe to write to the sheet now.
+
+    Each takes the user cells that stand at its ``sheet_row``. If it would no longer make the
+    planned changes, a later sync has written the deal, and the sync cells stay as they are too.
+    """
+    present = sheet.select("sheet_row", sync_cells().alias("stored"), *USER_COLUMNS)
+    is_overtaken = F.expr("due.field != changes.field OR due.old_value != changes.old_value")
+    return (
+        updates.drop(*USER_COLUMNS)
+        .join(present, "sheet_row", "left")
+        .withColumn("due", sync_changes("stored", sync_cells()))
+        .withColumn("kept", F.when(is_overtaken, F.col("stored")).otherwise(sync_cells()))
+        .withColumns({name: F.get("kept", i) for i, name in enumerate(SYNC_COLUMNS)})
+        .withColumns(cleaned(USER_COLUMNS))
+        .select(updates.columns)
+    )
+
+
 def displayed(rows: DataFrame) -> DataFrame:
     """The sync columns as the sheet stores them: cleaned, with whole prices and day-first dates."""
     return rows.withColumns(cleaned(SYNC_COLUMNS, DISPLAY_RULES))

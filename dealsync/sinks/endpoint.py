@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http import HTTPStatus
+from http.client import HTTPException
 from typing import Any
 from urllib.error import HTTPError
 from urllib.request import HTTPRedirectHandler, Request, build_opener
@@ -29,7 +30,7 @@ class Endpoint:
     """Posts each batch as one JSON object, with its key in the header ``Idempotency-Key``.
 
     An executor posts it, so the rows never pass through the driver. An address that can't be
-    reached in time counts as the answer 503, which is retried.
+    reached in time, or whose answer is garbled, counts as the answer 503, which is retried.
     """
 
     url: str
@@ -54,5 +55,5 @@ class Endpoint:
                 return answer.status
         except HTTPError as refusal:
             return refusal.code
-        except OSError:
+        except (OSError, HTTPException):
             return HTTPStatus.SERVICE_UNAVAILABLE

@@ -2,20 +2,27 @@
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealsync.jobs.publish import batch_items
 from dealsync.jobs.sheet_sync import SyncPlan
-from dealsync.plans.sync import INSERT, UPDATE
+from dealsync.plans.sync import INSERT, UPDATE, brought_up_to_date
 from dealsync.schema import SHEET_COLUMNS, SHEET_SCHEMA
 from dealsync.session import small_table
 from dealsync.sinks.batches import Batch
 from dealsync.storage.folders import Folder
 from dealsync.storage.store import Table, TableStore
+from dealsync.storage.target import SheetTarget
 
+_PLANNED = "batches"
+_PLANNED_SCHEMA = (
+    f"{SHEET_SCHEMA}, changes array<struct<field:string,old_value:string,new_value:string>>, "
+    "delivery_no bigint"
+)
 _DELIVERY = Table(
     "delivery", "delivery_id string, n_updates bigint, n_inserts bigint, batch_rows bigint"
 )
@@ -37,22 +44,40 @@ class Delivery:
         acknowledged = self._folder("acknowledged")
         return numbers[bisect_left(numbers, True, key=lambda seq: not acknowledged.has(str(seq))) :]
 
-    def start_run(self) -> Iterator[Batch]:
-        """Note that another run begins, and give it the open batches in order."""
+    def start_run(self, sheet: SheetTarget | None = None) -> Iterator[Batch]:
+        """Note that another run begins, and give it the open batches in order.
+
+        An update replaces a whole row. Given the ``sheet``, the open ones are brought up to date
+        in one lookup, so they undo nothing that was typed or synced since the plan was made.
+        """
         runs = self._folder("runs")
         run_no = len(runs.names()) + 1
         runs.touch(str(run_no))
-        return (self._batch(seq, run_no) for seq in self.open_batches())
+        numbers, folders = self.open_batches(), {UPDATE: _PLANNED, INSERT: _PLANNED}
+        if sheet and numbers.start <= self._n_batches(self.n_updates):
+            folders[UPDATE] = f"updates-{run_no}"
+            planned = self._updates_from(numbers.start)
+            updates = brought_up_to_date(planned, sheet.rows_for(planned))
+            _write_batches(updates, self._folder(folders[UPDATE]).path)
+        return (self._batch(seq, run_no, folders) for seq in numbers)
 
     def acknowledge(self, batch: Batch) -> None:
         self._folder("acknowledged").touch(str(batch.seq))
 
-    def _batch(self, seq: int, run_no: int) -> Batch:
+    def _updates_from(self, seq: int) -> DataFrame:
+        return (
+            self.store.spark.read.schema(_PLANNED_SCHEMA)
+            .parquet(self._folder(_PLANNED).path)
+            .withColumn("item_no", F.col("_metadata.row_index"))
+            .where(F.col("delivery_no").between(seq, self._n_batches(self.n_updates)))
+        )
+
+    def _batch(self, seq: int, run_no: int, folders: Mapping[str, str]) -> Batch:
         action, batch_no, n_all = UPDATE, seq, self.n_updates
         if seq > (n_update_batches := self._n_batches(self.n_updates)):
             action, batch_no, n_all = INSERT, seq - n_update_batches, self.n_inserts
         n_rows = min(self.batch_rows, n_all - (batch_no - 1) * self.batch_rows)
-        path = f"{self._folder('batches').path}/delivery_no={seq}"
+        path = f"{self._folder(folders[action]).path}/delivery_no={seq}"
         rows = self.store.spark.read.schema(SHEET_SCHEMA).parquet(path)
         place = action, batch_no, self._n_batches(n_all)
         return Batch(self.delivery_id, seq, run_no, *place, n_rows, rows)
@@ -80,13 +105,8 @@ class Outbox:
             "n_inserts": plan.count(INSERT),
             "batch_rows": batch_rows,
         }
-        items = batch_items(plan, batch_rows).repartition("delivery_no")
-        (
-            items.sortWithinPartitions("delivery_no", "item_no")
-            .select("delivery_no", "sheet_row", *SHEET_COLUMNS)
-            .write.partitionBy("delivery_no")
-            .parquet(f"{self._store.path}/{facts['delivery_id']}/batches")
-        )
+        path = f"{self._store.path}/{facts['delivery_id']}/{_PLANNED}"
+        _write_batches(batch_items(plan, batch_rows), path)
         row = small_table(self._store.spark, [facts], _DELIVERY.schema)
         self._store.commit(self._store.replace(_DELIVERY, row))
         return Delivery(self._store, **facts)
@@ -100,3 +120,13 @@ class Outbox:
     def abandon(self) -> None:
         """Give up the open batches. The next sync finds their changes again."""
         self._store.commit(self._store.replace(_DELIVERY))
+
+
+def _write_batches(items: DataFrame, path: str) -> None:
+    (
+        items.repartition("delivery_no")
+        .sortWithinPartitions("delivery_no", "item_no")
+        .select("delivery_no", "sheet_row", *SHEET_COLUMNS, "changes")
+        .write.partitionBy("delivery_no")
+        .parquet(path)
+    )
