@@ -2,15 +2,20 @@
 
 ``--data`` is a folder of input tables, which is only read. ``--state`` is where the jobs keep the
 sheet, the mark, the staging table and the audit from run to run.
+
+The commands that follow a feed are streams. Each takes the files that have landed since its last
+run and ends, or with ``--every`` keeps polling.
 """
 
 import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dealsync.jobs.change_log import write_change_log
 from dealsync.jobs.delivery import Courier, Pacing
@@ -31,13 +36,20 @@ from dealsync.sinks.endpoint import Endpoint
 from dealsync.sinks.outbox import Outbox
 from dealsync.sinks.stored import StoredSink
 from dealsync.sources import branches
-from dealsync.sources.delimited import read_folder
-from dealsync.sources.tables import read_as_stored, read_table
+from dealsync.sources.delimited import read_folder, stream_folder
+from dealsync.sources.tables import read_as_stored, read_table, stream_table
 from dealsync.storage.audit_store import Audits
-from dealsync.storage.exports import write_csv
+from dealsync.storage.exports import write_csv, write_json
 from dealsync.storage.recorder import RunReport
 from dealsync.storage.staging import CatalogStaging, DatabaseStaging, FolderStaging, Staging
+from dealsync.storage.store import Table, TableStore
 from dealsync.storage.target import HighWaterMark, SheetTarget
+from dealsync.streaming.audit import RUN_COUNTS, follow_runs
+from dealsync.streaming.feed import CHANGE_LOG, STAGE_COUNTS, count_stages, log_changes
+from dealsync.streaming.intake import HISTORY, LEDGER, QUARANTINE, take_in_exports
+from dealsync.streaming.sync import LATEST_DEALS, SKIPPED_ROWS, sync_staging_feed, track_branch_rows
+
+_INTERVAL = {"metavar": "INTERVAL", "help": "keep polling at this interval, such as '5 minutes'"}
 
 
 class Commands:
@@ -147,6 +159,51 @@ class Commands:
         """Write each table of the production audit as one folder."""
         Audits(self.spark, f"{self.args.state}/audit").production.compact()
 
+    def follow_staging(self) -> None:
+        """Upsert staging rows into the sheet as they land; each batch is audited as TEST."""
+        start = partial(sync_staging_feed, target=self._target(), audit=self._audits().test)
+        self._follow("staging", self._feed("staging_operations"), start)
+
+    def follow_changes(self) -> None:
+        """Log how each landing staging row differs from the last version of its deal."""
+        self._follow("changes", self._feed("staging_operations"), log_changes, CHANGE_LOG)
+
+    def follow_stages(self) -> None:
+        """Keep count of the versions seen in each stage, and of the deals that now stand there."""
+        self._follow("stages", self._feed("staging_operations"), count_stages, STAGE_COUNTS)
+
+    def follow_branches(self) -> None:
+        """Keep each deal's latest row as branch rows land, however late or often."""
+        start = partial(track_branch_rows, sources=self._catalog())
+        self._follow("branches", self._feed("branch_operations"), start, LATEST_DEALS, SKIPPED_ROWS)
+
+    def follow_audit(self) -> None:
+        """Keep each run's counts and state as its audit calls land."""
+        self._follow("audit", self._feed("audit_calls"), follow_runs, RUN_COUNTS)
+
+    def follow_exports(self) -> None:
+        """Normalise the raw exports that land in a folder, each once."""
+        files = stream_folder(self.spark, self.args.input)
+        self._follow("exports", files, take_in_exports, HISTORY, QUARANTINE, LEDGER)
+
+    def _follow(
+        self, name: str, feed: DataFrame, start: Callable[..., StreamingQuery], *results: Table
+    ) -> None:
+        """Run a stream under a lease, so that a scheduler can't start it beside itself."""
+        store = TableStore(self.spark, f"{self.args.state}/streams/{name}")
+        with store.exclusively():
+            query = start(feed, store=store, every=self.args.every)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+        if self.args.output:
+            for table in results:
+                write_json(store.read(table), f"{self.args.output}/{table.name}")
+
+    def _feed(self, table: str) -> DataFrame:
+        return stream_table(self.spark, self.args.data, table)
+
     def _catalog(self) -> list[branches.BranchSource]:
         return branches.load_catalog(read_table(self.spark, self.args.data, "branch_sources"))
 
@@ -244,6 +301,20 @@ def build_parser() -> argparse.ArgumentParser:
     edits = command(Commands.import_sheet, "--input", "--state")
     command(Commands.compact_audit, "--state")
 
+    live_sync = command(Commands.follow_staging, "--data", "--state")
+    live_sync.add_argument("--every", **_INTERVAL)
+    live_sync.set_defaults(output=None)
+    for job, source in (
+        (Commands.follow_changes, "--data"),
+        (Commands.follow_stages, "--data"),
+        (Commands.follow_branches, "--data"),
+        (Commands.follow_audit, "--data"),
+        (Commands.follow_exports, "--input"),
+    ):
+        ending = command(job, source, "--state").add_mutually_exclusive_group()
+        ending.add_argument("--every", **_INTERVAL)
+        ending.add_argument("--output", metavar="FOLDER", help="write its tables there as JSON")
+
     upkeep = [
         command(job, "--state")
         for job in (Commands.resume_load, Commands.check_staging, Commands.reset_staging)

@@ -1,13 +1,18 @@
 """The commands, chained as an operator would chain them."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from dealsync.cli import main
 from dealsync.jobs.publish import read_export
+from dealsync.schema import STAGING_SCHEMA
 from dealsync.storage.audit_store import Audits
 from dealsync.storage.exports import read_csv
+from dealsync.storage.lease import AlreadyRunning
 from dealsync.storage.staging import MissingTable
-from tests.support import json_lines, write_tables
+from dealsync.storage.store import TableStore
+from dealsync.storage.target import SheetTarget
+from tests.support import arrow_table, json_lines, write_tables
 
 
 def test_from_raw_exports_to_a_published_sheet(spark, tmp_path):
@@ -75,12 +80,53 @@ def test_a_staging_table_is_kept_by_its_name(spark, tmp_path, capsys):
     assert "staged_by_command exists, with 0 rows" in capsys.readouterr().out
 
 
+def test_a_followed_feed_goes_on_from_run_to_run_but_not_beside_itself(spark, tmp_path):
+    inbox = tmp_path / "staging_operations.parquet"
+    inbox.mkdir()
+    follow = ["follow-changes", "--data", str(tmp_path), "--state", f"{tmp_path}/state"]
+    for no, color in enumerate(["rojo", "azul"], 1):
+        version = {"id": no, "prereserva": 7, "color": color}
+        pq.write_table(arrow_table([version], STAGING_SCHEMA), inbox / f"{no}.parquet")
+        assert main([*follow, "--output", f"{tmp_path}/{color}"]) == 0
+    log = json_lines(tmp_path / "azul/change_log")
+    assert {row["id"]: row["expected_action"] for row in log} == {1: "append", 2: "update"}
+    assert len(log) == 2
+    running = TableStore(spark, f"{tmp_path}/state/streams/changes")
+    with running.exclusively(), pytest.raises(AlreadyRunning):
+        main(follow)
+
+
+def test_the_other_streams_have_commands(spark, tmp_path):
+    source = {"source_db": "db", "sucursal_origen": "SUR", "host_group": 1, "view_name": "v"}
+    tables = {
+        "branch_sources": [source],
+        "branch_operations": [{"arrival_no": 1, "source_db": "db", "prereserva": "5"}],
+        "staging_operations": [{"id": 1, "prereserva": 7, "estadoavance": "Asignado"}],
+        "audit_calls": [{"call_id": 1, "run_id": 9, "kind": "mark_error"}],
+    }
+    write_tables(tmp_path, tables)
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/a.csv").write_text("Prereserva;Cliente\n31.001;Ana\n;Eva")
+    for line, table, column, value in (
+        ("follow-stages --data @", "stage_counts", "n_current", 1),
+        ("follow-branches --data @", "latest_deals", "sucursal_origen", "SUR"),
+        ("follow-audit --data @", "run_counts", "estado", "ERROR"),
+        ("follow-exports --input @/raw", "ledger", "rows_rejected", 1),
+    ):
+        line += " --state @/state --output @/out"
+        assert main(line.replace("@", str(tmp_path)).split()) == 0
+        assert [row[column] for row in json_lines(tmp_path / "out" / table)] == [value]
+    assert main(["follow-staging", "--data", str(tmp_path), "--state", f"{tmp_path}/state"]) == 0
+    assert SheetTarget(spark, f"{tmp_path}/state/target").read().first().prereserva == "7"
+
+
 @pytest.mark.parametrize(
     "line",
     [
         "sync-staging --state s --start-date 20260101",
         "sync --data d --state s --reset-mark",
         "sync --data d --state s --batch-size 0",
+        "follow-changes --data d --state s --every 1minute --output o",
     ],
 )
 def test_options_of_other_jobs_are_refused(line):
