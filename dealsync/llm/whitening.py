@@ -2,6 +2,9 @@
 
 The covariance is summed over all rows by the tasks that hold them. Its size depends only on the
 dimension, so the driver solves it, and the projection is broadcast. No vector is shuffled.
+
+Moments add up, and a model is stored with its own. So later vectors can be whitened like the first
+ones, or be taken into a new fit without the first ones being read again.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsync.llm.eigen import leading_eigenpairs
@@ -37,6 +40,19 @@ class Moments:
     offset: np.ndarray
     covariance: np.ndarray
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors, which must be of one length. A set may be empty."""
+        if not (self.n and other.n):
+            return self if self.n else other
+        if len(self.origin) != len(other.origin):
+            raise ValueError(f"{len(self.origin)} and {len(other.origin)} dimensions don't add up")
+        n = self.n + other.n
+        own, added = self.n / n, other.n / n
+        gap = (other.origin - self.origin) + (other.offset - self.offset)
+        within = own * self.covariance + added * other.covariance
+        between = own * added * np.outer(gap, gap)
+        return Moments(n, self.origin, self.offset + added * gap, within + between)
+
     def identity_error(self) -> float:
         """How far the vectors are from white: the largest entry of covariance minus identity."""
         return float(np.abs(self.covariance - np.eye(len(self.origin))).max(initial=0.0))
@@ -50,6 +66,41 @@ class Whitening:
     variances: np.ndarray
     components: np.ndarray
 
+    @classmethod
+    def of(cls, moments: Moments, n_components: int) -> "Whitening":
+        """The leading components of vectors with these ``moments``; see ``fit_whitening``."""
+        if n_components < 1:
+            raise ValueError("n_components must be at least 1")
+        count = min(n_components, len(moments.origin))
+        variances, components = leading_eigenpairs(moments.covariance, count)
+        is_real = variances > _LEAST_VARIANCE * variances.max(initial=0.0)
+        return cls(moments, variances[is_real], components[:, is_real])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The very model that ``save`` stored."""
+        stored = spark.read.parquet(path).toArrow().sort_by("dimension")
+        width = len(stored)
+        n, variances = (stored[name][0].as_py() if width else () for name in ("n", "variances"))
+        origin, offset = (stored[name].to_numpy() for name in ("origin", "offset"))
+        covariance = _as_matrix(stored["covariances"].combine_chunks(), width)
+        components = _as_matrix(stored["loadings"].combine_chunks(), len(variances))
+        return cls(Moments(n or 0, origin, offset, covariance), np.array(variances), components)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as Parquet, a row per dimension. A ``path`` that exists is an error."""
+        width, doubles = len(self.moments.origin), pa.list_(pa.float64())
+        columns = {
+            "dimension": np.arange(width),
+            "n": np.full(width, self.moments.n),
+            "origin": self.moments.origin,
+            "offset": self.moments.offset,
+            "covariances": pa.array(list(self.moments.covariance), doubles),
+            "loadings": pa.array(list(self.components), doubles),
+            "variances": pa.array([self.variances] * width, doubles),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -64,7 +115,7 @@ class Whitening:
         that is named like the output. Repeated rows get equal results; an empty table stays empty.
         """
         prefer_small_batches(rows.sparkSession)
-        projection = self.components / np.sqrt(self.variances)
+        projection = np.ascontiguousarray(self.components / np.sqrt(self.variances))
         shared = rows.sparkSession.sparkContext.broadcast(
             (self.moments.origin, self.moments.offset, projection)
         )
@@ -87,13 +138,7 @@ def fit_whitening(rows: DataFrame, n_components: int, *, column: str = "embeddin
     There are fewer than ``n_components`` if the vectors vary in fewer directions, and none for an
     empty table or a single vector. Components whose variances tie are any orthonormal set.
     """
-    if n_components < 1:
-        raise ValueError("n_components must be at least 1")
-    moments = measure(rows, column=column)
-    count = min(n_components, len(moments.origin))
-    variances, components = leading_eigenpairs(moments.covariance, count)
-    is_real = variances > _LEAST_VARIANCE * variances.max(initial=0.0)
-    return Whitening(moments, variances[is_real], components[:, is_real])
+    return Whitening.of(measure(rows, column=column), n_components)
 
 
 def measure(rows: DataFrame, *, column: str = "embedding") -> Moments:

@@ -8,7 +8,7 @@ import pytest
 
 from dealsync.llm import queries
 from dealsync.llm.eigen import leading_eigenpairs, tridiagonalise
-from dealsync.llm.whitening import MAX_DIMENSIONS, fit_whitening, measure
+from dealsync.llm.whitening import MAX_DIMENSIONS, Whitening, fit_whitening, measure
 from tests.llm.support import docs_frame
 from tests.support import arrow_table, table_rows
 
@@ -99,6 +99,33 @@ def test_tied_variances_still_whiten(spark):
     assert len(white.origin) == 4 and white.identity_error() < 1e-12
 
 
+def test_the_moments_of_parts_add_up_to_those_of_the_whole(spark):
+    offsets = np.random.default_rng(2).integers(-9, 9, (90, 4)) + np.arange(90)[:, None] // 30
+    empty, one, rest = (
+        measure(docs_frame(spark, list(enumerate(part.tolist())), SCHEMA))
+        for part in np.split(offsets + 1e14, [0, 25])
+    )
+    whole = empty + one + rest + empty
+    covariance = np.cov(offsets.T, bias=True)
+    assert whole.n == 90
+    np.testing.assert_allclose(whole.origin - 1e14 + whole.offset, offsets.mean(axis=0), atol=1e-12)
+    np.testing.assert_allclose(whole.covariance, covariance, atol=1e-12)
+    assert Whitening.of(whole, 4).variances[::-1] == pytest.approx(np.linalg.eigvalsh(covariance))
+    with pytest.raises(ValueError, match="4 and 1 dimensions"):
+        whole + measure(docs_frame(spark, [(1, [0.0])], SCHEMA))
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 40])
+def test_a_stored_model_whitens_bit_for_bit_alike(spark, tmp_path, n_rows):
+    vectors = np.random.default_rng(3).standard_normal((n_rows, 19)).tolist()
+    table = docs_frame(spark, [*enumerate(vectors), (-1, None)], SCHEMA)
+    model = fit_whitening(table, 5)
+    model.save(spark, f"{tmp_path}/model")
+    loaded = Whitening.load(spark, f"{tmp_path}/model")
+    np.testing.assert_equal(vars(loaded.moments), vars(model.moments))
+    assert sorted(loaded.apply(table).collect()) == sorted(model.apply(table).collect())
+
+
 def test_a_covariance_that_would_not_fit_is_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         measure(docs_frame(spark, [(1, [0.0] * (MAX_DIMENSIONS + 1))], SCHEMA))
