@@ -87,6 +87,14 @@ class FrameReader:
             raise CorruptBundle(f"frame {number} of {self._name} fails its checksum")
         return plain
 
+    def problem(self, number: int) -> str | None:
+        """What is wrong with one frame, if anything."""
+        try:
+            self.frame(number)
+        except CorruptBundle as error:
+            return str(error)
+        return None
+
 
 def _checksum(plain: bytes) -> int:
     return xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF

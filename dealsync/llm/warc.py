@@ -8,7 +8,8 @@ The index is a stored table in the order of the ids, so a few records are found
 files. An archive grows crawl by crawl, and a later crawl revisits the payloads that it already has.
 
 A bundle counts only if the index names it. A crawl's entries are committed together, so the files
-of a task that was lost or ran twice, or of a crawl that died, do no harm.
+of a task that was lost or ran twice, or of a crawl that died, do no harm. Damage costs the frames that
+it touches, or with the seek table their bundle; the archive can list those records and drop them.
 """
 
 import re
@@ -36,7 +37,7 @@ from dealsync.llm.frames import (
     text_bytes,
     total,
 )
-from dealsync.llm.seekable import FrameReader, FrameWriter
+from dealsync.llm.seekable import CorruptBundle, FrameReader, FrameWriter
 from dealsync.llm.warc_records import RESPONSE, WARCINFO, Record, records_from
 from dealsync.operators.skew import find_hot_keys
 from dealsync.storage.store import Table, TableStore
@@ -56,6 +57,7 @@ _TYPES = {
     "frame": "int",
     "offset": "bigint",
     "length": "bigint",
+    "problem": "string",
 }
 _IDENTITY = ("record_id", "page_id", "url", "record_type", "refers_to")
 _CAPTURE = ("date", "payload_sha256")
@@ -65,6 +67,9 @@ _ENTRY = _IDENTITY + _CAPTURE + _PLACE
 # The plain bytes that a reading task gets, and that it returns at a time.
 _TASK_BYTES, _BATCH_BYTES = 128 << 20, 2 << 20
 
+# The label of commits that drop damaged records; no crawl can have it as its name.
+_REPAIR = "+repair"
+
 _Row = dict[str, Any]
 _Step = Callable[[Iterator[_Row]], Iterator[_Row]]
 
@@ -164,6 +169,39 @@ class WarcArchive:
             "record_id",
         )
 
+    def damaged(self) -> DataFrame:
+        """Check every frame, and list the records whose page can't be read any more.
+
+        These are the records of a frame that is damaged or gone, and the revisits of such records.
+        Each is listed once, with its ``record_id``, ``page_id``, ``url`` and a ``problem``. One
+        that was stored several times is listed if one of its copies is damaged.
+        """
+        index, frame = self.index(), ["bundle", "frame"]
+        frames = index.groupBy(frame).agg(F.sum("length").alias("length"))
+        check = partial(_check, self._bundles)
+        bad_frames = lookup(_map_rows(self._in_ranges(frames, frame), check, [*frame, "problem"]))
+        problem = F.min("problem").alias("problem")
+        lost = index.join(bad_frames, frame).groupBy(F.expr("record_id AS needed")).agg(problem)
+        return (
+            index.withColumn("needed", F.explode(F.array("record_id", "refers_to")))
+            .join(lookup(lost), "needed")
+            .groupBy("record_id", "page_id", "url")
+            .agg(problem)
+        )
+
+    def drop_damaged(self) -> DataFrame:
+        """Take the ``damaged`` records out of the index, and return them. No bundle is changed.
+
+        All other pages can then be read, and a later crawl stores the lost payloads anew.
+        """
+        with self._store.exclusively():
+            lost = settle(self.damaged())
+            if not lost.isEmpty():
+                ids = lost.select("record_id")
+                sound = filter_by_keys(self.index(), F.col("record_id"), ids, keep=False)
+                self._store.commit(self._store.replace(self._index, sound), label=_REPAIR)
+        return lost
+
     def scan_bundles(self, names: DataFrame) -> DataFrame:
         """The ``index`` of the bundles with these names, from nothing but their own bytes."""
         names = settle(names.toDF("bundle").distinct())
@@ -179,15 +217,18 @@ class WarcArchive:
     def _read(self, entries: DataFrame, wanted: Sequence[str]) -> DataFrame:
         """The entries' other columns, and the ``wanted`` parts of the records at their places."""
         carried = [name for name in entries.columns if name not in _PLACE]
+        # The carried columns spread a record that very many entries lead to.
+        ranged = self._in_ranges(entries, [*_PLACE, *carried])
+        return _map_rows(ranged, partial(_fetch, self._bundles, wanted), [*carried, *wanted])
+
+    def _in_ranges(self, entries: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The entries in ``order``, over as many tasks as the sum of their ``length`` calls for."""
         entries = settle(entries)
         n_tasks = total(entries, F.col("length")) // _TASK_BYTES
-        # The carried columns spread a record that very many entries lead to.
-        order = [*_PLACE, *carried]
         ranged = entries.repartitionByRange(
             max(n_tasks, self._spark.sparkContext.defaultParallelism), *order
         )
-        fetch = partial(_fetch, self._bundles, wanted)
-        return _map_rows(ranged.sortWithinPartitions(*order), fetch, [*carried, *wanted])
+        return ranged.sortWithinPartitions(*order)
 
 
 def _record_id(crawl: str) -> Column:
@@ -258,6 +299,22 @@ def _fetch(folder: str, wanted: Sequence[str], entries: Iterator[_Row]) -> Itera
                     yield entry | {part: getattr(record, part) for part in wanted}
 
 
+def _check(folder: str, entries: Iterator[_Row]) -> Iterator[_Row]:
+    """The frames that have a ``problem``. A file system that can't be reached is an error."""
+    files, path = _file_system(folder)
+    for name, in_bundle in groupby(entries, itemgetter("bundle")):
+        try:
+            with files.open_input_file(f"{path}/{name}") as file:
+                frames = FrameReader(file, name)
+                for entry in in_bundle:
+                    if problem := frames.problem(entry["frame"]):
+                        yield entry | {"problem": problem}
+        except FileNotFoundError:
+            yield from (entry | {"problem": f"{name} is missing"} for entry in in_bundle)
+        except CorruptBundle as error:
+            yield from (entry | {"problem": str(error)} for entry in in_bundle)
+
+
 def _scan(folder: str, bundles: Iterator[_Row]) -> Iterator[_Row]:
     files, path = _file_system(folder)
     for name in map(itemgetter("bundle"), bundles):

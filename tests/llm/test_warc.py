@@ -167,6 +167,37 @@ def test_a_later_crawl_revisits_what_the_archive_has(spark, archive, bundles):
         archive.write(frame(spark, new, SCHEMA), crawl="../other")
 
 
+@pytest.mark.parametrize("problem", ["is damaged", "seek table", "is missing"])
+def test_damage_is_listed_dropped_and_made_good(spark, archive, bundles, request, problem):
+    if problem == "is damaged":
+        request.getfixturevalue("as_if_large")
+    archive.write(docs_frame(spark, PAGES, SCHEMA), SMALL)
+    entries = archive.index().collect()
+    hit = next(entry for entry in entries if entry.page_id == 20)
+    touched = [entry for entry in entries if entry.bundle == hit.bundle]
+    # Damage that is made up for the test: a frame is zeroed, or its bundle is cut short or lost.
+    path = bundles / hit.bundle
+    data = path.read_bytes()
+    if problem == "is damaged":
+        start, end = frames_of(data)[hit.frame]
+        path.write_bytes(data[:start] + bytes(end - start) + data[end:])
+        touched = [entry for entry in touched if entry.frame == hit.frame]
+    elif problem == "seek table":
+        path.write_bytes(data[:-1])
+    else:
+        path.unlink()
+    ids = {entry.record_id for entry in touched}
+    lost = {entry.page_id for entry in entries if {entry.record_id, entry.refers_to} & ids}
+    assert {20, 70} <= lost and len(lost) < len(PAGES)
+
+    dropped = archive.drop_damaged().collect()
+    assert sorted(row.page_id for row in dropped) == sorted(lost)
+    assert all(problem in row.problem for row in dropped)
+    archive.write(frame(spark, [page for page in PAGES if page[0] in lost], SCHEMA), crawl="again")
+    assert_same_rows(archive.pages(), PAGES)
+    assert archive.drop_damaged().isEmpty()
+
+
 def test_no_damage_to_a_bundle_changes_what_is_read():
     stream, records = io.BytesIO(), [random.Random(no).randbytes(40) for no in range(4)]
     writer = FrameWriter(stream, frame_bytes=100, level=3)
@@ -190,6 +221,7 @@ def test_no_damage_to_a_bundle_changes_what_is_read():
 def test_an_empty_archive_is_one_too_and_is_not_overwritten(spark, archive):
     archive.write(frame(spark, [], SCHEMA))
     assert archive.contents().collect() == archive.pages().collect() == []
+    assert archive.damaged().isEmpty()
     with pytest.raises(Exception, match="already exists"):
         archive.write(frame(spark, PAGES, SCHEMA))
 
