@@ -8,8 +8,10 @@ The index is a stored table in the order of the ids, so a few records are found
 files. An archive grows crawl by crawl, and a later crawl revisits the payloads that it already has.
 
 A bundle counts only if the index names it. A crawl's entries are committed together, so the files
-of a task that was lost or ran twice, or of a crawl that died, do no harm. Damage costs the frames that
-it touches, or with the seek table their bundle; the archive can list those records and drop them.
+of a task that was lost or ran twice, or of a crawl that died, do no harm.
+
+Damage costs the frames that it touches, or a whole bundle if it touches the seek table. The archive
+can list the records that are lost, and go on without them.
 """
 
 import re
