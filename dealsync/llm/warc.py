@@ -152,7 +152,7 @@ class WarcArchive:
         )
         responses = self._entries(None if ids is None else entries.select("refers_to"))
         placed = _with_response(entries, responses, _PLACE)
-        read = self._read(placed.select("page_id", "url", "response.*"), ["payload"])
+        read = self._read(settle(placed.select("page_id", "url", "response.*")), ["payload"])
         return read.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
     def contents(self) -> DataFrame:
@@ -179,7 +179,7 @@ class WarcArchive:
         that was stored several times is listed if one of its copies is damaged.
         """
         index, frame = self.index(), ["bundle", "frame"]
-        frames = index.groupBy(frame).agg(F.sum("length").alias("length"))
+        frames = settle(index.groupBy(frame).agg(F.sum("length").alias("length")))
         check = partial(_check, self._bundles)
         bad_frames = lookup(_map_rows(self._in_ranges(frames, frame), check, [*frame, "problem"]))
         problem = F.min("problem").alias("problem")
@@ -224,8 +224,7 @@ class WarcArchive:
         return _map_rows(ranged, partial(_fetch, self._bundles, wanted), [*carried, *wanted])
 
     def _in_ranges(self, entries: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The entries in ``order``, over as many tasks as the sum of their ``length`` calls for."""
-        entries = settle(entries)
+        """Stored entries in ``order``, over as many tasks as their total ``length`` calls for."""
         n_tasks = total(entries, F.col("length")) // _TASK_BYTES
         ranged = entries.repartitionByRange(
             max(n_tasks, self._spark.sparkContext.defaultParallelism), *order
