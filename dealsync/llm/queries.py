@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsync.functions.expressions import constant
+from dealsync.functions.expressions import constant, texts
 from dealsync.llm.decontamination import ContainmentSearch
 from dealsync.llm.edit_sensitivity import compare_with_edits
 from dealsync.llm.frames import settle
@@ -60,11 +60,21 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its secrets by kind and place, and what the hardest costs to guess.
 
     ``base_sha256`` digests the spans of the fixed patterns; ``spans`` also has the credentials.
+    A pattern's span is its whole match, so that of an assignment begins at the name.
     """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
 
+    def whole_match(secret: Column) -> Column:
+        return F.struct(
+            secret["match_start"].alias("start"),
+            F.array_position(texts([*SHAPE_KINDS, CREDENTIAL]), secret["kind"]).alias("kind_no"),
+            secret["kind"].alias("kind"),
+            secret["end"].alias("end"),
+        )
+
     def listed(secrets: Column | str) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        ordered = F.sort_array(F.transform(secrets, whole_match))
+        spans = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:

@@ -70,21 +70,26 @@ _ANY_VALUE = r"""(?:[:=]++>?|--[\w-]*+)[ \t]*+(?:"[^"\n]*+"|'[^'\n]*+'|(?!--)[^\
 # A text without any of these needs no closer look.
 _TRACE = rf"(?i:{_NAME}|bearer )|://[^\s/@]+@|AKIA|[0-9a-f]{{24}}"
 
-_SECRETS = "array<struct<kind:string,start:long,end:long,guess_bits:double,patterns:string>>"
+_SECRETS = (
+    "array<struct<kind:string,start:long,end:long,guess_bits:double,patterns:string,"
+    "match_start:long>>"
+)
 
 
 class Secret(NamedTuple):
     """Where a secret stands, what it costs to guess and which patterns make it that cheap.
 
     Only a value that stands where a credential is expected is priced, and only up to
-    ``STRONG_BITS``. One that reaches those has no patterns.
+    ``STRONG_BITS``. One that reaches those has no patterns. ``match_start`` is where the whole
+    match begins: at the name for the kind ``assign``, and at ``start`` for the others.
     """
 
     kind: str
     start: int
     end: int
-    guess_bits: float | None = None
-    patterns: str | None = None
+    guess_bits: float | None
+    patterns: str | None
+    match_start: int
 
 
 def frequent_words(
@@ -129,7 +134,7 @@ def find_secrets(
         found: list[list[Secret]] = [[] for _ in range(len(texts))]
         for row, text in _suspects(texts):
             found[row] = scanner.secrets(text)
-        types = pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.string()
+        types = pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.string(), pa.int64()
         return pa.array(found, pa.list_(pa.struct(zip(Secret._fields, types))))
 
     return docs.withColumn("secrets", secrets(F.make_valid_utf8(text_column)))
@@ -189,7 +194,7 @@ class Scanner:
 
     def secrets(self, text: str) -> list[Secret]:
         places = [
-            (kind, match.span(match.lastindex))
+            (kind, match.span(match.lastindex), match.start())
             for kind, (pattern, least) in _SHAPES.items()
             for match in re.finditer(pattern, text)
             if len(match[match.lastindex]) >= least
@@ -199,8 +204,12 @@ class Scanner:
             for match in _CONTEXT.finditer(text)
             if not _REFERENCE.fullmatch(text, *match.span(match.lastindex))
         }
-        places += [(CREDENTIAL, span) for span in prices if prices[span][0] >= self.min_guess_bits]
-        found = (Secret(kind, *span, *prices.get(span, ())) for kind, span in places)
+        strong = (span for span, (bits, _) in prices.items() if bits >= self.min_guess_bits)
+        places += [(CREDENTIAL, span, span[0]) for span in strong]
+        found = (
+            Secret(kind, *span, *prices.get(span, (None, None)), match_start)
+            for kind, span, match_start in places
+        )
         return sorted(found, key=lambda secret: secret.start)
 
     def _price(self, value: str) -> tuple[float, str]:

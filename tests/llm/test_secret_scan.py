@@ -129,7 +129,7 @@ def test_base_spans_are_the_leftmost_matches_of_each_shape(spark, tmp_path):
     expected = []
     for number, text in enumerate(texts):
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, least) in shapes.items()
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= least
@@ -144,6 +144,17 @@ def test_base_spans_are_the_leftmost_matches_of_each_shape(spark, tmp_path):
     assert_same_rows(found.select(found.columns[:5]), expected)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # The second text's hex run takes in the first letter of the name that follows it.
+    texts = [f'🏠 Token = "{HEX}"', f"{HEX}apikey:aaaaaa"]
+    table = arrow_table(enumerate(texts), "doc_id long, text string")
+    pq.write_table(table, tmp_path / "documents.parquet")
+    found = queries.secret_scan(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans")
+    first, second = "assign:2:35,hex:11:35", "hex:0:25,assign:24:37"
+    expected = [(0, digest(first), f"{first},credential:11:35"), (1, digest(second), second)]
+    assert_same_rows(found, expected)
+
+
 def test_secrets_are_found_where_they_stand(spark):
     found = find_secrets(docs_frame(spark, [(None, text) for text in CASES] * 2)).collect()
     assert len(found) == 2 * len(CASES)
