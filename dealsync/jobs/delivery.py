@@ -79,13 +79,16 @@ class Courier:
         if not (delivery and (numbers := delivery.open_batches())):
             return
         run.info(f"Delivery {delivery.delivery_id}, batches {numbers[0]} to {numbers[-1]}")
-        for batch in delivery.start_run(self.target if is_resumed else None):
-            self._send(batch, run)
-            delivery.acknowledge(batch)
-            run.add_metric("batches_delivered")
-            run.add_metric("rows_delivered", batch.n_rows)
-            if batch.seq < numbers[-1]:
-                time.sleep(self.pacing.pause_seconds)
+        try:
+            for batch in delivery.start_run(self.target if is_resumed else None):
+                self._send(batch, run)
+                delivery.acknowledge(batch)
+                run.add_metric("batches_delivered")
+                run.add_metric("rows_delivered", batch.n_rows)
+                if batch.seq < numbers[-1]:
+                    time.sleep(self.pacing.pause_seconds)
+        finally:
+            self.target.flush()
 
     def _send(self, batch: Batch, run: RunRecorder) -> None:
         n_retries = 0

@@ -13,6 +13,10 @@ class Batch:
 
     It is number ``batch_no`` of the ``n_batches`` with its ``action``. ``rows`` has its ``n_rows``
     whole rows, each with its ``sheet_row``.
+
+    Two facts spare a sink reading them, and must be unset if ``rows`` is replaced: ``stored_in`` is
+    the folder of batches that holds them and never changes, and ``first_row`` is the least position
+    in a batch of inserts.
     """
 
     delivery_id: str
@@ -23,6 +27,8 @@ class Batch:
     n_batches: int
     n_rows: int
     rows: DataFrame
+    stored_in: str | None = None
+    first_row: int | None = None
 
     @property
     def key(self) -> str:

@@ -15,6 +15,7 @@ from dealsync.schema import SHEET_COLUMNS, SHEET_SCHEMA
 from dealsync.session import small_table
 from dealsync.sinks.batches import Batch
 from dealsync.storage.folders import Folder
+from dealsync.storage.send_journal import batch_path
 from dealsync.storage.store import Table, TableStore
 from dealsync.storage.target import SheetTarget
 
@@ -24,19 +25,24 @@ _PLANNED_SCHEMA = (
     "delivery_no bigint"
 )
 _DELIVERY = Table(
-    "delivery", "delivery_id string, n_updates bigint, n_inserts bigint, batch_rows bigint"
+    "delivery",
+    "delivery_id string, n_updates bigint, n_inserts bigint, batch_rows bigint, last_row bigint",
 )
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One plan's batches, each in a folder of its own, so that sending one reads no other."""
+    """One plan's batches, each in a folder of its own, so that sending one reads no other.
+
+    The inserts follow the position ``last_row``, if the outbox has a note of that.
+    """
 
     store: TableStore
     delivery_id: str
     n_updates: int
     n_inserts: int
     batch_rows: int
+    last_row: int | None
 
     def open_batches(self) -> range:
         """The numbers of the batches that aren't acknowledged; they are always the last ones."""
@@ -59,7 +65,8 @@ class Delivery:
             planned = self._updates_from(numbers.start)
             updates = brought_up_to_date(planned, sheet.rows_for(planned))
             _write_batches(updates, self._folder(folders[UPDATE]).path)
-        return (self._batch(seq, run_no, folders) for seq in numbers)
+        uris = {action: self._folder(name).uri for action, name in folders.items()}
+        return (self._batch(seq, run_no, uris) for seq in numbers)
 
     def acknowledge(self, batch: Batch) -> None:
         self._folder("acknowledged").touch(str(batch.seq))
@@ -76,11 +83,13 @@ class Delivery:
         action, batch_no, n_all = UPDATE, seq, self.n_updates
         if seq > (n_update_batches := self._n_batches(self.n_updates)):
             action, batch_no, n_all = INSERT, seq - n_update_batches, self.n_inserts
-        n_rows = min(self.batch_rows, n_all - (batch_no - 1) * self.batch_rows)
-        path = f"{self._folder(folders[action]).path}/delivery_no={seq}"
-        rows = self.store.spark.read.schema(SHEET_SCHEMA).parquet(path)
+        n_before = (batch_no - 1) * self.batch_rows
+        n_rows, folder = min(self.batch_rows, n_all - n_before), folders[action]
+        rows = self.store.spark.read.schema(SHEET_SCHEMA).parquet(batch_path(folder, seq))
+        is_placed = action == INSERT and self.last_row is not None
+        first_row = self.last_row + n_before + 1 if is_placed else None
         place = action, batch_no, self._n_batches(n_all)
-        return Batch(self.delivery_id, seq, run_no, *place, n_rows, rows)
+        return Batch(self.delivery_id, seq, run_no, *place, n_rows, rows, folder, first_row)
 
     def _n_batches(self, n_rows: int) -> int:
         return -(-n_rows // self.batch_rows)
@@ -104,6 +113,7 @@ class Outbox:
             "n_updates": plan.count(UPDATE),
             "n_inserts": plan.count(INSERT),
             "batch_rows": batch_rows,
+            "last_row": plan.sheet.last_row,
         }
         path = f"{self._store.path}/{facts['delivery_id']}/{_PLANNED}"
         _write_batches(batch_items(plan, batch_rows), path)

@@ -1,6 +1,9 @@
 """A sink that needs no server: a stored sheet with a log of everything that it is sent."""
 
+import uuid
 from collections.abc import Callable
+from dataclasses import asdict, replace
+from datetime import UTC, datetime
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame
@@ -8,22 +11,13 @@ from pyspark.sql import functions as F
 
 from dealsync.plans.sheet import SheetSize
 from dealsync.plans.sync import INSERT
-from dealsync.session import small_table
 from dealsync.sinks.batches import Batch, is_acknowledgement
-from dealsync.storage.store import Table, Write
+from dealsync.storage.send_journal import SENDS, WRITES, Send, batch_path
 from dealsync.storage.target import SheetTarget
 
-SENDS = Table(
-    "sends", "delivery_id string, batch_seq bigint, run_no int, status int, applied boolean"
-)
-WRITES = Table(
-    "writes",
-    "sheet_row bigint, delivery_id string, batch_seq bigint, run_no int, written_at timestamp",
-)
-
 
 class StoredSink:
-    """Applies each batch to ``target`` in one commit, together with its entries in the log.
+    """Applies and logs each batch by one entry in the journal of ``target``.
 
     With ``forward``, the sheet mirrors another system. A batch goes there first, and is applied
     only if that system acknowledges it, so the next plan is made against what it really holds.
@@ -35,22 +29,17 @@ class StoredSink:
 
     def send(self, batch: Batch) -> int:
         """See ``Sink``. New rows whose positions were taken meanwhile are refused as a conflict."""
-        store = self.target.store
-        if store.has_committed(batch.key):
-            return self._pass_over(batch, HTTPStatus.OK)
+        journal = self.target.journal
+        if not (batch.stored_in and journal.open_page().has_room_for(batch.delivery_id)):
+            self.target.flush()
         size = self.target.size()
-        if not is_acknowledgement(status := self._answer(batch, size)):
-            return self._pass_over(batch, status)
-        writes = batch.rows.select(
-            "sheet_row",
-            F.lit(batch.delivery_id).alias("delivery_id"),
-            F.lit(batch.seq).cast("bigint").alias("batch_seq"),
-            F.lit(batch.run_no).alias("run_no"),
-            F.now().alias("written_at"),
-        )
-        log = self._log(batch, status, applied=True), store.append(WRITES, writes)
-        size = size.grown_by(batch.n_rows if batch.action == INSERT else 0)
-        self.target.write(batch.rows, batch.n_rows, size, *log, label=batch.key)
+        if journal.has_applied(batch.delivery_id, batch.seq):
+            self._log(batch, HTTPStatus.OK, size, applied=False)
+            return HTTPStatus.OK
+        if is_acknowledgement(status := self._answer(batch, size)):
+            self._apply(batch, status, size.grown_by(batch.n_rows if batch.action == INSERT else 0))
+        else:
+            self._log(batch, status, size, applied=False)
         return status
 
     def traced_rows(self) -> DataFrame:
@@ -59,10 +48,13 @@ class StoredSink:
         ``n_sends`` counts all sends of that batch, refused ones too.
         """
         store, batch = self.target.store, ["delivery_id", "batch_seq"]
-        n_sends = store.read(SENDS).groupBy(batch).agg(F.count("*").cast("int").alias("n_sends"))
+        page = self.target.journal.open_page()
+        sends = store.read(SENDS).unionByName(page.sends())
+        n_sends = sends.groupBy(batch).agg(F.count("*").cast("int").alias("n_sends"))
         last = F.max_by(F.struct("batch_seq", "run_no", "n_sends"), "written_at")
         traces = (
             store.read(WRITES)
+            .unionByName(page.writes())
             .join(n_sends, batch)
             .groupBy("sheet_row")
             .agg(F.count("*").cast("int").alias("n_writes"), last.alias("last"))
@@ -71,22 +63,26 @@ class StoredSink:
         return self.target.read().join(traces, "sheet_row", "left").fillna(0, ["n_writes"])
 
     def _answer(self, batch: Batch, size: SheetSize) -> int:
-        taken = batch.rows.where(F.col("sheet_row") <= size.last_row)
-        if batch.action == INSERT and not taken.isEmpty():
+        if batch.action == INSERT and _reaches_back_to(batch, size.last_row):
             return HTTPStatus.CONFLICT
         return self._forward(batch) if self._forward else HTTPStatus.OK
 
-    def _pass_over(self, batch: Batch, status: int) -> int:
-        self.target.store.commit(self._log(batch, status, applied=False))
-        return status
+    def _apply(self, batch: Batch, status: int, size: SheetSize) -> None:
+        if batch.stored_in:
+            self._log(batch, status, size, applied=True)
+            return
+        folder = self.target.store.folder(f"_received/{uuid.uuid4().hex}").uri
+        batch.rows.write.parquet(batch_path(folder, batch.seq))
+        self._log(replace(batch, stored_in=folder), status, size, applied=True)
+        self.target.flush()
+
+    def _log(self, batch: Batch, status: int, size: SheetSize, applied: bool) -> None:
+        answer = batch.delivery_id, batch.seq, batch.run_no, int(status), applied
+        now = datetime.now(UTC).isoformat()
+        self.target.journal.add(Send(*answer, now, batch.stored_in, batch.n_rows, asdict(size)))
+
 
-    def _log(self, batch: Batch, status: int, applied: bool) -> Write:
-        entry = {
-            "delivery_id": batch.delivery_id,
-            "batch_seq": batch.seq,
-            "run_no": batch.run_no,
-            "status": status,
-            "applied": applied,
-        }
-        store = self.target.store
-        return store.append(SENDS, small_table(store.spark, [entry], SENDS.schema))
+def _reaches_back_to(batch: Batch, position: int) -> bool:
+    if batch.first_row is None:
+        return not batch.rows.where(F.col("sheet_row") <= position).isEmpty()
+    return batch.first_row <= position

@@ -1,5 +1,7 @@
 """Marker files on whatever file system Spark writes to."""
 
+import uuid
+
 from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -57,6 +59,25 @@ class Folder:
         """Write an empty file."""
         self._files.create(self._new_path(self._root, name)).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        draft = self._new_path(self._root, f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._new_path(self._root, name)):
+            raise OSError(f"{self.path}/{name} could not be written")
+
+    def read_text(self, name: str) -> str:
+        """The whole of a small file."""
+        stream = self._files.open(self._new_path(self._root, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def remove_file(self, name: str) -> None:
         self._files.delete(self._new_path(self._root, name), False)
 

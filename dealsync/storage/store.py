@@ -162,7 +162,7 @@ class TableStore:
         if taken_in is None:
             return Write(table, mode, rows)
         is_few = n_rows is not None and fits_broadcast(self.spark, n_rows * KEY_BYTES)
-        return Write(table, mode, _overlay(taken_in, rows, table.key, is_few))
+        return Write(table, mode, overlay(taken_in, rows, table.key, is_few))
 
     def commit(self, *writes: Write, label: str = "job") -> None:
         """Carry out all the writes, at most one per table, or none of them."""
@@ -275,7 +275,7 @@ def _united(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     if not (key and upserts):
         return reduce(DataFrame.unionByName, layers)
     if len(upserts) == 1:
-        return _overlay(base, upserts[0], key)
+        return overlay(base, upserts[0], key)
     numbered = (rows.withColumn("_no", F.lit(no)) for no, rows in enumerate(upserts))
     newest = keep_latest(reduce(DataFrame.unionByName, numbered), key, "_no").drop("_no")
     # The keys of plain scans have a known size, so Spark broadcasts them if they are few.
@@ -283,9 +283,10 @@ def _united(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     return base.join(replaced, list(key), "left_anti").select(base.columns).unionByName(newest)
 
 
-def _overlay(
+def overlay(
     base: DataFrame, rows: DataFrame, key: Sequence[str], is_few: bool = False
 ) -> DataFrame:
+    """``rows``, and the rows of ``base`` whose key they don't have."""
     keys = rows.select(*key)
     if is_few and {data_type for _, data_type in keys.dtypes} == {"bigint"}:
         keys = F.broadcast(keys)

@@ -1,5 +1,6 @@
 """The stored follow-up sheet, and the high-water mark of the feed into it."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import asdict
 from functools import cached_property
@@ -11,7 +12,8 @@ from dealsync.plans.sheet import SheetSize, measure, with_full_keys
 from dealsync.plans.sheet_header import conform_sheet
 from dealsync.schema import DEAL_KEY, SHEET_SCHEMA
 from dealsync.session import small_table
-from dealsync.storage.store import Table, TableStore, Write
+from dealsync.storage.send_journal import SendJournal
+from dealsync.storage.store import Table, TableStore, Write, overlay
 
 _SIZE = Table("size", "n_rows bigint, last_row bigint, hidden_rows bigint")
 _MARK = Table("mark", "last_id bigint")
@@ -21,6 +23,7 @@ class SheetTarget:
     """The sheet as a table keyed by position. Until its first write it is ``origin``, or empty.
 
     Rows are stored with their deal's id and in its order, so that a sync can find a few of them.
+    The batches that its ``journal`` lists as applied are part of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, origin: DataFrame | None = None) -> None:
@@ -33,22 +36,28 @@ class SheetTarget:
         origin = None if self._origin is None else _with_deal(conform_sheet(self._origin))
         return Table("sheet", f"{SHEET_SCHEMA}, deal string", ("sheet_row",), origin, "deal")
 
+    @cached_property
+    def journal(self) -> SendJournal:
+        return SendJournal(self.store)
+
     def read(self) -> DataFrame:
-        return self.store.read(self.table).drop("deal")
+        return self._rows().drop("deal")
 
     def rows_for(self, deals: DataFrame) -> DataFrame:
         """At least the rows with the full key of one of ``deals``; of a large sheet, few more."""
         if not self.store.is_indexed(self.table):
             return self.read()
-        return self.store.look_up(self.table, _deal_ids(deals)).drop("deal")
+        return self._rows(_deal_ids(deals)).drop("deal")
 
     def find(self, deals: DataFrame) -> DataFrame:
         """Exactly the rows with the full key of one of ``deals``, hidden ones included."""
         wanted = _deal_ids(deals).distinct()
-        return self.store.look_up(self.table, wanted).join(wanted, "deal", "left_semi").drop("deal")
+        return self._rows(wanted).join(wanted, "deal", "left_semi").drop("deal")
 
     def size(self) -> SheetSize:
         """Stored with every write, so that only a sheet's first run has to count its rows."""
+        if sends := self.journal.open_page().entries:
+            return SheetSize(**sends[-1].sheet_size)
         if self.store.holds(_SIZE):
             return SheetSize(*self.store.read(_SIZE).first())
         return measure(self.read())
@@ -60,15 +69,33 @@ class SheetTarget:
 
         A position keeps its deal. The ``reports`` go into the same commit, under that ``label``.
         """
-        writes = list(reports)
-        if n_rows or not self.store.holds(self.table):
-            writes += [self.store.upsert(self.table, _with_deal(rows), n_rows), self._resize(size)]
-        self.store.commit(*writes, label=label)
+        self.flush()
+        self._commit(rows, n_rows, size, reports, label)
+
+    def flush(self) -> None:
+        """Copy the journal's batches and its log into the tables; the sheet reads as before."""
+        if (page := self.journal.open_page()).entries:
+            self._commit(page.rows(), page.n_rows, self.size(), page.log_writes(), page.label)
 
     def exclusively(self, wait_seconds: float = 0.0) -> AbstractContextManager[None]:
         """Keep other runs away from the sheet, or raise ``AlreadyRunning``."""
         return self.store.exclusively(wait_seconds)
 
+    def _rows(self, ids: DataFrame | None = None) -> DataFrame:
+        """All rows with their ``deal``, or at least those of the deals with the ``ids``."""
+        # The journal is read first, so that a flush in between loses no batch.
+        page = self.journal.open_page()
+        rows = self.store.read(self.table) if ids is None else self.store.look_up(self.table, ids)
+        return overlay(rows, _with_deal(page.rows()), self.table.key) if page.n_rows else rows
+
+    def _commit(
+        self, rows: DataFrame, n_rows: int, size: SheetSize, reports: Sequence[Write], label: str
+    ) -> None:
+        writes = list(reports)
+        if n_rows or not self.store.holds(self.table):
+            writes += [self.store.upsert(self.table, _with_deal(rows), n_rows), self._resize(size)]
+        self.store.commit(*writes, label=label)
+
     def _resize(self, size: SheetSize) -> Write:
         row = small_table(self.store.spark, [asdict(size)], _SIZE.schema)
         return self.store.replace(_SIZE, row)
