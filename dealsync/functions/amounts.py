@@ -38,6 +38,14 @@ _WRITE_NEAREST = f"""n -> CASE
         || string(int('0' || right({_HEAD}, 1)) + 1)
         || repeat('0', length(n.whole) - length({_HEAD}))) END"""
 
+# The whole part of a positive amount that is in one clear notation and rounds down.
+_CENTS = r"(?=(?:{}[0-4][0-9]?)?\z)"
+_PLAIN_WHOLE = (
+    rf"\A[^0-9,.-]*+([1-9](?:[0-9]*+{_CENTS.format('[.,]')}"
+    rf"|[0-9]{{0,2}}+(?:[.][0-9]{{3}})++{_CENTS.format(',')}"
+    rf"|[0-9]{{0,2}}+(?:,[0-9]{{3}})++{_CENTS.format('[.]')}))"
+)
+
 
 def whole_amount(text: ColumnOrName) -> Column:
     """A cleaned amount rounded half to even and written as a plain integer.
@@ -49,3 +57,13 @@ def whole_amount(text: ColumnOrName) -> Column:
     for step in (_KEEP_FIGURES, _DROP_THOUSANDS_SEPARATORS, _TAKE_APART, _WRITE_NEAREST):
         boxed = F.call_function("transform", boxed, F.expr(step))
     return F.coalesce(F.get(boxed, 0), text)
+
+
+def is_plainly_same_amount(one: Column, other: Column) -> Column:
+    """A quick test that is true only of texts with the same ``whole_amount``, but not of all."""
+
+    def whole(text: Column) -> Column:
+        return F.replace(F.replace(F.regexp_extract(text, _PLAIN_WHOLE, 1), F.lit(".")), F.lit(","))
+
+    # Any other text gives "". As no plain amount is "0", two of those don't pass for the same.
+    return whole(one) == F.greatest(whole(other), F.lit("0"))

@@ -1,14 +1,16 @@
 """How the sheet shows each column, and when two cells count as different."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealsync.functions.amounts import whole_amount
+from dealsync.functions.amounts import is_plainly_same_amount, whole_amount
 from dealsync.functions.dates import canonical_date, display_date
 from dealsync.functions.expressions import ColumnOrName, constant, let, texts
-from dealsync.functions.text import clean, without_leading_zeros
+from dealsync.functions.text import clean, is_padded_form, without_leading_zeros
 from dealsync.schema import DATE_COLUMNS, DEAL_KEY, SYNC_COLUMNS
 
 Rule = Callable[[Column], Column]
@@ -25,6 +27,14 @@ COMPARISON_RULES: Mapping[str, Rule] = {
     **dict.fromkeys(("codigounidad", "nrosucursal", "marcamodelo"), without_leading_zeros),
 }
 
+# Per comparison rule, a quick test of a raw sheet cell and a raw source cell that is true only if
+# the rule finds them equal. The sheet respells nearly every date, price and code in these ways.
+_PLAINLY_EQUAL: Mapping[Rule, Callable[[Column, Column], Column]] = {
+    whole_amount: is_plainly_same_amount,
+    canonical_date: lambda shown, given: shown == display_date(given),
+    without_leading_zeros: is_padded_form,
+}
+
 
 def cleaned(names: Iterable[str], rules: Mapping[str, Rule] | None = None) -> dict[str, Column]:
     """Arguments for ``withColumns``: each column cleaned, then put through its rule if any."""
@@ -87,6 +97,23 @@ def real_changes(differences: ColumnOrName) -> Column:
     return F.filter(differences, is_real)
 
 
+def is_in_sync(stored: str) -> Column:
+    """Whether a row's sync columns make no ``sync_changes`` to the array ``stored``.
+
+    Spark compiles this test, but interprets the lambdas that list the changes.
+    """
+
+    def is_same(index: int, name: str) -> Column:
+        old, new = F.expr(f"coalesce(get({stored}, {index}), '')"), F.expr(f"coalesce({name}, '')")
+        if rule := COMPARISON_RULES.get(name):
+            is_plain = (old == new) | _PLAINLY_EQUAL[rule](old, new)
+            return is_plain | (rule(clean(old)) == rule(clean(new)))
+        return (old == new) | (clean(old) == clean(new))
+
+    cheapest_first = sorted(enumerate(SYNC_COLUMNS), key=lambda cell: cell[1] in COMPARISON_RULES)
+    return reduce(and_, (is_same(*cell) for cell in cheapest_first))
+
+
 def sync_changes(old: ColumnOrName, new: ColumnOrName) -> Column:
     """What a source row changes in a sheet row, with new values as the sheet will show them."""
     return F.transform(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealsync.functions.expressions import ColumnOrName
+from dealsync.functions.expressions import ColumnOrName, matches
 
 # Unicode White_Space and the four information separators; Spark's trim knows only the blank.
 _SPACE = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}"
@@ -53,6 +53,11 @@ def without_leading_zeros(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"\A(?=[0-9]++\z)0+(?=[0-9])", "")
 
 
+def is_padded_form(code: Column, padded: Column) -> Column:
+    """Whether ``padded`` is the all-digit ``code`` with zeros in front."""
+    return (F.ltrim(padded, F.lit("0")) == code) & matches(code, "[0-9]++")
+
+
 def decomposed(text: ColumnOrName, canonical: bool = False) -> Column:
     """Unicode form NFKD of a text that is not null, or the ``canonical`` NFD, which keeps º and ª.
 

@@ -27,7 +27,7 @@ from dealsync.plans.sync import (
     plan_sync,
 )
 from dealsync.schema import DEAL_KEY, SHEET_COLUMNS, USER_COLUMNS
-from dealsync.session import checkpoint_with_totals, concurrently
+from dealsync.session import checkpoint, checkpoint_with_totals, concurrently
 from dealsync.storage.recorder import RunRecorder
 from dealsync.storage.store import Table
 from dealsync.storage.target import SheetTarget
@@ -40,6 +40,9 @@ PURPOSE = "Keeps the follow-up sheet in step with the branches"
 # The impossible dates that the last sync kept as text, stored beside the sheet.
 DATE_WARNINGS = Table("date_warnings", DATE_WARNING_SCHEMA)
 
+# Sorting the rows to write reads them twice. From so many on, they are formatted only once.
+_CHECKPOINTED_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class SyncOptions:
@@ -85,6 +88,8 @@ class SyncPlan:
     def write_to(self, target: SheetTarget) -> None:
         """Apply the plan, in one commit, to the sheet that it was computed against."""
         rows = self.sheet_rows().drop("seq", "sync_action", "changes")
+        if self.count(UPDATE, INSERT) >= _CHECKPOINTED_ROWS:
+            rows = checkpoint(rows)
         size = self.sheet.grown_by(self.count(INSERT))
         warnings = target.store.replace(DATE_WARNINGS, self.date_warnings)
         target.write(rows, self.count(UPDATE, INSERT), size, warnings)

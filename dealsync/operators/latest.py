@@ -14,10 +14,13 @@ def keep_latest(
     """The whole row with the greatest ``recency`` per key, and optionally the key's row count."""
     others = [name for name in rows.columns if name not in keys]
     counts = [count_as] if count_as else []
+    recency = F.col(recency) if isinstance(recency, str) else recency
+    # A row that is packed beforehand is copied in one piece, not cell by cell.
     return (
-        rows.groupBy(*keys)
+        rows.withColumns({"_row": F.struct(*others), "_recency": recency})
+        .groupBy(*keys)
         .agg(
-            F.max_by(F.struct(*others), recency).alias("_latest"),
+            F.max_by("_row", "_recency").alias("_latest"),
             *(F.count("*").alias(name) for name in counts),
         )
         .select(*keys, "_latest.*", *counts)

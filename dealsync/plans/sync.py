@@ -1,6 +1,8 @@
 """Deciding what a sync has to do: one winning source row per deal, compared with the sheet."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from dealsync.functions.cells import (
     deal_id,
     differing_cells,
     has_full_key,
+    is_in_sync,
     real_changes,
     sync_changes,
 )
@@ -79,9 +82,14 @@ def plan_sync(winners: DataFrame, sheet: DataFrame, within: Sequence[str] = ())
         .when(F.size("changes") > 0, UPDATE)
         .otherwise(NOOP)
     )
+    changes = (
+        F.when(F.isnull("stored"), None)
+        .when(is_in_sync("stored"), None)
+        .otherwise(sync_changes("stored", sync_cells()))
+    )
     return (
         winners.join(stored_rows(sheet, within), [*within, "deal"], "left")
-        .withColumn("changes", F.coalesce(sync_changes("stored", sync_cells()), F.array()))
+        .withColumn("changes", F.coalesce(changes, F.array()))
         .withColumn("sync_action", action)
         .drop("deal", "stored")
     )
@@ -113,13 +121,15 @@ def displayed(rows: DataFrame) -> DataFrame:
 
 def bad_dates() -> Column:
     """The ``column_name`` and ``bad_value`` of each date of a deal that looks right but isn't."""
+    dates = cleaned(DATE_COLUMNS)
     cells = (
         F.struct(F.lit(name).alias("column_name"), value.alias("bad_value"))
-        for name, value in cleaned(DATE_COLUMNS).items()
-    )
-    return F.filter(
-        F.array(*cells), lambda cell: is_impossible_date(cell.bad_value) & has_full_key()
+        for name, value in dates.items()
     )
+    bad = F.filter(F.array(*cells), lambda cell: is_impossible_date(cell.bad_value))
+    # Spark interprets lambdas, so the few rows that need one are picked by a compiled test.
+    has_any = reduce(or_, map(is_impossible_date, dates.values())) & has_full_key()
+    return F.when(has_any, bad).otherwise(F.array())
 
 
 def date_warnings(plan: DataFrame, within: Sequence[str] = ()) -> DataFrame:

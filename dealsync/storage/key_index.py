@@ -83,7 +83,7 @@ class KeyIndex:
         bounds = _by_folder({f: self.spark.read.parquet(index) for f, index in indexes.items()})
         hits = _hits(values_in_intervals(keys, bounds, "low", "high"))
         if fits_broadcast(self.spark, n_keys * KEY_BYTES):
-            hits, narrowed = self._holding(hits, keys), _with_few_keys
+            hits, narrowed = self._holding(hits, keys), with_few_keys
         elif sum(map(len, hits.values())) <= _SHUFFLED_SHARE * bounds.count():
             narrowed = _with_many_keys
         else:
@@ -107,7 +107,7 @@ class KeyIndex:
         if not spanning:
             return {}
         held = {f: self._keys_by_file(self._scan_hits(f, hits)) for f, hits in spanning.items()}
-        return _hits(_with_few_keys(_by_folder(held), "key", keys))
+        return _hits(with_few_keys(_by_folder(held), "key", keys))
 
     def _scan_hits(self, folder: str, hits: Sequence[_Hit]) -> DataFrame:
         rows = self._scan(f"{folder}/{hit.file_name}" for hit in hits)
@@ -143,7 +143,8 @@ def _hits(keys: DataFrame) -> _HitsByFolder:
     return hits
 
 
-def _with_few_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def with_few_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """At least the rows whose ``column`` is a ``key`` of ``keys``, whose hashes are broadcast."""
     hashes = F.broadcast(keys.select(F.xxhash64("key").alias("_wanted")))
     return rows.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")
 

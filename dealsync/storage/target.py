@@ -8,16 +8,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsync.functions.cells import deal_id, raw_deal_id
+from dealsync.operators.broadcasting import KEY_BYTES, fits_broadcast
 from dealsync.plans.sheet import SheetSize, measure, with_full_keys
 from dealsync.plans.sheet_header import conform_sheet
 from dealsync.schema import DEAL_KEY, SHEET_SCHEMA
 from dealsync.session import small_table
+from dealsync.storage.key_index import with_few_keys
 from dealsync.storage.send_journal import SendJournal
 from dealsync.storage.store import Table, TableStore, Write, overlay
 
 _SIZE = Table("size", "n_rows bigint, last_row bigint, hidden_rows bigint")
 _MARK = Table("mark", "last_id bigint")
 
+# Looking deals up pays while their rows are fewer than this share of the sheet's.
+_LOOKUP_SHARE = 0.5
+
+# An origin of fewer rows is joined faster than it is searched.
+_SEARCHED_ORIGIN_ROWS = 100_000
+
 
 class SheetTarget:
     """The sheet as a table keyed by position. Until its first write it is ``origin``, or empty.
@@ -45,9 +53,15 @@ class SheetTarget:
 
     def rows_for(self, deals: DataFrame) -> DataFrame:
         """At least the rows with the full key of one of ``deals``; of a large sheet, few more."""
-        if not self.store.is_indexed(self.table):
-            return self.read()
-        return self._rows(_deal_ids(deals)).drop("deal")
+        if self.store.is_indexed(self.table):
+            are_few = deals.count() < _LOOKUP_SHARE * self.size().n_rows
+            return self._rows(_deal_ids(deals) if are_few else None).drop("deal")
+        rows = self._rows()
+        if not self.store.holds(self.table) and (n_rows := rows.count()) >= _SEARCHED_ORIGIN_ROWS:
+            n_deals, spark = deals.count(), self.store.spark
+            if n_deals < _LOOKUP_SHARE * n_rows and fits_broadcast(spark, n_deals * KEY_BYTES):
+                rows = with_few_keys(rows, "deal", _deal_ids(deals).toDF("key"))
+        return rows.drop("deal")
 
     def find(self, deals: DataFrame) -> DataFrame:
         """Exactly the rows with the full key of one of ``deals``, hidden ones included."""
