@@ -25,13 +25,28 @@ from dealsync.llm.frames import lookup, settle
 # Takes the payloads of a tile. Its result says which of some others a member is linked with.
 PairTest = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
-# Takes ids. Its rows of ``group`` and ``id`` keep together any two that need to be linked.
+# Takes ids with payloads. Its rows of ``group`` and ``id`` keep together any two that pass.
 Regrouping = Callable[[DataFrame], DataFrame]
 
 _BLOCK_BYTES = 1 << 20
 _HUBS = 8
 
 
+def candidate_links(members: DataFrame, test: PairTest, block_members: int) -> DataFrame:
+    """Links that connect at least what ``spanning_links`` does, for a stricter test to follow.
+
+    This takes one pass. A group of several blocks is connected whole, because the stricter test
+    would have to take it apart all over again.
+    """
+    members = settle(members.select("group", "id", "payload"))
+    large = _large_groups(members, _load(block_members))
+    tiles = members.join(large, "group", "anti").withColumns(
+        {"known": F.col("id"), "side": F.lit(0), "hub": F.lit(False), "tile": F.lit(0)}
+    )
+    whole = members.join(large, "group").where("id != least").select("id", "least")
+    return _label_tiles(tiles, test).select("id", "label").union(whole).toDF("a", "b").distinct()
+
+
 def spanning_links(
     members: DataFrame, test: PairTest, block_members: int, regroup: Regrouping | None = None
 ) -> DataFrame:
@@ -42,12 +57,8 @@ def spanning_links(
     after is one of its hubs.
     """
     members = settle(members.select("group", "id", "payload"))
-    load = F.greatest(F.length("payload"), F.lit(_BLOCK_BYTES // block_members))
-    large = lookup(
-        members.groupBy("group")
-        .agg(F.count("*").alias("n_members"), _n_blocks(load).alias("n_blocks"))
-        .where("n_blocks > 1")
-    )
+    load = _load(block_members)
+    large = _large_groups(members, load)
 
     is_drawn = F.pmod(F.xxhash64("id", "group"), "n_members") < _HUBS
     is_hub = F.isnotnull("n_blocks") & (is_drawn | (F.col("id") == F.col("group")))
@@ -64,13 +75,28 @@ def spanning_links(
         crowded = _with_bulk(crowded, labels.join(large, "group", "semi"))
         if regroup and not (tangled := crowded.where("n_loose > 1")).isEmpty():
             payloads = settle(tangled.groupBy("id").agg(F.any_value("payload").alias("payload")))
-            regrouped = regroup(payloads.select("id")).join(payloads, "id")
+            regrouped = regroup(payloads).join(payloads, "id")
             links = links.union(spanning_links(regrouped, test, block_members))
             crowded = crowded.where("n_loose = 1")
         links = links.union(_label_tiles(_across_blocks(crowded), test).select("id", "label"))
     return links.toDF("a", "b").distinct()
 
 
+def _load(block_members: int) -> Column:
+    """The bytes of a block that a member takes up."""
+    return F.greatest(F.length("payload"), F.lit(_BLOCK_BYTES // block_members))
+
+
+def _large_groups(members: DataFrame, load: Column) -> DataFrame:
+    """The groups of several blocks, with their ``n_members``, ``n_blocks`` and ``least`` id."""
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("n_members"),
+        _n_blocks(load).alias("n_blocks"),
+        F.min("id").alias("least"),
+    )
+    return lookup(sizes.where("n_blocks > 1"))
+
+
 def _n_blocks(load: Column) -> Column:
     """The blocks for the members that have a ``load``. Even huge members stay a few together."""
     by_load = F.ceil(F.sum(load) / _BLOCK_BYTES)

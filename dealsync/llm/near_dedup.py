@@ -1,9 +1,9 @@
 """Groups of near duplicates, by a multi-index Hamming join of MinHash signatures.
 
 Equal texts are reduced to one. Signatures that share an index key and are within the radius form
-neighbourhoods, and within these, links are confirmed on the words themselves. Both steps use
-``spanning_links``, so large groups are split and no pairs are written out. A group that is
-crowded with texts of one template is first parted by ``prefix_filter``, which loses no link.
+neighbourhoods, as do all that share a very common key. Within these, ``spanning_links`` confirms
+links on the words themselves, so large groups are split and no pairs are written out. A group that
+is crowded with texts of one template is first parted by ``prefix_filter``, which loses no link.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dealsync.llm.buffers import Texts, byte_runs
 from dealsync.llm.frames import filter_by_keys, id_and_bytes, lookup, settle, unused_name
 from dealsync.llm.key_matching import Entries, shared_keys
-from dealsync.llm.linking import Regrouping, spanning_links
+from dealsync.llm.linking import candidate_links, spanning_links
 from dealsync.llm.prefix_filter import rare_shingle_groups
 from dealsync.llm.signatures import Signatures
 from dealsync.operators.components import connected_components
@@ -51,11 +51,10 @@ class NearDedup:
         )
         texts = id_and_bytes(docs, self.id_column, self.text_column)
 
-        def regroup(ids: DataFrame) -> DataFrame:
-            own = filter_by_keys(texts, F.col("id"), ids, keep=True).dropDuplicates(["id"])
-            return rare_shingle_groups(own, self.signatures)
+        def regroup(crowd: DataFrame) -> DataFrame:
+            return rare_shingle_groups(crowd.withColumnRenamed("payload", "text"), self.signatures)
 
-        neighbourhoods = connected_components(self._near_signatures(originals, regroup))
+        neighbourhoods = connected_components(self._near_signatures(originals))
         members = (
             texts.withColumnRenamed("text", "payload")
             .join(lookup(neighbourhoods.toDF("id", "group")), "id")
@@ -114,8 +113,8 @@ class NearDedup:
         )
         return texts.mapInArrow(sign, "id long, digest binary, n_shingles long, signature binary")
 
-    def _near_signatures(self, originals: DataFrame, regroup: Regrouping) -> DataFrame:
-        """Links that connect any two signatures within the radius that ``regroup`` doesn't part."""
+    def _near_signatures(self, originals: DataFrame) -> DataFrame:
+        """Links that connect, among others, any two signatures within the radius."""
         scheme = self.signatures
 
         def index_entries(batch: pa.RecordBatch) -> Iterator[Entries]:
@@ -132,4 +131,4 @@ class NearDedup:
         groups = settle(entries.groupBy("key").agg(F.min("id").alias("group")))
         members = entries.join(groups.hint("merge"), "key").select("group", "id").distinct()
         members = members.join(signatures, "id")
-        return spanning_links(members, scheme.within_radius, self.block_signatures, regroup)
+        return candidate_links(members, scheme.within_radius, self.block_signatures)

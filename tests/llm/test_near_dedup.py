@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dealsync.llm import linking
+from dealsync.llm import linking, near_dedup
 from dealsync.llm.linking import spanning_links
 from dealsync.llm.near_dedup import NearDedup
 from dealsync.llm.prefix_filter import rare_shingle_groups
@@ -142,6 +142,20 @@ def test_templated_pages_lose_no_link(spark, threshold):
     assert_same_rows(dedup.components(docs_frame(spark, rows)), near_components(rows, threshold))
 
 
+def test_a_crowd_of_templated_pages_is_taken_apart_only_once(spark, monkeypatch):
+    crowds = []
+
+    def counted(texts, scheme):
+        crowds.append(texts)
+        return rare_shingle_groups(texts, scheme)
+
+    monkeypatch.setattr(near_dedup, "rare_shingle_groups", counted)
+    rows = templated(100, lambda _: 21)[:-1]
+    dedup = NearDedup(block_signatures=16, block_texts=16)
+    assert_same_rows(dedup.components(docs_frame(spark, rows)), near_components(rows, 0.8))
+    assert len(crowds) == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_similar_texts_share_a_rare_shingle_group(spark):
     texts = [prose(4 + no % 9, no, vocabulary=9) for no in range(300)]
