@@ -12,7 +12,7 @@ from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, SyncOptions, SyncPlan, co
 from dealsync.operators.tallies import Tally
 from dealsync.plans.audit_log import SOURCE_ERROR_TAG
 from dealsync.plans.sync import INSERT, NOOP, SYNC_ORDER, UPDATE, branch_recency
-from dealsync.session import small_table, stable
+from dealsync.session import checkpoint_with_totals, count_input_files, small_table, stable
 from dealsync.sources.branches import BranchSource, DateRange, ViewReader, by_host_group, extract
 from dealsync.storage.audit_store import AuditStore
 from dealsync.storage.recorder import RunRecorder, RunReport, describe
@@ -153,7 +153,7 @@ def _plan_around_failures(
     """Plan over all sources at once; only after a failure are the groups tried one by one."""
     while sources:
         try:
-            return _plan(stable(extract(read_views, sources, dates)), sources, target)
+            return _plan(stable(extract(read_views, sources, dates)), sources, dates, target)
         except Exception:
             lost = dict(_unreadable_groups(sources, read_views, dates))
             if not lost:
@@ -167,10 +167,14 @@ def _plan_around_failures(
 
 
 def _plan(
-    rows: DataFrame, sources: Sequence[BranchSource], target: SheetTarget
+    rows: DataFrame, sources: Sequence[BranchSource], dates: DateRange, target: SheetTarget
 ) -> tuple[dict[str, int], SyncPlan]:
+    n_rows = None
+    if dates.start == dates.end and count_input_files(rows):
+        # A day is a sliver of the views; one scan serves its count, its lookup and its plan.
+        rows, (n_rows,) = checkpoint_with_totals(rows, n_rows=F.count("*"))
     by_source = Tally(rows, "source_db", len(sources))
-    sheet = target.rows_for(rows)
+    sheet = target.rows_for(rows, n_rows, all_versions=True)
     plan = compute_plan(by_source.observed, sheet, target.size, branch_recency(), SYNC_ORDER)
     return {source.source_db: 0 for source in sources} | by_source.counts(plan.n_rows), plan
 

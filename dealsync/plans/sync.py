@@ -22,7 +22,14 @@ from dealsync.functions.expressions import ColumnOrName, texts
 from dealsync.functions.text import clean
 from dealsync.operators.latest import keep_latest
 from dealsync.plans.sheet import has_notes, last_rows, with_full_keys
-from dealsync.schema import DATE_COLUMNS, DEAL_KEY, SYNC_COLUMNS, USER_COLUMNS, require_columns
+from dealsync.schema import (
+    DATE_COLUMNS,
+    DEAL_KEY,
+    SYNC_COLUMNS,
+    USER_COLUMNS,
+    WRITE_NO,
+    require_columns,
+)
 from dealsync.sources.branches import BranchSource, DateRange
 
 INSERT, UPDATE, NOOP = "INSERT", "UPDATE", "NOOP"
@@ -63,9 +70,13 @@ def sync_cells() -> Column:
 
 
 def stored_rows(sheet: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The last row of each ``deal`` of the sheet, with its sync cells as the array ``stored``."""
-    rows = latest_per_deal(sheet, "sheet_row", within).where(has_full_key())
-    stored = rows.withColumn("stored", sync_cells()).drop("n_versions", *SYNC_COLUMNS)
+    """The last row of each ``deal`` of the sheet, with its sync cells as the array ``stored``.
+
+    A position keeps its deal, so the same grouping picks the current one of a row's versions.
+    """
+    recency = F.struct("sheet_row", WRITE_NO) if WRITE_NO in sheet.columns else "sheet_row"
+    rows = latest_per_deal(sheet, recency, within).where(has_full_key())
+    stored = rows.withColumn("stored", sync_cells()).drop("n_versions", WRITE_NO, *SYNC_COLUMNS)
     # The rows come out sorted by deal, so merging them is cheaper than any broadcast.
     return stored.hint("merge")
 

@@ -49,6 +49,9 @@ DATE_COLUMNS = ("fechaentrega", "fechaprereserva", "fechaventa")
 # Deal numbers collide between branches, so a deal is a number within a branch.
 DEAL_KEY = ("prereserva", "sucursal_origen")
 
+# Where a stored row is read in several versions, this column is greatest in the current one.
+WRITE_NO = "write_no"
+
 # The columns of old exports, history files and the staging table, in order.
 LEGACY_COLUMNS = (
     "prereserva",

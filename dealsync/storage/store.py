@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from dealsync.operators.broadcasting import KEY_BYTES, fits_broadcast
 from dealsync.operators.latest import keep_latest
+from dealsync.schema import WRITE_NO
 from dealsync.session import concurrently, small_table
 from dealsync.storage.folders import Folder
 from dealsync.storage.key_index import KeyIndex
@@ -108,23 +109,30 @@ class TableStore:
         """Keep other writers out between reading the tables and committing to them."""
         return lease(self.folder("_leases"), wait_seconds)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as committed now; later commits don't affect the returned frame."""
+    def read(self, table: Table, all_versions: bool = False) -> DataFrame:
+        """The table as committed now; later commits don't affect the returned frame.
+
+        ``all_versions`` spares the merge by key, for a reader that groups the rows anyway. If there
+        are upserts, the rows that they replaced then stay, and each row has its ``WRITE_NO``.
+        """
         if live := self._live(table):
-            return _united([self._scan(table, written) for written in live], table.key)
+            layers = [self._scan(table, written) for written in live]
+            return _united(layers, table.key, all_versions)
         return self._empty(table) if table.origin is None else table.origin
 
-    def look_up(self, table: Table, values: DataFrame) -> DataFrame:
+    def look_up(self, table: Table, values: DataFrame, all_versions: bool = False) -> DataFrame:
         """At least the rows that have one of the ``values`` in the column that leads the order.
 
         Of an indexed table only the files that hold a value are read, and no other row of them is
         shuffled unless the values are too many to be broadcast. If so many lead to most of the
-        files, this is the whole table.
+        files, this is the whole table. ``all_versions`` is as in ``read``.
         """
         if not self.is_indexed(table):
             is_wanted = F.col(table.order[0]) == F.col("_wanted")
-            return self.read(table).join(values.toDF("_wanted"), is_wanted, "left_semi")
-        return _united(self._index(table).read(self._live_paths(table), values), table.key)
+            rows = self.read(table, all_versions)
+            return rows.join(values.toDF("_wanted"), is_wanted, "left_semi")
+        layers = self._index(table).read(self._live_paths(table), values)
+        return _united(layers, table.key, all_versions)
 
     def read_range(self, table: Table, low: object, high: object) -> DataFrame:
         """The rows whose leading column is from ``low`` to ``high``, through the index."""
@@ -269,20 +277,28 @@ def _shelf(first_number: int) -> str:
     return f"{_SHELF}{first_number:09d}/" if first_number else ""
 
 
-def _united(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+def _united(
+    layers: Sequence[DataFrame], key: Sequence[str], all_versions: bool = False
+) -> DataFrame:
     """All rows of the layers, or with a key that of the latest layer which has it."""
     base, *upserts = layers
     if not (key and upserts):
         return reduce(DataFrame.unionByName, layers)
+    if all_versions:
+        return _versions(layers)
     if len(upserts) == 1:
         return overlay(base, upserts[0], key)
-    numbered = (rows.withColumn("_no", F.lit(no)) for no, rows in enumerate(upserts))
-    newest = keep_latest(reduce(DataFrame.unionByName, numbered), key, "_no").drop("_no")
+    newest = keep_latest(_versions(upserts), key, WRITE_NO).drop(WRITE_NO)
     # The keys of plain scans have a known size, so Spark broadcasts them if they are few.
     replaced = reduce(DataFrame.unionByName, (rows.select(*key) for rows in upserts))
     return base.join(replaced, list(key), "left_anti").select(base.columns).unionByName(newest)
 
 
+def _versions(layers: Sequence[DataFrame]) -> DataFrame:
+    numbered = (rows.withColumn(WRITE_NO, F.lit(no)) for no, rows in enumerate(layers))
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def overlay(
     base: DataFrame, rows: DataFrame, key: Sequence[str], is_few: bool = False
 ) -> DataFrame:

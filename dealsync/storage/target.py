@@ -23,8 +23,8 @@ _MARK = Table("mark", "last_id bigint")
 # Looking deals up pays while their rows are fewer than this share of the sheet's.
 _LOOKUP_SHARE = 0.5
 
-# An origin of fewer rows is joined faster than it is searched.
-_SEARCHED_ORIGIN_ROWS = 100_000
+# Without an index, a sheet of fewer rows is joined faster than it is searched.
+_SEARCHED_ROWS = 100_000
 
 
 class SheetTarget:
@@ -51,15 +51,27 @@ class SheetTarget:
     def read(self) -> DataFrame:
         return self._rows().drop("deal")
 
-    def rows_for(self, deals: DataFrame) -> DataFrame:
-        """At least the rows with the full key of one of ``deals``; of a large sheet, few more."""
+    def rows_for(
+        self, deals: DataFrame, n_deals: int | None = None, all_versions: bool = False
+    ) -> DataFrame:
+        """At least the rows with the full key of one of ``deals``; of a large sheet, few more.
+
+        ``n_deals`` is the number of rows in ``deals``, if known. With ``all_versions``, replaced
+        rows may be among the result, as in ``TableStore.read``; ``plan_sync`` passes over them.
+        """
+
+        def count_deals() -> int:
+            return deals.count() if n_deals is None else n_deals
+
         if self.store.is_indexed(self.table):
-            are_few = deals.count() < _LOOKUP_SHARE * self.size().n_rows
-            return self._rows(_deal_ids(deals) if are_few else None).drop("deal")
-        rows = self._rows()
-        if not self.store.holds(self.table) and (n_rows := rows.count()) >= _SEARCHED_ORIGIN_ROWS:
-            n_deals, spark = deals.count(), self.store.spark
-            if n_deals < _LOOKUP_SHARE * n_rows and fits_broadcast(spark, n_deals * KEY_BYTES):
+            are_few = count_deals() < _LOOKUP_SHARE * self.size().n_rows
+            return self._rows(_deal_ids(deals) if are_few else None, all_versions).drop("deal")
+        rows = self._rows(all_versions=all_versions)
+        # A stored sheet without an index is too small to be worth a pass that counts the deals.
+        may_search = n_deals is not None or not self.store.holds(self.table)
+        if may_search and (n_rows := self.size().n_rows) >= _SEARCHED_ROWS:
+            n_wanted, spark = count_deals(), self.store.spark
+            if n_wanted < _LOOKUP_SHARE * n_rows and fits_broadcast(spark, n_wanted * KEY_BYTES):
                 rows = with_few_keys(rows, "deal", _deal_ids(deals).toDF("key"))
         return rows.drop("deal")
 
@@ -74,7 +86,7 @@ class SheetTarget:
             return SheetSize(**sends[-1].sheet_size)
         if self.store.holds(_SIZE):
             return SheetSize(*self.store.read(_SIZE).first())
-        return measure(self.read())
+        return measure(self.read()) if self.store.holds(self.table) else self._origin_size
 
     def write(
         self, rows: DataFrame, n_rows: int, size: SheetSize, *reports: Write, label: str = "job"
@@ -95,11 +107,19 @@ class SheetTarget:
         """Keep other runs away from the sheet, or raise ``AlreadyRunning``."""
         return self.store.exclusively(wait_seconds)
 
-    def _rows(self, ids: DataFrame | None = None) -> DataFrame:
+    @cached_property
+    def _origin_size(self) -> SheetSize:
+        return measure(self.read())
+
+    def _rows(self, ids: DataFrame | None = None, all_versions: bool = False) -> DataFrame:
         """All rows with their ``deal``, or at least those of the deals with the ``ids``."""
         # The journal is read first, so that a flush in between loses no batch.
         page = self.journal.open_page()
-        rows = self.store.read(self.table) if ids is None else self.store.look_up(self.table, ids)
+        all_versions = all_versions and not page.n_rows
+        if ids is None:
+            rows = self.store.read(self.table, all_versions)
+        else:
+            rows = self.store.look_up(self.table, ids, all_versions)
         return overlay(rows, _with_deal(page.rows()), self.table.key) if page.n_rows else rows
 
     def _commit(
