stream_expected_changes: keep each deal's last version in the JVM

Symptom: The streamed change log spent most of its CPU in Python, which built several pandas frames for every deal of every batch just to swap one remembered row.
Evidence: On the large input it took 11,586 CPU seconds a GB (Python 9,016, JVM 2,436, GC 113); the two stateful stages held 102 of 125 task seconds.
Fix: A streaming aggregation keeps each deal's two newest versions in RocksDB, and Python only picks a batch's newest rows, per bucket of deals. The state's format changes: a stream begun earlier stops with an error and needs a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2124 -> 1057 s, shuffle 1.24 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7968 -> 2228 s, shuffle 7.52 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.73 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 103 -> 69 MB; with hot keys, at 1 GB of input CPU 1592 -> 1073 s, shuffle 1.21 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,28 +1,32 @@
 """Each key's newest row, remembered from batch to batch in Spark's state store.
 
 The store is RocksDB, so the state isn't bounded by the executors' memory, and a batch reads only
-the entries of its own keys. The stateful step does nothing but hand back what it remembered. The
-batch's own rows go around it, and are compared in the JVM, where a hot key can be split.
+the entries of its own keys. The stateful step is an aggregation that only hands back what it
+remembered. The batch's own rows go around it, and are compared where a hot key can be split.
 """
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.types import StructType
 
-_ROCKSDB = {
+_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # A batch then saves the entries that it changed, not the files that hold them.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Up to an Arrow chunk's worth of keys, hashing takes less memory than the pages of a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "10000",
 }
 
-_STATE = "recency bigint, row string"
+# Python is called per bucket of keys, not per key, and holds one bucket of a partition at a time.
+_BUCKETS_PER_PARTITION = 64
 
 
 def with_remembered(feed: DataFrame, key: str, recency: str) -> DataFrame:
@@ -37,10 +41,20 @@ def with_remembered(feed: DataFrame, key: str, recency: str) -> DataFrame:
         F.col(recency).cast("bigint").alias("recency"),
         F.to_json(F.struct("*")).alias("row"),
     )
+    # In a stream this is the batch's own time, also on a replay. Negated, the earlier wins a tie.
+    this_batch = -F.unix_micros(F.current_timestamp())
+    # A batch adds one row per key, so one of the key's two newest is the newest from before it.
+    before = F.when(F.col("newest.batch") == this_batch, F.get("top", 1)).otherwise(F.col("newest"))
     remembered = (
-        packed.mapInPandas(_thinned, packed.schema)
+        _newest_of_batch(packed)
+        .select("key", F.struct("recency", this_batch.alias("batch"), "row").alias("version"))
         .groupBy("key")
-        .applyInPandasWithState(_swap, "row string", _STATE, "update", GroupStateTimeout.NoTimeout)
+        .agg(
+            F.max("version").alias("newest"),
+            InternalFunction.collect_top_k(F.col("version"), 2, reverse=False).alias("top"),
+        )
+        .select(before["row"].alias("row"))
+        .dropna()
     )
     earlier = _unpacked(remembered, feed.schema).withColumn("arrived", F.lit(False))
     return feed.withColumn("arrived", F.lit(True)).unionByName(earlier)
@@ -49,15 +63,15 @@ def with_remembered(feed: DataFrame, key: str, recency: str) -> DataFrame:
 def read_remembered(spark: SparkSession, progress: str, schema: StructType | str) -> DataFrame:
     """What the query with that ``progress`` folder remembers after its last finished batch."""
     entries = spark.read.format("statestore").load(progress)
-    return _unpacked(entries.select("value.groupState.row"), schema)
+    return _unpacked(entries.select("value.max.row"), schema)
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have the queries that start meanwhile use RocksDB, unless the session names a state store."""
-    unset = [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
+    unset = [name for name in _SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _ROCKSDB[name])
+        spark.conf.set(name, _SETTINGS[name])
     try:
         yield
     finally:
@@ -65,19 +79,24 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _thinned(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _newest_of_batch(packed: DataFrame) -> DataFrame:
+    """Each key's newest row within a batch; Spark's own aggregations of a stream span batches."""
+    n_partitions = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("key"), F.lit(n_partitions * _BUCKETS_PER_PARTITION))
+    thinned = packed.mapInArrow(_thinned, packed.schema)
+    return thinned.groupBy(bucket).applyInArrow(_newest, packed.schema)
+
+
+def _thinned(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each key's newest row of a chunk, so that a hot key sends few rows to its one task."""
     for chunk in chunks:
-        yield chunk.sort_values("recency").drop_duplicates("key", keep="last")
+        yield from _newest(pa.Table.from_batches([chunk])).to_batches()
 
 
-def _swap(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = state.getOption
-    newest = max(max(zip(chunk["recency"].tolist(), chunk["row"])) for chunk in chunks)
-    if known is None or newest[0] > known[0]:
-        state.update(newest)
-    if known is not None:
-        yield pd.DataFrame({"row": [known[1]]})
+def _newest(rows: pa.Table) -> pa.Table:
+    newest_first = rows.sort_by([("recency", "descending"), ("row", "descending")])
+    keys = newest_first["key"]
+    return newest_first.take(pc.index_in(keys.unique(), keys))
 
 
 def _unpacked(rows: DataFrame, schema: StructType | str) -> DataFrame:

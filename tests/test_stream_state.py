@@ -11,7 +11,7 @@ from dealsync.storage.store import Table, TableStore
 from dealsync.streaming import feed
 from dealsync.streaming.batches import start_batches
 from dealsync.streaming.state import with_remembered
-from tests.support import arrow_table, assert_same_rows
+from tests.support import arrow_table, assert_same_rows, settings
 
 
 @pytest.fixture
@@ -77,3 +77,19 @@ def test_a_late_row_displaces_no_newer_one(store, land):
         start_batches(rows, store, note_remembered).awaitTermination()
     expected = [(5, 1, ' "a"\n🏠', False)] * 2 + [(6, None, None, False)]
     assert_same_rows(store.read(seen), expected)
+
+
+def test_an_aggregation_remembers_keyless_repeated_and_scattered_versions(spark, store, land):
+    first = [(1, 7, "rojo"), (2, None, None), (3, 7, "azul"), (3, 7, "azul"), (4, 8, "")]
+    later = [(9, 7, "gris"), (6, None, " "), (5, 7, "azul"), (7, 9, None), (8, 7, "gris")]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        for versions in (first, [], later):
+            query = feed.log_changes(land(versions), store)
+            query.awaitTermination()
+    (operator,) = query.recentProgress[0].stateOperators
+    assert (operator.operatorName, operator.numRowsTotal) == ("stateStoreSave", 4)
+    actions = {"append": [1, 2, 4, 7], "update": [3, 8], "noop": [3, 5, 6, 9]}
+    expected = [(row_id, action) for action, ids in actions.items() for row_id in ids]
+    assert_same_rows(store.read(feed.CHANGE_LOG).select("id", "expected_action"), expected)
+    remembered = feed.last_versions(store).select("prereserva", "id")
+    assert_same_rows(remembered, [("7", 9), ("", 6), ("8", 4), ("9", 7)])
