@@ -11,7 +11,7 @@ from dealsync.jobs.auditing import audited_run
 from dealsync.jobs.sheet_sync import PROCESS, PURPOSE, SyncOptions, SyncPlan, compute_plan
 from dealsync.operators.tallies import Tally
 from dealsync.plans.audit_log import SOURCE_ERROR_TAG
-from dealsync.plans.sync import INSERT, NOOP, SYNC_ORDER, UPDATE, branch_recency
+from dealsync.plans.sync import INSERT, NOOP, SYNC_ORDER, UPDATE, branch_recency, of_branches
 from dealsync.session import checkpoint_with_totals, count_input_files, small_table, stable
 from dealsync.sources.branches import BranchSource, DateRange, ViewReader, by_host_group, extract
 from dealsync.storage.audit_store import AuditStore
@@ -174,7 +174,7 @@ def _plan(
         # A day is a sliver of the views; one scan serves its count, its lookup and its plan.
         rows, (n_rows,) = checkpoint_with_totals(rows, n_rows=F.count("*"))
     by_source = Tally(rows, "source_db", len(sources))
-    sheet = target.rows_for(rows, n_rows, all_versions=True)
+    sheet = of_branches(target.rows_for(rows, n_rows, all_versions=True), sources)
     plan = compute_plan(by_source.observed, sheet, target.size, branch_recency(), SYNC_ORDER)
     return {source.source_db: 0 for source in sources} | by_source.counts(plan.n_rows), plan
 

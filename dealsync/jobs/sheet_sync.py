@@ -82,7 +82,7 @@ class SyncPlan:
         """
         appended_at = F.col("seq") + (self.sheet.last_row - self.count(UPDATE))
         position = F.coalesce("sheet_row", appended_at).alias("sheet_row")
-        rows = self.changed.select("seq", "sync_action", "changes", position, "cells.*")
+        rows = self.changed.select("seq", "sync_action", "changes", position, *SHEET_COLUMNS)
         return displayed(rows).withColumns(cleaned(USER_COLUMNS))
 
     def write_to(self, target: SheetTarget) -> None:
@@ -137,8 +137,7 @@ def compute_plan(
             a_bad_date=F.min(F.array_min("bad_dates")),
             **{name: F.count_if(action == name) for name in ACTIONS},
         )
-        updates_first = [F.isnull("sheet_row"), *order]
-        return stored, totals, number_rows(stored.where(is_change), updates_first, "seq")
+        return stored, totals, _in_sync_order(stored.where(is_change), order)
 
     (plan, totals, changed), size = concurrently(rows.sparkSession, classify, measure)
     _warn(totals, size)
@@ -153,6 +152,15 @@ def compute_plan(
     )
 
 
+def _in_sync_order(changed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number the updates and then the inserts. Only what is written or audited is shuffled."""
+    is_new = F.isnull("sheet_row")
+    other_order = (name for name in order if name not in SHEET_COLUMNS)
+    rows = changed.select("sheet_row", "changes", *other_order, "cells.*")
+    numbered = number_rows(rows, [is_new, *order], "seq")
+    return numbered.withColumn("sync_action", F.when(is_new, INSERT).otherwise(UPDATE))
+
+
 def _warn(totals: Row, size: SheetSize) -> None:
     """Flaws in the data go to the log; they don't make the run's state a warning."""
     if totals.n_skipped:

@@ -69,6 +69,12 @@ def sync_cells() -> Column:
     return F.expr(f"array({', '.join(SYNC_COLUMNS)})")
 
 
+def of_branches(sheet: DataFrame, sources: Sequence[BranchSource]) -> DataFrame:
+    """The sheet's rows of the sources' branches; no other row can meet one of their deals."""
+    branches = [clean(F.lit(source.sucursal_origen)) for source in sources]
+    return sheet.where(clean("sucursal_origen").isin(branches))
+
+
 def stored_rows(sheet: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The last row of each ``deal`` of the sheet, with its sync cells as the array ``stored``.
 

@@ -1,15 +1,17 @@
-"""How often a range sync reads the views and the sheet."""
+"""How often a range sync reads the views and the sheet, and what it shuffles of them."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from dealsync.jobs import sheet_sync
 from dealsync.jobs.range_sync import plan_range
 from dealsync.jobs.sheet_sync import PROCESS, SyncOptions
 from dealsync.plans.sheet import SheetSize
 from dealsync.plans.sync import stored_rows
 from dealsync.queries import inputs
-from dealsync.schema import SHEET_SCHEMA
+from dealsync.schema import INPUT_SCHEMAS, SHEET_COLUMNS, SHEET_SCHEMA
 from dealsync.sources.branches import BranchSource, DateRange, landed_views
 from dealsync.storage.recorder import RunRecorder
 from dealsync.storage.target import SheetTarget
@@ -67,3 +69,26 @@ def test_a_day_takes_one_pass_over_the_views(spark, tmp_path):
     assert_same_rows(plan.actions.select("prereserva", "sheet_row", "sync_action"), expected)
     extracted, plan = plan_day("20260429")
     assert (extracted, plan.counts.total(), rows_read.value) == ({"sur": 0}, 0, 10)
+
+
+def test_other_branches_and_unused_columns_are_not_shuffled(spark, tmp_path, monkeypatch):
+    for name in ("plan_sync", "number_rows"):
+        monkeypatch.setattr(sheet_sync, name, Mock(wraps=getattr(sheet_sync, name)))
+    branches = enumerate(["SUR", "\u00a0SUR ", "sur", "TEST", None, "", "null"], 2)
+    held = [{"sheet_row": no, "prereserva": "1", "sucursal_origen": name} for no, name in branches]
+    target = SheetTarget(spark, str(tmp_path), frame(spark, held, SHEET_SCHEMA))
+    same = {"source_db": "sur", "fechaprereserva": "20260428", "arrival_no": 1}
+    rows = [same | {"prereserva": deal} for deal in ("1", "1", "0", None)]
+    views = landed_views(frame(spark, rows, INPUT_SCHEMAS["branch_operations"]))
+
+    run, sources = RunRecorder(spark, PROCESS), [BranchSource("sur", " SUR\t", 1, "view")]
+    _, plan = plan_range(run, sources, views, inputs.SEASON, target, SyncOptions())
+    assert_same_rows(sheet_sync.plan_sync.call_args.args[1].select("sheet_row"), [(2,), (3,)])
+    numbered = sheet_sync.number_rows.call_args.args[0]
+    assert numbered.columns == ["sheet_row", "changes", *SHEET_COLUMNS]
+    changed = plan.sheet_rows().select("seq", "sync_action", "sheet_row", "prereserva")
+    assert_same_rows(changed, [(1, "UPDATE", 3, "1"), (2, "INSERT", 9, "0")])
+
+    untouched = target.read().where("sheet_row != 3")
+    plan.write_to(target)
+    assert_same_rows(target.read().where("sheet_row NOT IN (3, 9)"), untouched)
